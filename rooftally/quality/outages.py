@@ -1,0 +1,33 @@
+"""When the portals were not answering."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rooftally.functions.dates import MINUTE, floor_time
+from rooftally.functions.sql import named
+from rooftally.schema import CAPTURE_KEY
+from rooftally.sources.tables import read_captures
+
+SLOT_MINUTES = 10
+
+
+def find_outages(captures: DataFrame, slot_minutes: int = SLOT_MINUTES) -> DataFrame:
+    """Runs of adjacent time slots in which at least half of a portal's fetches brought no body."""
+    slot = floor_time("fetched_at", slot_minutes * MINUTE)
+    bad_slots = (
+        captures.selectExpr(*CAPTURE_KEY, "portal", f"{slot} AS slot", "body IS NULL AS failed")
+        .distinct()
+        .groupBy("portal", "slot")
+        .agg(*named(n_captures="count(*)", n_failed="count_if(failed)"))
+        .filter("2 * n_failed >= n_captures")
+    )
+    return (
+        bad_slots.groupBy("portal", F.session_window("slot", f"{slot_minutes} minutes").alias("outage"))
+        .agg(*named(n_captures="sum(n_captures)", n_failed="sum(n_failed)"))
+        .selectExpr("portal", "outage.start AS outage_start", "outage.end AS outage_end", "n_captures", "n_failed")
+    )
+
+
+def fetch_outages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the stretches of time, in ten-minute slots, in which a portal mostly failed to answer."""
+    return find_outages(read_captures(spark, input_dir))
