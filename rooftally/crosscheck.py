@@ -21,6 +21,11 @@ def _with_sources(name: str) -> list[str]:
     return list(dict.fromkeys([*sources, name]))
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_statements())
+
+
 def crosscheck_sql(name: str) -> str:
     """A self-contained query for the statement of this name."""
     steps = (f"{step} AS MATERIALIZED (\n{_statements()[step]}\n)" for step in _with_sources(name))

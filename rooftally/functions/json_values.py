@@ -1,77 +1,118 @@
 """Reading JSON values held as VARIANT.
 
-VARIANT keeps what validation needs and a typed struct loses: an absent key is SQL null, a JSON null is a
-value of its own, and the text "5" differs from the number 5. Readers return null for an unfit value.
+VARIANT keeps what validation needs and a typed struct loses: an absent key differs from a null, and the
+text "5" from the number 5. But unpacking an object into a struct at once is much cheaper than looking up its
+members one by one. So the rules here work on the unpacked value and turn to the VARIANT only when in doubt.
+Readers return null for an unfit value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from rooftally.functions.sql import let, listed, literal
+from rooftally.functions.sql import let, literal
 from rooftally.functions.text import matches
 
-NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
 
 
-def at(value: str, path: str = "", sql_type: str = "VARIANT") -> str:
-    """What lies at a path such as ``.price.amount``; null if nothing does or it is not of ``sql_type``."""
-    return f"try_variant_get({value}, {literal('$' + path)}, {literal(sql_type)})"
+class Value(NamedTuple):
+    """Two expressions for one JSON value.
 
+    Attributes:
+        unpacked: the value as a struct, an array, or else as text; null if it is absent, null or no such thing.
+        variant: the value as a VARIANT; null only if it is absent.
+    """
 
-def members(value: str, keys: Iterable[str]) -> str:
-    """Several members of an object as one struct, read in a single pass; null for any other value."""
-    return at(value, sql_type=f"STRUCT<{listed(f'`{key}`: VARIANT' for key in keys)}>")
+    unpacked: str
+    variant: str
 
 
-def is_null(value: str) -> str:
-    """Whether the value is present and JSON null."""
-    return f"is_variant_null({value})"
+def list_in(json_text: str, path: Sequence[str], element_type: str = "VARIANT") -> str:
+    """The list that ``path`` leads to in a JSON text, or with an empty path the whole value as a list of one.
+
+    Null if the text is not strictly one JSON value or holds no list there. The ``element_type`` is VARIANT or
+    STRING, which both take any JSON value.
+    """
+    if not path:
+        return _parse(json_text, element_type, "")
+
+    def parse(list_type: str) -> str:
+        root_type = "".join(f"STRUCT<`{key}`: " for key in path) + list_type + ">" * len(path)
+        return _parse(json_text, root_type, "[0]" + "".join(f".`{key}`" for key in path))
+
+    # The slower second reading saves a list whose key came once before with a value of another type.
+    list_type = f"ARRAY<{element_type}>"
+    return f"coalesce({parse(list_type)}, {at(parse('VARIANT'), sql_type=list_type)})"
+
+
+def _parse(json_text: str, sql_type: str, part: str) -> str:
+    # The parser ignores whatever follows a complete value. In an envelope, the text is read to its end.
+    envelope = f"""concat('{{"content":[', {json_text}, '],"closed":true}}')"""
+    schema = literal(f"content ARRAY<{sql_type}>, closed BOOLEAN, corrupt STRING")
+    is_one_value = "parsed.closed AND parsed.corrupt IS NULL AND size(parsed.content) = 1"
+    content = f"IF({is_one_value}, parsed.content{part}, NULL)"
+    return let("parsed", f"from_json({envelope}, {schema}, {_STRICT_JSON})", content)
 
 
-def is_object(value: str) -> str:
-    """Whether the value is a JSON object."""
-    return f"isnotnull({at(value, sql_type='STRUCT<>')})"
+def at(variant: str, path: str = "", sql_type: str = "VARIANT") -> str:
+    """What lies at a path such as ``.price.amount``; null if nothing does or it is not of ``sql_type``."""
+    return f"try_variant_get({variant}, {literal('$' + path)}, {literal(sql_type)})"
+
+
+def is_absent(value: Value) -> str:
+    """Whether there is no such value, not even a null."""
+    return f"(isnull({value.unpacked}) AND isnull({value.variant}))"
+
+
+def is_null(value: Value) -> str:
+    """Whether the value is present and JSON null."""
+    return f"(isnull({value.unpacked}) AND is_variant_null({value.variant}))"
 
 
-def is_list(value: str) -> str:
-    """Whether the value is a JSON array."""
-    return f"isnotnull({at(value, sql_type='ARRAY<STRUCT<>>')})"
+def is_unpacked(value: Value) -> str:
+    """Whether the value is the object or list that it was unpacked as."""
+    return f"isnotnull({value.unpacked})"
 
 
-def is_text(value: str) -> str:
+def is_text(value: Value) -> str:
     """Whether the value is a JSON string."""
-    return f"(schema_of_variant({value}) <=> 'STRING')"
+    return f"(schema_of_variant({value.variant}) <=> 'STRING')"
 
 
-def is_number(value: str) -> str:
+def is_number(value: Value) -> str:
     """Whether the value is a number or a number written as text."""
-    return f"isnotnull({number(value)})"
+    return matches(value.unpacked, _NUMBER)
 
 
-def spelled(value: str) -> str:
-    """Any value as text: strings decoded, objects and lists as JSON, null for JSON null."""
-    return f"CAST({value} AS STRING)"
+def is_true(value: Value) -> str:
+    """Whether the value is JSON true, and not merely text that says so."""
+    return f"({value.unpacked} <=> 'true' AND NOT {is_text(value)})"
 
 
-def text(value: str) -> str:
+def text(value: Value) -> str:
     """A scalar as text; null for objects and lists."""
-    return f"IF(endswith(schema_of_variant({value}), '>'), NULL, {spelled(value)})"
+    looks_nested = f"ascii({value.unpacked}) IN ({ord('{')}, {ord('[')})"
+    return f"IF({looks_nested} AND NOT {is_text(value)}, NULL, {value.unpacked})"
 
 
-def strict_text(value: str) -> str:
+def strict_text(value: Value) -> str:
     """A JSON string; null for every other value, numbers included."""
-    return f"IF({is_text(value)}, {spelled(value)}, NULL)"
+    return f"IF({is_text(value)}, {value.unpacked}, NULL)"
 
 
-def number(value: str) -> str:
+def number(value: Value) -> str:
     """A number, also one written as text, as a double. Never NaN."""
-    return let("digits", spelled(value), f"IF({matches('digits', NUMBER)}, CAST(digits AS DOUBLE), NULL)")
+    return f"IF({is_number(value)}, CAST({value.unpacked} AS DOUBLE), NULL)"
 
 
-def whole_number(value: str) -> str:
+def whole_number(value: Value) -> str:
     """A whole number, also one written as text, as an int."""
-    return f"try_cast({spelled(value)} AS INT)"
+    return f"try_cast({value.unpacked} AS INT)"
 
 
-def flag(value: str) -> str:
-    """JSON true or false."""
-    return f"IF(schema_of_variant({value}) = 'BOOLEAN', CAST({value} AS BOOLEAN), NULL)"
+def flag(value: Value) -> str:
+    """true or false, also written as text, as a boolean."""
+    return f"CASE {value.unpacked} WHEN 'true' THEN true WHEN 'false' THEN false END"

@@ -51,7 +51,9 @@ def last_token(text: str) -> str:
 
 def mentions(text: str, word: str) -> str:
     """Whether ``word`` stands in the text, in any ASCII case, with no ASCII letter touching it."""
-    return f"coalesce({matches(text, rf'(?i){word}(?<![a-z]{word})(?![a-z])')}, false)"
+    stands_alone = matches(text, rf"(?i){word}(?<![a-z]{word})(?![a-z])")
+    # The plain search rules most texts out at a fraction of the pattern's cost.
+    return f"coalesce(contains(lower({text}), {literal(word.lower())}) AND {stands_alone}, false)"
 
 
 def words(text: str) -> str:

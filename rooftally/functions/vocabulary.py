@@ -1,10 +1,15 @@
 """One vocabulary for what each portal spells in its own way. The expressions read listing columns."""
 
-from rooftally.functions.sql import case
-from rooftally.functions.text import extract, find, squeeze
+from rooftally.functions.sql import case, literal
+from rooftally.functions.text import extract, find, mentions, squeeze
 
 SQUARE_FEET_PER_SQUARE_METRE = 10.7639
 
+AMENITIES = ("garden", "parking", "balcony", "garage", "lift", "furnished", "refurbished")
+
+# How agents put it, in lower case, when a home is in poor repair.
+_NEEDS_WORK = ("needs work", "in need of", "renovator", "modernisation", "requires updating", "needs updating")
+
 _DISTRICT = r"(?s)\A.*(?<![A-Za-z0-9])([A-Za-z]{1,3}[0-9]{1,2}[A-Za-z]?)(?![A-Za-z0-9])"
 _FLOOR_AREA = r"(?i)([0-9]+(?:\.[0-9]+)?) *sq\.? (ft|m)"
 _HAS_POSITION = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
@@ -50,6 +55,17 @@ def subtype() -> str:
     return f"lower({find('propertysubtype', '([A-Za-z]+)')})"
 
 
+def amenities() -> dict[str, str]:
+    """For each of the ``AMENITIES``, whether the description names it."""
+    return {amenity: mentions("description", amenity) for amenity in AMENITIES}
+
+
+def needs_work() -> str:
+    """Whether the description admits that the home is in poor repair."""
+    hints = (f"contains(lower(description), {literal(phrase)})" for phrase in _NEEDS_WORK)
+    return f"coalesce({' OR '.join(hints)}, false)"
+
+
 def coordinate(name: str) -> str:
     """``latitude`` or ``longitude`` if the two make a real position, which (0, 0) does not."""
     return f"IF({_HAS_POSITION}, {name}, NULL)"

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import listed, named
 from rooftally.history.current import harmonised
-from rooftally.homes.matching import match_links, relistings
+from rooftally.homes.matching import match_links
+from rooftally.homes.relisting import relistings
 from rooftally.operators.components import with_component
 from rooftally.operators.joins import look_up
 from rooftally.operators.proximity import as_points

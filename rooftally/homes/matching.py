@@ -1,4 +1,4 @@
-"""Evidence that two listings advertise the same home."""
+"""The same home on different portals."""
 
 import math
 
@@ -9,7 +9,6 @@ from rooftally.functions.sql import literals, named, with_columns
 from rooftally.history.current import harmonised
 from rooftally.operators.crowds import CROWD_SIZE, LinkRule, mark_crowds, spanning_links
 from rooftally.operators.joins import look_up
-from rooftally.operators.pick import last_per_key
 from rooftally.operators.proximity import as_points, pairs_within
 from rooftally.schema import PORTALS
 from rooftally.sources.scratch import checkpoint
@@ -18,10 +17,8 @@ from rooftally.sources.tables import read_archive
 SAME_HOME_RADIUS_M = 50
 # Two amounts for one home differ by at most this part of the larger: a twentieth.
 AMOUNT_PARTS = 20
-RELISTING_DAYS = 60
 
 _LIKE_HOMES = ("deal", "bedrooms")
-_SAME_AGENT = ("listing_source", "agent_name", *_LIKE_HOMES)
 _MATCHED_ON = ("listing_source", "amount", *_LIKE_HOMES, *geo.AXES)
 _LOG_TOLERANCE = math.log(AMOUNT_PARTS / (AMOUNT_PARTS - 1))
 _CELL_RADII = 8
@@ -89,26 +86,7 @@ def match_links(points: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     return links.union(twins.filter("row_id != original").select("original", "row_id"))
 
 
-def relistings(points: DataFrame) -> DataFrame:
-    """For each listing, the same agent's like listing nearby that ended last in the 60 days before it began."""
-    listings = points.select("row_id", "first_seen", "last_seen", *_SAME_AGENT, *geo.AXES).dropna()
-    # Of the listings that left one spot on one day, only that with the highest row_id can be chosen.
-    ended = listings.groupBy(*_SAME_AGENT, *geo.AXES, "last_seen").agg(*named(row_id="max(row_id)"))
-    pairs = pairs_within(listings, ended, SAME_HOME_RADIUS_M, _SAME_AGENT, _CELL_RADII)
-    candidates = pairs.selectExpr(
-        "row_id", "other_row_id AS previous_row_id", "datediff(first_seen, other_last_seen) AS gap_days"
-    )
-    in_time = candidates.filter(f"gap_days >= 1 AND gap_days <= {RELISTING_DAYS}")
-    return last_per_key(in_time, ["row_id"], ("-gap_days", "previous_row_id"))
-
-
 def cross_portal_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find listings on different portals with equal deal and bedrooms, within 50 m and 5% of each other."""
     listings = harmonised(read_archive(spark, input_dir), *_LIKE_HOMES, "amount", "latitude", "longitude")
     return portal_matches(checkpoint(_matchable(as_points(listings))))
-
-
-def relisted_homes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Spot homes that an agent put up again on the same portal under a new id, to look fresh."""
-    listings = harmonised(read_archive(spark, input_dir), *_LIKE_HOMES, "agent_name", "latitude", "longitude")
-    return relistings(checkpoint(as_points(listings).drop("property_id", "n_rows")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +58,7 @@ class Crawl:
         """All listings, and every fault that cost the run a listing, a page or a link."""
         outcomes = self._listing_outcomes(LISTING_COLUMNS)
         if "c" in self.portals:
-            outcomes = outcomes.unionByName(link_faults(self._link_pages()), allowMissingColumns=True)
+            outcomes = outcomes.unionByName(link_faults(self._link_pages), allowMissingColumns=True)
         return outcomes
 
     def parsed_pages(self, portal: str, columns: Sequence[str]) -> DataFrame:
@@ -74,8 +74,8 @@ class Crawl:
             no_count = f"IF(page_no = 0 AND result_count IS NULL, {_NO_COUNT}, NULL)"
             return with_columns(pages, page_fault=f"coalesce(page_fault, {no_count})")
         if portal == "b":
-            return until_empty(latest_pages(parsed.filter(f"area = '{PORTAL_B_TOWN}'")))
-        links = shown_links(self._link_pages()).distinct()
+            return until_empty(latest_pages(parsed), PORTAL_B_TOWN)
+        links = shown_links(self._link_pages).distinct()
         return with_columns(
             links.join(latest_pages(parsed, DETAIL_PAGE_KEY), list(DETAIL_PAGE_KEY), "left"),
             portal="'c'",
@@ -88,5 +88,6 @@ class Crawl:
         pages = (self.planned_pages(portal, self.parsed_pages(portal, columns)) for portal in self.portals)
         return reduce(DataFrame.unionByName, (page_outcomes(portal_pages, "selected") for portal_pages in pages))
 
+    @cached_property
     def _link_pages(self) -> DataFrame:
         return link_pages(self.sheet, self.captures, self.link_rules)

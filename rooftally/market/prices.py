@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import case, listed, named, with_columns
-from rooftally.functions.text import mentions
-from rooftally.functions.vocabulary import square_feet
+from rooftally.functions.vocabulary import AMENITIES, amenities, square_feet
 from rooftally.history.current import harmonised
 from rooftally.operators.joins import look_up
 from rooftally.operators.quantiles import Quantile, group_quantiles, median
@@ -18,7 +17,6 @@ PEER_KEY = ("district", "deal", "bedrooms")
 OUTLIER_FACTOR = 3
 OUTLIER_MIN_PEERS = 5
 
-AMENITIES = ("garden", "parking", "balcony", "garage", "lift", "furnished", "refurbished")
 SEGMENT_FLAGS = ("commercial", "students", "development")
 
 
@@ -87,8 +85,7 @@ def market_cube(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def amenity_premiums(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare what is asked, relative to peers, for homes whose description does and doesn't name an amenity."""
-    flags = {amenity: mentions("description", amenity) for amenity in AMENITIES}
-    listings = against_peers(harmonised(read_archive(spark, input_dir), *PEER_KEY, "amount", **flags))
+    listings = against_peers(harmonised(read_archive(spark, input_dir), *PEER_KEY, "amount", **amenities()))
     ratios = checkpoint(listings.selectExpr("deal", "amount / group_median AS ratio", *AMENITIES))
     by_amenity = f"""stack({len(AMENITIES)}, {listed(f"'{name}', {name}" for name in AMENITIES)}) AS (amenity, named)"""
     sides = ratios.selectExpr("deal", "ratio", by_amenity).selectExpr(

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions import vocabulary
 from rooftally.functions.sql import named, with_columns
-from rooftally.functions.text import words
 from rooftally.history.current import harmonised
 from rooftally.models.evaluation import with_age
-from rooftally.models.tokens import TokenModel, log_band, tags
+from rooftally.models.tokens import TokenModel, log_band, tags, with_features
 from rooftally.operators.joins import look_up
 from rooftally.operators.quantiles import group_quantiles, median
 from rooftally.sources.files import Folder
@@ -33,21 +32,23 @@ CELLS_PER_DEGREE = 96
 
 
 def describe_listings(archive: DataFrame) -> DataFrame:
-    """The listings with a deal: ``amount``, ``tokens`` that say nothing of price, ``district`` and ``cell``."""
+    """The listings with a deal: ``amount``, ``features`` that say nothing of price, ``district`` and ``cell``."""
     features = tags(
         deal=vocabulary.deal(),
-        bedrooms=f"concat({vocabulary.deal()}, bedrooms)",
+        bedrooms="bedrooms",
+        deal_bedrooms=f"concat({vocabulary.deal()}, bedrooms)",
         bathrooms="bathrooms",
         subtype=vocabulary.subtype(),
         size=log_band(vocabulary.square_feet(), 4),
         commercial="commercial",
         development="development",
+        needs_work=vocabulary.needs_work(),
+        **vocabulary.amenities(),
     )
     cell = f"concat(floor(latitude * {CELLS_PER_DEGREE}), ':', floor(longitude * {CELLS_PER_DEGREE}))"
-    listings = harmonised(archive, "deal", "amount", "district", "latitude", "longitude", tags=features, text="description")
-    return listings.filter("deal IS NOT NULL").select(
-        "row_id", "deal", "amount", "first_seen", "district", *named(cell=cell, tokens=f"concat(tags, {words('text')})")
-    )
+    listings = harmonised(archive, "deal", "amount", "district", "latitude", "longitude", tags=features)
+    described = with_features(listings.filter("deal IS NOT NULL"), "tags")
+    return described.selectExpr("row_id", "deal", "amount", "first_seen", "features", "district", f"{cell} AS cell")
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class Valuer:
         medians = dict(group_quantiles(priced, ["deal"], {"median": median("amount")}).collect())
         examples = with_columns(priced, target=f"ln(amount / {_by_deal(medians)})")
         examples = examples.filter(f"abs(target) <= {math.log(PLAUSIBLE_FACTOR)}")
-        features = TokenModel.fit_regression(examples, caution=20)
+        features = TokenModel.fit_regression(examples, caution=2)
 
         limit = math.log(PLACE_PULL_FACTOR)
         pull = f"greatest(-{limit}, least({limit}, target - explained))"

@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions import vocabulary
 from rooftally.functions.sql import with_columns
-from rooftally.functions.text import words
+from rooftally.functions.text import find, words
 from rooftally.history.current import harmonised
 from rooftally.models.evaluation import accuracy_report, with_age
-from rooftally.models.tokens import TokenModel, log_band, tags, words_and_pairs
+from rooftally.models.tokens import TokenModel, log_band, tags, with_features
 from rooftally.sources.scratch import checkpoint, output_folder
 from rooftally.sources.sinks import write_report, write_table
 from rooftally.sources.tables import read_archive
 
+# The word before 'bed', 'bedroom' and the like. The model learns which number each such word stands for.
+_BEFORE_BEDROOMS = r"(?<![a-z0-9])([a-z0-9]++)[ -](?:double )?bed(?:s|rooms?|roomed)?(?![a-z])"
+
 
 def _learn_field(listings: DataFrame, field: str, is_known: str, default: str, folder: str) -> DataFrame:
     """Train on the known values that aren't held out, and store the model, all predictions and a report."""
     spark = listings.sparkSession
-    listings = checkpoint(listings.select("row_id", field, "held_out", "tokens"))
+    listings = checkpoint(listings.select("row_id", field, "held_out", "features"))
     examples = with_columns(listings.filter(f"NOT held_out AND {is_known}"), target=field)
     model = TokenModel.fit_classes(examples, caution=3)
     model.save(spark, f"{folder}/model")
@@ -33,7 +36,7 @@ def subtype_model(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Learn one property-type vocabulary from descriptions and room counts, and give every listing a type."""
     archive = read_archive(spark, input_dir)
     listings = harmonised(archive, "bedrooms", bathrooms="bathrooms", subtype=vocabulary.subtype(), text="description")
-    described = with_columns(listings, tokens=f"concat({tags(bedrooms='bedrooms', bathrooms='bathrooms')}, {words('text')})")
+    described = with_features(listings, tags(bedrooms="bedrooms", bathrooms="bathrooms"), words("text"))
     folder = f"{output_folder(spark, output_dir)}/subtype_model"
     return _learn_field(with_age(described, archive), "subtype", "subtype IS NOT NULL", "string(NULL)", folder)
 
@@ -42,11 +45,11 @@ def bedrooms_model(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Learn bedroom counts from description, type, size and amount, and give every listing a count."""
     archive = read_archive(spark, input_dir)
     features = tags(
+        stated=find("lower(description)", _BEFORE_BEDROOMS),
         subtype=vocabulary.subtype(),
         size=log_band(vocabulary.square_feet(), 6),
         amount=f"concat({vocabulary.deal()}, {log_band(vocabulary.amount(), 4)})",
     )
-    listings = harmonised(archive, "bedrooms", tags=features, text="description")
-    described = with_columns(listings, tokens=f"concat(tags, {words_and_pairs('text')})")
+    described = with_features(harmonised(archive, "bedrooms", tags=features), "tags")
     folder = f"{output_folder(spark, output_dir)}/bedrooms_model"
     return _learn_field(with_age(described, archive), "bedrooms", "bedrooms >= 0", "0", folder)

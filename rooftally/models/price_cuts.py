@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions import vocabulary
 from rooftally.functions.sql import named
-from rooftally.functions.text import words
 from rooftally.history.prices import price_cuts
 from rooftally.models.evaluation import HELD_OUT_DAYS, ranking_report, with_age
-from rooftally.models.tokens import TokenModel, log_band, tags
+from rooftally.models.tokens import TokenModel, log_band, tags, with_features
 from rooftally.operators.pick import first_per_key
 from rooftally.schema import LISTING_KEY
 from rooftally.sources.scratch import checkpoint, output_folder
@@ -18,20 +17,21 @@ HORIZON_DAYS = 28
 
 
 def describe_first_days(archive: DataFrame) -> DataFrame:
-    """Per listing, ``first_seen`` and ``tokens`` from that day's row alone, so nothing later can leak in."""
+    """Per listing, ``first_seen`` and ``features`` from that day's row alone, so nothing later can leak in."""
     features = tags(
         deal=vocabulary.deal(),
         amount=f"concat({vocabulary.deal()}, {log_band(vocabulary.amount(), 1)})",
         bedrooms="bedrooms",
         subtype=vocabulary.subtype(),
         agent=vocabulary.agent_name(),
-        development="development",
+        needs_work=vocabulary.needs_work(),
+        refurbished=vocabulary.amenities()["refurbished"],
     )
     rows = archive.filter("property_id IS NOT NULL").select(
-        *LISTING_KEY, "row_id", "description", *named(first_seen="run_date", tags=features)
+        *LISTING_KEY, "row_id", *named(first_seen="run_date", tags=features)
     )
     first_days = first_per_key(rows, LISTING_KEY, ("first_seen", "~row_id"))
-    return first_days.select(*LISTING_KEY, "first_seen", *named(tokens=f"concat(tags, {words('description')})"))
+    return with_features(first_days, "tags").select(*LISTING_KEY, "first_seen", "features")
 
 
 def price_cut_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,10 +45,10 @@ def price_cut_model(spark: SparkSession, input_dir: str, output_dir: str | None
     listings = describe_first_days(archive).join(first_cuts, list(LISTING_KEY), "left")
     was_cut = f"IF(age < {HORIZON_DAYS}, NULL, (datediff(first_cut, first_seen) <= {HORIZON_DAYS}) IS TRUE) AS was_cut"
     listings = with_age(listings, archive, held_out_days=HORIZON_DAYS + HELD_OUT_DAYS)
-    listings = checkpoint(listings.selectExpr(*LISTING_KEY, was_cut, "held_out", "tokens"))
+    listings = checkpoint(listings.selectExpr(*LISTING_KEY, was_cut, "held_out", "features"))
 
-    model = TokenModel.fit_classes(listings.filter("NOT held_out").selectExpr("tokens", "was_cut AS target"), caution=40)
+    model = TokenModel.fit_classes(listings.filter("NOT held_out").selectExpr("features", "was_cut AS target"), caution=20)
     model.save(spark, f"{folder}/model")
-    predictions = write_table(model.chance(listings, "probability").drop("tokens"), folder, "predictions")
+    predictions = write_table(model.chance(listings, "probability").drop("features"), folder, "predictions")
     write_report(spark, folder, ranking_report(predictions, "was_cut"))
     return predictions

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions import geo, vocabulary
-from rooftally.functions.sql import named
+from rooftally.functions.sql import named, record
 from rooftally.functions.text import words
 from rooftally.history.current import HARMONISED_FIELDS
 from rooftally.models.evaluation import ranking_report, with_age
-from rooftally.models.tokens import TokenModel, log_band, tags
+from rooftally.models.tokens import TokenModel, log_band, tags, with_features
 from rooftally.sources.scratch import checkpoint, output_folder
 from rooftally.sources.sinks import write_report, write_side_table, write_table
 from rooftally.sources.tables import read_archive, read_table
@@ -41,15 +41,21 @@ def _likeness() -> str:
 
 
 def describe_pairs(pairs: DataFrame, archive: DataFrame) -> DataFrame:
-    """Add ``tokens`` and the later row's ``run_date`` to pairs of ``left_row_id`` and ``right_row_id``.
+    """Add ``features`` and the later row's ``run_date`` to pairs of ``left_row_id`` and ``right_row_id``.
 
-    The date is null if either row is not in the archive.
+    Pairs are told apart by ``review_id``. Both new columns are null if either row is not in the archive.
     """
-    one = archive.select(named(left_row_id="row_id", **_COMPARED))
-    other = one.toDF("right_row_id", *(f"other_{name}" for name in _COMPARED))
-    later = "IF(isnull(run_date) OR isnull(other_run_date), NULL, greatest(run_date, other_run_date))"
-    joined = pairs.join(one, "left_row_id", "left").join(other, "right_row_id", "left")
-    return joined.select(*pairs.columns, *named(run_date=later, tokens=_likeness()))
+    sides = pairs.selectExpr("review_id", "posexplode(array(left_row_id, right_row_id)) AS (side, row_id)")
+    both_rows = (
+        sides.join(archive, "row_id")
+        .selectExpr("review_id", "side", f"{record(**_COMPARED)} AS found")
+        .groupBy("review_id")
+        .agg(*named(one="first(found) FILTER (WHERE side = 0)", other="first(found) FILTER (WHERE side = 1)"))
+        .filter("one IS NOT NULL AND other IS NOT NULL")
+        .selectExpr("review_id", "one.*", *(f"other.{name} AS other_{name}" for name in _COMPARED))
+    )
+    later = "greatest(run_date, other_run_date) AS run_date"
+    return pairs.join(with_features(both_rows, _likeness()).selectExpr("review_id", later, "features"), "review_id", "left")
 
 
 def same_home_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +66,7 @@ def same_home_model(spark: SparkSession, input_dir: str, output_dir: str | None
     write_side_table(pairs.filter("run_date IS NULL").select(labels.columns), folder, "unknown_rows")
 
     known = pairs.filter("run_date IS NOT NULL")
-    examples = known.filter("NOT held_out AND same_home IS NOT NULL").selectExpr("tokens", "same_home AS target")
+    examples = known.filter("NOT held_out AND same_home IS NOT NULL").selectExpr("features", "same_home AS target")
     model = TokenModel.fit_classes(examples, caution=1)
     model.save(spark, f"{folder}/model")
 

@@ -1,13 +1,18 @@
-"""The selling points that descriptions dwell on, found by latent Dirichlet allocation."""
+"""The selling points that descriptions dwell on.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+A description runs through many points, but a sentence usually makes one. So themes are found as groups of
+terms that share sentences: Spark counts this for the commonest terms over all descriptions, and a
+non-negative factorisation splits the resulting small matrix into themes.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.functions.sql import case, literals, named, with_columns
-from rooftally.functions.text import words
+from rooftally.functions.sql import case, listed, literal, literals, named, with_columns
 from rooftally.history.current import harmonised
 from rooftally.operators.joins import look_up
 from rooftally.operators.quantiles import Quantile, group_quantiles
@@ -15,70 +20,136 @@ from rooftally.sources.scratch import checkpoint, output_folder
 from rooftally.sources.sinks import write_report, write_table
 from rooftally.sources.tables import read_archive
 
-N_THEMES = 8
-TERMS_PER_THEME = 5
-VOCABULARY_SIZE = 5000
-# A term counts if it is in at least this share of the descriptions.
-MIN_TERM_SHARE = 0.01
-# Training draws the descriptions in this many mini-batches, about one pass over them in all.
-TRAINING_BATCHES = 10
-
-# Words that say what a home is, not what is good about it.
-PLAIN_WORDS = (
-    "apartment bed bedroom bedrooms bungalow detached five flat four home house maisonette mid minutes offered "
-    "one property semi six studio terrace terraced three two"
-).split()
-
-
-def with_terms(listings: DataFrame) -> DataFrame:
-    """Replace ``text`` and ``address`` with ``terms``: the text's telling words, less those of the address."""
-    own_words = f"array_except({words('text')}, {words('address')})"
-    worded = with_columns(listings, words=f"filter({own_words}, word -> length(word) > 2 AND word >= 'a')")
-    stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *PLAIN_WORDS]
-    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True)
-    return remover.transform(worded).drop("text", "address", "words")
-
-
-def discover_themes(listings: DataFrame, n_themes: int = N_THEMES) -> tuple[list[str], DataFrame]:
-    """Each theme's leading terms, and the listings that have ``terms`` with their ``mix`` of themes."""
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_SHARE)
-    described = listings.filter("size(terms) > 0")
-    counter = vectorizer.fit(described)
-    terms = counter.vocabulary
+N_THEMES = 10
+# Themes are made of this many of the commonest terms, which bounds the matrix that is factorised.
+N_TERMS = 200
+TERMS_PER_NAME = 5
+FACTORISATION_STEPS = 300
+
+# Words that say what or where a home is, not what is good about it.
+PLAIN_WORDS = """
+    apartment bed bedroom bedrooms bungalow detached flat home house maisonette mid property semi studio terrace
+    terraced one two three four five six avenue close crescent lane mews rise road row square street walk way offered
+""".split()
+
+_SENTENCE_END = literal(r"[.!?;](?:\s|$)")
+_TERM = literal(r"\p{L}{3,}")
+_GROUP = ("district", "deal", "price_level")
+
+
+@dataclass(frozen=True)
+class Themes:
+    """Discovered themes.
+
+    Attributes:
+        names: each theme's leading terms, the most prominent theme first.
+        weights: (term, theme number, the part of the term's uses that the theme explains).
+    """
+
+    names: list[str]
+    weights: list[tuple[str, int, float]]
+
+
+def discover_themes(descriptions: DataFrame, n_themes: int = N_THEMES) -> Themes:
+    """Find the themes in the column ``text``."""
+    # Agents reuse stock sentences, so equal ones are counted before they are taken apart.
+    sentences = descriptions.selectExpr(f"explode(split(lower(text), {_SENTENCE_END})) AS sentence")
+    sentences = sentences.groupBy("sentence").count()
+    sentences = checkpoint(sentences.selectExpr(f"{_terms('sentence')} AS terms", "count"))
+
+    stop_words = literals([*StopWordsRemover.loadDefaultStopWords("english"), *PLAIN_WORDS])
+    uses = sentences.selectExpr("explode(terms) AS term", "count").groupBy("term").agg(*named(n="sum(count)"))
+    commonest = uses.filter(f"term NOT IN ({stop_words})").orderBy(F.desc("n"), "term").take(N_TERMS)
+    terms = [row.term for row in commonest]
     if not terms:
-        return [], with_columns(described, mix="CAST(array() AS ARRAY<DOUBLE>)")
-    counted = counter.transform(described)
-    learner = LDA(
-        k=n_themes, seed=1, maxIter=TRAINING_BATCHES, subsamplingRate=1 / TRAINING_BATCHES, learningOffset=1.0, optimizeDocConcentration=False
+        return Themes([], [])
+
+    together = _sentences_in_common(sentences, terms)
+    loadings = _factorise(together, min(n_themes, len(terms)))
+    explained = loadings**2 / together.diagonal()[:, None]
+    names = [
+        ", ".join(terms[term] for term in np.argsort(-loading, kind="stable")[:TERMS_PER_NAME] if part[term] > 0.01)
+        for loading, part in zip(loadings.T, explained.T)
+    ]
+    weights = [(terms[term], int(theme), float(explained[term, theme])) for term, theme in np.argwhere(explained > 0.01)]
+    return Themes(names, weights)
+
+
+def theme_mix(listings: DataFrame, themes: Themes) -> DataFrame:
+    """Per district, deal and price level, each theme's ``share`` of all that the ``text`` says on any theme."""
+    rows = listed(f"({literal(term)}, {theme}, {weight}D)" for term, theme, weight in themes.weights)
+    weights = listings.sparkSession.sql(
+        f"SELECT inline(CAST(array({rows}) AS ARRAY<STRUCT<term: STRING, theme: INT, weight: DOUBLE>>))"
+    )
+    return (
+        listings.selectExpr(*_GROUP, f"explode({_terms('lower(text)')}) AS term")
+        .join(F.broadcast(weights), "term")
+        .groupBy(*_GROUP, "theme")
+        .agg(*named(n_mentions="count(*)", weight="sum(weight)"))
+        .selectExpr(
+            *_GROUP,
+            "theme",
+            f"string(get(array({literals(themes.names)}), theme)) AS theme_terms",
+            "n_mentions",
+            f"weight / sum(weight) OVER (PARTITION BY {listed(_GROUP)}) AS share",
+        )
+    )
+
+
+def with_price_level(listings: DataFrame) -> DataFrame:
+    """Add ``price_level``: the 'low', 'middle' or 'high' third of the deal's amounts, or 'unknown'."""
+    bounds = {"_low": Quantile("amount", 1 / 3), "_high": Quantile("amount", 2 / 3)}
+    thirds = [("amount <= _low", "'low'"), ("amount <= _high", "'middle'"), ("amount > _high", "'high'")]
+    bounded = look_up(listings, F.broadcast(group_quantiles(listings, ["deal"], bounds)), ["deal"])
+    return with_columns(bounded, price_level=case(thirds, otherwise="'unknown'")).drop(*bounds)
+
+
+def _terms(text: str) -> str:
+    return f"array_distinct(regexp_extract_all({text}, {_TERM}, 0))"
+
+
+def _sentences_in_common(sentences: DataFrame, terms: list[str]) -> np.ndarray:
+    """For each two of the terms, the number of sentences that have both."""
+    counts = (
+        sentences.selectExpr(f"array_sort(filter(terms, term -> term IN ({literals(terms)}))) AS terms", "count")
+        .groupBy("terms")
+        .agg(*named(n="sum(count)"))
+        .selectExpr("explode(terms) AS one", "terms", "n")
+        .selectExpr("one", "explode(terms) AS other", "n")
+        .groupBy("one", "other")
+        .sum("n")
     )
-    model = learner.fit(counted)
-    weights = model.topicsMatrix().toArray().T
-    names = [", ".join(terms[index] for index in (-theme).argsort()[:TERMS_PER_THEME]) for theme in weights]
-    return names, model.transform(counted).select(*listings.columns, vector_to_array(F.col("topicDistribution")).alias("mix"))
+    place = {term: index for index, term in enumerate(terms)}
+    together = np.zeros((len(terms), len(terms)))
+    for one, other, n_sentences in counts.collect():
+        together[place[one], place[other]] = n_sentences
+    return together
+
 
+def _factorise(matrix: np.ndarray, rank: int) -> np.ndarray:
+    """A non-negative W with W @ W.T close to the symmetric matrix, its weightiest column first."""
+    # Each column starts from the term that the columns before explain least.
+    rest, columns = matrix.copy(), []
+    while len(columns) < rank and rest.diagonal().max() > 0.5:
+        anchor = rest.diagonal().argmax()
+        columns.append(rest[anchor].clip(min=0) / np.sqrt(rest[anchor, anchor]))
+        rest -= np.outer(columns[-1], columns[-1])
 
-def with_price_level(listings: DataFrame, market: DataFrame) -> DataFrame:
-    """Add ``price_level``: the 'low', 'middle' or 'high' third of the deal's market, or 'unknown'."""
-    thirds = group_quantiles(market, ["deal"], {"_low": Quantile("amount", 1 / 3), "_high": Quantile("amount", 2 / 3)})
-    level = case([("amount <= _low", "'low'"), ("amount <= _high", "'middle'"), ("amount > _high", "'high'")], "'unknown'")
-    return with_columns(look_up(listings, F.broadcast(thirds), ["deal"]), price_level=level).drop("_low", "_high")
+    factor = np.column_stack(columns) + 1e-6
+    for _ in range(FACTORISATION_STEPS):
+        factor *= 0.5 + 0.5 * (matrix @ factor) / (factor @ (factor.T @ factor) + 1e-12)
+    return factor[:, np.argsort(-(factor**2).sum(axis=0), kind="stable")]
 
 
 def description_themes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover the selling themes in descriptions and show their mix by district, deal and price level.
 
-    Within such a group of ``n_listings``, a theme's ``share`` is its mean weight, the shares adding up to 1,
-    and ``n_led`` counts the listings in which it weighs most.
+    ``n_mentions`` counts the uses of a theme's terms, once per description, and a group's shares add up to 1.
+    The mix is written to ``theme_mix`` and the themes to ``report.json``.
     """
     folder = f"{output_folder(spark, output_dir)}/description_themes"
-    listings = harmonised(read_archive(spark, input_dir), "district", "deal", "amount", text="description", address="displayaddress")
-    listings = checkpoint(with_terms(listings).select("district", "deal", "amount", "terms"))
-    names, themed = discover_themes(listings)
-    write_report(spark, folder, {"themes": names})
-    mix = (
-        with_price_level(themed, listings)
-        .selectExpr("*", "posexplode(mix) AS (theme, weight)")
-        .groupBy("district", "deal", "price_level", "theme")
-        .agg(*named(n_listings="count(*)", n_led="count_if(theme + 1 = array_position(mix, array_max(mix)))", share="avg(weight)"))
-    )
-    return write_table(with_columns(mix, theme_terms=f"string(array({literals(names)})[theme])"), folder, "theme_mix")
+    listings = harmonised(read_archive(spark, input_dir), "district", "deal", "amount", text="description")
+    listings = checkpoint(listings.select("district", "deal", "amount", "text"))
+    themes = discover_themes(listings)
+    write_report(spark, folder, {"themes": themes.names})
+    return write_table(theme_mix(with_price_level(listings), themes), folder, "theme_mix")

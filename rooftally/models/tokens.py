@@ -1,34 +1,34 @@
 """Linear models over tokens.
 
 A row is described by an array of tokens: words, and tags such as 'bedrooms=2'. A missing or unseen value is
-just another token or none, so nothing has to be imputed and no row is left without a prediction.
+just another token, so nothing has to be imputed and no row is left without a prediction. Tokens are hashed,
+which keeps a model's size fixed however many words and agents there are.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.functions.sql import let, listed
-from rooftally.functions.text import words
+from rooftally.functions.sql import listed, with_columns
 from rooftally.sources.files import Folder
 
-# These bound the size of a model, not the rows it learns from: rarer tokens and classes get no weights.
-REGRESSION_TOKENS = 500
-CLASSIFICATION_TOKENS = 2000
+N_FEATURES = 2**13
+
+# A classifier answers with one of its commonest classes; the rest are taken for typing slips.
 MAX_CLASSES = 50
 
-TRAINING_STEPS = 25
+_TRAINING = {"maxIter": 20, "tol": 1e-4, "standardization": False}
 
 
 def tags(**values: str) -> str:
     """An array with the token 'name=value' for each expression, and 'name=' where it is null."""
-    return f"""array({listed(f"concat_ws('', '{name}=', string({value}))" for name, value in values.items())})"""
+    tokens = (f"concat_ws('', '{name}=', string({value}))" for name, value in values.items())
+    return f"array({listed(tokens)})"
 
 
 def log_band(number: str, bands_per_doubling: float) -> str:
@@ -36,78 +36,73 @@ def log_band(number: str, bands_per_doubling: float) -> str:
     return f"try_cast(rint(log2({number}) * {bands_per_doubling}) AS INT)"
 
 
-def words_and_pairs(text: str) -> str:
-    """The words of a text and each two adjacent ones, which tell 'two bedroom' from 'two receptions'."""
-    pairs = "transform(slice(words, 2, size(words)), (word, before) -> concat(words[before], ' ', word))"
-    return let("words", words(text), f"concat(words, {pairs})")
+def with_features(rows: DataFrame, *token_arrays: str) -> DataFrame:
+    """Add ``features``, the vector of the tokens in the given array expressions."""
+    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
+    return hashing.transform(with_columns(rows, _tokens=f"concat({listed(token_arrays)})")).drop("_tokens")
 
 
 @dataclass(frozen=True)
 class TokenModel:
-    """A model of the column ``target`` given the column ``tokens``.
+    """A model of the column ``target`` given the column ``features``.
 
     Attributes:
-        pipeline: the fitted stages; None if the examples had nothing to tell apart.
+        fitted: the MLlib model; None if the examples had nothing to tell apart.
         classes: a classifier's possible answers, commonest first.
     """
 
-    pipeline: PipelineModel | None
+    fitted: LinearRegressionModel | LogisticRegressionModel | None
     classes: list
 
     @classmethod
     def fit_regression(cls, examples: DataFrame, caution: float) -> "TokenModel":
-        """Ridge regression. A token needs about ``caution`` examples to earn half its weight."""
+        """Ridge regression. The higher ``caution``, the more examples a token needs to earn its weight."""
         n_examples, varies = examples.selectExpr("count(*)", "min(target) < max(target)").first()
         if not varies:
             return cls(None, [])
-        learner = LinearRegression(labelCol="target", solver="normal", regParam=caution / n_examples, standardization=False)
-        return cls(_fit(examples, learner, REGRESSION_TOKENS), [])
+        learner = LinearRegression(labelCol="target", solver="l-bfgs", regParam=caution / n_examples, **_TRAINING)
+        return cls(learner.fit(examples), [])
 
     @classmethod
     def fit_classes(cls, examples: DataFrame, caution: float) -> "TokenModel":
-        """Logistic regression. The higher ``caution``, the more examples a token needs to count."""
+        """Logistic regression. The higher ``caution``, the more examples a token needs to earn its weight."""
         commonest = examples.groupBy("target").count().orderBy(F.desc("count"), "target").take(MAX_CLASSES)
         classes = [row["target"] for row in commonest]
         if len(classes) < 2:
             return cls(None, classes)
-        labelled = examples.withColumn("label", F.array_position(F.lit(classes), F.col("target")) - 1).filter("label >= 0")
-        n_examples = sum(row["count"] for row in commonest)
-        learner = LogisticRegression(maxIter=TRAINING_STEPS, tol=1e-4, regParam=caution / n_examples, standardization=False)
-        return cls(_fit(labelled, learner, CLASSIFICATION_TOKENS), classes)
+        labelled = examples.withColumn("label", F.array_position(F.lit(classes), F.col("target")) - 1)
+        learner = LogisticRegression(regParam=caution / sum(row["count"] for row in commonest), **_TRAINING)
+        return cls(learner.fit(labelled.filter("label >= 0")), classes)
 
     def estimate(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a regression's estimate; 0 if nothing was learned."""
-        if self.pipeline is None:
+        if self.fitted is None:
             return rows.withColumn(name, F.lit(0.0))
-        return self.pipeline.transform(rows).selectExpr(*rows.columns, f"prediction AS {name}")
+        return self.fitted.transform(rows).selectExpr(*rows.columns, f"prediction AS {name}")
 
     def classify(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the likeliest class; null if there were no examples."""
-        if self.pipeline is None:
+        if self.fitted is None:
             return rows.withColumn(name, F.lit(next(iter(self.classes), None)))
         likeliest = F.get(F.lit(self.classes), F.expr("int(prediction)"))
-        return self.pipeline.transform(rows).select(*rows.columns, likeliest.alias(name))
+        return self.fitted.transform(rows).select(*rows.columns, likeliest.alias(name))
 
     def chance(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability that a boolean target is true; a half if there were no examples."""
-        if self.pipeline is None:
+        if self.fitted is None:
             return rows.withColumn(name, F.lit(float(next(iter(self.classes), 0.5))))
         probability = vector_to_array(F.col("probability"))[self.classes.index(True)]
-        return self.pipeline.transform(rows).select(*rows.columns, probability.alias(name))
+        return self.fitted.transform(rows).select(*rows.columns, probability.alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in place of an earlier one."""
-        if self.pipeline is not None:
-            self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        Folder(spark, path).write_json("model.json", {"fitted": self.pipeline is not None, "classes": self.classes})
+        if self.fitted is not None:
+            self.fitted.write().overwrite().save(f"{path}/weights")
+        Folder(spark, path).write_json("model.json", {"has_weights": self.fitted is not None, "classes": self.classes})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TokenModel":
         """The model that ``save`` stored."""
         stored = Folder(spark, path).read_json("model.json")
-        return cls(PipelineModel.load(f"{path}/pipeline") if stored["fitted"] else None, stored["classes"])
-
-
-def _fit(examples: DataFrame, learner: Estimator, n_tokens: int) -> PipelineModel:
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=n_tokens, binary=True)
-    return Pipeline(stages=[vectorizer, learner]).fit(examples)
+        kind = LogisticRegressionModel if stored["classes"] else LinearRegressionModel
+        return cls(kind.load(f"{path}/weights") if stored["has_weights"] else None, stored["classes"])

@@ -76,7 +76,7 @@ def spanning_links(marked: DataFrame, rule: LinkRule) -> DataFrame:
         .filter("one != other")
         .distinct()
     )
-    return found.union(_missed_links(members, found, rule)).union(members.select("crowd", "row_id"))
+    return found.union(_missed_links(members, found, rule)).union(members.filter("crowd != row_id").select("crowd", "row_id"))
 
 
 def _missed_links(members: DataFrame, found: DataFrame, rule: LinkRule) -> DataFrame:

@@ -13,17 +13,20 @@ from rooftally.functions.sql import listed, named
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """Each key's last row in ``order``, plus the aggregates in ``totals`` over all its rows."""
-    return _pick("max_by", rows, keys, order, totals)
+    return _pick("max", rows, keys, order, totals)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """Each key's first row in ``order``, plus the aggregates in ``totals`` over all its rows."""
-    return _pick("min_by", rows, keys, order, totals)
+    return _pick("min", rows, keys, order, totals)
 
 
 def _pick(
     function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, str]
 ) -> DataFrame:
     carried = [column for column in rows.columns if column not in keys and column not in totals]
-    picked = f"{function}(struct({listed(carried)}), struct({listed(order)}))"
-    return rows.groupBy(*keys).agg(*named(_picked=picked, **totals)).selectExpr(*keys, "_picked.*", *totals)
+    # Structs compare field by field, so the order goes first.
+    leading = [item if item in carried else f"{item} AS _order_{index}" for index, item in enumerate(order)]
+    row = f"struct({listed(dict.fromkeys([*leading, *carried]))})"
+    picked = rows.groupBy(*keys).agg(*named(_picked=f"{function}({row})", **totals))
+    return picked.selectExpr(*keys, *(f"_picked.{column}" for column in carried), *totals)

@@ -29,7 +29,7 @@ def outstanding_pages(sheet: DataFrame, captures: DataFrame) -> DataFrame:
     opening = first_pages(sheet).withColumn("run_dates", run_dates)
     opening = opening.selectExpr("explode(run_dates) AS run_date", "* EXCEPT (run_dates)")
     offsets = planned_offsets(in_sheet_areas(pages.filter("portal = 'a'"), sheet, "a"))
-    town_pages = until_empty(pages.filter(f"portal = 'b' AND area = '{PORTAL_B_TOWN}'"))
+    town_pages = until_empty(pages.filter("portal = 'b'"), PORTAL_B_TOWN)
     next_pages = town_pages.filter("selected").selectExpr(*SEARCH_KEY, "page_no + 1 AS page_no")
 
     wanted = opening.unionByName(offsets).unionByName(next_pages).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.html import text_by_class
-from rooftally.functions.sql import case, listed, named, with_columns
+from rooftally.functions.sql import case, listed, literal, named, with_columns
 from rooftally.functions.text import find
 from rooftally.functions.urls import search_url
 from rooftally.operators.joins import look_up
@@ -52,13 +52,16 @@ def until_error(pages: DataFrame) -> DataFrame:
     return with_columns(on_grid, selected=f"({planned}) IS TRUE AND ({cut_off}) IS NOT TRUE")
 
 
-def until_empty(pages: DataFrame) -> DataFrame:
+def until_empty(pages: DataFrame, area: str | None = None) -> DataFrame:
     """Portal b's latest pages, with ``selected`` for readable ones before their search's first empty page.
 
-    A search may be of any length, so its end is found by aggregation and not in a window.
+    A search may be of any length, so its end is found by aggregation and not in a window. With ``area`` only
+    that area's pages are kept; its ends, two a day, are broadcast so that its pages stay where they are.
     """
-    pages = pages.filter("page_no >= 1")
+    pages = pages.filter("page_no >= 1" if area is None else f"page_no >= 1 AND area = {literal(area)}")
     ends = pages.filter("n_entries = 0").groupBy(*SEARCH_KEY).agg(*named(first_empty="min(page_no)"))
+    if area is not None:
+        ends = ends.hint("broadcast")
     selected = "status = 'ok' AND (first_empty IS NULL OR page_no < first_empty)"
     return with_columns(look_up(pages, ends, SEARCH_KEY, "left"), selected=selected).drop("first_empty")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions import prices
 from rooftally.functions.dates import is_valid_date, published_at
-from rooftally.functions.json_values import is_list, strict_text
+from rooftally.functions.json_values import is_unpacked, strict_text
 from rooftally.functions.sql import record, with_columns
 from rooftally.portals import portal_a, portal_b, portal_c
 from rooftally.portals.entries import field
@@ -41,7 +41,7 @@ def portal_b_rooms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the room counts read from each of portal b's feature lists: both counts or neither."""
     columns = portal_b.FORMAT.columns
     rooms = record(bedrooms=columns["bedrooms"], bathrooms=columns["bathrooms"])
-    reader = portal_b.FORMAT.read(f"IF({is_list(field('features'))}, {rooms}, NULL)")
+    reader = portal_b.FORMAT.read(f"IF({is_unpacked(field('features'))}, {rooms}, NULL)")
     entries = read_entries(read_captures(spark, input_dir, "search"), {B_SEARCH: reader})
     return entries.filter("entry IS NOT NULL").selectExpr("capture_id", "entry_no", "entry.*").distinct()
 

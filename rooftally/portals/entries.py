@@ -1,12 +1,13 @@
 """Validating an entry and reading the listing in it, from a declaration of the portal's fields."""
 
+import dataclasses
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from rooftally.functions import json_values
-from rooftally.functions.sql import case, let, literal, record
+from rooftally.functions.json_values import Value, at, is_absent, is_null, is_unpacked
+from rooftally.functions.sql import case, let, listed, literal, record
 from rooftally.portals.pages import Layout, fault
 from rooftally.schema import LISTING_COLUMNS, LISTING_TYPES
 
@@ -22,37 +23,37 @@ class Check(NamedTuple):
     fails: str
 
 
-def field(path: str) -> str:
-    """The JSON value at a dotted path of the entry, for use inside ``EntryFormat.read``."""
-    key, dot, rest = path.partition(".")
-    return json_values.at(f"fields.`{key}`", dot + rest) if rest else f"fields.`{key}`"
+def field(path: str) -> Value:
+    """The value at a dotted path of the entry, for use inside ``EntryFormat.read``."""
+    return Value("fields" + "".join(f".`{key}`" for key in path.split(".")), at("entry", f".{path}"))
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class EntryFormat:
     """How one portal writes a listing.
 
     Attributes:
         layout: the pages that hold the entries.
-        required: paths whose keys must be present, if only as null.
-        typed: paths that must not be null, each with the test for its JSON type.
+        required: paths whose keys must be present. The last value may be null, those on the way must be objects.
+        typed: paths that must not be null either, each with the test for its JSON type.
         checks: the portal's further rules.
         columns: an expression for each listing column that the portal fills.
-        optional: top-level keys that are read but may be absent.
+        optional: paths that are read but may be absent.
+        lists: paths that must hold lists, each with the keys to read from its elements.
     """
 
     layout: Layout
     required: Sequence[str]
-    typed: Mapping[str, Callable[[str], str]]
+    typed: Mapping[str, Callable[[Value], str]]
     checks: Sequence[Check]
     columns: Mapping[str, str]
     optional: Sequence[str] = ()
+    lists: Mapping[str, Sequence[str]] = dataclasses.field(default_factory=dict)
 
     def read(self, expression: str) -> str:
         """An entry reader for ``read_pages`` that unpacks just the fields ``expression`` uses."""
-        keys = dict.fromkeys(path.partition(".")[0] for path in (*self.required, *self.optional))
-        used = [key for key in keys if field(key) in expression]
-        return let("fields", json_values.members("entry", used), expression)
+        used = [path for path in (*self.required, *self.optional) if field(path).unpacked in expression]
+        return let("fields", at("entry", sql_type=self._struct_type(used)), expression)
 
     def fault(self) -> str:
         """The entry's first fault, with the offending key as its detail; null for a good entry."""
@@ -66,13 +67,27 @@ class EntryFormat:
         return self.read(record(fault=self.fault(), listing=listing))
 
     def _all_checks(self) -> Iterator[Check]:
+        steps = dict.fromkeys(step for path in self.required for step in accumulate(path.split("."), "{}.{}".format))
         yield Check("MissingKey", "(the entry is no object)", "fields IS NULL")
-        steps = (step for path in self.required for step in accumulate(path.split("."), "{}.{}".format))
-        for path in dict.fromkeys(steps):
+        for path in steps:
             parent = path.rpartition(".")[0]
-            absent = f"isnull({field(path)})"
-            yield Check("MissingKey", path, f"{absent} AND {json_values.is_object(field(parent))}" if parent else absent)
-        for path, has_type in self.typed.items():
-            yield Check("NullValue", path, json_values.is_null(field(path)))
+            in_object = is_unpacked(field(parent)) if parent else "true"
+            yield Check("MissingKey", path, f"{is_absent(field(path))} AND {in_object}")
+
+        containers = [path for path in steps if path not in self.required or path in self.lists]
+        for path, has_type in {**dict.fromkeys(containers, is_unpacked), **self.typed}.items():
+            yield Check("NullValue", path, is_null(field(path)))
             yield Check("BadValue", path, f"NOT {has_type(field(path))}")
         yield from self.checks
+
+    def _struct_type(self, paths: Sequence[str]) -> str:
+        below = defaultdict(list)
+        for key, _, rest in (path.partition(".") for path in paths):
+            below[key] += [rest] if rest else []
+
+        def member_type(key: str) -> str:
+            if key in self.lists:
+                return f"ARRAY<{self._struct_type(self.lists[key])}>"
+            return self._struct_type(below[key]) if below[key] else "STRING"
+
+        return f"STRUCT<{listed(f'`{key}`: {member_type(key)}' for key in below)}>"

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions import json_values
+from rooftally.functions.json_values import list_in
 from rooftally.functions.sql import case, literal, record, with_columns
 from rooftally.functions.text import extract
 from rooftally.operators.partitions import spread
@@ -19,12 +19,12 @@ from rooftally.sources.tables import read_captures
 
 
 class Layout(NamedTuple):
-    """Where one kind of page keeps its entries. Without ``list_path`` the payload is the only entry."""
+    """Where one kind of page keeps its entries. With no ``list_path`` the payload is the only entry."""
 
     portal: str
     page_kind: str
     payload_pattern: str
-    list_path: str | None
+    list_path: tuple[str, ...]
 
     @property
     def applies(self) -> str:
@@ -33,22 +33,18 @@ class Layout(NamedTuple):
 
 
 # Each portal's embedded payload (group 1 of the pattern, on one line) and the path of its entry list.
-A_SEARCH = Layout("a", "search", r"window\.jsonModel = (\{.+\})", ".properties")
+A_SEARCH = Layout("a", "search", r"window\.jsonModel = (\{.+\})", ("properties",))
 B_SEARCH = Layout(
     "b",
     "search",
     r'<script id="__NEXT_DATA__" type="application/json">(\{.+?\})</script>',
-    ".props.pageProps.regularListingsFormatted",
+    ("props", "pageProps", "regularListingsFormatted"),
 )
-C_SEARCH = Layout("c", "search", r"__OTM__\.jsonData = (\{.+\})", ".properties")
-C_DETAIL = Layout("c", "detail", r"__OTM__\.jsonData = (\{.+\})", None)
+C_SEARCH = Layout("c", "search", r"__OTM__\.jsonData = (\{.+\})", ("properties",))
+C_DETAIL = Layout("c", "detail", r"__OTM__\.jsonData = (\{.+\})", ())
 SEARCH_LAYOUTS = (A_SEARCH, B_SEARCH, C_SEARCH)
 LAYOUTS = (*SEARCH_LAYOUTS, C_DETAIL)
 
-# The JSON parser ignores whatever follows the first complete value. Parsing [payload, marker] and finding
-# the marker in second place proves that the payload is one value and nothing else.
-_END_MARKER = "end of payload"
-
 
 def fault(error_class: str, detail: str) -> str:
     """A fault: its class, and an expression that tells what exactly is wrong."""
@@ -69,17 +65,13 @@ def read_pages(captures: DataFrame, readers: Mapping[Layout, str | None], **fact
     expressions over ``body``. Repeated deliveries of a capture stay.
     """
     configure(captures.sparkSession)
-    entry_readers = [(layout.applies, f"transform(_list, entry -> {read})") for layout, read in readers.items() if read]
-    entry_type = "VARIANT" if entry_readers else "STRUCT<>"
-
-    pages = spread(captures.filter(" OR ".join(layout.applies for layout in readers)), "capture_id")
+    entry_readers = {layout: reader for layout, reader in readers.items() if reader}
+    entry_type = "VARIANT" if entry_readers else "STRING"
     payload = case((layout.applies, extract("body", "(?d)" + layout.payload_pattern)) for layout in readers)
-    pages = with_columns(pages, _payload=payload, **facts)
-    pages = with_columns(pages, _json=f"""try_parse_json(concat('[', _payload, ',"{_END_MARKER}"]'))""")
-    entry_list = case((layout.applies, _entry_list(layout, entry_type)) for layout in readers)
-    is_whole = f"{json_values.at('_json', '[1]', 'STRING')} = '{_END_MARKER}'"
-    pages = with_columns(pages, _list=f"IF({is_whole}, {entry_list}, NULL)")
+    entry_list = case((layout.applies, list_in("_payload", layout.list_path, entry_type)) for layout in readers)
 
+    pages = spread(captures.filter(" OR ".join(layout.applies for layout in readers)), "capture_id")
+    pages = with_columns(with_columns(pages, _payload=payload, **facts), _list=entry_list)
     page_fault = case(
         [
             ("_payload IS NULL", fault("FetchError", "coalesce(fetch_error, 'the capture has no body')")),
@@ -89,7 +81,9 @@ def read_pages(captures: DataFrame, readers: Mapping[Layout, str | None], **fact
     )
     found = {"page_fault": page_fault, "n_entries": "array_size(_list)"}
     if entry_readers:
-        found["entries"] = case(entry_readers)
+        found["entries"] = case(
+            (layout.applies, f"transform(_list, entry -> {reader})") for layout, reader in entry_readers.items()
+        )
     # Filters stop at a generator. Pushed any further, each would parse the page once more.
     carried = [column for column in captures.columns if column not in ("body", "fetch_error")]
     pages = pages.selectExpr(*carried, *facts, f"inline(array({record(**found)}))")
@@ -106,12 +100,6 @@ def latest_pages(pages: DataFrame, key: Sequence[str] = SEARCH_PAGE_KEY, **total
     return last_per_key(pages, key, ("fetched_at", "capture_id"), **totals)
 
 
-def _entry_list(layout: Layout, entry_type: str) -> str:
-    if layout.list_path is None:
-        return f"array({json_values.at('_json', '[0]', entry_type)})"
-    return json_values.at("_json", "[0]" + layout.list_path, f"ARRAY<{entry_type}>")
-
-
 def page_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for every capture whether its payload can be read, and how many entries it has."""
     pages = check_pages(read_captures(spark, input_dir))

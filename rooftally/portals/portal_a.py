@@ -1,14 +1,14 @@
 """Portal a's entries: typed JSON on its search pages."""
 
 from rooftally.functions.dates import is_valid_date, published_at
-from rooftally.functions.json_values import flag, is_number, is_object, number, spelled, text, whole_number
+from rooftally.functions.json_values import flag, is_absent, is_number, is_unpacked, number, text, whole_number
 from rooftally.functions.urls import on_site
 from rooftally.portals.entries import Check, EntryFormat, field
 from rooftally.portals.pages import A_SEARCH
 
-DATE_TEXT = spelled(field("firstVisibleDate"))
-_IS_RENT = f"{spelled(field('transactionType'))} = 'rent'"
-_LACKS_FREQUENCY = f"isnull({field('price.frequency')}) AND {_IS_RENT} AND {is_object(field('price'))}"
+DATE_TEXT = field("firstVisibleDate").unpacked
+_IS_RENT = f"{field('transactionType').unpacked} = 'rent'"
+_LACKS_FREQUENCY = f"{_IS_RENT} AND {is_unpacked(field('price'))} AND {is_absent(field('price.frequency'))}"
 
 FORMAT = EntryFormat(
     layout=A_SEARCH,
@@ -35,7 +35,8 @@ FORMAT = EntryFormat(
         "displaySize",
         "propertyTypeFullDescription",
     ),
-    typed={"price": is_object, "price.amount": is_number, "location": is_object, "customer": is_object},
+    optional=("price.frequency",),
+    typed={"price.amount": is_number},
     checks=(
         Check("MissingKey", "price.frequency", _LACKS_FREQUENCY),
         Check("BadValue", "firstVisibleDate", f"NOT {is_valid_date(DATE_TEXT)}"),

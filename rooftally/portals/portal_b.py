@@ -2,22 +2,21 @@
 
 from rooftally.functions import prices
 from rooftally.functions.dates import is_valid_date, published_at
-from rooftally.functions.json_values import at, is_list, is_null, is_object, is_text, number, spelled, text
-from rooftally.functions.sql import let
+from rooftally.functions.json_values import is_text, number, text
 from rooftally.functions.urls import on_site
 from rooftally.portals.entries import Check, EntryFormat, field
 from rooftally.portals.pages import B_SEARCH
 
-DATE_TEXT = spelled(field("publishedOn"))
+DATE_TEXT = field("publishedOn").unpacked
 IS_RENT = "search_type != 'sale'"
 
 
 def _rooms(icon: str) -> str:
     """The number on the first feature with this icon, provided there is a bed and a bath feature."""
-    features = at(field("features"), sql_type="ARRAY<STRUCT<iconId: STRING, content: STRING>>")
-    has_both = "array_contains(features.iconId, 'bed') AND array_contains(features.iconId, 'bath')"
-    content = f"features[int(array_position(features.iconId, '{icon}')) - 1].content"
-    return let("features", features, f"IF({has_both}, try_cast({content} AS INT), NULL)")
+    features = field("features").unpacked
+    has_both = f"array_contains({features}.iconId, 'bed') AND array_contains({features}.iconId, 'bath')"
+    content = f"{features}[int(array_position({features}.iconId, '{icon}')) - 1].content"
+    return f"IF({has_both}, try_cast({content} AS INT), NULL)"
 
 
 FORMAT = EntryFormat(
@@ -37,15 +36,8 @@ FORMAT = EntryFormat(
         "publishedOn",
         "title",
     ),
-    typed={
-        "price": is_text,
-        "features": is_list,
-        "location": is_object,
-        "location.coordinates": is_object,
-        "branch": is_object,
-        "listingUris": is_object,
-        "listingUris.detail": is_text,
-    },
+    lists={"features": ("iconId", "content")},
+    typed={"price": is_text, "listingUris.detail": is_text},
     checks=(Check("BadValue", "publishedOn", f"NOT {is_valid_date(DATE_TEXT)}"),),
     # The JSON key behind each listing column.
     columns={
@@ -55,14 +47,14 @@ FORMAT = EntryFormat(
         "bathrooms": _rooms("bath"),
         "description": text(field("summaryDescription")),
         "propertySubType": text(field("propertyType")),
-        "featuredProperty": f"NOT {is_null(field('featuredType'))}",
-        **prices.from_whole_text(spelled(field("price")), IS_RENT)._asdict(),
+        "featuredProperty": f"isnotnull({field('featuredType').unpacked})",
+        **prices.from_whole_text(field("price").unpacked, IS_RENT)._asdict(),
         "displayAddress": text(field("address")),
         "latitude": number(field("location.coordinates.latitude")),
         "longitude": number(field("location.coordinates.longitude")),
         "agent": text(field("branch.name")),
         # The doubled slash that this gives is how the archive spells portal b's addresses.
-        "listing_url": on_site("b", f"concat('/', {spelled(field('listingUris.detail'))})"),
+        "listing_url": on_site("b", f"concat('/', {field('listingUris.detail').unpacked})"),
         "firstVisibleDate": published_at(DATE_TEXT),
         "short_desc": text(field("title")),
     },

@@ -3,30 +3,24 @@
 from rooftally.functions import prices
 from rooftally.functions.dates import DAY, floor_time
 from rooftally.functions.html import description_line
-from rooftally.functions.json_values import (
-    at,
-    flag,
-    is_list,
-    is_null,
-    is_object,
-    is_text,
-    number,
-    spelled,
-    strict_text,
-    text,
-    whole_number,
-)
+from rooftally.functions.json_values import Value, at, flag, is_text, is_true, number, strict_text, text, whole_number
 from rooftally.functions.urls import on_site
 from rooftally.portals.entries import Check, EntryFormat, field
 from rooftally.portals.pages import C_DETAIL
 
 # Reads a search entry: the address of its detail page, or null for an advert.
-LINK = on_site("c", strict_text(at("entry", ".property-link")))
+LINK = on_site("c", strict_text(Value(at("entry", ".property-link", "STRING"), at("entry", ".property-link"))))
+
+IS_RENT = f"(NOT {is_true(field('for-sale?'))})"
+_PRICE_TEXT = field("price").unpacked
+_FEATURE_TEXTS = field("features").unpacked + ".feature"
+_FEATURE_VARIANTS = at("entry", ".features", "ARRAY<STRUCT<feature: VARIANT>>") + ".feature"
+_LACKS_FEATURE_TEXT = f"exists({_FEATURE_TEXTS}, feature -> feature IS NULL)"
+
+
+def _any_feature(condition: str) -> str:
+    return f"exists({_FEATURE_VARIANTS}, feature -> {condition})"
 
-IS_RENT = f"({flag(field('for-sale?'))} IS NOT TRUE)"
-_PRICE_TEXT = spelled(field("price"))
-_FEATURES = at(field("features"), sql_type="ARRAY<STRUCT<feature: VARIANT>>") + ".feature"
-_FEATURE_TEXTS = at(field("features"), sql_type="ARRAY<STRUCT<feature: STRING>>") + ".feature"
 
 FORMAT = EntryFormat(
     layout=C_DETAIL,
@@ -50,11 +44,12 @@ FORMAT = EntryFormat(
         "property-title",
     ),
     optional=("minimum-area",),
-    typed={"price": is_text, "description": is_text, "features": is_list, "location": is_object, "agent": is_object},
+    lists={"features": ("feature",)},
+    typed={"price": is_text, "description": is_text},
     checks=(
-        Check("MissingKey", "features.feature", f"exists({_FEATURES}, feature -> feature IS NULL)"),
-        Check("NullValue", "features.feature", f"exists({_FEATURES}, feature -> {is_null('feature')})"),
-        Check("BadValue", "features.feature", f"exists({_FEATURES}, feature -> NOT {is_text('feature')})"),
+        Check("MissingKey", "features.feature", f"{_LACKS_FEATURE_TEXT} AND {_any_feature('feature IS NULL')}"),
+        Check("NullValue", "features.feature", _LACKS_FEATURE_TEXT),
+        Check("BadValue", "features.feature", _any_feature("schema_of_variant(feature) != 'STRING'")),
         Check("ShortPrice", "price", prices.is_too_short(_PRICE_TEXT, IS_RENT)),
     ),
     # The JSON key behind each listing column.
@@ -63,7 +58,7 @@ FORMAT = EntryFormat(
         "transactionType": f"IF({IS_RENT}, 'rent', 'buy')",
         "bedrooms": whole_number(field("bedrooms")),
         "bathrooms": whole_number(field("bathrooms")),
-        "description": description_line(spelled(field("description")), _FEATURE_TEXTS),
+        "description": description_line(field("description").unpacked, _FEATURE_TEXTS),
         "propertySubType": text(field("humanised-property-type")),
         **prices.from_tokens(_PRICE_TEXT, IS_RENT)._asdict(),
         "displayAddress": text(field("display_address")),

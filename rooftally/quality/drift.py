@@ -19,7 +19,7 @@ from rooftally.sources.tables import read_archive, read_captures
 def entry_shapes(captures: DataFrame) -> DataFrame:
     """Per portal and run, how many entries have each ``shape``: a map from key to whether it is null."""
     members = json_values.at("entry", sql_type="MAP<STRING, VARIANT>")
-    shape = f"to_json(transform_values({members}, (key, value) -> {json_values.is_null('value')}))"
+    shape = f"to_json(transform_values({members}, (key, value) -> is_variant_null(value)))"
     pages = read_pages(captures, {entry_format.layout: shape for entry_format in FORMATS.values()})
     return (
         pages.select("capture_id", "portal", "run_date", "entries")
@@ -86,7 +86,7 @@ def detail_page_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell whether the price, description or title of a valid detail page differs from the fetch before."""
     detail = portal_c.FORMAT
     watched = {
-        "price": json_values.spelled(field("price")),
+        "price": field("price").unpacked,
         "description": f"unhex(sha2({detail.columns['description']}, 256))",
         "title": detail.columns["short_desc"],
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import named
 from rooftally.jobs.extract import Crawl
-from rooftally.portals.outcomes import listings_of, page_outcomes
+from rooftally.portals.outcomes import page_outcomes
 from rooftally.sources.scratch import checkpoint
 
 _CAPTURE = ["capture_id", "portal"]
@@ -15,8 +15,8 @@ _CAPTURE = ["capture_id", "portal"]
 def reconcile(crawl: Crawl) -> DataFrame:
     """Per run and portal, what the captures hold and what the run made of it.
 
-    The listed rows are counted at the end of the run's own path, not derived from the other counts, so a
-    join that loses or doubles rows upsets the balance.
+    The listed rows are counted at the end of the run's own path and the unused ones from its page selection,
+    so rows that the run loses or doubles upset the balance.
     """
     parsed = (crawl.parsed_pages(portal, ["listing_source"]) for portal in crawl.portals)
     pages = checkpoint(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parsed))
@@ -30,10 +30,10 @@ def reconcile(crawl: Crawl) -> DataFrame:
     ).distinct()
 
     planned = (crawl.planned_pages(portal, pages.filter(f"portal = '{portal}'")) for portal in crawl.portals)
-    outcomes = reduce(DataFrame.union, (page_outcomes(portal_pages, "selected") for portal_pages in planned))
-    listed = listings_of(outcomes, "portal").groupBy(_CAPTURE).agg(*named(n_listed="count(*)"))
+    outcomes = page_outcomes(reduce(DataFrame.unionByName, planned).filter("selected"))
+    used = outcomes.groupBy(_CAPTURE).agg(*named(n_listed="count_if(fault IS NULL)"))
     return (
-        held.join(listed, _CAPTURE, "left")
+        held.join(used, _CAPTURE, "left")
         .groupBy("run_date", "portal")
         .agg(
             *named(
