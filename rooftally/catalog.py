@@ -37,7 +37,7 @@ from rooftally.models.price_cuts import price_cut_model
 from rooftally.models.same_home import same_home_model
 from rooftally.models.segments import district_segments
 from rooftally.models.themes import description_themes
-from rooftally.plans.areas import area_lists, areas_after_exclusions
+from rooftally.plans.areas import area_lists, areas_after_exclusions, sheet_faults
 from rooftally.plans.frontier import resume_frontier, search_frontier
 from rooftally.plans.links import portal_c_links, portal_c_lost_links, portal_c_new_links
 from rooftally.plans.paging import (
@@ -56,8 +56,8 @@ from rooftally.portals.audit import (
 from rooftally.portals.pages import latest_captures, page_status
 from rooftally.quality.coverage import area_groups, area_yield, search_overlap
 from rooftally.quality.drift import detail_page_changes, field_completeness, payload_key_drift
+from rooftally.quality.fetches import fetch_outages, fetch_retries
 from rooftally.quality.logs import log_errors, log_run_durations
-from rooftally.quality.outages import fetch_outages
 from rooftally.quality.reconciliation import run_reconciliation
 from rooftally.quality.rejects import (
     detail_rejects,
@@ -65,7 +65,7 @@ from rooftally.quality.rejects import (
     quarantine_by_class,
     search_entry_rejects,
 )
-from rooftally.quality.searches import pages_by_search, portal_b_total_results
+from rooftally.quality.searches import pages_by_search, portal_a_shortfalls, portal_b_total_results
 from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
 from rooftally.streaming.listings import current_listings_stream, price_alerts_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
@@ -90,6 +90,7 @@ JOB_GROUPS = {
         area_lists,
         search_frontier,
         areas_after_exclusions,
+        sheet_faults,
         portal_a_result_counts,
         portal_a_page_plan,
         portal_a_pages_until_error,
@@ -114,10 +115,12 @@ JOB_GROUPS = {
         quarantine_by_class,
         run_reconciliation,
         pages_by_search,
+        portal_a_shortfalls,
         portal_b_total_results,
         payload_key_drift,
         field_completeness,
         fetch_outages,
+        fetch_retries,
         log_errors,
         log_run_durations,
         search_overlap,

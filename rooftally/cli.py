@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,6 +14,8 @@ from rooftally.session import build_session
 from rooftally.sources.sinks import write_table
 from rooftally.streaming.runner import Pace
 
+log = logging.getLogger(__name__)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with the options that the job takes."""
@@ -56,4 +59,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
+    started = time.monotonic()
     run(build_session(f"rooftally {arguments.job}"), arguments)
+    log.info("Finished %s in %.1f s", arguments.job, time.monotonic() - started)

@@ -69,7 +69,8 @@ def price_cuts(archive: DataFrame) -> DataFrame:
 
 def price_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each listing's price versions, with their periods of validity, to ``price_history``."""
-    return write_table(price_versions(read_archive(spark, input_dir)), output_folder(spark, output_dir), "price_history")
+    versions = price_versions(read_archive(spark, input_dir))
+    return write_table(versions, output_folder(spark, output_dir), "price_history")
 
 
 def price_reductions(spark: SparkSession, input_dir: str) -> DataFrame:

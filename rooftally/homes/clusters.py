@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import listed, named
+from rooftally.functions.sql import listed, named, record
 from rooftally.history.current import harmonised
 from rooftally.homes.matching import match_links
 from rooftally.homes.relisting import relistings
@@ -16,7 +16,15 @@ from rooftally.sources.tables import read_archive
 
 _MATCHING_FIELDS = ("deal", "amount", "bedrooms", "agent_name", "latitude", "longitude")
 _PUBLISHED_FIELDS = ("deal", "amount", "bedrooms", "district", "agent_name")
-_SOURCES = f"""concat_ws('+', {listed(f"IF(any(listing_source = '{name}'), '{name}', NULL)" for name in PORTALS)})"""
+
+# Aggregates over a home's listings: its portals, as in 'a+c', and the day it came to each, earliest first.
+_ON_PORTAL = [f"IF(any(listing_source = '{portal}'), '{portal}', NULL)" for portal in PORTALS]
+_SOURCES = f"concat_ws('+', {listed(_ON_PORTAL)})"
+_ARRIVAL_ON_PORTAL = [
+    record(day=f"min(first_seen) FILTER (WHERE listing_source = '{portal}')", portal=f"'{portal}'")
+    for portal in PORTALS
+]
+_ARRIVALS = f"sort_array(filter(array({listed(_ARRIVAL_ON_PORTAL)}), arrival -> arrival.day IS NOT NULL))"
 
 
 def listings_with_home(archive: DataFrame, *fields: str) -> DataFrame:
@@ -29,7 +37,8 @@ def listings_with_home(archive: DataFrame, *fields: str) -> DataFrame:
 def home_records(listings: DataFrame) -> DataFrame:
     """One row per home; each field comes from the most recently seen listing that has it."""
     latest_known = {
-        name: f"max_by({name}, struct(last_seen, row_id)) FILTER (WHERE {name} IS NOT NULL)" for name in _PUBLISHED_FIELDS
+        name: f"max_by({name}, struct(last_seen, row_id)) FILTER (WHERE {name} IS NOT NULL)"
+        for name in _PUBLISHED_FIELDS
     }
     return listings.groupBy("home_id").agg(
         *named(n_listings="count(*)", sources=_SOURCES, first_seen="min(first_seen)", last_seen="max(last_seen)"),
@@ -53,13 +62,12 @@ def home_master(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 def portal_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count homes by the portals that carry them and the portal that had them first, with its mean lead."""
-    first_days = (f"struct(min(IF(listing_source = '{name}', first_seen, NULL)) AS day, '{name}' AS portal)" for name in PORTALS)
-    arrivals = f"sort_array(filter(array({listed(first_days)}), arrival -> arrival.day IS NOT NULL))"
+    lead_days = "datediff(get(arrivals, 1).day, arrivals[0].day) AS lead_days"
     return (
         listings_with_home(read_archive(spark, input_dir))
         .groupBy("home_id")
-        .agg(*named(sources=_SOURCES, arrivals=arrivals))
-        .selectExpr("sources", "arrivals[0].portal AS leader", "datediff(get(arrivals, 1).day, arrivals[0].day) AS lead_days")
+        .agg(*named(sources=_SOURCES, arrivals=_ARRIVALS))
+        .selectExpr("sources", "arrivals[0].portal AS leader", lead_days)
         .groupBy("sources", *named(first_source="IF(lead_days = 0, 'tie', leader)"))
         .agg(*named(n_homes="count(*)", mean_lead_days="avg(lead_days)"))
     )

@@ -74,7 +74,9 @@ def daily_run(
 ) -> DataFrame:
     """Add the given dates, by default all captured ones, to the table in ``daily``, skipping finished dates."""
     output = f"{output_folder(spark, output_dir)}/daily"
-    for run_date in write_dates(spark, input_dir, output, captured_dates(spark, input_dir) if run_dates is None else run_dates):
+    if run_dates is None:
+        run_dates = captured_dates(spark, input_dir)
+    for run_date in write_dates(spark, input_dir, output, run_dates):
         log.info("Finished the run of %s", run_date)
     return read_finished(spark, output)
 

@@ -32,7 +32,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     """
     schema = literal(f"{ddl(CAPTURE_TYPES)}, _corrupt_record STRING")
     options = "map('columnNameOfCorruptRecord', '_corrupt_record', 'timeZone', 'UTC')"
-    parsed = lines.filter("trim(value) != ''").selectExpr("value", f"inline(array(from_json(value, {schema}, {options})))")
+    capture = f"inline(array(from_json(value, {schema}, {options})))"
+    parsed = lines.filter("trim(value) != ''").selectExpr("value", capture)
     parsed = with_columns(parsed, portal="IF(page_kind = 'detail', 'c', portal)")
     captures = with_columns(parsed, _is_capture=f"({_IS_CAPTURE}) IS TRUE").selectExpr(
         *(f"IF(_is_capture, {column}, NULL) AS {column}" for column in CAPTURE_TYPES),
@@ -63,12 +64,18 @@ def ingest_lines(lines: DataFrame, store_dir: str) -> None:
     What is already there is skipped, so a load that was stopped or is repeated does no harm.
     """
     identity = "coalesce(concat(capture_id, page_kind), sha2(line, 256)) AS _identity"
-    landed = validate_lines(lines).selectExpr("*", identity).dropDuplicates(["_identity"])
-    known = read_ingested(lines.sparkSession, store_dir).selectExpr(identity)
-    new = checkpoint(landed.join(known, "_identity", "left_anti").drop("_identity"))
+    new = checkpoint(validate_lines(lines).selectExpr("*", identity).dropDuplicates(["_identity"]))
+    if Folder(lines.sparkSession, store_dir).has(CAPTURE_STORE):
+        # Only the runs that the lines belong to need to be looked at.
+        (first_run,) = new.selectExpr("min(run_date)").first()
+        known = read_ingested(lines.sparkSession, store_dir)
+        known = known.filter(known.run_date.isNull() | (known.run_date >= first_run))
+        new = checkpoint(new.join(known.selectExpr(identity), "_identity", "left_anti"))
+
     accepted = new.filter("reject_reason IS NULL").selectExpr(*CAPTURE_TYPES)
     accepted.write.mode("append").partitionBy("portal", "page_kind").parquet(f"{store_dir}/{CAPTURE_STORE}")
-    new.filter("reject_reason IS NOT NULL").hint("rebalance").write.mode("append").parquet(f"{store_dir}/{QUARANTINE}")
+    rejected = new.filter("reject_reason IS NOT NULL").selectExpr(*_QUARANTINE_TYPES)
+    rejected.hint("rebalance").write.mode("append").parquet(f"{store_dir}/{QUARANTINE}")
 
 
 def captures_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -28,12 +28,12 @@ class KnownListings:
 
     def start(self, archive: DataFrame) -> None:
         """Write each archived listing's latest row, unless the table was started before."""
-        if self._table.latest_version() < 0:
+        if self._table.version < 0:
             self._table.append(0, _combine(self._sightings(archive, 0, "row_id"), "row_id"))
 
     def merge(self, listings: DataFrame) -> None:
         """Insert and update from captured rows, at most one per listing and run. The latest run wins."""
-        merge_no = max(self._table.latest_version(), 0) + 1
+        merge_no = max(self._table.version, 0) + 1
         incoming = _combine(self._sightings(checkpoint(listings), merge_no))
         self._table.merge(merge_no, incoming, self._table.periods_holding(incoming, LISTING_KEY), _combine)
 

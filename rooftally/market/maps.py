@@ -80,7 +80,8 @@ def nearby_comparables(spark: SparkSession, input_dir: str) -> DataFrame:
 def map_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count listings and take their median amount in map cells at three zoom levels, for heat maps."""
     listings = harmonised(read_archive(spark, input_dir), "deal", "amount", "latitude", "longitude")
-    zoomed = listings.dropna(subset=["deal", "latitude"]).selectExpr("*", f"explode(array{CELLS_PER_DEGREE}) AS cells_per_degree")
+    placed = listings.dropna(subset=["deal", "latitude"])
+    zoomed = placed.selectExpr("*", f"explode(array{CELLS_PER_DEGREE}) AS cells_per_degree")
     located = with_columns(
         zoomed, cell_y="int(floor(latitude * cells_per_degree))", cell_x="int(floor(longitude * cells_per_degree))"
     )

@@ -59,7 +59,12 @@ def rental_yields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate gross rental yields: a year's median rent over the median price of like homes."""
     listings = harmonised(read_archive(spark, input_dir), *PEER_KEY, "amount").dropna(subset=[*PEER_KEY, "amount"])
     sides = with_columns(listings, sale="IF(deal = 'sale', amount, NULL)", rent="IF(deal = 'rent', amount, NULL)")
-    figures = {"n_sale": "count(sale)", "n_rent": "count(rent)", "median_price": median("sale"), "median_rent": median("rent")}
+    figures = {
+        "n_sale": "count(sale)",
+        "n_rent": "count(rent)",
+        "median_price": median("sale"),
+        "median_rent": median("rent"),
+    }
     markets = group_quantiles(sides, ("district", "bedrooms"), figures).filter("n_sale > 0 AND n_rent > 0")
     return with_columns(markets, gross_yield="12 * median_rent / median_price")
 

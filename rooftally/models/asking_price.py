@@ -119,6 +119,10 @@ def asking_price_model(spark: SparkSession, input_dir: str, output_dir: str | No
         error="abs(predicted_amount / amount - 1)",
         baseline=f"abs({_by_deal(valuer.medians)} / amount - 1)",
     )
-    figures = {"n_held_out": "count(*)", "median_error": "percentile_approx(error, 0.5)", "baseline_error": "percentile_approx(baseline, 0.5)"}
+    figures = {
+        "n_held_out": "count(*)",
+        "median_error": "percentile_approx(error, 0.5)",
+        "baseline_error": "percentile_approx(baseline, 0.5)",
+    }
     write_report(spark, folder, [row.asDict() for row in errors.groupBy("deal").agg(*named(**figures)).collect()])
     return predictions

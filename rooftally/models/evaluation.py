@@ -10,7 +10,9 @@ HELD_OUT_DAYS = 14
 _PROBABILITY_BINS = 10_000
 
 
-def with_age(rows: DataFrame, archive: DataFrame, date: str = "first_seen", held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+def with_age(
+    rows: DataFrame, archive: DataFrame, date: str = "first_seen", held_out_days: int = HELD_OUT_DAYS
+) -> DataFrame:
     """Add ``age``, the days from ``date`` to the archive's latest run, and ``held_out`` for the youngest rows."""
     dated = rows.withColumn("_latest_run", archive.selectExpr("max(run_date)").scalar())
     age = f"datediff(_latest_run, {date})"

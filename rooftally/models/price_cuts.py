@@ -47,7 +47,8 @@ def price_cut_model(spark: SparkSession, input_dir: str, output_dir: str | None
     listings = with_age(listings, archive, held_out_days=HORIZON_DAYS + HELD_OUT_DAYS)
     listings = checkpoint(listings.selectExpr(*LISTING_KEY, was_cut, "held_out", "features"))
 
-    model = TokenModel.fit_classes(listings.filter("NOT held_out").selectExpr("features", "was_cut AS target"), caution=20)
+    examples = listings.filter("NOT held_out").selectExpr("features", "was_cut AS target")
+    model = TokenModel.fit_classes(examples, caution=20)
     model.save(spark, f"{folder}/model")
     predictions = write_table(model.chance(listings, "probability").drop("features"), folder, "predictions")
     write_report(spark, folder, ranking_report(predictions, "was_cut"))

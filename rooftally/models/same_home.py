@@ -22,10 +22,13 @@ _COMPARED = {
 
 
 def _likeness() -> str:
-    """Tokens that tell how alike two rows are, the same whichever of them is the other one."""
+    """Tokens that tell how alike two rows are, the same whichever of them is the other one.
+
+    Gaps are banded between a floor, below which they don't matter, and a ceiling that ``tanh`` sets.
+    """
 
     def gap(name: str) -> str:
-        return log_band(f"0.01 + least(abs(ln({name} / other_{name})), 1)", 1)
+        return log_band(f"0.01 + tanh(abs(ln({name}) - ln(other_{name})))", 1)
 
     def shared_words(name: str) -> str:
         one, other = words(name), words(f"other_{name}")
@@ -33,7 +36,7 @@ def _likeness() -> str:
 
     equal = ("listing_source", "deal", "bedrooms", "bathrooms", "subtype", "agent_name")
     return tags(
-        distance=log_band(f"5 + least({geo.distance_m()}, IF(isnull(x + other_x), NULL, 1000))", 1),
+        distance=log_band(f"5 + 1000 * tanh({geo.distance_m()} / 1000)", 1),
         **{name: f"{name} = other_{name}" for name in equal},
         **{name: gap(name) for name in ("amount", "sq_ft")},
         **{name: shared_words(name) for name in ("displayaddress", "description")},
@@ -55,7 +58,8 @@ def describe_pairs(pairs: DataFrame, archive: DataFrame) -> DataFrame:
         .selectExpr("review_id", "one.*", *(f"other.{name} AS other_{name}" for name in _COMPARED))
     )
     later = "greatest(run_date, other_run_date) AS run_date"
-    return pairs.join(with_features(both_rows, _likeness()).selectExpr("review_id", later, "features"), "review_id", "left")
+    described = with_features(both_rows, _likeness()).selectExpr("review_id", later, "features")
+    return pairs.join(described, "review_id", "left")
 
 
 def same_home_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ MAX_STARTS = 10
 
 def district_profiles(listings: DataFrame) -> DataFrame:
     """The ``TRAITS`` of each district that has a sale."""
-    priced = with_columns(listings.dropna(subset=["district", "bedrooms", "amount"]), sale="IF(deal = 'sale', amount, NULL)")
+    complete = listings.dropna(subset=["district", "bedrooms", "amount"])
+    priced = with_columns(complete, sale="IF(deal = 'sale', amount, NULL)")
     figures = {"price": median("sale"), "rent_share": "avg(int(deal = 'rent'))", "mean_bedrooms": "avg(bedrooms)"}
     districts = group_quantiles(priced, ["district"], figures).filter("price IS NOT NULL")
     return with_columns(districts, log_price="ln(price)").select("district", *TRAITS)
@@ -42,7 +43,8 @@ def with_segment(profiles: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame
 
     fits = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=n_segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=0, predictionCol="segment").fit(points)
+        learner = KMeans(k=n_segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=0, predictionCol="segment")
+        model = learner.fit(points)
         sizes = model.summary.clusterSizes
         flaws = (sizes.count(0), model.summary.trainingCost / (sum(sizes) * len(varying)))
         fits.append((flaws, seed, model))

@@ -23,6 +23,8 @@ from rooftally.sources.tables import read_archive
 N_THEMES = 10
 # Themes are made of this many of the commonest terms, which bounds the matrix that is factorised.
 N_TERMS = 200
+# A term belongs to a theme that explains more than this part of its uses.
+MIN_EXPLAINED = 0.01
 TERMS_PER_NAME = 5
 FACTORISATION_STEPS = 300
 
@@ -67,11 +69,12 @@ def discover_themes(descriptions: DataFrame, n_themes: int = N_THEMES) -> Themes
     together = _sentences_in_common(sentences, terms)
     loadings = _factorise(together, min(n_themes, len(terms)))
     explained = loadings**2 / together.diagonal()[:, None]
+    belongs = explained > MIN_EXPLAINED
     names = [
-        ", ".join(terms[term] for term in np.argsort(-loading, kind="stable")[:TERMS_PER_NAME] if part[term] > 0.01)
-        for loading, part in zip(loadings.T, explained.T)
+        ", ".join([terms[term] for term in np.argsort(-loading, kind="stable") if member[term]][:TERMS_PER_NAME])
+        for loading, member in zip(loadings.T, belongs.T)
     ]
-    weights = [(terms[term], int(theme), float(explained[term, theme])) for term, theme in np.argwhere(explained > 0.01)]
+    weights = [(terms[term], int(theme), float(explained[term, theme])) for term, theme in np.argwhere(belongs)]
     return Themes(names, weights)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.sql import named
-from rooftally.operators.joins import look_up
 from rooftally.sources.scratch import checkpoint
 
 # The number of edges that a task joins up at once.
@@ -78,4 +77,6 @@ def _join_up(edges: DataFrame, edges_per_task: int) -> DataFrame:
             yield from label(held)
 
     node_type = edges.schema["one"].dataType.simpleString()
-    return edges.mapInArrow(label_partition, f"node {node_type}, component {node_type}")
+    # Sorted, so that a task that is run again after an executor is lost forms the same pieces.
+    in_order = edges.sortWithinPartitions("one", "other")
+    return in_order.mapInArrow(label_partition, f"node {node_type}, component {node_type}")

@@ -76,7 +76,8 @@ def spanning_links(marked: DataFrame, rule: LinkRule) -> DataFrame:
         .filter("one != other")
         .distinct()
     )
-    return found.union(_missed_links(members, found, rule)).union(members.filter("crowd != row_id").select("crowd", "row_id"))
+    membership = members.filter("crowd != row_id").select("crowd", "row_id")
+    return found.union(_missed_links(members, found, rule)).union(membership)
 
 
 def _missed_links(members: DataFrame, found: DataFrame, rule: LinkRule) -> DataFrame:
@@ -95,7 +96,7 @@ def _missed_links(members: DataFrame, found: DataFrame, rule: LinkRule) -> DataF
     corners = with_columns(crowds, **{axis: f"box.low.{axis}" for axis in geo.AXES})
     corners = checkpoint(with_component(corners, "crowd", found, "cluster"))
     doubtful = pairs_within(corners, corners, 3 * rule.radius_m + 1, rule.keys)
-    doubtful = checkpoint(doubtful.filter(f"cluster != other_cluster AND {may_link}").select("crowd", "other_crowd", "other_box"))
+    doubtful = checkpoint(doubtful.filter(f"cluster != other_cluster AND {may_link}").drop("box"))
 
     facing = look_up(members.select("crowd", *named(box=box("", ""))), doubtful, ["crowd"])
     facing = facing.filter(may_link).select("crowd", "other_crowd", "box").distinct()

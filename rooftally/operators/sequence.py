@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rooftally.functions.sql import listed, with_columns
+from rooftally.sources.scratch import checkpoint
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -14,7 +15,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     rows are cut into even ranges, however long a key's history is; each range looks back within itself, and
     only the first and last row of each range meet to bridge the cuts.
     """
-    ranged = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _range")
+    # Choosing the ranges reads the rows once more.
+    ranged = checkpoint(rows).repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _range")
     in_range = f"OVER (PARTITION BY {listed(keys)}, _range ORDER BY {listed(order)})"
     within_ranges = with_columns(
         ranged,

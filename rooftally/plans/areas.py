@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import literals, named
+from rooftally.functions.sql import listed, literals, named
+from rooftally.functions.text import is_blank, strip
 from rooftally.sources.tables import read_sheet
 
 # Districts for which portal c never has results.
@@ -16,7 +17,7 @@ _SHEET_AREA = {"a": "outcode", "c": f"IF(pincode IN ({literals(EXCLUDED_DISTRICT
 
 def planned_areas(sheet: DataFrame) -> DataFrame:
     """The distinct ``portal`` and ``area`` of all searches. Nothing in the sheet is trimmed."""
-    by_portal = ", ".join(f"'{portal}', {area}" for portal, area in _SHEET_AREA.items())
+    by_portal = listed(f"'{portal}', {area}" for portal, area in _SHEET_AREA.items())
     districts = sheet.selectExpr(f"stack({len(_SHEET_AREA)}, {by_portal}) AS (portal, area)")
     town = sheet.sparkSession.sql(f"SELECT 'b' AS portal, '{PORTAL_B_TOWN}' AS area")
     return districts.filter("area IS NOT NULL").distinct().union(town)
@@ -37,3 +38,20 @@ def areas_after_exclusions(spark: SparkSession, input_dir: str) -> DataFrame:
     districts = read_sheet(spark, input_dir).filter("pincode IS NOT NULL")
     kept = districts.join(read_sheet(spark, input_dir, "area_exclusions"), "pincode", "left_anti")
     return kept.groupBy(named(area="lower(pincode)")).agg(*named(n_sheet_rows="count(*)"))
+
+
+def sheet_faults(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the sheet's rows that need a hand, one row per fault, since the plan takes the sheet literally.
+
+    A stray space makes a URL that finds nothing, and a pincode in lower case slips past the exclusions.
+    """
+    checks = {
+        "no_outcode": f"{is_blank('outcode')} IS NOT FALSE",
+        "no_pincode": f"{is_blank('pincode')} IS NOT FALSE",
+        "outer_space": f"outcode != {strip('outcode')} OR pincode != {strip('pincode')}",
+        "lower_case": "pincode != upper(pincode)",
+        "repeated": "n_rows > 1",
+    }
+    faults = listed(f"IF({condition}, '{name}', NULL)" for name, condition in checks.items())
+    rows = read_sheet(spark, input_dir).groupBy("outcode", "pincode").agg(*named(n_rows="count(*)"))
+    return rows.selectExpr("outcode", "pincode", f"explode(array_compact(array({faults}))) AS fault", "n_rows")

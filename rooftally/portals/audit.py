@@ -48,7 +48,8 @@ def portal_b_rooms(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def portal_c_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the description and features of each valid detail page as one line of plain text."""
-    entries = read_entries(read_captures(spark, input_dir, "detail"), {C_DETAIL: portal_c.FORMAT.outcome(["description"])})
+    reader = portal_c.FORMAT.outcome(["description"])
+    entries = read_entries(read_captures(spark, input_dir, "detail"), {C_DETAIL: reader})
     return entries.filter("entry.fault IS NULL").selectExpr("capture_id", "entry.listing.description").distinct()
 
 

@@ -52,8 +52,16 @@ class EntryFormat:
 
     def read(self, expression: str) -> str:
         """An entry reader for ``read_pages`` that unpacks just the fields ``expression`` uses."""
-        used = [path for path in (*self.required, *self.optional) if field(path).unpacked in expression]
-        return let("fields", at("entry", sql_type=self._struct_type(used)), expression)
+        types = {}
+        for path in (*self.required, *self.optional):
+            value = field(path)
+            if value.unpacked in expression.replace(is_absent(value), ""):
+                elements = dict.fromkeys(self.lists.get(path, ()), "STRING")
+                types[path] = f"ARRAY<{_struct_type(elements)}>" if elements else "STRING"
+            elif value.unpacked in expression:
+                # Only its presence matters, so it need not be converted.
+                types[path] = "VARIANT"
+        return let("fields", at("entry", sql_type=_struct_type(types)), expression)
 
     def fault(self) -> str:
         """The entry's first fault, with the offending key as its detail; null for a good entry."""
@@ -80,14 +88,12 @@ class EntryFormat:
             yield Check("BadValue", path, f"NOT {has_type(field(path))}")
         yield from self.checks
 
-    def _struct_type(self, paths: Sequence[str]) -> str:
-        below = defaultdict(list)
-        for key, _, rest in (path.partition(".") for path in paths):
-            below[key] += [rest] if rest else []
 
-        def member_type(key: str) -> str:
-            if key in self.lists:
-                return f"ARRAY<{self._struct_type(self.lists[key])}>"
-            return self._struct_type(below[key]) if below[key] else "STRING"
-
-        return f"STRUCT<{listed(f'`{key}`: {member_type(key)}' for key in below)}>"
+def _struct_type(types: Mapping[str, str]) -> str:
+    """The nested struct type that has the given type at each dotted path."""
+    below = defaultdict(dict)
+    for path, sql_type in types.items():
+        key, _, rest = path.partition(".")
+        below[key][rest] = sql_type
+    members = (f"`{key}`: {inner.get('') or _struct_type(inner)}" for key, inner in below.items())
+    return f"STRUCT<{listed(members)}>"

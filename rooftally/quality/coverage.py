@@ -25,7 +25,8 @@ def search_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     pairs = shared_items(finds, "area", "property_id").toDF("left_area", "right_area", "n_shared")
     for side in ("left", "right"):
         pairs = look_up(pairs, sizes.toDF(f"{side}_area", f"n_{side}"), [f"{side}_area"])
-    return pairs.selectExpr("left_area", "right_area", "n_shared", "n_shared / (n_left + n_right - n_shared) AS jaccard")
+    jaccard = "n_shared / (n_left + n_right - n_shared) AS jaccard"
+    return pairs.selectExpr("left_area", "right_area", "n_shared", jaccard)
 
 
 def area_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,5 +57,6 @@ def area_yield(spark: SparkSession, input_dir: str) -> DataFrame:
 
     areas = planned_areas(crawl.sheet).filter("portal != 'b'")
     for name, rows in counted.items():
-        areas = look_up(areas, rows.groupBy("portal", "area").agg(*named(**{name: "count(*)"})), ["portal", "area"], "left")
+        counts = rows.groupBy("portal", "area").count().withColumnRenamed("count", name)
+        areas = look_up(areas, counts, ["portal", "area"], "left")
     return with_columns(areas, **{name: f"coalesce({name}, 0)" for name in counted})

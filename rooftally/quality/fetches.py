@@ -1,11 +1,11 @@
-"""When the portals were not answering."""
+"""Failed fetches: when the portals were not answering, and whether trying again helped."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import MINUTE, floor_time
 from rooftally.functions.sql import named
-from rooftally.schema import CAPTURE_KEY
+from rooftally.schema import CAPTURE_KEY, SEARCH_PAGE_KEY
 from rooftally.sources.tables import read_captures
 
 SLOT_MINUTES = 10
@@ -31,3 +31,27 @@ def find_outages(captures: DataFrame, slot_minutes: int = SLOT_MINUTES) -> DataF
 def fetch_outages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the stretches of time, in ten-minute slots, in which a portal mostly failed to answer."""
     return find_outages(read_captures(spark, input_dir))
+
+
+def fetch_retries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show for which errors it pays to fetch a page again.
+
+    Pages with a failed fetch are grouped by the error of their first failure. ``n_retried`` of them were
+    fetched again afterwards, and ``n_recovered`` have a body in their latest capture.
+    """
+    fetches = read_captures(spark, input_dir).selectExpr(
+        *SEARCH_PAGE_KEY,
+        "IF(page_kind = 'detail', url, NULL) AS detail_url",
+        "page_kind",
+        "struct(fetched_at, capture_id, fetch_error, body IS NULL AS failed) AS attempt",
+    )
+    return (
+        fetches.groupBy(*SEARCH_PAGE_KEY, "detail_url", "page_kind")
+        .agg(*named(first_failure="min(attempt) FILTER (WHERE attempt.failed)", latest="max(attempt)"))
+        .filter("first_failure IS NOT NULL")
+        .groupBy("portal", "page_kind", *named(fetch_error="first_failure.fetch_error"))
+        .agg(
+            *named(n_pages="count(*)", n_retried="count_if(latest > first_failure)"),
+            *named(n_recovered="count_if(NOT latest.failed)"),
+        )
+    )

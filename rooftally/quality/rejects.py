@@ -14,8 +14,10 @@ from rooftally.sources.tables import read_captures
 def rejected_entries(captures: DataFrame, *portals: str) -> DataFrame:
     """The portals' bad entries, each with its page, error class, offending key and JSON."""
     reject = record(error_class="found.error_class", offending_key="found.detail", raw_json="to_json(entry)")
-    formats = [FORMATS[portal] for portal in portals]
-    readers = {each.layout: let("found", each.read(each.fault()), f"IF(isnull(found), NULL, {reject})") for each in formats}
+    readers = {
+        entry_format.layout: let("found", entry_format.read(entry_format.fault()), f"IF(isnull(found), NULL, {reject})")
+        for entry_format in map(FORMATS.get, portals)
+    }
     entries = read_entries(captures, readers).filter("entry IS NOT NULL")
     return entries.selectExpr("capture_id", "entry_no", "run_date", "portal", "url", "entry.*").distinct()
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.html import text_by_attribute
-from rooftally.functions.sql import named, with_columns
+from rooftally.functions.sql import case, named, with_columns
 from rooftally.functions.text import find
-from rooftally.plans.paging import until_empty
-from rooftally.portals.pages import B_SEARCH, SEARCH_LAYOUTS, check_pages, latest_pages
+from rooftally.plans.paging import MAX_OFFSET, PAGE_SIZE, last_offset, result_count, until_empty, until_error
+from rooftally.portals.pages import A_SEARCH, B_SEARCH, SEARCH_LAYOUTS, check_pages, latest_pages
 from rooftally.schema import SEARCH_KEY
 from rooftally.sources.tables import read_captures
 
@@ -26,6 +26,30 @@ def pages_by_search(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def portal_a_shortfalls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the portal a searches that delivered fewer entries than their first page announced.
+
+    The ``cause`` is 'page_limit' if the portal would not serve that many, so that the area should be split;
+    else 'pages_lost' if a planned page is missing, unreadable or cut off; else 'pages_short'.
+    """
+    facts = {"result_count": result_count(), "failed": "body IS NULL"}
+    captures = check_pages(read_captures(spark, input_dir, "search"), [A_SEARCH], **facts)
+    pages = until_error(latest_pages(captures.drop("url", "page_fault"))).filter("selected")
+    searches = pages.groupBy(*SEARCH_KEY).agg(
+        *named(result_count="max(result_count)", n_read="count(n_entries)", n_entries="coalesce(sum(n_entries), 0)")
+    )
+    cause = case(
+        [
+            (f"result_count > {MAX_OFFSET + PAGE_SIZE}", "'page_limit'"),
+            (f"n_read <= {last_offset()} / {PAGE_SIZE}", "'pages_lost'"),
+        ],
+        otherwise="'pages_short'",
+    )
+    return searches.filter("n_entries < result_count").selectExpr(
+        "run_date", "search_type", "area", "result_count", "n_entries", f"{cause} AS cause"
+    )
+
+
 def portal_b_total_results(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the total that portal b announces on page 1 with the entries that paging then delivered."""
     announced = f"IF(page_no = 1, {text_by_attribute('body', 'p', 'data-testid', 'total-results')}, NULL)"
@@ -34,7 +58,8 @@ def portal_b_total_results(spark: SparkSession, input_dir: str) -> DataFrame:
         until_empty(latest_pages(captures.drop("url", "page_fault")))
         .groupBy("run_date", "search_type", "area")
         .agg(
-            *named(first_page_no="min(page_no)", total_text="max(total_text)", n_entries="sum(IF(selected, n_entries, 0))")
+            *named(first_page_no="min(page_no)", total_text="max(total_text)"),
+            *named(n_entries="sum(IF(selected, n_entries, 0))"),
         )
         .filter("first_page_no = 1")
     )

@@ -1,6 +1,7 @@
 """Small control files (ledgers, manifests, reports) on any file system that Spark can reach."""
 
 import json
+import posixpath
 from typing import Any
 from uuid import uuid4
 
@@ -12,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -48,7 +49,7 @@ class Folder:
 
     def commit_json(self, name: str, value: Any) -> None:
         """Store a value under a new name so that it appears whole or not at all."""
-        draft = f".draft-{uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid4().hex}")
         self.write_json(draft, value)
         if self.has(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was committed by another writer")

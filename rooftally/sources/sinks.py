@@ -23,12 +23,16 @@ CSV_OPTIONS = {
 }
 
 
+def replace_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write Parquet files in place of all that an earlier write left there, in any partition."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    log.info("Wrote %s", path)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
     path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    log.info("Wrote %s", path)
+    replace_folder(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 

@@ -1,19 +1,31 @@
-"""Parquet tables that change in numbered, all-or-nothing steps."""
+"""Parquet tables that change in numbered, all-or-nothing steps.
 
+Rows are filed by period, a day or a month. A change writes only the periods it touches, to
+``version=N/period=P``, and takes effect when its manifest, the list of the table's live folders, is committed.
+A job that stops half-way therefore leaves the earlier table readable, and repeating a committed version does
+nothing. One job writes a table at a time.
+"""
+
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.sources.files import Folder
+from rooftally.sources.sinks import replace_folder
 from rooftally.sources.tables import empty_table
 
+# A period that appends have spread over this many folders is rewritten as one.
+MAX_FOLDERS_PER_PERIOD = 50
+
+_MANIFESTS = "_manifests"
+
 
 class SnapshotTable:
-    """A table whose rows are filed by period (a day or a month) and changed one version at a time.
+    """The writing job's view of such a table.
 
-    A change writes only the periods it touches, to ``version=N/period=P``, and takes effect when its
-    manifest, the list of the table's live folders, is committed. A job that stops half-way therefore leaves
-    the earlier table readable, and repeating a committed version does nothing. One job writes at a time.
+    Attributes:
+        version: the highest committed version; -1 for a table that was never written.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, period: str):
@@ -21,23 +33,19 @@ class SnapshotTable:
         self._spark = spark
         self._schema = schema
         self._period = period
-        self._data = Folder(spark, path)
-        self._manifests = Folder(spark, f"{path}/_manifests")
-
-    def latest_version(self) -> int:
-        """The highest committed version; -1 for a table that was never written."""
-        return max(self._versions(), default=-1)
+        self._root = Folder(spark, path)
+        self.version = max(_versions(self._root), default=-1)
+        self._folders = _manifest(self._root, self.version)["folders"] if self.version >= 0 else []
 
     def periods(self) -> set[str]:
         """The periods that hold rows, as ISO dates."""
-        return set(map(_period_of, self._live_folders()))
+        return set(map(_period_of, self._folders))
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The stored periods that ``rows`` would be filed under."""
-        stored = self.periods()
-        if not stored:
-            return stored
-        return stored & {str(row[0]) for row in rows.selectExpr(self._period).distinct().collect()}
+        if not self._folders:
+            return set()
+        return self.periods() & {str(period) for (period,) in rows.selectExpr(self._period).distinct().collect()}
 
     def periods_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
         """The periods that hold a key of ``rows``. Only the table's key and period columns are read."""
@@ -45,18 +53,14 @@ class SnapshotTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The table's rows, optionally of some periods only."""
-        paths = [
-            f"{self._data.path}/{folder}"
-            for folder in self._live_folders()
-            if periods is None or _period_of(folder) in periods
-        ]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        folders = [folder for folder in self._folders if periods is None or _period_of(folder) in periods]
+        return _read_folders(self._spark, self._root, self._schema, folders)
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add rows."""
-        self._commit(version, rows, replaced=())
+        n_folders = Counter(map(_period_of, self._folders))
+        scattered = [period for period, count in n_folders.items() if count >= MAX_FOLDERS_PER_PERIOD]
+        self.merge(version, rows, scattered, combine=lambda all_rows: all_rows)
 
     def merge(
         self, version: int, rows: DataFrame, periods: Collection[str], combine: Callable[[DataFrame], DataFrame]
@@ -65,36 +69,54 @@ class SnapshotTable:
 
         The new rows must be combined among themselves already.
         """
+        if version <= self.version:
+            return
         if periods:
             rows = combine(self.read(periods).unionByName(rows))
-        self._commit(version, rows, replaced=periods)
+        filed = rows.selectExpr("*", f"{self._period} AS period").hint("rebalance", "period")
+        replace_folder(filed, f"{self._root.path}/version={version}", "period")
 
-    def unused_folders(self) -> list[str]:
-        """Folders that neither of the last two versions needs, for the site's retention tooling to remove."""
-        latest = self.latest_version()
-        needed = {*self._live_folders(), *self._live_folders(before=latest)}
-        written = (folder for version in self._versions() for folder in self._written_by(version))
-        return [f"{self._data.path}/{folder}" for folder in written if folder not in needed]
+        kept = [folder for folder in self._folders if _period_of(folder) not in periods]
+        folders = kept + _written_by(self._root, version)
+        self._root.commit_json(f"{_MANIFESTS}/{version}.json", {"schema": self._schema, "folders": folders})
+        self.version, self._folders = version, folders
 
-    def _commit(self, version: int, rows: DataFrame, replaced: Collection[str]) -> None:
-        if version <= self.latest_version():
-            return
-        filed = rows.selectExpr("*", f"{self._period} AS period").hint("rebalance", "period")
-        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("period").parquet(f"{self._data.path}/version={version}")
-        kept = [folder for folder in self._live_folders() if _period_of(folder) not in replaced]
-        self._manifests.commit_json(f"{version}.json", kept + self._written_by(version))
 
-    def _versions(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in self._manifests.names())
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The latest committed state of the table at ``path``, also while a job is changing it."""
+    root = Folder(spark, path)
+    versions = _versions(root)
+    if not versions:
+        raise FileNotFoundError(f"{path} has no committed version")
+    return _read_folders(spark, root, **_manifest(root, versions[-1]))
 
-    def _written_by(self, version: int) -> list[str]:
-        return [f"version={version}/{name}" for name in self._data.names(f"version={version}")]
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        versions = [version for version in self._versions() if before is None or version < before]
-        return self._manifests.read_json(f"{versions[-1]}.json") if versions else []
+def unused_folders(spark: SparkSession, path: str, kept_versions: int = 2) -> list[str]:
+    """The folders that none of the table's last versions needs, for the site's retention tooling to remove."""
+    root = Folder(spark, path)
+    versions = _versions(root)
+    needed = {folder for version in versions[-kept_versions:] for folder in _manifest(root, version)["folders"]}
+    written = (folder for version in versions for folder in _written_by(root, version))
+    return [f"{root.path}/{folder}" for folder in written if folder not in needed]
+
+
+def _versions(root: Folder) -> list[int]:
+    return sorted(int(name.removesuffix(".json")) for name in root.names(_MANIFESTS))
+
+
+def _manifest(root: Folder, version: int) -> dict:
+    return root.read_json(f"{_MANIFESTS}/{version}.json")
+
+
+def _written_by(root: Folder, version: int) -> list[str]:
+    return [f"version={version}/{name}" for name in root.names(f"version={version}")]
 
 
 def _period_of(folder: str) -> str:
     return folder.rpartition("period=")[2]
+
+
+def _read_folders(spark: SparkSession, root: Folder, schema: str, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*(f"{root.path}/{folder}" for folder in folders))

@@ -90,7 +90,8 @@ def read_captures(spark: SparkSession, folder: str, kind: str | None = None) ->
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the tables in ``SCHEMAS`` as a stream of its files, oldest first."""
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    # By default Spark overlooks a file that arrives with a time stamp more than a week behind the others.
+    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may name a single file as well as a folder that files arrive in.

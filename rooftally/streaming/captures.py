@@ -14,7 +14,9 @@ from rooftally.sources.tables import SCHEMAS, stream_captures, stream_table
 from rooftally.streaming.runner import Pace, not_stored, run_capture_stream, run_stream
 
 
-def listings_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def listings_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Parse every arriving capture, without page selection, into ``listings`` and ``quarantine``."""
     folder = f"{output_folder(spark, output_dir)}/listings_stream"
     listings = SnapshotTable(spark, f"{folder}/listings", ddl(LISTING_TYPES | TRACE_TYPES), "run_date")
@@ -30,7 +32,9 @@ def listings_stream(spark: SparkSession, input_dir: str, output_dir: str | None
     return listings.read()
 
 
-def capture_dedup_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def capture_dedup_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Pass each detail page on to ``passed`` once per run: the first of its captures to arrive with a body."""
     folder = f"{output_folder(spark, output_dir)}/capture_dedup_stream"
     passed = SnapshotTable(spark, f"{folder}/passed", SCHEMAS["detail_pages"], "run_date")
@@ -44,7 +48,9 @@ def capture_dedup_stream(spark: SparkSession, input_dir: str, output_dir: str |
     return passed.read().select(*DETAIL_PAGE_KEY, "capture_id", "fetched_at")
 
 
-def link_detail_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def link_detail_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Pair portal c's links with their detail pages in ``links``, showing the wait and what is outstanding.
 
     A detail page that arrives ahead of its link waits in the table with a null ``linked_at``.
@@ -60,11 +66,11 @@ def link_detail_stream(spark: SparkSession, input_dir: str, output_dir: str | No
         news = checkpoint(earliest(events))
         links.merge(batch_id, news, links.periods_of(news), earliest)
 
-    searches, details = (stream_captures(spark, input_dir, kind, pace.files_per_batch) for kind in ("search", "detail"))
-    announced = read_entries(searches, {C_SEARCH: portal_c.LINK}).filter("entry IS NOT NULL")
-    events = announced.selectExpr("run_date", "entry AS url", "fetched_at AS linked_at").unionByName(
-        details.filter("body IS NOT NULL").selectExpr("run_date", "url", "fetched_at AS detail_at"), allowMissingColumns=True
-    )
-    run_stream(events, folder, store, pace)
+    searches = stream_captures(spark, input_dir, "search", pace.files_per_batch)
+    entries = read_entries(searches, {C_SEARCH: portal_c.LINK})
+    announced = entries.filter("entry IS NOT NULL").selectExpr("run_date", "entry AS url", "fetched_at AS linked_at")
+    details = stream_captures(spark, input_dir, "detail", pace.files_per_batch)
+    fetched = details.filter("body IS NOT NULL").selectExpr("run_date", "url", "fetched_at AS detail_at")
+    run_stream(announced.unionByName(fetched, allowMissingColumns=True), folder, store, pace)
     wait = "(unix_micros(detail_at) - unix_micros(linked_at)) / 1e6 AS wait_seconds"
     return links.read().filter("linked_at IS NOT NULL").selectExpr("*", wait)

@@ -18,6 +18,9 @@ from rooftally.streaming.runner import Pace, run_stream
 ALERT_PARTS = 20
 
 _PRICE_SERIES = (*LISTING_KEY, "price_currency", "rent_freq")
+_EARLIER_IN_BATCH = (
+    f"PARTITION BY {listed(_PRICE_SERIES)} ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+)
 _ALERT_SCHEMA = "listing_source STRING, property_id STRING, run_date DATE, price DOUBLE, previous_low DOUBLE"
 _LOW_SCHEMA = f"{ddl(dict.fromkeys(_PRICE_SERIES, 'STRING'))}, low DOUBLE, first_seen DATE"
 
@@ -27,8 +30,9 @@ _COHORT = "trunc(first_seen, 'month')"
 
 def keep_listings_current(rows: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Upsert a stream of archive rows, in any order, into ``listings``; rows without id go to ``without_id``."""
-    listings = SnapshotTable(rows.sparkSession, f"{folder}/listings", ddl(SUMMARY_TYPES), _COHORT)
-    without_id = SnapshotTable(rows.sparkSession, f"{folder}/without_id", SCHEMAS["listing_archive"], "trunc(run_date, 'year')")
+    spark = rows.sparkSession
+    listings = SnapshotTable(spark, f"{folder}/listings", ddl(SUMMARY_TYPES), _COHORT)
+    without_id = SnapshotTable(spark, f"{folder}/without_id", SCHEMAS["listing_archive"], "trunc(run_date, 'year')")
 
     def combine(summaries: DataFrame) -> DataFrame:
         totals = {"first_seen": "min(first_seen)", "n_rows": "sum(n_rows)"}
@@ -57,10 +61,8 @@ def raise_price_alerts(rows: DataFrame, folder: str, pace: Pace = Pace()) -> Dat
     def store(batch: DataFrame, batch_id: int) -> None:
         prices = checkpoint(daily_prices(batch).filter(is_positive("price")).drop("row_id", "n_rows"))
         cohorts = lows.periods_holding(prices, LISTING_KEY)
-        earlier = f"PARTITION BY {listed(_PRICE_SERIES)} ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        compared = with_columns(
-            look_up(prices, lows.read(cohorts), _PRICE_SERIES, "left"), previous_low=f"least(low, min(price) OVER ({earlier}))"
-        )
+        remembered = look_up(prices, lows.read(cohorts), _PRICE_SERIES, "left")
+        compared = with_columns(remembered, previous_low=f"least(low, min(price) OVER ({_EARLIER_IN_BATCH}))")
         falls = compared.filter(f"{ALERT_PARTS} * price <= {ALERT_PARTS - 1} * previous_low")
         alerts.append(batch_id, falls.select(*LISTING_KEY, "run_date", "price", "previous_low"))
         # Last, so that a replayed batch is compared with the same lows.
@@ -71,13 +73,17 @@ def raise_price_alerts(rows: DataFrame, folder: str, pace: Pace = Pace()) -> Dat
     return alerts.read()
 
 
-def current_listings_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def current_listings_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the table of current listings up to date; a late old row counts but overwrites nothing newer."""
     rows = stream_table(spark, input_dir, "listing_archive", pace.files_per_batch)
     return keep_listings_current(rows, f"{output_folder(spark, output_dir)}/current_listings_stream", pace)
 
 
-def price_alerts_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def price_alerts_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Alert when a listing's price falls 5% or more below anything it has asked before."""
     rows = stream_table(spark, input_dir, "listing_archive", pace.files_per_batch)
     return raise_price_alerts(rows, f"{output_folder(spark, output_dir)}/price_alerts_stream", pace)

@@ -46,7 +46,9 @@ def join_sessions(sessions: DataFrame) -> DataFrame:
     return slots.groupBy("portal", "area", visit).agg(*totals).drop("visit")
 
 
-def fetch_health_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def fetch_health_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the hourly shares of failed and unreadable fetches per portal up to date in ``hours``."""
     folder = f"{output_folder(spark, output_dir)}/fetch_health_stream"
     hours = SnapshotTable(spark, f"{folder}/hours", _HEALTH_SCHEMA, f"trunc({utc_date('hour_start')}, 'month')")
@@ -64,11 +66,14 @@ def fetch_health_stream(spark: SparkSession, input_dir: str, output_dir: str | N
         )
         hours.merge(batch_id, add_up_hours(counted), hours.periods_of(counted), add_up_hours)
 
-    run_capture_stream(stream_captures(spark, input_dir, files_per_batch=pace.files_per_batch), folder, read, store, pace)
+    captures = stream_captures(spark, input_dir, files_per_batch=pace.files_per_batch)
+    run_capture_stream(captures, folder, read, store, pace)
     return hours.read()
 
 
-def crawl_sessions_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def crawl_sessions_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the crawl's visits to each area up to date in ``sessions``; over 30 idle minutes end a visit."""
     folder = f"{output_folder(spark, output_dir)}/crawl_sessions_stream"
     sessions = SnapshotTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, utc_date("session_end"))

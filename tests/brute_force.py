@@ -1,5 +1,6 @@
 """Plain, slow versions of the graph and map computations."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -8,14 +9,19 @@ from tests.builders import metres_between
 
 def components(edges: Iterable[tuple]) -> dict:
     """The smallest node that each node is connected to."""
-    groups = {}
+    neighbours = defaultdict(list)
     for one, other in edges:
-        smaller, larger = sorted((groups.setdefault(node, {node}) for node in (one, other)), key=len)
-        if smaller is not larger:
-            larger |= smaller
-            groups.update(dict.fromkeys(smaller, larger))
-    smallest = {id(group): min(group) for group in {id(group): group for group in groups.values()}.values()}
-    return {node: smallest[id(group)] for node, group in groups.items()}
+        neighbours[one].append(other)
+        neighbours[other].append(one)
+    smallest = {}
+    for start in sorted(neighbours):
+        pending = [start]
+        while pending:
+            node = pending.pop()
+            if node not in smallest:
+                smallest[node] = start
+                pending += neighbours[node]
+    return smallest
 
 
 def _agree(one: dict, other: dict, *columns: str) -> bool:
@@ -63,8 +69,14 @@ def nearest(rows: list[dict], k: int, radius_m: int) -> list[tuple]:
 
 def hotspots(rows: list[dict], radius_m: int, min_neighbours: int) -> list[tuple]:
     """(row, kind, hotspot) by the textbook definition."""
-    near = {row["row_id"]: {other["row_id"] for other in rows if metres_between(row, other) <= radius_m} for row in rows}
+    by_id = {row["row_id"]: row for row in rows}
+    near = {row: {other for other in by_id if metres_between(by_id[row], by_id[other]) <= radius_m} for row in by_id}
     cores = {row for row in near if len(near[row]) >= min_neighbours}
     hotspot = components((core, other) for core in cores for other in near[core] & cores)
-    reached = {row: min((hotspot[core] for core in near[row] & cores), default=None) for row in near}
-    return sorted((row, "core" if row in cores else "noise" if of is None else "border", of) for row, of in reached.items())
+
+    found = []
+    for row in sorted(near):
+        reached = [hotspot[core] for core in near[row] & cores]
+        kind = "core" if row in cores else "border" if reached else "noise"
+        found.append((row, kind, min(reached, default=None)))
+    return found

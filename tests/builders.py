@@ -196,7 +196,8 @@ def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
     """Rows, as dicts or tuples, under a schema of simple types."""
     columns = dict(column.split() for column in schema.split(", "))
     records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
-    return pa.Table.from_pylist(records, pa.schema({name: _ARROW_TYPES[kind.upper()] for name, kind in columns.items()}))
+    types = {name: _ARROW_TYPES[kind.upper()] for name, kind in columns.items()}
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:

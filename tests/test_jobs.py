@@ -54,8 +54,14 @@ def test_a_run_quarantines_faults_reports_counts_and_replaces_its_output(spark,
         detail_page(3, 2, changed(C_ENTRY, {"price": "£900"}), fetched_at=minute(1)),
         detail_page(4, 9, C_ENTRY),
     ]
-    listings = listings_unified(spark, input_folder(tmp_path, search_pages=2 * searches, detail_pages=2 * details), output)
-    assert rows_of(listings, "listing_source", "capture_id", "entry_no") == [("a", 1, 0), ("a", 1, 2), ("b", 4, 0), ("c", 1, 0)]
+    folder = input_folder(tmp_path, search_pages=2 * searches, detail_pages=2 * details)
+    listings = listings_unified(spark, folder, output)
+    assert rows_of(listings, "listing_source", "capture_id", "entry_no") == [
+        ("a", 1, 0),
+        ("a", 1, 2),
+        ("b", 4, 0),
+        ("c", 1, 0),
+    ]
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "portal", "page_kind", "error_class") == [
         ("a", "search", "FetchError"),
         ("a", "search", "MissingKey"),
@@ -102,7 +108,7 @@ def test_dedup_keeps_the_freshest_row_and_all_rows_without_id(spark, tmp_path):
 
 
 def test_awkward_text_survives_the_csv_export(spark, tmp_path, output):
-    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "﻿", " ", "🏠", "\x00", "a"]
+    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "\ufeff", "\u2028", "🏠", "\x00", "a"]
     texts = sorted({one + two + three for one in pieces for two in pieces for three in ["", *pieces]} | set(pieces))
     changes = {"firstVisibleDate": "2024-03-25T08:00:00.000001+01:00", "price.amount": 0.1 + 0.2}
     entries = [changed(A_ENTRY, changes | {"id": text, "propertyTypeFullDescription": text}) for text in texts]
@@ -121,7 +127,8 @@ def test_awkward_text_survives_the_csv_export(spark, tmp_path, output):
 
 def test_ingest_validates_skips_what_it_has_and_feeds_the_portal_jobs(spark, tmp_path, output):
     def land(name, captures, *other_lines):
-        lines = [json.dumps({"page_kind": "search" if "area" in row else "detail"} | row, default=str) for row in captures]
+        records = [{"page_kind": "search" if "area" in row else "detail"} | row for row in captures]
+        lines = [json.dumps(record, default=str) for record in records]
         (landing / name).write_text("\n".join([*lines, *other_lines]))
 
     landing = tmp_path / "landing"
@@ -137,7 +144,13 @@ def test_ingest_validates_skips_what_it_has_and_feeds_the_portal_jobs(spark, tmp
     ]
     # Deliberately corrupted lines.
     land("first.jsonl", captures, '{"capture_id": 9, "url": "cut', "", "not json", "not json", '{"capture_id": 9}')
-    expected = [("detail", 1, None), ("search", 1, None), ("search", 2, "page_no"), ("search", 3, "page_no"), ("search", 4, "outcome")]
+    expected = [
+        ("detail", 1, None),
+        ("search", 1, None),
+        ("search", 2, "page_no"),
+        ("search", 3, "page_no"),
+        ("search", 4, "outcome"),
+    ]
     assert rows_of(captures_ingest(spark, str(landing), output), "page_kind", "capture_id", "reject_reason") == expected
 
     land("second.jsonl", [good, search_page(5, "b", [B_ENTRY], page_no=2)])
@@ -167,7 +180,10 @@ def test_the_daily_run_resumes_without_touching_finished_dates(spark, small_tabl
 def test_merging_is_repeatable_and_a_failed_merge_changes_nothing(spark, tmp_path, output):
     later = RUN + timedelta(days=1)
     archived = [("old", day(0)), ("tie", day(3)), ("tie", RUN), ("ahead", later), (None, day(0))]
-    archive = [archive_row(n, listing_source="b", property_id=name, run_date=on, price=1.0) for n, (name, on) in enumerate(archived)]
+    archive = [
+        archive_row(row_id, listing_source="b", property_id=name, run_date=run_date, price=1.0)
+        for row_id, (name, run_date) in enumerate(archived)
+    ]
     entries = [changed(B_ENTRY, {"listingId": name, "price": "POA"}) for name in ("tie", "ahead", "new", None)]
     folder = input_folder(tmp_path, search_pages=[search_page(1, "b", entries)], listing_archive=archive)
     columns = ("property_id", "price", "first_seen", "last_seen", "action")

@@ -24,8 +24,9 @@ def large_tables(data_root):
 
 
 def test_price_versions_and_cuts(spark, tmp_path):
-    sightings = [(0, 1.0), (0, 100.0), (1, 100.0), (4, 90.0), (5, 100.0), (6, None), (7, None), (8, math.nan), (9, math.nan), (10, 80.0)]
-    archive = [archive_row(n, property_id="x", run_date=day(on), price=price) for n, (on, price) in enumerate(sightings)]
+    days = [0, 0, 1, 4, 5, 6, 7, 8, 9, 10]
+    prices = [1.0, 100.0, 100.0, 90.0, 100.0, None, None, math.nan, math.nan, 80.0]
+    archive = [archive_row(n, property_id="x", run_date=day(days[n]), price=price) for n, price in enumerate(prices)]
     archive.append(archive_row(10, property_id="x", run_date=day(11), price=70.0, price_currency="O"))
     archive.append(archive_row(11, property_id=None))
     folder = input_folder(tmp_path, listing_archive=archive)
@@ -50,7 +51,12 @@ def test_price_versions_and_cuts(spark, tmp_path):
 def test_tied_agents_share_a_rank_and_all_stay(spark):
     rows = [("AB1", "sale", agent) for agent in "aaabbccdde"]
     leaders = leading_agents(frame(spark, rows, "district STRING, deal STRING, agent_name STRING"), ranks=2)
-    assert rows_of(leaders, "agent_name", "agent_rank", "share") == [("a", 1, 0.3), ("b", 2, 0.2), ("c", 2, 0.2), ("d", 2, 0.2)]
+    assert rows_of(leaders, "agent_name", "agent_rank", "share") == [
+        ("a", 1, 0.3),
+        ("b", 2, 0.2),
+        ("c", 2, 0.2),
+        ("d", 2, 0.2),
+    ]
 
 
 def test_the_price_index_is_the_least_squares_solution(spark, tmp_path):
@@ -69,12 +75,12 @@ def test_the_price_index_is_the_least_squares_solution(spark, tmp_path):
         archive_row(1002, transactiontype="rent", rent_freq="pcm", run_date=day(9)),
     ]
     design = np.array([[*np.eye(n_cells)[cell], *np.eye(n_weeks)[week][1:]] for cell, week in sales])
-    week_effects = [0, *np.linalg.lstsq(design, np.log(amounts))[0][n_cells:]]
+    index = 100 * np.exp([0, *np.linalg.lstsq(design, np.log(amounts))[0][n_cells:]])
     sizes = Counter(week for _, week in sales)
 
     assert rows_of(adjusted_price_index(spark, input_folder(tmp_path, listing_archive=archive))) == [
         ("rent", day(7), 1, 100.0),
-        *(("sale", day(7 * week), sizes[week], pytest.approx(100 * math.exp(week_effects[week]))) for week in range(n_weeks)),
+        *(("sale", day(7 * week), sizes[week], pytest.approx(index[week])) for week in range(n_weeks)),
         ("sale", day(70), 1, None),
     ]
 

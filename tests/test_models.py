@@ -20,7 +20,7 @@ from rooftally.models.segments import TRAITS, district_segments
 from rooftally.models.themes import description_themes, discover_themes
 from rooftally.models.tokens import TokenModel
 from rooftally.sources.tables import read_archive
-from tests.builders import archive_row, day, frame, input_folder, rows_of
+from tests.builders import archive_row, frame, input_folder, rows_of
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -58,8 +58,8 @@ def test_valuations(spark, medium_tables, tmp_path, output):
     revalued = reloaded.value(describe_listings(read_archive(spark, medium_tables)))
     assert_same_rows(*(result.select("row_id", "predicted_amount") for result in (revalued, predictions)))
 
-    held_out = set(rows.index[rows.held_out])
-    archive = rewritten(medium_tables, "listing_archive", lambda row: {"price": 5e5} if row["row_id"] in held_out else {})
+    new_prices = dict.fromkeys(rows.index[rows.held_out], {"price": 5e5})
+    archive = rewritten(medium_tables, "listing_archive", lambda row: new_prices.get(row["row_id"], {}))
     again = table_of(asking_price_model(spark, input_folder(tmp_path, listing_archive=archive)), "row_id")
     assert np.allclose(again.predicted_amount, rows.predicted_amount, rtol=1e-7)
 
@@ -99,7 +99,8 @@ def test_same_home(spark, medium_tables, tmp_path, output):
 
     labels = rewritten(medium_tables, "match_labels", swap_sides_and_spoil_held_out)
     archive = pq.read_table(f"{medium_tables}/listing_archive.parquet")
-    again = table_of(same_home_model(spark, input_folder(tmp_path, match_labels=labels, listing_archive=archive)), "review_id")
+    folder = input_folder(tmp_path, match_labels=labels, listing_archive=archive)
+    again = table_of(same_home_model(spark, folder), "review_id")
     assert np.allclose(again.probability, rows.probability, rtol=0, atol=1e-7)
 
 
@@ -109,7 +110,10 @@ def test_price_cuts(spark, medium_tables, tmp_path, output):
     rows = table_of(predictions, *key)
     assert rows.probability.between(0, 1).all() and area_under_roc(rows[rows.held_out], "was_cut") >= 0.6
 
-    listings, cuts = (run_sql(medium_tables, crosscheck_sql(name)).to_pandas(date_as_object=False) for name in ("current_listings", "price_reductions"))
+    listings, cuts = (
+        run_sql(medium_tables, crosscheck_sql(name)).to_pandas(date_as_object=False)
+        for name in ("current_listings", "price_reductions")
+    )
     first_seen = listings.set_index(key).sort_index().first_seen
     age = (listings.last_seen.max() - first_seen).dt.days
     cut_soon = (cuts.groupby(key).cut_date.min().reindex(first_seen.index) - first_seen) <= pd.Timedelta(days=28)
@@ -161,7 +165,11 @@ def test_few_distinct_districts_each_get_a_segment(spark, tmp_path):
 
 
 def test_planted_themes_are_recovered(spark):
-    planted = [{"garden", "lawn", "patio", "shed"}, {"garage", "parking", "driveway", "carport"}, {"tram", "bus", "metro", "ferry"}]
+    planted = [
+        {"garden", "lawn", "patio", "shed"},
+        {"garage", "parking", "driveway", "carport"},
+        {"tram", "bus", "metro", "ferry"},
+    ]
     rng = random.Random(8)
     # Made-up descriptions with one sentence on each of two themes.
     texts = [

@@ -78,7 +78,7 @@ def test_components_of_chains_stars_and_cliques(spark, edges_per_task):
 
 
 def test_text_nodes_are_named_in_code_point_order(spark):
-    edges = [("é", "z"), ("z", "Z"), ("🏠", "￮")]
+    edges = [("é", "z"), ("z", "Z"), ("🏠", "\uffee")]
     assert dict(rows_of(connected_components(frame(spark, edges, "a STRING, b STRING")))) == components(edges)
 
 

@@ -17,7 +17,15 @@ def address(number):
 
 
 def test_exclusions_are_exact_and_come_before_lower_casing(spark, tmp_path):
-    sheet = [("X^1", "E98"), ("X^1", "e98"), (None, "W1A"), ("X^2 ", "W1A "), (None, "AB1"), (None, "ab1"), (None, None)]
+    sheet = [
+        ("X^1", "E98"),
+        ("X^1", "e98"),
+        (None, "W1A"),
+        ("X^2 ", "W1A "),
+        (None, "AB1"),
+        (None, "ab1"),
+        (None, None),
+    ]
     folder = input_folder(tmp_path, search_areas=sheet, area_exclusions=[("E98",), ("E98",), ("w1a",), (None,)])
     assert rows_of(area_lists(spark, folder)) == [
         ("a", "X^1"),

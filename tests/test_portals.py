@@ -170,7 +170,7 @@ def test_pages_are_classified(spark, tmp_path):
         ("a", html("a", '{"properties": [{}'), "BadJson", None),
         ("a", html("a", '{"properties": []}; other = {}'), "BadJson", None),
         ("c", html("c", '{"properties": null}'), "BadJson", None),
-        ("a", html("a", '{"properties": [null, "a b\x85"]}').replace("\n", "\r\n"), "ok", 2),
+        ("a", html("a", '{"properties": [null, "a\u2028b\x85"]}').replace("\n", "\r\n"), "ok", 2),
         ("c", html("c", '{"properties": []}') + html("c", '{"properties": [1]}'), "ok", 0),
         ("b", html("b", b_payload + "</script><script>{}"), "ok", 1),
     ]

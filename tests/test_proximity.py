@@ -130,5 +130,6 @@ def test_a_home_is_followed_through_matches_and_relistings(spark, tmp_path, outp
         (1, 3, "a+c", day(0), day(12), "sale", 300_000.0, 2, "AB2", "oak & elm", 290_000.0),
         (4, 1, "b", day(0), day(0), "sale", 300_000.0, 2, "AB1", "oak & elm", 300_000.0),
     ]
-    assert rows_of(spark.read.parquet(f"{output}/listing_homes"), "row_id", "home_id") == [(1, 1), (2, 1), (3, 1), (4, 4)]
+    homes = spark.read.parquet(f"{output}/listing_homes")
+    assert rows_of(homes, "row_id", "home_id") == [(1, 1), (2, 1), (3, 1), (4, 4)]
     assert rows_of(portal_overlap(spark, folder)) == [("a+c", "a", 1, 12.0), ("b", "b", 1, None)]

@@ -6,10 +6,21 @@ from datetime import date, timedelta
 import pytest
 
 from rooftally.quality.drift import detail_page_changes, field_completeness, payload_key_drift
+from rooftally.quality.fetches import fetch_outages
 from rooftally.quality.logs import log_errors, log_run_durations
-from rooftally.quality.outages import fetch_outages
 from rooftally.quality.reconciliation import require_balance
-from tests.builders import C_ENTRY, RUN, archive_row, changed, detail_page, frame, input_folder, minute, rows_of, search_page
+from tests.builders import (
+    C_ENTRY,
+    RUN,
+    archive_row,
+    changed,
+    detail_page,
+    frame,
+    input_folder,
+    minute,
+    rows_of,
+    search_page,
+)
 
 
 def test_counts_that_do_not_add_up_fail(spark):
@@ -43,16 +54,24 @@ def test_keys_appear_and_vanish(spark, tmp_path):
 
 
 def test_detail_changes_skip_invalid_fetches_and_markup(spark, tmp_path):
-    versions = [{}, {"description": "Snug <b>studio</b>"}, {"price": None}, {"property-title": None}, {"property-title": None, "price": "£9 pw"}]
+    versions = [
+        {},
+        {"description": "Snug <b>studio</b>"},
+        {"price": None},
+        {"property-title": None},
+        {"property-title": None, "price": "£9 pw"},
+    ]
     details = [detail_page(n, 1, changed(C_ENTRY, changes)) for n, changes in enumerate(versions)]
     changes = detail_page_changes(spark, input_folder(tmp_path, detail_pages=details))
     assert rows_of(changes.drop("url")) == [(3, 1, False, False, True), (4, 3, True, False, False)]
 
 
 def test_completeness_counts_nan_as_null_and_white_space_as_blank(spark, tmp_path):
-    archive = [archive_row(1, price=math.nan, agent="\xa0\n"), archive_row(2, agent=None), archive_row(3), archive_row(4)]
+    oddities = [{"price": math.nan, "agent": "\xa0\n"}, {"agent": None}, {}, {}]
+    archive = [archive_row(row_id, **columns) for row_id, columns in enumerate(oddities)]
     profile = field_completeness(spark, input_folder(tmp_path, listing_archive=archive))
-    assert rows_of(profile.filter("column_name IN ('price', 'agent')"), "column_name", "n_null", "n_blank", "filled_share") == [
+    profile = profile.filter("column_name IN ('price', 'agent')")
+    assert rows_of(profile, "column_name", "n_null", "n_blank", "filled_share") == [
         ("agent", 1, 1, 0.5),
         ("price", 1, 0, 0.75),
     ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import output_folder, shared_folder
-from rooftally.sources.snapshots import SnapshotTable
+from rooftally.sources.snapshots import SnapshotTable, read_snapshot, unused_folders
 from tests.builders import day, frame, rows_of
 
 SCHEMA = "since DATE, n BIGINT"
@@ -31,7 +31,7 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
     add(spark, table, 2, (day(2), 7))
     assert rows_of(table.read()) == [(day(0), 1), (day(1), 6), (day(2), 7)]
     assert [path.name for path in tmp_path.glob("version=1/period=*")] == [f"period={day(1)}"]
-    assert table.unused_folders() == [f"{tmp_path}/version=0/period={day(1)}"]
+    assert unused_folders(spark, str(tmp_path)) == [f"{tmp_path}/version=0/period={day(1)}"]
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
@@ -39,11 +39,21 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     add(spark, table, 0, (day(0), 1))
     with pytest.raises(Exception, match="lost"):
         table.append(1, table.read().withColumn("n", F.expr("n + bigint(raise_error('lost'))")))
-    assert rows_of(table.read()) == [(day(0), 1)]
+    assert rows_of(read_snapshot(spark, str(tmp_path))) == [(day(0), 1)]
     add(spark, table, 1, (day(0), 1))
     assert rows_of(table.read()) == [(day(0), 2)]
 
 
+def test_a_period_scattered_by_appends_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rooftally.sources.snapshots.MAX_FOLDERS_PER_PERIOD", 2)
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA, "since")
+    for version in range(3):
+        table.append(version, frame(spark, [(day(0), 1)], SCHEMA))
+    stored = read_snapshot(spark, str(tmp_path))
+    assert rows_of(stored) == [(day(0), 1)] * 3
+    assert all("version=2" in path for path in stored.inputFiles())
+
+
 def test_a_name_can_be_committed_only_once(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.commit_json("first.json", ["é"])

@@ -1,5 +1,6 @@
 """The streams end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -14,7 +15,7 @@ from rooftally.streaming.captures import capture_dedup_stream, link_detail_strea
 from rooftally.streaming.listings import current_listings_stream, price_alerts_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
 from rooftally.streaming.runner import Pace
-from tests.builders import day, deliver, minute, rows_of, search_page
+from tests.builders import NOON, day, deliver, detail_page, minute, rows_of, search_page
 from tests.compare import assert_same_rows, run_sql
 
 PAGES = ("search_pages", "detail_pages")
@@ -90,8 +91,8 @@ def test_price_alerts_remember_lows_across_stops(spark, small_tables, tmp_path,
 def test_each_detail_page_passes_once(spark, small_tables, tmp_path, monkeypatch):
     deliveries = shuffled_deliveries(small_tables, ["detail_pages"])
     passed = rows_of(run_with_stops(spark, capture_dedup_stream, deliveries, tmp_path, monkeypatch))
-    fetched = run_sql(small_tables, "SELECT run_date, url, capture_id, fetched_at FROM detail_pages WHERE body IS NOT NULL")
-    fetched = set(zip(*fetched.to_pydict().values()))
+    sql = "SELECT run_date, url, capture_id, fetched_at FROM detail_pages WHERE body IS NOT NULL"
+    fetched = set(zip(*run_sql(small_tables, sql).to_pydict().values()))
     assert set(passed) <= fetched
     assert [page[:2] for page in passed] == sorted({page[:2] for page in fetched})
 
@@ -105,6 +106,15 @@ def test_side_outputs_are_complete(spark, small_tables, output):
     assert_same_rows(set_aside, run_sql(small_tables, "SELECT row_id FROM listing_archive WHERE property_id IS NULL"))
 
 
+def test_a_file_with_an_old_time_stamp_still_counts(spark, tmp_path, output):
+    landing = deliver(tmp_path / "landing", detail_pages=[detail_page(1, 1, {})])
+    capture_dedup_stream(spark, landing, output)
+    deliver(tmp_path / "landing", detail_pages=[detail_page(2, 2, {})])
+    for path in tmp_path.glob("landing/*/*.parquet"):
+        os.utime(path, (NOON.timestamp(), NOON.timestamp()))
+    assert rows_of(capture_dedup_stream(spark, landing, output), "capture_id") == [(1,), (2,)]
+
+
 def test_a_late_fetch_joins_two_sessions_across_midnight(spark, tmp_path, output):
     late_evening, too_late = minute(700), minute(790) + timedelta(microseconds=1)
     for capture_id, fetched_at in enumerate([late_evening, minute(760), too_late]):
