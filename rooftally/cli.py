@@ -22,7 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rooftally", description="Run a job on the tables in an input folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", required=True, help="the folder with the input tables")
         command.add_argument("--output", help="the folder to write to; without it the first rows are printed")

@@ -2,7 +2,7 @@
 
 import re
 
-from rooftally.functions.text import find, squeeze, strip, substitute
+from rooftally.functions.text import extract, squeeze, strip, substitute
 
 # One piece of a start tag: a quoted value, a run of white space, or a run of anything else.
 _TAG_PIECE = r"""(?:"[^"]*+"|'[^']*+'|\s++|[^\s"'>]++)"""
@@ -10,8 +10,8 @@ _TAG_PIECE = r"""(?:"[^"]*+"|'[^']*+'|\s++|[^\s"'>]++)"""
 
 def _element_text(body: str, tag: str, attribute: str, value_pattern: str) -> str:
     start_tag = rf"<(?i:{tag})(?=\s){_TAG_PIECE}*?(?<=\s)(?i:{attribute})\s*=\s*{value_pattern}{_TAG_PIECE}*+>"
-    content = find(body, rf"(?s){start_tag}(.*?)</(?i:{tag})\s*>")
-    return strip(substitute(content, r"</?[A-Za-z!][^<>]*+>", ""))
+    element = extract(body, rf"(?s){start_tag}.*?</(?i:{tag})\s*>", 0)
+    return strip(substitute(f"nullif({element}, '')", rf"</?[A-Za-z!]{_TAG_PIECE}*+>", ""))
 
 
 def text_by_class(body: str, tag: str, class_name: str) -> str:

@@ -30,7 +30,8 @@ def strip(text: str) -> str:
 
 def squeeze(text: str) -> str:
     """Make each run of white space one space and remove the outer ones."""
-    single_spaced = substitute(text, r"(?U)\s{2,}|[\s&&[^ ]]", " ")
+    # Lone spaces, by far the commonest runs, are not matched and so need no replacing.
+    single_spaced = substitute(text, r"(?U)\s(?:\s++|(?<! ))", " ")
     return f"trim({single_spaced})"
 
 

@@ -1,6 +1,6 @@
 """One vocabulary for what each portal spells in its own way. The expressions read listing columns."""
 
-from rooftally.functions.sql import case, literal
+from rooftally.functions.sql import case, let, literal
 from rooftally.functions.text import extract, find, mentions, squeeze
 
 SQUARE_FEET_PER_SQUARE_METRE = 10.7639
@@ -62,8 +62,8 @@ def amenities() -> dict[str, str]:
 
 def needs_work() -> str:
     """Whether the description admits that the home is in poor repair."""
-    hints = (f"contains(lower(description), {literal(phrase)})" for phrase in _NEEDS_WORK)
-    return f"coalesce({' OR '.join(hints)}, false)"
+    hints = (f"contains(lowered, {literal(phrase)})" for phrase in _NEEDS_WORK)
+    return let("lowered", "lower(coalesce(description, ''))", " OR ".join(hints))
 
 
 def coordinate(name: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.functions import geo
 from rooftally.functions.sql import literals, named, with_columns
 from rooftally.history.current import harmonised
-from rooftally.operators.crowds import CROWD_SIZE, LinkRule, mark_crowds, spanning_links
+from rooftally.operators.crowds import CROWD_SIZE, LinkRule, is_crowded, mark_crowds, spanning_links
 from rooftally.operators.joins import look_up
 from rooftally.operators.proximity import as_points, pairs_within
 from rooftally.schema import PORTALS
@@ -72,16 +72,15 @@ def match_links(points: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     # Amounts in one step all match each other.
     matchable = with_columns(_matchable(points), step=f"floor(ln(amount) / {0.999 * _LOG_TOLERANCE})")
     alike = [*_LIKE_HOMES, "step"]
-    if mark_crowds(matchable, alike, SAME_HOME_RADIUS_M, crowd_size) is None:
+    if not is_crowded(matchable, alike, SAME_HOME_RADIUS_M, crowd_size):
         return portal_matches(points).drop("distance_m")
 
     # Twins have the same matches, so one stands for all. They are one home only if it has a match.
-    originals = checkpoint(matchable.groupBy(*_MATCHED_ON, "step").agg(*named(row_id="min(row_id)")))
+    originals = matchable.groupBy(*_MATCHED_ON, "step").agg(*named(row_id="min(row_id)"))
     several_portals = "min(listing_source) < max(listing_source)"
     marked = mark_crowds(originals, alike, SAME_HOME_RADIUS_M, crowd_size, having=several_portals)
-    links = portal_matches(originals).drop("distance_m") if marked is None else spanning_links(marked, _MATCH_RULE)
-    links = checkpoint(links.toDF("one", "other"))
-    matched = originals.join(links.selectExpr("explode(array(one, other)) AS row_id").distinct(), "row_id")
+    links = checkpoint(spanning_links(marked, _MATCH_RULE))
+    matched = marked.join(links.selectExpr("explode(array(one, other)) AS row_id").distinct(), "row_id")
     twins = look_up(matchable, matched.selectExpr(*_MATCHED_ON, "row_id AS original"), _MATCHED_ON)
     return links.union(twins.filter("row_id != original").select("original", "row_id"))
 

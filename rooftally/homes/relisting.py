@@ -6,7 +6,7 @@ from rooftally.functions import geo
 from rooftally.functions.sql import named
 from rooftally.history.current import harmonised
 from rooftally.homes.matching import SAME_HOME_RADIUS_M
-from rooftally.operators.crowds import CROWD_SIZE, mark_crowds
+from rooftally.operators.crowds import CROWD_SIZE, is_crowded, mark_crowds
 from rooftally.operators.joins import look_up
 from rooftally.operators.pick import last_per_key
 from rooftally.operators.proximity import as_points, pairs_within
@@ -27,13 +27,13 @@ def relistings(points: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     Of those that ended on the same day, the one with the highest row_id is chosen.
     """
     listings = points.select("row_id", "first_seen", "last_seen", *_ALIKE, *geo.AXES).dropna()
-    marked = mark_crowds(listings, _ALIKE, SAME_HOME_RADIUS_M, crowd_size)
-    if marked is None:
-        candidates = _all_candidates(listings, listings)
-    else:
+    if is_crowded(listings, _ALIKE, SAME_HOME_RADIUS_M, crowd_size):
+        marked = mark_crowds(listings, _ALIKE, SAME_HOME_RADIUS_M, crowd_size)
         ended = listings.groupBy(*_ALIKE, *geo.AXES, "last_seen").agg(*named(row_id="max(row_id)"))
         loose, members = marked.filter("crowd IS NULL"), marked.filter("crowd IS NOT NULL")
         candidates = _all_candidates(loose, ended).union(_promising_candidates(members, ended))
+    else:
+        candidates = _all_candidates(listings, listings)
     return last_per_key(candidates, ["row_id"], ("-gap_days", "previous_row_id"))
 
 

@@ -84,11 +84,14 @@ def daily_run(
 def daily_run_restart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a restart of the daily run and count what the finished table holds, by date and portal.
 
-    The first start stops at the worst moment, with a date written but not yet in the ledger.
+    The first start stops half-way at the worst moment, with a date written but not yet in the ledger.
     """
     output = output_folder(spark, output_dir)
     run_dates = captured_dates(spark, input_dir)
-    next(write_dates(spark, input_dir, f"{output}/daily", run_dates[:1]), None)
+    first_half = run_dates[: len(run_dates) // 2 + 1]
+    for run_date in write_dates(spark, input_dir, f"{output}/daily", first_half):
+        if run_date == first_half[-1]:
+            break
     return (
         daily_run(spark, input_dir, output, run_dates)
         .groupBy("run_date", "listing_source")

@@ -34,7 +34,7 @@ class KnownListings:
     def merge(self, listings: DataFrame) -> None:
         """Insert and update from captured rows, at most one per listing and run. The latest run wins."""
         merge_no = max(self._table.version, 0) + 1
-        incoming = _combine(self._sightings(checkpoint(listings), merge_no))
+        incoming = self._sightings(checkpoint(listings), merge_no)
         self._table.merge(merge_no, incoming, self._table.periods_holding(incoming, LISTING_KEY), _combine)
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from rooftally.functions import geo
 from rooftally.functions.sql import named, with_columns
 from rooftally.history.current import harmonised
 from rooftally.operators.components import with_component
-from rooftally.operators.crowds import CROWD_SIZE, LinkRule, mark_crowds, spanning_links
+from rooftally.operators.crowds import CROWD_SIZE, LinkRule, is_crowded, mark_crowds, spanning_links
 from rooftally.operators.nearest import nearest_neighbours
 from rooftally.operators.proximity import as_points, pairs_within
 from rooftally.operators.quantiles import group_quantiles, median
@@ -37,18 +37,19 @@ def find_hotspots(
     """
     neighbours = partial(pairs_within, radius_m=radius_m)
     points = checkpoint(points.select("row_id", *geo.AXES))
-    marked = mark_crowds(points, (), radius_m, max(crowd_size, min_neighbours))
+    crowd_size = max(crowd_size, min_neighbours)
+    crowded = is_crowded(points, (), radius_m, crowd_size)
+    marked = mark_crowds(points, (), radius_m, crowd_size) if crowded else with_columns(points, crowd="bigint(NULL)")
 
     # The members of a crowd are cores without counting.
-    uncounted = points if marked is None else marked.filter("crowd IS NULL")
-    counted = neighbours(uncounted, points).groupBy(*uncounted.columns)
+    counted = neighbours(marked.filter("crowd IS NULL"), points).groupBy(*marked.columns)
     counted = checkpoint(counted.agg(*named(is_core=f"count(*) >= {min_neighbours}")))
-    cores, rest = counted.filter("is_core").drop("is_core"), counted.filter("NOT is_core")
-    if marked is None:
-        links = neighbours(cores, cores).filter("row_id < other_row_id").select("row_id", "other_row_id")
-    else:
-        cores = cores.unionByName(marked.filter("crowd IS NOT NULL"))
+    cores = counted.filter("is_core").drop("is_core").union(marked.filter("crowd IS NOT NULL"))
+    rest = counted.filter("NOT is_core")
+    if crowded:
         links = spanning_links(cores, LinkRule(radius_m, neighbours))
+    else:
+        links = neighbours(cores, cores).filter("row_id < other_row_id").select("row_id", "other_row_id")
 
     cores = checkpoint(with_component(cores, "row_id", links, "hotspot_id"))
     borders = neighbours(rest, cores).groupBy("row_id").agg(*named(hotspot_id="min(other_hotspot_id)"))

@@ -6,6 +6,7 @@ from rooftally.functions.sql import case, listed, named, with_columns
 from rooftally.functions.vocabulary import AMENITIES, amenities, square_feet
 from rooftally.history.current import harmonised
 from rooftally.operators.joins import look_up
+from rooftally.operators.partitions import spread
 from rooftally.operators.quantiles import Quantile, group_quantiles, median
 from rooftally.sources.scratch import checkpoint
 from rooftally.sources.tables import read_archive
@@ -90,7 +91,7 @@ def market_cube(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def amenity_premiums(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare what is asked, relative to peers, for homes whose description does and doesn't name an amenity."""
-    listings = against_peers(harmonised(read_archive(spark, input_dir), *PEER_KEY, "amount", **amenities()))
+    listings = against_peers(harmonised(spread(read_archive(spark, input_dir)), *PEER_KEY, "amount", **amenities()))
     ratios = checkpoint(listings.selectExpr("deal", "amount / group_median AS ratio", *AMENITIES))
     by_amenity = f"""stack({len(AMENITIES)}, {listed(f"'{name}', {name}" for name in AMENITIES)}) AS (amenity, named)"""
     sides = ratios.selectExpr("deal", "ratio", by_amenity).selectExpr(

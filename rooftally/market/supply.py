@@ -12,6 +12,7 @@ TREND_DAYS = 7
 def daily_new_listings(archive: DataFrame) -> DataFrame:
     """New listings per district, deal and day of the archive's whole period, with their trailing mean."""
     period = archive.selectExpr("struct(min(run_date) AS first_day, max(run_date) AS last_day)").scalar()
+    # A market's map has one element per day of the calendar at most.
     markets = (
         harmonised(archive, "district", "deal")
         .dropna(subset=["district", "deal"])

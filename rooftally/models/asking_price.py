@@ -15,6 +15,7 @@ from rooftally.history.current import harmonised
 from rooftally.models.evaluation import with_age
 from rooftally.models.tokens import TokenModel, log_band, tags, with_features
 from rooftally.operators.joins import look_up
+from rooftally.operators.partitions import spread
 from rooftally.operators.quantiles import group_quantiles, median
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import checkpoint, output_folder
@@ -108,7 +109,7 @@ def asking_price_model(spark: SparkSession, input_dir: str, output_dir: str | No
     """Learn asking prices and rents from place, rooms, size and description, and value every listing."""
     folder = f"{output_folder(spark, output_dir)}/asking_price_model"
     archive = read_archive(spark, input_dir)
-    listings = checkpoint(with_age(describe_listings(archive), archive))
+    listings = checkpoint(with_age(describe_listings(spread(archive)), archive))
     valuer = Valuer.train(listings.filter("NOT held_out"))
     valuer.save(f"{folder}/model")
 

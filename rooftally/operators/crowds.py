@@ -21,6 +21,8 @@ from rooftally.operators.proximity import pairs_within
 from rooftally.sources.scratch import checkpoint
 
 CROWD_SIZE = 100
+
+# This many members of each crowd look for links. ``_missed_links`` finds any that they overlook.
 SCOUTS_PER_CROWD = 8
 
 
@@ -45,20 +47,24 @@ class LinkRule:
     may_link: str = "true"
 
 
+def is_crowded(points: DataFrame, keys: Sequence[str], radius_m: int, crowd_size: int = CROWD_SIZE) -> bool:
+    """Whether the crowds are worth the extra steps: one is huge, or together they add many pairs per point."""
+    cells = points.groupBy(*keys, *named(cell=geo.tight_cell(radius_m))).agg(*named(n="double(count(*))"))
+    pairs_in_crowds = f"sum(n * n) FILTER (WHERE n >= {crowd_size})"
+    worthwhile = f"max(n) >= {10 * crowd_size} OR {pairs_in_crowds} >= {crowd_size / 5} * sum(n)"
+    return bool(cells.selectExpr(worthwhile).first()[0])
+
+
 def mark_crowds(
     points: DataFrame, keys: Sequence[str], radius_m: int, crowd_size: int = CROWD_SIZE, having: str = "true"
-) -> DataFrame | None:
-    """The points with ``crowd``, their crowd's smallest row_id or null; None if there is no crowd at all.
+) -> DataFrame:
+    """The points with ``crowd``, the smallest row_id in their crowd, or null.
 
     A crowd has at least ``crowd_size`` members with equal ``keys`` and meets the aggregate condition ``having``.
     """
     located = with_columns(points, _cell=geo.tight_cell(radius_m))
-    cells = located.groupBy(*keys, "_cell").agg(
-        *named(crowd="min(row_id)", _is_crowd=f"count(*) >= {crowd_size} AND {having}")
-    )
-    crowds = cells.filter("_is_crowd").drop("_is_crowd")
-    if crowds.isEmpty():
-        return None
+    crowd = f"IF(count(*) >= {crowd_size} AND {having}, min(row_id), NULL)"
+    crowds = located.groupBy(*keys, "_cell").agg(*named(crowd=crowd)).filter("crowd IS NOT NULL")
     return checkpoint(look_up(located, crowds, [*keys, "_cell"], "left").drop("_cell"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Share a scan out ahead of costly per-row work, if it is so small that most cores would idle.
 
     A scan with enough splits of its own is never shuffled.
@@ -11,4 +11,4 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or 2 * scan.select().rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, key)
+    return scan.repartition(cores)

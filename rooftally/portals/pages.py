@@ -70,7 +70,7 @@ def read_pages(captures: DataFrame, readers: Mapping[Layout, str | None], **fact
     payload = case((layout.applies, extract("body", "(?d)" + layout.payload_pattern)) for layout in readers)
     entry_list = case((layout.applies, list_in("_payload", layout.list_path, entry_type)) for layout in readers)
 
-    pages = spread(captures.filter(" OR ".join(layout.applies for layout in readers)), "capture_id")
+    pages = spread(captures.filter(" OR ".join(layout.applies for layout in readers)))
     pages = with_columns(with_columns(pages, _payload=payload, **facts), _list=entry_list)
     page_fault = case(
         [

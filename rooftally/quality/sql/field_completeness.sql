@@ -1,6 +1,7 @@
 WITH cleaned AS (
     SELECT * EXCLUDE (row_id) REPLACE (
-        nullif(price, 'NaN') AS price, nullif(latitude, 'NaN') AS latitude, nullif(longitude, 'NaN') AS longitude)
+        if(isnan(price), NULL, price) AS price, if(isnan(latitude), NULL, latitude) AS latitude,
+        if(isnan(longitude), NULL, longitude) AS longitude)
     FROM listing_archive
 ), texts AS (
     SELECT run_date, listing_source AS source, COLUMNS(* EXCLUDE (run_date))::VARCHAR FROM cleaned

@@ -65,15 +65,11 @@ class SnapshotTable:
     def merge(
         self, version: int, rows: DataFrame, periods: Collection[str], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the stored rows of ``periods`` with ``combine`` of them and the new ``rows``.
-
-        The new rows must be combined among themselves already.
-        """
+        """Replace the stored rows of ``periods`` with ``combine`` of them and the new ``rows``."""
         if version <= self.version:
             return
-        if periods:
-            rows = combine(self.read(periods).unionByName(rows))
-        filed = rows.selectExpr("*", f"{self._period} AS period").hint("rebalance", "period")
+        merged = combine(self.read(periods).unionByName(rows, allowMissingColumns=True))
+        filed = merged.selectExpr("*", f"{self._period} AS period").hint("rebalance", "period")
         replace_folder(filed, f"{self._root.path}/version={version}", "period")
 
         kept = [folder for folder in self._folders if _period_of(folder) not in periods]

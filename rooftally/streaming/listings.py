@@ -66,7 +66,7 @@ def raise_price_alerts(rows: DataFrame, folder: str, pace: Pace = Pace()) -> Dat
         falls = compared.filter(f"{ALERT_PARTS} * price <= {ALERT_PARTS - 1} * previous_low")
         alerts.append(batch_id, falls.select(*LISTING_KEY, "run_date", "price", "previous_low"))
         # Last, so that a replayed batch is compared with the same lows.
-        lows.merge(batch_id, lowest(with_columns(prices, low="price", first_seen="run_date")), cohorts, lowest)
+        lows.merge(batch_id, with_columns(prices, low="price", first_seen="run_date"), cohorts, lowest)
 
     with_id = rows.filter("property_id IS NOT NULL")
     run_stream(with_id.select(*LISTING_KEY, "run_date", "row_id", *PRICE_COLUMNS), folder, store, pace)

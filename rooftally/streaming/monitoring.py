@@ -64,7 +64,7 @@ def fetch_health_stream(
             n_failed="int(status = 'FetchError')",
             n_unreadable="int(status IN ('NoPayload', 'BadJson'))",
         )
-        hours.merge(batch_id, add_up_hours(counted), hours.periods_of(counted), add_up_hours)
+        hours.merge(batch_id, counted, hours.periods_of(counted), add_up_hours)
 
     captures = stream_captures(spark, input_dir, files_per_batch=pace.files_per_batch)
     run_capture_stream(captures, folder, read, store, pace)
@@ -88,7 +88,7 @@ def crawl_sessions_stream(
             reach = utc_date(f"timestamp_micros(unix_micros(min(session_start)) - {SESSION_GAP})")
             first_day = fetches.selectExpr(reach).first()[0]
             days = {day for day in days if first_day and day >= str(first_day)}
-        sessions.merge(batch_id, join_sessions(fetches), days, join_sessions)
+        sessions.merge(batch_id, fetches, days, join_sessions)
 
     fetches = stream_captures(spark, input_dir, "search", pace.files_per_batch).selectExpr(
         *CAPTURE_KEY, "run_date", "portal", "area", "fetched_at AS session_start", "int(body IS NULL) AS n_failed"

@@ -1,5 +1,6 @@
-"""Every job with an exact result against its restatement in DuckDB SQL, and every job on empty tables."""
+"""Every job with an exact result against its restatement in DuckDB SQL, and every job on awkward input."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,19 +9,63 @@ from rooftally.catalog import JOBS
 from rooftally.crosscheck import crosscheck_sql, statement_names
 from tests.builders import input_folder
 from tests.compare import assert_same_rows, run_sql
+from tests.hostile import hostile_tables
 
+TABLE_JOBS = [name for name in JOBS if name != "captures_ingest"]
+STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
+    "daily_run": "listings_unified",
+    "listings_stream": "valid_listings",
+    "fetch_health_stream": "hourly_fetch_health",
+    "link_detail_stream": "link_waits",
+    "current_listings_stream": "current_listings",
+    "price_alerts_stream": "price_alerts",
+    "crawl_sessions_stream": "crawl_sessions",
+}
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in statement_names()])
-def test_job_agrees_with_sql(spark, medium_tables, name):
-    expected = run_sql(medium_tables, crosscheck_sql(name))
+
+def run_jobs(spark, folder, names):
+    """Each job's finished future. On small tables one job leaves most cores idle, so several run at once."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, medium_tables):
+    return run_jobs(spark, medium_tables, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def hostile_folder(tmp_path_factory):
+    return input_folder(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+
+
+@pytest.fixture(scope="module")
+def hostile_results(spark, hostile_folder):
+    return run_jobs(spark, hostile_folder, TABLE_JOBS)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_agrees_with_sql_on_sample_tables(sample_results, medium_tables, name):
+    expected = run_sql(medium_tables, crosscheck_sql(STATEMENTS[name]))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, medium_tables), expected)
+    assert_same_rows(sample_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_agrees_with_sql_on_hostile_tables(hostile_results, hostile_folder, name):
+    assert_same_rows(hostile_results[name].result(), run_sql(hostile_folder, crosscheck_sql(STATEMENTS[name])))
+
+
+@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name not in STATEMENTS])
+def test_estimates_stay_finite_on_hostile_tables(hostile_results, name):
+    columns = hostile_results[name].result().to_pydict()
+    for column, values in columns.items():
+        assert values and all(math.isfinite(value) for value in values if isinstance(value, float))
+        assert not column.startswith(("predicted", "probability", "segment")) or None not in values
 
 
 def test_every_job_copes_with_empty_tables(spark, tmp_path):
-    folder = input_folder(tmp_path, search_areas=[])
-    names = [name for name in JOBS if name != "captures_ingest"]
-    with ThreadPoolExecutor(4) as pool:
-        sizes = dict(zip(names, pool.map(lambda name: len(JOBS[name](spark, folder).collect()), names)))
+    results = run_jobs(spark, input_folder(tmp_path, search_areas=[]), TABLE_JOBS)
+    sizes = {name: future.result().num_rows for name, future in results.items()}
     # Portal b's town is searched whatever the sheet holds.
     assert {name: size for name, size in sizes.items() if size} == {"area_lists": 1, "search_frontier": 2}

@@ -9,6 +9,7 @@ from rooftally.homes.clusters import home_master, portal_overlap
 from rooftally.homes.matching import match_links, portal_matches
 from rooftally.homes.relisting import relistings
 from rooftally.market.maps import find_hotspots
+from rooftally.operators.crowds import is_crowded
 from rooftally.operators.nearest import nearest_neighbours
 from rooftally.operators.proximity import as_points, pairs_within
 from rooftally.sources.scratch import checkpoint
@@ -61,6 +62,11 @@ def points(spark, town):
     return points_of(spark, town)
 
 
+def test_the_crowd_sizes_lead_down_both_paths(points):
+    finest_keys = ["listing_source", "agent_name", "bedrooms"]
+    assert [is_crowded(points, finest_keys, 50, crowd_size) for crowd_size in CROWD_SIZES] == [True, False]
+
+
 def test_pairs_are_found_exactly_once(town, points):
     expected = [(one["row_id"], other["row_id"]) for one in town for other in town if metres_between(one, other) <= 30]
     assert rows_of(pairs_within(points, points, 30), "row_id", "other_row_id") == expected
