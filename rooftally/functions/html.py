@@ -9,7 +9,9 @@ _TAG_PIECE = r"""(?:"[^"]*+"|'[^']*+'|\s++|[^\s"'>]++)"""
 
 
 def _element_text(body: str, tag: str, attribute: str, value_pattern: str) -> str:
-    start_tag = rf"<(?i:{tag})(?=\s){_TAG_PIECE}*?(?<=\s)(?i:{attribute})\s*=\s*{value_pattern}{_TAG_PIECE}*+>"
+    # The repetition is possessive because backtracking through a long unclosed tag would stall the job.
+    assigned = rf"(?<=\s)(?i:{attribute})\s*+=\s*+"
+    start_tag = rf"<(?i:{tag})(?=\s)(?:(?!{assigned}){_TAG_PIECE})*+{assigned}{value_pattern}{_TAG_PIECE}*+>"
     element = extract(body, rf"(?s){start_tag}.*?</(?i:{tag})\s*>", 0)
     return strip(substitute(f"nullif({element}, '')", rf"</?[A-Za-z!]{_TAG_PIECE}*+>", ""))
 

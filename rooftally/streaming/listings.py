@@ -22,7 +22,7 @@ _EARLIER_IN_BATCH = (
     f"PARTITION BY {listed(_PRICE_SERIES)} ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 )
 _ALERT_SCHEMA = "listing_source STRING, property_id STRING, run_date DATE, price DOUBLE, previous_low DOUBLE"
-_LOW_SCHEMA = f"{ddl(dict.fromkeys(_PRICE_SERIES, 'STRING'))}, low DOUBLE, first_seen DATE"
+_LOW_SCHEMA = f"{ddl(dict.fromkeys(_PRICE_SERIES, 'STRING'))}, low DOUBLE, first_seen DATE, last_seen DATE"
 
 # Listings are filed by the month they appeared, and a month is rewritten only if one of its listings is back.
 _COHORT = "trunc(first_seen, 'month')"
@@ -50,23 +50,27 @@ def keep_listings_current(rows: DataFrame, folder: str, pace: Pace = Pace()) ->
 def raise_price_alerts(rows: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Append to ``alerts`` from a stream of archive rows, remembering each listing's lowest price in ``lows``.
 
-    Dates must arrive in order, and each date's rows together.
+    Dates should arrive in order, each date's rows together. A row that comes after a later one of its listing
+    raises no alert, as the low before its date is no longer known, but it does count towards the low.
     """
     alerts = SnapshotTable(rows.sparkSession, f"{folder}/alerts", _ALERT_SCHEMA, "trunc(run_date, 'month')")
     lows = SnapshotTable(rows.sparkSession, f"{folder}/lows", _LOW_SCHEMA, _COHORT)
 
     def lowest(prices: DataFrame) -> DataFrame:
-        return prices.groupBy(*_PRICE_SERIES).agg(*named(low="min(low)", first_seen="min(first_seen)"))
+        summary = named(low="min(low)", first_seen="min(first_seen)", last_seen="max(last_seen)")
+        return prices.groupBy(*_PRICE_SERIES).agg(*summary)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         prices = checkpoint(daily_prices(batch).filter(is_positive("price")).drop("row_id", "n_rows"))
         cohorts = lows.periods_holding(prices, LISTING_KEY)
         remembered = look_up(prices, lows.read(cohorts), _PRICE_SERIES, "left")
         compared = with_columns(remembered, previous_low=f"least(low, min(price) OVER ({_EARLIER_IN_BATCH}))")
-        falls = compared.filter(f"{ALERT_PARTS} * price <= {ALERT_PARTS - 1} * previous_low")
+        in_order = compared.filter("last_seen IS NULL OR run_date > last_seen")
+        falls = in_order.filter(f"{ALERT_PARTS} * price <= {ALERT_PARTS - 1} * previous_low")
         alerts.append(batch_id, falls.select(*LISTING_KEY, "run_date", "price", "previous_low"))
         # Last, so that a replayed batch is compared with the same lows.
-        lows.merge(batch_id, with_columns(prices, low="price", first_seen="run_date"), cohorts, lowest)
+        news = with_columns(prices, low="price", first_seen="run_date", last_seen="run_date")
+        lows.merge(batch_id, news, cohorts, lowest)
 
     with_id = rows.filter("property_id IS NOT NULL")
     run_stream(with_id.select(*LISTING_KEY, "run_date", "row_id", *PRICE_COLUMNS), folder, store, pace)

@@ -15,7 +15,7 @@ from rooftally.streaming.captures import capture_dedup_stream, link_detail_strea
 from rooftally.streaming.listings import current_listings_stream, price_alerts_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
 from rooftally.streaming.runner import Pace
-from tests.builders import NOON, day, deliver, detail_page, minute, rows_of, search_page
+from tests.builders import NOON, archive_row, day, deliver, detail_page, minute, rows_of, search_page
 from tests.compare import assert_same_rows, run_sql
 
 PAGES = ("search_pages", "detail_pages")
@@ -88,6 +88,13 @@ def test_price_alerts_remember_lows_across_stops(spark, small_tables, tmp_path,
     assert_same_rows(alerts, run_sql(small_tables, crosscheck_sql("price_alerts")))
 
 
+def test_a_late_row_raises_no_alert_but_lowers_the_low(spark, tmp_path, output):
+    for sightings in ({5: 100.0}, {1: 80.0}, {6: 90.0, 7: 76.0}):
+        rows = [archive_row(on, property_id="x", run_date=day(on), price=price) for on, price in sightings.items()]
+        alerts = price_alerts_stream(spark, deliver(tmp_path / "landing", listing_archive=rows), output)
+    assert rows_of(alerts, "run_date", "price", "previous_low") == [(day(7), 76.0, 80.0)]
+
+
 def test_each_detail_page_passes_once(spark, small_tables, tmp_path, monkeypatch):
     deliveries = shuffled_deliveries(small_tables, ["detail_pages"])
     passed = rows_of(run_with_stops(spark, capture_dedup_stream, deliveries, tmp_path, monkeypatch))
