@@ -67,7 +67,7 @@ class Valuer:
         medians = dict(group_quantiles(priced, ["deal"], {"median": median("amount")}).collect())
         examples = with_columns(priced, target=f"ln(amount / {_by_deal(medians)})")
         examples = examples.filter(f"abs(target) <= {math.log(PLAUSIBLE_FACTOR)}")
-        features = TokenModel.fit_regression(examples, caution=2)
+        features = TokenModel.fit_regression(examples)
 
         limit = math.log(PLACE_PULL_FACTOR)
         pull = f"greatest(-{limit}, least({limit}, target - explained))"

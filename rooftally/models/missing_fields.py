@@ -7,7 +7,7 @@ from rooftally.functions.sql import with_columns
 from rooftally.functions.text import find, words
 from rooftally.history.current import harmonised
 from rooftally.models.evaluation import accuracy_report, with_age
-from rooftally.models.tokens import TokenModel, log_band, tags, with_features
+from rooftally.models.tokens import LARGE_MODEL, TokenModel, log_band, tags, with_features
 from rooftally.sources.scratch import checkpoint, output_folder
 from rooftally.sources.sinks import write_report, write_table
 from rooftally.sources.tables import read_archive
@@ -36,7 +36,8 @@ def subtype_model(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Learn one property-type vocabulary from descriptions and room counts, and give every listing a type."""
     archive = read_archive(spark, input_dir)
     listings = harmonised(archive, "bedrooms", bathrooms="bathrooms", subtype=vocabulary.subtype(), text="description")
-    described = with_features(listings, tags(bedrooms="bedrooms", bathrooms="bathrooms"), words("text"))
+    rooms = tags(bedrooms="bedrooms", bathrooms="bathrooms")
+    described = with_features(listings, rooms, words("text"), size=LARGE_MODEL)
     folder = f"{output_folder(spark, output_dir)}/subtype_model"
     return _learn_field(with_age(described, archive), "subtype", "subtype IS NOT NULL", "string(NULL)", folder)
 

@@ -6,7 +6,7 @@ from rooftally.functions import vocabulary
 from rooftally.functions.sql import named
 from rooftally.history.prices import price_cuts
 from rooftally.models.evaluation import HELD_OUT_DAYS, ranking_report, with_age
-from rooftally.models.tokens import TokenModel, log_band, tags, with_features
+from rooftally.models.tokens import LARGE_MODEL, TokenModel, log_band, tags, with_features
 from rooftally.operators.pick import first_per_key
 from rooftally.schema import LISTING_KEY
 from rooftally.sources.scratch import checkpoint, output_folder
@@ -31,7 +31,7 @@ def describe_first_days(archive: DataFrame) -> DataFrame:
         *LISTING_KEY, "row_id", *named(first_seen="run_date", tags=features)
     )
     first_days = first_per_key(rows, LISTING_KEY, ("first_seen", "~row_id"))
-    return with_features(first_days, "tags").select(*LISTING_KEY, "first_seen", "features")
+    return with_features(first_days, "tags", size=LARGE_MODEL).select(*LISTING_KEY, "first_seen", "features")
 
 
 def price_cut_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def with_segment(profiles: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame
 
     fits = []
     for seed in range(MAX_STARTS):
-        learner = KMeans(k=n_segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=0, predictionCol="segment")
+        learner = KMeans(k=n_segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3, predictionCol="segment")
         model = learner.fit(points)
         sizes = model.summary.clusterSizes
         flaws = (sizes.count(0), model.summary.trainingCost / (sum(sizes) * len(varying)))

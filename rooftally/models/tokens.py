@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from rooftally.functions.sql import listed, with_columns
 from rooftally.sources.files import Folder
 
-N_FEATURES = 2**13
+# The number of weights to hash to: small for tags with few values, large for open sets such as words or agents.
+SMALL_MODEL = 2**10
+LARGE_MODEL = 2**13
 
 # A classifier answers with one of its commonest classes; the rest are taken for typing slips.
 MAX_CLASSES = 50
 
-_TRAINING = {"maxIter": 20, "tol": 1e-4, "standardization": False}
+MAX_TRAINING_PASSES = 20
+RIDGE_PENALTY = 0.01
 
 
 def tags(**values: str) -> str:
@@ -36,9 +39,9 @@ def log_band(number: str, bands_per_doubling: float) -> str:
     return f"try_cast(rint(log2({number}) * {bands_per_doubling}) AS INT)"
 
 
-def with_features(rows: DataFrame, *token_arrays: str) -> DataFrame:
+def with_features(rows: DataFrame, *token_arrays: str, size: int = SMALL_MODEL) -> DataFrame:
     """Add ``features``, the vector of the tokens in the given array expressions."""
-    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
+    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=size, binary=True)
     return hashing.transform(with_columns(rows, _tokens=f"concat({listed(token_arrays)})")).drop("_tokens")
 
 
@@ -55,13 +58,12 @@ class TokenModel:
     classes: list
 
     @classmethod
-    def fit_regression(cls, examples: DataFrame, caution: float) -> "TokenModel":
-        """Ridge regression. The higher ``caution``, the more examples a token needs to earn its weight."""
-        n_examples, varies = examples.selectExpr("count(*)", "min(target) < max(target)").first()
+    def fit_regression(cls, examples: DataFrame) -> "TokenModel":
+        """Ridge regression, solved exactly from sums that are gathered in one pass."""
+        (varies,) = examples.selectExpr("min(target) < max(target)").first()
         if not varies:
             return cls(None, [])
-        learner = LinearRegression(labelCol="target", solver="l-bfgs", regParam=caution / n_examples, **_TRAINING)
-        return cls(learner.fit(examples), [])
+        return cls(LinearRegression(labelCol="target", solver="normal", regParam=RIDGE_PENALTY).fit(examples), [])
 
     @classmethod
     def fit_classes(cls, examples: DataFrame, caution: float) -> "TokenModel":
@@ -71,7 +73,8 @@ class TokenModel:
         if len(classes) < 2:
             return cls(None, classes)
         labelled = examples.withColumn("label", F.array_position(F.lit(classes), F.col("target")) - 1)
-        learner = LogisticRegression(regParam=caution / sum(row["count"] for row in commonest), **_TRAINING)
+        penalty = caution / sum(row["count"] for row in commonest)
+        learner = LogisticRegression(maxIter=MAX_TRAINING_PASSES, tol=1e-4, regParam=penalty, standardization=False)
         return cls(learner.fit(labelled.filter("label >= 0")), classes)
 
     def estimate(self, rows: DataFrame, name: str) -> DataFrame:

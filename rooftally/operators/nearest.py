@@ -8,6 +8,7 @@ from rooftally.functions import geo
 from rooftally.functions.sql import listed, named, with_columns
 from rooftally.operators.crowds import CROWD_SIZE, is_crowded, mark_crowds
 from rooftally.operators.joins import look_up
+from rooftally.operators.partitions import spread
 from rooftally.operators.proximity import pairs_within
 from rooftally.sources.scratch import checkpoint
 
@@ -26,7 +27,7 @@ def nearest_neighbours(
     if is_crowded(points, keys, radius_m, crowd_size):
         candidates = _candidates_among_crowds(mark_crowds(points, keys, radius_m, crowd_size), keys, k, radius_m)
     else:
-        candidates = pairs_within(points, points, radius_m, keys, _CELL_RADII)
+        candidates = pairs_within(spread(points), points, radius_m, keys, _CELL_RADII)
     measured = with_columns(candidates.filter("row_id != other_row_id"), distance_m=geo.distance_m())
     rank = "row_number() OVER (PARTITION BY row_id ORDER BY distance_m, other_row_id)"
     return with_columns(measured, neighbour_rank=rank).filter(f"neighbour_rank <= {k}")

@@ -210,7 +210,10 @@ def deliver(folder: Path, **tables: Iterable[dict] | pa.Table) -> str:
     for name, rows in tables.items():
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else arrow_table(rows, _ALL_SCHEMAS[name])
-        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+        # Under a hidden name until it is complete, in case a stream is watching.
+        draft = folder / f"{name}.parquet" / ".draft"
+        pq.write_table(table, draft)
+        draft.rename(draft.with_name(f"{uuid4().hex}.parquet"))
     return str(folder)
 
 

@@ -29,9 +29,14 @@ def run_jobs(spark, folder, names):
         return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
 
 
+def selected_jobs(request):
+    """The jobs that the selected tests will ask the requested fixture for."""
+    return [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+
 @pytest.fixture(scope="module")
-def sample_results(spark, medium_tables):
-    return run_jobs(spark, medium_tables, STATEMENTS)
+def sample_results(request, spark, medium_tables):
+    return run_jobs(spark, medium_tables, selected_jobs(request))
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +45,8 @@ def hostile_folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def hostile_results(spark, hostile_folder):
-    return run_jobs(spark, hostile_folder, TABLE_JOBS)
+def hostile_results(request, spark, hostile_folder):
+    return run_jobs(spark, hostile_folder, selected_jobs(request))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.compute as pc
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from rooftally.crosscheck import crosscheck_sql
 from rooftally.sources.files import Folder
+from rooftally.sources.snapshots import read_snapshot
 from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
 from rooftally.streaming.listings import current_listings_stream, price_alerts_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
@@ -122,6 +125,28 @@ def test_a_file_with_an_old_time_stamp_still_counts(spark, tmp_path, output):
     assert rows_of(capture_dedup_stream(spark, landing, output), "capture_id") == [(1,), (2,)]
 
 
+def test_with_an_interval_the_job_keeps_running(spark, tmp_path, output):
+    table = tmp_path / "output" / "capture_dedup_stream" / "passed"
+
+    def wait_for_version(version):
+        deadline = time.monotonic() + 60
+        while not (table / "_manifests" / f"{version}.json").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    landing = deliver(tmp_path / "landing", detail_pages=[detail_page(1, 1, {})])
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(capture_dedup_stream, spark, landing, output, Pace(interval="1 second"))
+        try:
+            wait_for_version(0)
+            deliver(tmp_path / "landing", detail_pages=[detail_page(2, 1, {}), detail_page(3, 2, {})])
+            wait_for_version(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(read_snapshot(spark, str(table)), "capture_id") == [(1,), (3,)]
+
+
 def test_a_late_fetch_joins_two_sessions_across_midnight(spark, tmp_path, output):
     late_evening, too_late = minute(700), minute(790) + timedelta(microseconds=1)
     for capture_id, fetched_at in enumerate([late_evening, minute(760), too_late]):
