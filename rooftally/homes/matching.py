@@ -33,6 +33,7 @@ def _matching_pairs(points: DataFrame, others: DataFrame, portal_order: str = "!
 
     Portal and price band are part of the join key, so unlike listings on one spot are never compared.
     """
+    # Bands are several tolerances wide, so most listings seek in one band and those near an edge in two.
     slack, width = 1.001 * _LOG_TOLERANCE, 6 * _LOG_TOLERANCE
     bands = f"sequence(floor((ln(amount) - {slack}) / {width}), floor((ln(amount) + {slack}) / {width}))"
     seeking = (

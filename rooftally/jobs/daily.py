@@ -1,7 +1,8 @@
 """The run, date by date, into a table that grows and can be resumed.
 
 Each date has its own folder of ``listings`` and of ``quarantine``, and counts as finished once it is in the
-``ledger``. A date that was written but not entered is simply written again, in place of what is there.
+``ledger``. A date that was written but not entered is simply written again, in place of what is there. To redo a
+date, say because captures came late, take its file out of the ledger.
 """
 
 import logging

@@ -17,13 +17,15 @@ def publish(outcomes: DataFrame, output_dir: str, portals: Sequence[str] = PORTA
     """Write ``listings``, ``quarantine`` and the counts in ``report.json``; return the stored listings."""
     outcomes = checkpoint(outcomes)
     listings = write_table(listings_of(outcomes), output_dir, "listings", "listing_source")
-    write_side_table(quarantine_of(outcomes), output_dir, "quarantine")
+    quarantine = write_side_table(quarantine_of(outcomes), output_dir, "quarantine")
 
-    figures = {f"listings_{portal}": f"count_if(portal = '{portal}' AND fault IS NULL)" for portal in portals}
+    figures = {f"listings_{portal}": f"count_if(listing_source = '{portal}')" for portal in portals}
     if "c" in portals:
-        figures["links_c"] = "count_if(page_kind = 'detail')"
-    counts = outcomes.select(named(**figures, quarantined="count(fault)"))
-    write_report(outcomes.sparkSession, output_dir, counts.first().asDict())
+        # Each link ends as a listing or as the fault of a detail page.
+        figures["links_c"] = "count_if(listing_source = 'c' OR page_kind = 'detail')"
+    stored = listings.select("listing_source").unionByName(quarantine.select("page_kind"), allowMissingColumns=True)
+    counts = stored.select(named(**figures, quarantined="count(page_kind)")).first()
+    write_report(outcomes.sparkSession, output_dir, counts.asDict())
     return listings
 
 

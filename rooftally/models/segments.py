@@ -37,26 +37,36 @@ def with_segment(profiles: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame
         numbered = F.array(*(F.lit(list(profile)) for profile in few)).cast("ARRAY<ARRAY<DOUBLE>>")
         return profiles.withColumn("segment", (F.array_position(numbered, F.array(*TRAITS)) - 1).cast("int"))
 
-    moments = profiles.selectExpr(*(f"array(avg({t}), IF(min({t}) = max({t}), 0, stddev_pop({t})))" for t in TRAITS))
-    varying = [f"({trait} - {mean}D) / {spread}D" for trait, (mean, spread) in zip(TRAITS, moments.first()) if spread]
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({listed(varying)})")))
-
+    points = _standardised(profiles)
     fits = []
     for seed in range(MAX_STARTS):
         learner = KMeans(k=n_segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3, predictionCol="segment")
         model = learner.fit(points)
         sizes = model.summary.clusterSizes
-        flaws = (sizes.count(0), model.summary.trainingCost / (sum(sizes) * len(varying)))
+        total_variance = sum(sizes) * len(model.clusterCenters()[0])
+        flaws = (sizes.count(0), model.summary.trainingCost / total_variance)
         fits.append((flaws, seed, model))
         if flaws <= (0, UNEXPLAINED_SHARE):
             break
     return min(fits)[-1].transform(points).drop("features")
 
 
+def _standardised(profiles: DataFrame) -> DataFrame:
+    """Add ``features``: the traits that vary at all, scaled to mean 0 and variance 1."""
+    moments = named(**{name: f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in TRAITS})
+    scaled = (
+        f"({name} - {mean}D) / {deviation}D"
+        for name, (mean, deviation, varies) in profiles.select(moments).first().asDict().items()
+        if varies
+    )
+    return profiles.withColumn("features", array_to_vector(F.expr(f"array({listed(scaled)})")))
+
+
 def district_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster districts by price level, rental share and home size; the centres go to ``segment_centres``."""
     listings = harmonised(read_archive(spark, input_dir), "district", "deal", "bedrooms", "amount")
     districts = with_segment(district_profiles(listings))
-    centres = districts.groupBy("segment").agg(*named(n_districts="count(*)", **{t: f"avg({t})" for t in TRAITS}))
+    means = {name: f"avg({name})" for name in TRAITS}
+    centres = districts.groupBy("segment").agg(*named(n_districts="count(*)", **means))
     write_table(centres, output_folder(spark, output_dir), "segment_centres")
     return districts

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions import geo
-from rooftally.functions.sql import named, record, with_columns
+from rooftally.functions.sql import listed, named, record, with_columns
 from rooftally.operators.components import with_component
 from rooftally.operators.joins import look_up
 from rooftally.operators.pick import first_per_key
@@ -88,24 +88,36 @@ def spanning_links(marked: DataFrame, rule: LinkRule) -> DataFrame:
 
 def _missed_links(members: DataFrame, found: DataFrame, rule: LinkRule) -> DataFrame:
     """Links between crowds that ``found`` leaves unconnected, tested on the members that face each other."""
-    measures = (*geo.AXES, *rule.compared)
+    own_values = f"struct({listed([*geo.AXES, *rule.compared])})"
+    as_boxes = members.select("crowd", *named(box=record(low=own_values, high=own_values)))
+    facing = look_up(as_boxes, _doubtful_crowds(members, found, rule), ["crowd"]).filter(_boxes_may_link(rule))
+    facing = facing.select("crowd", "other_crowd", "box").distinct()
 
-    def box(low: str, high: str) -> str:
-        bounds = {"low": low, "high": high}
-        return record(**{end: record(**{name: f"{of}({name})" for name in measures}) for end, of in bounds.items()})
-
-    gaps = (f"greatest(0, box.low.{a} - other_box.high.{a}, other_box.low.{a} - box.high.{a})" for a in geo.AXES)
-    reach = geo.chord_limit(rule.radius_m)
-    may_link = f"{' + '.join(f'{gap} * {gap}' for gap in gaps)} < {reach} * {reach} AND {rule.may_link}"
-
-    crowds = members.groupBy("crowd", *rule.keys).agg(*named(box=box("min", "max")))
+    opposite = facing.toDF("its_crowd", "its_other_crowd", "other_box")
+    across = "crowd = its_other_crowd AND other_crowd = its_crowd AND crowd < other_crowd"
+    linked = facing.join(opposite, F.expr(f"{across} AND {_boxes_may_link(rule)}"), "left_semi")
+    return linked.select("crowd", "other_crowd").distinct()
+
+
+def _doubtful_crowds(members: DataFrame, found: DataFrame, rule: LinkRule) -> DataFrame:
+    """``crowd``, ``other_crowd`` and ``other_box`` for unconnected crowds whose bounding boxes allow a link."""
+    bounds = {
+        end: record(**{name: f"{extreme}({name})" for name in (*geo.AXES, *rule.compared)})
+        for end, extreme in (("low", "min"), ("high", "max"))
+    }
+    crowds = members.groupBy("crowd", *rule.keys).agg(*named(box=record(**bounds)))
     corners = with_columns(crowds, **{axis: f"box.low.{axis}" for axis in geo.AXES})
     corners = checkpoint(with_component(corners, "crowd", found, "cluster"))
-    doubtful = pairs_within(corners, corners, 3 * rule.radius_m + 1, rule.keys)
-    doubtful = checkpoint(doubtful.filter(f"cluster != other_cluster AND {may_link}").drop("box"))
+    # Each member is within one radius of its box's corner.
+    close = pairs_within(corners, corners, 3 * rule.radius_m + 1, rule.keys)
+    doubtful = close.filter(f"cluster != other_cluster AND {_boxes_may_link(rule)}")
+    return checkpoint(doubtful.select("crowd", "other_crowd", "other_box"))
 
-    facing = look_up(members.select("crowd", *named(box=box("", ""))), doubtful, ["crowd"])
-    facing = facing.filter(may_link).select("crowd", "other_crowd", "box").distinct()
-    opposite = facing.toDF("its_crowd", "its_other_crowd", "other_box")
-    is_linked = f"crowd = its_other_crowd AND other_crowd = its_crowd AND crowd < other_crowd AND {may_link}"
-    return facing.join(opposite, F.expr(is_linked), "left_semi").select("crowd", "other_crowd").distinct()
+
+def _boxes_may_link(rule: LinkRule) -> str:
+    """Whether a point in ``box`` could be linked to one in ``other_box``."""
+    squared_gap = " + ".join(
+        f"pow(greatest(0, box.low.{axis} - other_box.high.{axis}, other_box.low.{axis} - box.high.{axis}), 2)"
+        for axis in geo.AXES
+    )
+    return f"{squared_gap} < pow({geo.chord_limit(rule.radius_m)}, 2) AND {rule.may_link}"

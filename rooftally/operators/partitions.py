@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+# A scan with more splits per core than this is large, and is not examined further.
+_SMALL_SCAN_SPLITS_PER_CORE = 2
+
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan out ahead of costly per-row work, if it is so small that most cores would idle.
+    """Share a small scan out ahead of costly per-row work, if half of the cores would otherwise idle.
 
-    A scan with enough splits of its own is never shuffled.
+    A large scan, or one with enough splits of its own, is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.select().rdd.getNumPartitions() > cores:
+    if scan.isStreaming:
         return scan
-    return scan.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    n_splits = scan.select().rdd.getNumPartitions()
+    if cores / 2 < n_splits <= _SMALL_SCAN_SPLITS_PER_CORE * cores:
+        # A Parquet row group cannot be divided, so a file with few of them leaves most of its splits empty.
+        n_splits = scan.selectExpr("spark_partition_id()").distinct().count()
+    return scan.repartition(cores) if n_splits <= cores / 2 else scan

@@ -11,12 +11,13 @@ DATE_TEXT = field("publishedOn").unpacked
 IS_RENT = "search_type != 'sale'"
 
 
-def _rooms(icon: str) -> str:
-    """The number on the first feature with this icon, provided there is a bed and a bath feature."""
-    features = field("features").unpacked
-    has_both = f"array_contains({features}.iconId, 'bed') AND array_contains({features}.iconId, 'bath')"
-    content = f"{features}[int(array_position({features}.iconId, '{icon}')) - 1].content"
-    return f"IF({has_both}, try_cast({content} AS INT), NULL)"
+def _first_feature(icon: str) -> str:
+    return f"get(filter({field('features').unpacked}, feature -> feature.iconId = '{icon}'), 0)"
+
+
+def _rooms(icon: str, partner_icon: str) -> str:
+    """The number on the first feature with this icon, provided there is also one with the partner icon."""
+    return f"IF(isnotnull({_first_feature(partner_icon)}), try_cast({_first_feature(icon)}.content AS INT), NULL)"
 
 
 FORMAT = EntryFormat(
@@ -43,8 +44,8 @@ FORMAT = EntryFormat(
     columns={
         "property_id": text(field("listingId")),
         "transactionType": f"IF({IS_RENT}, 'rent', 'buy')",
-        "bedrooms": _rooms("bed"),
-        "bathrooms": _rooms("bath"),
+        "bedrooms": _rooms("bed", "bath"),
+        "bathrooms": _rooms("bath", "bed"),
         "description": text(field("summaryDescription")),
         "propertySubType": text(field("propertyType")),
         "featuredProperty": f"isnotnull({field('featuredType').unpacked})",

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.catalog import JOBS
 from rooftally.cli import build_parser, run
 from rooftally.crosscheck import crosscheck_sql
 from rooftally.jobs.daily import daily_run, finished_dates, read_finished, write_dates
@@ -210,3 +211,8 @@ def test_the_command_line_stores_a_report_and_passes_job_options(spark, small_ta
     assert_same_rows(spark.read.parquet(f"{output}/area_lists"), run_sql(small_tables, crosscheck_sql("area_lists")))
     assert finished_dates(spark, f"{output}/daily") == [RUN + timedelta(days=1)]
     assert "listings_unified" in build_parser().format_help()
+
+
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []

@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rooftally.operators.components import connected_components
 from rooftally.operators.overlap import shared_items
+from rooftally.operators.partitions import spread
 from rooftally.operators.pick import first_per_key, last_per_key
 from rooftally.operators.quantiles import Quantile, group_quantiles
 from rooftally.operators.sequence import with_previous
@@ -22,6 +25,14 @@ def test_a_picked_row_stays_whole(spark):
     assert rows_of(first_per_key(rows, ["key"], ["-n"])) == [(None, 2, None), ("k", 5, "y")]
 
 
+@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(100, False), (100_000, True)])
+def test_a_scan_is_spread_only_if_few_splits_hold_rows(spark, tmp_path, set_conf, row_group_size, is_shuffled):
+    set_conf({"spark.sql.files.openCostInBytes": "1"})
+    pq.write_table(pa.table({"n": range(100_000)}), tmp_path / "numbers.parquet", row_group_size=row_group_size)
+    scan = spark.read.parquet(str(tmp_path))
+    assert (spread(scan) is not scan) == is_shuffled
+
+
 @pytest.mark.parametrize("large_group_rows", [0, 50, 10**6])
 @pytest.mark.parametrize("weight", ["1", "weight"])
 def test_quantiles_are_exact_in_small_and_large_groups(spark, large_group_rows, weight):

@@ -6,9 +6,10 @@ from datetime import date, timedelta
 import pytest
 
 from rooftally.quality.drift import detail_page_changes, field_completeness, payload_key_drift
-from rooftally.quality.fetches import fetch_outages
+from rooftally.quality.fetches import fetch_outages, fetch_retries
 from rooftally.quality.logs import log_errors, log_run_durations
 from rooftally.quality.reconciliation import require_balance
+from rooftally.quality.searches import portal_a_shortfalls, portal_b_total_results
 from tests.builders import (
     C_ENTRY,
     RUN,
@@ -41,6 +42,47 @@ def test_an_outage_ends_at_a_good_or_empty_slot(spark, tmp_path):
     ]
 
 
+def test_retries_are_counted_from_a_pages_first_failure(spark, tmp_path):
+    attempts = {1: [None], 2: [None, None], 3: [None, None, {}], 4: [{}, None], 5: [{}]}
+    details = [
+        detail_page(10 * page + attempt, page, entry)
+        for page, entries in attempts.items()
+        for attempt, entry in enumerate(entries)
+    ]
+    retries = fetch_retries(spark, input_folder(tmp_path, detail_pages=2 * details))
+    assert rows_of(retries) == [("c", "detail", "TimeoutError", 4, 2, 1)]
+
+
+def test_shortfalls_are_explained(spark, tmp_path):
+    counts = {"complete": 2, "too large": 1033, "overstated": 3}
+    pages = [
+        search_page(100 * number + page_no, "a", [{}], count, area=area, page_no=page_no)
+        for number, (area, count) in enumerate(counts.items())
+        for page_no in (0, 24)
+    ]
+    pages.append(search_page(999, "a", [{}], count=2, area="broken off"))
+    shortfalls = portal_a_shortfalls(spark, input_folder(tmp_path, search_pages=pages))
+    assert rows_of(shortfalls, "area", "n_entries", "cause") == [
+        ("broken off", 1, "pages_lost"),
+        ("overstated", 2, "pages_short"),
+        ("too large", 2, "page_limit"),
+    ]
+
+
+def test_announced_totals(spark, tmp_path):
+    texts = ["\xa01,234+ of 9\n", "No results", "", "1" * 19]
+    bodies = [f'<pre data-testid="total-results">7</pre><p x data-testid="total-results">{text}</p>' for text in texts]
+    pages = [search_page(n, "b", [], area=str(n), body=body) for n, body in enumerate([*bodies, "blocked"])]
+    totals = portal_b_total_results(spark, input_folder(tmp_path, search_pages=pages))
+    assert rows_of(totals, "area", "total_text", "shortfall") == [
+        ("0", "1,234+ of 9", 1234),
+        ("1", "No results", None),
+        ("2", "", None),
+        ("3", "1" * 19, None),
+        ("4", None, None),
+    ]
+
+
 def test_keys_appear_and_vanish(spark, tmp_path):
     runs = [[{"old": None}, {"old": 1}, None], ["no object"], [{"New": {}}]]
     pages = [search_page(n, "a", entries, run_date=RUN + timedelta(days=n)) for n, entries in enumerate(runs)]
