@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions import vocabulary
 from rooftally.functions.sql import with_columns
-from rooftally.functions.text import find, words
+from rooftally.functions.text import extract, words
 from rooftally.history.current import harmonised
 from rooftally.models.evaluation import accuracy_report, with_age
 from rooftally.models.tokens import LARGE_MODEL, TokenModel, log_band, tags, with_features
@@ -46,7 +46,7 @@ def bedrooms_model(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Learn bedroom counts from description, type, size and amount, and give every listing a count."""
     archive = read_archive(spark, input_dir)
     features = tags(
-        stated=find("lower(description)", _BEFORE_BEDROOMS),
+        stated=extract("lower(description)", _BEFORE_BEDROOMS),
         subtype=vocabulary.subtype(),
         size=log_band(vocabulary.square_feet(), 6),
         amount=f"concat({vocabulary.deal()}, {log_band(vocabulary.amount(), 4)})",

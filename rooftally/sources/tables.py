@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import named
+from rooftally.functions.sql import with_columns
 from rooftally.schema import CAPTURE_TYPES, LISTING_TYPES, ddl
 from rooftally.session import configure
 from rooftally.sources.files import Folder
@@ -72,10 +72,7 @@ def read_sheet(spark: SparkSession, folder: str, name: str = "search_areas") ->
 
 def as_captures(pages: dict[str, DataFrame]) -> DataFrame:
     """Page tables, given by page kind, as one DataFrame with the capture columns."""
-    parts = (
-        table.select(named(**{name: _IMPLIED[kind].get(name, name) for name in CAPTURE_TYPES}))
-        for kind, table in pages.items()
-    )
+    parts = (with_columns(table, **_IMPLIED[kind]).selectExpr(*CAPTURE_TYPES) for kind, table in pages.items())
     return reduce(DataFrame.union, parts)
 
 

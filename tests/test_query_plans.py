@@ -38,12 +38,13 @@ def many_files(spark, small_tables, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_the_run_parses_each_page_once_where_it_is_scanned(spark, many_files, set_conf, broadcast_limit):
+@pytest.mark.parametrize(("portals", "n_layouts"), [("abc", 4), ("b", 1), ("c", 2)])
+def test_each_page_is_parsed_once_where_it_is_scanned(spark, many_files, set_conf, broadcast_limit, portals, n_layouts):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    plan = executed_plan(Crawl.read(spark, many_files).outcomes())
+    plan = executed_plan(Crawl.read(spark, many_files, list(portals)).outcomes())
     page_scans = [number for number, line in enumerate(plan) if "FileScan" in line and "body" in line]
-    assert len(page_scans) == 4
-    assert sum(line.count(r"(\{.+") for line in plan) == 4
+    assert len(page_scans) == n_layouts
+    assert sum(line.count(r"(\{.+") for line in plan) == n_layouts
     for number, line in enumerate(plan):
         if "body#" in line:
             next_scan = min(scan for scan in page_scans if scan >= number)
