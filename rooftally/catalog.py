@@ -6,6 +6,7 @@ from rooftally.history.sketches import approx_distinct_listings, approx_price_qu
 from rooftally.homes.clusters import home_clusters, home_master, portal_overlap
 from rooftally.homes.matching import cross_portal_matches
 from rooftally.homes.relisting import relisted_homes
+from rooftally.jobs.archive import archive_additions
 from rooftally.jobs.daily import daily_run, daily_run_restart
 from rooftally.jobs.ingest import captures_ingest
 from rooftally.jobs.run import (
@@ -81,6 +82,7 @@ JOB_GROUPS = {
         daily_run,
         daily_run_restart,
         listings_upsert,
+        archive_additions,
         listings_dedup,
         recent_listings_24h,
         rows_by_source,

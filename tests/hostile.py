@@ -50,7 +50,7 @@ def _entry(rng: random.Random, portal: str) -> dict:
 def _spoiled(rng: random.Random, capture: dict) -> dict:
     body = capture["body"]
     return capture | {
-        "run_date": RUN + timedelta(days=rng.choice([0, 1, 5])),
+        "run_date": RUN + timedelta(days=rng.choice([0, 1, 20])),
         "fetched_at": minute(rng.choice([0, 10, 30, 60, 720]) * rng.randrange(3) + rng.choice([0, 0, 1e-7])),
         "body": rng.choices([body, None, "", body.replace(json.dumps("price"), "price")], [20, 2, 1, 1])[0],
         "fetch_error": rng.choice([None, None, "TimeoutError"]),

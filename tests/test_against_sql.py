@@ -61,7 +61,7 @@ def test_job_agrees_with_sql_on_hostile_tables(hostile_results, hostile_folder,
     assert_same_rows(hostile_results[name].result(), run_sql(hostile_folder, crosscheck_sql(STATEMENTS[name])))
 
 
-@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name not in STATEMENTS])
+@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name not in (*STATEMENTS, "archive_additions")])
 def test_estimates_stay_finite_on_hostile_tables(hostile_results, name):
     columns = hostile_results[name].result().to_pydict()
     for column, values in columns.items():
@@ -69,6 +69,11 @@ def test_estimates_stay_finite_on_hostile_tables(hostile_results, name):
         assert not column.startswith(("predicted", "probability", "segment")) or None not in values
 
 
+def test_an_archive_that_has_used_the_highest_id_takes_no_additions(spark, hostile_folder):
+    with pytest.raises(ValueError, match="no room"):
+        JOBS["archive_additions"](spark, hostile_folder)
+
+
 def test_every_job_copes_with_empty_tables(spark, tmp_path):
     results = run_jobs(spark, input_folder(tmp_path, search_areas=[]), TABLE_JOBS)
     sizes = {name: future.result().num_rows for name, future in results.items()}

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from rooftally.catalog import JOBS
 from rooftally.cli import build_parser, run
 from rooftally.crosscheck import crosscheck_sql
+from rooftally.history.current import current_listings
+from rooftally.jobs.archive import archive_additions
 from rooftally.jobs.daily import daily_run, finished_dates, read_finished, write_dates
 from rooftally.jobs.extract import Crawl
 from rooftally.jobs.ingest import captures_ingest
@@ -27,6 +29,7 @@ from tests.builders import (
     archive_row,
     changed,
     day,
+    deliver,
     detail_page,
     input_folder,
     link,
@@ -205,6 +208,29 @@ def test_merging_is_repeatable_and_a_failed_merge_changes_nothing(spark, tmp_pat
     assert rows_of(known.read(), *columns) == expected
 
 
+def test_archive_additions_are_the_unarchived_runs_under_new_ids(spark, medium_tables):
+    additions = archive_additions(spark, medium_tables).toArrow()
+    columns = ["run_date", *LISTING_COLUMNS]
+    listings = run_sql(medium_tables, crosscheck_sql("listings_unified")).select(columns)
+    assert_same_rows(additions.drop_columns("row_id"), listings.rename_columns([name.lower() for name in columns]))
+    row_ids = additions["row_id"].to_pylist()
+    assert len(set(row_ids)) == len(row_ids)
+    assert min(row_ids) > run_sql(medium_tables, "SELECT max(row_id) FROM listing_archive")[0][0].as_py()
+
+
+def test_once_added_to_the_archive_the_latest_fetch_is_current(spark, tmp_path):
+    pages = [
+        search_page(1, "b", [changed(B_ENTRY, {"price": "£2"})], fetched_at=minute(5)),
+        search_page(2, "b", [changed(B_ENTRY, {"price": "£1"})], page_no=2),
+    ]
+    archive = [archive_row(7, listing_source="b", property_id="202"), archive_row(8, run_date=RUN)]
+    folder = input_folder(tmp_path, search_pages=pages, listing_archive=archive)
+    deliver(Path(folder), listing_archive=archive_additions(spark, folder).toArrow())
+    current = current_listings(spark, folder).filter("listing_source = 'b'")
+    assert rows_of(current, "price", "first_seen", "n_rows") == [(2.0, day(0), 3)]
+    assert archive_additions(spark, folder).isEmpty()
+
+
 def test_the_command_line_stores_a_report_and_passes_job_options(spark, small_tables, output):
     for arguments in (["area_lists"], ["daily_run", "--run-dates", "2024-03-26"]):
         run(spark, build_parser().parse_args([*arguments, "--input", small_tables, "--output", output]))
