@@ -20,11 +20,11 @@ from rooftally.sources.scratch import checkpoint, output_folder
 from rooftally.sources.sinks import write_report, write_table
 from rooftally.sources.tables import read_archive
 
-N_THEMES = 10
+N_THEMES = 14
 # Themes are made of this many of the commonest terms, which bounds the matrix that is factorised.
 N_TERMS = 200
 # A term belongs to a theme that explains more than this part of its uses.
-MIN_EXPLAINED = 0.01
+MIN_EXPLAINED = 0.1
 TERMS_PER_NAME = 5
 FACTORISATION_STEPS = 300
 
@@ -32,6 +32,7 @@ FACTORISATION_STEPS = 300
 PLAIN_WORDS = """
     apartment bed bedroom bedrooms bungalow detached flat home house maisonette mid property semi studio terrace
     terraced one two three four five six avenue close crescent lane mews rise road row square street walk way offered
+    attic cellar hall kitchen landing lounge pantry study along back behind end overlooking set side
 """.split()
 
 _SENTENCE_END = literal(r"[.!?;](?:\s|$)")
