@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.sources.files import Folder
 
+# Small row groups, measured from the first row on, keep readers within memory when single rows are large.
+_STAGE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -26,6 +29,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` now, into a Parquet table that lasts as long as the application.
+
+    Unlike a checkpoint it is compressed, has a known size, and lets each reader skip columns and partitions.
+    """
+    spark = rows.sparkSession
+    path = Folder(spark, shared_folder(spark)).make_temporary("stage") + "/rows"
+    rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or for a trial run without one a new folder that lasts as long as the application."""
     return output_dir or Folder(spark, shared_folder(spark)).make_temporary("output")
