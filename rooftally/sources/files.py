@@ -2,6 +2,8 @@
 
 import json
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -60,3 +62,13 @@ class Folder:
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder for the length of a block."""
+        path = self.make_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+            self._fs.cancelDeleteOnExit(self._hadoop_path(path))

@@ -1,6 +1,10 @@
 """Intermediate results, kept where they outlive any executor: under ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,8 @@ from rooftally.sources.files import Folder
 # Small row groups, measured from the first row on, keep readers within memory when single rows are large.
 _STAGE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+_staging_area: ContextVar[str | None] = ContextVar("staging_area", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -30,17 +36,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` now, into a Parquet table that lasts as long as the application.
+    """Compute ``rows`` now, into a Parquet table that lasts as long as the ``staging_area``, or the application.
 
     Unlike a checkpoint it is compressed, has a known size, and lets each reader skip columns and partitions.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).make_temporary("stage") + "/rows"
+    area = _staging_area.get() or Folder(spark, shared_folder(spark)).make_temporary("stage")
+    path = f"{area}/{uuid4().hex}"
     rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged within this block when it ends. Whatever reads them must be finished by then."""
+    with Folder(spark, shared_folder(spark)).temporary("stage") as area:
+        token = _staging_area.set(area)
+        try:
+            yield
+        finally:
+            _staging_area.reset(token)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or for a trial run without one a new folder that lasts as long as the application."""
     return output_dir or Folder(spark, shared_folder(spark)).make_temporary("output")
