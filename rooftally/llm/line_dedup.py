@@ -1,9 +1,9 @@
 """Deleting repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-A *window* is the shortest run from a given line on that is long enough to be deleted. The line with the smallest
-hash in each window is a *fingerprint*, so two copies of a long enough run are sure to share one. Fingerprints are
-joined to earlier positions, and each match is extended line by line in both directions. It need reach no further
-than a window does: from there on the next fingerprint takes over.
+A *window* is a run that is long enough to be deleted, but has no more than ``min_lines`` lines. The line with the
+smallest hash in each window is a *fingerprint*, so two copies of a long enough run are sure to share one.
+Fingerprints are joined to earlier positions, and each match is extended line by line in both directions. It need
+reach no further than a window does: from there on the next fingerprint takes over.
 
 Everything here is built-in Spark SQL. Only hashes are compared, and a text is shuffled once, to be cut.
 """
@@ -11,6 +11,7 @@ Everything here is built-in Spark SQL. Only hashes are compared, and a text is s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.functions.sql import listed, record
 from rooftally.llm.tables import WORD_CHARACTER, document_key, merge_fields
 from rooftally.operators.joins import look_up
 from rooftally.sources.scratch import stage
@@ -21,7 +22,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 
     "Before" means in a document with a smaller ``doc_id``, or starting higher up in the same one. Lines end at
     a line feed and are compared without the white space around them. Blank lines are passed over, and go only
-    from within a deleted run. ``removed_runs`` lists the deleted line numbers (from 0, end excluded), and
+    from between deleted lines. ``removed_runs`` lists the deleted line numbers (from 0, end excluded), and
     ``n_removed_lines`` counts them.
 
     Every row stays. A null or empty text is left as it is, a whole copy becomes empty, and the work on a long
@@ -41,7 +42,7 @@ def fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row for each line of (``doc``, ``text``) that is the minimum of a window.
 
     ``at`` counts the lines that are not blank. ``before`` and ``after`` hold the hashes of the neighbours,
-    nearest first, as far as the ``windows`` that chose the line reach ``back`` and ``ahead``.
+    nearest first, and ``windows`` tells how far ``back`` and ``ahead`` each window that chose the line reaches.
     """
     lines = F.filter(F.transform(F.split("text", "\n"), _trimmed), lambda line: line != "")
     measured = F.transform(
@@ -50,26 +51,24 @@ def fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
             F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(f"{WORD_CHARACTER}+")).alias("n_words")
         ),
     )
-    hashed = _let(_let(texts, ["doc"], lines=measured), ["doc"], hashes="lines.hash", words="lines.n_words")
-
-    # Near the end of a text no window may fit; its length is then null.
-    window_length = f"""get(filter(sequence(1, least({min_lines}, size(words) - start)), n ->
-        n = {min_lines} OR aggregate(slice(words, start + 1, n), 0, (total, more) -> total + more) >= {min_words}), 0)"""
-    sized = _let(hashed, ["doc", "hashes"], lengths=f"transform(words, (unused, start) -> {window_length})")
-    window = "slice(hashes, start + 1, n)"
-    minima = f"transform(lengths, (n, start) -> start + int(array_position({window}, array_min({window}))) - 1)"
-    chosen = _let(sized, ["doc", "hashes", "lengths"], minima=minima)
-
-    windows = f"""transform(filter(sequence(greatest(at - {min_lines - 1}, 0), at), start -> minima[start] = at),
-        start -> struct(at - start AS back, start + lengths[start] - 1 - at AS ahead))"""
-    picks = f"transform(array_distinct(array_compact(minima)), at -> struct(at AS at, {windows} AS windows))"
-    described = """transform(picks, pick -> struct(
-        pick.at AS at,
-        hashes[pick.at] AS hash,
-        reverse(slice(hashes, pick.at + 1 - pick.windows[0].back, pick.windows[0].back)) AS before,
-        slice(hashes, pick.at + 2, array_max(pick.windows.ahead)) AS after,
-        pick.windows AS windows))"""
-    return _let(chosen, ["doc", "hashes"], picks=picks).selectExpr("doc", f"inline({described})")
+    reach = min_lines - 1
+    in_context = f"""inline(transform(lines, (line, at) -> struct(
+        at AS at,
+        line AS line,
+        reverse(slice(lines, at + 1 - least(at, {reach}), least(at, {reach}))) AS before,
+        slice(lines, at + 2, {reach}) AS after)))"""
+    placed = _let(texts, ["doc"], lines=measured).selectExpr("doc", in_context)
+
+    # How far the line is the minimum on each side. Of equal hashes the first is chosen.
+    up, down = _n_leading("transform(before.hash, h -> h > line.hash)"), _n_leading("transform(after.hash, h -> h >= line.hash)")
+    shapes = listed(record(back=back, ahead=ahead) for back in range(min_lines) for ahead in range(min_lines - back))
+    n_words = "aggregate(slice(before, 1, w.back) || slice(after, 1, w.ahead), line.n_words, (n, l) -> n + l.n_words)"
+    windows = f"""filter(array({shapes}),
+        w -> w.back <= up AND w.ahead <= down AND (w.back + w.ahead = {reach} OR {n_words} >= {min_words}))"""
+    chosen = _let(_let(placed, placed.columns, up=up, down=down), placed.columns, windows=windows)
+    return chosen.filter("size(windows) > 0").selectExpr(
+        "doc", "at", "line.hash", "before.hash AS before", "after.hash AS after", "windows"
+    )
 
 
 def _join_positions(prints: DataFrame) -> DataFrame:
@@ -88,11 +87,8 @@ def _join_positions(prints: DataFrame) -> DataFrame:
 
 def _extend(matches: DataFrame) -> DataFrame:
     """Grow each match both ways, and keep its ``first`` and ``last`` line if it then holds a whole window."""
-
-    def n_equal(side: str) -> str:
-        return f"int(array_position(array_append(zip_with({side}, earlier.{side}, (a, b) -> a <=> b), false), false)) - 1"
-
-    grown = matches.selectExpr("doc", "at", "windows", f"{n_equal('before')} AS up", f"{n_equal('after')} AS down")
+    up, down = (_n_leading(f"zip_with({side}, earlier.{side}, (a, b) -> a <=> b)") for side in ("before", "after"))
+    grown = matches.selectExpr("doc", "at", "windows", f"{up} AS up", f"{down} AS down")
     long_enough = grown.filter("exists(windows, w -> w.back <= up AND w.ahead <= down)")
     return long_enough.selectExpr("doc", "at - up AS first", "at + down AS last")
 
@@ -118,6 +114,11 @@ def _delete(docs: DataFrame) -> DataFrame:
     return merge_fields(_let(numbered, ["row", "lines"], gone=f"coalesce({merged}, array())").selectExpr("row", added))
 
 
+def _n_leading(flags: str) -> str:
+    """How many elements of a boolean array are true before the first that is false."""
+    return f"int(array_position(array_append({flags}, false), false)) - 1"
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
 
