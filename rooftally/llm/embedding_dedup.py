@@ -36,7 +36,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 class CrossPolytope:
     """The hash family. More hashes per table make buckets smaller; more tables find more of the links."""
 
-    n_tables: int = 6
+    n_tables: int = 10
     hashes_per_table: int = 4
     n_probes: int = 3
     seed: int = 0
@@ -177,12 +177,14 @@ def _links(bucket: int, one: pa.StructArray, other: pa.StructArray, min_cosine:
         return np.empty((3, 0), np.int64)
 
     buckets = both.field("buckets").flatten().to_numpy().reshape(len(both), n_tables, -1)
-    met_before = np.empty(len(left), bool)
+    counts_here = np.empty(len(left), bool)
     for start in range(0, len(left), _PAIRS_PER_COMPARISON):
         some = slice(start, start + _PAIRS_PER_COMPARISON)
         a, b = buckets[left[some]], buckets[right[some]]
-        met_before[some] = ((a == b[:, :, :1]) & (a < bucket) | (b == a[:, :, :1]) & (b < bucket)).any(axis=(1, 2))
-    left, right = left[~met_before], right[~met_before]
+        homes = np.hstack([a[:, :, 0], b[:, :, 0]])
+        is_visited = (np.hstack([b, a]) == homes[:, :, None]).any(axis=2)
+        counts_here[some] = homes.min(axis=1, where=is_visited, initial=np.iinfo(np.int64).max) == bucket
+    left, right = left[counts_here], right[counts_here]
 
     nodes, n_copies = both.field("node").to_numpy(), both.field("n_copies").to_numpy()
     n_linked = np.bincount(np.append(left, right), n_copies[np.append(right, left)], len(both)).astype(np.int64)
