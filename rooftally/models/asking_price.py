@@ -1,7 +1,8 @@
 """Fair asking prices and rents.
 
 ln(amount) is the sum of the deal's median level, the effects of the home's features, and the effect of its
-place. Places are too many for model weights, so their effects are a table that is joined on.
+place. Places are too many for model weights, so their effects are a table that is joined on. A place's effect
+is a median, so a typing slip cannot move it, while a place that really is dear can be as dear as it likes.
 """
 
 import math
@@ -18,16 +19,14 @@ from rooftally.operators.joins import look_up
 from rooftally.operators.partitions import spread
 from rooftally.operators.quantiles import group_quantiles, median
 from rooftally.sources.files import Folder
-from rooftally.sources.scratch import checkpoint, output_folder
+from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.sinks import write_report, write_table
 from rooftally.sources.tables import read_archive
 
-# Amounts further than this factor from their deal's median are taken for misreadings and teach nothing.
-PLAUSIBLE_FACTOR = 8
-# One listing can pull its place's effect by at most this factor, and a place starts with this many
-# imaginary average listings.
-PLACE_PULL_FACTOR = 2
-PLACE_PRIOR_LISTINGS = 1
+# A listing this far from the median of its own place teaches half as much about the features as one at it.
+HALF_WEIGHT_FACTOR = 3
+# A place's effect is shrunk as if it also had this many average listings.
+PLACE_PRIOR_LISTINGS = 0.5
 # Listings without a known district are placed by a map cell of about a kilometre.
 CELLS_PER_DEGREE = 96
 
@@ -65,19 +64,13 @@ class Valuer:
         """Learn from those of the described listings that have an amount."""
         priced = listings.filter("amount IS NOT NULL")
         medians = dict(group_quantiles(priced, ["deal"], {"median": median("amount")}).collect())
-        examples = with_columns(priced, target=f"ln(amount / {_by_deal(medians)})")
-        examples = examples.filter(f"abs(target) <= {math.log(PLAUSIBLE_FACTOR)}")
-        features = TokenModel.fit_regression(examples)
-
-        limit = math.log(PLACE_PULL_FACTOR)
-        pull = f"greatest(-{limit}, least({limit}, target - explained))"
-        places = (
-            features.estimate(examples, "explained")
-            .selectExpr("explode(array_compact(array(district, cell))) AS place", f"{pull} AS pull")
-            .groupBy("place")
-            .agg(*named(effect=f"sum(pull) / (count(*) + {PLACE_PRIOR_LISTINGS})"))
-        )
-        return cls(medians, features, checkpoint(places))
+        examples = stage(with_columns(priced, level=f"ln(amount / {_by_deal(medians)})", place="coalesce(district, cell)"))
+        in_place = look_up(examples, _place_effects(examples, "level"), ["place"], "left")
+        weight = f"1 / (1 + pow(target / {math.log(HALF_WEIGHT_FACTOR)}, 4))"
+        weighted = in_place.selectExpr("features", "level - coalesce(effect, 0) AS target", f"{weight} AS weight")
+        features = TokenModel.fit_regression(stage(weighted))
+        places = _place_effects(features.estimate(examples, "explained"), "level - explained")
+        return cls(medians, features, stage(places))
 
     def value(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_amount``, always finite and positive, to described listings."""
@@ -101,6 +94,13 @@ class Valuer:
         return cls(Folder(spark, path).read_json("medians.json"), TokenModel.load(spark, path), places)
 
 
+def _place_effects(examples: DataFrame, residual: str) -> DataFrame:
+    """The ``effect`` of each district and cell: the median of the expression ``residual`` over its listings."""
+    placed = examples.selectExpr("explode(array_compact(array(district, cell))) AS place", f"{residual} AS residual")
+    places = group_quantiles(placed, ["place"], {"typical": median("residual"), "n": "count(*)"})
+    return places.selectExpr("place", f"typical * n / (n + {PLACE_PRIOR_LISTINGS}D) AS effect")
+
+
 def _by_deal(medians: dict[str, float]) -> str:
     return f"IF(deal = 'sale', {medians.get('sale', 1.0)}D, {medians.get('rent', 1.0)}D)"
 
@@ -109,7 +109,7 @@ def asking_price_model(spark: SparkSession, input_dir: str, output_dir: str | No
     """Learn asking prices and rents from place, rooms, size and description, and value every listing."""
     folder = f"{output_folder(spark, output_dir)}/asking_price_model"
     archive = read_archive(spark, input_dir)
-    listings = checkpoint(with_age(describe_listings(spread(archive)), archive))
+    listings = stage(with_age(describe_listings(spread(archive)), archive))
     valuer = Valuer.train(listings.filter("NOT held_out"))
     valuer.save(f"{folder}/model")
 

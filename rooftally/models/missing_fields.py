@@ -7,8 +7,9 @@ from rooftally.functions.sql import with_columns
 from rooftally.functions.text import extract, words
 from rooftally.history.current import harmonised
 from rooftally.models.evaluation import accuracy_report, with_age
-from rooftally.models.tokens import LARGE_MODEL, TokenModel, log_band, tags, with_features
-from rooftally.sources.scratch import checkpoint, output_folder
+from rooftally.models.tokens import log_band, tags
+from rooftally.models.votes import TokenVotes
+from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.sinks import write_report, write_table
 from rooftally.sources.tables import read_archive
 
@@ -19,16 +20,16 @@ _BEFORE_BEDROOMS = r"(?<![a-z0-9])([a-z0-9]++)[ -](?:double )?bed(?:s|rooms?|roo
 def _learn_field(listings: DataFrame, field: str, is_known: str, default: str, folder: str) -> DataFrame:
     """Train on the known values that aren't held out, and store the model, all predictions and a report."""
     spark = listings.sparkSession
-    listings = checkpoint(listings.select("row_id", field, "held_out", "features"))
+    listings = stage(listings.select("row_id", field, "held_out", "tokens"))
     examples = with_columns(listings.filter(f"NOT held_out AND {is_known}"), target=field)
-    model = TokenModel.fit_classes(examples, caution=3)
-    model.save(spark, f"{folder}/model")
+    model = TokenVotes.fit(examples)
+    model.save(f"{folder}/model")
 
     predicted = f"predicted_{field}"
     guesses = model.classify(listings, "guess")
     predictions = guesses.selectExpr("row_id", field, "held_out", f"coalesce(guess, {default}) AS {predicted}")
     predictions = write_table(predictions, folder, "predictions")
-    write_report(spark, folder, accuracy_report(predictions, field, predicted, next(iter(model.classes), None)))
+    write_report(spark, folder, accuracy_report(predictions, field, predicted, model.commonest))
     return predictions
 
 
@@ -37,7 +38,7 @@ def subtype_model(spark: SparkSession, input_dir: str, output_dir: str | None =
     archive = read_archive(spark, input_dir)
     listings = harmonised(archive, "bedrooms", bathrooms="bathrooms", subtype=vocabulary.subtype(), text="description")
     rooms = tags(bedrooms="bedrooms", bathrooms="bathrooms")
-    described = with_features(listings, rooms, words("text"), size=LARGE_MODEL)
+    described = with_columns(listings, tokens=f"concat({rooms}, {words('text')})")
     folder = f"{output_folder(spark, output_dir)}/subtype_model"
     return _learn_field(with_age(described, archive), "subtype", "subtype IS NOT NULL", "string(NULL)", folder)
 
@@ -51,6 +52,6 @@ def bedrooms_model(spark: SparkSession, input_dir: str, output_dir: str | None =
         size=log_band(vocabulary.square_feet(), 6),
         amount=f"concat({vocabulary.deal()}, {log_band(vocabulary.amount(), 4)})",
     )
-    described = with_features(harmonised(archive, "bedrooms", tags=features), "tags")
+    described = harmonised(archive, "bedrooms", tokens=features)
     folder = f"{output_folder(spark, output_dir)}/bedrooms_model"
     return _learn_field(with_age(described, archive), "bedrooms", "bedrooms >= 0", "0", folder)

@@ -48,8 +48,8 @@ def price_cut_model(spark: SparkSession, input_dir: str, output_dir: str | None
     listings = checkpoint(listings.selectExpr(*LISTING_KEY, was_cut, "held_out", "features"))
 
     examples = listings.filter("NOT held_out").selectExpr("features", "was_cut AS target")
-    model = TokenModel.fit_classes(examples, caution=20)
+    model = TokenModel.fit_chances(examples, caution=20)
     model.save(spark, f"{folder}/model")
     predictions = write_table(model.chance(listings, "probability").drop("features"), folder, "predictions")
-    write_report(spark, folder, ranking_report(predictions, "was_cut"))
+    write_report(spark, folder, ranking_report(predictions, "was_cut") | {"converged": model.converged})
     return predictions

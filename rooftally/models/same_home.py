@@ -71,10 +71,10 @@ def same_home_model(spark: SparkSession, input_dir: str, output_dir: str | None
 
     known = pairs.filter("run_date IS NOT NULL")
     examples = known.filter("NOT held_out AND same_home IS NOT NULL").selectExpr("features", "same_home AS target")
-    model = TokenModel.fit_classes(examples, caution=1)
+    model = TokenModel.fit_chances(examples, caution=1)
     model.save(spark, f"{folder}/model")
 
     chances = model.chance(known, "probability").select("review_id", "same_home", "held_out", "probability")
     predictions = write_table(chances, folder, "predictions")
-    write_report(spark, folder, ranking_report(predictions, "same_home"))
+    write_report(spark, folder, ranking_report(predictions, "same_home") | {"converged": model.converged})
     return predictions

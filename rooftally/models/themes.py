@@ -1,102 +1,73 @@
 """The selling points that descriptions dwell on.
 
-A description runs through many points, but a sentence usually makes one. So themes are found as groups of
-terms that share sentences: Spark counts this for the commonest terms over all descriptions, and a
-non-negative factorisation splits the resulting small matrix into themes.
+A description runs through many points, but a clause usually makes one. Two terms are *associated* if each often
+brings the other into its clause, and a theme is a connected group of associated terms. Filler words and place
+names go with everything and so with nothing, which needs no list of them. Every term takes part, and the
+descriptions decide how many themes there are.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.sql import case, listed, literal, literals, named, with_columns
 from rooftally.history.current import harmonised
+from rooftally.operators.components import connected_components
 from rooftally.operators.joins import look_up
 from rooftally.operators.quantiles import Quantile, group_quantiles
-from rooftally.sources.scratch import checkpoint, output_folder
-from rooftally.sources.sinks import write_report, write_table
+from rooftally.sources.scratch import output_folder, stage
+from rooftally.sources.sinks import write_table
 from rooftally.sources.tables import read_archive
 
-N_THEMES = 14
-# Themes are made of this many of the commonest terms, which bounds the matrix that is factorised.
-N_TERMS = 200
-# A term belongs to a theme that explains more than this part of its uses.
-MIN_EXPLAINED = 0.1
+# Associated terms share at least this many clauses, and at least this part of the clauses of each.
+MIN_SHARED_CLAUSES = 10
+MIN_SHARED_PART = 0.25
+# A term is paired with this many terms after it, so text without punctuation costs no more than other text.
+REACH = 8
 TERMS_PER_NAME = 5
-FACTORISATION_STEPS = 300
-
-# Words that say what or where a home is, not what is good about it.
-PLAIN_WORDS = """
-    apartment bed bedroom bedrooms bungalow detached flat home house maisonette mid property semi studio terrace
-    terraced one two three four five six avenue close crescent lane mews rise road row square street walk way offered
-    attic cellar hall kitchen landing lounge pantry study along back behind end overlooking set side
-""".split()
 
-_SENTENCE_END = literal(r"[.!?;](?:\s|$)")
+_CLAUSE_END = literal(r"[.,!?;](?:\s|$)")
 _TERM = literal(r"\p{L}{3,}")
 _GROUP = ("district", "deal", "price_level")
 
 
-@dataclass(frozen=True)
-class Themes:
-    """Discovered themes.
+def discover_themes(descriptions: DataFrame) -> DataFrame:
+    """``term`` and ``theme`` for the column ``text``. A theme is named by its commonest terms."""
+    # Agents reuse stock phrases, so equal ones are counted before they are taken apart.
+    clauses = descriptions.selectExpr(f"explode(split(lower(text), {_CLAUSE_END})) AS clause").groupBy("clause").count()
+    stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
+    clauses = stage(clauses.selectExpr(f"filter({_terms('clause')}, t -> t NOT IN ({stop_words})) AS terms", "count"))
+
+    uses = clauses.selectExpr("*", "posexplode(terms) AS (place, term)")
+    terms = stage(uses.groupBy("term").agg(*named(n_clauses="sum(count)")))
+    pairs = (
+        uses.selectExpr("term", f"explode(slice(terms, place + 2, {REACH})) AS later", "count")
+        .groupBy(named(term="least(term, later)", other="greatest(term, later)"))
+        .agg(*named(n_shared="sum(count)"))
+        .filter(f"n_shared >= {MIN_SHARED_CLAUSES}")
+    )
+    counted = pairs.join(terms, "term").join(terms.toDF("other", "n_other"), "other")
+    associated = counted.filter(f"n_shared >= {MIN_SHARED_PART} * greatest(n_clauses, n_other)")
 
-    Attributes:
-        names: each theme's leading terms, the most prominent theme first.
-        weights: (term, theme number, the part of the term's uses that the theme explains).
-    """
+    members = stage(connected_components(associated.select("term", "other")).toDF("term", "component").join(terms, "term"))
+    ranked = with_columns(members, rank="row_number() OVER (PARTITION BY component ORDER BY n_clauses DESC, term)")
+    name = "array_join(sort_array(collect_list(struct(rank, term))).term, ', ')"
+    names = ranked.filter(f"rank <= {TERMS_PER_NAME}").groupBy("component").agg(*named(theme=name))
+    return look_up(members, names, ["component"]).select("term", "theme")
 
-    names: list[str]
-    weights: list[tuple[str, int, float]]
-
-
-def discover_themes(descriptions: DataFrame, n_themes: int = N_THEMES) -> Themes:
-    """Find the themes in the column ``text``."""
-    # Agents reuse stock sentences, so equal ones are counted before they are taken apart.
-    sentences = descriptions.selectExpr(f"explode(split(lower(text), {_SENTENCE_END})) AS sentence")
-    sentences = sentences.groupBy("sentence").count()
-    sentences = checkpoint(sentences.selectExpr(f"{_terms('sentence')} AS terms", "count"))
-
-    stop_words = literals([*StopWordsRemover.loadDefaultStopWords("english"), *PLAIN_WORDS])
-    uses = sentences.selectExpr("explode(terms) AS term", "count").groupBy("term").agg(*named(n="sum(count)"))
-    commonest = uses.filter(f"term NOT IN ({stop_words})").orderBy(F.desc("n"), "term").take(N_TERMS)
-    terms = [row.term for row in commonest]
-    if not terms:
-        return Themes([], [])
-
-    together = _sentences_in_common(sentences, terms)
-    loadings = _factorise(together, min(n_themes, len(terms)))
-    explained = loadings**2 / together.diagonal()[:, None]
-    belongs = explained > MIN_EXPLAINED
-    names = [
-        ", ".join([terms[term] for term in np.argsort(-loading, kind="stable") if member[term]][:TERMS_PER_NAME])
-        for loading, member in zip(loadings.T, belongs.T)
-    ]
-    weights = [(terms[term], int(theme), float(explained[term, theme])) for term, theme in np.argwhere(belongs)]
-    return Themes(names, weights)
-
-
-def theme_mix(listings: DataFrame, themes: Themes) -> DataFrame:
-    """Per district, deal and price level, each theme's ``share`` of all that the ``text`` says on any theme."""
-    rows = listed(f"({literal(term)}, {theme}, {weight}D)" for term, theme, weight in themes.weights)
-    weights = listings.sparkSession.sql(
-        f"SELECT inline(CAST(array({rows}) AS ARRAY<STRUCT<term: STRING, theme: INT, weight: DOUBLE>>))"
-    )
-    return (
-        listings.selectExpr(*_GROUP, f"explode({_terms('lower(text)')}) AS term")
-        .join(F.broadcast(weights), "term")
-        .groupBy(*_GROUP, "theme")
-        .agg(*named(n_mentions="count(*)", weight="sum(weight)"))
-        .selectExpr(
-            *_GROUP,
-            "theme",
-            f"string(get(array({literals(themes.names)}), theme)) AS theme_terms",
-            "n_mentions",
-            f"weight / sum(weight) OVER (PARTITION BY {listed(_GROUP)}) AS share",
-        )
+
+def theme_mix(listings: DataFrame, themes: DataFrame) -> DataFrame:
+    """Per district, deal and price level, each theme's ``share`` of all that the ``text`` says on any theme.
+
+    A group that mentions no theme has one row, with a null theme.
+    """
+    terms = listings.selectExpr(*_GROUP, f"explode({_terms('lower(text)')}) AS term")
+    mix = terms.join(themes, "term").groupBy(*_GROUP, "theme").agg(*named(n_mentions="count(*)"))
+    return look_up(listings.select(*_GROUP).distinct(), mix, _GROUP, "left").selectExpr(
+        *_GROUP,
+        "theme",
+        "coalesce(n_mentions, 0) AS n_mentions",
+        f"coalesce(n_mentions / sum(n_mentions) OVER (PARTITION BY {listed(_GROUP)}), 1) AS share",
     )
 
 
@@ -112,48 +83,14 @@ def _terms(text: str) -> str:
     return f"array_distinct(regexp_extract_all({text}, {_TERM}, 0))"
 
 
-def _sentences_in_common(sentences: DataFrame, terms: list[str]) -> np.ndarray:
-    """For each two of the terms, the number of sentences that have both."""
-    counts = (
-        sentences.selectExpr(f"array_sort(filter(terms, term -> term IN ({literals(terms)}))) AS terms", "count")
-        .groupBy("terms")
-        .agg(*named(n="sum(count)"))
-        .selectExpr("explode(terms) AS one", "terms", "n")
-        .selectExpr("one", "explode(terms) AS other", "n")
-        .groupBy("one", "other")
-        .sum("n")
-    )
-    place = {term: index for index, term in enumerate(terms)}
-    together = np.zeros((len(terms), len(terms)))
-    for one, other, n_sentences in counts.collect():
-        together[place[one], place[other]] = n_sentences
-    return together
-
-
-def _factorise(matrix: np.ndarray, rank: int) -> np.ndarray:
-    """A non-negative W with W @ W.T close to the symmetric matrix, its weightiest column first."""
-    # Each column starts from the term that the columns before explain least.
-    rest, columns = matrix.copy(), []
-    while len(columns) < rank and rest.diagonal().max() > 0.5:
-        anchor = rest.diagonal().argmax()
-        columns.append(rest[anchor].clip(min=0) / np.sqrt(rest[anchor, anchor]))
-        rest -= np.outer(columns[-1], columns[-1])
-
-    factor = np.column_stack(columns) + 1e-6
-    for _ in range(FACTORISATION_STEPS):
-        factor *= 0.5 + 0.5 * (matrix @ factor) / (factor @ (factor.T @ factor) + 1e-12)
-    return factor[:, np.argsort(-(factor**2).sum(axis=0), kind="stable")]
-
-
 def description_themes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover the selling themes in descriptions and show their mix by district, deal and price level.
 
     ``n_mentions`` counts the uses of a theme's terms, once per description, and a group's shares add up to 1.
-    The mix is written to ``theme_mix`` and the themes to ``report.json``.
+    The mix is written to ``theme_mix`` and each theme's terms to ``themes``.
     """
     folder = f"{output_folder(spark, output_dir)}/description_themes"
     listings = harmonised(read_archive(spark, input_dir), "district", "deal", "amount", text="description")
-    listings = checkpoint(listings.select("district", "deal", "amount", "text"))
-    themes = discover_themes(listings)
-    write_report(spark, folder, {"themes": themes.names})
+    listings = stage(listings.select("district", "deal", "amount", "text"))
+    themes = write_table(discover_themes(listings), folder, "themes")
     return write_table(theme_mix(with_price_level(listings), themes), folder, "theme_mix")

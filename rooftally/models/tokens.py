@@ -5,6 +5,7 @@ just another token, so nothing has to be imputed and no row is left without a pr
 which keeps a model's size fixed however many words and agents there are.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,12 +22,11 @@ from rooftally.sources.files import Folder
 SMALL_MODEL = 2**10
 LARGE_MODEL = 2**13
 
-# A classifier answers with one of its commonest classes; the rest are taken for typing slips.
-MAX_CLASSES = 50
-
-MAX_TRAINING_PASSES = 20
+MAX_TRAINING_PASSES = 200
 RIDGE_PENALTY = 0.01
 
+log = logging.getLogger(__name__)
+
 
 def tags(**values: str) -> str:
     """An array with the token 'name=value' for each expression, and 'name=' where it is null."""
@@ -51,31 +51,36 @@ class TokenModel:
 
     Attributes:
         fitted: the MLlib model; None if the examples had nothing to tell apart.
-        classes: a classifier's possible answers, commonest first.
+        outcomes: those of false and true that a classifier was shown.
+        converged: whether training ended because the weights had settled.
     """
 
     fitted: LinearRegressionModel | LogisticRegressionModel | None
-    classes: list
+    outcomes: list[bool]
+    converged: bool = True
 
     @classmethod
     def fit_regression(cls, examples: DataFrame) -> "TokenModel":
-        """Ridge regression, solved exactly from sums that are gathered in one pass."""
+        """Ridge regression on rows with a ``weight``, solved exactly from sums that are gathered in one pass."""
         (varies,) = examples.selectExpr("min(target) < max(target)").first()
         if not varies:
             return cls(None, [])
-        return cls(LinearRegression(labelCol="target", solver="normal", regParam=RIDGE_PENALTY).fit(examples), [])
+        learner = LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=RIDGE_PENALTY)
+        return cls(learner.fit(examples), [])
 
     @classmethod
-    def fit_classes(cls, examples: DataFrame, caution: float) -> "TokenModel":
+    def fit_chances(cls, examples: DataFrame, caution: float, max_passes: int = MAX_TRAINING_PASSES) -> "TokenModel":
         """Logistic regression. The higher ``caution``, the more examples a token needs to earn its weight."""
-        commonest = examples.groupBy("target").count().orderBy(F.desc("count"), "target").take(MAX_CLASSES)
-        classes = [row["target"] for row in commonest]
-        if len(classes) < 2:
-            return cls(None, classes)
-        labelled = examples.withColumn("label", F.array_position(F.lit(classes), F.col("target")) - 1)
-        penalty = caution / sum(row["count"] for row in commonest)
-        learner = LogisticRegression(maxIter=MAX_TRAINING_PASSES, tol=1e-4, regParam=penalty, standardization=False)
-        return cls(learner.fit(labelled.filter("label >= 0")), classes)
+        counts = dict(examples.groupBy("target").count().collect())
+        if len(counts) < 2:
+            return cls(None, list(counts))
+        penalty = caution / sum(counts.values())
+        learner = LogisticRegression(maxIter=max_passes, tol=1e-4, regParam=penalty, standardization=False)
+        fitted = learner.fit(with_columns(examples, label="int(target)"))
+        converged = fitted.summary.totalIterations < max_passes
+        if not converged:
+            log.warning("Training had not converged after %d passes", max_passes)
+        return cls(fitted, sorted(counts), converged)
 
     def estimate(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a regression's estimate; 0 if nothing was learned."""
@@ -83,29 +88,24 @@ class TokenModel:
             return rows.withColumn(name, F.lit(0.0))
         return self.fitted.transform(rows).selectExpr(*rows.columns, f"prediction AS {name}")
 
-    def classify(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the likeliest class; null if there were no examples."""
-        if self.fitted is None:
-            return rows.withColumn(name, F.lit(next(iter(self.classes), None)))
-        likeliest = F.get(F.lit(self.classes), F.expr("int(prediction)"))
-        return self.fitted.transform(rows).select(*rows.columns, likeliest.alias(name))
-
     def chance(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability that a boolean target is true; a half if there were no examples."""
         if self.fitted is None:
-            return rows.withColumn(name, F.lit(float(next(iter(self.classes), 0.5))))
-        probability = vector_to_array(F.col("probability"))[self.classes.index(True)]
+            return rows.withColumn(name, F.lit(float(next(iter(self.outcomes), 0.5))))
+        probability = vector_to_array(F.col("probability"))[1]
         return self.fitted.transform(rows).select(*rows.columns, probability.alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in place of an earlier one."""
         if self.fitted is not None:
             self.fitted.write().overwrite().save(f"{path}/weights")
-        Folder(spark, path).write_json("model.json", {"has_weights": self.fitted is not None, "classes": self.classes})
+        facts = {"has_weights": self.fitted is not None, "outcomes": self.outcomes, "converged": self.converged}
+        Folder(spark, path).write_json("model.json", facts)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TokenModel":
         """The model that ``save`` stored."""
         stored = Folder(spark, path).read_json("model.json")
-        kind = LogisticRegressionModel if stored["classes"] else LinearRegressionModel
-        return cls(kind.load(f"{path}/weights") if stored["has_weights"] else None, stored["classes"])
+        kind = LogisticRegressionModel if stored["outcomes"] else LinearRegressionModel
+        fitted = kind.load(f"{path}/weights") if stored["has_weights"] else None
+        return cls(fitted, stored["outcomes"], stored["converged"])

@@ -1,5 +1,6 @@
 """The models: quality on held-out rows, no leaks from them, reloading, and inputs with nothing to learn."""
 
+import itertools
 import json
 import random
 from collections import Counter
@@ -18,9 +19,10 @@ from rooftally.models.price_cuts import describe_first_days, price_cut_model
 from rooftally.models.same_home import same_home_model
 from rooftally.models.segments import TRAITS, district_segments
 from rooftally.models.themes import description_themes, discover_themes
-from rooftally.models.tokens import TokenModel
+from rooftally.models.tokens import TokenModel, tags, with_features
+from rooftally.models.votes import TokenVotes
 from rooftally.sources.tables import read_archive
-from tests.builders import archive_row, frame, input_folder, rows_of
+from tests.builders import archive_row, day, frame, input_folder, rows_of
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -64,6 +66,37 @@ def test_valuations(spark, medium_tables, tmp_path, output):
     assert np.allclose(again.predicted_amount, rows.predicted_amount, rtol=1e-7)
 
 
+def test_a_dear_district_is_valued_as_dear_and_a_typing_slip_moves_nothing(spark, tmp_path):
+    rng = random.Random(3)
+    levels = {f"AB{number}": 300_000 for number in range(1, 10)} | {"AB10": 3_000_000}
+    prices = [(name, level * rng.uniform(0.9, 1.1)) for name, level in levels.items() for _ in range(100)]
+    prices += [*(("AB11", 300_000 * rng.uniform(0.98, 1.02)) for _ in range(6)), ("AB11", 3_000_000)]
+    archive = [archive_row(n, displayaddress=name, price=price) for n, (name, price) in enumerate(prices)]
+    archive += [archive_row(-n, displayaddress=f"AB{n}", run_date=day(30)) for n in (1, 10, 11)]
+    valued = asking_price_model(spark, input_folder(tmp_path, listing_archive=archive)).filter("held_out")
+    expected = {-1: 300_000, -10: 3_000_000, -11: 300_000}
+    assert dict(rows_of(valued, "row_id", "predicted_amount")) == pytest.approx(expected, rel=0.05)
+
+
+def test_every_one_of_many_subtypes_is_predicted(spark, tmp_path, output):
+    names = ["".join(letters) for letters in itertools.permutations("abcde", 3)]
+    archive = [
+        archive_row(n, propertysubtype=name, description=f"A fine {name} to let", run_date=day(30 * (n >= 300)))
+        for n, name in enumerate(6 * names)
+    ]
+    predictions = subtype_model(spark, input_folder(tmp_path, listing_archive=archive), output).filter("held_out")
+    assert rows_of(predictions, "subtype", "predicted_subtype") == [(name, name) for name in names]
+
+    reloaded = TokenVotes.load(spark, f"{output}/subtype_model/model")
+    rows = spark.createDataFrame([(1, ["fine", "edc"]), (2, ["unseen"])], "row_id BIGINT, tokens ARRAY<STRING>")
+    assert rows_of(reloaded.classify(rows, "guess"), "row_id", "guess") == [(1, "edc"), (2, "abc")]
+
+
+def test_a_classifier_tells_whether_it_converged(spark):
+    examples = with_features(spark.range(200).selectExpr("id % 7 < id % 3 AS target", "id"), tags(a="id % 7", b="id % 3"))
+    assert [TokenModel.fit_chances(examples, 1, max_passes).converged for max_passes in (2, 100)] == [False, True]
+
+
 @pytest.mark.parametrize(
     ("job", "field", "other_value"),
     [(subtype_model, "subtype", {"propertysubtype": "Castle"}), (bedrooms_model, "bedrooms", {"bedrooms": 9})],
@@ -164,20 +197,32 @@ def test_few_distinct_districts_each_get_a_segment(spark, tmp_path):
     assert rows_of(segments, "district", "segment") == [("AB0", 0), ("AB1", 1), ("AB2", 0)]
 
 
-def test_planted_themes_are_recovered(spark):
+def test_planted_themes_are_recovered_however_rare_their_terms(spark):
     planted = [
         {"garden", "lawn", "patio", "shed"},
         {"garage", "parking", "driveway", "carport"},
         {"tram", "bus", "metro", "ferry"},
     ]
     rng = random.Random(8)
-    # Made-up descriptions with one sentence on each of two themes.
-    texts = [
-        (" ".join(f"The {' and '.join(rng.sample(sorted(theme), 3))}." for theme in rng.sample(planted, 2)),)
-        for _ in range(300)
-    ]
-    themes = discover_themes(frame(spark, [*texts, (None,), ("",)], "text STRING"), n_themes=3)
-    assert sorted(sorted(name.split(", ")) for name in themes.names) == sorted(map(sorted, planted))
+    fillers = ["".join(letters) for letters in itertools.product("jqvwxzk", repeat=3)]
+
+    def sentence(theme):
+        return f"The {' and '.join(rng.sample(sorted(theme), 3))} {' '.join(rng.sample(fillers, 12))}."
+
+    # Made-up descriptions with one sentence on each of two themes. All 343 fillers are commoner than the last theme.
+    texts = [" ".join(map(sentence, rng.sample(planted, 2))) for _ in range(1500)]
+    rare = {"mooring", "jetty", "boathouse"}
+    texts += [*(sentence(rare) for _ in range(15)), None, ""]
+    themes = discover_themes(frame(spark, [(text,) for text in texts], "text STRING"))
+    found = {(term, frozenset(theme.split(", "))) for term, theme in rows_of(themes)}
+    assert found == {(term, frozenset(theme)) for theme in (*planted, rare) for term in theme}
+
+
+def test_a_group_that_mentions_no_theme_still_has_a_row(spark, tmp_path):
+    archive = [archive_row(n, description="Double glazing.") for n in range(10)]
+    archive += [archive_row(10, displayaddress="AB2"), archive_row(11, displayaddress=None, description="Odd.")]
+    mix = description_themes(spark, input_folder(tmp_path, listing_archive=archive))
+    assert rows_of(mix, "district", "theme", "n_mentions") == [(None, None, 0), ("AB1", "double, glazing", 20), ("AB2", None, 0)]
 
 
 def test_theme_shares_add_up_in_every_group(spark, small_tables):
