@@ -22,13 +22,16 @@ _LIKE_HOMES = ("deal", "bedrooms")
 _MATCHED_ON = ("listing_source", "amount", *_LIKE_HOMES, *geo.AXES)
 _LOG_TOLERANCE = math.log(AMOUNT_PARTS / (AMOUNT_PARTS - 1))
 _CELL_RADII = 8
+_LISTINGS_PER_BLOCK = 500
 
 
 def _matchable(points: DataFrame) -> DataFrame:
     return points.select("row_id", *_MATCHED_ON).dropna()
 
 
-def _matching_pairs(points: DataFrame, others: DataFrame, portal_order: str = "!=") -> DataFrame:
+def _matching_pairs(
+    points: DataFrame, others: DataFrame, portal_order: str = "!=", per_block: int | None = None
+) -> DataFrame:
     """Matches whose portals compare by ``portal_order``: '!=' finds each from both ends, '<' from one.
 
     Portal and price band are part of the join key, so unlike listings on one spot are never compared.
@@ -42,7 +45,7 @@ def _matching_pairs(points: DataFrame, others: DataFrame, portal_order: str = "!
         .selectExpr("*", f"explode({bands}) AS band")
     )
     sought = with_columns(others, portal="listing_source", band=f"floor(ln(amount) / {width})")
-    pairs = pairs_within(seeking, sought, SAME_HOME_RADIUS_M, [*_LIKE_HOMES, "portal", "band"], _CELL_RADII)
+    pairs = pairs_within(seeking, sought, SAME_HOME_RADIUS_M, [*_LIKE_HOMES, "portal", "band"], _CELL_RADII, per_block)
     return pairs.filter(f"{AMOUNT_PARTS} * abs(amount - other_amount) <= greatest(amount, other_amount)")
 
 
@@ -58,10 +61,10 @@ _MATCH_RULE = LinkRule(
 )
 
 
-def portal_matches(points: DataFrame) -> DataFrame:
+def portal_matches(points: DataFrame, per_block: int | None = _LISTINGS_PER_BLOCK) -> DataFrame:
     """All pairs of like listings on different portals, close in position and amount."""
     matchable = _matchable(points)
-    return _matching_pairs(matchable, matchable, "<").selectExpr(
+    return _matching_pairs(matchable, matchable, "<", per_block).selectExpr(
         "least(row_id, other_row_id) AS left_row_id",
         "greatest(row_id, other_row_id) AS right_row_id",
         f"{geo.distance_m()} AS distance_m",
@@ -74,7 +77,7 @@ def match_links(points: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     matchable = with_columns(_matchable(points), step=f"floor(ln(amount) / {0.999 * _LOG_TOLERANCE})")
     alike = [*_LIKE_HOMES, "step"]
     if not is_crowded(matchable, alike, SAME_HOME_RADIUS_M, crowd_size):
-        return portal_matches(points).drop("distance_m")
+        return portal_matches(points, per_block=None).drop("distance_m")
 
     # Twins have the same matches, so one stands for all. They are one home only if it has a match.
     originals = matchable.groupBy(*_MATCHED_ON, "step").agg(*named(row_id="min(row_id)"))

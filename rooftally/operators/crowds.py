@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from rooftally.functions import geo
 from rooftally.functions.sql import listed, named, record, with_columns
@@ -18,12 +18,16 @@ from rooftally.operators.components import with_component
 from rooftally.operators.joins import look_up
 from rooftally.operators.pick import first_per_key
 from rooftally.operators.proximity import pairs_within
-from rooftally.sources.scratch import checkpoint
+from rooftally.sources.scratch import checkpoint, stage
 
 CROWD_SIZE = 100
 
 # This many members of each crowd look for links. ``_missed_links`` finds any that they overlook.
 SCOUTS_PER_CROWD = 8
+# Two parts of crowds are compared point by point once that takes no more than this many tests. Until then
+# each is cut into this many slices along every axis.
+DIRECT_TESTS = 10_000
+SLICES = 4
 
 
 @dataclass(frozen=True)
@@ -87,31 +91,70 @@ def spanning_links(marked: DataFrame, rule: LinkRule) -> DataFrame:
 
 
 def _missed_links(members: DataFrame, found: DataFrame, rule: LinkRule) -> DataFrame:
-    """Links between crowds that ``found`` leaves unconnected, tested on the members that face each other."""
-    own_values = f"struct({listed([*geo.AXES, *rule.compared])})"
-    as_boxes = members.select("crowd", *named(box=record(low=own_values, high=own_values)))
-    facing = look_up(as_boxes, _doubtful_crowds(members, found, rule), ["crowd"]).filter(_boxes_may_link(rule))
-    facing = facing.select("crowd", "other_crowd", "box").distinct()
+    """Links between crowds that ``found`` leaves unconnected.
 
-    opposite = facing.toDF("its_crowd", "its_other_crowd", "other_box")
-    across = "crowd = its_other_crowd AND other_crowd = its_crowd AND crowd < other_crowd"
-    linked = facing.join(opposite, F.expr(f"{across} AND {_boxes_may_link(rule)}"), "left_semi")
-    return linked.select("crowd", "other_crowd").distinct()
+    Crowds whose bounding boxes allow a link are cut into ever smaller *parts*. Two parts are settled when their
+    boxes rule a link out, when a sample point of each shows one, or when they are small enough to compare.
+    """
+    pairs = _doubtful_crowds(members, found, rule)
+    links = pairs.select("crowd", "other_crowd").limit(0)
+    points = members.selectExpr("string(crowd) AS part", f"struct({listed([*geo.AXES, *rule.compared])}) AS point")
+    while not pairs.isEmpty():
+        in_doubt = pairs.selectExpr("explode(array(part, other_part)) AS part")
+        points = stage(_cut(look_up(points, in_doubt, ["part"], "left_semi").distinct(), rule))
+        figures = named(box=_box(rule, "point."), n_points="count(*)", point="min(point)")
+        parts = stage(points.groupBy("whole", "part").agg(*figures))
+
+        wholes = pairs.selectExpr("crowd", "other_crowd", "part AS whole", "other_part AS other_whole")
+        facing = wholes.join(parts, "whole").join(_as_other(parts), "other_whole").filter(_boxes_may_link(rule))
+        facing = stage(with_columns(facing, is_small=f"double(n_points) * other_n_points <= {DIRECT_TESTS}"))
+        small = facing.filter("is_small").select(pairs.columns)
+        compared = small.join(points, "part").join(_as_other(points), "other_part")
+        links = stage(links.union(_linked_crowds(facing, rule)).union(_linked_crowds(compared, rule)).distinct())
+        pairs = facing.filter("NOT is_small").select(pairs.columns).join(links, ["crowd", "other_crowd"], "left_anti")
+    return links
 
 
 def _doubtful_crowds(members: DataFrame, found: DataFrame, rule: LinkRule) -> DataFrame:
-    """``crowd``, ``other_crowd`` and ``other_box`` for unconnected crowds whose bounding boxes allow a link."""
-    bounds = {
-        end: record(**{name: f"{extreme}({name})" for name in (*geo.AXES, *rule.compared)})
-        for end, extreme in (("low", "min"), ("high", "max"))
-    }
-    crowds = members.groupBy("crowd", *rule.keys).agg(*named(box=record(**bounds)))
+    """The pairs of unconnected crowds whose bounding boxes allow a link, each crowd still in one ``part``."""
+    crowds = members.groupBy("crowd", *rule.keys).agg(*named(box=_box(rule)))
     corners = with_columns(crowds, **{axis: f"box.low.{axis}" for axis in geo.AXES})
     corners = checkpoint(with_component(corners, "crowd", found, "cluster"))
     # Each member is within one radius of its box's corner.
     close = pairs_within(corners, corners, 3 * rule.radius_m + 1, rule.keys)
-    doubtful = close.filter(f"cluster != other_cluster AND {_boxes_may_link(rule)}")
-    return checkpoint(doubtful.select("crowd", "other_crowd", "other_box"))
+    doubtful = close.filter(f"cluster < other_cluster AND {_boxes_may_link(rule)}")
+    return stage(doubtful.selectExpr("crowd", "other_crowd", "string(crowd) AS part", "string(other_crowd) AS other_part"))
+
+
+def _cut(points: DataFrame, rule: LinkRule) -> DataFrame:
+    """Slice each part's bounding box. The points get the ``part`` they are now in, and the old one as ``whole``."""
+
+    def slice_no(field: StructField) -> str:
+        value, low, high = (f"{holder}.{field.name}" for holder in ("point", "box.low", "box.high"))
+        if not isinstance(field.dataType, NumericType):
+            return f"int({value} > {low})"
+        return f"least(floor({SLICES} * try_divide({value} - {low}, {high} - {low})), {SLICES - 1})"
+
+    boxed = look_up(points, points.groupBy("part").agg(*named(box=_box(rule, "point."))), ["part"])
+    slices = listed(map(slice_no, points.schema["point"].dataType))
+    return boxed.selectExpr("part AS whole", f"concat(part, '/', {slices}) AS part", "point")
+
+
+def _box(rule: LinkRule, prefix: str = "") -> str:
+    """The aggregate that gives the bounding box of some points."""
+    names = (*geo.AXES, *rule.compared)
+    low, high = (record(**{name: f"{extreme}({prefix}{name})" for name in names}) for extreme in ("min", "max"))
+    return record(low=low, high=high)
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{column}" for column in rows.columns))
+
+
+def _linked_crowds(pairs: DataFrame, rule: LinkRule) -> DataFrame:
+    """``crowd`` and ``other_crowd`` wherever ``point`` is linked to ``other_point``."""
+    boxes = {f"{side}box": record(low=f"{side}point", high=f"{side}point") for side in ("", "other_")}
+    return with_columns(pairs, **boxes).filter(_boxes_may_link(rule)).select("crowd", "other_crowd")
 
 
 def _boxes_may_link(rule: LinkRule) -> str:

@@ -16,24 +16,34 @@ _CELL_RADII = 2.5
 
 
 def nearest_neighbours(
-    points: DataFrame, keys: Sequence[str], k: int, radius_m: int, crowd_size: int = CROWD_SIZE
+    points: DataFrame,
+    keys: Sequence[str],
+    k: int,
+    radius_m: int,
+    crowd_size: int = CROWD_SIZE,
+    seeks: str = "true",
+    sought: str = "true",
 ) -> DataFrame:
     """Each point with its ``k`` nearest others that have the same ``keys`` and are within ``radius_m``.
 
     The result has the form of ``pairs_within``, plus ``distance_m`` and ``neighbour_rank`` from 1. Of points
-    equally far in whole metres, the one with the smaller ``row_id`` is nearer.
+    equally far in whole metres, the one with the smaller ``row_id`` is nearer. The conditions ``seeks`` and
+    ``sought`` tell which points look for neighbours and which may be one.
     """
     points = checkpoint(points)
     if is_crowded(points, keys, radius_m, crowd_size):
-        candidates = _candidates_among_crowds(mark_crowds(points, keys, radius_m, crowd_size), keys, k, radius_m)
+        marked = mark_crowds(points, keys, radius_m, crowd_size)
+        candidates = _candidates_among_crowds(marked.filter(seeks), marked.filter(sought), keys, k, radius_m)
     else:
-        candidates = pairs_within(spread(points), points, radius_m, keys, _CELL_RADII)
+        candidates = pairs_within(spread(points).filter(seeks), points.filter(sought), radius_m, keys, _CELL_RADII)
     measured = with_columns(candidates.filter("row_id != other_row_id"), distance_m=geo.distance_m())
     rank = "row_number() OVER (PARTITION BY row_id ORDER BY distance_m, other_row_id)"
     return with_columns(measured, neighbour_rank=rank).filter(f"neighbour_rank <= {k}")
 
 
-def _candidates_among_crowds(marked: DataFrame, keys: Sequence[str], k: int, radius_m: int) -> DataFrame:
+def _candidates_among_crowds(
+    seekers: DataFrame, sought: DataFrame, keys: Sequence[str], k: int, radius_m: int
+) -> DataFrame:
     """Pairs that include everyone's nearest neighbours but few others.
 
     Of the points on one spot only the first k + 1 can be anyone's neighbours. And a point that shares a small
@@ -42,16 +52,19 @@ def _candidates_among_crowds(marked: DataFrame, keys: Sequence[str], k: int, rad
     spot = [*keys, *geo.AXES]
     # Spark applies a rank limit in each task before it shuffles, so a packed spot never meets in full.
     place = f"row_number() OVER (PARTITION BY {listed(spot)} ORDER BY row_id)"
-    eligible = checkpoint(with_columns(marked, _place=place).filter(f"_place <= {k + 1}").drop("_place"))
+    eligible = checkpoint(with_columns(sought, _place=place).filter(f"_place <= {k + 1}").drop("_place"))
 
     halvings = [radius_m >> steps for steps in range(1, radius_m.bit_length())] or [radius_m]
     at_each_radius = f"explode(array({listed(map(str, halvings))})) AS radius"
-    in_crowds = eligible.filter("crowd IS NOT NULL")
+    in_crowds = seekers.filter("crowd IS NOT NULL").select(*spot).distinct()
     cell = [*keys, "radius", "_cell"]
-    located = with_columns(in_crowds.selectExpr(*spot, at_each_radius), _cell=geo.tight_cell("radius"))
-    full_cells = located.groupBy(*cell).count().filter(f"count > {k}")
-    radii = look_up(located, full_cells, cell).groupBy(*spot).agg(*named(radius="min(radius)"))
-    searchers = look_up(marked, checkpoint(radii), spot, "left")
+
+    def located(points: DataFrame) -> DataFrame:
+        return with_columns(points.selectExpr(*spot, at_each_radius), _cell=geo.tight_cell("radius"))
+
+    full_cells = located(eligible.filter("crowd IS NOT NULL")).groupBy(*cell).count().filter(f"count > {k}")
+    radii = look_up(located(in_crowds), full_cells, cell).groupBy(*spot).agg(*named(radius="min(radius)"))
+    searchers = look_up(seekers, checkpoint(radii), spot, "left")
 
     surroundings = _around(eligible, in_crowds, keys, radius_m).selectExpr("*", at_each_radius)
     close = pairs_within(searchers.filter("radius IS NOT NULL"), surroundings, "radius", [*keys, "radius"], _CELL_RADII)

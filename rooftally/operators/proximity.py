@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions import geo
 from rooftally.functions.sql import listed, with_columns
+from rooftally.sources.scratch import stage
 
 
 def as_points(rows: DataFrame) -> DataFrame:
@@ -15,7 +16,12 @@ def as_points(rows: DataFrame) -> DataFrame:
 
 
 def pairs_within(
-    points: DataFrame, others: DataFrame, radius_m: int | str, keys: Sequence[str] = (), cell_radii: float = 4
+    points: DataFrame,
+    others: DataFrame,
+    radius_m: int | str,
+    keys: Sequence[str] = (),
+    cell_radii: float = 4,
+    per_block: int | None = None,
 ) -> DataFrame:
     """Each point with each of the ``others`` that has the same ``keys`` and is at most ``radius_m`` away.
 
@@ -24,6 +30,7 @@ def pairs_within(
 
     This is an equi-join on grid cells ``cell_radii`` radii wide: ``others`` stay in their own cell, and each
     point visits the cells that its circle touches. Wider cells mean fewer visits but more pairs to test.
+    With ``per_block``, a cell that holds more ``others`` than that is split into blocks for different tasks.
     """
     reach = geo.chord_limit(radius_m)
 
@@ -39,5 +46,25 @@ def pairs_within(
         *(f"{column} AS other_{column}" for column in others.columns),
         f"xxhash64({listed([*keys, *map(cell, geo.AXES)])}) AS _home",
     )
+    if per_block:
+        visits, residents = _in_blocks(visits, residents, per_block)
     is_near = f"_visited = _home AND {geo.squared_chord()} < {reach} * {reach}"
     return visits.join(residents, F.expr(is_near)).drop("_visited", "_home")
+
+
+def _in_blocks(visits: DataFrame, residents: DataFrame, per_block: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the residents of each crowded cell out to blocks, and send its visitors to every one of them."""
+    sizes = residents.groupBy("_home").count().filter(f"count > {per_block}")
+    if sizes.isEmpty():
+        return visits, residents
+    crowded = stage(sizes.selectExpr("_home AS _cell", f"ceil(count / {per_block}) AS _n_blocks"))
+    # Adaptive execution goes by the bytes that enter a join, and would merge these few rows into one task.
+    n_tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(rows: DataFrame, cell: str, blocks: str) -> DataFrame:
+        sized = rows.join(crowded, F.expr(f"{cell} = _cell"), "left").fillna(1, ["_n_blocks"])
+        dealt = with_columns(sized.selectExpr(*rows.columns, f"{blocks} AS _block"), **{cell: f"xxhash64({cell}, _block)"})
+        return dealt.drop("_block").repartition(n_tasks, cell)
+
+    own_block = f"pmod(xxhash64({listed(residents.columns)}), _n_blocks)"
+    return deal(visits, "_visited", "explode(sequence(0, _n_blocks - 1))"), deal(residents, "_home", own_block)

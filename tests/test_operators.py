@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rooftally.operators.components import connected_components
+from rooftally.operators.numbering import with_row_number
 from rooftally.operators.overlap import shared_items
 from rooftally.operators.partitions import spread
 from rooftally.operators.pick import first_per_key, last_per_key
@@ -103,3 +104,11 @@ def test_shared_items_with_widespread_and_twin_items(spark):
     expected = Counter(pair for sets in sets_of.values() for pair in combinations(sets, 2))
     found = shared_items(frame(spark, members, "s INT, i INT"), "s", "i", sets_per_block=4)
     assert rows_of(found) == sorted((*pair, count) for pair, count in expected.items())
+
+
+def test_a_huge_group_of_ties_is_numbered_without_gaps_across_ranges(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(9000).selectExpr("IF(id < 8000, NULL, id % 2) AS key", "IF(id < 7000, 0, -id) AS value")
+    numbered = with_row_number(rows, ["key"], ["value"], "place")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value) - 1")
+    assert rows_of(numbered) == rows_of(expected)

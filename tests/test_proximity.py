@@ -3,12 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rooftally.history.current import HARMONISED_FIELDS, harmonised
 from rooftally.homes.clusters import home_master, portal_overlap
 from rooftally.homes.matching import match_links, portal_matches
 from rooftally.homes.relisting import relistings
+from rooftally.market.districts import infer_districts
 from rooftally.market.maps import find_hotspots
+from rooftally.operators.components import connected_components
 from rooftally.operators.crowds import is_crowded
 from rooftally.operators.nearest import nearest_neighbours
 from rooftally.operators.proximity import as_points, pairs_within
@@ -72,8 +75,23 @@ def test_pairs_are_found_exactly_once(town, points):
     assert rows_of(pairs_within(points, points, 30), "row_id", "other_row_id") == expected
 
 
-def test_matches(town, points):
-    assert rows_of(portal_matches(points)) == brute_force.matches(town)
+@pytest.mark.parametrize("per_block", [3, 10**6])
+def test_matches(town, points, per_block):
+    assert rows_of(portal_matches(points, per_block)) == brute_force.matches(town)
+
+
+def test_the_matches_of_a_crowded_spot_are_shared_among_tasks(spark):
+    rows = [archive_row(row_id, listing_source="ab"[row_id % 2], **position(0, 0)) for row_id in range(2000)]
+    matches = portal_matches(points_of(spark, rows), per_block=25)
+    per_task = [count for (count,) in rows_of(matches.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 1000 * 1000 and max(per_task) < sum(per_task) / 3
+
+
+def test_districts_are_inferred_alike_among_crowds(spark, town):
+    rows = [row | {"displayaddress": [None, "AB1", "AB2", "AB3"][row["row_id"] % 4]} for row in town]
+    listings = checkpoint(harmonised(frame(spark, rows, SCHEMAS["listing_archive"]), *HARMONISED_FIELDS))
+    among_crowds, in_pairs = (rows_of(infer_districts(listings, crowd_size)) for crowd_size in CROWD_SIZES)
+    assert among_crowds == in_pairs
 
 
 @pytest.mark.parametrize("crowd_size", CROWD_SIZES)
@@ -124,6 +142,32 @@ def test_two_crowds_join_through_a_single_close_pair(spark):
     assert rows_of(found.select("point_kind", "hotspot_id").distinct()) == [("core", 0)]
 
 
+def strips(size, shift):
+    """Two diagonal strips of listings, whose bounding boxes are much closer than any two of their members."""
+    rng = random.Random(4)
+    places = [(rng.uniform(0, 20), side) for side in (0, 1) for _ in range(size)]
+    return [
+        archive_row(n, listing_source="abc"[n % 3], **position(along + shift * side, along - shift * side))
+        for n, (along, side) in enumerate(places)
+    ]
+
+
+def test_two_dense_strips_just_out_of_reach_stay_two_hotspots(spark):
+    found = find_hotspots(points_of(spark, strips(30_000, 71.5)))
+    assert rows_of(found.groupBy("hotspot_id").count()) == [(0, 30_000), (30_000, 30_000)]
+
+
+@pytest.mark.parametrize("is_bridged", [False, True])
+def test_two_dense_strips_are_one_home_only_if_a_pair_is_in_reach(spark, is_bridged):
+    rows = strips(5000, 36.1)
+    if is_bridged:
+        # Each is out of reach of the other strip, but they reach each other.
+        rows[4999] |= position(10.25, 9.75)
+        rows[9999] |= position(45.85, -25.85)
+    homes = connected_components(match_links(points_of(spark, rows))).groupBy("component").count()
+    assert rows_of(homes) == ([(0, 10_000)] if is_bridged else [(0, 5000), (5000, 5000)])
+
+
 def test_a_home_is_followed_through_matches_and_relistings(spark, tmp_path, output):
     archive = [
         archive_row(1, run_date=day(0), price=320_000.0, **position(0, 0)),
