@@ -3,16 +3,20 @@
 VARIANT keeps what validation needs and a typed struct loses: an absent key differs from a null, and the
 text "5" from the number 5. But unpacking an object into a struct at once is much cheaper than looking up its
 members one by one. So the rules here work on the unpacked value and turn to the VARIANT only when in doubt.
-Readers return null for an unfit value.
+
+Readers return null for an unfit value. Numbers and text may stand for each other, but neither for a boolean, nor
+a boolean for them.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from rooftally.functions.sql import let, literal
+from rooftally.functions.sql import case, let, literal
 from rooftally.functions.text import matches
 
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DIGITS = r"\A[0-9]++\z"
+_PLAIN_DECIMAL = "0." + 30 * "#"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
@@ -83,8 +87,8 @@ def is_text(value: Value) -> str:
 
 
 def is_number(value: Value) -> str:
-    """Whether the value is a number or a number written as text."""
-    return matches(value.unpacked, _NUMBER)
+    """Whether the value is a finite number, or one written as text."""
+    return f"({matches(value.unpacked, _NUMBER)} AND abs(try_cast({value.unpacked} AS DOUBLE)) < double('Infinity'))"
 
 
 def is_true(value: Value) -> str:
@@ -93,9 +97,15 @@ def is_true(value: Value) -> str:
 
 
 def text(value: Value) -> str:
-    """A scalar as text; null for objects and lists."""
-    looks_nested = f"ascii({value.unpacked}) IN ({ord('{')}, {ord('[')})"
-    return f"IF({looks_nested} AND NOT {is_text(value)}, NULL, {value.unpacked})"
+    """A string or a number as text."""
+    doubtful = f"(ascii({value.unpacked}) IN ({ord('{')}, {ord('[')}) OR {value.unpacked} IN ('true', 'false'))"
+    return f"IF({doubtful} AND NOT {is_text(value)}, NULL, {value.unpacked})"
+
+
+def identifier(value: Value) -> str:
+    """``text``, with a number always in plain decimals."""
+    is_fraction = f"{matches(value.unpacked, '[.EI]')} AND NOT {is_text(value)}"
+    return f"IF({is_fraction}, format_number({number(value)}, '{_PLAIN_DECIMAL}'), {text(value)})"
 
 
 def strict_text(value: Value) -> str:
@@ -104,7 +114,7 @@ def strict_text(value: Value) -> str:
 
 
 def number(value: Value) -> str:
-    """A number, also one written as text, as a double. Never NaN."""
+    """A number, also one written as text, as a double. Never NaN or infinite."""
     return f"IF({is_number(value)}, CAST({value.unpacked} AS DOUBLE), NULL)"
 
 
@@ -113,6 +123,12 @@ def whole_number(value: Value) -> str:
     return f"try_cast({value.unpacked} AS INT)"
 
 
+def tally(value: Value) -> str:
+    """A whole number as an int. Written as text it must be bare ASCII digits."""
+    return f"IF({matches(value.unpacked, _DIGITS)} OR NOT {is_text(value)}, {whole_number(value)}, NULL)"
+
+
 def flag(value: Value) -> str:
-    """true or false, also written as text, as a boolean."""
-    return f"CASE {value.unpacked} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    """JSON true or false as a boolean."""
+    is_flag = f"{value.unpacked} IN ('true', 'false') AND NOT {is_text(value)}"
+    return case([(is_flag, f"{value.unpacked} = 'true'")])

@@ -1,7 +1,16 @@
 """Portal a's entries: typed JSON on its search pages."""
 
 from rooftally.functions.dates import is_valid_date, published_at
-from rooftally.functions.json_values import flag, is_absent, is_number, is_unpacked, number, text, whole_number
+from rooftally.functions.json_values import (
+    flag,
+    identifier,
+    is_absent,
+    is_number,
+    is_unpacked,
+    number,
+    text,
+    whole_number,
+)
 from rooftally.functions.urls import on_site
 from rooftally.portals.entries import Check, EntryFormat, field
 from rooftally.portals.pages import A_SEARCH
@@ -43,7 +52,7 @@ FORMAT = EntryFormat(
     ),
     # The JSON key behind each listing column.
     columns={
-        "property_id": text(field("id")),
+        "property_id": identifier(field("id")),
         "transactionType": text(field("transactionType")),
         "bedrooms": whole_number(field("bedrooms")),
         "bathrooms": whole_number(field("bathrooms")),

@@ -2,22 +2,23 @@
 
 from rooftally.functions import prices
 from rooftally.functions.dates import is_valid_date, published_at
-from rooftally.functions.json_values import is_text, number, text
+from rooftally.functions.json_values import Value, at, identifier, is_text, number, tally, text
 from rooftally.functions.urls import on_site
 from rooftally.portals.entries import Check, EntryFormat, field
 from rooftally.portals.pages import B_SEARCH
 
 DATE_TEXT = field("publishedOn").unpacked
 IS_RENT = "search_type != 'sale'"
+_FEATURES = Value(field("features").unpacked, at("entry", ".features", "ARRAY<STRUCT<iconId: STRING, content: VARIANT>>"))
 
 
-def _first_feature(icon: str) -> str:
-    return f"get(filter({field('features').unpacked}, feature -> feature.iconId = '{icon}'), 0)"
+def _first_feature(icon: str, member: str = "") -> Value:
+    return Value(*(f"get(filter({features}, feature -> feature.iconId = '{icon}'), 0){member}" for features in _FEATURES))
 
 
 def _rooms(icon: str, partner_icon: str) -> str:
     """The number on the first feature with this icon, provided there is also one with the partner icon."""
-    return f"IF(isnotnull({_first_feature(partner_icon)}), try_cast({_first_feature(icon)}.content AS INT), NULL)"
+    return f"IF(isnotnull({_first_feature(partner_icon).unpacked}), {tally(_first_feature(icon, '.content'))}, NULL)"
 
 
 FORMAT = EntryFormat(
@@ -42,7 +43,7 @@ FORMAT = EntryFormat(
     checks=(Check("BadValue", "publishedOn", f"NOT {is_valid_date(DATE_TEXT)}"),),
     # The JSON key behind each listing column.
     columns={
-        "property_id": text(field("listingId")),
+        "property_id": identifier(field("listingId")),
         "transactionType": f"IF({IS_RENT}, 'rent', 'buy')",
         "bedrooms": _rooms("bed", "bath"),
         "bathrooms": _rooms("bath", "bed"),

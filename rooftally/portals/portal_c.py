@@ -3,7 +3,18 @@
 from rooftally.functions import prices
 from rooftally.functions.dates import DAY, floor_time
 from rooftally.functions.html import description_line
-from rooftally.functions.json_values import Value, at, flag, is_text, is_true, number, strict_text, text, whole_number
+from rooftally.functions.json_values import (
+    Value,
+    at,
+    flag,
+    identifier,
+    is_text,
+    is_true,
+    number,
+    strict_text,
+    text,
+    whole_number,
+)
 from rooftally.functions.urls import on_site
 from rooftally.portals.entries import Check, EntryFormat, field
 from rooftally.portals.pages import C_DETAIL
@@ -54,7 +65,7 @@ FORMAT = EntryFormat(
     ),
     # The JSON key behind each listing column.
     columns={
-        "property_id": text(field("id")),
+        "property_id": identifier(field("id")),
         "transactionType": f"IF({IS_RENT}, 'rent', 'buy')",
         "bedrooms": whole_number(field("bedrooms")),
         "bathrooms": whole_number(field("bathrooms")),

@@ -38,6 +38,7 @@ FAULTS = {
         ({"price.amount": "POA", "customer": None}, ("NullValue", "customer")),
         ({"price.amount": "POA"}, ("BadValue", "price.amount")),
         ({"price.amount": "NaN"}, ("BadValue", "price.amount")),
+        ({"price.amount": "1e999"}, ("BadValue", "price.amount")),
         ({"price.amount": True}, ("BadValue", "price.amount")),
         ({"location": '{"latitude": 1, "longitude": 2}'}, ("BadValue", "location")),
         ({"price": []}, ("BadValue", "price")),
@@ -108,6 +109,27 @@ def test_unfit_values_become_null(spark, tmp_path):
     ]
 
 
+def test_booleans_stand_for_nothing_else_and_numbers_are_finite(spark, tmp_path):
+    variants = [
+        {"displaySize": False, "commercial": "true", "location.latitude": "1e999"},
+        {"displaySize": "false", "commercial": True, "location.latitude": "1e1"},
+    ]
+    columns = ("listing.displaySize", "listing.commercial", "listing.latitude")
+    assert read_variants(spark, tmp_path, "a", variants, *columns) == [(None, None, None), ("false", True, 10)]
+
+
+def test_numeric_ids_are_plain_decimals(spark, tmp_path):
+    ids = {1.5e20: "150000000000000000000", 10**30: "1" + 30 * "0", 7.0: "7", 2.5e-7: "0.00000025", "1.5E20": "1.5E20"}
+    found = read_variants(spark, tmp_path, "a", [{"id": value} for value in ids], "listing.property_id")
+    assert found == [(text,) for text in ids.values()]
+
+
+def test_portal_b_takes_room_counts_as_numbers_or_bare_digits(spark, tmp_path):
+    counts = {"-2": None, "+2": None, " 2 ": None, "2.0": None, "٢": None, "02": 2, 3.0: 3, -1: -1, 2.5: None}
+    variants = [{"features": [{"iconId": "bath"}, {"iconId": "bed", "content": content}]} for content in counts]
+    assert read_variants(spark, tmp_path, "b", variants, "listing.bedrooms") == [(count,) for count in counts.values()]
+
+
 def test_portal_b_gives_both_room_counts_or_neither(spark, tmp_path):
     def features(*icons):
         return {"features": [{"iconId": icon, "content": content} for icon, content in icons]}
