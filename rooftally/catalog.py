@@ -7,6 +7,7 @@ from rooftally.homes.clusters import home_clusters, home_master, portal_overlap
 from rooftally.homes.matching import cross_portal_matches
 from rooftally.homes.relisting import relisted_homes
 from rooftally.jobs.archive import archive_additions
+from rooftally.jobs.backfill import portal_c_backfill
 from rooftally.jobs.daily import daily_run, daily_run_restart
 from rooftally.jobs.ingest import captures_ingest
 from rooftally.jobs.run import (
@@ -21,6 +22,7 @@ from rooftally.jobs.run import (
 )
 from rooftally.jobs.upsert import listings_upsert
 from rooftally.market.agents import agent_market_share, agent_scorecard
+from rooftally.market.districts import inferred_districts
 from rooftally.market.maps import listing_hotspots, map_grid, nearby_comparables
 from rooftally.market.price_index import adjusted_price_index
 from rooftally.market.prices import (
@@ -58,6 +60,7 @@ from rooftally.portals.pages import latest_captures, page_status
 from rooftally.quality.coverage import area_groups, area_yield, search_overlap
 from rooftally.quality.drift import detail_page_changes, field_completeness, payload_key_drift
 from rooftally.quality.fetches import fetch_outages, fetch_retries
+from rooftally.quality.gate import run_quality_gate
 from rooftally.quality.logs import log_errors, log_run_durations
 from rooftally.quality.reconciliation import run_reconciliation
 from rooftally.quality.rejects import (
@@ -68,6 +71,7 @@ from rooftally.quality.rejects import (
 )
 from rooftally.quality.searches import pages_by_search, portal_a_shortfalls, portal_b_total_results
 from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
+from rooftally.streaming.landing import landing_to_listings_stream
 from rooftally.streaming.listings import current_listings_stream, price_alerts_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
 
@@ -83,6 +87,7 @@ JOB_GROUPS = {
         daily_run_restart,
         listings_upsert,
         archive_additions,
+        portal_c_backfill,
         listings_dedup,
         recent_listings_24h,
         rows_by_source,
@@ -116,6 +121,7 @@ JOB_GROUPS = {
         detail_rejects,
         quarantine_by_class,
         run_reconciliation,
+        run_quality_gate,
         pages_by_search,
         portal_a_shortfalls,
         portal_b_total_results,
@@ -157,6 +163,7 @@ JOB_GROUPS = {
         agent_scorecard,
         new_supply_trend,
         nearby_comparables,
+        inferred_districts,
         map_grid,
         amenity_premiums,
         listing_hotspots,
@@ -164,6 +171,7 @@ JOB_GROUPS = {
     ),
     "streaming": (
         listings_stream,
+        landing_to_listings_stream,
         capture_dedup_stream,
         fetch_health_stream,
         link_detail_stream,

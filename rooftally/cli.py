@@ -10,12 +10,18 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from rooftally.catalog import JOBS
+from rooftally.plans.links import LinkRules
 from rooftally.session import build_session
 from rooftally.sources.sinks import write_table
 from rooftally.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
+_LINK_RULES = {
+    "first_page_only": "follow only the links on each search's first page",
+    "skip_single_entry": "take a search page with one entry for an advert",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with the options that the job takes."""
@@ -32,6 +38,14 @@ def build_parser() -> argparse.ArgumentParser:
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
             command.add_argument("--interval", help="keep running, and look for files this often: '1 minute'")
+        if "link_rules" in parameters:
+            for rule, meaning in _LINK_RULES.items():
+                command.add_argument(
+                    f"--{rule.replace('_', '-')}",
+                    action=argparse.BooleanOptionalAction,
+                    default=getattr(parameters["link_rules"].default, rule),
+                    help=f"on portal c, {meaning} (default: %(default)s)",
+                )
     return parser
 
 
@@ -46,6 +60,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         options["run_dates"] = arguments.run_dates
     if "pace" in parameters:
         options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
+    if "link_rules" in parameters:
+        options["link_rules"] = LinkRules(**{rule: getattr(arguments, rule) for rule in _LINK_RULES})
 
     result = job(spark, arguments.input, **options)
     if arguments.output is None:

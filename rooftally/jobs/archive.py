@@ -1,41 +1,40 @@
 """Turning captured runs into archive rows, from which the history, home and market jobs work."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import named
 from rooftally.jobs.extract import Crawl
 from rooftally.schema import LISTING_COLUMNS
-from rooftally.sources.scratch import output_folder
+from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.sinks import write_table
 from rooftally.sources.tables import read_archive
 
 
 def unarchived_rows(crawl: Crawl, archive: DataFrame) -> DataFrame:
-    """Each portal's listings of the runs that the archive lacks, with its columns and row ids above all of its own.
+    """The listings that the archive lacks, with its columns and row ids above all of its own.
 
+    The archive does not know its rows' captures, so rows are matched by run and content: one that a run shows
+    three times and the archive holds twice is added once. A late capture therefore adds its rows exactly once.
     Ids rise, with gaps, in order of run and fetch, so a listing's latest sighting gets the highest.
     """
-    archived = archive.groupBy("listing_source").agg(*named(runs="collect_set(run_date)", last_id="max(row_id)"))
-    new_captures, last_row_id = crawl.captures, 0
-    for portal, runs, last_id in archived.collect():
-        new_captures = new_captures.filter((new_captures.portal != portal) | ~new_captures.run_date.isin(runs))
-        last_row_id = max(last_row_id, last_id)
+    (last_row_id,) = archive.selectExpr("greatest(max(row_id), 0)").first()
     if last_row_id >= 2**62:
         raise ValueError(f"The archive's row_id {last_row_id} leaves no room for higher ones")
 
-    listings = replace(crawl, captures=new_captures).listings(LISTING_COLUMNS, "fetched_at")
+    content = ["run_date", *(f"{column} AS {column.lower()}" for column in LISTING_COLUMNS)]
+    sighting = "struct(fetched_at, listing_source, capture_id, entry_no) AS sighting"
+    shown = crawl.listings(LISTING_COLUMNS, "fetched_at").selectExpr(*content, "1 AS n", sighting)
+    # There is one run a day, so the runs can always be broadcast.
+    archived = archive.join(crawl.captures.select("run_date").distinct().hint("broadcast"), "run_date", "left_semi")
+    both = shown.unionByName(archived.selectExpr(*content, "-1 AS n"), allowMissingColumns=True)
+    lacking = both.groupBy(archive.drop("row_id").columns).agg(*named(n="sum(n)", sighting="max(sighting)"))
+    copies = stage(lacking.filter("n > 0").selectExpr("* EXCEPT (n)", "explode(sequence(1, n)) AS copy_no"))
     # In a total order, a task that is run again hands out the same ids.
-    in_order = listings.orderBy("run_date", "fetched_at", "listing_source", "capture_id", "entry_no")
-    return in_order.selectExpr(
-        f"monotonically_increasing_id() + 1 + {last_row_id} AS row_id",
-        "run_date",
-        *(f"{column} AS {column.lower()}" for column in LISTING_COLUMNS),
-    )
+    in_order = copies.orderBy("run_date", "sighting", "copy_no").drop("sighting", "copy_no")
+    return in_order.selectExpr(f"monotonically_increasing_id() + 1 + {last_row_id} AS row_id", "*")
 
 
 def archive_additions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the runs that the archive lacks to ``archive_additions``, as files to be added to the archive."""
+    """Write the rows that the archive lacks to ``archive_additions``, as files to be added to the archive."""
     rows = unarchived_rows(Crawl.read(spark, input_dir), read_archive(spark, input_dir))
     return write_table(rows, output_folder(spark, output_dir), "archive_additions")

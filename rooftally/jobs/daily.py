@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import listed, named
 from rooftally.jobs.extract import Crawl
-from rooftally.portals.outcomes import listings_of, quarantine_of
+from rooftally.portals.outcomes import listings_of, quarantine_of, stage_outcomes
 from rooftally.schema import LISTING_TYPES, TRACE_TYPES, ddl
 from rooftally.sources.files import Folder
-from rooftally.sources.scratch import checkpoint, output_folder
+from rooftally.sources.scratch import output_folder
 from rooftally.sources.sinks import write_side_table, write_table
 from rooftally.sources.tables import empty_table, read_captures
 
@@ -48,7 +48,8 @@ def write_dates(spark: SparkSession, input_dir: str, output_dir: str, run_dates:
     crawl = Crawl.read(spark, input_dir)
     pending = sorted(set(run_dates) - set(finished_dates(spark, output_dir)))
     for dates in batched(pending, DATES_PER_SCAN):
-        outcomes = checkpoint(replace(crawl, captures=crawl.captures.filter(_is_one_of(dates))).outcomes())
+        of_dates = replace(crawl, captures=crawl.captures.filter(_is_one_of(dates)))
+        outcomes = stage_outcomes(of_dates.outcomes(), "run_date")
         for run_date in dates:
             of_date = outcomes.filter(_is_one_of([run_date]))
             write_table(listings_of(of_date).drop("run_date"), output_dir, f"listings/run_date={run_date}")

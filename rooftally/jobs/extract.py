@@ -1,23 +1,43 @@
 """From the sheet and the captures to outcomes: the crawl plan applied to the parsed pages."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import with_columns
 from rooftally.operators.pick import first_per_key
 from rooftally.plans.areas import PORTAL_B_TOWN, in_sheet_areas
-from rooftally.plans.links import LinkRules, link_faults, link_pages, shown_links
+from rooftally.plans.links import LinkRules, link_faults, link_pages, select_link_pages, shown_links
 from rooftally.plans.paging import result_count, until_empty, until_error
+from rooftally.portals import portal_c
 from rooftally.portals.outcomes import FORMATS, listings_of, page_outcomes
-from rooftally.portals.pages import fault, latest_pages, read_pages
+from rooftally.portals.pages import C_SEARCH, fault, latest_pages, read_pages
 from rooftally.schema import DETAIL_PAGE_KEY, LISTING_COLUMNS, PORTALS
+from rooftally.sources.scratch import stage
 from rooftally.sources.tables import read_captures, read_sheet
 
 _NO_COUNT = fault("NoResultCount", "'the first page shows no usable result count'")
 _NOT_FETCHED = fault("NotFetched", "'the run has no capture of this link'")
+_PAGING_FACTS = {"result_count": result_count(), "failed": "body IS NULL"}
+
+
+def parse_captures(captures: DataFrame) -> DataFrame:
+    """All that a run needs of any capture, read in one pass. Portal c's search pages have their ``links``."""
+    readers = {entry_format.layout: entry_format.outcome() for entry_format in FORMATS.values()}
+    return read_pages(captures, readers | {C_SEARCH: portal_c.LINK}, {C_SEARCH: "links"}, **_PAGING_FACTS)
+
+
+def resolve_links(links: DataFrame, details: DataFrame) -> DataFrame:
+    """Each of portal c's distinct links with its latest parsed detail page, ``selected`` if there is one."""
+    return with_columns(
+        links.join(latest_pages(details, DETAIL_PAGE_KEY), list(DETAIL_PAGE_KEY), "left"),
+        portal="'c'",
+        page_kind="'detail'",
+        page_fault=f"IF(capture_id IS NULL, {_NOT_FETCHED}, page_fault)",
+        selected="capture_id IS NOT NULL",
+    )
 
 
 @dataclass(frozen=True)
@@ -37,14 +57,17 @@ class Crawl:
     link_rules: LinkRules = LinkRules()
 
     @classmethod
-    def read(cls, spark: SparkSession, input_dir: str, portals: Sequence[str] = PORTALS) -> "Crawl":
+    def read(
+        cls, spark: SparkSession, input_dir: str, portals: Sequence[str] = PORTALS, link_rules: LinkRules = LinkRules()
+    ) -> "Crawl":
         """The crawl in an input folder, opening only the tables that ``portals`` need."""
         sheet = read_sheet(spark, input_dir) if {"a", "c"} & set(portals) else None
-        return cls(sheet, read_captures(spark, input_dir, None if "c" in portals else "search"), portals)
+        return cls(sheet, read_captures(spark, input_dir, None if "c" in portals else "search"), portals, link_rules)
 
     def listings(self, columns: Sequence[str] = LISTING_COLUMNS, *page_columns: str) -> DataFrame:
         """One row per accepted entry, repeats included. Only the listing ``columns`` asked for are parsed."""
-        return listings_of(self._listing_outcomes(columns), *page_columns)
+        parsed = {portal: self.parsed_pages(portal, columns) for portal in self.portals}
+        return listings_of(self._listing_outcomes(parsed), *page_columns)
 
     def distinct_listings(self) -> DataFrame:
         """The listings with one row per run, portal and id: the one fetched last. Rows without id all stay."""
@@ -55,39 +78,49 @@ class Crawl:
         return kept.selectExpr(*listings.drop("fetched_at", "url").columns)
 
     def outcomes(self) -> DataFrame:
-        """All listings, and every fault that cost the run a listing, a page or a link."""
-        outcomes = self._listing_outcomes(LISTING_COLUMNS)
-        if "c" in self.portals:
-            outcomes = outcomes.unionByName(link_faults(self._link_pages), allowMissingColumns=True)
-        return outcomes
+        """All listings, and every fault that cost the run a listing, a page or a link.
+
+        The portals share the files of a page table, so for several of them all pages are parsed and staged now,
+        in one scan.
+        """
+        if len(self.portals) > 1:
+            captures = self.captures.filter(self.captures.portal.isin(list(self.portals)))
+            return self.outcomes_of(stage(parse_captures(captures), "portal", "page_kind"))
+        (portal,) = self.portals
+        searches = link_pages(self.sheet, self.captures, self.link_rules) if portal == "c" else None
+        return self._all_outcomes({portal: self.parsed_pages(portal, LISTING_COLUMNS)}, searches)
+
+    def outcomes_of(self, pages: DataFrame) -> DataFrame:
+        """The ``outcomes`` of what ``parse_captures`` has read."""
+        parsed = {portal: pages.filter(FORMATS[portal].layout.applies).drop("links") for portal in self.portals}
+        links = with_columns(pages.filter(C_SEARCH.applies), entries="links").drop("links")
+        return self._all_outcomes(parsed, select_link_pages(self.sheet, links, self.link_rules) if "c" in parsed else None)
 
     def parsed_pages(self, portal: str, columns: Sequence[str]) -> DataFrame:
         """Every delivered capture that can hold listings of the portal, with its entries validated."""
         entry_format = FORMATS[portal]
-        facts = {"result_count": result_count(), "failed": "body IS NULL"} if portal == "a" else {}
+        facts = _PAGING_FACTS if portal == "a" else {}
         return read_pages(self.captures, {entry_format.layout: entry_format.outcome(columns)}, **facts)
 
-    def planned_pages(self, portal: str, parsed: DataFrame) -> DataFrame:
-        """Of the ``parsed_pages``, one per page of the plan, with ``selected`` if its entries count."""
+    def planned_pages(self, portal: str, parsed: DataFrame, searches: DataFrame | None = None) -> DataFrame:
+        """Of the ``parsed_pages``, one per page of the plan, with ``selected`` if its entries count.
+
+        ``searches`` are portal c's ``link_pages``, for a caller who has them already.
+        """
         if portal == "a":
             pages = until_error(in_sheet_areas(latest_pages(parsed), self.sheet, "a"))
             no_count = f"IF(page_no = 0 AND result_count IS NULL, {_NO_COUNT}, NULL)"
             return with_columns(pages, page_fault=f"coalesce(page_fault, {no_count})")
         if portal == "b":
             return until_empty(latest_pages(parsed), PORTAL_B_TOWN)
-        links = shown_links(self._link_pages).distinct()
-        return with_columns(
-            links.join(latest_pages(parsed, DETAIL_PAGE_KEY), list(DETAIL_PAGE_KEY), "left"),
-            portal="'c'",
-            page_kind="'detail'",
-            page_fault=f"IF(capture_id IS NULL, {_NOT_FETCHED}, page_fault)",
-            selected="capture_id IS NOT NULL",
-        )
-
-    def _listing_outcomes(self, columns: Sequence[str]) -> DataFrame:
-        pages = (self.planned_pages(portal, self.parsed_pages(portal, columns)) for portal in self.portals)
+        if searches is None:
+            searches = link_pages(self.sheet, self.captures, self.link_rules)
+        return resolve_links(shown_links(searches).distinct(), parsed)
+
+    def _listing_outcomes(self, parsed: Mapping[str, DataFrame], searches: DataFrame | None = None) -> DataFrame:
+        pages = (self.planned_pages(portal, parsed[portal], searches) for portal in parsed)
         return reduce(DataFrame.unionByName, (page_outcomes(portal_pages, "selected") for portal_pages in pages))
 
-    @cached_property
-    def _link_pages(self) -> DataFrame:
-        return link_pages(self.sheet, self.captures, self.link_rules)
+    def _all_outcomes(self, parsed: Mapping[str, DataFrame], searches: DataFrame | None) -> DataFrame:
+        outcomes = self._listing_outcomes(parsed, searches)
+        return outcomes if searches is None else outcomes.unionByName(link_faults(searches), allowMissingColumns=True)

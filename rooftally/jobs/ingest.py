@@ -4,14 +4,18 @@ Each line is one capture with the capture columns as keys. The output folder the
 their input folder.
 """
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import case, literal, literals, with_columns
+from rooftally.functions.sql import case, literal, literals, named, with_columns
 from rooftally.plans.paging import PAGE_SIZE
 from rooftally.schema import CAPTURE_TYPES, PORTALS, ddl
 from rooftally.sources.files import Folder
-from rooftally.sources.scratch import checkpoint, output_folder
-from rooftally.sources.tables import CAPTURE_STORE, PAGE_KINDS, empty_table
+from rooftally.sources.scratch import output_folder, stage
+from rooftally.sources.tables import CAPTURE_STORE, PAGE_KINDS, empty_table, file_stream
+from rooftally.streaming.runner import Pace, run_stream
 
 QUARANTINE = "capture_quarantine"
 _QUARANTINE_TYPES = CAPTURE_TYPES | {"line": "STRING", "reject_reason": "STRING"}
@@ -64,13 +68,19 @@ def ingest_lines(lines: DataFrame, store_dir: str) -> None:
     What is already there is skipped, so a load that was stopped or is repeated does no harm.
     """
     identity = "coalesce(concat(capture_id, page_kind), sha2(line, 256)) AS _identity"
-    new = checkpoint(validate_lines(lines).selectExpr("*", identity).dropDuplicates(["_identity"]))
-    if Folder(lines.sparkSession, store_dir).has(CAPTURE_STORE):
-        # Only the runs that the lines belong to need to be looked at.
-        (first_run,) = new.selectExpr("min(run_date)").first()
-        known = read_ingested(lines.sparkSession, store_dir)
-        known = known.filter(known.run_date.isNull() | (known.run_date >= first_run))
-        new = checkpoint(new.join(known.selectExpr(identity), "_identity", "left_anti"))
+    parsed = stage(validate_lines(lines).selectExpr("*", identity, "monotonically_increasing_id() AS _line_no"))
+    # Which lines are new is settled on their keys alone, so that no body is shuffled for it.
+    firsts = parsed.groupBy("_identity").agg(*named(_line_no="min(_line_no)"))
+    n_lines, first_run = parsed.selectExpr("count(*)", "min(run_date)").first()
+    known = read_ingested(lines.sparkSession, store_dir)
+    known = known.filter(known.run_date.isNull() | (known.run_date >= first_run))
+    wanted = stage(firsts.join(known.selectExpr(identity), "_identity", "left_anti").select("_line_no"))
+    # A load is usually nearly all new or nearly all known, and Spark broadcasts the shorter list if it is small.
+    if 2 * wanted.count() <= n_lines:
+        new = parsed.join(wanted, "_line_no", "left_semi")
+    else:
+        unwanted = stage(parsed.select("_line_no").join(wanted, "_line_no", "left_anti"))
+        new = parsed.join(unwanted, "_line_no", "left_anti")
 
     accepted = new.filter("reject_reason IS NULL").selectExpr(*CAPTURE_TYPES)
     accepted.write.mode("append").partitionBy("portal", "page_kind").parquet(f"{store_dir}/{CAPTURE_STORE}")
@@ -78,10 +88,27 @@ def ingest_lines(lines: DataFrame, store_dir: str) -> None:
     rejected.hint("rebalance").write.mode("append").parquet(f"{store_dir}/{QUARANTINE}")
 
 
-def captures_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_landing(
+    spark: SparkSession, landing: str, store_dir: str, pace: Pace = Pace(), after_load: Callable[[], None] | None = None
+) -> None:
+    """Ingest the files of a landing folder that have not been loaded yet. A file must not change once it is there."""
+
+    def load(lines: DataFrame, batch_id: int) -> None:
+        ingest_lines(lines, store_dir)
+        if after_load:
+            after_load()
+
+    lines = file_stream(spark, pace.files_per_batch).option("recursiveFileLookup", True).text(landing)
+    # One store may be fed from several landing folders.
+    run_stream(lines, f"{store_dir}/loads/{hashlib.sha256(landing.encode()).hexdigest()[:16]}", load, pace)
+
+
+def captures_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Load a landing folder into ``captures`` and ``capture_quarantine``, and list every capture in them."""
     store_dir = output_folder(spark, output_dir)
-    ingest_lines(spark.read.option("recursiveFileLookup", True).text(input_dir), store_dir)
+    load_landing(spark, input_dir, store_dir, pace)
     captures = read_ingested(spark, store_dir).filter("capture_id IS NOT NULL")
     return captures.selectExpr(
         "page_kind",

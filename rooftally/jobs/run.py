@@ -1,23 +1,24 @@
 """The run: captured pages in, a listings table and a quarantine out."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.dates import DAY
 from rooftally.functions.sql import named
 from rooftally.jobs.extract import Crawl
-from rooftally.portals.outcomes import listings_of, quarantine_of
-from rooftally.schema import LISTING_COLUMNS, LISTING_TYPES, PORTALS, ddl
-from rooftally.sources.scratch import checkpoint, output_folder
+from rooftally.plans.links import LinkRules
+from rooftally.portals.outcomes import listings_of, quarantine_of, stage_outcomes
+from rooftally.schema import LISTING_COLUMNS, LISTING_TYPES, ddl
+from rooftally.sources.scratch import output_folder, staging_area
 from rooftally.sources.sinks import read_csv, write_csv, write_report, write_side_table, write_table
 
 
-def publish(outcomes: DataFrame, output_dir: str, portals: Sequence[str] = PORTALS) -> DataFrame:
+def publish(crawl: Crawl, output_dir: str) -> DataFrame:
     """Write ``listings``, ``quarantine`` and the counts in ``report.json``; return the stored listings."""
-    outcomes = checkpoint(outcomes)
-    listings = write_table(listings_of(outcomes), output_dir, "listings", "listing_source")
-    quarantine = write_side_table(quarantine_of(outcomes), output_dir, "quarantine")
+    spark, portals = crawl.captures.sparkSession, crawl.portals
+    with staging_area(spark):
+        outcomes = stage_outcomes(crawl.outcomes())
+        listings = write_table(listings_of(outcomes), output_dir, "listings", "listing_source")
+        quarantine = write_side_table(quarantine_of(outcomes), output_dir, "quarantine")
 
     figures = {f"listings_{portal}": f"count_if(listing_source = '{portal}')" for portal in portals}
     if "c" in portals:
@@ -25,37 +26,36 @@ def publish(outcomes: DataFrame, output_dir: str, portals: Sequence[str] = PORTA
         figures["links_c"] = "count_if(listing_source = 'c' OR page_kind = 'detail')"
     stored = listings.select("listing_source").unionByName(quarantine.select("page_kind"), allowMissingColumns=True)
     counts = stored.select(named(**figures, quarantined="count(page_kind)")).first()
-    write_report(outcomes.sparkSession, output_dir, counts.asDict())
+    write_report(spark, output_dir, counts.asDict())
     return listings
 
 
-def listings_unified(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def listings_unified(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, link_rules: LinkRules = LinkRules()
+) -> DataFrame:
     """Run all three portals into one typed listings table.
 
     Writes ``listings`` (by portal), ``quarantine`` and ``report.json``, replacing those of an earlier run.
     Nothing is merged: a listing that was shown twice is there twice.
     """
-    return publish(Crawl.read(spark, input_dir).outcomes(), output_folder(spark, output_dir))
-
-
-def _run_portal(spark: SparkSession, input_dir: str, output_dir: str | None, portal: str) -> DataFrame:
-    outcomes = Crawl.read(spark, input_dir, [portal]).outcomes()
-    return publish(outcomes, f"{output_folder(spark, output_dir)}/portal_{portal}", [portal])
+    return publish(Crawl.read(spark, input_dir, link_rules=link_rules), output_folder(spark, output_dir))
 
 
 def portal_a_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run portal a alone, into ``portal_a``: the sheet's outcodes, paged by result count."""
-    return _run_portal(spark, input_dir, output_dir, "a")
+    return publish(Crawl.read(spark, input_dir, ["a"]), f"{output_folder(spark, output_dir)}/portal_a")
 
 
 def portal_b_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run portal b alone, into ``portal_b``: the town's sales and rents, paged until a page is empty."""
-    return _run_portal(spark, input_dir, output_dir, "b")
+    return publish(Crawl.read(spark, input_dir, ["b"]), f"{output_folder(spark, output_dir)}/portal_b")
 
 
-def portal_c_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def portal_c_listings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, link_rules: LinkRules = LinkRules()
+) -> DataFrame:
     """Run portal c alone, into ``portal_c``: each distinct link resolved to its detail page."""
-    return _run_portal(spark, input_dir, output_dir, "c")
+    return publish(Crawl.read(spark, input_dir, ["c"], link_rules), f"{output_folder(spark, output_dir)}/portal_c")
 
 
 def listings_csv_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

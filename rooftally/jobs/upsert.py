@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.functions.sql import case
 from rooftally.jobs.extract import Crawl
 from rooftally.operators.pick import last_per_key
-from rooftally.schema import LISTING_COLUMNS, LISTING_KEY, LISTING_TYPES, ddl
-from rooftally.sources.scratch import checkpoint, output_folder
-from rooftally.sources.sinks import write_side_table
+from rooftally.schema import LISTING_COLUMNS, LISTING_KEY, LISTING_TYPES, TRACE_COLUMNS, TRACE_TYPES, ddl
+from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.snapshots import SnapshotTable
 from rooftally.sources.tables import read_archive
 
 # merge_no tells which merge brought the row's values; 0 is the archive.
 _TYPES = LISTING_TYPES | {"first_seen": "DATE", "last_seen": "DATE", "archived": "BOOLEAN", "merge_no": "INT"}
+# The archive spells these columns in lower case.
+_LISTING = [f"{column} AS {column}" for column in LISTING_COLUMNS]
 
 
 class KnownListings:
@@ -23,18 +24,25 @@ class KnownListings:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._output_dir = output_dir
+        side_schema = ddl(LISTING_TYPES | TRACE_TYPES)
+        self._without_id = SnapshotTable(spark, f"{output_dir}/listings_without_id", side_schema, "trunc(run_date, 'month')")
         self._table = SnapshotTable(spark, f"{output_dir}/known_listings", ddl(_TYPES), "trunc(first_seen, 'month')")
 
     def start(self, archive: DataFrame) -> None:
         """Write each archived listing's latest row, unless the table was started before."""
         if self._table.version < 0:
+            self._without_id.append(0, archive.filter("property_id IS NULL").selectExpr(*_LISTING, "run_date"))
             self._table.append(0, _combine(self._sightings(archive, 0, "row_id"), "row_id"))
 
     def merge(self, listings: DataFrame) -> None:
         """Insert and update from captured rows, at most one per listing and run. The latest run wins."""
         merge_no = max(self._table.version, 0) + 1
-        incoming = self._sightings(checkpoint(listings), merge_no)
+        listings = stage(listings)
+        without_id = listings.filter("property_id IS NULL").selectExpr(*_LISTING, *TRACE_COLUMNS)
+        # An entry that an earlier merge set aside is not set aside again.
+        unseen = self._without_id.absent(without_id, ("listing_source", "capture_id", "entry_no"))
+        self._without_id.append(max(self._without_id.version, 0) + 1, unseen)
+        incoming = self._sightings(listings, merge_no)
         self._table.merge(merge_no, incoming, self._table.periods_holding(incoming, LISTING_KEY), _combine)
 
     def read(self) -> DataFrame:
@@ -43,11 +51,8 @@ class KnownListings:
         return self._table.read().selectExpr("* EXCEPT (archived, merge_no)", f"{action} AS action")
 
     def _sightings(self, rows: DataFrame, merge_no: int, *columns: str) -> DataFrame:
-        listing = [f"{column} AS {column}" for column in LISTING_COLUMNS]
-        without_id = rows.filter("property_id IS NULL").selectExpr(*listing, "run_date")
-        write_side_table(without_id, self._output_dir, f"listings_without_id/merge_no={merge_no}")
         return rows.filter("property_id IS NOT NULL").selectExpr(
-            *listing,
+            *_LISTING,
             "run_date AS first_seen",
             "run_date AS last_seen",
             f"{merge_no} = 0 AS archived",

@@ -28,11 +28,17 @@ class LinkRules:
     skip_single_entry: bool = True
 
 
+NO_LINK_RULES = LinkRules(first_page_only=False, skip_single_entry=False)
+
+
 def link_pages(sheet: DataFrame, captures: DataFrame, rules: LinkRules = LinkRules()) -> DataFrame:
     """The latest search pages of the sheet's districts, with their links as ``entries`` and ``selected``."""
-    if rules.first_page_only:
-        captures = captures.filter("page_no = 0")
-    pages = in_sheet_areas(latest_pages(read_pages(captures, {C_SEARCH: portal_c.LINK})), sheet, "c")
+    return select_link_pages(sheet, read_pages(captures, {C_SEARCH: portal_c.LINK}), rules)
+
+
+def select_link_pages(sheet: DataFrame, parsed: DataFrame, rules: LinkRules) -> DataFrame:
+    """``link_pages`` from search pages that have been read already."""
+    pages = in_sheet_areas(latest_pages(parsed.filter("page_no = 0" if rules.first_page_only else "true")), sheet, "c")
     return with_columns(pages, selected="n_entries != 1" if rules.skip_single_entry else "true")
 
 
@@ -53,14 +59,16 @@ def link_faults(pages: DataFrame) -> DataFrame:
     )
 
 
-def portal_c_links(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def portal_c_links(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, link_rules: LinkRules = LinkRules()
+) -> DataFrame:
     """Collect each run's distinct detail links.
 
     Writes, in ``portal_c_links``, the ``links`` by run and sorted by url, a ``quarantine`` of the unreadable
     search pages and the entries without a link, and the number of links in ``report.json``.
     """
     output = f"{output_folder(spark, output_dir)}/portal_c_links"
-    pages = checkpoint(link_pages(read_sheet(spark, input_dir), read_captures(spark, input_dir, "search")))
+    pages = checkpoint(link_pages(read_sheet(spark, input_dir), read_captures(spark, input_dir, "search"), link_rules))
     write_side_table(quarantine_of(link_faults(pages)), output, "quarantine")
     links = write_table(shown_links(pages).distinct().orderBy("run_date", "url"), output, "links", "run_date")
     write_report(spark, output, {"links_c": links.count()})
@@ -85,14 +93,17 @@ def portal_c_new_links(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def portal_c_lost_links(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the links that are thrown away by reading first pages only and by skipping one-entry pages."""
-    every_page = LinkRules(first_page_only=False, skip_single_entry=False)
-    pages = link_pages(read_sheet(spark, input_dir), read_captures(spark, input_dir, "search"), every_page)
+def lost_links(sheet: DataFrame, captures: DataFrame, rules: LinkRules = NO_LINK_RULES) -> DataFrame:
+    """The links that ``rules`` follow and the default rules do not, with the ``cause`` of their loss."""
     return (
-        shown_links(pages, "page_no", "n_entries")
+        shown_links(link_pages(sheet, captures, rules), "page_no", "n_entries")
         .groupBy("run_date", "url")
         .agg(*named(followed="any(page_no = 0 AND n_entries != 1)", on_first_page="any(page_no = 0)"))
         .filter("NOT followed")
         .selectExpr("run_date", "url", "IF(on_first_page, 'single_entry', 'later_page') AS cause")
     )
+
+
+def portal_c_lost_links(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the links that are thrown away by reading first pages only and by skipping one-entry pages."""
+    return lost_links(read_sheet(spark, input_dir), read_captures(spark, input_dir, "search"))

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rooftally.functions.sql import with_columns
 from rooftally.portals import portal_a, portal_b, portal_c
 from rooftally.portals.pages import LAYOUTS, read_pages
 from rooftally.schema import LISTING_COLUMNS, QUARANTINE_TYPES, TRACE_COLUMNS
+from rooftally.sources.scratch import stage
 
 FORMATS = {"a": portal_a.FORMAT, "b": portal_b.FORMAT, "c": portal_c.FORMAT}
 
@@ -33,6 +35,15 @@ def page_outcomes(pages: DataFrame, wanted: str = "true") -> DataFrame:
     )
 
 
+def stage_outcomes(outcomes: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute outcomes now, filed so that ``listings_of`` and ``quarantine_of`` each read only their own files."""
+    stored = stage(outcomes.selectExpr("*", "string(isnull(fault)) AS accepted"), *partition_by, "accepted")
+    listings, faults = (stored.filter(f"accepted = '{accepted}'").drop("accepted") for accepted in ("true", "false"))
+    # A struct that is built anew is known not to be null, so the optimiser can drop either side of the union.
+    faults = with_columns(faults.drop("listing"), fault="struct(fault.*)")
+    return listings.drop("fault").unionByName(faults, allowMissingColumns=True)
+
+
 def listings_of(outcomes: DataFrame, *page_columns: str) -> DataFrame:
     """The accepted entries: listing columns, trace columns and the named ``PAGE_COLUMNS``."""
     return outcomes.filter("fault IS NULL").selectExpr("listing.*", *TRACE_COLUMNS, *page_columns)

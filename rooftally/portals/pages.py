@@ -3,6 +3,7 @@
 Pages are parsed where they are scanned, and only what was read from them travels on.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -56,13 +57,15 @@ def check_pages(captures: DataFrame, layouts: Iterable[Layout] = LAYOUTS, **fact
     return read_pages(captures, dict.fromkeys(layouts), **facts)
 
 
-def read_pages(captures: DataFrame, readers: Mapping[Layout, str | None], **facts: str) -> DataFrame:
+def read_pages(
+    captures: DataFrame, readers: Mapping[Layout, str | None], into: Mapping[Layout, str] | None = None, **facts: str
+) -> DataFrame:
     """The captures of the given layouts, with what was read from each body in place of the body.
 
     ``status`` is 'ok', 'FetchError', 'NoPayload' or 'BadJson', and ``page_fault`` explains the last three.
     For readable pages ``n_entries`` is the length of the entry list, and ``entries`` holds the layout's
-    reader, an expression over the VARIANT ``entry``, applied to each element. ``facts`` are further
-    expressions over ``body``. Repeated deliveries of a capture stay.
+    reader, an expression over the VARIANT ``entry``, applied to each element; ``into`` names another column
+    for a reader whose type differs. ``facts`` are further expressions over ``body``. Repeated deliveries stay.
     """
     configure(captures.sparkSession)
     entry_readers = {layout: reader for layout, reader in readers.items() if reader}
@@ -80,10 +83,10 @@ def read_pages(captures: DataFrame, readers: Mapping[Layout, str | None], **fact
         ]
     )
     found = {"page_fault": page_fault, "n_entries": "array_size(_list)"}
-    if entry_readers:
-        found["entries"] = case(
-            (layout.applies, f"transform(_list, entry -> {reader})") for layout, reader in entry_readers.items()
-        )
+    branches = defaultdict(list)
+    for layout, reader in entry_readers.items():
+        branches[(into or {}).get(layout, "entries")].append((layout.applies, f"transform(_list, entry -> {reader})"))
+    found |= {column: case(by_layout) for column, by_layout in branches.items()}
     # Filters stop at a generator. Pushed any further, each would parse the page once more.
     carried = [column for column in captures.columns if column not in ("body", "fetch_error")]
     pages = pages.selectExpr(*carried, *facts, f"inline(array({record(**found)}))")

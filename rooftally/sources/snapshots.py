@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.sources.files import Folder
+from rooftally.sources.scratch import stage
 from rooftally.sources.sinks import replace_folder
 from rooftally.sources.tables import empty_table
 
@@ -20,6 +21,8 @@ MAX_FOLDERS_PER_PERIOD = 50
 
 _MANIFESTS = "_manifests"
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class SnapshotTable:
     """The writing job's view of such a table.
@@ -56,20 +59,28 @@ class SnapshotTable:
         folders = [folder for folder in self._folders if periods is None or _period_of(folder) in periods]
         return _read_folders(self._spark, self._root, self._schema, folders)
 
-    def append(self, version: int, rows: DataFrame) -> None:
-        """Add rows."""
+    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not yet in the table. Rows with one key must belong to one period."""
+        if not self._folders:
+            return rows
+        rows = stage(rows)
+        return rows.join(self.read(self.periods_of(rows)), list(keys), "left_anti")
+
+    def append(self, version: int, rows: DataFrame, combine: Combine | None = None) -> None:
+        """Add rows. Periods that have become scattered are rewritten with them, shrunk by ``combine`` if given."""
         n_folders = Counter(map(_period_of, self._folders))
         scattered = [period for period, count in n_folders.items() if count >= MAX_FOLDERS_PER_PERIOD]
-        self.merge(version, rows, scattered, combine=lambda all_rows: all_rows)
+        self.merge(version, rows, scattered, combine if combine and scattered else lambda all_rows: all_rows)
 
-    def merge(
-        self, version: int, rows: DataFrame, periods: Collection[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, version: int, rows: DataFrame, periods: Collection[str], combine: Combine) -> None:
         """Replace the stored rows of ``periods`` with ``combine`` of them and the new ``rows``."""
+        self.replace(version, combine(self.read(periods).unionByName(rows, allowMissingColumns=True)), periods)
+
+    def replace(self, version: int, rows: DataFrame, periods: Collection[str]) -> None:
+        """Add ``rows`` and drop what ``periods`` held before."""
         if version <= self.version:
             return
-        merged = combine(self.read(periods).unionByName(rows, allowMissingColumns=True))
-        filed = merged.selectExpr("*", f"{self._period} AS period").hint("rebalance", "period")
+        filed = rows.selectExpr("*", f"{self._period} AS period").hint("rebalance", "period")
         replace_folder(filed, f"{self._root.path}/version={version}", "period")
 
         kept = [folder for folder in self._folders if _period_of(folder) not in periods]

@@ -8,9 +8,10 @@ page tables.
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from rooftally.functions.sql import with_columns
-from rooftally.schema import CAPTURE_TYPES, LISTING_TYPES, ddl
+from rooftally.schema import CAPTURE_TYPES, LISTING_TYPES, PORTALS, ddl
 from rooftally.session import configure
 from rooftally.sources.files import Folder
 
@@ -85,14 +86,19 @@ def read_captures(spark: SparkSession, folder: str, kind: str | None = None) ->
     return as_captures({kind: read_table(spark, folder, f"{kind}_pages") for kind in kinds})
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One of the tables in ``SCHEMAS`` as a stream of its files, oldest first."""
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, oldest first."""
     # By default Spark overlooks a file that arrives with a time stamp more than a week behind the others.
-    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = configure(spark).readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """One of the tables in ``SCHEMAS`` as a stream of its files. The table must exist, but may be an empty folder."""
+    if not Folder(spark, folder).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"{folder} has no {name}.parquet")
     # As a pattern, the path may name a single file as well as a folder that files arrive in.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def stream_captures(
@@ -100,4 +106,14 @@ def stream_captures(
 ) -> DataFrame:
     """All captures, or those of one page kind, as a stream."""
     kinds = (kind,) if kind else PAGE_KINDS
-    return as_captures({kind: stream_table(spark, folder, f"{kind}_pages", files_per_batch) for kind in kinds})
+    if not Folder(spark, folder).has(CAPTURE_STORE):
+        return as_captures({kind: stream_table(spark, folder, f"{kind}_pages", files_per_batch) for kind in kinds})
+
+    # Each partition is a stream of its own, named by a pattern, because it may appear only after the start.
+    def partition(portal: str, kind: str) -> DataFrame:
+        reader = file_stream(spark, files_per_batch).schema(ddl(CAPTURE_TYPES))
+        files = reader.parquet(f"{folder}/{CAPTURE_STORE}/{{portal={portal}}}/page_kind={kind}")
+        return with_columns(files, portal=f"'{portal}'", page_kind=f"'{kind}'")
+
+    parts = (partition(portal, kind) for kind in kinds for portal in (PORTALS if kind == "search" else "c"))
+    return reduce(DataFrame.union, parts)

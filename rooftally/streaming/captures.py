@@ -8,10 +8,10 @@ from rooftally.portals import portal_c
 from rooftally.portals.outcomes import listings_of, page_outcomes, quarantine_of, validate_pages
 from rooftally.portals.pages import C_SEARCH, read_entries
 from rooftally.schema import DETAIL_PAGE_KEY, LISTING_TYPES, QUARANTINE_TYPES, TRACE_TYPES, ddl
-from rooftally.sources.scratch import checkpoint, output_folder
+from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.snapshots import SnapshotTable
-from rooftally.sources.tables import SCHEMAS, stream_captures, stream_table
-from rooftally.streaming.runner import Pace, not_stored, run_capture_stream, run_stream
+from rooftally.sources.tables import SCHEMAS, stream_captures
+from rooftally.streaming.runner import Pace, run_capture_stream, run_stream
 
 
 def listings_stream(
@@ -41,9 +41,9 @@ def capture_dedup_stream(
 
     def store(captures: DataFrame, batch_id: int) -> None:
         pages = first_per_key(captures, DETAIL_PAGE_KEY, ("fetched_at", "capture_id"))
-        passed.append(batch_id, not_stored(pages, passed, DETAIL_PAGE_KEY))
+        passed.append(batch_id, passed.absent(pages, DETAIL_PAGE_KEY))
 
-    captures = stream_table(spark, input_dir, "detail_pages", pace.files_per_batch)
+    captures = stream_captures(spark, input_dir, "detail", pace.files_per_batch).select(passed.read(()).columns)
     run_stream(captures.filter("body IS NOT NULL"), folder, store, pace)
     return passed.read().select(*DETAIL_PAGE_KEY, "capture_id", "fetched_at")
 
@@ -63,7 +63,7 @@ def link_detail_stream(
         return events.groupBy(*DETAIL_PAGE_KEY).agg(*named(linked_at="min(linked_at)", detail_at="min(detail_at)"))
 
     def store(events: DataFrame, batch_id: int) -> None:
-        news = checkpoint(earliest(events))
+        news = stage(earliest(events))
         links.merge(batch_id, news, links.periods_of(news), earliest)
 
     searches = stream_captures(spark, input_dir, "search", pace.files_per_batch)

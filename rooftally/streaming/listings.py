@@ -1,15 +1,18 @@
-"""Following listings as exported rows arrive."""
+"""Following listings as exported rows arrive, in any order.
+
+Both jobs only append what a batch brings, so that a batch writes in proportion to its own size. Readers combine the
+appended rows, and so does the table itself when a month has become scattered over many batches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import listed, named, with_columns
+from rooftally.functions.sql import case, listed, with_columns
 from rooftally.functions.vocabulary import is_positive
 from rooftally.history.current import SUMMARY_TYPES, current_rows
 from rooftally.history.prices import PRICE_COLUMNS, daily_prices
-from rooftally.operators.joins import look_up
 from rooftally.operators.pick import last_per_key
 from rooftally.schema import LISTING_KEY, ddl
-from rooftally.sources.scratch import checkpoint, output_folder
+from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.snapshots import SnapshotTable
 from rooftally.sources.tables import SCHEMAS, stream_table
 from rooftally.streaming.runner import Pace, run_stream
@@ -17,64 +20,74 @@ from rooftally.streaming.runner import Pace, run_stream
 # A price raises an alert if it is at least this part below the earlier low: a twentieth.
 ALERT_PARTS = 20
 
-_PRICE_SERIES = (*LISTING_KEY, "price_currency", "rent_freq")
-_EARLIER_IN_BATCH = (
-    f"PARTITION BY {listed(_PRICE_SERIES)} ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-)
-_ALERT_SCHEMA = "listing_source STRING, property_id STRING, run_date DATE, price DOUBLE, previous_low DOUBLE"
-_LOW_SCHEMA = f"{ddl(dict.fromkeys(_PRICE_SERIES, 'STRING'))}, low DOUBLE, first_seen DATE, last_seen DATE"
+_EARLIER_PRICES = f"""PARTITION BY {listed(LISTING_KEY)}, price_currency, rent_freq
+    ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+_ALERT_KEY = [*LISTING_KEY, "run_date"]
+_DAILY_SCHEMA = "listing_source STRING, property_id STRING, run_date DATE, price DOUBLE"
+_ALERT_SCHEMA = f"{_DAILY_SCHEMA}, previous_low DOUBLE, change STRING, batch_id BIGINT"
+_PRICE_SCHEMA = f"{_DAILY_SCHEMA}, price_currency STRING, rent_freq STRING, row_id BIGINT"
+
 
-# Listings are filed by the month they appeared, and a month is rewritten only if one of its listings is back.
-_COHORT = "trunc(first_seen, 'month')"
+def combine_summaries(summaries: DataFrame) -> DataFrame:
+    """One row per listing, from the rows of the table ``listings``."""
+    totals = {"first_seen": "min(first_seen)", "n_rows": "sum(n_rows)"}
+    return last_per_key(summaries, LISTING_KEY, ("last_seen", "row_id"), **totals).selectExpr(*SUMMARY_TYPES)
 
 
 def keep_listings_current(rows: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Upsert a stream of archive rows, in any order, into ``listings``; rows without id go to ``without_id``."""
+    """Upsert a stream of archive rows into ``listings``; rows without id go to ``without_id``."""
     spark = rows.sparkSession
-    listings = SnapshotTable(spark, f"{folder}/listings", ddl(SUMMARY_TYPES), _COHORT)
+    listings = SnapshotTable(spark, f"{folder}/listings", ddl(SUMMARY_TYPES), "trunc(last_seen, 'month')")
     without_id = SnapshotTable(spark, f"{folder}/without_id", SCHEMAS["listing_archive"], "trunc(run_date, 'year')")
 
-    def combine(summaries: DataFrame) -> DataFrame:
-        totals = {"first_seen": "min(first_seen)", "n_rows": "sum(n_rows)"}
-        return last_per_key(summaries, LISTING_KEY, ("last_seen", "row_id"), **totals)
-
     def store(batch: DataFrame, batch_id: int) -> None:
         without_id.append(batch_id, batch.filter("property_id IS NULL"))
-        news = checkpoint(current_rows(batch, **{name: name for name in (*PRICE_COLUMNS, "agent")}))
-        listings.merge(batch_id, news, listings.periods_holding(news, LISTING_KEY), combine)
+        news = current_rows(batch, **{name: name for name in (*PRICE_COLUMNS, "agent")})
+        listings.append(batch_id, news, combine_summaries)
 
     run_stream(rows, folder, store, pace)
-    return listings.read()
+    return combine_summaries(listings.read())
+
+
+def price_falls(rows: DataFrame) -> DataFrame:
+    """The days on which a listing's price is clearly below its ``previous_low`` in that currency and frequency."""
+    prices = daily_prices(rows).filter(is_positive("price"))
+    compared = with_columns(prices, previous_low=f"min(price) OVER ({_EARLIER_PRICES})")
+    falls = compared.filter(f"{ALERT_PARTS} * price <= {ALERT_PARTS - 1} * previous_low")
+    return falls.select(*_ALERT_KEY, "price", "previous_low")
+
+
+def standing_alerts(alerts: DataFrame) -> DataFrame:
+    """From the rows of the table ``alerts``, those alerts that were not withdrawn, as last corrected."""
+    return last_per_key(alerts, _ALERT_KEY, ["batch_id"]).filter("change != 'withdrawn'").drop("change", "batch_id")
 
 
 def raise_price_alerts(rows: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Append to ``alerts`` from a stream of archive rows, remembering each listing's lowest price in ``lows``.
+    """Append to ``alerts`` from a stream of archive rows, remembering every daily price in ``prices``.
 
-    Dates should arrive in order, each date's rows together. A row that comes after a later one of its listing
-    raises no alert, as the low before its date is no longer known, but it does count towards the low.
+    A late row counts in full, so the alerts of a batch's listings are worked out with and without the batch.
+    Each difference is recorded once, with the ``change`` 'raised', 'corrected' or 'withdrawn'.
     """
     alerts = SnapshotTable(rows.sparkSession, f"{folder}/alerts", _ALERT_SCHEMA, "trunc(run_date, 'month')")
-    lows = SnapshotTable(rows.sparkSession, f"{folder}/lows", _LOW_SCHEMA, _COHORT)
-
-    def lowest(prices: DataFrame) -> DataFrame:
-        summary = named(low="min(low)", first_seen="min(first_seen)", last_seen="max(last_seen)")
-        return prices.groupBy(*_PRICE_SERIES).agg(*summary)
+    prices = SnapshotTable(rows.sparkSession, f"{folder}/prices", _PRICE_SCHEMA, "trunc(run_date, 'month')")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        prices = checkpoint(daily_prices(batch).filter(is_positive("price")).drop("row_id", "n_rows"))
-        cohorts = lows.periods_holding(prices, LISTING_KEY)
-        remembered = look_up(prices, lows.read(cohorts), _PRICE_SERIES, "left")
-        compared = with_columns(remembered, previous_low=f"least(low, min(price) OVER ({_EARLIER_IN_BATCH}))")
-        in_order = compared.filter("last_seen IS NULL OR run_date > last_seen")
-        falls = in_order.filter(f"{ALERT_PARTS} * price <= {ALERT_PARTS - 1} * previous_low")
-        alerts.append(batch_id, falls.select(*LISTING_KEY, "run_date", "price", "previous_low"))
-        # Last, so that a replayed batch is compared with the same lows.
-        news = with_columns(prices, low="price", first_seen="run_date", last_seen="run_date")
-        lows.merge(batch_id, news, cohorts, lowest)
+        news = stage(daily_prices(batch).drop("n_rows"))
+        history = stage(prices.read().join(news, list(LISTING_KEY), "left_semi"))
+        old, new = (
+            price_falls(known).selectExpr(*_ALERT_KEY, f"struct(price, previous_low) AS {name}")
+            for name, known in (("old", history), ("new", history.unionByName(news)))
+        )
+        change = case([("old IS NULL", "'raised'"), ("new IS NULL", "'withdrawn'")], otherwise="'corrected'")
+        differing = old.join(new, _ALERT_KEY, "full").filter("old IS DISTINCT FROM new")
+        changes = with_columns(differing, alert="coalesce(new, old)", change=change, batch_id=f"{batch_id}L")
+        alerts.append(batch_id, changes.select(*_ALERT_KEY, "alert.*", "change", "batch_id"))
+        # Last, so that a replayed batch is compared with the same history.
+        prices.append(batch_id, news)
 
     with_id = rows.filter("property_id IS NOT NULL")
-    run_stream(with_id.select(*LISTING_KEY, "run_date", "row_id", *PRICE_COLUMNS), folder, store, pace)
-    return alerts.read()
+    run_stream(with_id.select(*_ALERT_KEY, "row_id", *PRICE_COLUMNS), folder, store, pace)
+    return standing_alerts(alerts.read())
 
 
 def current_listings_stream(

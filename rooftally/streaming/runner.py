@@ -1,12 +1,12 @@
 """Running a stream batch by batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from rooftally.schema import CAPTURE_KEY
-from rooftally.sources.scratch import checkpoint
+from rooftally.sources.scratch import stage, staging_area
 from rooftally.sources.snapshots import SnapshotTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -27,18 +27,18 @@ class Pace:
 
 
 def run_stream(rows: DataFrame, folder: str, handle: BatchHandler, pace: Pace) -> None:
-    """Hand each batch of ``rows`` to ``handle``, resuming from the progress kept in ``folder``."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")
-    writer.trigger(**trigger).start().awaitTermination()
+    """Hand each batch of ``rows`` to ``handle``, resuming from the progress kept in ``folder``.
+
+    What a batch stages is removed when it ends, so a stream that runs for months leaves nothing behind.
+    """
 
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with staging_area(rows.sparkSession):
+            handle(batch, batch_id)
 
-def not_stored(rows: DataFrame, table: SnapshotTable, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not yet in the table. Rows with one key must belong to one period."""
-    if not table.periods():
-        return rows
-    rows = checkpoint(rows)
-    return rows.join(table.read(table.periods_of(rows)), list(keys), "left_anti")
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{folder}/progress")
+    writer.trigger(**trigger).start().awaitTermination()
 
 
 def run_capture_stream(
@@ -49,7 +49,7 @@ def run_capture_stream(
     seen = SnapshotTable(captures.sparkSession, f"{folder}/seen_captures", schema, "run_date")
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(not_stored(read(batch).dropDuplicates(list(CAPTURE_KEY)), seen, CAPTURE_KEY))
+        new = stage(seen.absent(read(batch).dropDuplicates(list(CAPTURE_KEY)), CAPTURE_KEY))
         handle(new, batch_id)
         # Last, so that a replayed batch finds the same captures new.
         seen.append(batch_id, new.select(*CAPTURE_KEY, "run_date"))

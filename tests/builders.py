@@ -222,6 +222,15 @@ def input_folder(tmp_path: Path, **tables: Iterable[dict] | pa.Table) -> str:
     return deliver(tmp_path / uuid4().hex, **dict.fromkeys(_ALL_SCHEMAS, ()) | {"search_areas": SHEET} | tables)
 
 
+def land(landing: Path, captures: Iterable[dict], *other_lines: str) -> str:
+    """Add a file of JSON lines to a landing folder, and return the folder."""
+    records = ({"page_kind": "search" if "area" in row else "detail"} | row for row in captures)
+    lines = [*(json.dumps(record, default=str) for record in records), *other_lines]
+    landing.mkdir(parents=True, exist_ok=True)
+    (landing / f"{uuid4().hex}.jsonl").write_text("\n".join(lines))
+    return str(landing)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples with nulls first and zone-aware instants."""
     table = (result.selectExpr(*columns) if columns else result).toArrow()

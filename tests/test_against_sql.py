@@ -11,7 +11,7 @@ from tests.builders import input_folder
 from tests.compare import assert_same_rows, run_sql
 from tests.hostile import hostile_tables
 
-TABLE_JOBS = [name for name in JOBS if name != "captures_ingest"]
+TABLE_JOBS = [name for name in JOBS if name not in ("captures_ingest", "landing_to_listings_stream")]
 STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
     "daily_run": "listings_unified",
     "listings_stream": "valid_listings",

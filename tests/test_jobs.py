@@ -32,6 +32,7 @@ from tests.builders import (
     deliver,
     detail_page,
     input_folder,
+    land,
     link,
     minute,
     rows_of,
@@ -130,13 +131,7 @@ def test_awkward_text_survives_the_csv_export(spark, tmp_path, output):
 
 
 def test_ingest_validates_skips_what_it_has_and_feeds_the_portal_jobs(spark, tmp_path, output):
-    def land(name, captures, *other_lines):
-        records = [{"page_kind": "search" if "area" in row else "detail"} | row for row in captures]
-        lines = [json.dumps(record, default=str) for record in records]
-        (landing / name).write_text("\n".join([*lines, *other_lines]))
-
     landing = tmp_path / "landing"
-    landing.mkdir()
     good = search_page(1, "b", [B_ENTRY])
     captures = [
         good,
@@ -147,7 +142,7 @@ def test_ingest_validates_skips_what_it_has_and_feeds_the_portal_jobs(spark, tmp
         detail_page(1, 1, {}, body=""),
     ]
     # Deliberately corrupted lines.
-    land("first.jsonl", captures, '{"capture_id": 9, "url": "cut', "", "not json", "not json", '{"capture_id": 9}')
+    land(landing, captures, '{"capture_id": 9, "url": "cut', "", "not json", "not json", '{"capture_id": 9}')
     expected = [
         ("detail", 1, None),
         ("search", 1, None),
@@ -157,13 +152,22 @@ def test_ingest_validates_skips_what_it_has_and_feeds_the_portal_jobs(spark, tmp
     ]
     assert rows_of(captures_ingest(spark, str(landing), output), "page_kind", "capture_id", "reject_reason") == expected
 
-    land("second.jsonl", [good, search_page(5, "b", [B_ENTRY], page_no=2)])
+    land(landing, [good, search_page(5, "b", [B_ENTRY], page_no=2)])
     loaded = captures_ingest(spark, str(landing), output)
     assert rows_of(loaded, "page_kind", "capture_id", "reject_reason") == [*expected, ("search", 5, None)]
     assert spark.read.parquet(f"{output}/capture_quarantine").filter("reject_reason = 'unparsable'").count() == 3
     assert rows_of(portal_b_listings(spark, output), "capture_id", "property_id") == [(1, "202"), (5, "202")]
 
 
+def test_ingest_reads_a_file_once_and_adds_nothing_for_a_copy(spark, tmp_path, output):
+    captures = [search_page(number, "b", [B_ENTRY], page_no=number) for number in (1, 2, 3)]
+    landing = land(tmp_path / "landing", captures)
+    loaded = rows_of(captures_ingest(spark, landing, output))
+    files = files_under(output)
+    assert rows_of(captures_ingest(spark, landing, output)) == loaded and files_under(output) == files
+    assert rows_of(captures_ingest(spark, land(tmp_path / "copy", captures), output)) == loaded
+
+
 def test_the_daily_run_resumes_without_touching_finished_dates(spark, small_tables, output):
     table = f"{output}/daily"
     dates = [RUN + timedelta(days=number) for number in range(7)]
@@ -206,6 +210,8 @@ def test_merging_is_repeatable_and_a_failed_merge_changes_nothing(spark, tmp_pat
     assert rows_of(known.read(), *columns) == expected
     known.merge(captured)
     assert rows_of(known.read(), *columns) == expected
+    assert rows_of(listings_upsert(spark, folder, output), *columns) == expected
+    assert spark.read.parquet(f"{output}/listings_without_id").count() == 2
 
 
 def test_archive_additions_are_the_unarchived_runs_under_new_ids(spark, medium_tables):
@@ -231,6 +237,43 @@ def test_once_added_to_the_archive_the_latest_fetch_is_current(spark, tmp_path):
     assert archive_additions(spark, folder).isEmpty()
 
 
+def test_a_late_capture_of_an_archived_run_is_added_once(spark, tmp_path):
+    def add_to_archive():
+        additions = archive_additions(spark, folder)
+        deliver(Path(folder), listing_archive=additions.toArrow())
+        return rows_of(additions, "property_id")
+
+    folder = input_folder(tmp_path, search_pages=[search_page(1, "b", [B_ENTRY])])
+    assert add_to_archive() == [("202",)]
+    late = search_page(2, "b", [B_ENTRY, changed(B_ENTRY, {"listingId": "late"})], page_no=2)
+    deliver(Path(folder), search_pages=[late, late])
+    assert add_to_archive() == [("202",), ("late",)]
+    assert add_to_archive() == []
+
+
+def test_the_backfill_lifts_the_link_rules_that_the_command_line_names(spark, tmp_path, output):
+    searches = [search_page(1, "c", [link(1)]), search_page(2, "c", [link(n) for n in (2, 3, 4, 5)], page_no=1)]
+    entries = {1: C_ENTRY, 2: C_ENTRY, 3: None, 4: changed(C_ENTRY, {"price": "£900"})}
+    details = [detail_page(number, number, entry) for number, entry in entries.items()]
+    folder = input_folder(tmp_path, search_pages=searches, detail_pages=details)
+
+    def stored(name, *columns):
+        return rows_of(spark.read.parquet(f"{output}/portal_c_backfill/{name}"), *columns)
+
+    command = ["portal_c_backfill", "--input", folder, "--output", output]
+    run(spark, build_parser().parse_args(command))
+    assert stored("outcomes", "right(url, 2)", "cause", "outcome", "price") == [
+        ("1/", "single_entry", "recovered", 1000),
+        ("2/", "later_page", "recovered", 1000),
+        ("3/", "later_page", "FetchError", None),
+        ("4/", "later_page", "ShortPrice", None),
+        ("5/", "later_page", "NotFetched", None),
+    ]
+    assert stored("listings", "capture_id") == [(1,), (2,)] and stored("requests", "right(url, 2)") == [("3/",), ("5/",)]
+    run(spark, build_parser().parse_args([*command, "--first-page-only"]))
+    assert stored("listings", "capture_id") == [(1,)] and stored("requests") == []
+
+
 def test_the_command_line_stores_a_report_and_passes_job_options(spark, small_tables, output):
     for arguments in (["area_lists"], ["daily_run", "--run-dates", "2024-03-26"]):
         run(spark, build_parser().parse_args([*arguments, "--input", small_tables, "--output", output]))

@@ -5,17 +5,18 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from rooftally.jobs.extract import Crawl
+from rooftally.jobs.extract import Crawl, parse_captures
 from rooftally.market.prices import district_price_stats, price_outliers
 from rooftally.operators.joins import look_up
 from rooftally.plans.paging import portal_a_page_plan
+from rooftally.portals.outcomes import listings_of, quarantine_of, stage_outcomes
 from tests.builders import deliver
 
 
 def executed_plan(result):
     """The plan as it was really run, one operator per line."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().executedPlan().toString().splitlines()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].splitlines()
 
 
 def operators(plan, name):
@@ -38,7 +39,7 @@ def many_files(spark, small_tables, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-@pytest.mark.parametrize(("portals", "n_layouts"), [("abc", 4), ("b", 1), ("c", 2)])
+@pytest.mark.parametrize(("portals", "n_layouts"), [("a", 1), ("b", 1), ("c", 2)])
 def test_each_page_is_parsed_once_where_it_is_scanned(spark, many_files, set_conf, broadcast_limit, portals, n_layouts):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     plan = executed_plan(Crawl.read(spark, many_files, list(portals)).outcomes())
@@ -52,6 +53,22 @@ def test_each_page_is_parsed_once_where_it_is_scanned(spark, many_files, set_con
     assert not any(re.search("Python|CartesianProduct|NestedLoop|SinglePartition", line) for line in plan)
 
 
+def test_the_whole_run_scans_each_page_table_once(spark, many_files):
+    crawl = Crawl.read(spark, many_files)
+    parsing = executed_plan(parse_captures(crawl.captures))
+    assert len(operators(parsing, "FileScan")) == 2 and not operators(parsing, "Exchange")
+    selecting = executed_plan(crawl.outcomes())
+    assert not any(re.search("body#|_pages.parquet", line) for line in selecting)
+    assert not any(re.search("Python|CartesianProduct|NestedLoop|SinglePartition", line) for line in parsing + selecting)
+
+
+def test_listings_and_quarantine_each_read_only_their_own_staged_files(spark, small_tables):
+    outcomes = stage_outcomes(Crawl.read(spark, small_tables, ["b"]).outcomes())
+    for selection, accepted in ((listings_of, "true"), (quarantine_of, "false")):
+        (scan,) = operators(executed_plan(selection(outcomes)), "FileScan")
+        assert re.search(rf"PartitionFilters: .*accepted#\d+ = {accepted}", scan)
+
+
 def test_filters_reach_the_scan(spark, small_tables):
     scans = operators(executed_plan(portal_a_page_plan(spark, small_tables)), "FileScan")
     assert all("EqualTo(portal,a)" in scan for scan in scans)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftally.sources.files import Folder
-from rooftally.sources.scratch import output_folder, shared_folder
+from rooftally.sources.scratch import output_folder, shared_folder, stage, staging_area
 from rooftally.sources.snapshots import SnapshotTable, read_snapshot, unused_folders
 from tests.builders import day, frame, rows_of
 
@@ -67,6 +67,17 @@ def test_trial_output_goes_to_the_shared_folder(spark):
     assert output_folder(spark, "given") == "given"
 
 
+def test_a_staging_area_removes_only_what_was_staged_in_it(spark):
+    def is_there(path):
+        return Folder(spark, path).has("")
+
+    before = stage(spark.range(3))
+    with staging_area(spark):
+        within = stage(before).inputFiles()
+        assert all(map(is_there, within))
+    assert not any(map(is_there, within)) and stage(before).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

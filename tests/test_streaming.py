@@ -1,24 +1,42 @@
 """The streams end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import itertools
 import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from rooftally.crosscheck import crosscheck_sql
+from rooftally.jobs.ingest import captures_ingest
 from rooftally.sources.files import Folder
 from rooftally.sources.snapshots import read_snapshot
 from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
+from rooftally.streaming.landing import LANDING, landing_to_listings_stream
 from rooftally.streaming.listings import current_listings_stream, price_alerts_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
 from rooftally.streaming.runner import Pace
-from tests.builders import NOON, archive_row, day, deliver, detail_page, minute, rows_of, search_page
+from tests.builders import (
+    A_ENTRY,
+    B_ENTRY,
+    C_ENTRY,
+    NOON,
+    SHEET,
+    archive_row,
+    day,
+    deliver,
+    detail_page,
+    input_folder,
+    land,
+    link,
+    minute,
+    rows_of,
+    search_page,
+)
 from tests.compare import assert_same_rows, run_sql
 
 PAGES = ("search_pages", "detail_pages")
@@ -37,7 +55,7 @@ def shuffled_deliveries(folder, names):
     return deliveries
 
 
-def run_with_stops(spark, job, deliveries, tmp_path, monkeypatch):
+def run_with_stops(spark, job, deliveries, tmp_path, monkeypatch, deliver=deliver):
     """Start the job after each delivery. The second batch fails before and after each of its commits."""
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     first, second, third = deliveries
@@ -76,6 +94,7 @@ def run_with_stops(spark, job, deliveries, tmp_path, monkeypatch):
         (link_detail_stream, PAGES, "link_waits"),
         (crawl_sessions_stream, ["search_pages"], "crawl_sessions"),
         (current_listings_stream, ["listing_archive"], "current_listings"),
+        (price_alerts_stream, ["listing_archive"], "price_alerts"),
     ],
 )
 def test_stream_ends_at_the_batch_result(spark, small_tables, tmp_path, monkeypatch, job, tables, statement):
@@ -83,19 +102,65 @@ def test_stream_ends_at_the_batch_result(spark, small_tables, tmp_path, monkeypa
     assert_same_rows(result, run_sql(small_tables, crosscheck_sql(statement)))
 
 
-def test_price_alerts_remember_lows_across_stops(spark, small_tables, tmp_path, monkeypatch):
-    archive, run_date = pq.read_table(f"{small_tables}/listing_archive.parquet"), pc.field("run_date")
-    periods = [run_date < day(30), (run_date >= day(30)) & (run_date < day(50)), run_date >= day(50)]
-    deliveries = [{"listing_archive": archive.filter(period)} for period in periods]
-    alerts = run_with_stops(spark, price_alerts_stream, deliveries, tmp_path, monkeypatch)
-    assert_same_rows(alerts, run_sql(small_tables, crosscheck_sql("price_alerts")))
+def test_late_rows_raise_correct_and_withdraw_alerts(spark, tmp_path, output):
+    row_ids = itertools.count()
+    for sightings in ({2: 100.0, 5: 95.0, 7: 76.0}, {3: 80.0}, {7: 76.0, 9: 73.0}, {3: None}):
+        rows = [archive_row(next(row_ids), property_id="x", run_date=day(on), price=sightings[on]) for on in sightings]
+        alerts = price_alerts_stream(spark, deliver(tmp_path / "landing", listing_archive=rows), output)
+    assert rows_of(alerts, "run_date", "price", "previous_low") == [(day(5), 95, 100), (day(7), 76, 95)]
+    recorded = read_snapshot(spark, f"{output}/price_alerts_stream/alerts")
+    assert rows_of(recorded, "batch_id", "run_date", "change", "previous_low") == [
+        *[(0, day(5), "raised", 100), (0, day(7), "raised", 95)],
+        *[(1, day(3), "raised", 100), (1, day(5), "withdrawn", 100), (1, day(7), "corrected", 80)],
+        *[(3, day(3), "withdrawn", 100), (3, day(5), "raised", 100), (3, day(7), "corrected", 95)],
+    ]
 
 
-def test_a_late_row_raises_no_alert_but_lowers_the_low(spark, tmp_path, output):
-    for sightings in ({5: 100.0}, {1: 80.0}, {6: 90.0, 7: 76.0}):
-        rows = [archive_row(on, property_id="x", run_date=day(on), price=price) for on, price in sightings.items()]
-        alerts = price_alerts_stream(spark, deliver(tmp_path / "landing", listing_archive=rows), output)
-    assert rows_of(alerts, "run_date", "price", "previous_low") == [(day(7), 76.0, 80.0)]
+@pytest.mark.parametrize(("job", "table"), [(current_listings_stream, "listings"), (price_alerts_stream, "prices")])
+def test_a_batch_writes_only_as_many_rows_as_it_brings(spark, tmp_path, output, job, table):
+    job(spark, deliver(tmp_path / "landing", listing_archive=[archive_row(n) for n in range(1000)]), output)
+    one_day = [archive_row(1000 + n, property_id=str(n), run_date=day(1)) for n in range(10)]
+    job(spark, deliver(tmp_path / "landing", listing_archive=one_day), output)
+    assert spark.read.parquet(f"{output}/{job.__name__}/{table}/version=1").count() == 10
+
+
+def test_gathering_scattered_summaries_changes_no_listing(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("rooftally.sources.snapshots.MAX_FOLDERS_PER_PERIOD", 2)
+    for on in (3, 9, 1):
+        row = archive_row(on, property_id="x", run_date=day(on))
+        current = current_listings_stream(spark, deliver(tmp_path / "landing", listing_archive=[row]), output)
+    assert rows_of(current, "row_id", "first_seen", "n_rows") == [(9, day(1), 3)]
+    assert read_snapshot(spark, f"{output}/current_listings_stream/listings").count() == 1
+
+
+def test_the_live_flow_follows_late_captures_across_stops(spark, tmp_path, monkeypatch):
+    def arrive(folder, captures):
+        land(folder / LANDING, captures)
+        return deliver(folder, search_areas=SHEET)
+
+    first = [search_page(1, "b", [B_ENTRY, None]), search_page(2, "b", [B_ENTRY], page_no=3)]
+    ends_the_search = search_page(3, "b", [], page_no=2)
+    second = [*first, ends_the_search, detail_page(1, 1, C_ENTRY), search_page(4, "a", [A_ENTRY], run_date=day(0))]
+    rejected = search_page(7, "b", [], fetch_error="TimeoutError", fetched_at=minute(2))
+    third = [search_page(5, "c", [link(1), link(2)]), search_page(6, "b", 2 * [B_ENTRY], fetched_at=minute(1)), rejected]
+    loads = [{"captures": captures} for captures in (first, second, third)]
+    listings = run_with_stops(spark, landing_to_listings_stream, loads, tmp_path, monkeypatch, arrive)
+    assert rows_of(listings, "listing_source", "capture_id") == [("a", 4), ("b", 6), ("b", 6), ("c", 1)]
+    folder = f"{tmp_path}/output/landing_to_listings_stream"
+    assert rows_of(read_snapshot(spark, f"{folder}/quarantine"), "error_class") == [("NotFetched",)]
+    assert rows_of(spark.read.parquet(f"{folder}/capture_quarantine"), "capture_id") == [(7,)]
+
+
+def test_streams_read_an_ingested_store_and_refuse_a_missing_input(spark, tmp_path, output):
+    store = str(tmp_path / "store")
+    for capture in (search_page(1, "b", [B_ENTRY]), detail_page(2, 1, C_ENTRY)):
+        captures_ingest(spark, land(tmp_path / "landing", [capture]), store)
+        listings = listings_stream(spark, store, output)
+    assert rows_of(listings, "listing_source", "property_id") == [("b", "202"), ("c", "303")]
+    with pytest.raises(FileNotFoundError, match="search_pages"):
+        listings_stream(spark, str(tmp_path / "elsewhere"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        landing_to_listings_stream(spark, input_folder(tmp_path))
 
 
 def test_each_detail_page_passes_once(spark, small_tables, tmp_path, monkeypatch):
