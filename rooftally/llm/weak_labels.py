@@ -12,9 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rooftally.llm.arrays import as_lists, owners, text_portions
 from rooftally.llm.tables import with_fields
@@ -159,10 +160,10 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5)
 
 def _fit_scorer(examples: DataFrame) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: each example is shown as good and as bad, weighted by its chances."""
-    as_vector = F.udf(lambda indices, values: SparseVector(N_FEATURES, indices, values), VectorUDT(), useArrow=False)
-    both_ways = examples.select("good", as_vector("indices", "values").alias("features")).selectExpr(
-        "features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)"
-    )
+    # MLlib has no function that builds a sparse vector from columns, but it reads one from JSON.
+    sparse = F.expr(f"to_json(struct(struct(0 AS type, {N_FEATURES} AS size, indices, values) AS features))")
+    vectors = examples.select("good", F.from_json(sparse, StructType().add("features", VectorUDT())).alias("read"))
+    both_ways = vectors.selectExpr("read.features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, tol=1e-3, family="binomial")
     fitted = regression.fit(stage(both_ways))
     return fitted.coefficients.toArray(), fitted.intercept
