@@ -5,36 +5,43 @@ is one hash. A few hashes and the label name the vector's *home* bucket in a tab
 in which one hash is the runner-up instead. Two vectors are candidates if one is at home where the other is at home
 or probes, and every candidate is verified by its exact cosine.
 
-Equal vectors are hashed once. A bucket is verified in *tiles* of bounded size, which report link counts and a
-spanning forest instead of pairs. A pair that meets in several buckets counts only in the smallest of them.
+Equal vectors are hashed once. Vectors with the same first home bucket, their *anchor*, form a family, and families
+are verified in tiles that report link counts and a spanning forest instead of pairs. A crowded anchor is divided into
+rings around one of its vectors. Where the triangle inequality shows that two rings link completely, their links are
+counted without comparing them, so a huge group of close copies costs in proportion to its size.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import as_lists, list_lengths, smallest_reachable
+from rooftally.llm.tiles import facing_tiles
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import look_up
 from rooftally.sources.scratch import stage
 
-VECTORS_PER_TILE = 512
+VECTORS_PER_TILE = 1_024
+# An anchor with more vectors than this is divided into rings, this many within the distance of a link.
+CROWD_SIZE = 8
+N_RINGS = 8
 
 _ROUNDS = 3
 _MIN_DIMENSION = 64
 _VECTORS_PER_ROTATION = 256
-_PAIRS_PER_COMPARISON = 16_384
+_ROUNDING_MARGIN = 1e-9
 # The odd multiplier of Fibonacci hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """The hash family. More hashes per table make buckets smaller; more tables find more of the links."""
+    """The hash functions. More hashes per table make buckets smaller; more tables find more of the links."""
 
     n_tables: int = 10
     hashes_per_table: int = 4
@@ -80,7 +87,7 @@ def hadamard_transform(values: np.ndarray) -> np.ndarray:
 def embedding_duplicates(
     embeddings: DataFrame,
     min_cosine: float = 0.98,
-    family: CrossPolytope = CrossPolytope(),
+    hashing: CrossPolytope = CrossPolytope(),
     vectors_per_tile: int = VECTORS_PER_TILE,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept`` for every row.
@@ -99,9 +106,9 @@ def embedding_duplicates(
     keyed = rows.withColumn("key", key)
 
     distinct = keyed.dropna(subset="key").groupBy("key", "label", "vector").agg(F.count("*").alias("n_copies"))
-    hashed = distinct.select("key", "n_copies", "vector", _bucket_udf(family)("vector", F.xxhash64("label")).alias("buckets"))
-    nodes = stage(hashed.withColumn("node", F.monotonically_increasing_id()))
-    found = stage(_verify(_facing_tiles(nodes, family, vectors_per_tile), min_cosine, family))
+    hashed = distinct.select("key", "n_copies", _hash_udf(hashing)("vector", F.xxhash64("label")).alias("hashed"))
+    nodes = stage(hashed.selectExpr("key", "n_copies", "hashed.*", "monotonically_increasing_id() AS node"))
+    found = stage(_find_links(nodes, min_cosine, hashing.buckets_per_table, vectors_per_tile))
 
     degrees = found.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     components = connected_components(found.filter("node != root").select("node", "root"))
@@ -116,79 +123,98 @@ def embedding_duplicates(
     return named.selectExpr("*", "coalesce(vec_id = component_id, false) AS kept")
 
 
-def _bucket_udf(family: CrossPolytope):
-    n_buckets = family.n_tables * family.buckets_per_table
+def _hash_udf(hashing: CrossPolytope) -> Callable[..., Column]:
+    n_buckets = hashing.n_tables * hashing.buckets_per_table
 
-    def buckets(vectors: pa.Array, salts: pa.Array) -> pa.Array:
-        dimensions, found = list_lengths(vectors), np.empty((len(vectors), n_buckets), np.int64)
+    def hash_vectors(vectors: pa.Array, salts: pa.Array) -> pa.Array:
+        dimensions, units = list_lengths(vectors), np.empty(len(vectors), object)
+        buckets = np.empty((len(vectors), n_buckets), np.int64)
         for dimension in np.unique(dimensions):
             alike = np.flatnonzero(dimensions == dimension)
             for some in np.split(alike, range(_VECTORS_PER_ROTATION, len(alike), _VECTORS_PER_ROTATION)):
-                found[some] = family.buckets(_unit_rows(vectors.take(some)), salts.to_numpy()[some]).reshape(len(some), -1)
-        return as_lists(found.ravel(), np.full(len(vectors), n_buckets))
+                rows = _unit_rows(vectors.take(some))
+                units[some] = np.fromiter(rows, object)
+                buckets[some] = hashing.buckets(rows, salts.to_numpy()[some]).reshape(len(some), -1)
+        lists = as_lists(buckets.ravel(), np.full(len(vectors), n_buckets))
+        return pa.record_batch({"unit": units, "anchor": buckets[:, 0], "buckets": lists}).to_struct_array()
+
+    return F.arrow_udf(hash_vectors, "unit ARRAY<DOUBLE>, anchor BIGINT, buckets ARRAY<BIGINT>")
+
+
+def _find_links(nodes: DataFrame, min_cosine: float, buckets_per_table: int, vectors_per_tile: int) -> DataFrame:
+    """Partial results, each a ``node``, a number of rows that it links to, and a ``root`` that it is connected with."""
+    reach = math.sqrt(2 - 2 * min_cosine)
+    anchors = nodes.groupBy("anchor").agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    centres = stage(anchors.filter(F.col("size") > CROWD_SIZE).join(nodes.select("node", "unit"), "node"))
+    centres = centres.selectExpr("anchor", "unit AS centre")
+    placed = nodes.join(centres, "anchor", "left").withColumn("radius", _distance("unit", "centre"))
+    ring = f"least(floor({N_RINGS} * try_divide(radius, {reach}D)), {N_RINGS}) AS ring"
+    members = placed.withColumn("family", F.expr(f"struct(anchor, {ring})"))
+
+    extent = F.max("radius").alias("radius"), F.sum("n_copies").alias("n_rows"), F.min("node").alias("node")
+    rings = members.dropna(subset="radius").groupBy("family", "anchor").agg(*extent).join(centres, "anchor")
+    rings = stage(rings.select("family", F.struct("centre", "radius", "n_rows", "node").alias("ring")))
+    pairs = _candidate_families(members, buckets_per_table)
+    pairs = pairs.join(rings.toDF("one", "a"), "one", "left").join(rings.toDF("other", "b"), "other", "left")
+    furthest = _distance("a.centre", "b.centre") + F.col("a.radius") + F.col("b.radius")
+    all_link = F.coalesce(furthest < reach - _ROUNDING_MARGIN, F.lit(False)).alias("all_link")
+    pairs = stage(pairs.select("one", "other", all_link, *(F.col(ring).dropFields("centre").alias(ring) for ring in "ab")))
 
-    return F.arrow_udf(buckets, "ARRAY<BIGINT>")
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_links(one.values, other.values, is_same.as_py(), min_cosine) for one, other, is_same in zip(*batch.columns)]
+            yield pa.record_batch(list(np.hstack(found)), names=["node", "n_linked", "root"])
 
+    doubtful = pairs.filter("NOT all_link").select("one", "other")
+    facing = facing_tiles(members, doubtful, F.struct("node", "n_copies", "unit"), F.count("*") / vectors_per_tile)
+    verified = facing.mapInArrow(link, "node BIGINT, n_linked BIGINT, root BIGINT")
+    return verified.union(_count_complete(members, pairs.filter("all_link")))
 
-def _facing_tiles(nodes: DataFrame, family: CrossPolytope, vectors_per_tile: int) -> DataFrame:
-    """For each pair of tiles of a bucket, the vectors on its two sides; ``other`` is empty for a tile by itself."""
-    visits = nodes.select("node", F.posexplode("buckets").alias("place", "bucket"))
-    is_home = F.col("place") % family.buckets_per_table == 0
-    sizes = visits.groupBy("bucket").agg(F.count("*").alias("n_vectors"), F.bool_or(is_home).alias("is_home"))
-    # Most buckets hold no candidates. They are dropped before any vector is moved.
-    busy = sizes.filter("n_vectors > 1 AND is_home").selectExpr("bucket", f"ceil(n_vectors / {vectors_per_tile}) AS n_tiles")
-    tiled = look_up(visits, busy, ["bucket"]).selectExpr(
-        "node", "bucket", "pmod(xxhash64(node), n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS faced"
-    )
-    vector = F.struct("node", "n_copies", "vector", "buckets")
-    return (
-        tiled.join(nodes, "node")
-        .groupBy("bucket", F.least("tile", "faced"), F.greatest("tile", "faced"))
-        .agg(
-            F.collect_list(F.when(F.expr("tile <= faced"), vector)).alias("one"),
-            F.collect_list(F.when(F.expr("tile > faced"), vector)).alias("other"),
-        )
-        .select("bucket", "one", "other")
-    )
 
+def _distance(one: str, other: str) -> Column:
+    return F.expr(f"sqrt(aggregate(zip_with({one}, {other}, (x, y) -> x - y), 0D, (total, gap) -> total + gap * gap))")
 
-def _verify(facing: DataFrame, min_cosine: float, family: CrossPolytope) -> DataFrame:
-    """For each ``node`` with links in a pair of tiles: the rows it links to there, and a ``root`` it connects to."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                _links(bucket.as_py(), one.values, other.values, min_cosine, family.n_tables)
-                for bucket, one, other in zip(*batch.columns)
-            ]
-            yield pa.record_batch(list(np.hstack(found)), names=["node", "n_linked", "root"])
+def _candidate_families(members: DataFrame, buckets_per_table: int) -> DataFrame:
+    """The pairs of families, ``one`` and ``other``, in which a vector is at home where another is at home or probes."""
+    visits = members.select("family", "node", "radius", F.posexplode("buckets").alias("place", "bucket"))
+    visits = visits.withColumn("is_home", F.col("place") % buckets_per_table == 0)
+    # The visits of a ring are merged first. They then name no node, so the ring also meets itself.
+    alone = visits.filter("radius IS NULL").select("bucket", "family", "is_home", "node")
+    merged = visits.filter("radius IS NOT NULL").groupBy("bucket", "family").agg(F.bool_or("is_home").alias("is_home"))
+    visits = alone.unionByName(merged, allowMissingColumns=True)
+    meets = F.expr("a.bucket = b.bucket AND (a.node = b.node) IS NOT TRUE")
+    pairs = visits.filter("is_home").alias("a").join(visits.alias("b"), meets)
+    return pairs.selectExpr("least(a.family, b.family) AS one", "greatest(a.family, b.family) AS other").distinct()
+
+
+def _count_complete(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The partial results for pairs of rings, ``a`` and ``b``, in which every vector links to every other."""
+    both_ways = pairs.selectExpr("one AS family", "b.n_rows", "b.node", "one = other AS is_same").union(
+        pairs.filter("one != other").selectExpr("other", "a.n_rows", "a.node", "false")
+    )
+    gains = both_ways.groupBy("family").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("node").alias("root"), F.bool_or("is_same").alias("counts_itself")
+    )
+    counted = look_up(members, gains, ["family"]).selectExpr("node", "n_rows - IF(counts_itself, n_copies, 0)", "root")
+    return counted.union(pairs.selectExpr("a.node", "0L", "b.node"))
 
-    return facing.mapInArrow(link, "node BIGINT, n_linked BIGINT, root BIGINT")
-
-
-def _links(bucket: int, one: pa.StructArray, other: pa.StructArray, min_cosine: float, n_tables: int) -> np.ndarray:
-    both = pa.concat_arrays([one, other])
-    unit = _unit_rows(both.field("vector"))
-    first_other = len(one) if len(other) else 0
-    left, right = np.nonzero(unit[: len(one)] @ unit[first_other:].T >= min_cosine)
-    right = right + first_other
-    left, right = left[left < right], right[left < right]
-    if not len(left):
-        return np.empty((3, 0), np.int64)
-
-    buckets = both.field("buckets").flatten().to_numpy().reshape(len(both), n_tables, -1)
-    counts_here = np.empty(len(left), bool)
-    for start in range(0, len(left), _PAIRS_PER_COMPARISON):
-        some = slice(start, start + _PAIRS_PER_COMPARISON)
-        a, b = buckets[left[some]], buckets[right[some]]
-        homes = np.hstack([a[:, :, 0], b[:, :, 0]])
-        is_visited = (np.hstack([b, a]) == homes[:, :, None]).any(axis=2)
-        counts_here[some] = homes.min(axis=1, where=is_visited, initial=np.iinfo(np.int64).max) == bucket
-    left, right = left[counts_here], right[counts_here]
 
+def _links(one: pa.StructArray, other: pa.StructArray, is_same: bool, min_cosine: float) -> np.ndarray:
+    both = one if is_same else pa.concat_arrays([one, other])
     nodes, n_copies = both.field("node").to_numpy(), both.field("n_copies").to_numpy()
-    n_linked = np.bincount(np.append(left, right), n_copies[np.append(right, left)], len(both)).astype(np.int64)
-    return np.stack([nodes, n_linked, nodes[smallest_reachable(len(both), left, right)]])[:, n_linked > 0]
+    units = both.field("unit").flatten().to_numpy().reshape(len(both), -1)
+    rows, columns = slice(len(one)), slice(len(both) - len(other), None)
+    linked = units[rows] @ units[columns].T >= min_cosine
+    if is_same:
+        linked = np.triu(linked, 1)
+
+    n_linked = np.zeros(len(both), np.int64)
+    n_linked[rows] += linked @ n_copies[columns]
+    n_linked[columns] += n_copies[rows] @ linked
+    left, right = np.nonzero(linked)
+    roots = smallest_reachable(len(both), left, right + columns.start)
+    return np.stack([nodes, n_linked, nodes[roots]])[:, n_linked > 0]
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:

@@ -5,6 +5,7 @@ from functools import reduce
 
 import numpy as np
 
+from rooftally.llm import embedding_dedup
 from rooftally.llm.embedding_dedup import CrossPolytope, embedding_duplicates, hadamard_transform
 from rooftally.llm.jobs import near_duplicate_vectors
 from tests.builders import rows_of
@@ -18,11 +19,11 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def share_found(family, dimension, cosine=0.98, n_pairs=4000):
+def share_found(hashing, dimension, cosine=0.98, n_pairs=4000):
     rng = np.random.default_rng(12)
     one, aside = unit(rng.normal(size=(n_pairs, dimension))), rng.normal(size=(n_pairs, dimension))
     other = cosine * one + math.sqrt(1 - cosine**2) * unit(aside - one * (aside * one).sum(axis=1, keepdims=True))
-    a, b = (family.buckets(vectors, np.zeros(n_pairs, np.int64)) for vectors in (one, other))
+    a, b = (hashing.buckets(vectors, np.zeros(n_pairs, np.int64)) for vectors in (one, other))
     return ((a == b[:, :, :1]) | (b == a[:, :, :1])).any(axis=(1, 2)).mean()
 
 
@@ -41,16 +42,30 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
 def test_links_and_components_with_crowded_buckets(spark):
     rng = np.random.default_rng(14)
     centres = unit(rng.normal(size=(40, 64)))[np.append(np.zeros(150, int), rng.integers(40, size=250))]
-    vectors = centres + rng.normal(size=centres.shape) * rng.choice([0, 0.01, 0.017, 0.03], (400, 1))
+    vectors = centres + rng.normal(size=centres.shape) * rng.choice([0, 0.002, 0.005, 0.01, 0.017, 0.03], (400, 1))
     labels = rng.integers(2, size=400)
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(400, dtype=bool)
     names = smallest_linked(400, np.argwhere(linked))
 
     rows = spark.createDataFrame(list(zip(range(400), vectors.tolist(), labels.tolist())), SCHEMA)
-    found = rows_of(embedding_duplicates(rows, family=CrossPolytope(n_tables=12), vectors_per_tile=16))
+    found = rows_of(embedding_duplicates(rows, hashing=CrossPolytope(n_tables=12), vectors_per_tile=16))
     assert found == [(n, linked[n].sum(), names[n], names[n] == n) for n in range(400)]
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_it(spark, monkeypatch):
+    n_compared, links = spark.sparkContext.accumulator(0), embedding_dedup._links
+
+    def counted_links(one, other, *arguments):
+        n_compared.add(len(one) * len(other))
+        return links(one, other, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_links", counted_links)
+    nearly_equal = "transform(sequence(1, 64), i -> sin(i) + hash(id, i) / 1e11) AS embedding"
+    found = embedding_duplicates(spark.range(5000).selectExpr("id AS vec_id", nearly_equal, "1 AS label"))
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 4999, 5000)]
+    assert n_compared.value < 20 * 5000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     alone = [*((vector, 1) for vector in 2 * unusable), ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0], 2)]
