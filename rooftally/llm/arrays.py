@@ -77,7 +77,7 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
 
 def compress_numbers(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers in few bytes. Bytes of equal weight are put together, which compresses best."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def expand_numbers(compressed: bytes) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 Merging byte pairs is the costly part of encoding, and a corpus has far fewer distinct words than words. So:
 
-1. Spark splits the texts into words. Each task gathers its documents into *blocks*, which list their distinct
-   words once and keep, for every position, the *slot* of its word in that list.
+1. Each task splits its texts into words and gathers them into *blocks*, which list their distinct words once
+   and keep, for every position, the *slot* of its word in that list.
 2. The lists are shuffled by word into the *buckets* of the word table, where each distinct word is encoded once.
 3. The ids are joined back to their blocks, and taken by slot for every position.
 
@@ -12,8 +12,9 @@ A word leaves a block once however often it occurs, so common words make no hot
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +27,41 @@ from tokenizers import Tokenizer
 from rooftally.llm.arrays import (
     as_bytes,
     as_lists,
+    byte_lengths,
     compress_numbers,
     compress_texts,
     expand_numbers,
     expand_texts,
     list_lengths,
+    offsets,
     portions,
     runs,
     sums,
+    text_portions,
 )
 
-# A word with the white space before it, or the white space that ends a text. No token reaches across such words.
-WORD = r"(?U)\s*+\S++|\s++"
-WORDS_PER_BLOCK = 5_000_000
+BYTES_PER_BLOCK = 32 << 20
 
 _WORDS_PER_BATCH = 200_000
 _BUCKETS_PER_PARTITION = 4
+# In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
+_WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
 # Words that a tokenizer must encode alike apart and together.
-_PROBE = ("It's", " 12", "  of", "\n\nthe", " end.", "\nNo", " \t")
+_PROBE = ("It's", " 12", "  of", "\n\nthe", " end", ".", "\nNo", ".com", " \t")
+
+
+class Finish(NamedTuple):
+    """A last step for the task that makes a result, so that only what is wanted of bulky ids has to leave it.
+
+    Attributes:
+        function: turns a batch of the result into a batch with the given ``schema``.
+    """
+
+    function: Callable[[pa.RecordBatch], pa.RecordBatch]
+    schema: str
+
+
+IDS = Finish(lambda batch: batch, "doc_id BIGINT, ids ARRAY<INT>")
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -67,7 +85,9 @@ def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, finish: Finish = IDS, bytes_per_block: int = BYTES_PER_BLOCK
+) -> DataFrame:
     """``doc_id`` and ``ids`` for every row: what the tokenizer gives for the whole text, no special tokens added.
 
     A null or empty text has no ids, and a text of any length is encoded whole. Ids that are null or repeated
@@ -79,8 +99,10 @@ def encode(docs: DataFrame, tokenizer_path: str, words_per_block: int = WORDS_PE
 
     def gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in portions(list_lengths(batch["words"]), words_per_block):
+            for portion in portions(byte_lengths(batch["text"]), bytes_per_block):
                 yield _as_block(batch[portion])
+        # The worker process goes on to other tasks, and would otherwise keep the memory that a block needed.
+        pa.default_memory_pool().release_unused()
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,14 +118,13 @@ def encode(docs: DataFrame, tokenizer_path: str, words_per_block: int = WORDS_PE
     def take_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_struct_array():
-                yield from _documents_of(block, n_buckets)
+                yield from map(finish.function, _documents_of(block, n_buckets))
 
     # Sorted, so that a task that is run again after an executor is lost forms the same blocks.
     texts = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    split = texts.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
     layout = "block STRING NOT NULL, doc_ids ARRAY<BIGINT>, n_words ARRAY<INT>, words BINARY, slots BINARY"
     # Both uses of the blocks read this one shuffle.
-    blocks = split.mapInArrow(gather_blocks, layout).repartition("block")
+    blocks = texts.mapInArrow(gather_blocks, layout).repartition("block")
 
     listed = blocks.mapInArrow(list_words, "block STRING, bucket INT, words ARRAY<STRING>")
     encoded = listed.groupBy("bucket").applyInArrow(
@@ -111,7 +132,7 @@ def encode(docs: DataFrame, tokenizer_path: str, words_per_block: int = WORDS_PE
     )
     by_block = encoded.groupBy("block").agg(F.collect_list(F.struct("bucket", "n_ids", "ids")).alias("encoded"))
     joined = blocks.join(by_block.hint("merge"), "block", "left")
-    return joined.mapInArrow(take_by_position, "doc_id BIGINT, ids ARRAY<INT>")
+    return joined.mapInArrow(take_by_position, finish.schema)
 
 
 def vocabulary(spark: SparkSession, tokenizer_path: str) -> DataFrame:
@@ -142,18 +163,38 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return marked.mapInArrow(_spell_documents, "doc_id BIGINT, ids ARRAY<INT>, text STRING")
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Cut texts into words, only at places that no token reaches across.
+
+    Those are before a space or line feed that follows anything but white space, and between an ASCII letter and
+    a full stop or comma.
+    """
+    data = np.frombuffer(b"".join(as_bytes(texts.drop_null())), np.uint8)
+    at = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(",")))
+    last, last_but_one = data.take(at - 1, mode="clip"), data.take(at - 2, mode="clip")
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    after_space = (last <= ord(" ")) | (last > 0x7F) & np.isin(last_but_one, _WIDE_SPACE_BYTES)
+    text_starts, is_start = offsets(byte_lengths(texts)), np.zeros(len(data) + 1, bool)
+    is_start[at[np.where(data[at] > ord(" "), after_letter, ~after_space)]] = is_start[text_starts] = True
+    starts = np.flatnonzero(is_start)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
+    return as_lists(words, np.diff(np.searchsorted(starts, text_starts)))
+
+
 def _as_block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    coded = docs["words"].flatten().dictionary_encode()
-    codes = coded.indices.to_numpy()
+    split = pa.chunked_array(map(_split, text_portions(docs["text"])))
+    coded = pc.list_flatten(split).dictionary_encode().chunks or [pa.array([], pa.string()).dictionary_encode()]
+    distinct, codes = coded[-1].dictionary, [part.indices.to_numpy() for part in coded]
     # Common words get the small slots, which compress best.
-    by_count = np.argsort(-np.bincount(codes), kind="stable")
-    words = compress_texts(coded.dictionary.take(by_count))
+    by_count = np.argsort(-sum(np.bincount(part, minlength=len(distinct)) for part in codes), kind="stable")
+    slot_of = np.argsort(by_count).astype(np.uint32)
+    words = compress_texts(distinct.take(by_count))
     block = {
         "block": [xxhash.xxh3_128_hexdigest(words + str(docs["doc_id"].to_pylist()).encode())],
         "doc_ids": as_lists(docs["doc_id"], [len(docs)]),
-        "n_words": as_lists(list_lengths(docs["words"]), [len(docs)]),
+        "n_words": as_lists(list_lengths(split), [len(docs)]),
         "words": [words],
-        "slots": [compress_numbers(np.argsort(by_count).astype(np.uint32)[codes])],
+        "slots": [compress_numbers(np.concatenate([slot_of[part] for part in codes]))],
     }
     return pa.record_batch(block)
 

@@ -4,7 +4,6 @@ Bulky results, such as token ids, are reported as digests, by which two runs or
 """
 
 import hashlib
-import zlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -49,13 +48,12 @@ def token_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
 
 def sequence_layout(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and give every piece's place and a digest of its ids."""
-    return pack(token_pieces(read_corpus(spark, input_dir), tokenizer_dir).drop("ids"))
+    return pack(token_pieces(read_corpus(spark, input_dir), tokenizer_dir, with_ids=False))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents as pieces that fit a sequence, each with its ``ids`` and their checksum."""
-    pieces = cut_pieces(encode(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir)), SEPARATOR_ID)
-    return pieces.withColumn("ids_crc32", _ids_digest(zlib.crc32, "long"))
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """The documents as pieces that fit a sequence."""
+    return encode(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), cut_pieces(SEPARATOR_ID, with_ids=with_ids))
 
 
 def near_duplicate_texts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,15 +10,18 @@ its best packing, so the result is at least as good as that.
 """
 
 import math
+import zlib
 from bisect import bisect_left, insort
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import offsets, runs
+from rooftally.llm.arrays import as_lists, list_lengths, offsets, owners, runs
+from rooftally.llm.bpe import Finish
 from rooftally.operators.numbering import with_row_number
 from rooftally.sources.scratch import stage
 
@@ -40,20 +43,32 @@ class Evolution:
     seed: int = 0
 
 
-def cut_pieces(encoded: DataFrame, separator: int, capacity: int = CAPACITY) -> DataFrame:
-    """End each document's ``ids`` with ``separator``, and cut only those that exceed ``capacity``.
+def cut_pieces(separator: int, capacity: int = CAPACITY, with_ids: bool = True) -> Finish:
+    """The finish of ``encode`` that ends each document with ``separator`` and cuts only those above ``capacity``.
 
-    Gives ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length`` and ``ids``. All pieces of a
-    document but the last are full. Null or no ids give one piece, the separator.
+    It gives ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, ``ids_crc32`` (of the ids as
+    little-endian unsigned 32-bit numbers) and, if wanted, ``ids``. All pieces of a document but the last are
+    full. A null or empty text gives one piece, the separator.
     """
-    ids = F.array_append(F.coalesce("ids", F.array()), separator)
-    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))
-    cuts = encoded.select("doc_id", ids.alias("ids")).select(
-        "doc_id", F.posexplode(F.transform(starts, lambda start: F.slice("ids", start + 1, capacity)))
-    )
-    return cuts.selectExpr(
-        "doc_id", "pos AS piece", f"pos * {capacity}L AS start", "bigint(size(col)) AS length", "col AS ids"
-    )
+
+    def cut(encoded: pa.RecordBatch) -> pa.RecordBatch:
+        n_ids = list_lengths(encoded["ids"])
+        ids = np.insert(encoded["ids"].flatten().to_numpy(), offsets(n_ids)[1:], separator).astype("<i4")
+        n_pieces = n_ids // capacity + 1
+        doc_no = owners(n_pieces)
+        piece = np.arange(len(doc_no)) - offsets(n_pieces)[doc_no]
+        lengths = np.minimum(n_ids[doc_no] + 1 - piece * capacity, capacity)
+        pieces = {
+            "doc_id": encoded["doc_id"].take(doc_no),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": lengths,
+            "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(offsets(lengths).tolist())],
+        }
+        return pa.record_batch(pieces | ({"ids": as_lists(ids, lengths)} if with_ids else {}))
+
+    schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
+    return Finish(cut, f"{schema}, ids ARRAY<INT>" if with_ids else schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evolution()) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, with_clashing_columns
 # Made-up fragments, among them all white space and what is easily mistaken for it.
 FRAGMENTS = [
     *(chr(point) for point in range(0x3001) if chr(point).isspace()),
-    *"᠎​﻿́\x00İΣß😀日.'",
+    *"᠎​﻿́\x00İΣß😀日À.,'",
     *5 * [" ", "\n"],
     *["word", "Word", "'s", "'ll", "123", "<|endoftext|>", "<|startoftext|>", "é", "\U00011f04"],
 ]
@@ -33,14 +33,14 @@ def odd_rows():
 def test_ids_are_those_of_the_whole_text(spark, request, odd_rows, which):
     path = request.getfixturevalue(which)
     tokenizer = Tokenizer.from_file(path)
-    found = encode(with_clashing_columns(documents(spark, odd_rows), "ids", "block"), path, words_per_block=500)
+    found = encode(with_clashing_columns(documents(spark, odd_rows), "ids", "block"), path, bytes_per_block=2000)
     expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in odd_rows]
     assert rows_of(found) == expected
 
 
 def test_equal_blocks_and_blocks_without_words(spark, byte_tokenizer):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (1, "a b"), (2, None), (2, "")])
-    assert rows_of(encode(docs, byte_tokenizer, words_per_block=1)) == [(1, [64, 275])] * 3 + [(2, [])] * 2
+    assert rows_of(encode(docs, byte_tokenizer, bytes_per_block=1)) == [(1, [64, 275])] * 3 + [(2, [])] * 2
 
 
 def test_decoding_any_ids_across_batches(spark, byte_tokenizer, set_conf):
