@@ -42,8 +42,10 @@ from rooftally.llm.arrays import (
 
 BYTES_PER_BLOCK = 32 << 20
 
-_WORDS_PER_BATCH = 200_000
+_WORDS_PER_BATCH = _PIECES_PER_BATCH = 200_000
 _BUCKETS_PER_PARTITION = 4
+# Words travel with this byte between them, which UTF-8 never uses.
+_BETWEEN_WORDS = b"\xff"
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
 # Words that a tokenizer must encode alike apart and together.
@@ -109,7 +111,7 @@ def encode(
             for block, compressed in zip(batch["block"], batch["words"]):
                 words = expand_texts(compressed.as_py())
                 order, buckets, sizes = _by_bucket(words, n_buckets)
-                lists = as_lists(words.take(order), sizes)
+                lists = pc.binary_join(as_lists(words.take(order).cast(pa.binary()), sizes), _BETWEEN_WORDS)
                 yield pa.record_batch({"block": pa.repeat(block, len(lists)), "bucket": buckets, "words": lists})
 
     def encode_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +128,7 @@ def encode(
     # Both uses of the blocks read this one shuffle.
     blocks = texts.mapInArrow(gather_blocks, layout).repartition("block")
 
-    listed = blocks.mapInArrow(list_words, "block STRING, bucket INT, words ARRAY<STRING>")
+    listed = blocks.mapInArrow(list_words, "block STRING, bucket INT, words BINARY")
     encoded = listed.groupBy("bucket").applyInArrow(
         encode_bucket, "block STRING, bucket INT, n_ids ARRAY<INT>, ids ARRAY<INT>"
     )
@@ -150,17 +152,20 @@ def vocabulary(spark: SparkSession, tokenizer_path: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included, without a shuffle.
+    """Replace ``ids`` by the ``text`` that they spell, special tokens included, without a shuffle.
 
     Null or no ids give an empty text, ids that are null or unknown spell nothing, and bytes that are not UTF-8
-    become U+FFFD. Every row gives one row, however long, and whether its id is null or repeated. Other columns
-    are ignored. An empty table stays empty.
+    become U+FFFD. Every row gives one row, repeated or not and however long. Other columns are carried along,
+    nulls included, but for an earlier ``text``; they travel as JSON. An empty table stays empty.
     """
-    tokens = encoded.select(F.col("doc_id").cast("long"), F.posexplode_outer("ids").alias("place", "id"))
+    others = F.struct(*(encoded[f"`{name}`"] for name in encoded.drop("ids", "text").columns))
+    tokens = encoded.select(F.to_json(others).alias("row"), "ids").selectExpr("row", "posexplode_outer(ids) AS (place, id)")
     # The size of a vocabulary is fixed by its file. A broadcast join leaves a row's tokens together and in order.
     pieces = tokens.join(F.broadcast(vocabulary(encoded.sparkSession, tokenizer_path)), "id", "left")
-    marked = pieces.selectExpr("doc_id", "coalesce(place, 0) = 0 AS opens", "int(id) AS id", "piece")
-    return marked.mapInArrow(_spell_documents, "doc_id BIGINT, ids ARRAY<INT>, text STRING")
+    marked = pieces.selectExpr("IF(place > 0, NULL, row) AS row", "piece")
+    spelled = marked.mapInArrow(_spell_rows, "row STRING, text STRING")
+    row = F.from_json("row", encoded.select(others).schema[0].dataType)
+    return spelled.select(row.alias("row"), "text").select("row.*", "text")
 
 
 def _split(texts: pa.Array) -> pa.ListArray:
@@ -210,7 +215,8 @@ def _look_up_words(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> I
     """Replace one bucket's words by their ids. Only its part of the word table is held, not the blocks' lists."""
     known_words, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
     for batch in batches:
-        words, n_words = batch["words"].flatten().cast(pa.string()), list_lengths(batch["words"])
+        lists = pc.split_pattern(batch["words"], _BETWEEN_WORDS)
+        words, n_words = lists.flatten().cast(pa.string()), list_lengths(lists)
         new_words = words.filter(pc.invert(pc.is_in(words, known_words))).unique()
         known_words = pa.concat_arrays([known_words, new_words])
         known_ids = pa.concat_arrays([known_ids, encode_words(tokenizer, new_words)])
@@ -237,28 +243,23 @@ def _documents_of(block: pa.StructScalar, n_buckets: int) -> Iterator[pa.RecordB
         yield pa.record_batch({"doc_id": block["doc_ids"].values[portion], "ids": ids})
 
 
-def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up the tokens from one that ``opens`` a document to the next, which may come in a later batch."""
-    held = []
+def _spell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join up the pieces from one that brings its ``row`` to the next, which may come in a later batch."""
+    held, n_held = [], 0
     for batch in batches:
-        starts = pc.indices_nonzero(batch["opens"])
-        if len(starts):
-            yield _spell([*held, batch[: starts[-1].as_py()]])
-            held, batch = [], batch[starts[-1].as_py() :]
+        if n_held >= _PIECES_PER_BATCH and batch["row"].null_count < len(batch):
+            next_row = pc.index(batch["row"].is_valid(), True).as_py()
+            yield _spell([*held, batch[:next_row]])
+            held, n_held, batch = [], 0, batch[next_row:]
         held.append(batch)
+        n_held += len(batch)
     if held:
         yield _spell(held)
 
 
-def _spell(whole_documents: list[pa.RecordBatch]) -> pa.RecordBatch:
-    tokens = pa.concat_batches(whole_documents)
-    starts = pc.indices_nonzero(tokens["opens"]).to_numpy().astype(np.int64)
-    lengths = np.diff(starts, append=len(tokens))
-    spelled = pc.binary_join(as_lists(tokens["piece"].cast(pa.binary()).fill_null(b""), lengths), b"")
-    has_id = tokens["id"].is_valid().to_numpy(zero_copy_only=False)
-    documents = {
-        "doc_id": tokens["doc_id"].take(starts),
-        "ids": as_lists(tokens["id"].drop_null(), sums(has_id, lengths)),
-        "text": pa.array([data.decode(errors="replace") for data in spelled.to_pylist()], pa.string()),
-    }
-    return pa.record_batch(documents)
+def _spell(whole_rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    tokens = pa.concat_batches(whole_rows)
+    starts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int64)
+    pieces = as_lists(tokens["piece"].cast(pa.binary()).fill_null(b""), np.diff(starts, append=len(tokens)))
+    texts = [data.decode(errors="replace") for data in pc.binary_join(pieces, b"").to_pylist()]
+    return pa.record_batch({"row": tokens["row"].take(starts), "text": texts})

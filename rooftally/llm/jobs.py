@@ -4,13 +4,12 @@ Bulky results, such as token ids, are reported as digests, by which two runs or
 """
 
 import hashlib
-from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.llm.bpe import decode, encode
+from rooftally.llm.bpe import IDS, Finish, decode, encode
 from rooftally.llm.chat import rotate_perspectives
 from rooftally.llm.embedding_dedup import embedding_duplicates
 from rooftally.llm.jaccard import similarity_classes
@@ -37,13 +36,9 @@ def chat_perspectives(spark: SparkSession, input_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give digests of its ids and of the decoded text."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    decoded = decode(encode(read_corpus(spark, input_dir), tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest(lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    digested = Finish(_with_ids_digest, f"{IDS.schema}, n_tokens BIGINT, ids_sha256 STRING")
+    decoded = decode(encode(read_corpus(spark, input_dir), tokenizer, digested), tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def sequence_layout(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -103,10 +98,8 @@ def repetition_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return check_repetition(read_corpus(spark, input_dir)).select("doc_id", *counts, "base_failed", "kept", *repeats)
 
 
-def _ids_digest(digest: Callable[[bytes], str | int], result_type: str) -> Column:
-    """A digest of the column ``ids``, written as little-endian unsigned 32-bit numbers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.astype("<u4").tobytes()) for ids in lists.to_numpy(zero_copy_only=False)])
-
-    return F.arrow_udf(digests, result_type)("ids")
+def _with_ids_digest(encoded: pa.RecordBatch) -> pa.RecordBatch:
+    """Add the number of ids, and a digest of them as little-endian unsigned 32-bit numbers."""
+    lists = encoded["ids"].to_numpy(zero_copy_only=False)
+    digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists]
+    return encoded.append_column("n_tokens", pa.array(map(len, lists))).append_column("ids_sha256", pa.array(digests))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from rooftally.llm.bpe import decode, encode, load_tokenizer
 from rooftally.llm.jobs import token_round_trip
 from tests.builders import rows_of
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import carries_clashing_columns, documents, with_clashing_columns
 
 # Made-up fragments, among them all white space and what is easily mistaken for it.
 FRAGMENTS = [
@@ -43,14 +43,15 @@ def test_equal_blocks_and_blocks_without_words(spark, byte_tokenizer):
     assert rows_of(encode(docs, byte_tokenizer, bytes_per_block=1)) == [(1, [64, 275])] * 3 + [(2, [])] * 2
 
 
-def test_decoding_any_ids_across_batches(spark, byte_tokenizer, set_conf):
+def test_decoding_any_ids_across_batches(spark, byte_tokenizer, set_conf, monkeypatch):
+    monkeypatch.setattr("rooftally.llm.bpe._PIECES_PER_BATCH", 20)
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rng, tokenizer = random.Random(8), Tokenizer.from_file(byte_tokenizer)
     lists = [None, [], [50256], [99_999, 64], *(rng.choices(range(400), k=rng.randint(0, 30)) for _ in range(100))]
     encoded = spark.createDataFrame([(None, [64]), (None, [64]), *enumerate(lists)], "doc_id BIGINT, ids ARRAY<INT>")
-    expected = [(n, ids or [], tokenizer.decode(ids or [], skip_special_tokens=False)) for n, ids in enumerate(lists)]
+    expected = [(n, tokenizer.decode(ids or [], skip_special_tokens=False)) for n, ids in enumerate(lists)]
     decoded = decode(with_clashing_columns(encoded.coalesce(2), "piece", "text"), byte_tokenizer)
-    assert rows_of(decoded) == [(None, [64], "a")] * 2 + expected
+    assert rows_of(decoded, "doc_id", "text") == [(None, "a")] * 2 + expected and carries_clashing_columns(decoded)
 
 
 def test_texts_are_read_and_split_once(spark, small_tables, byte_tokenizer):
