@@ -1,6 +1,8 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,29 @@ def text_portions(texts: pa.Array, n_bytes: int = 1 << 20) -> Iterator[pa.Array]
     return (texts[portion] for portion in portions(byte_lengths(texts), n_bytes))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Rows with about ``n_bytes`` of ``text`` at a time, in small slices, whatever the size of the batches."""
+    held, n_held = [], 0
+    for batch in batches:
+        # A row weighs something even without a text.
+        weights = byte_lengths(batch["text"]) + 32
+        for portion in portions(weights, min(n_bytes, 1 << 20)):
+            held.append(batch[portion])
+            n_held += weights[portion].sum()
+            if n_held >= n_bytes:
+                yield held
+                held, n_held = [], 0
+    if held:
+        yield held
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker process outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space: the distinct words, every word's index among them, and the words per text."""
     parts = pc.ascii_split_whitespace(texts)

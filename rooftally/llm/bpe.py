@@ -32,17 +32,19 @@ from rooftally.llm.arrays import (
     compress_texts,
     expand_numbers,
     expand_texts,
+    gathered,
     list_lengths,
     offsets,
-    portions,
+    release_memory,
     runs,
     sums,
     text_portions,
 )
+from rooftally.llm.tables import limit_batches
 
 BYTES_PER_BLOCK = 32 << 20
 
-_WORDS_PER_BATCH = _PIECES_PER_BATCH = 200_000
+_PIECES_PER_BATCH = 200_000
 _BUCKETS_PER_PARTITION = 4
 # Words travel with this byte between them, which UTF-8 never uses.
 _BETWEEN_WORDS = b"\xff"
@@ -95,16 +97,13 @@ def encode(
     A null or empty text has no ids, and a text of any length is encoded whole. Ids that are null or repeated
     are passed on as they are, one result per row. Other columns are ignored. An empty table stays empty.
     """
-    spark = docs.sparkSession
+    spark = limit_batches(docs.sparkSession)
     tokenizer = spark.sparkContext.broadcast(load_tokenizer(tokenizer_path))
     n_buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(byte_lengths(batch["text"]), bytes_per_block):
-                yield _as_block(batch[portion])
-        # The worker process goes on to other tasks, and would otherwise keep the memory that a block needed.
-        pa.default_memory_pool().release_unused()
+        yield from map(_as_block, gathered(batches, bytes_per_block))
+        release_memory()
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,13 +117,15 @@ def encode(
         return _look_up_words(batches, tokenizer.value)
 
     def take_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for block in batch.to_struct_array():
                 yield from map(finish.function, _documents_of(block, n_buckets))
 
     # Sorted, so that a task that is run again after an executor is lost forms the same blocks.
     texts = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    layout = "block STRING NOT NULL, doc_ids ARRAY<BIGINT>, n_words ARRAY<INT>, words BINARY, slots BINARY"
+    part = "STRUCT<doc_ids: ARRAY<BIGINT>, n_words: ARRAY<INT>, slots: BINARY>"
+    layout = f"block STRING NOT NULL, words BINARY, parts ARRAY<{part}>"
     # Both uses of the blocks read this one shuffle.
     blocks = texts.mapInArrow(gather_blocks, layout).repartition("block")
 
@@ -186,27 +187,33 @@ def _split(texts: pa.Array) -> pa.ListArray:
     return as_lists(words, np.diff(np.searchsorted(starts, text_starts)))
 
 
-def _as_block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    split = pa.chunked_array(map(_split, text_portions(docs["text"])))
-    coded = pc.list_flatten(split).dictionary_encode().chunks or [pa.array([], pa.string()).dictionary_encode()]
-    distinct, codes = coded[-1].dictionary, [part.indices.to_numpy() for part in coded]
+def _as_block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for some documents. Their slots are kept in small parts, which can be expanded one at a time."""
+    n_words, coded = [], []
+    for split in (_split(part["text"]) for part in parts):
+        n_words.append(list_lengths(split))
+        coded.append(split.flatten().dictionary_encode())
+    merged = pa.concat_arrays([part.dictionary for part in coded]).dictionary_encode()
+    counts = np.bincount(merged.indices, np.concatenate([np.bincount(part.indices.to_numpy()) for part in coded]))
     # Common words get the small slots, which compress best.
-    by_count = np.argsort(-sum(np.bincount(part, minlength=len(distinct)) for part in codes), kind="stable")
-    slot_of = np.argsort(by_count).astype(np.uint32)
-    words = compress_texts(distinct.take(by_count))
-    block = {
-        "block": [xxhash.xxh3_128_hexdigest(words + str(docs["doc_id"].to_pylist()).encode())],
-        "doc_ids": as_lists(docs["doc_id"], [len(docs)]),
-        "n_words": as_lists(list_lengths(split), [len(docs)]),
-        "words": [words],
-        "slots": [compress_numbers(np.concatenate([slot_of[part] for part in codes]))],
+    by_count = np.argsort(-counts, kind="stable")
+    slots = as_lists(np.argsort(by_count).astype(np.uint32)[merged.indices], [len(part.dictionary) for part in coded])
+
+    doc_ids, words = pa.concat_arrays([part["doc_id"] for part in parts]), compress_texts(merged.dictionary.take(by_count))
+    described = {
+        "doc_ids": as_lists(doc_ids, list(map(len, parts))),
+        "n_words": n_words,
+        "slots": [compress_numbers(own.values.take(part.indices).to_numpy()) for own, part in zip(slots, coded)],
     }
-    return pa.record_batch(block)
+    name = xxhash.xxh3_128_hexdigest(words + str(doc_ids.to_pylist()).encode())
+    in_one_list = as_lists(pa.record_batch(described).to_struct_array(), [len(parts)])
+    return pa.record_batch({"block": [name], "words": [words], "parts": in_one_list})
 
 
 def _by_bucket(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that puts the words of each bucket together, those buckets, and how many words each gets."""
-    buckets = (np.fromiter(map(zlib.crc32, as_bytes(words)), np.int64, len(words)) % n_buckets).astype(np.int32)
+    hashes = (zlib.crc32(word) % n_buckets for some in text_portions(words) for word in as_bytes(some))
+    buckets = np.fromiter(hashes, np.int32, len(words))
     order = np.argsort(buckets, kind="stable")
     return order, *runs(buckets[order])
 
@@ -226,21 +233,23 @@ def _look_up_words(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> I
         yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"], **found})
 
 
+def _ids_by_slot(block: pa.StructScalar, n_buckets: int) -> pa.ListArray:
+    if not block["encoded"].is_valid:
+        return pa.array([], pa.list_(pa.int32()))
+    encoded = block["encoded"].values
+    # Blocks of repeated rows may be equal, and then each gets the lists of all of them.
+    encoded = encoded.take(np.unique(encoded.field("bucket"), return_index=True)[1])
+    ids = as_lists(encoded.field("ids").flatten(), encoded.field("n_ids").flatten().to_numpy())
+    return ids.take(np.argsort(_by_bucket(expand_texts(block["words"].as_py()), n_buckets)[0]))
+
+
 def _documents_of(block: pa.StructScalar, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    ids_by_slot = pa.array([], pa.list_(pa.int32()))
-    if block["encoded"].is_valid:
-        encoded = block["encoded"].values
-        # Blocks of repeated rows may be equal, and then each gets the lists of all of them.
-        encoded = encoded.take(np.unique(encoded.field("bucket"), return_index=True)[1])
-        ids = as_lists(encoded.field("ids").flatten(), encoded.field("n_ids").flatten().to_numpy())
-        ids_by_slot = ids.take(np.argsort(_by_bucket(expand_texts(block["words"].as_py()), n_buckets)[0]))
-
-    n_words = block["n_words"].values.to_numpy()
-    slots = as_lists(expand_numbers(block["slots"].as_py()), n_words)
-    for portion in portions(n_words, _WORDS_PER_BATCH):
-        by_position = ids_by_slot.take(slots[portion].flatten())
-        ids = as_lists(by_position.flatten(), sums(list_lengths(by_position), n_words[portion]))
-        yield pa.record_batch({"doc_id": block["doc_ids"].values[portion], "ids": ids})
+    ids_by_slot = _ids_by_slot(block, n_buckets)
+    release_memory()
+    for part in block["parts"]:
+        by_position = ids_by_slot.take(expand_numbers(part["slots"].as_py()))
+        ids = as_lists(by_position.flatten(), sums(list_lengths(by_position), part["n_words"].values.to_numpy()))
+        yield pa.record_batch({"doc_id": part["doc_ids"].values, "ids": ids})
 
 
 def _spell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

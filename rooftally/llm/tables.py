@@ -22,6 +22,12 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession) -> SparkSession:
+    """Keep the session's Arrow batches small. Each is held twice outside the heap, by the JVM and by Python."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return spark
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that the variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
