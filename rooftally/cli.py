@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -23,13 +23,14 @@ _LINK_RULES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="rooftally", description="Run a job on the tables in an input folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command.set_defaults(function=job)
         command.add_argument("--input", required=True, help="the folder with the input tables")
         command.add_argument("--output", help="the folder to write to; without it the first rows are printed")
         parameters = inspect.signature(job).parameters
@@ -51,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job. One that writes no tables of its own has its result stored under its name."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     parameters = inspect.signature(job).parameters
     options = {}
     if "output_dir" in parameters:
@@ -70,9 +71,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         write_table(result, arguments.output, arguments.job)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Parse the command line, start a session and run the job."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
     started = time.monotonic()

@@ -94,7 +94,8 @@ class Crawl:
         """The ``outcomes`` of what ``parse_captures`` has read."""
         parsed = {portal: pages.filter(FORMATS[portal].layout.applies).drop("links") for portal in self.portals}
         links = with_columns(pages.filter(C_SEARCH.applies), entries="links").drop("links")
-        return self._all_outcomes(parsed, select_link_pages(self.sheet, links, self.link_rules) if "c" in parsed else None)
+        searches = select_link_pages(self.sheet, links, self.link_rules) if "c" in parsed else None
+        return self._all_outcomes(parsed, searches)
 
     def parsed_pages(self, portal: str, columns: Sequence[str]) -> DataFrame:
         """Every delivered capture that can hold listings of the portal, with its entries validated."""

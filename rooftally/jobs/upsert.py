@@ -24,8 +24,8 @@ class KnownListings:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        side_schema = ddl(LISTING_TYPES | TRACE_TYPES)
-        self._without_id = SnapshotTable(spark, f"{output_dir}/listings_without_id", side_schema, "trunc(run_date, 'month')")
+        side_schema, by_month = ddl(LISTING_TYPES | TRACE_TYPES), "trunc(run_date, 'month')"
+        self._without_id = SnapshotTable(spark, f"{output_dir}/listings_without_id", side_schema, by_month)
         self._table = SnapshotTable(spark, f"{output_dir}/known_listings", ddl(_TYPES), "trunc(first_seen, 'month')")
 
     def start(self, archive: DataFrame) -> None:

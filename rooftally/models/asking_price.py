@@ -64,7 +64,8 @@ class Valuer:
         """Learn from those of the described listings that have an amount."""
         priced = listings.filter("amount IS NOT NULL")
         medians = dict(group_quantiles(priced, ["deal"], {"median": median("amount")}).collect())
-        examples = stage(with_columns(priced, level=f"ln(amount / {_by_deal(medians)})", place="coalesce(district, cell)"))
+        level = f"ln(amount / {_by_deal(medians)})"
+        examples = stage(with_columns(priced, level=level, place="coalesce(district, cell)"))
         in_place = look_up(examples, _place_effects(examples, "level"), ["place"], "left")
         weight = f"1 / (1 + pow(target / {math.log(HALF_WEIGHT_FACTOR)}, 4))"
         weighted = in_place.selectExpr("features", "level - coalesce(effect, 0) AS target", f"{weight} AS weight")

@@ -49,7 +49,8 @@ def discover_themes(descriptions: DataFrame) -> DataFrame:
     counted = pairs.join(terms, "term").join(terms.toDF("other", "n_other"), "other")
     associated = counted.filter(f"n_shared >= {MIN_SHARED_PART} * greatest(n_clauses, n_other)")
 
-    members = stage(connected_components(associated.select("term", "other")).toDF("term", "component").join(terms, "term"))
+    components = connected_components(associated.select("term", "other")).toDF("term", "component")
+    members = stage(components.join(terms, "term"))
     ranked = with_columns(members, rank="row_number() OVER (PARTITION BY component ORDER BY n_clauses DESC, term)")
     name = "array_join(sort_array(collect_list(struct(rank, term))).term, ', ')"
     names = ranked.filter(f"rank <= {TERMS_PER_NAME}").groupBy("component").agg(*named(theme=name))

@@ -123,7 +123,8 @@ def _doubtful_crowds(members: DataFrame, found: DataFrame, rule: LinkRule) -> Da
     # Each member is within one radius of its box's corner.
     close = pairs_within(corners, corners, 3 * rule.radius_m + 1, rule.keys)
     doubtful = close.filter(f"cluster < other_cluster AND {_boxes_may_link(rule)}")
-    return stage(doubtful.selectExpr("crowd", "other_crowd", "string(crowd) AS part", "string(other_crowd) AS other_part"))
+    as_parts = named(part="string(crowd)", other_part="string(other_crowd)")
+    return stage(doubtful.select("crowd", "other_crowd", *as_parts))
 
 
 def _cut(points: DataFrame, rule: LinkRule) -> DataFrame:

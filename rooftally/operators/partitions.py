@@ -1,11 +1,16 @@
 """Keeping the cores busy on small inputs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A scan with more splits per core than this is large, and is not examined further.
 _SMALL_SCAN_SPLITS_PER_CORE = 2
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan out ahead of costly per-row work, if half of the cores would otherwise idle.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions import geo
 from rooftally.functions.sql import listed, with_columns
+from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage
 
 
@@ -59,11 +60,12 @@ def _in_blocks(visits: DataFrame, residents: DataFrame, per_block: int) -> tuple
         return visits, residents
     crowded = stage(sizes.selectExpr("_home AS _cell", f"ceil(count / {per_block}) AS _n_blocks"))
     # Adaptive execution goes by the bytes that enter a join, and would merge these few rows into one task.
-    n_tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(visits.sparkSession)
 
     def deal(rows: DataFrame, cell: str, blocks: str) -> DataFrame:
         sized = rows.join(crowded, F.expr(f"{cell} = _cell"), "left").fillna(1, ["_n_blocks"])
-        dealt = with_columns(sized.selectExpr(*rows.columns, f"{blocks} AS _block"), **{cell: f"xxhash64({cell}, _block)"})
+        in_blocks = sized.selectExpr(*rows.columns, f"{blocks} AS _block")
+        dealt = in_blocks.withColumn(cell, F.xxhash64(cell, "_block"))
         return dealt.drop("_block").repartition(n_tasks, cell)
 
     own_block = f"pmod(xxhash64({listed(residents.columns)}), _n_blocks)"

@@ -9,11 +9,13 @@ from rooftally.portals.pages import B_SEARCH
 
 DATE_TEXT = field("publishedOn").unpacked
 IS_RENT = "search_type != 'sale'"
-_FEATURES = Value(field("features").unpacked, at("entry", ".features", "ARRAY<STRUCT<iconId: STRING, content: VARIANT>>"))
+_FEATURE_VARIANTS = at("entry", ".features", "ARRAY<STRUCT<iconId: STRING, content: VARIANT>>")
+_FEATURES = Value(field("features").unpacked, _FEATURE_VARIANTS)
 
 
 def _first_feature(icon: str, member: str = "") -> Value:
-    return Value(*(f"get(filter({features}, feature -> feature.iconId = '{icon}'), 0){member}" for features in _FEATURES))
+    has_icon = f"feature -> feature.iconId = '{icon}'"
+    return Value(*(f"get(filter({features}, {has_icon}), 0){member}" for features in _FEATURES))
 
 
 def _rooms(icon: str, partner_icon: str) -> str:

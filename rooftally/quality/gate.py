@@ -27,7 +27,8 @@ def judge_exports(archive: DataFrame) -> DataFrame:
     exports = days.selectExpr(f"explode(array({literals(PORTALS)})) AS listing_source", "run_date")
     earlier_weeks = f"""PARTITION BY listing_source, weekday(run_date) ORDER BY run_date
         ROWS BETWEEN {WEEKS_COMPARED} PRECEDING AND 1 PRECEDING"""
-    compared = with_columns(exports.join(counts, _EXPORT, "left"), expected_usable=f"avg(n_usable) OVER ({earlier_weeks})")
+    counted = exports.join(counts, _EXPORT, "left")
+    compared = with_columns(counted, expected_usable=f"avg(n_usable) OVER ({earlier_weeks})")
     too_few = f"n_usable = 0 OR n_usable < {MIN_USABLE_PART} * expected_usable"
     verdict = case([("n_rows IS NULL", "'missing'"), (too_few, "'held'")], otherwise="'published'")
     return with_columns(compared, verdict=verdict).fillna(0, ["n_rows", "n_usable"])

@@ -269,7 +269,8 @@ def test_the_backfill_lifts_the_link_rules_that_the_command_line_names(spark, tm
         ("4/", "later_page", "ShortPrice", None),
         ("5/", "later_page", "NotFetched", None),
     ]
-    assert stored("listings", "capture_id") == [(1,), (2,)] and stored("requests", "right(url, 2)") == [("3/",), ("5/",)]
+    assert stored("listings", "capture_id") == [(1,), (2,)]
+    assert stored("requests", "right(url, 2)") == [("3/",), ("5/",)]
     run(spark, build_parser().parse_args([*command, "--first-page-only"]))
     assert stored("listings", "capture_id") == [(1,)] and stored("requests") == []
 

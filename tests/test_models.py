@@ -93,7 +93,8 @@ def test_every_one_of_many_subtypes_is_predicted(spark, tmp_path, output):
 
 
 def test_a_classifier_tells_whether_it_converged(spark):
-    examples = with_features(spark.range(200).selectExpr("id % 7 < id % 3 AS target", "id"), tags(a="id % 7", b="id % 3"))
+    numbers = spark.range(200).selectExpr("id % 7 < id % 3 AS target", "id")
+    examples = with_features(numbers, tags(a="id % 7", b="id % 3"))
     assert [TokenModel.fit_chances(examples, 1, max_passes).converged for max_passes in (2, 100)] == [False, True]
 
 
@@ -222,7 +223,11 @@ def test_a_group_that_mentions_no_theme_still_has_a_row(spark, tmp_path):
     archive = [archive_row(n, description="Double glazing.") for n in range(10)]
     archive += [archive_row(10, displayaddress="AB2"), archive_row(11, displayaddress=None, description="Odd.")]
     mix = description_themes(spark, input_folder(tmp_path, listing_archive=archive))
-    assert rows_of(mix, "district", "theme", "n_mentions") == [(None, None, 0), ("AB1", "double, glazing", 20), ("AB2", None, 0)]
+    assert rows_of(mix, "district", "theme", "n_mentions") == [
+        (None, None, 0),
+        ("AB1", "double, glazing", 20),
+        ("AB2", None, 0),
+    ]
 
 
 def test_theme_shares_add_up_in_every_group(spark, small_tables):

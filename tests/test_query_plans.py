@@ -59,7 +59,7 @@ def test_the_whole_run_scans_each_page_table_once(spark, many_files):
     assert len(operators(parsing, "FileScan")) == 2 and not operators(parsing, "Exchange")
     selecting = executed_plan(crawl.outcomes())
     assert not any(re.search("body#|_pages.parquet", line) for line in selecting)
-    assert not any(re.search("Python|CartesianProduct|NestedLoop|SinglePartition", line) for line in parsing + selecting)
+    assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", "".join(parsing + selecting))
 
 
 def test_listings_and_quarantine_each_read_only_their_own_staged_files(spark, small_tables):

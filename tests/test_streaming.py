@@ -142,7 +142,8 @@ def test_the_live_flow_follows_late_captures_across_stops(spark, tmp_path, monke
     ends_the_search = search_page(3, "b", [], page_no=2)
     second = [*first, ends_the_search, detail_page(1, 1, C_ENTRY), search_page(4, "a", [A_ENTRY], run_date=day(0))]
     rejected = search_page(7, "b", [], fetch_error="TimeoutError", fetched_at=minute(2))
-    third = [search_page(5, "c", [link(1), link(2)]), search_page(6, "b", 2 * [B_ENTRY], fetched_at=minute(1)), rejected]
+    fetched_again = search_page(6, "b", 2 * [B_ENTRY], fetched_at=minute(1))
+    third = [search_page(5, "c", [link(1), link(2)]), fetched_again, rejected]
     loads = [{"captures": captures} for captures in (first, second, third)]
     listings = run_with_stops(spark, landing_to_listings_stream, loads, tmp_path, monkeypatch, arrive)
     assert rows_of(listings, "listing_source", "capture_id") == [("a", 4), ("b", 6), ("b", 6), ("c", 1)]
