@@ -125,9 +125,18 @@ def expand_texts(compressed: bytes) -> pa.Array:
     return pa.ipc.open_stream(compressed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()["text"]
 
 
-def smallest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the smallest node that the edges ``one``-``other`` lead to."""
-    root = np.arange(n_nodes)
+def smallest_reachable(linked: np.ndarray, first_column: int) -> np.ndarray:
+    """For each node, the smallest one that links lead to. The matrix's columns are the nodes from ``first_column``."""
+    root = np.arange(first_column + linked.shape[1])
+    # The first link of each row and of each column leaves few links of a dense matrix to look at.
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    root = _join_roots(root, rows, first_column + linked.argmax(axis=1)[rows])
+    root = _join_roots(root, linked.argmax(axis=0)[columns], first_column + columns)
+    rows, columns = np.nonzero(linked & (root[: len(linked), None] != root[first_column:]))
+    return _join_roots(root, rows, first_column + columns)
+
+
+def _join_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     while (apart := root[one] != root[other]).any():
         one, other = root[one[apart]], root[other[apart]]
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import as_lists, list_lengths, smallest_reachable
-from rooftally.llm.tiles import facing_tiles
+from rooftally.llm.tiles import each_facing, facing_tiles
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import look_up
 from rooftally.sources.scratch import stage
@@ -144,7 +144,7 @@ def _hash_udf(hashing: CrossPolytope) -> Callable[..., Column]:
 def _find_links(nodes: DataFrame, min_cosine: float, buckets_per_table: int, vectors_per_tile: int) -> DataFrame:
     """Partial results, each a ``node``, a number of rows that it links to, and a ``root`` that it is connected with."""
     reach = math.sqrt(2 - 2 * min_cosine)
-    anchors = nodes.groupBy("anchor").agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    anchors = nodes.groupBy("anchor").agg(F.min_by("node", F.xxhash64("key")).alias("node"), F.count("*").alias("size"))
     centres = stage(anchors.filter(F.col("size") > CROWD_SIZE).join(nodes.select("node", "unit"), "node"))
     centres = centres.selectExpr("anchor", "unit AS centre")
     placed = nodes.join(centres, "anchor", "left").withColumn("radius", _distance("unit", "centre"))
@@ -158,11 +158,12 @@ def _find_links(nodes: DataFrame, min_cosine: float, buckets_per_table: int, vec
     pairs = pairs.join(rings.toDF("one", "a"), "one", "left").join(rings.toDF("other", "b"), "other", "left")
     furthest = _distance("a.centre", "b.centre") + F.col("a.radius") + F.col("b.radius")
     all_link = F.coalesce(furthest < reach - _ROUNDING_MARGIN, F.lit(False)).alias("all_link")
-    pairs = stage(pairs.select("one", "other", all_link, *(F.col(ring).dropFields("centre").alias(ring) for ring in "ab")))
+    without_centres = (F.col(ring).dropFields("centre").alias(ring) for ring in "ab")
+    pairs = stage(pairs.select("one", "other", all_link, *without_centres))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_links(one.values, other.values, is_same.as_py(), min_cosine) for one, other, is_same in zip(*batch.columns)]
+            found = [_links(*tiles, min_cosine) for tiles in each_facing([batch])]
             yield pa.record_batch(list(np.hstack(found)), names=["node", "n_linked", "root"])
 
     doubtful = pairs.filter("NOT all_link").select("one", "other")
@@ -210,10 +211,9 @@ def _links(one: pa.StructArray, other: pa.StructArray, is_same: bool, min_cosine
         linked = np.triu(linked, 1)
 
     n_linked = np.zeros(len(both), np.int64)
-    n_linked[rows] += linked @ n_copies[columns]
-    n_linked[columns] += n_copies[rows] @ linked
-    left, right = np.nonzero(linked)
-    roots = smallest_reachable(len(both), left, right + columns.start)
+    n_linked[rows] += np.einsum("ij,j->i", linked, n_copies[columns])
+    n_linked[columns] += np.einsum("ij,i->j", linked, n_copies[rows])
+    roots = smallest_reachable(linked, columns.start)
     return np.stack([nodes, n_linked, nodes[roots]])[:, n_linked > 0]
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rooftally.llm.arrays import list_lengths, owners, smallest_reachable
 from rooftally.llm.shingles import BYTES_PER_BLOCK, counted_shingles
 from rooftally.llm.tables import document_key
+from rooftally.llm.tiles import each_facing, facing_tiles
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import look_up
 from rooftally.sources.scratch import stage
@@ -57,6 +58,34 @@ def similarity_classes(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, n_words: int = 5, min_percent: int = 80, sets_per_tile: int = SETS_PER_TILE
+) -> DataFrame:
+    """The links behind ``similarity_classes``, as ``doc_id``, a later ``other_doc_id`` and their ``similarity``.
+
+    Of documents with equal sets the first stands for all: it is paired with each of the others, and with the
+    first document of every similar set. So no link is lost, and the result is quadratic in a group of near copies.
+    """
+    signed, members = _index(docs, n_words, min_percent, BYTES_PER_BLOCK)
+
+    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one, other, is_same in each_facing(batches):
+            similarity = _similarities(one, other, min_percent)
+            rows, columns = np.nonzero(np.triu(similarity, 1) if is_same else similarity)
+            keys = {"one": one.field("set_key").take(rows), "other": other.field("set_key").take(columns)}
+            yield pa.record_batch(keys | {"similarity": similarity[rows, columns]})
+
+    facing = _facing_sets(members, _candidate_families(members, min_percent), sets_per_tile)
+    links = facing.mapInArrow(list_links, "one STRING, other STRING, similarity DOUBLE")
+    firsts = signed.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("first"))
+    between_sets = links.join(firsts.toDF("one", "doc"), "one").join(firsts.toDF("other", "first"), "other")
+    within_sets = look_up(signed, firsts, ["set_key"]).filter("doc != first").selectExpr("doc", "first", "1D")
+    pairs = between_sets.select("doc", "first", "similarity").union(within_sets)
+    return pairs.selectExpr(
+        "least(doc, first).doc_id AS doc_id", "greatest(doc, first).doc_id AS other_doc_id", "similarity"
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 80) -> DataFrame:
     """One row of each of the ``similarity_classes``, the one with the smallest id, with its own columns.
 
@@ -121,6 +150,23 @@ def _group_documents(
     docs: DataFrame, n_words: int, min_percent: int, sets_per_tile: int, bytes_per_block: int
 ) -> DataFrame:
     """``doc``, ``n_shingles``, and a ``group`` that linked documents share; null for an empty set."""
+    signed, members = _index(docs, n_words, min_percent, bytes_per_block)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.concat_batches([_links(one, other, min_percent) for one, other, _ in each_facing([batch])])
+
+    unsettled = _candidate_families(members, min_percent).filter("one != other OR NOT one.settled")
+    verified = _facing_sets(members, unsettled, sets_per_tile).mapInArrow(link, "one STRING, other STRING")
+    to_leaders = members.filter("family.settled AND set_key != leader").select("set_key", "leader")
+    components = stage(connected_components(to_leaders.union(verified))).toDF("set_key", "component")
+    return signed.join(components, "set_key", "left").selectExpr(
+        "doc", "n_shingles", "IF(n_shingles > 0, coalesce(component, set_key), NULL) AS `group`"
+    )
+
+
+def _index(docs: DataFrame, n_words: int, min_percent: int, bytes_per_block: int) -> tuple[DataFrame, DataFrame]:
+    """Every document with its set and signatures; and the distinct sets that may have a link, with their family."""
     if n_words < 1 or not 1 <= min_percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent")
 
@@ -140,17 +186,7 @@ def _group_documents(
 
     counted = counted_shingles(docs.select(document_key().alias("doc"), "text"), n_words, bytes_per_block)
     signed = stage(counted.mapInArrow(sign, counted.drop("levels").withColumn("signatures", F.col("shared")).schema))
-    # Equal sets count once from here on. Spark applies this limit before the shuffle too.
-    copy_no = F.row_number().over(Window.partitionBy("set_key").orderBy("doc"))
-    sets = signed.dropna(subset="signatures").withColumn("copy_no", copy_no).filter("copy_no = 1")
-
-    members = stage(_families(signed, sets, min_percent))
-    to_leaders = members.filter("family.settled AND set_key != leader").select("set_key", "leader")
-    links = to_leaders.union(_verify(members, _candidate_families(members, min_percent), min_percent, sets_per_tile))
-    components = stage(connected_components(links)).toDF("set_key", "component")
-    return signed.join(components, "set_key", "left").selectExpr(
-        "doc", "n_shingles", "IF(n_shingles > 0, coalesce(component, set_key), NULL) AS `group`"
-    )
+    return signed, stage(_families(signed.dropna(subset="signatures"), min_percent))
 
 
 def _is_similar(n_common: Column | np.ndarray, n_both: Column | np.ndarray, min_percent: int) -> Column | np.ndarray:
@@ -158,13 +194,18 @@ def _is_similar(n_common: Column | np.ndarray, n_both: Column | np.ndarray, min_
     return 100 * n_common >= min_percent * (n_both - n_common)
 
 
-def _families(signed: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Compare each set with its anchor's ``leader``, the member with the fewest tokens that no other set has."""
-    anchor = F.col("signatures")[0].alias("anchor")
-    rank = F.row_number().over(Window.partitionBy("anchor").orderBy(F.col("n_shingles") - F.size("shared"), "set_key"))
-    anchored = signed.dropna(subset="signatures").select(anchor, "set_key", "n_shingles", "shared")
-    leaders = anchored.withColumn("rank", rank).filter("rank = 1")
-    led = look_up(sets.select("*", anchor), leaders.select("anchor", F.struct("*").alias("leader")), ["anchor"])
+def _families(signed: DataFrame, min_percent: int) -> DataFrame:
+    """Compare each distinct set with its anchor's ``leader``, the set with the fewest tokens of its own."""
+    anchored = signed.withColumn("anchor", F.col("signatures")[0])
+
+    # Spark applies a rank limit before the shuffle too, so a huge group of copies makes no hot key.
+    def first_of_each(key: str, *order: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        return anchored.withColumn("rank", rank).filter("rank = 1")
+
+    leaders = first_of_each("anchor", F.col("n_shingles") - F.size("shared"), "set_key")
+    leaders = leaders.select("anchor", F.struct("set_key", "n_shingles", "shared").alias("leader"))
+    led = look_up(first_of_each("set_key", "doc"), leaders, ["anchor"])
     n_common = F.size(F.array_intersect("shared", "leader.shared")).cast("long")
     settled = _is_similar(n_common, F.col("n_shingles") + F.col("leader.n_shingles"), min_percent)
     family = F.struct("anchor", (F.expr("set_key = leader.set_key") | settled).alias("settled")).alias("family")
@@ -180,45 +221,26 @@ def _candidate_families(members: DataFrame, min_percent: int) -> DataFrame:
     meets = f"""a.signature = b.signature AND a.family < b.family
         AND 100 * a.largest >= {min_percent} * b.smallest AND 100 * b.largest >= {min_percent} * a.smallest"""
     across = postings.alias("a").join(postings.alias("b"), F.expr(meets)).select("a.family", "b.family")
-    within = members.filter("NOT family.settled").select("family", "family")
+    within = members.select("family", "family")
     return across.union(within).toDF("one", "other").distinct()
 
 
-def _verify(members: DataFrame, candidates: DataFrame, min_percent: int, sets_per_tile: int) -> DataFrame:
-    """Pairs of set keys that connect all that the links between the candidate families connect."""
+def _facing_sets(members: DataFrame, candidates: DataFrame, sets_per_tile: int) -> DataFrame:
     load = F.greatest(F.count("*") / sets_per_tile, F.sum("n_shingles") / TOKENS_PER_TILE)
-    loads = members.groupBy("family").agg(load.alias("load"))
-    tile_no = F.pmod(F.xxhash64("set_key"), F.ceil("load")).alias("tile_no")
-    tiles = (
-        look_up(members, loads, ["family"])
-        .groupBy(F.struct("family", tile_no).alias("tile"))
-        .agg(F.collect_list(F.struct("set_key", "n_shingles", "shared")).alias("sets"))
-    )
+    return facing_tiles(members, stage(candidates), F.struct("set_key", "n_shingles", "shared"), load)
 
-    pairs = candidates
-    for side in ("one", "other"):
-        its_tiles = f"transform(sequence(0, ceil(load) - 1), n -> struct(load, struct({side} AS family, n AS tile_no) AS tile))"
-        pairs = pairs.join(loads.toDF(side, "load"), side).withColumn(side, F.explode(F.expr(its_tiles))).drop("load")
-    # The lighter tile travels to the heavier one, which is then not copied through a shuffle.
-    pairs = pairs.filter("one.tile <= other.tile").selectExpr(
-        "least(one, other).tile AS light", "greatest(one, other).tile AS heavy"
-    )
-    facing = pairs.join(tiles.toDF("light", "one"), "light").join(tiles.toDF("heavy", "other"), "heavy")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.concat_batches([_links(one.values, other.values, min_percent) for one, other in zip(*batch.columns)])
 
-    return facing.select("one", "other").mapInArrow(link, "one STRING, other STRING")
+def _similarities(one: pa.StructArray, other: pa.StructArray, min_percent: int) -> np.ndarray:
+    """The Jaccard similarity of every two sets of two tiles that link, and 0 for the others."""
+    n_both = np.add.outer(one.field("n_shingles").to_numpy(), other.field("n_shingles").to_numpy())
+    n_common = _intersection_sizes(one.field("shared"), other.field("shared"))
+    return _is_similar(n_common, n_both, min_percent) * n_common / (n_both - n_common)
 
 
 def _links(one: pa.StructArray, other: pa.StructArray, min_percent: int) -> pa.RecordBatch:
     """A spanning forest of the links between two tiles."""
-    n_both = np.add.outer(one.field("n_shingles").to_numpy(), other.field("n_shingles").to_numpy())
-    n_common = _intersection_sizes(one.field("shared"), other.field("shared"))
-    rows, columns = np.nonzero(_is_similar(n_common, n_both, min_percent))
     keys = pa.concat_arrays([one.field("set_key"), other.field("set_key")])
-    roots = smallest_reachable(len(keys), rows, columns + len(one))
+    roots = smallest_reachable(_similarities(one, other, min_percent) > 0, len(one))
     linked = np.flatnonzero(roots != np.arange(len(keys)))
     return pa.record_batch({"one": keys.take(linked), "other": keys.take(roots[linked])})
 

@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from rooftally.llm.arrays import (
     as_bytes,
     as_lists,
-    byte_lengths,
     compress_texts,
     expand_texts,
+    gathered,
     list_lengths,
     offsets,
-    portions,
+    release_memory,
     runs,
     split_words,
     sums,
     text_portions,
 )
+from rooftally.llm.tables import limit_batches
 from rooftally.sources.scratch import stage
 
 BYTES_PER_BLOCK = 8 << 20
@@ -48,15 +49,13 @@ def counted_shingles(texts: DataFrame, n_words: int, bytes_per_block: int = BYTE
     doc_type = texts.schema["doc"].dataType.simpleString()
 
     def gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = byte_lengths(batch["text"])
-            for portion in portions(lengths, bytes_per_block):
-                docs, compressed = batch["doc"][portion], compress_texts(batch["text"][portion])
-                block = {"docs": as_lists(docs, [len(docs)]), "texts": [compressed]}
-                yield pa.record_batch(block | {"n_bytes": [int(lengths[portion].sum())]})
-
-    gathered = texts.mapInArrow(gather_blocks, f"docs ARRAY<{doc_type}>, texts BINARY, n_bytes BIGINT")
-    blocks = stage(gathered.withColumn("block", F.monotonically_increasing_id()))
+        for rows in map(pa.concat_batches, gathered(batches, bytes_per_block)):
+            block = {"docs": as_lists(rows["doc"], [len(rows)]), "texts": [compress_texts(rows["text"])]}
+            yield pa.record_batch(block | {"n_bytes": [rows["text"].nbytes]})
+
+    limit_batches(texts.sparkSession)
+    unnamed = texts.mapInArrow(gather_blocks, f"docs ARRAY<{doc_type}>, texts BINARY, n_bytes BIGINT")
+    blocks = stage(unnamed.withColumn("block", F.monotonically_increasing_id()))
     n_buckets = math.ceil((blocks.agg(F.sum("n_bytes")).first()[0] or 1) / bytes_per_block)
 
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +79,7 @@ def counted_shingles(texts: DataFrame, n_words: int, bytes_per_block: int = BYTE
             "shared": as_lists(shingles[is_shared].view(np.int64), sums(is_shared, sizes)),
             "levels": as_lists(levels[is_shared], sums(is_shared, sizes)),
         }
+        release_memory()
         return pa.table(documents)
 
     counted = blocks.select("block", "texts").mapInArrow(

@@ -4,10 +4,14 @@ Every item belongs to one *family* of likely duplicates, and candidates are pair
 cut into *tiles* that fit a task, and two tiles are compared as matrices.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.joins import look_up
+from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage
 
 
@@ -32,11 +36,21 @@ def facing_tiles(members: DataFrame, candidates: DataFrame, item: Column, load:
         return F.expr(f"explode(transform(sequence(0, ceil({side}_load) - 1), tile_no -> {tile}))")
 
     pairs = candidates.join(loads.toDF("one", "one_load"), "one").join(loads.toDF("other", "other_load"), "other")
-    # Dealt out half-way, so that the tile pairs of two huge families are not all listed by one task.
-    pairs = pairs.withColumn("one", each_tile("one")).repartition("one", "other").withColumn("other", each_tile("other"))
+    # Dealt out half-way, so that the tile pairs of two huge families are not all listed by one task. They are few
+    # bytes and much work, so adaptive execution must not merge their partitions.
+    n_tasks = shuffle_partitions(members.sparkSession)
+    pairs = pairs.withColumn("one", each_tile("one")).repartition(n_tasks, "one", "other")
+    pairs = pairs.withColumn("other", each_tile("other"))
     # The lighter tile travels to the heavier one, which is then not copied through a shuffle.
     pairs = pairs.filter("one.tile <= other.tile").selectExpr(
         "least(one, other).tile AS light", "greatest(one, other).tile AS heavy"
     )
     facing = pairs.join(tiles.toDF("light", "one"), "light").join(tiles.toDF("heavy", "other"), "heavy")
     return facing.selectExpr("one", "other", "light = heavy AS is_same")
+
+
+def each_facing(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, bool]]:
+    """The rows of ``facing_tiles``, within a task."""
+    for batch in batches:
+        for one, other, is_same in zip(*batch.columns):
+            yield one.values, other.values, is_same.as_py()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from rooftally.llm import jaccard
-from rooftally.llm.jaccard import drop_near_duplicates, prefix_signatures, similarity_classes
+from rooftally.llm.jaccard import drop_near_duplicates, prefix_signatures, similar_pairs, similarity_classes
 from rooftally.llm.jobs import near_duplicate_texts
 from tests.builders import rows_of
 from tests.compare import assert_same_rows
@@ -26,11 +26,13 @@ def is_similar(one, other, min_percent):
     return bool(one) and 100 * len(one & other) >= min_percent * len(one | other)
 
 
+def set_of(text, n_words):
+    words = re.findall(rb"\S+", (text or "").encode().lower())
+    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))}
+
+
 def classes_by_hand(texts, n_words, min_percent):
-    sets = []
-    for text in texts:
-        words = re.findall(rb"\S+", (text or "").encode().lower())
-        sets.append({tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))})
+    sets = [set_of(text, n_words) for text in texts]
     links = [pair for pair in combinations(range(len(sets)), 2) if is_similar(*(sets[n] for n in pair), min_percent)]
     return list(zip(range(len(sets)), map(len, sets), smallest_linked(len(sets), links)))
 
@@ -92,6 +94,18 @@ def test_components_are_exact(spark, n_words, min_percent):
     assert rows_of(found) == classes_by_hand(texts, n_words, min_percent)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rng = random.Random(18)
+    passage = invented_words(rng, 100)
+    texts = [None, "", *(" ".join(edited(rng, passage, rng.randint(0, 4))) for _ in range(120))]
+    sets = [set_of(text, 5) for text in texts]
+    firsts = [sets.index(one) for one in sets]
+    pairs = [*combinations(sorted(set(firsts)), 2), *((first, n) for n, first in enumerate(firsts) if first != n)]
+    linked = [(a, b) for a, b in sorted(pairs) if is_similar(sets[a], sets[b], 80)]
+    found = similar_pairs(documents(spark, enumerate(texts)), sets_per_tile=16)
+    assert rows_of(found) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in linked]
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     words = invented_words(random.Random(10), 100_014)
     short, long = words[:14], words[14:]
