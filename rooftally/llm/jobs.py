@@ -20,6 +20,7 @@ from rooftally.llm.repetition import check_repetition
 from rooftally.llm.sharding import assign_shards, shard_of
 from rooftally.llm.tables import read_corpus, tokenizer_file
 from rooftally.llm.weak_labels import score_quality, train_quality_model
+from rooftally.operators.partitions import spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -37,13 +38,13 @@ def token_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
     """Encode every document and decode it again, and give digests of its ids and of the decoded text."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     digested = Finish(_with_ids_digest, f"{IDS.schema}, n_tokens BIGINT, ids_sha256 STRING")
-    decoded = decode(encode(read_corpus(spark, input_dir), tokenizer, digested), tokenizer)
+    decoded = decode(encode(spread(read_corpus(spark, input_dir)), tokenizer, digested), tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def sequence_layout(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and give every piece's place and a digest of its ids."""
-    return pack(token_pieces(read_corpus(spark, input_dir), tokenizer_dir, with_ids=False))
+    return pack(token_pieces(spread(read_corpus(spark, input_dir)), tokenizer_dir, with_ids=False))
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
@@ -53,17 +54,17 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bo
 
 def near_duplicate_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90% alike."""
-    return similarity_classes(read_corpus(spark, input_dir), n_words=3, min_percent=90)
+    return similarity_classes(spread(read_corpus(spark, input_dir)), n_words=3, min_percent=90)
 
 
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document without the runs of three lines or fifty words that occur earlier in the corpus."""
-    return remove_repeated_runs(read_corpus(spark, input_dir).select("doc_id", "text"))
+    return remove_repeated_runs(spread(read_corpus(spark, input_dir)).select("doc_id", "text"))
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn what good text is from heuristics alone, and score every document."""
-    docs = read_corpus(spark, input_dir)
+    docs = spread(read_corpus(spark, input_dir))
     return score_quality(docs, train_quality_model(docs)).select("doc_id", "score", "kept")
 
 
@@ -78,15 +79,15 @@ def shard_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     sizes = read_corpus(spark, input_dir).select(
         "doc_id", (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
     )
-    return assign_shards(sizes, N_SHARDS).select(
-        *sizes.columns, F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", N_SHARDS + 1).alias("grown_shard")
-    )
+    grown_shard = shard_of("doc_id", N_SHARDS + 1).alias("grown_shard")
+    law = F.lit("key").alias("law")
+    return assign_shards(sizes, N_SHARDS).select(*sizes.columns, law, "shard", "slot", grown_shard)
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict the language of every document."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(0)
-    docs = read_corpus(spark, input_dir).withColumn("held_out", held_out)
+    docs = spread(read_corpus(spark, input_dir)).withColumn("held_out", held_out)
     profiles = learn_profiles(docs.filter("NOT held_out"))
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -95,7 +96,8 @@ def repetition_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how much every document repeats itself, and tell whether the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     repeats = ["repeat_chars", "longest_repeat", F.size("repeat_spans").alias("n_repeat_spans")]
-    return check_repetition(read_corpus(spark, input_dir)).select("doc_id", *counts, "base_failed", "kept", *repeats)
+    checked = check_repetition(spread(read_corpus(spark, input_dir)))
+    return checked.select("doc_id", *counts, "base_failed", "kept", *repeats)
 
 
 def _with_ids_digest(encoded: pa.RecordBatch) -> pa.RecordBatch:

@@ -60,7 +60,8 @@ def fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     placed = _let(texts, ["doc"], lines=measured).selectExpr("doc", in_context)
 
     # How far the line is the minimum on each side. Of equal hashes the first is chosen.
-    up, down = _n_leading("transform(before.hash, h -> h > line.hash)"), _n_leading("transform(after.hash, h -> h >= line.hash)")
+    up = _n_leading("transform(before.hash, h -> h > line.hash)")
+    down = _n_leading("transform(after.hash, h -> h >= line.hash)")
     shapes = listed(record(back=back, ahead=ahead) for back in range(min_lines) for ahead in range(min_lines - back))
     n_words = "aggregate(slice(before, 1, w.back) || slice(after, 1, w.ahead), line.n_words, (n, l) -> n + l.n_words)"
     windows = f"""filter(array({shapes}),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rooftally.llm.arrays import as_lists, list_lengths, offsets, owners, runs
 from rooftally.llm.bpe import Finish
 from rooftally.operators.numbering import with_row_number
+from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage
 
 CAPACITY = 2048
@@ -81,7 +82,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evo
     """
     rows = pieces.drop("sequence_id", "offset")
     stored = stage(rows.select(F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("row")))
-    fitting = stored.select("serial", "row.length", "row.doc_id", "row.piece").filter(f"length BETWEEN 1 AND {capacity}")
+    sizes = stored.select("serial", "row.length", "row.doc_id", "row.piece")
+    fitting = sizes.filter(F.col("length").between(1, capacity))
     ranked = stage(with_row_number(fitting, [], ["length", "doc_id", "piece"], "rank").drop("doc_id", "piece"))
 
     short = ranked.filter(F.col("length") < capacity)
@@ -221,9 +223,11 @@ def _evolve_pools(pools: DataFrame, n_pools: int, capacity: int, evolution: Evol
         return pa.table({"rank": ranks, "sequence_id": ranks[first], "offset": before - before[first]})
 
     # Islands are few bytes and much work, so adaptive execution must not merge their partitions.
-    n_tasks = min(n_pools * evolution.n_islands, int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(n_pools * evolution.n_islands, shuffle_partitions(pools.sparkSession))
     islands = pools.selectExpr(
-        "*", f"explode(sequence(0, {evolution.n_islands - 1})) AS island", "CAST(array() AS ARRAY<ARRAY<INT>>) AS packings"
+        "*",
+        f"explode(sequence(0, {evolution.n_islands - 1})) AS island",
+        "CAST(array() AS ARRAY<ARRAY<INT>>) AS packings",
     )
     for epoch in range(evolution.n_epochs):
         apart = islands.repartition(n_tasks, "pool", "island")

@@ -164,7 +164,9 @@ def _fit_scorer(examples: DataFrame) -> tuple[np.ndarray, float]:
     sparse = F.expr(f"to_json(struct(struct(0 AS type, {N_FEATURES} AS size, indices, values) AS features))")
     vectors = examples.select("good", F.from_json(sparse, StructType().add("features", VectorUDT())).alias("read"))
     both_ways = vectors.selectExpr("read.features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, tol=1e-3, family="binomial")
+    regression = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=1e-4, standardization=False, tol=1e-3
+    )
     fitted = regression.fit(stage(both_ways))
     return fitted.coefficients.toArray(), fitted.intercept
 

@@ -29,7 +29,7 @@ def profile_by_hand(texts):
 @pytest.fixture(scope="module")
 def labelled():
     rng = random.Random(3)
-    return [(lang, ", ".join(invented_words(rng, 30, letters)).title()) for lang, letters in 5 * list(ALPHABETS.items())]
+    return [(lang, ", ".join(invented_words(rng, 30, ALPHABETS[lang])).title()) for lang in 5 * list(ALPHABETS)]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,8 @@ def test_profiles_list_the_commonest_grams(profiles, labelled):
 
 def test_scores_follow_the_out_of_place_distance(spark, profiles):
     rng = random.Random(4)
-    texts = [" ".join(invented_words(rng, rng.randint(1, 40), letters)) for letters in 10 * [*ALPHABETS.values(), "cdef"]]
+    alphabets = 10 * [*ALPHABETS.values(), "cdef"]
+    texts = [" ".join(invented_words(rng, rng.randint(1, 40), letters)) for letters in alphabets]
     found = rows_of(identify_language(documents(spark, enumerate(texts)), profiles, SIZE))
     for _, text, predicted, score in found:
         own = profile_by_hand([text])

@@ -37,7 +37,7 @@ def texts():
 
 
 def rows_from(texts):
-    return [(doc_id, text, "xx" if doc_id < 10 else None, None, text and len(text) or 0) for doc_id, text in texts.items()]
+    return [(doc_id, text, "xx" if doc_id < 10 else None, None, len(text or "")) for doc_id, text in texts.items()]
 
 
 def test_each_stage_takes_out_its_own_cases(spark, texts, tmp_path, output, word_tokenizer):

@@ -52,7 +52,8 @@ def test_slots_are_gapless_with_null_repeated_and_hot_keys(spark):
 def test_places_depend_on_neither_partitioning_nor_key_type_and_match_the_files(spark, output):
     keys = spark.range(3000)
     placed = rows_of(assign_shards(keys, 3, key="id"), "shard", "slot", "id")
-    assert rows_of(assign_shards(keys.repartition(5).selectExpr("int(id)"), 3, key="id"), "shard", "slot", "id") == placed
+    narrower_keys = keys.repartition(5).selectExpr("int(id)")
+    assert rows_of(assign_shards(narrower_keys, 3, key="id"), "shard", "slot", "id") == placed
     write_shards(keys, 3, output, key="id")
     stored = [key for path in sorted(Path(output).glob("*/*.parquet")) for key in pq.read_table(path)["id"].to_pylist()]
     assert stored == [key for _, _, key in placed]
@@ -66,7 +67,7 @@ def test_an_empty_table_and_no_shards(spark):
 
 def test_the_layout_of_sample_documents(spark, small_tables, sample_texts):
     layout = shard_layout(spark, small_tables)
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for doc_id, text in sample_texts.items()]
+    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for n, text in sample_texts.items()]
     assert rows_of(layout, "doc_id", "size", "text_crc32", "law") == expected
     assert_gapless(rows_of(layout, "shard", "slot"))
     assert all(0 <= shard < 16 and grown in (shard, 16) for shard, grown in rows_of(layout, "shard", "grown_shard"))
