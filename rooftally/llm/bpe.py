@@ -11,6 +11,7 @@ A word leaves a block once however often it occurs, so common words make no hot
 """
 
 import json
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -81,6 +82,8 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """The ids of each word."""
+    # A task has one core. Left alone, the library starts a thread, with memory of its own, for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     parts = [pa.array([], pa.list_(pa.int32()))]
     for start in range(0, len(words), 2_000):
         some = words[start : start + 2_000].to_numpy(zero_copy_only=False).tolist()
@@ -160,7 +163,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     nulls included, but for an earlier ``text``; they travel as JSON. An empty table stays empty.
     """
     others = F.struct(*(encoded[f"`{name}`"] for name in encoded.drop("ids", "text").columns))
-    tokens = encoded.select(F.to_json(others).alias("row"), "ids").selectExpr("row", "posexplode_outer(ids) AS (place, id)")
+    rows = encoded.select(F.to_json(others).alias("row"), "ids")
+    tokens = rows.selectExpr("row", "posexplode_outer(ids) AS (place, id)")
     # The size of a vocabulary is fixed by its file. A broadcast join leaves a row's tokens together and in order.
     pieces = tokens.join(F.broadcast(vocabulary(encoded.sparkSession, tokenizer_path)), "id", "left")
     marked = pieces.selectExpr("IF(place > 0, NULL, row) AS row", "piece")
@@ -199,7 +203,8 @@ def _as_block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     by_count = np.argsort(-counts, kind="stable")
     slots = as_lists(np.argsort(by_count).astype(np.uint32)[merged.indices], [len(part.dictionary) for part in coded])
 
-    doc_ids, words = pa.concat_arrays([part["doc_id"] for part in parts]), compress_texts(merged.dictionary.take(by_count))
+    doc_ids = pa.concat_arrays([part["doc_id"] for part in parts])
+    words = compress_texts(merged.dictionary.take(by_count))
     described = {
         "doc_ids": as_lists(doc_ids, list(map(len, parts))),
         "n_words": n_words,
