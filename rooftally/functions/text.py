@@ -1,6 +1,6 @@
 """Text rules. White space always means Unicode white space, no-break space and line separators included."""
 
-from rooftally.functions.sql import literal
+from rooftally.functions.sql import let, literal
 
 
 def matches(text: str, pattern: str) -> str:
@@ -61,3 +61,9 @@ def words(text: str) -> str:
     """All runs of letters and digits, lower-cased, in order; none for null."""
     pattern = literal(r"[\p{L}\p{N}]+")
     return f"regexp_extract_all(lower(coalesce({text}, '')), {pattern}, 0)"
+
+
+def words_and_pairs(text: str) -> str:
+    """The ``words``, and each two neighbours among them joined by a space."""
+    pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat_ws(' ', word, next))"
+    return let("words", words(text), f"concat(words, {pairs})")

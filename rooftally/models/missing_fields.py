@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions import vocabulary
 from rooftally.functions.sql import with_columns
-from rooftally.functions.text import extract, words
+from rooftally.functions.text import extract, words_and_pairs
 from rooftally.history.current import harmonised
 from rooftally.models.evaluation import accuracy_report, with_age
 from rooftally.models.tokens import log_band, tags
@@ -38,7 +38,7 @@ def subtype_model(spark: SparkSession, input_dir: str, output_dir: str | None =
     archive = read_archive(spark, input_dir)
     listings = harmonised(archive, "bedrooms", bathrooms="bathrooms", subtype=vocabulary.subtype(), text="description")
     rooms = tags(bedrooms="bedrooms", bathrooms="bathrooms")
-    described = with_columns(listings, tokens=f"concat({rooms}, {words('text')})")
+    described = with_columns(listings, tokens=f"concat({rooms}, {words_and_pairs('text')})")
     folder = f"{output_folder(spark, output_dir)}/subtype_model"
     return _learn_field(with_age(described, archive), "subtype", "subtype IS NOT NULL", "string(NULL)", folder)
 

@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rooftally.sources.tables import SCHEMAS, SHEET_COLUMNS
-
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in (*SCHEMAS, *SHEET_COLUMNS):
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
