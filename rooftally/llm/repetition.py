@@ -114,13 +114,15 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     return (np.maximum.accumulate(ends) - starts)[order]
 
 
-def _longest_repeats(symbols: np.ndarray) -> np.ndarray:
-    """For each position, the depth of the deepest LCP interval that holds its suffix."""
+def maximal_repeats(symbols: np.ndarray, min_length: int) -> np.ndarray:
+    """For each position, the length of the maximal repeat that starts there; 0 without one of ``min_length``."""
     order = suffix_array(symbols)
     shared = common_prefixes(symbols, order)
-    longest = np.empty_like(shared)
-    longest[order] = np.maximum(shared, np.append(shared[1:], 0))
-    return longest
+    # The deepest LCP interval that holds a suffix also holds one of its two neighbours.
+    depth = np.empty_like(shared)
+    depth[order] = np.maximum(shared, np.append(shared[1:], 0))
+    extends_left = np.append(False, depth[:-1] > depth[1:])
+    return np.where(extends_left | (depth < min_length), 0, depth)
 
 
 def _measure(texts: pa.Array, min_repeat_words: int) -> pa.StructArray:
@@ -129,10 +131,9 @@ def _measure(texts: pa.Array, min_repeat_words: int) -> pa.StructArray:
     codes = np.insert(codes, offsets(n_words)[1:], len(words))
     lengths = n_words + 1
     text_no, text_starts, at = owners(lengths), offsets(lengths)[:-1], np.arange(len(codes))
-    longest = _longest_repeats(text_no * (len(words) + 1) + codes)
-    longest[longest < min_repeat_words] = 0
+    repeats = maximal_repeats(text_no * (len(words) + 1) + codes, min_repeat_words)
 
-    covered = np.maximum.accumulate(at + longest) > at
+    covered = np.maximum.accumulate(at + repeats) > at
     edges = np.flatnonzero(np.diff(covered, prepend=False))
     edges_in_text = edges - text_starts[text_no[edges]]
     spans = pa.StructArray.from_arrays([edges_in_text[::2], edges_in_text[1::2]], ["start", "end"])
@@ -142,7 +143,7 @@ def _measure(texts: pa.Array, min_repeat_words: int) -> pa.StructArray:
         "word_chars": sums(characters, lengths),
         "n_repeat_words": sums(covered, lengths),
         "repeat_chars": sums(characters * covered, lengths),
-        "longest_repeat": np.maximum.reduceat(longest, text_starts),
+        "longest_repeat": np.maximum.reduceat(repeats, text_starts),
         "repeat_spans": as_lists(spans, np.bincount(text_no[edges[::2]], minlength=len(texts))),
     }
     return pa.record_batch(measures).to_struct_array()

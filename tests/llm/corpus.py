@@ -3,13 +3,9 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.crosscheck import crosscheck_sql
-from rooftally.llm.tables import SCHEMAS
 from tests.builders import frame
 
 # Names that the operators use for their own columns, and some that need quoting.
@@ -45,11 +41,3 @@ def smallest_linked(n_rows: int, links: Iterable[tuple[int, int]]) -> list[int]:
         if kept != replaced:
             names = [kept if name == replaced else name for name in names]
     return names
-
-
-def restated(folder: str, statement: str) -> pa.Table:
-    """The result of one of the package's DuckDB statements."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-        return pa.table(connection.sql(crosscheck_sql(statement)))

@@ -5,12 +5,13 @@ from functools import reduce
 
 import numpy as np
 
+from rooftally.crosscheck import crosscheck_sql
 from rooftally.llm import embedding_dedup
 from rooftally.llm.embedding_dedup import CrossPolytope, embedding_duplicates, hadamard_transform
 from rooftally.llm.jobs import near_duplicate_vectors
 from tests.builders import rows_of
-from tests.compare import assert_same_rows
-from tests.llm.corpus import restated, smallest_linked, with_clashing_columns
+from tests.compare import assert_same_rows, run_sql
+from tests.llm.corpus import smallest_linked, with_clashing_columns
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
@@ -80,4 +81,5 @@ def test_odd_rows(spark):
 
 
 def test_sample_embeddings_agree_with_sql(spark, medium_tables):
-    assert_same_rows(near_duplicate_vectors(spark, medium_tables), restated(medium_tables, "near_duplicate_vectors"))
+    expected = run_sql(medium_tables, crosscheck_sql("near_duplicate_vectors"))
+    assert_same_rows(near_duplicate_vectors(spark, medium_tables), expected)

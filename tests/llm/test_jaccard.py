@@ -7,19 +7,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rooftally.crosscheck import crosscheck_sql
 from rooftally.llm import jaccard
 from rooftally.llm.jaccard import drop_near_duplicates, prefix_signatures, similar_pairs, similarity_classes
 from rooftally.llm.jobs import near_duplicate_texts
 from tests.builders import rows_of
-from tests.compare import assert_same_rows
-from tests.llm.corpus import (
-    carries_clashing_columns,
-    documents,
-    invented_words,
-    restated,
-    smallest_linked,
-    with_clashing_columns,
-)
+from tests.compare import assert_same_rows, run_sql
+from tests.llm.corpus import carries_clashing_columns, documents, invented_words, smallest_linked, with_clashing_columns
 
 
 def is_similar(one, other, min_percent):
@@ -140,4 +134,5 @@ def test_an_empty_table(spark):
 
 
 def test_sample_documents_agree_with_sql(spark, medium_tables):
-    assert_same_rows(near_duplicate_texts(spark, medium_tables), restated(medium_tables, "near_duplicate_texts"))
+    expected = run_sql(medium_tables, crosscheck_sql("near_duplicate_texts"))
+    assert_same_rows(near_duplicate_texts(spark, medium_tables), expected)

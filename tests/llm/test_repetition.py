@@ -9,7 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rooftally.llm.jobs import repetition_report
-from rooftally.llm.repetition import RepetitionRules, check_repetition, common_prefixes, drop_repetitive, suffix_array
+from rooftally.llm.repetition import (
+    RepetitionRules,
+    check_repetition,
+    common_prefixes,
+    drop_repetitive,
+    maximal_repeats,
+    suffix_array,
+)
 from tests.builders import rows_of
 from tests.llm.corpus import carries_clashing_columns, documents, invented_words, with_clashing_columns
 
@@ -54,6 +61,11 @@ def test_suffix_and_lcp_arrays(symbols):
     assert common_prefixes(np.array(symbols), np.array(order)).tolist() == [0, *shared]
 
 
+def test_a_repeat_within_a_longer_one_is_not_maximal():
+    symbols = np.frombuffer(b"abcd-abcd+bc*d$", np.uint8)
+    assert maximal_repeats(symbols, 2).tolist() == [4, 0, 0, 0, 0, 4, 0, 0, 0, 0, 2, 0, 0, 0, 0]
+
+
 def test_measures_of_odd_and_random_texts(spark):
     rng = random.Random(1)
     pieces = ["a ", "bb ", "é😀\t", "a\n", "#|\r\n", "\n", "x y\x0b", "\x1c "]
