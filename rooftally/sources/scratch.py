@@ -12,6 +12,7 @@ from rooftally.sources.files import Folder
 
 # Small row groups, measured from the first row on, keep readers within memory when single rows are large.
 _STAGE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staging_area: ContextVar[str | None] = ContextVar("staging_area", default=None)
 
@@ -43,7 +44,12 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     area = _staging_area.get() or Folder(spark, shared_folder(spark)).make_temporary("stage")
     path = f"{area}/{uuid4().hex}"
-    rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    # Nothing reads this write's shuffle files again. They would otherwise stay until the next garbage collection.
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, spark.sparkContext.getConf().get(_CLEAN_SHUFFLES, "false"))
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
