@@ -2,7 +2,8 @@
 
 import ctypes
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,17 @@ import pyarrow.compute as pc
 import zstandard
 
 
+class Finish(NamedTuple):
+    """A last step for the task that makes a bulky result. It spares a trip through the JVM and a second worker.
+
+    Attributes:
+        function: turns a batch of the result into a batch with the given ``schema``.
+    """
+
+    function: Callable[[pa.RecordBatch], pa.RecordBatch]
+    schema: str
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

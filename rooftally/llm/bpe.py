@@ -13,9 +13,8 @@ A word leaves a block once however often it occurs, so common words make no hot
 import json
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rooftally.llm.arrays import (
+    Finish,
     as_bytes,
     as_lists,
     byte_lengths,
@@ -42,6 +42,7 @@ from rooftally.llm.arrays import (
     text_portions,
 )
 from rooftally.llm.tables import limit_batches
+from rooftally.operators.partitions import shuffle_partitions
 
 BYTES_PER_BLOCK = 32 << 20
 
@@ -54,18 +55,6 @@ _WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
 # Words that a tokenizer must encode alike apart and together.
 _PROBE = ("It's", " 12", "  of", "\n\nthe", " end", ".", "\nNo", ".com", " \t")
 
-
-class Finish(NamedTuple):
-    """A last step for the task that makes a result, so that only what is wanted of bulky ids has to leave it.
-
-    Attributes:
-        function: turns a batch of the result into a batch with the given ``schema``.
-    """
-
-    function: Callable[[pa.RecordBatch], pa.RecordBatch]
-    schema: str
-
-
 IDS = Finish(lambda batch: batch, "doc_id BIGINT, ids ARRAY<INT>")
 
 
@@ -102,7 +91,7 @@ def encode(
     """
     spark = limit_batches(docs.sparkSession)
     tokenizer = spark.sparkContext.broadcast(load_tokenizer(tokenizer_path))
-    n_buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(spark)
 
     def gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_as_block, gathered(batches, bytes_per_block))

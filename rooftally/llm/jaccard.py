@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import list_lengths, owners, smallest_reachable
+from rooftally.llm.arrays import Finish, list_lengths, owners, smallest_reachable
 from rooftally.llm.shingles import BYTES_PER_BLOCK, counted_shingles
 from rooftally.llm.tables import document_key
 from rooftally.llm.tiles import each_facing, facing_tiles
@@ -159,7 +159,7 @@ def _group_documents(
     unsettled = _candidate_families(members, min_percent).filter("one != other OR NOT one.settled")
     verified = _facing_sets(members, unsettled, sets_per_tile).mapInArrow(link, "one STRING, other STRING")
     to_leaders = members.filter("family.settled AND set_key != leader").select("set_key", "leader")
-    components = stage(connected_components(to_leaders.union(verified))).toDF("set_key", "component")
+    components = stage(connected_components(stage(to_leaders.union(verified)))).toDF("set_key", "component")
     return signed.join(components, "set_key", "left").selectExpr(
         "doc", "n_shingles", "IF(n_shingles > 0, coalesce(component, set_key), NULL) AS `group`"
     )
@@ -170,22 +170,23 @@ def _index(docs: DataFrame, n_words: int, min_percent: int, bytes_per_block: int
     if n_words < 1 or not 1 <= min_percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent")
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["n_shingles"].to_numpy()
-            may_link = (sizes > 0) & (100 * list_lengths(batch["shared"]).astype(np.int64) >= min_percent * sizes)
-            signatures = [None] * len(batch)
-            for row in np.flatnonzero(may_link):
-                shared, levels = (batch[name][row].values.to_numpy() for name in ("shared", "levels"))
-                signatures[row] = np.array(prefix_signatures(shared, levels, int(sizes[row]), min_percent))
-            yield (
-                batch.select(["doc", "set_key", "n_shingles"])
-                .append_column("shared", batch["shared"].take(pa.array(np.arange(len(batch)), mask=~may_link)))
-                .append_column("signatures", pa.array(signatures, pa.list_(pa.int64())))
-            )
-
-    counted = counted_shingles(docs.select(document_key().alias("doc"), "text"), n_words, bytes_per_block)
-    signed = stage(counted.mapInArrow(sign, counted.drop("levels").withColumn("signatures", F.col("shared")).schema))
+    def sign(sets: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = sets["n_shingles"].to_numpy()
+        may_link = (sizes > 0) & (100 * list_lengths(sets["shared"]).astype(np.int64) >= min_percent * sizes)
+        signatures = [None] * len(sets)
+        for row in np.flatnonzero(may_link):
+            shared, levels = (sets[name][row].values.to_numpy() for name in ("shared", "levels"))
+            signatures[row] = np.array(prefix_signatures(shared, levels, int(sizes[row]), min_percent))
+        return (
+            sets.select(["doc", "set_key", "n_shingles"])
+            .append_column("shared", sets["shared"].take(pa.array(np.arange(len(sets)), mask=~may_link)))
+            .append_column("signatures", pa.array(signatures, pa.list_(pa.int64())))
+        )
+
+    texts = docs.select(document_key().alias("doc"), "text")
+    doc_type = texts.schema["doc"].dataType.simpleString()
+    layout = f"doc {doc_type}, set_key STRING, n_shingles BIGINT, shared ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
+    signed = stage(counted_shingles(texts, n_words, Finish(sign, layout), bytes_per_block))
     return signed, stage(_families(signed.dropna(subset="signatures"), min_percent))
 
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.llm.bpe import IDS, Finish, decode, encode
+from rooftally.llm.arrays import Finish
+from rooftally.llm.bpe import IDS, decode, encode
 from rooftally.llm.chat import rotate_perspectives
 from rooftally.llm.embedding_dedup import embedding_duplicates
 from rooftally.llm.jaccard import similarity_classes

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import as_lists, list_lengths, offsets, owners, runs
-from rooftally.llm.bpe import Finish
+from rooftally.llm.arrays import Finish, as_lists, list_lengths, offsets, owners, runs
 from rooftally.operators.numbering import with_row_number
 from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage

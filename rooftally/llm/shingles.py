@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import (
+    Finish,
     as_bytes,
     as_lists,
     compress_texts,
@@ -38,8 +39,8 @@ BYTES_PER_BLOCK = 8 << 20
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def counted_shingles(texts: DataFrame, n_words: int, bytes_per_block: int = BYTES_PER_BLOCK) -> DataFrame:
-    """For each row of (``doc``, ``text``), its set of shingles of ``n_words`` words, as 64-bit hashes.
+def counted_shingles(texts: DataFrame, n_words: int, finish: Finish, bytes_per_block: int) -> DataFrame:
+    """Hand each ``doc`` to ``finish`` with the set of its ``text``'s shingles of ``n_words`` words, as 64-bit hashes.
 
     ``n_shingles`` is the size of the set and ``set_key`` a digest of it. ``shared`` lists the shingles that
     another document has too, since only those can be in an intersection. ``levels`` gives the rounded-down binary
@@ -80,14 +81,13 @@ def counted_shingles(texts: DataFrame, n_words: int, bytes_per_block: int = BYTE
             "levels": as_lists(levels[is_shared], sums(is_shared, sizes)),
         }
         release_memory()
-        return pa.table(documents)
+        return pa.table(finish.function(pa.record_batch(documents)))
 
     counted = blocks.select("block", "texts").mapInArrow(
         count_in_blocks, "block BIGINT, bucket BIGINT, cells ARRAY<INT>, counts ARRAY<INT>"
     )
     answers = counted.groupBy("bucket").applyInArrow(_add_up, "block BIGINT, bucket BIGINT, levels ARRAY<TINYINT>")
-    layout = f"doc {doc_type}, set_key STRING, n_shingles BIGINT, shared ARRAY<BIGINT>, levels ARRAY<TINYINT>"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(describe_documents, layout)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(describe_documents, finish.schema)
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
