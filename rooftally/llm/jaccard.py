@@ -75,7 +75,7 @@ def similar_pairs(
             keys = {"one": one.field("set_key").take(rows), "other": other.field("set_key").take(columns)}
             yield pa.record_batch(keys | {"similarity": similarity[rows, columns]})
 
-    facing = _facing_sets(members, _candidate_families(members, min_percent), sets_per_tile)
+    facing = _candidate_tiles(members, sets_per_tile)
     links = facing.mapInArrow(list_links, "one STRING, other STRING, similarity DOUBLE")
     firsts = signed.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("first"))
     between_sets = links.join(firsts.toDF("one", "doc"), "one").join(firsts.toDF("other", "first"), "other")
@@ -101,21 +101,25 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 8
     return keyed.withColumn("copy_no", copy_no).filter("copy_no = 1").join(chosen, "doc", "left_semi").select("row.*")
 
 
-def prefix_signatures(shared: np.ndarray, levels: np.ndarray, size: int, min_percent: int) -> list[int]:
-    """The signatures of a set of ``size`` tokens, its anchor first. Two similar sets are sure to share one.
+def prefix_signatures(shared: np.ndarray, levels: np.ndarray, size: int, min_percent: int) -> dict[int, int]:
+    """The signatures of a set of ``size`` tokens, its anchor first, each with its *reach*.
 
-    The tokens that are not ``shared`` come first in the order, and use up slack without being indexed.
+    The later in the prefix two sets first agree, the more tokens they have lost, and the smaller the partner must
+    be. The reach is that largest size. Two similar sets are sure to share a signature by which each reaches the
+    other. The tokens that are not ``shared`` come first in the order, and use up slack without being indexed.
     """
     order = np.lexsort((shared, levels))
     tokens = list(zip(shared[order].tolist(), levels[order].tolist()))
     n_losses = _slack(size, min_percent) - (size - len(tokens))
     # Two sets must use the same classes: those of the larger one.
     own, largest = (_n_subclasses(_slack(n, min_percent)) for n in (size, 100 * size // min_percent))
-    signatures = []
+    reaches = {}
     while own <= largest:
-        signatures += _extended_prefix(tokens, n_losses, own)
+        for signature, n_lost in _extended_prefix(tokens, n_losses, own):
+            reach = (100 + min_percent) * (len(tokens) - n_lost) // min_percent - size
+            reaches[signature] = max(reach, reaches.get(signature, 0))
         own *= 2
-    return list(dict.fromkeys(signatures))
+    return reaches
 
 
 def _slack(size: int, min_percent: int) -> int:
@@ -127,7 +131,8 @@ def _n_subclasses(slack: int) -> int:
     return 1 << max(0, slack.bit_length() - 2)
 
 
-def _extended_prefix(tokens: list[tuple[int, int]], n_losses: int, n_subclasses: int) -> list[int]:
+def _extended_prefix(tokens: list[tuple[int, int]], n_losses: int, n_subclasses: int) -> list[tuple[int, int]]:
+    """Signatures, each with the tokens that are lost if no earlier one is shared."""
     classes, signatures, anchor, anchor_level = defaultdict(list), [], 0, 0
     n_survived = -1
     for token, level in tokens:
@@ -137,12 +142,12 @@ def _extended_prefix(tokens: list[tuple[int, int]], n_losses: int, n_subclasses:
             n_survived += 1
             if level > anchor_level:
                 anchor, anchor_level = len(signatures), level
-            signatures += [sum(others, token) % 2**63 for others in combinations(earlier, k - 1)]
+            signatures += [(sum(others, token) % 2**63, n_survived) for others in combinations(earlier, k - 1)]
             if n_survived == n_losses:
                 return [signatures[anchor], *signatures]
         earlier.append(token)
     # Too few tokens to combine. A partner with enough finds one of the combinations; any other, a single token.
-    singles = [token % 2**63 for token, _ in tokens[: n_losses + 1]]
+    singles = [(token % 2**63, n_lost) for n_lost, (token, _) in enumerate(tokens[: n_losses + 1])]
     return [*reversed(singles), *signatures]
 
 
@@ -156,8 +161,8 @@ def _group_documents(
         for batch in batches:
             yield pa.concat_batches([_links(one, other, min_percent) for one, other, _ in each_facing([batch])])
 
-    unsettled = _candidate_families(members, min_percent).filter("one != other OR NOT one.settled")
-    verified = _facing_sets(members, unsettled, sets_per_tile).mapInArrow(link, "one STRING, other STRING")
+    facing = _candidate_tiles(members, sets_per_tile, wanted="one != other OR NOT one.settled")
+    verified = facing.mapInArrow(link, "one STRING, other STRING")
     to_leaders = members.filter("family.settled AND set_key != leader").select("set_key", "leader")
     components = stage(connected_components(stage(to_leaders.union(verified)))).toDF("set_key", "component")
     return signed.join(components, "set_key", "left").selectExpr(
@@ -173,19 +178,22 @@ def _index(docs: DataFrame, n_words: int, min_percent: int, bytes_per_block: int
     def sign(sets: pa.RecordBatch) -> pa.RecordBatch:
         sizes = sets["n_shingles"].to_numpy()
         may_link = (sizes > 0) & (100 * list_lengths(sets["shared"]).astype(np.int64) >= min_percent * sizes)
-        signatures = [None] * len(sets)
+        signatures, reaches = [None] * len(sets), [None] * len(sets)
         for row in np.flatnonzero(may_link):
             shared, levels = (sets[name][row].values.to_numpy() for name in ("shared", "levels"))
-            signatures[row] = np.array(prefix_signatures(shared, levels, int(sizes[row]), min_percent))
+            found = prefix_signatures(shared, levels, int(sizes[row]), min_percent)
+            signatures[row], reaches[row] = np.fromiter(found, np.int64), np.fromiter(found.values(), np.int64)
         return (
             sets.select(["doc", "set_key", "n_shingles"])
             .append_column("shared", sets["shared"].take(pa.array(np.arange(len(sets)), mask=~may_link)))
             .append_column("signatures", pa.array(signatures, pa.list_(pa.int64())))
+            .append_column("reaches", pa.array(reaches, pa.list_(pa.int64())))
         )
 
     texts = docs.select(document_key().alias("doc"), "text")
     doc_type = texts.schema["doc"].dataType.simpleString()
-    layout = f"doc {doc_type}, set_key STRING, n_shingles BIGINT, shared ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
+    lists = "shared ARRAY<BIGINT>, signatures ARRAY<BIGINT>, reaches ARRAY<BIGINT>"
+    layout = f"doc {doc_type}, set_key STRING, n_shingles BIGINT, {lists}"
     signed = stage(counted_shingles(texts, n_words, Finish(sign, layout), bytes_per_block))
     return signed, stage(_families(signed.dropna(subset="signatures"), min_percent))
 
@@ -210,25 +218,29 @@ def _families(signed: DataFrame, min_percent: int) -> DataFrame:
     n_common = F.size(F.array_intersect("shared", "leader.shared")).cast("long")
     settled = _is_similar(n_common, F.col("n_shingles") + F.col("leader.n_shingles"), min_percent)
     family = F.struct("anchor", (F.expr("set_key = leader.set_key") | settled).alias("settled")).alias("family")
-    return led.select("set_key", "n_shingles", "shared", "signatures", family, F.col("leader.set_key").alias("leader"))
-
-
-def _candidate_families(members: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of families, ``one`` and ``other``, that share a signature among sets of compatible size."""
-    index = members.select(F.explode("signatures").alias("signature"), "family", "n_shingles")
-    postings = index.groupBy("signature", "family").agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    )
-    meets = f"""a.signature = b.signature AND a.family < b.family
-        AND 100 * a.largest >= {min_percent} * b.smallest AND 100 * b.largest >= {min_percent} * a.smallest"""
-    across = postings.alias("a").join(postings.alias("b"), F.expr(meets)).select("a.family", "b.family")
-    within = members.select("family", "family")
-    return across.union(within).toDF("one", "other").distinct()
-
-
-def _facing_sets(members: DataFrame, candidates: DataFrame, sets_per_tile: int) -> DataFrame:
+    leader = F.col("leader.set_key").alias("leader")
+    return led.select("set_key", "n_shingles", "shared", "signatures", "reaches", family, leader)
+
+
+def _candidate_tiles(members: DataFrame, sets_per_tile: int, wanted: str = "true") -> DataFrame:
+    """The ``facing_tiles`` of the ``wanted`` pairs of families that reach each other by some signature."""
+    each_signature = "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
+    index = members.selectExpr(each_signature, "set_key", "family", "n_shingles")
+    extremes = F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")
+    by_signature = index.groupBy("signature").agg(*extremes, F.count("*").alias("n_sets")).filter("n_sets > 1")
+    # This drops the many texts of one template that each have too much of their own to link with any other.
+    in_reach = look_up(index, by_signature, ["signature"]).filter("smallest <= reach AND n_shingles <= furthest")
+    in_reach = stage(in_reach.select(index.columns))
+
+    postings = in_reach.groupBy("signature", "family").agg(*extremes)
+    meets = """a.signature = b.signature AND a.family <= b.family
+        AND b.smallest <= a.furthest AND a.smallest <= b.furthest"""
+    pairs = postings.alias("a").join(postings.alias("b"), F.expr(meets)).select("a.family", "b.family")
+    candidates = stage(pairs.toDF("one", "other").filter(wanted).distinct())
+
+    sets = members.join(in_reach.select("set_key").distinct(), "set_key")
     load = F.greatest(F.count("*") / sets_per_tile, F.sum("n_shingles") / TOKENS_PER_TILE)
-    return facing_tiles(members, stage(candidates), F.struct("set_key", "n_shingles", "shared"), load)
+    return facing_tiles(sets, candidates, F.struct("set_key", "n_shingles", "shared"), load)
 
 
 def _similarities(one: pa.StructArray, other: pa.StructArray, min_percent: int) -> np.ndarray:

@@ -55,9 +55,10 @@ def test_similar_sets_always_share_a_signature(min_percent):
         sets = [set(in_order[n_apart:]) | only_one, set(in_order) - only_one]
         if is_similar(*sets, min_percent):
             signatures = []
-            for tokens in sets:
+            for tokens, partner in (sets, sets[::-1]):
                 shared, its_levels = np.array([(token, levels[token]) for token in tokens if levels[token]]).T
-                signatures.append(set(prefix_signatures(shared, its_levels, len(tokens), min_percent)))
+                reaches = prefix_signatures(shared, its_levels, len(tokens), min_percent)
+                signatures.append({signature for signature, reach in reaches.items() if len(partner) <= reach})
             assert signatures[0] & signatures[1]
             n_similar += 1
     assert n_similar > 1000
@@ -115,7 +116,7 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     assert rows_of(remaining, "doc_id") == [(None,), (1,), (2,), (3,), (4,), (5,), (6,), (8,)]
 
 
-def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+def test_large_groups_of_near_copies_and_near_misses_are_not_compared_in_pairs(spark, monkeypatch):
     n_compared, links = spark.sparkContext.accumulator(0), jaccard._links
 
     def counted_links(one, other, min_percent):
@@ -123,9 +124,11 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatc
         return links(one, other, min_percent)
 
     monkeypatch.setattr(jaccard, "_links", counted_links)
-    text = " ".join(invented_words(random.Random(11), 60))
-    found = similarity_classes(documents(spark, [(n, f"{text} {n}") for n in range(5000)]))
-    assert rows_of(found.groupBy("component_id").count()) == [(0, 5000)]
+    rng = random.Random(11)
+    copied, template = invented_words(rng, 60), invented_words(rng, 60)
+    word_lists = [*([*copied, str(n)] for n in range(5000)), *(template + invented_words(rng, 8) for _ in range(3000))]
+    found = similarity_classes(documents(spark, enumerate(map(" ".join, word_lists))))
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 5000), *((n, 1) for n in range(5000, 8000))]
     assert n_compared.value < 5000
 
 
