@@ -1,16 +1,20 @@
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[i:i + 2], ' ')
-        FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]) AS shingles
-    FROM worded),
-postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
-    SELECT a.doc_id AS one, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 3 <= n),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n >= 90 * (a.n_shingles + b.n_shingles - n)),
 reach AS (
-    SELECT doc_id, doc_id AS reached FROM sets
+    SELECT doc_id, doc_id AS reached FROM sizes
     UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
-SELECT doc_id, len(shingles) AS n_shingles, min(reached) AS component_id FROM sets JOIN reach USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
