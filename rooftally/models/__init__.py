@@ -1,4 +1,4 @@
-"""Models learned from the archive with Spark MLlib.
+"""Models learned from the archive, with Spark MLlib or as tables of counts.
 
 The supervised ones hold out the most recent listings, so that the reported quality is that of predicting
 forward in time. Each writes ``model``, ``predictions`` and ``report.json`` to a folder named after the job.
