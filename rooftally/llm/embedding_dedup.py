@@ -12,16 +12,17 @@ counted without comparing them, so a huge group of close copies costs in proport
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import as_lists, list_lengths, smallest_reachable
-from rooftally.llm.tiles import each_facing, facing_tiles
+from rooftally.llm.arrays import as_lists, list_lengths, offsets, smallest_reachable
+from rooftally.llm.tiles import facing_tiles, meetings, verify
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import look_up
 from rooftally.sources.scratch import stage
@@ -161,14 +162,10 @@ def _find_links(nodes: DataFrame, min_cosine: float, buckets_per_table: int, vec
     without_centres = (F.col(ring).dropFields("centre").alias(ring) for ring in "ab")
     pairs = stage(pairs.select("one", "other", all_link, *without_centres))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_links(*tiles, min_cosine) for tiles in each_facing([batch])]
-            yield pa.record_batch(list(np.hstack(found)), names=["node", "n_linked", "root"])
-
     doubtful = pairs.filter("NOT all_link").select("one", "other")
     facing = facing_tiles(members, doubtful, F.struct("node", "n_copies", "unit"), F.count("*") / vectors_per_tile)
-    verified = facing.mapInArrow(link, "node BIGINT, n_linked BIGINT, root BIGINT")
+    links, pair_links = partial(_links, min_cosine=min_cosine), partial(_pair_links, min_cosine=min_cosine)
+    verified = verify(facing, links, pair_links, "node BIGINT, n_linked BIGINT, root BIGINT")
     return verified.union(_count_complete(members, pairs.filter("all_link")))
 
 
@@ -184,8 +181,7 @@ def _candidate_families(members: DataFrame, buckets_per_table: int) -> DataFrame
     alone = visits.filter("radius IS NULL").select("bucket", "family", "is_home", "node")
     merged = visits.filter("radius IS NOT NULL").groupBy("bucket", "family").agg(F.bool_or("is_home").alias("is_home"))
     visits = alone.unionByName(merged, allowMissingColumns=True)
-    meets = F.expr("a.bucket = b.bucket AND (a.node = b.node) IS NOT TRUE")
-    pairs = visits.filter("is_home").alias("a").join(visits.alias("b"), meets)
+    pairs = meetings(visits.filter("is_home"), visits, "bucket").filter("(a.node = b.node) IS NOT TRUE")
     return pairs.selectExpr("least(a.family, b.family) AS one", "greatest(a.family, b.family) AS other").distinct()
 
 
@@ -201,7 +197,8 @@ def _count_complete(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return counted.union(pairs.selectExpr("a.node", "0L", "b.node"))
 
 
-def _links(one: pa.StructArray, other: pa.StructArray, is_same: bool, min_cosine: float) -> np.ndarray:
+def _links(one: pa.StructArray, other: pa.StructArray, is_same: bool, min_cosine: float) -> pa.RecordBatch:
+    """The partial results for two tiles."""
     both = one if is_same else pa.concat_arrays([one, other])
     nodes, n_copies = both.field("node").to_numpy(), both.field("n_copies").to_numpy()
     units = both.field("unit").flatten().to_numpy().reshape(len(both), -1)
@@ -214,7 +211,19 @@ def _links(one: pa.StructArray, other: pa.StructArray, is_same: bool, min_cosine
     n_linked[rows] += np.einsum("ij,j->i", linked, n_copies[columns])
     n_linked[columns] += np.einsum("ij,i->j", linked, n_copies[rows])
     roots = smallest_reachable(linked, columns.start)
-    return np.stack([nodes, n_linked, nodes[roots]])[:, n_linked > 0]
+    return pa.record_batch({"node": nodes, "n_linked": n_linked, "root": nodes[roots]}).filter(n_linked > 0)
+
+
+def _pair_links(one: pa.StructArray, other: pa.StructArray, min_cosine: float) -> pa.RecordBatch:
+    """The partial results for the vectors at equal places. Pairs may differ in their number of dimensions."""
+    products = one.field("unit").flatten().to_numpy() * other.field("unit").flatten().to_numpy()
+    linked = np.add.reduceat(products, offsets(list_lengths(one.field("unit")))[:-1]) >= min_cosine
+
+    def of_linked(name: str, *sides: pa.StructArray) -> pa.Array:
+        return pa.concat_arrays([side.field(name).filter(linked) for side in sides])
+
+    counts = {"node": of_linked("node", one, other), "n_linked": of_linked("n_copies", other, one)}
+    return pa.record_batch(counts | {"root": of_linked("node", one, one)})
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:

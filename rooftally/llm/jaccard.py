@@ -12,7 +12,7 @@ copies costs in proportion to its size.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rooftally.llm.arrays import Finish, list_lengths, owners, smallest_reachable
 from rooftally.llm.shingles import BYTES_PER_BLOCK, counted_shingles
 from rooftally.llm.tables import document_key
-from rooftally.llm.tiles import each_facing, facing_tiles
+from rooftally.llm.tiles import facing_tiles, meetings, verify
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import look_up
 from rooftally.sources.scratch import stage
@@ -68,15 +68,14 @@ def similar_pairs(
     """
     signed, members = _index(docs, n_words, min_percent, BYTES_PER_BLOCK)
 
-    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one, other, is_same in each_facing(batches):
-            similarity = _similarities(one, other, min_percent)
-            rows, columns = np.nonzero(np.triu(similarity, 1) if is_same else similarity)
-            keys = {"one": one.field("set_key").take(rows), "other": other.field("set_key").take(columns)}
-            yield pa.record_batch(keys | {"similarity": similarity[rows, columns]})
+    def all_links(one: pa.StructArray, other: pa.StructArray, is_same: bool) -> pa.RecordBatch:
+        similarity = _similarities(one, other, min_percent)
+        rows, columns = np.nonzero(np.triu(similarity, 1) if is_same else similarity)
+        keys = {"one": one.field("set_key").take(rows), "other": other.field("set_key").take(columns)}
+        return pa.record_batch(keys | {"similarity": similarity[rows, columns]})
 
-    facing = _candidate_tiles(members, sets_per_tile)
-    links = facing.mapInArrow(list_links, "one STRING, other STRING, similarity DOUBLE")
+    facing, pair_links = _candidate_tiles(members, sets_per_tile), partial(_pair_links, min_percent=min_percent)
+    links = verify(facing, all_links, pair_links, "one STRING, other STRING, similarity DOUBLE")
     firsts = signed.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("first"))
     between_sets = links.join(firsts.toDF("one", "doc"), "one").join(firsts.toDF("other", "first"), "other")
     within_sets = look_up(signed, firsts, ["set_key"]).filter("doc != first").selectExpr("doc", "first", "1D")
@@ -156,13 +155,12 @@ def _group_documents(
 ) -> DataFrame:
     """``doc``, ``n_shingles``, and a ``group`` that linked documents share; null for an empty set."""
     signed, members = _index(docs, n_words, min_percent, bytes_per_block)
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.concat_batches([_links(one, other, min_percent) for one, other, _ in each_facing([batch])])
-
-    facing = _candidate_tiles(members, sets_per_tile, wanted="one != other OR NOT one.settled")
-    verified = facing.mapInArrow(link, "one STRING, other STRING")
+    verified = verify(
+        _candidate_tiles(members, sets_per_tile, wanted="one != other OR NOT one.settled"),
+        lambda one, other, _: _links(one, other, min_percent),
+        lambda one, other: _pair_links(one, other, min_percent).drop_columns("similarity"),
+        "one STRING, other STRING",
+    )
     to_leaders = members.filter("family.settled AND set_key != leader").select("set_key", "leader")
     components = stage(connected_components(stage(to_leaders.union(verified)))).toDF("set_key", "component")
     return signed.join(components, "set_key", "left").selectExpr(
@@ -233,9 +231,8 @@ def _candidate_tiles(members: DataFrame, sets_per_tile: int, wanted: str = "true
     in_reach = stage(in_reach.select(index.columns))
 
     postings = in_reach.groupBy("signature", "family").agg(*extremes)
-    meets = """a.signature = b.signature AND a.family <= b.family
-        AND b.smallest <= a.furthest AND a.smallest <= b.furthest"""
-    pairs = postings.alias("a").join(postings.alias("b"), F.expr(meets)).select("a.family", "b.family")
+    meets = "a.family <= b.family AND b.smallest <= a.furthest AND a.smallest <= b.furthest"
+    pairs = meetings(postings, postings, "signature").filter(meets).select("a.family", "b.family")
     candidates = stage(pairs.toDF("one", "other").filter(wanted).distinct())
 
     sets = members.join(in_reach.select("set_key").distinct(), "set_key")
@@ -258,6 +255,15 @@ def _links(one: pa.StructArray, other: pa.StructArray, min_percent: int) -> pa.R
     return pa.record_batch({"one": keys.take(linked), "other": keys.take(roots[linked])})
 
 
+def _pair_links(one: pa.StructArray, other: pa.StructArray, min_percent: int) -> pa.RecordBatch:
+    """The links, with their similarity, between the sets at equal places."""
+    shared = (sets.field("shared").to_numpy(zero_copy_only=False) for sets in (one, other))
+    n_common = np.array([len(np.intersect1d(*tokens, assume_unique=True)) for tokens in zip(*shared)])
+    n_both = one.field("n_shingles").to_numpy() + other.field("n_shingles").to_numpy()
+    pairs = {"one": one.field("set_key"), "other": other.field("set_key"), "similarity": n_common / (n_both - n_common)}
+    return pa.record_batch(pairs).filter(_is_similar(n_common, n_both, min_percent))
+
+
 def _intersection_sizes(one: pa.ListArray, other: pa.ListArray) -> np.ndarray:
     """For every two sets, the tokens in both: a product of incidence matrices, taken some tokens at a time."""
     tokens = [sets.flatten().to_numpy() for sets in (one, other)]

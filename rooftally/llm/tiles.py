@@ -1,19 +1,45 @@
 """Bringing candidates together for verification, without a row for each pair.
 
 Every item belongs to one *family* of likely duplicates, and candidates are pairs of families. A family of any size is
-cut into *tiles* that fit a task, and two tiles are compared as matrices.
+cut into *tiles* that fit a task, and two tiles are compared as matrices unless they are tiny.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.llm.arrays import list_lengths, offsets, owners
 from rooftally.operators.joins import look_up
 from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage
 
+HOSTS_PER_BLOCK = 64
+
+# Two tiles with no more pairs of items than this are not worth setting up a matrix for.
+_FEW_PAIRS = 32
+_PAIRS_PER_CALL = 1_024
+
+
+def meetings(hosts: DataFrame, guests: DataFrame, key: str, hosts_per_block: int = HOSTS_PER_BLOCK) -> DataFrame:
+    """Join ``hosts``, named ``a``, to the ``guests``, named ``b``, that have the same ``key``.
+
+    A crowded key is few bytes going in and many coming out, which adaptive execution does not notice. So its
+    hosts are dealt into blocks for different tasks, and its guests visit every block.
+    """
+    counted = hosts.groupBy(key).agg(F.ceil(F.count("*") / hosts_per_block).alias("n_blocks"))
+    crowded = stage(counted.filter("n_blocks > 1"))
+
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        dealt = rows.join(crowded, key, "left").fillna(1, "n_blocks").select(*rows.columns, block.alias("block"))
+        return dealt.repartition(shuffle_partitions(rows.sparkSession), key, "block")
+
+    at_home = in_blocks(hosts, F.pmod(F.xxhash64(*hosts.columns), "n_blocks"))
+    visiting = in_blocks(guests, F.expr("explode(sequence(0, n_blocks - 1))"))
+    return at_home.alias("a").join(visiting.alias("b"), [key, "block"])
+
 
 def facing_tiles(members: DataFrame, candidates: DataFrame, item: Column, load: Column) -> DataFrame:
     """The lists ``one`` and ``other`` of the items in two tiles, once for every two tiles of two candidate families.
@@ -29,16 +55,17 @@ def facing_tiles(members: DataFrame, candidates: DataFrame, item: Column, load:
     involved = candidates.selectExpr("explode(array(one, other)) AS family").distinct()
     loads = stage(members.groupBy("family").agg(load.alias("load")).join(involved, "family"))
     tile_no = F.pmod(F.xxhash64(item), F.ceil("load")).alias("tile_no")
-    tiles = look_up(members, loads, ["family"]).groupBy(F.struct("family", tile_no)).agg(F.collect_list(item))
+    dealt = look_up(members, loads, ["family"]).select(F.struct("family", tile_no).alias("tile"), item.alias("item"))
+    # Tiles and their pairs can be few bytes and much work, so adaptive execution must not merge their partitions.
+    n_tasks = shuffle_partitions(members.sparkSession)
+    tiles = dealt.repartition(n_tasks, "tile").groupBy("tile").agg(F.collect_list("item"))
 
     def each_tile(side: str) -> Column:
         tile = f"struct({side}_load AS load, struct({side} AS family, tile_no AS tile_no) AS tile)"
         return F.expr(f"explode(transform(sequence(0, ceil({side}_load) - 1), tile_no -> {tile}))")
 
     pairs = candidates.join(loads.toDF("one", "one_load"), "one").join(loads.toDF("other", "other_load"), "other")
-    # Dealt out half-way, so that the tile pairs of two huge families are not all listed by one task. They are few
-    # bytes and much work, so adaptive execution must not merge their partitions.
-    n_tasks = shuffle_partitions(members.sparkSession)
+    # Dealt out half-way, so that the tile pairs of two huge families are not all listed by one task.
     pairs = pairs.withColumn("one", each_tile("one")).repartition(n_tasks, "one", "other")
     pairs = pairs.withColumn("other", each_tile("other"))
     # The lighter tile travels to the heavier one, which is then not copied through a shuffle.
@@ -49,8 +76,41 @@ def facing_tiles(members: DataFrame, candidates: DataFrame, item: Column, load:
     return facing.selectExpr("one", "other", "light = heavy AS is_same")
 
 
-def each_facing(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, bool]]:
-    """The rows of ``facing_tiles``, within a task."""
-    for batch in batches:
-        for one, other, is_same in zip(*batch.columns):
-            yield one.values, other.values, is_same.as_py()
+def verify(
+    facing: DataFrame,
+    each_with_each: Callable[[pa.StructArray, pa.StructArray, bool], pa.RecordBatch],
+    side_by_side: Callable[[pa.StructArray, pa.StructArray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Compare every two items that the ``facing_tiles`` bring together, once.
+
+    Args:
+        each_with_each: compares two tiles, and is told whether they are the same.
+        side_by_side: compares items at equal places. It takes many tiny tiles, such as chance candidates, at once.
+        schema: that of the batches which both return.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_tiny = list_lengths(batch["one"]).astype(np.int64) * list_lengths(batch["other"]) <= _FEW_PAIRS
+            found = [side_by_side(*items) for items in _lined_up(batch.filter(is_tiny))]
+            for row in np.flatnonzero(~is_tiny):
+                one, other, is_same = (column[row] for column in batch.columns)
+                found.append(each_with_each(one.values, other.values, is_same.as_py()))
+            if found:
+                yield pa.concat_batches(found)
+
+    return facing.mapInArrow(compare, schema)
+
+
+def _lined_up(facing: pa.RecordBatch) -> Iterator[tuple[pa.StructArray, pa.StructArray]]:
+    """The pairs of items of some facing tiles, as two arrays of equal and bounded length at a time."""
+    n_one, n_other = list_lengths(facing["one"]), list_lengths(facing["other"])
+    row = owners(n_one * n_other)
+    in_one, in_other = np.divmod(np.arange(len(row)) - offsets(n_one * n_other)[row], n_other[row])
+    wanted = (in_one < in_other) | ~facing["is_same"].to_numpy(zero_copy_only=False)[row]
+    at_one, at_other = (offsets(n_one)[row] + in_one)[wanted], (offsets(n_other)[row] + in_other)[wanted]
+    one, other = facing["one"].flatten(), facing["other"].flatten()
+    for start in range(0, len(at_one), _PAIRS_PER_CALL):
+        some = slice(start, start + _PAIRS_PER_CALL)
+        yield one.take(at_one[some]), other.take(at_other[some])

@@ -2,10 +2,13 @@
 
 import random
 from collections.abc import Iterable
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.llm.tiles import verify
 from tests.builders import frame
 
 # Names that the operators use for their own columns, and some that need quoting.
@@ -33,6 +36,18 @@ def invented_words(rng: random.Random, n: int, alphabet: str = "abcdefghijklmnop
     return ["".join(rng.choices(alphabet, k=rng.randint(5, 9))) for _ in range(n)]
 
 
+def count_comparisons(monkeypatch: pytest.MonkeyPatch, operator: ModuleType) -> list[int]:
+    """A list that gets the number of pairs of items each time that the operator verifies its candidates."""
+    counts = []
+
+    def counted(facing: DataFrame, *arguments) -> DataFrame:
+        counts.append(facing.selectExpr("coalesce(sum(size(one) * size(other)), 0)").first()[0])
+        return verify(facing, *arguments)
+
+    monkeypatch.setattr(operator, "verify", counted)
+    return counts
+
+
 def smallest_linked(n_rows: int, links: Iterable[tuple[int, int]]) -> list[int]:
     """For each row number, the smallest one that links lead to."""
     names = list(range(n_rows))

@@ -11,7 +11,7 @@ from rooftally.llm.embedding_dedup import CrossPolytope, embedding_duplicates, h
 from rooftally.llm.jobs import near_duplicate_vectors
 from tests.builders import rows_of
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import smallest_linked, with_clashing_columns
+from tests.llm.corpus import count_comparisons, smallest_linked, with_clashing_columns
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
@@ -54,17 +54,19 @@ def test_links_and_components_with_crowded_buckets(spark):
 
 
 def test_a_large_group_of_close_copies_is_counted_without_comparing_it(spark, monkeypatch):
-    n_compared, links = spark.sparkContext.accumulator(0), embedding_dedup._links
-
-    def counted_links(one, other, *arguments):
-        n_compared.add(len(one) * len(other))
-        return links(one, other, *arguments)
-
-    monkeypatch.setattr(embedding_dedup, "_links", counted_links)
+    n_compared = count_comparisons(monkeypatch, embedding_dedup)
     nearly_equal = "transform(sequence(1, 64), i -> sin(i) + hash(id, i) / 1e11) AS embedding"
     found = embedding_duplicates(spark.range(5000).selectExpr("id AS vec_id", nearly_equal, "1 AS label"))
     assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 4999, 5000)]
-    assert n_compared.value < 20 * 5000
+    assert n_compared.pop() < 20 * 5000
+
+
+def test_pairs_of_different_dimensions_are_verified_together(spark):
+    vectors = [[1.0, 2.0], [1.0, 2.01], [1.0, 2.01], [3.0, 1.0, 4.0], [3.0, 1.0, 4.01], [3.0, 2.3, 4.0], [5.0], [7.0]]
+    rows = [(8 * label + n, vector, label) for label in range(9) for n, vector in enumerate(vectors)]
+    found = embedding_duplicates(spark.createDataFrame(rows, SCHEMA))
+    found = found.selectExpr("vec_id % 8", "n_links", "vec_id - component_id").distinct()
+    assert rows_of(found) == [(0, 2, 0), (1, 2, 1), (2, 2, 2), (3, 1, 0), (4, 1, 1), (5, 0, 0), (6, 1, 0), (7, 1, 1)]
 
 
 def test_odd_rows(spark):

@@ -13,7 +13,14 @@ from rooftally.llm.jaccard import drop_near_duplicates, prefix_signatures, simil
 from rooftally.llm.jobs import near_duplicate_texts
 from tests.builders import rows_of
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import carries_clashing_columns, documents, invented_words, smallest_linked, with_clashing_columns
+from tests.llm.corpus import (
+    carries_clashing_columns,
+    count_comparisons,
+    documents,
+    invented_words,
+    smallest_linked,
+    with_clashing_columns,
+)
 
 
 def is_similar(one, other, min_percent):
@@ -117,19 +124,12 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
 
 
 def test_large_groups_of_near_copies_and_near_misses_are_not_compared_in_pairs(spark, monkeypatch):
-    n_compared, links = spark.sparkContext.accumulator(0), jaccard._links
-
-    def counted_links(one, other, min_percent):
-        n_compared.add(len(one) * len(other))
-        return links(one, other, min_percent)
-
-    monkeypatch.setattr(jaccard, "_links", counted_links)
-    rng = random.Random(11)
+    n_compared, rng = count_comparisons(monkeypatch, jaccard), random.Random(11)
     copied, template = invented_words(rng, 60), invented_words(rng, 60)
     word_lists = [*([*copied, str(n)] for n in range(5000)), *(template + invented_words(rng, 8) for _ in range(3000))]
     found = similarity_classes(documents(spark, enumerate(map(" ".join, word_lists))))
     assert rows_of(found.groupBy("component_id").count()) == [(0, 5000), *((n, 1) for n in range(5000, 8000))]
-    assert n_compared.value < 5000
+    assert n_compared.pop() < 5000
 
 
 def test_an_empty_table(spark):
