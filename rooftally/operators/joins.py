@@ -1,10 +1,13 @@
-"""Joining rows to figures about their group."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.operators.partitions import shuffle_partitions
+from rooftally.sources.scratch import stage
+
 
 def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``groups`` to the ``rows`` with equal keys, null equalling null.
@@ -16,3 +19,24 @@ def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str =
     aliases = {key: f"_group_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     return rows.join(groups.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def join_in_blocks(hosts: DataFrame, guests: DataFrame, key: str, hosts_per_block: int) -> DataFrame:
+    """Join ``hosts``, named ``a``, to the ``guests``, named ``b``, that have the same ``key``, which is not null.
+
+    A key that is crowded on both sides is few bytes going in and many coming out. Adaptive execution sees only the
+    former, and would even merge such keys into one task. So the key's hosts are dealt into blocks for different
+    tasks, and its guests visit every block.
+    """
+    counted = hosts.groupBy(key).agg(F.ceil(F.count("*") / hosts_per_block).alias("_n_blocks"))
+    crowded = stage(counted.filter("_n_blocks > 1"))
+    if crowded.isEmpty():
+        return hosts.alias("a").join(guests.alias("b"), key)
+
+    def deal(rows: DataFrame, block: Column) -> DataFrame:
+        dealt = rows.join(crowded, key, "left").fillna(1, "_n_blocks").select(*rows.columns, block.alias("_block"))
+        return dealt.repartition(shuffle_partitions(rows.sparkSession), key, "_block")
+
+    at_home = deal(hosts, F.pmod(F.xxhash64(*hosts.columns), "_n_blocks"))
+    visiting = deal(guests, F.expr("explode(sequence(0, _n_blocks - 1))"))
+    return at_home.alias("a").join(visiting.alias("b"), [key, "_block"]).drop("_block")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.sql import named
-from rooftally.operators.joins import look_up
+from rooftally.operators.joins import join_in_blocks, look_up
+from rooftally.sources.scratch import stage
 
 SETS_PER_BLOCK = 200
 
@@ -24,13 +25,11 @@ def shared_items(members: DataFrame, set_id: str, item: str, sets_per_block: int
         .filter("n_sets > 1")
         .groupBy(*fingerprint)
         .agg(*named(item="min(item)", n_items="count(*)"))
-        .selectExpr("item", "n_items", f"ceil(n_sets / {sets_per_block}) AS n_blocks")
+        .select("item", "n_items")
     )
-    shared = look_up(members, patterns, ["item"])
-    in_own_block = shared.selectExpr("item", "pmod(xxhash64(one), n_blocks) AS block", "one", "n_items")
-    in_every_block = shared.selectExpr("item", "explode(sequence(0, n_blocks - 1)) AS block", "one AS other")
+    shared = stage(look_up(members, patterns, ["item"]))
     return (
-        in_own_block.join(in_every_block, ["item", "block"])
+        join_in_blocks(shared, shared.selectExpr("item", "one AS other"), "item", sets_per_block)
         .filter("one < other")
         .groupBy("one", "other")
         .agg(F.sum("n_items").alias("n_shared"))

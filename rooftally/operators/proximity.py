@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rooftally.functions import geo
 from rooftally.functions.sql import listed, with_columns
-from rooftally.operators.partitions import shuffle_partitions
-from rooftally.sources.scratch import stage
+from rooftally.operators.joins import join_in_blocks
 
 
 def as_points(rows: DataFrame) -> DataFrame:
@@ -42,31 +40,11 @@ def pairs_within(
     for axis in geo.AXES:
         touched = f"sequence({cell(f'{axis} - {reach}')}, {cell(f'{axis} + {reach}')})"
         visits = visits.selectExpr("*", f"explode({touched}) AS _{axis}")
-    visits = visits.selectExpr(*points.columns, f"xxhash64({listed([*keys, '_x', '_y', '_z'])}) AS _visited")
+    visits = visits.selectExpr(*points.columns, f"xxhash64({listed([*keys, '_x', '_y', '_z'])}) AS _cell")
     residents = others.selectExpr(
         *(f"{column} AS other_{column}" for column in others.columns),
-        f"xxhash64({listed([*keys, *map(cell, geo.AXES)])}) AS _home",
+        f"xxhash64({listed([*keys, *map(cell, geo.AXES)])}) AS _cell",
     )
-    if per_block:
-        visits, residents = _in_blocks(visits, residents, per_block)
-    is_near = f"_visited = _home AND {geo.squared_chord()} < {reach} * {reach}"
-    return visits.join(residents, F.expr(is_near)).drop("_visited", "_home")
-
-
-def _in_blocks(visits: DataFrame, residents: DataFrame, per_block: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the residents of each crowded cell out to blocks, and send its visitors to every one of them."""
-    sizes = residents.groupBy("_home").count().filter(f"count > {per_block}")
-    if sizes.isEmpty():
-        return visits, residents
-    crowded = stage(sizes.selectExpr("_home AS _cell", f"ceil(count / {per_block}) AS _n_blocks"))
-    # Adaptive execution goes by the bytes that enter a join, and would merge these few rows into one task.
-    n_tasks = shuffle_partitions(visits.sparkSession)
-
-    def deal(rows: DataFrame, cell: str, blocks: str) -> DataFrame:
-        sized = rows.join(crowded, F.expr(f"{cell} = _cell"), "left").fillna(1, ["_n_blocks"])
-        in_blocks = sized.selectExpr(*rows.columns, f"{blocks} AS _block")
-        dealt = in_blocks.withColumn(cell, F.xxhash64(cell, "_block"))
-        return dealt.drop("_block").repartition(n_tasks, cell)
-
-    own_block = f"pmod(xxhash64({listed(residents.columns)}), _n_blocks)"
-    return deal(visits, "_visited", "explode(sequence(0, _n_blocks - 1))"), deal(residents, "_home", own_block)
+    met = join_in_blocks(residents, visits, "_cell", per_block) if per_block else visits.join(residents, "_cell")
+    near = met.filter(f"{geo.squared_chord()} < {reach} * {reach}")
+    return near.select(*points.columns, *residents.drop("_cell").columns)

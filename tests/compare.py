@@ -1,4 +1,4 @@
-"""Comparing a Spark result with its restatement in DuckDB SQL."""
+"""Comparing a Spark result with its restatement in DuckDB SQL, and its tasks with each other."""
 
 import math
 from pathlib import Path
@@ -41,3 +41,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert all(map(_same, actual_row, expected_row)), f"got {actual_row}, expected {expected_row}"
     assert len(actual_rows) == len(expected_rows)
+
+
+def largest_share_of_a_task(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rooftally.operators.components import connected_components
+from rooftally.operators.joins import join_in_blocks
 from rooftally.operators.numbering import with_row_number
 from rooftally.operators.overlap import shared_items
 from rooftally.operators.partitions import spread
@@ -18,6 +19,7 @@ from rooftally.operators.quantiles import Quantile, group_quantiles
 from rooftally.operators.sequence import with_previous
 from tests.brute_force import components
 from tests.builders import frame, rows_of
+from tests.compare import largest_share_of_a_task
 
 
 def test_a_picked_row_stays_whole(spark):
@@ -94,6 +96,17 @@ def test_text_nodes_are_named_in_code_point_order(spark):
     assert dict(rows_of(connected_components(frame(spark, edges, "a STRING, b STRING")))) == components(edges)
 
 
+def test_a_key_that_is_crowded_on_both_sides_is_split_and_loses_no_pair(spark):
+    guests = spark.range(220, numPartitions=1).selectExpr("greatest(id div 2, 99) AS key", "id")
+    split, whole = (
+        join_in_blocks(guests.filter("id >= 10"), guests, "key", per_block).selectExpr("a.id AS host", "b.id")
+        for per_block in (4, 190)
+    )
+    expected = [(a, b) for a in range(10, 220) for b in range(220) if max(a // 2, 99) == max(b // 2, 99)]
+    assert rows_of(split) == rows_of(whole) == expected
+    assert largest_share_of_a_task(split) < 0.5 < largest_share_of_a_task(whole)
+
+
 def test_shared_items_with_widespread_and_twin_items(spark):
     rng = random.Random(4)
     members = {(rng.randrange(30), rng.randrange(100)) for _ in range(250)}
