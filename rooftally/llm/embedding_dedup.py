@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import as_lists, list_lengths, offsets, smallest_reachable
-from rooftally.llm.tiles import facing_tiles, meetings, verify
+from rooftally.llm.tiles import FAMILIES_PER_BLOCK, facing_tiles, verify
 from rooftally.operators.components import connected_components
-from rooftally.operators.joins import look_up
+from rooftally.operators.joins import join_in_blocks, look_up
 from rooftally.sources.scratch import stage
 
 VECTORS_PER_TILE = 1_024
@@ -181,7 +181,8 @@ def _candidate_families(members: DataFrame, buckets_per_table: int) -> DataFrame
     alone = visits.filter("radius IS NULL").select("bucket", "family", "is_home", "node")
     merged = visits.filter("radius IS NOT NULL").groupBy("bucket", "family").agg(F.bool_or("is_home").alias("is_home"))
     visits = alone.unionByName(merged, allowMissingColumns=True)
-    pairs = meetings(visits.filter("is_home"), visits, "bucket").filter("(a.node = b.node) IS NOT TRUE")
+    met = join_in_blocks(visits.filter("is_home"), visits, "bucket", FAMILIES_PER_BLOCK)
+    pairs = met.filter("(a.node = b.node) IS NOT TRUE")
     return pairs.selectExpr("least(a.family, b.family) AS one", "greatest(a.family, b.family) AS other").distinct()
 
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from rooftally.llm.arrays import Finish, list_lengths, owners, smallest_reachable
 from rooftally.llm.shingles import BYTES_PER_BLOCK, counted_shingles
 from rooftally.llm.tables import document_key
-from rooftally.llm.tiles import facing_tiles, meetings, verify
+from rooftally.llm.tiles import FAMILIES_PER_BLOCK, facing_tiles, verify
 from rooftally.operators.components import connected_components
-from rooftally.operators.joins import look_up
+from rooftally.operators.joins import join_in_blocks, look_up
 from rooftally.sources.scratch import stage
 
 SETS_PER_TILE = 512
@@ -232,8 +232,8 @@ def _candidate_tiles(members: DataFrame, sets_per_tile: int, wanted: str = "true
 
     postings = in_reach.groupBy("signature", "family").agg(*extremes)
     meets = "a.family <= b.family AND b.smallest <= a.furthest AND a.smallest <= b.furthest"
-    pairs = meetings(postings, postings, "signature").filter(meets).select("a.family", "b.family")
-    candidates = stage(pairs.toDF("one", "other").filter(wanted).distinct())
+    pairs = join_in_blocks(postings, postings, "signature", FAMILIES_PER_BLOCK).filter(meets)
+    candidates = stage(pairs.selectExpr("a.family AS one", "b.family AS other").filter(wanted).distinct())
 
     sets = members.join(in_reach.select("set_key").distinct(), "set_key")
     load = F.greatest(F.count("*") / sets_per_tile, F.sum("n_shingles") / TOKENS_PER_TILE)

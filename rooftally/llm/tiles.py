@@ -1,7 +1,8 @@
 """Bringing candidates together for verification, without a row for each pair.
 
 Every item belongs to one *family* of likely duplicates, and candidates are pairs of families. A family of any size is
-cut into *tiles* that fit a task, and two tiles are compared as matrices unless they are tiny.
+cut into *tiles* that fit a task, and two tiles are compared as matrices unless they are tiny. A tile with many
+partners is copied to several tasks, each of which meets some of them.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,31 +17,15 @@ from rooftally.operators.joins import look_up
 from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage
 
-HOSTS_PER_BLOCK = 64
+# A signature or bucket with more families than this is split when candidates are sought.
+FAMILIES_PER_BLOCK = 64
 
+_PARTNERS_PER_COPY = 32
 # Two tiles with no more pairs of items than this are not worth setting up a matrix for.
 _FEW_PAIRS = 32
 _PAIRS_PER_CALL = 1_024
 
 
-def meetings(hosts: DataFrame, guests: DataFrame, key: str, hosts_per_block: int = HOSTS_PER_BLOCK) -> DataFrame:
-    """Join ``hosts``, named ``a``, to the ``guests``, named ``b``, that have the same ``key``.
-
-    A crowded key is few bytes going in and many coming out, which adaptive execution does not notice. So its
-    hosts are dealt into blocks for different tasks, and its guests visit every block.
-    """
-    counted = hosts.groupBy(key).agg(F.ceil(F.count("*") / hosts_per_block).alias("n_blocks"))
-    crowded = stage(counted.filter("n_blocks > 1"))
-
-    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
-        dealt = rows.join(crowded, key, "left").fillna(1, "n_blocks").select(*rows.columns, block.alias("block"))
-        return dealt.repartition(shuffle_partitions(rows.sparkSession), key, "block")
-
-    at_home = in_blocks(hosts, F.pmod(F.xxhash64(*hosts.columns), "n_blocks"))
-    visiting = in_blocks(guests, F.expr("explode(sequence(0, n_blocks - 1))"))
-    return at_home.alias("a").join(visiting.alias("b"), [key, "block"])
-
-
 def facing_tiles(members: DataFrame, candidates: DataFrame, item: Column, load: Column) -> DataFrame:
     """The lists ``one`` and ``other`` of the items in two tiles, once for every two tiles of two candidate families.
 
@@ -50,30 +35,34 @@ def facing_tiles(members: DataFrame, candidates: DataFrame, item: Column, load:
         item: what to list of a member.
         load: an aggregate that tells how many tiles a family fills.
 
-    ``is_same`` marks a tile that faces itself.
+    ``is_same`` marks a tile that faces itself. Both lists are then in the same order.
     """
-    involved = candidates.selectExpr("explode(array(one, other)) AS family").distinct()
-    loads = stage(members.groupBy("family").agg(load.alias("load")).join(involved, "family"))
-    tile_no = F.pmod(F.xxhash64(item), F.ceil("load")).alias("tile_no")
-    dealt = look_up(members, loads, ["family"]).select(F.struct("family", tile_no).alias("tile"), item.alias("item"))
+    partners = candidates.selectExpr("explode(array(one, other)) AS family").groupBy("family").count()
+    loads = members.groupBy("family").agg(load.alias("load")).join(partners, "family")
+    n_copies = f"ceil((count + load) / {_PARTNERS_PER_COPY}) AS n_copies"
+    layout = f"struct(load, monotonically_increasing_id() AS family_no, {n_copies}) AS layout"
+    layouts = stage(loads.selectExpr("family", layout))
+
+    dealt = look_up(members, layouts, ["family"]).select(
+        "layout.family_no",
+        F.pmod(F.xxhash64(item), F.ceil("layout.load")).alias("tile_no"),
+        F.expr("explode(sequence(0, layout.n_copies - 1)) AS copy_no"),
+        item.alias("item"),
+    )
     # Tiles and their pairs can be few bytes and much work, so adaptive execution must not merge their partitions.
-    n_tasks = shuffle_partitions(members.sparkSession)
-    tiles = dealt.repartition(n_tasks, "tile").groupBy("tile").agg(F.collect_list("item"))
+    n_tasks, address = shuffle_partitions(members.sparkSession), ["family_no", "tile_no", "copy_no"]
+    tiles = dealt.repartition(n_tasks, *address).groupBy(address).agg(F.collect_list("item"))
 
-    def each_tile(side: str) -> Column:
-        tile = f"struct({side}_load AS load, struct({side} AS family, tile_no AS tile_no) AS tile)"
-        return F.expr(f"explode(transform(sequence(0, ceil({side}_load) - 1), tile_no -> {tile}))")
+    def with_items(pairs: DataFrame, side: str, partner: str, name: str) -> DataFrame:
+        copy_no = f"pmod(xxhash64({partner}), {side}.n_copies) AS copy_no"
+        addressed = pairs.selectExpr("*", f"{side}.family_no", f"{side}.tile_no", copy_no)
+        return addressed.join(tiles.toDF(*address, name), address).drop(*address)
 
-    pairs = candidates.join(loads.toDF("one", "one_load"), "one").join(loads.toDF("other", "other_load"), "other")
-    # Dealt out half-way, so that the tile pairs of two huge families are not all listed by one task.
-    pairs = pairs.withColumn("one", each_tile("one")).repartition(n_tasks, "one", "other")
-    pairs = pairs.withColumn("other", each_tile("other"))
-    # The lighter tile travels to the heavier one, which is then not copied through a shuffle.
-    pairs = pairs.filter("one.tile <= other.tile").selectExpr(
-        "least(one, other).tile AS light", "greatest(one, other).tile AS heavy"
-    )
-    facing = pairs.join(tiles.toDF("light", "one"), "light").join(tiles.toDF("heavy", "other"), "heavy")
-    return facing.selectExpr("one", "other", "light = heavy AS is_same")
+    # The lighter tile travels to the heavier one, which is then not shuffled a second time.
+    travelling = with_items(_tile_pairs(candidates, layouts, n_tasks), "light", "heavy", "one")
+    facing = with_items(travelling, "heavy", "light", "other").withColumn("is_same", F.expr("light = heavy"))
+    # The two sides gather their items apart, each in the order in which the shuffle happens to deliver them.
+    return facing.selectExpr("one", "IF(is_same, one, other) AS other", "is_same")
 
 
 def verify(
@@ -103,6 +92,20 @@ def verify(
     return facing.mapInArrow(compare, schema)
 
 
+def _tile_pairs(candidates: DataFrame, layouts: DataFrame, n_tasks: int) -> DataFrame:
+    """The ``light`` and the ``heavy`` of every two tiles that must meet, each as its family's layout and a number."""
+
+    def each_tile(side: str) -> Column:
+        numbers = F.sequence(F.lit(0), F.ceil(f"{side}.load") - 1)
+        return F.explode(F.transform(numbers, lambda number: F.col(side).withField("tile_no", number))).alias(side)
+
+    families = candidates.join(layouts.toDF("one", "a"), "one").join(layouts.toDF("other", "b"), "other")
+    # Dealt out half-way, so that the tile pairs of two huge families are not all listed by one task.
+    pairs = families.select(each_tile("a"), "b").repartition(n_tasks, "a", "b").select("a", each_tile("b"))
+    once = pairs.filter("a.family_no != b.family_no OR a.tile_no <= b.tile_no")
+    return once.selectExpr("least(a, b) AS light", "greatest(a, b) AS heavy")
+
+
 def _lined_up(facing: pa.RecordBatch) -> Iterator[tuple[pa.StructArray, pa.StructArray]]:
     """The pairs of items of some facing tiles, as two arrays of equal and bounded length at a time."""
     n_one, n_other = list_lengths(facing["one"]), list_lengths(facing["other"])

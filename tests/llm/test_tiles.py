@@ -5,21 +5,18 @@ from itertools import combinations, product
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from rooftally.llm.tiles import facing_tiles, meetings, verify
+from rooftally.llm.tiles import facing_tiles, verify
 from tests.builders import frame, rows_of
+from tests.compare import largest_share_of_a_task
 
 
-def largest_share_of_a_task(rows):
-    per_task = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts().field("counts")
-    return max(per_task.to_pylist()) / sum(per_task.to_pylist())
-
-
-def test_a_crowded_key_is_split_and_loses_no_meeting(spark):
-    guests = spark.range(220).selectExpr("greatest(id div 2, 99) AS key", "id")
-    met = meetings(guests.filter("id >= 10"), guests, "key", hosts_per_block=4).selectExpr("a.id AS host", "b.id")
-    expected = [(a, b) for a, b in product(range(10, 220), range(220)) if max(a // 2, 99) == max(b // 2, 99)]
-    assert rows_of(met) == expected
-    assert largest_share_of_a_task(met) < 0.5
+def test_a_tile_with_very_many_partners_meets_them_in_several_tasks(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = spark.range(-9, 1001).selectExpr("id", "greatest(id, 0) AS family")
+    star = spark.range(1, 1001).selectExpr("0L AS one", "id AS other")
+    facing = facing_tiles(members, star, F.struct("id"), F.count("*") / 16)
+    assert rows_of(facing.selectExpr("one[0].id", "size(one)", "size(other)")) == [(n, 1, 10) for n in range(1, 1001)]
+    assert largest_share_of_a_task(facing) < 0.5
 
 
 def test_items_of_tiny_and_of_large_families_are_compared_once(spark):
