@@ -1,5 +1,9 @@
 """Spark session settings."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
 # Applied to whichever session the jobs are given.
@@ -21,6 +25,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# For each session and option that is changed for a while: its value before, and the number of blocks that need it.
+_borrowed: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+_borrowing = Lock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on to a running session."""
@@ -29,6 +37,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within a block. Where blocks of several threads overlap, the last to end restores the option."""
+    with _borrowing:
+        for key, value in settings.items():
+            before, n_blocks = _borrowed.get((spark, key)) or (spark.conf.get(key, None), 0)
+            _borrowed[spark, key] = before, n_blocks + 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for key in settings:
+                before, n_blocks = _borrowed.pop((spark, key))
+                if n_blocks > 1:
+                    _borrowed[spark, key] = before, n_blocks - 1
+                elif before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
+
+
 def build_session(name: str = "rooftally", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session; ``settings`` override the library's defaults."""
     options = DEFAULT_SETTINGS | REQUIRED_SETTINGS | (settings or {})

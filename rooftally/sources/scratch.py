@@ -2,17 +2,18 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.session import temporary_settings
 from rooftally.sources.files import Folder
 
 # Small row groups, measured from the first row on, keep readers within memory when single rows are large.
 _STAGE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staging_area: ContextVar[str | None] = ContextVar("staging_area", default=None)
 
@@ -45,11 +46,8 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     area = _staging_area.get() or Folder(spark, shared_folder(spark)).make_temporary("stage")
     path = f"{area}/{uuid4().hex}"
     # Nothing reads this write's shuffle files again. They would otherwise stay until the next garbage collection.
-    spark.conf.set(_CLEAN_SHUFFLES, "true")
-    try:
+    with temporary_settings(spark, {CLEAN_SHUFFLES: "true"}):
         rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set(_CLEAN_SHUFFLES, spark.sparkContext.getConf().get(_CLEAN_SHUFFLES, "false"))
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
@@ -57,12 +55,23 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def staging_area(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged within this block when it ends. Whatever reads them must be finished by then."""
-    with Folder(spark, shared_folder(spark)).temporary("stage") as area:
-        token = _staging_area.set(area)
-        try:
-            yield
-        finally:
-            _staging_area.reset(token)
+    with scratch_folder(spark) as area, staging_in(area):
+        yield
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared folder for the length of a block."""
+    return Folder(spark, shared_folder(spark)).temporary("stage")
+
+
+@contextmanager
+def staging_in(area: str) -> Iterator[None]:
+    """Put the tables staged within this block into the given ``scratch_folder``."""
+    token = _staging_area.set(area)
+    try:
+        yield
+    finally:
+        _staging_area.reset(token)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -1,12 +1,14 @@
 """Snapshot tables, control files and the shared scratch folder."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.session import temporary_settings
 from rooftally.sources.files import Folder
-from rooftally.sources.scratch import output_folder, shared_folder, stage, staging_area
+from rooftally.sources.scratch import CLEAN_SHUFFLES, output_folder, shared_folder, stage, staging_area
 from rooftally.sources.snapshots import SnapshotTable, read_snapshot, unused_folders
 from tests.builders import day, frame, rows_of
 
@@ -82,3 +84,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("before", ["true", "false"])
+def test_staging_leaves_the_callers_setting_as_it_was(spark, set_conf, before):
+    set_conf({CLEAN_SHUFFLES: before})
+    stage(spark.range(3))
+    assert spark.conf.get(CLEAN_SHUFFLES) == before
+
+
+def test_overlapping_blocks_restore_a_setting_when_the_last_one_ends(spark):
+    first, second = (temporary_settings(spark, {"rooftally.trial": "on"}) for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get("rooftally.trial") == "on"
+    assert spark.conf.get("rooftally.trial", None) is None
