@@ -1,6 +1,9 @@
 """Dates and instants, always in UTC."""
 
-from rooftally.functions.sql import case
+from collections.abc import Sequence
+from datetime import date
+
+from rooftally.functions.sql import case, listed
 from rooftally.functions.text import matches, substitute
 
 MINUTE = 60_000_000
@@ -47,3 +50,8 @@ def utc_date(instant: str) -> str:
 def week_start(date: str) -> str:
     """The Monday on or before a date."""
     return f"date_sub({date}, weekday({date}))"
+
+
+def is_one_of(day: str, dates: Sequence[date]) -> str:
+    """Whether a date is among the given ones, of which there may be none."""
+    return f"""{day} IN ({listed(f"DATE '{one}'" for one in dates)})""" if dates else "false"

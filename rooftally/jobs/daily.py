@@ -7,18 +7,18 @@ date, say because captures came late, take its file out of the ledger.
 
 import logging
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
 from datetime import UTC, date, datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import listed, named
+from rooftally.functions.dates import is_one_of
+from rooftally.functions.sql import named
 from rooftally.jobs.extract import Crawl
 from rooftally.portals.outcomes import listings_of, quarantine_of, stage_outcomes
 from rooftally.schema import LISTING_TYPES, TRACE_TYPES, ddl
 from rooftally.sources.files import Folder
-from rooftally.sources.scratch import output_folder
+from rooftally.sources.scratch import output_folder, scratch_folder, staging_in
 from rooftally.sources.sinks import write_side_table, write_table
 from rooftally.sources.tables import empty_table, read_captures
 
@@ -48,14 +48,16 @@ def write_dates(spark: SparkSession, input_dir: str, output_dir: str, run_dates:
     crawl = Crawl.read(spark, input_dir)
     pending = sorted(set(run_dates) - set(finished_dates(spark, output_dir)))
     for dates in batched(pending, DATES_PER_SCAN):
-        of_dates = replace(crawl, captures=crawl.captures.filter(_is_one_of(dates)))
-        outcomes = stage_outcomes(of_dates.outcomes(), "run_date")
-        for run_date in dates:
-            of_date = outcomes.filter(_is_one_of([run_date]))
-            write_table(listings_of(of_date).drop("run_date"), output_dir, f"listings/run_date={run_date}")
-            write_side_table(quarantine_of(of_date).drop("run_date"), output_dir, f"quarantine/run_date={run_date}")
-            yield run_date
-            ledger.commit_json(f"{run_date}.json", {"run_date": run_date, "finished_at": datetime.now(UTC)})
+        with scratch_folder(spark) as area:
+            # Not around the yields, or what the caller stages between two dates would be removed too.
+            with staging_in(area):
+                outcomes = stage_outcomes(crawl.of_runs(dates).outcomes(), "run_date")
+            for run_date in dates:
+                of_date, partition = outcomes.filter(is_one_of("run_date", [run_date])), f"run_date={run_date}"
+                write_table(listings_of(of_date).drop("run_date"), output_dir, f"listings/{partition}")
+                write_side_table(quarantine_of(of_date).drop("run_date"), output_dir, f"quarantine/{partition}")
+                yield run_date
+                ledger.commit_json(f"{run_date}.json", {"run_date": run_date, "finished_at": datetime.now(UTC)})
 
 
 def read_finished(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -64,11 +66,8 @@ def read_finished(spark: SparkSession, output_dir: str) -> DataFrame:
     dates = finished_dates(spark, output_dir)
     if not dates:
         return empty_table(spark, ddl(types))
-    return spark.read.schema(ddl(types)).parquet(f"{output_dir}/listings").filter(_is_one_of(dates)).selectExpr(*types)
-
-
-def _is_one_of(dates: Iterable[date]) -> str:
-    return f"""run_date IN ({listed(f"DATE '{day}'" for day in dates)})"""
+    written = spark.read.schema(ddl(types)).parquet(f"{output_dir}/listings")
+    return written.filter(is_one_of("run_date", dates)).selectExpr(*types)
 
 
 def daily_run(

@@ -1,11 +1,13 @@
 """From the sheet and the captures to outcomes: the crawl plan applied to the parsed pages."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.functions.dates import is_one_of
 from rooftally.functions.sql import with_columns
 from rooftally.operators.pick import first_per_key
 from rooftally.plans.areas import PORTAL_B_TOWN, in_sheet_areas
@@ -23,12 +25,21 @@ _NOT_FETCHED = fault("NotFetched", "'the run has no capture of this link'")
 _PAGING_FACTS = {"result_count": result_count(), "failed": "body IS NULL"}
 
 
-def parse_captures(captures: DataFrame) -> DataFrame:
+def parse_captures(captures: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """All that a run needs of any capture, read in one pass. Portal c's search pages have their ``links``."""
-    readers = {entry_format.layout: entry_format.outcome() for entry_format in FORMATS.values()}
+    readers = {entry_format.layout: entry_format.outcome(columns) for entry_format in FORMATS.values()}
     return read_pages(captures, readers | {C_SEARCH: portal_c.LINK}, {C_SEARCH: "links"}, **_PAGING_FACTS)
 
 
+def planned_search_pages(portal: str, parsed: DataFrame, sheet: DataFrame | None) -> DataFrame:
+    """Of the parsed captures of portal a or b, one per page of the plan, with ``selected`` if its entries count."""
+    if portal == "b":
+        return until_empty(latest_pages(parsed), PORTAL_B_TOWN)
+    pages = until_error(in_sheet_areas(latest_pages(parsed), sheet, "a"))
+    no_count = f"IF(page_no = 0 AND result_count IS NULL, {_NO_COUNT}, NULL)"
+    return with_columns(pages, page_fault=f"coalesce(page_fault, {no_count})")
+
+
 def resolve_links(links: DataFrame, details: DataFrame) -> DataFrame:
     """Each of portal c's distinct links with its latest parsed detail page, ``selected`` if there is one."""
     return with_columns(
@@ -64,38 +75,29 @@ class Crawl:
         sheet = read_sheet(spark, input_dir) if {"a", "c"} & set(portals) else None
         return cls(sheet, read_captures(spark, input_dir, None if "c" in portals else "search"), portals, link_rules)
 
+    def of_runs(self, run_dates: Sequence[date] | None) -> "Crawl":
+        """The part of the crawl that belongs to the given runs; all of it for None."""
+        if run_dates is None:
+            return self
+        return replace(self, captures=self.captures.filter(is_one_of("run_date", run_dates)))
+
     def listings(self, columns: Sequence[str] = LISTING_COLUMNS, *page_columns: str) -> DataFrame:
         """One row per accepted entry, repeats included. Only the listing ``columns`` asked for are parsed."""
-        parsed = {portal: self.parsed_pages(portal, columns) for portal in self.portals}
-        return listings_of(self._listing_outcomes(parsed), *page_columns)
+        return listings_of(self._listing_outcomes(*self._parse(columns)), *page_columns)
 
-    def distinct_listings(self) -> DataFrame:
+    def distinct_listings(self, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
         """The listings with one row per run, portal and id: the one fetched last. Rows without id all stay."""
-        listings = self.listings(LISTING_COLUMNS, "fetched_at", "url")
+        listings = self.listings(columns, "fetched_at", "url")
         apart = with_columns(listings, _own="IF(property_id IS NULL, struct(capture_id, entry_no), NULL)")
         freshest = ("-unix_micros(fetched_at)", "url", "~capture_id", "entry_no")
         kept = first_per_key(apart, ("property_id", "run_date", "listing_source", "_own"), freshest)
         return kept.selectExpr(*listings.drop("fetched_at", "url").columns)
 
     def outcomes(self) -> DataFrame:
-        """All listings, and every fault that cost the run a listing, a page or a link.
-
-        The portals share the files of a page table, so for several of them all pages are parsed and staged now,
-        in one scan.
-        """
-        if len(self.portals) > 1:
-            captures = self.captures.filter(self.captures.portal.isin(list(self.portals)))
-            return self.outcomes_of(stage(parse_captures(captures), "portal", "page_kind"))
-        (portal,) = self.portals
-        searches = link_pages(self.sheet, self.captures, self.link_rules) if portal == "c" else None
-        return self._all_outcomes({portal: self.parsed_pages(portal, LISTING_COLUMNS)}, searches)
-
-    def outcomes_of(self, pages: DataFrame) -> DataFrame:
-        """The ``outcomes`` of what ``parse_captures`` has read."""
-        parsed = {portal: pages.filter(FORMATS[portal].layout.applies).drop("links") for portal in self.portals}
-        links = with_columns(pages.filter(C_SEARCH.applies), entries="links").drop("links")
-        searches = select_link_pages(self.sheet, links, self.link_rules) if "c" in parsed else None
-        return self._all_outcomes(parsed, searches)
+        """All listings, and every fault that cost the run a listing, a page or a link."""
+        parsed, searches = self._parse(LISTING_COLUMNS)
+        outcomes = self._listing_outcomes(parsed, searches)
+        return outcomes if searches is None else outcomes.unionByName(link_faults(searches), allowMissingColumns=True)
 
     def parsed_pages(self, portal: str, columns: Sequence[str]) -> DataFrame:
         """Every delivered capture that can hold listings of the portal, with its entries validated."""
@@ -108,20 +110,28 @@ class Crawl:
 
         ``searches`` are portal c's ``link_pages``, for a caller who has them already.
         """
-        if portal == "a":
-            pages = until_error(in_sheet_areas(latest_pages(parsed), self.sheet, "a"))
-            no_count = f"IF(page_no = 0 AND result_count IS NULL, {_NO_COUNT}, NULL)"
-            return with_columns(pages, page_fault=f"coalesce(page_fault, {no_count})")
-        if portal == "b":
-            return until_empty(latest_pages(parsed), PORTAL_B_TOWN)
+        if portal != "c":
+            return planned_search_pages(portal, parsed, self.sheet)
         if searches is None:
             searches = link_pages(self.sheet, self.captures, self.link_rules)
         return resolve_links(shown_links(searches).distinct(), parsed)
 
-    def _listing_outcomes(self, parsed: Mapping[str, DataFrame], searches: DataFrame | None = None) -> DataFrame:
+    def _parse(self, columns: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame | None]:
+        """The ``parsed_pages`` by portal, and portal c's ``link_pages`` if it is among them.
+
+        The portals share the files of a page table, so for several of them all pages are parsed and staged now,
+        in one scan.
+        """
+        if len(self.portals) == 1:
+            (portal,) = self.portals
+            searches = link_pages(self.sheet, self.captures, self.link_rules) if portal == "c" else None
+            return {portal: self.parsed_pages(portal, columns)}, searches
+        captures = self.captures.filter(self.captures.portal.isin(list(self.portals)))
+        pages = stage(parse_captures(captures, columns), "portal", "page_kind")
+        parsed = {portal: pages.filter(FORMATS[portal].layout.applies).drop("links") for portal in self.portals}
+        links = with_columns(pages.filter(C_SEARCH.applies), entries="links").drop("links")
+        return parsed, select_link_pages(self.sheet, links, self.link_rules) if "c" in parsed else None
+
+    def _listing_outcomes(self, parsed: Mapping[str, DataFrame], searches: DataFrame | None) -> DataFrame:
         pages = (self.planned_pages(portal, parsed[portal], searches) for portal in parsed)
         return reduce(DataFrame.unionByName, (page_outcomes(portal_pages, "selected") for portal_pages in pages))
-
-    def _all_outcomes(self, parsed: Mapping[str, DataFrame], searches: DataFrame | None) -> DataFrame:
-        outcomes = self._listing_outcomes(parsed, searches)
-        return outcomes if searches is None else outcomes.unionByName(link_faults(searches), allowMissingColumns=True)

@@ -21,6 +21,8 @@ from rooftally.jobs.run import listings_csv_export, listings_dedup, listings_uni
 from rooftally.jobs.upsert import KnownListings, listings_upsert
 from rooftally.plans.links import LinkRules
 from rooftally.schema import LISTING_COLUMNS
+from rooftally.sources.files import Folder
+from rooftally.sources.scratch import shared_folder
 from tests.builders import (
     A_ENTRY,
     B_ENTRY,
@@ -185,6 +187,16 @@ def test_the_daily_run_resumes_without_touching_finished_dates(spark, small_tabl
     assert files_under(table) == all_files
 
 
+def test_a_backfill_keeps_only_the_staged_tables_of_its_current_scan(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("rooftally.jobs.daily.DATES_PER_SCAN", 1)
+    folder = input_folder(tmp_path, search_pages=[search_page(n, "b", [B_ENTRY], run_date=day(n)) for n in range(2)])
+    scratch = Folder(spark, shared_folder(spark))
+    before = set(scratch.names())
+    first, second = (set(scratch.names()) - before for _ in write_dates(spark, folder, output, [day(0), day(1)]))
+    assert len(first) == len(second) == 1 and first != second
+    assert set(scratch.names()) <= before
+
+
 def test_merging_is_repeatable_and_a_failed_merge_changes_nothing(spark, tmp_path, output):
     later = RUN + timedelta(days=1)
     archived = [("old", day(0)), ("tie", day(3)), ("tie", RUN), ("ahead", later), (None, day(0))]

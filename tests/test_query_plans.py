@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rooftally.jobs.extract import Crawl, parse_captures
+from rooftally.jobs.run import listings_dedup, recent_listings_24h, rows_by_source
 from rooftally.market.prices import district_price_stats, price_outliers
 from rooftally.operators.joins import look_up
 from rooftally.plans.paging import portal_a_page_plan
@@ -62,6 +63,11 @@ def test_the_whole_run_scans_each_page_table_once(spark, many_files):
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", "".join(parsing + selecting))
 
 
+@pytest.mark.parametrize("job", [listings_dedup, rows_by_source, recent_listings_24h])
+def test_jobs_on_all_portals_read_the_page_tables_in_that_one_scan(spark, many_files, job):
+    assert not any(re.search("body#|_pages.parquet", line) for line in executed_plan(job(spark, many_files)))
+
+
 def test_listings_and_quarantine_each_read_only_their_own_staged_files(spark, small_tables):
     outcomes = stage_outcomes(Crawl.read(spark, small_tables, ["b"]).outcomes())
     for selection, accepted in ((listings_of, "true"), (quarantine_of, "false")):
