@@ -1,11 +1,17 @@
 """Loading the fetcher's JSON-lines files into the capture store.
 
 Each line is one capture with the capture columns as keys. The output folder then serves the other jobs as
-their input folder.
+their input folder. It holds::
+
+    captures/load=N/portal=P/page_kind=K    the accepted captures of each load
+    capture_quarantine/load=N               its rejected captures and unparsable lines
+    capture_keys                            what was loaded so far, by run, to tell what is new without the store
+    capture_ledger/N.json                   an entry for each complete load
 """
 
 import hashlib
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +20,9 @@ from rooftally.plans.paging import PAGE_SIZE
 from rooftally.schema import CAPTURE_TYPES, PORTALS, ddl
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import output_folder, stage
-from rooftally.sources.tables import CAPTURE_STORE, PAGE_KINDS, empty_table, file_stream
+from rooftally.sources.sinks import replace_folder
+from rooftally.sources.snapshots import SnapshotTable
+from rooftally.sources.tables import CAPTURE_STORE, LOAD_LEDGER, PAGE_KINDS, file_stream, read_complete_loads
 from rooftally.streaming.runner import Pace, run_stream
 
 QUARANTINE = "capture_quarantine"
@@ -55,46 +63,81 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
 def read_ingested(spark: SparkSession, store_dir: str) -> DataFrame:
     """All that was loaded so far: the store and its quarantine together."""
-    folder, schema = Folder(spark, store_dir), ddl(_QUARANTINE_TYPES)
-    loaded = empty_table(spark, schema)
-    for name in filter(folder.has, (CAPTURE_STORE, QUARANTINE)):
-        loaded = loaded.unionByName(spark.read.schema(schema).parquet(f"{store_dir}/{name}"))
-    return loaded
-
+    schema = ddl(_QUARANTINE_TYPES)
+    accepted, rejected = (read_complete_loads(spark, store_dir, name, schema) for name in (CAPTURE_STORE, QUARANTINE))
+    return rejected.unionByName(accepted)
+
+
+class CaptureStore:
+    """The loading job's view of a store. One job loads a store at a time."""
+
+    def __init__(self, spark: SparkSession, store_dir: str):
+        self._spark = spark
+        self._root = Folder(spark, store_dir)
+        self._keys = self._open_keys()
+
+    def add(self, lines: DataFrame) -> None:
+        """Make the next load of what is new among the lines, if anything is.
+
+        So lines that come again do no harm, and a load that was stopped before its keys were committed is simply
+        written again under the same number.
+        """
+        if self._root.has(self._entry(self._keys.version + 1)):
+            # Another job has had its turn in the meantime.
+            self._keys = self._open_keys()
+        self._enter_last_load()
+        new = self._new_lines(lines)
+        if new is None:
+            return
+        load = self._keys.version + 1
+        accepted = new.filter("reject_reason IS NULL").selectExpr(*CAPTURE_TYPES)
+        replace_folder(accepted, f"{self._root.path}/{CAPTURE_STORE}/load={load}", "portal", "page_kind")
+        rejected = new.filter("reject_reason IS NOT NULL").selectExpr(*_QUARANTINE_TYPES)
+        replace_folder(rejected.hint("rebalance"), f"{self._root.path}/{QUARANTINE}/load={load}")
+        self._keys.append(load, new.select("identity", "run_date"))
+        self._enter_last_load()
+
+    def _new_lines(self, lines: DataFrame) -> DataFrame | None:
+        """The first of each validated line that no load has brought yet; None if there is none."""
+        identity = "coalesce(concat(capture_id, page_kind), sha2(line, 256)) AS identity"
+        parsed = stage(validate_lines(lines).selectExpr("*", identity, "monotonically_increasing_id() AS _line_no"))
+        # Which lines are new is settled on their keys alone, so that no body is shuffled for it.
+        firsts = parsed.groupBy("identity").agg(*named(_line_no="min(_line_no)"))
+        known = self._keys.read(self._keys.periods_of(parsed))
+        wanted = stage(firsts.join(known, "identity", "left_anti").select("_line_no"))
+        n_wanted = wanted.count()
+        if not n_wanted:
+            return None
+        # A load is usually nearly all new or nearly all known, and Spark broadcasts the shorter list if it is small.
+        if 2 * n_wanted <= parsed.count():
+            return parsed.join(wanted, "_line_no", "left_semi")
+        unwanted = stage(parsed.select("_line_no").join(wanted, "_line_no", "left_anti"))
+        return parsed.join(unwanted, "_line_no", "left_anti")
 
-def ingest_lines(lines: DataFrame, store_dir: str) -> None:
-    """Append what is new among the lines to the store and its quarantine.
+    def _enter_last_load(self) -> None:
+        """Make the last load count. A job may have stopped between committing its keys and entering it."""
+        load = self._keys.version
+        if load >= 0 and not self._root.has(self._entry(load)):
+            self._root.commit_json(self._entry(load), {"load": load, "loaded_at": datetime.now(UTC)})
 
-    What is already there is skipped, so a load that was stopped or is repeated does no harm.
-    """
-    identity = "coalesce(concat(capture_id, page_kind), sha2(line, 256)) AS _identity"
-    parsed = stage(validate_lines(lines).selectExpr("*", identity, "monotonically_increasing_id() AS _line_no"))
-    # Which lines are new is settled on their keys alone, so that no body is shuffled for it.
-    firsts = parsed.groupBy("_identity").agg(*named(_line_no="min(_line_no)"))
-    n_lines, first_run = parsed.selectExpr("count(*)", "min(run_date)").first()
-    known = read_ingested(lines.sparkSession, store_dir)
-    known = known.filter(known.run_date.isNull() | (known.run_date >= first_run))
-    wanted = stage(firsts.join(known.selectExpr(identity), "_identity", "left_anti").select("_line_no"))
-    # A load is usually nearly all new or nearly all known, and Spark broadcasts the shorter list if it is small.
-    if 2 * wanted.count() <= n_lines:
-        new = parsed.join(wanted, "_line_no", "left_semi")
-    else:
-        unwanted = stage(parsed.select("_line_no").join(wanted, "_line_no", "left_anti"))
-        new = parsed.join(unwanted, "_line_no", "left_anti")
+    def _open_keys(self) -> SnapshotTable:
+        # Unparsable lines belong to no run.
+        run = "coalesce(run_date, DATE '1970-01-01')"
+        return SnapshotTable(self._spark, f"{self._root.path}/capture_keys", "identity STRING, run_date DATE", run)
 
-    accepted = new.filter("reject_reason IS NULL").selectExpr(*CAPTURE_TYPES)
-    accepted.write.mode("append").partitionBy("portal", "page_kind").parquet(f"{store_dir}/{CAPTURE_STORE}")
-    rejected = new.filter("reject_reason IS NOT NULL").selectExpr(*_QUARANTINE_TYPES)
-    rejected.hint("rebalance").write.mode("append").parquet(f"{store_dir}/{QUARANTINE}")
+    @staticmethod
+    def _entry(load: int) -> str:
+        return f"{LOAD_LEDGER}/{load}.json"
 
 
 def load_landing(
     spark: SparkSession, landing: str, store_dir: str, pace: Pace = Pace(), after_load: Callable[[], None] | None = None
 ) -> None:
     """Ingest the files of a landing folder that have not been loaded yet. A file must not change once it is there."""
+    store = CaptureStore(spark, store_dir)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        ingest_lines(lines, store_dir)
+        store.add(lines)
         if after_load:
             after_load()
 

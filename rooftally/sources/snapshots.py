@@ -59,6 +59,11 @@ class SnapshotTable:
         folders = [folder for folder in self._folders if periods is None or _period_of(folder) in periods]
         return _read_folders(self._spark, self._root, self._schema, folders)
 
+    def read_last_written(self) -> DataFrame:
+        """The rows that the highest version wrote."""
+        folders = [folder for folder in self._folders if folder.startswith(f"version={self.version}/")]
+        return _read_folders(self._spark, self._root, self._schema, folders)
+
     def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not yet in the table. Rows with one key must belong to one period."""
         if not self._folders:

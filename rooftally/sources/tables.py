@@ -3,8 +3,13 @@
 An input folder holds each table as ``NAME.parquet``, a file or a folder of files. The two hand-kept sheets
 may be ``NAME.csv`` instead, and a capture store written by ``captures_ingest`` may stand in for the two
 page tables.
+
+The store grows by numbered *loads*, each in ``captures/load=N`` and partitioned there by portal and page kind. A load
+counts once it has an entry in the ledger. Streams follow the ledger and go straight to the new loads' folders, so
+they never list the store, and a capture counts however old its file is.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +21,7 @@ from rooftally.session import configure
 from rooftally.sources.files import Folder
 
 CAPTURE_STORE = "captures"
+LOAD_LEDGER = "capture_ledger"
 PAGE_KINDS = ("search", "detail")
 
 SCHEMAS = {
@@ -26,6 +32,8 @@ SCHEMAS = {
     "listing_archive": f"row_id BIGINT, run_date DATE, {ddl(LISTING_TYPES).lower()}",
     "crawl_log": "line_id BIGINT, log_file STRING, log_line STRING",
     "match_labels": "review_id BIGINT, left_row_id BIGINT, right_row_id BIGINT, same_home BOOLEAN",
+    "saved_searches": "search_id BIGINT, deal STRING, min_bedrooms INT, min_amount DOUBLE, max_amount DOUBLE, "
+    "latitude DOUBLE, longitude DOUBLE, radius_m INT",
 }
 SHEET_COLUMNS = {"search_areas": ("outcode", "pincode"), "area_exclusions": ("pincode",)}
 
@@ -80,12 +88,31 @@ def as_captures(pages: dict[str, DataFrame]) -> DataFrame:
 def read_captures(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
     """All delivered captures, or those of one page kind. A capture may have been delivered repeatedly."""
     if Folder(spark, folder).has(CAPTURE_STORE):
-        store = configure(spark).read.schema(ddl(CAPTURE_TYPES)).parquet(f"{folder}/{CAPTURE_STORE}")
-        return store.filter(f"page_kind = '{kind}'") if kind else store
+        return _of_kind(read_complete_loads(spark, folder, CAPTURE_STORE, ddl(CAPTURE_TYPES)), kind)
     kinds = (kind,) if kind else PAGE_KINDS
     return as_captures({kind: read_table(spark, folder, f"{kind}_pages") for kind in kinds})
 
 
+def read_complete_loads(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """A table of the store that is filed by load, without a load that is still being written or was abandoned."""
+    n_loads = len(Folder(spark, folder).names(LOAD_LEDGER))
+    if not n_loads:
+        return empty_table(configure(spark), schema)
+    stored = configure(spark).read.schema(f"{schema}, load BIGINT").parquet(f"{folder}/{name}")
+    return stored.filter(f"load < {n_loads}").drop("load")
+
+
+def read_loads(spark: SparkSession, folder: str, loads: Sequence[int], kind: str | None = None) -> DataFrame:
+    """The captures that some loads brought into the store. No other load's files are listed."""
+    store = f"{folder}/{CAPTURE_STORE}"
+    reader = configure(spark).read.schema(f"{ddl(CAPTURE_TYPES)}, load BIGINT").option("basePath", store)
+    return _of_kind(reader.parquet(*(f"{store}/load={load}" for load in loads)).drop("load"), kind)
+
+
+def _of_kind(captures: DataFrame, kind: str | None) -> DataFrame:
+    return captures.filter(f"page_kind = '{kind}'") if kind else captures
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file once, oldest first."""
     # By default Spark overlooks a file that arrives with a time stamp more than a week behind the others.
@@ -101,19 +128,21 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def stream_captures(
+def stream_pages(
     spark: SparkSession, folder: str, kind: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """All captures, or those of one page kind, as a stream."""
+    """Both page tables, or that of one page kind, as a stream of captures."""
     kinds = (kind,) if kind else PAGE_KINDS
-    if not Folder(spark, folder).has(CAPTURE_STORE):
-        return as_captures({kind: stream_table(spark, folder, f"{kind}_pages", files_per_batch) for kind in kinds})
+    return as_captures({kind: stream_table(spark, folder, f"{kind}_pages", files_per_batch) for kind in kinds})
 
-    # Each partition is a stream of its own, named by a pattern, because it may appear only after the start.
-    def partition(portal: str, kind: str) -> DataFrame:
-        reader = file_stream(spark, files_per_batch).schema(ddl(CAPTURE_TYPES))
-        files = reader.parquet(f"{folder}/{CAPTURE_STORE}/{{portal={portal}}}/page_kind={kind}")
-        return with_columns(files, portal=f"'{portal}'", page_kind=f"'{kind}'")
 
-    parts = (partition(portal, kind) for kind in kinds for portal in (PORTALS if kind == "search" else "c"))
-    return reduce(DataFrame.union, parts)
+def stream_ledger(spark: SparkSession, folder: str, loads_per_batch: int | None = None) -> DataFrame:
+    """The number of each ``load`` of a store as it is completed.
+
+    Entries are written in order of time, so Spark need remember only the last week's to take each once.
+    """
+    reader = configure(spark).readStream.schema("load BIGINT")
+    if loads_per_batch:
+        reader = reader.option("maxFilesPerTrigger", loads_per_batch)
+    # As a pattern, the path may name a ledger that appears only after the start.
+    return reader.json(f"{folder}/{{{LOAD_LEDGER}}}", mode="FAILFAST")

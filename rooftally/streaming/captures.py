@@ -10,8 +10,8 @@ from rooftally.portals.pages import C_SEARCH, read_entries
 from rooftally.schema import DETAIL_PAGE_KEY, LISTING_TYPES, QUARANTINE_TYPES, TRACE_TYPES, ddl
 from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.snapshots import SnapshotTable
-from rooftally.sources.tables import SCHEMAS, stream_captures
-from rooftally.streaming.runner import Pace, run_capture_stream, run_stream
+from rooftally.sources.tables import SCHEMAS
+from rooftally.streaming.runner import CaptureFeed, Pace
 
 
 def listings_stream(
@@ -27,8 +27,7 @@ def listings_stream(
         listings.append(batch_id, listings_of(outcomes))
         quarantine.append(batch_id, quarantine_of(outcomes))
 
-    captures = stream_captures(spark, input_dir, files_per_batch=pace.files_per_batch)
-    run_capture_stream(captures, folder, validate_pages, store, pace)
+    CaptureFeed(spark, input_dir, pace).follow_distinct(folder, validate_pages, store)
     return listings.read()
 
 
@@ -43,8 +42,10 @@ def capture_dedup_stream(
         pages = first_per_key(captures, DETAIL_PAGE_KEY, ("fetched_at", "capture_id"))
         passed.append(batch_id, passed.absent(pages, DETAIL_PAGE_KEY))
 
-    captures = stream_captures(spark, input_dir, "detail", pace.files_per_batch).select(passed.read(()).columns)
-    run_stream(captures.filter("body IS NOT NULL"), folder, store, pace)
+    def with_body(captures: DataFrame) -> DataFrame:
+        return captures.select(passed.read(()).columns).filter("body IS NOT NULL")
+
+    CaptureFeed(spark, input_dir, pace, "detail").follow(folder, store, with_body)
     return passed.read().select(*DETAIL_PAGE_KEY, "capture_id", "fetched_at")
 
 
@@ -66,11 +67,13 @@ def link_detail_stream(
         news = stage(earliest(events))
         links.merge(batch_id, news, links.periods_of(news), earliest)
 
-    searches = stream_captures(spark, input_dir, "search", pace.files_per_batch)
-    entries = read_entries(searches, {C_SEARCH: portal_c.LINK})
-    announced = entries.filter("entry IS NOT NULL").selectExpr("run_date", "entry AS url", "fetched_at AS linked_at")
-    details = stream_captures(spark, input_dir, "detail", pace.files_per_batch)
-    fetched = details.filter("body IS NOT NULL").selectExpr("run_date", "url", "fetched_at AS detail_at")
-    run_stream(announced.unionByName(fetched, allowMissingColumns=True), folder, store, pace)
+    def events(captures: DataFrame) -> DataFrame:
+        entries = read_entries(captures, {C_SEARCH: portal_c.LINK}).filter("entry IS NOT NULL")
+        details = captures.filter("page_kind = 'detail' AND body IS NOT NULL")
+        announced = entries.selectExpr("run_date", "entry AS url", "fetched_at AS linked_at")
+        fetched = details.selectExpr("run_date", "url", "fetched_at AS detail_at")
+        return announced.unionByName(fetched, allowMissingColumns=True)
+
+    CaptureFeed(spark, input_dir, pace).follow(folder, store, events)
     wait = "(unix_micros(detail_at) - unix_micros(linked_at)) / 1e6 AS wait_seconds"
     return links.read().filter("linked_at IS NOT NULL").selectExpr("*", wait)

@@ -9,8 +9,7 @@ from rooftally.portals.pages import check_pages
 from rooftally.schema import CAPTURE_KEY
 from rooftally.sources.scratch import output_folder
 from rooftally.sources.snapshots import SnapshotTable
-from rooftally.sources.tables import stream_captures
-from rooftally.streaming.runner import Pace, run_capture_stream
+from rooftally.streaming.runner import CaptureFeed, Pace
 
 SESSION_GAP = 30 * MINUTE
 
@@ -66,8 +65,7 @@ def fetch_health_stream(
         )
         hours.merge(batch_id, counted, hours.periods_of(counted), add_up_hours)
 
-    captures = stream_captures(spark, input_dir, files_per_batch=pace.files_per_batch)
-    run_capture_stream(captures, folder, read, store, pace)
+    CaptureFeed(spark, input_dir, pace).follow_distinct(folder, read, store)
     return hours.read()
 
 
@@ -79,7 +77,9 @@ def crawl_sessions_stream(
     sessions = SnapshotTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, utc_date("session_end"))
 
     def read(captures: DataFrame) -> DataFrame:
-        return with_columns(captures, session_end="session_start", n_captures="1")
+        times = named(session_start="fetched_at", session_end="fetched_at")
+        counts = named(n_captures="1", n_failed="int(body IS NULL)")
+        return captures.select(*CAPTURE_KEY, "run_date", "portal", "area", *times, *counts)
 
     def store(fetches: DataFrame, batch_id: int) -> None:
         days = sessions.periods()
@@ -90,8 +90,5 @@ def crawl_sessions_stream(
             days = {day for day in days if first_day and day >= str(first_day)}
         sessions.merge(batch_id, fetches, days, join_sessions)
 
-    fetches = stream_captures(spark, input_dir, "search", pace.files_per_batch).selectExpr(
-        *CAPTURE_KEY, "run_date", "portal", "area", "fetched_at AS session_start", "int(body IS NULL) AS n_failed"
-    )
-    run_capture_stream(fetches, folder, read, store, pace)
+    CaptureFeed(spark, input_dir, pace, "search").follow_distinct(folder, read, store)
     return sessions.read()

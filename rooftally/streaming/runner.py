@@ -3,13 +3,26 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rooftally.schema import CAPTURE_KEY
+from rooftally.session import temporary_settings
+from rooftally.sources.files import Folder
 from rooftally.sources.scratch import stage, staging_area
 from rooftally.sources.snapshots import SnapshotTable
+from rooftally.sources.tables import CAPTURE_STORE, read_loads, stream_ledger, stream_pages
 
 BatchHandler = Callable[[DataFrame, int], None]
+CaptureReader = Callable[[DataFrame], DataFrame]
+
+# State stays on the executors' disks instead of in their heaps, and a batch saves only what it has changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -17,7 +30,8 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_batch: the most files of each input in one batch; by default all that are waiting.
+        files_per_batch: the most files of each input, or loads of a capture store, in one batch; by default all
+            that are waiting.
         interval: how often to look for files, such as '1 minute', without ever ending. By default the job
             works off what has arrived and ends, to be started again later.
     """
@@ -26,10 +40,11 @@ class Pace:
     interval: str | None = None
 
 
-def run_stream(rows: DataFrame, folder: str, handle: BatchHandler, pace: Pace) -> None:
+def run_stream(rows: DataFrame, folder: str, handle: BatchHandler, pace: Pace) -> list[StreamingQueryProgress]:
     """Hand each batch of ``rows`` to ``handle``, resuming from the progress kept in ``folder``.
 
     What a batch stages is removed when it ends, so a stream that runs for months leaves nothing behind.
+    Returns Spark's figures on the last batches.
     """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -38,20 +53,43 @@ def run_stream(rows: DataFrame, folder: str, handle: BatchHandler, pace: Pace) -
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{folder}/progress")
-    writer.trigger(**trigger).start().awaitTermination()
-
+    with temporary_settings(rows.sparkSession, _STATE_ON_DISK):
+        query = writer.trigger(**trigger).start()
+    query.awaitTermination()
+    return query.recentProgress
 
-def run_capture_stream(
-    captures: DataFrame, folder: str, read: Callable[[DataFrame], DataFrame], handle: BatchHandler, pace: Pace
-) -> None:
-    """``run_stream`` for captures: ``handle`` gets what ``read`` makes of each, once however often it arrives."""
-    schema = "capture_id BIGINT, page_kind STRING, run_date DATE"
-    seen = SnapshotTable(captures.sparkSession, f"{folder}/seen_captures", schema, "run_date")
 
-    def handle_new(batch: DataFrame, batch_id: int) -> None:
-        new = stage(seen.absent(read(batch).dropDuplicates(list(CAPTURE_KEY)), CAPTURE_KEY))
-        handle(new, batch_id)
-        # Last, so that a replayed batch finds the same captures new.
-        seen.append(batch_id, new.select(*CAPTURE_KEY, "run_date"))
-
-    run_stream(captures, folder, handle_new, pace)
+@dataclass(frozen=True)
+class CaptureFeed:
+    """The captures that arrive in an input folder's page tables or capture store; all, or those of one ``kind``."""
+
+    spark: SparkSession
+    input_dir: str
+    pace: Pace = Pace()
+    kind: str | None = None
+
+    def follow(self, folder: str, handle: BatchHandler, read: CaptureReader = lambda captures: captures) -> None:
+        """``run_stream`` on the captures, or on what ``read`` makes of each at the scan."""
+
+        def handle_loads(entries: DataFrame, batch_id: int) -> None:
+            loads = sorted(entry.load for entry in entries.collect())
+            handle(read(read_loads(self.spark, self.input_dir, loads, self.kind)), batch_id)
+
+        limit = self.pace.files_per_batch
+        if Folder(self.spark, self.input_dir).has(CAPTURE_STORE):
+            run_stream(stream_ledger(self.spark, self.input_dir, limit), folder, handle_loads, self.pace)
+        else:
+            run_stream(read(stream_pages(self.spark, self.input_dir, self.kind, limit)), folder, handle, self.pace)
+
+    def follow_distinct(self, folder: str, read: CaptureReader, handle: BatchHandler) -> None:
+        """``handle`` gets what ``read`` makes of each capture, once however often it arrives."""
+        schema = "capture_id BIGINT, page_kind STRING, run_date DATE"
+        seen = SnapshotTable(self.spark, f"{folder}/seen_captures", schema, "run_date")
+
+        def handle_new(batch: DataFrame, batch_id: int) -> None:
+            new = stage(seen.absent(read(batch).dropDuplicates(list(CAPTURE_KEY)), CAPTURE_KEY))
+            handle(new, batch_id)
+            # Last, so that a replayed batch finds the same captures new.
+            seen.append(batch_id, new.select(*CAPTURE_KEY, "run_date"))
+
+        self.follow(folder, handle_new)
