@@ -1,19 +1,72 @@
-"""The whole flow, live: landed files go into the capture store, and the store keeps the listings current."""
+"""The whole flow, live: landed files go into the capture store, and the store keeps the listings current.
+
+``listings`` and ``quarantine`` are kept by deltas. A load appends the rows of the pages that start to count, and one
+row marked ``withdrawn`` for each page that stops. It rewrites nothing else, however large its run has become. The
+appended rows are also a change feed, in order of ``batch_id``.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.jobs.extract import Crawl, parse_captures
+from rooftally.functions.sql import named, with_columns
+from rooftally.jobs.extract import parse_captures
 from rooftally.jobs.ingest import load_landing
-from rooftally.plans.links import LinkRules
-from rooftally.portals.outcomes import listings_of, quarantine_of, stage_outcomes
-from rooftally.schema import LISTING_TYPES, QUARANTINE_TYPES, TRACE_TYPES, ddl
+from rooftally.operators.joins import look_up
+from rooftally.plans.links import LinkRules, link_faults
+from rooftally.portals.outcomes import listings_of, page_outcomes, quarantine_of
+from rooftally.schema import CAPTURE_KEY, LISTING_TYPES, QUARANTINE_TYPES, TRACE_TYPES, ddl
+from rooftally.sources.files import Folder
 from rooftally.sources.scratch import output_folder, stage
-from rooftally.sources.snapshots import SnapshotTable
-from rooftally.sources.tables import read_sheet, stream_captures
-from rooftally.streaming.runner import Pace, run_stream
+from rooftally.sources.sinks import write_table
+from rooftally.sources.snapshots import SnapshotTable, read_snapshot
+from rooftally.sources.tables import CAPTURE_STORE, read_sheet
+from rooftally.streaming.page_choice import PageChoice
+from rooftally.streaming.runner import CaptureFeed, Pace
 
 LANDING = "landing"
 
+_PARSED = "parsed_pages"
+
+
+class DeltaTable(NamedTuple):
+    """A table whose rows come and go page by page. A withdrawal has only ``run_date`` and the ``page_key``."""
+
+    name: str
+    types: Mapping[str, str]
+    page_key: Sequence[str]
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table as it stands in the flow's folder, also while the flow is running."""
+        return self.standing(read_snapshot(spark, f"{folder}/{self.name}")).select(*self.types)
+
+    def standing(self, deltas: DataFrame) -> DataFrame:
+        """The rows that no later batch has withdrawn. Withdrawals are few, so the rows are seldom shuffled."""
+        withdrawals = deltas.filter("withdrawn").groupBy(*self.page_key).agg(*named(_withdrawn_in="max(batch_id)"))
+        rows = look_up(deltas.filter("NOT withdrawn"), withdrawals, self.page_key, "left")
+        return rows.filter("(batch_id < _withdrawn_in) IS NOT TRUE").drop("_withdrawn_in")
+
+    def open(self, spark: SparkSession, folder: str) -> SnapshotTable:
+        """The stored deltas, for the job that writes them."""
+        schema = f"{ddl(self.types)}, withdrawn BOOLEAN, batch_id BIGINT"
+        return SnapshotTable(spark, f"{folder}/{self.name}", schema, "run_date")
+
+    def append(self, table: SnapshotTable, batch_id: int, added: DataFrame, withdrawn_pages: DataFrame) -> None:
+        """Commit a batch's rows and its withdrawals together."""
+        withdrawals = withdrawn_pages.selectExpr(*dict.fromkeys(["run_date", *self.page_key]), "true AS withdrawn")
+        deltas = with_columns(added, withdrawn="false").unionByName(withdrawals, allowMissingColumns=True)
+
+        def settled(rows: DataFrame) -> DataFrame:
+            # This batch's withdrawals stay, since they may concern runs that are not being gathered.
+            return self.standing(rows).union(rows.filter(f"withdrawn AND batch_id = {batch_id}"))
+
+        table.append(batch_id, with_columns(deltas, batch_id=f"{batch_id}L"), settled)
+
+
+LISTINGS = DeltaTable("listings", LISTING_TYPES | TRACE_TYPES, ("capture_id", "listing_source"))
+QUARANTINE = DeltaTable("quarantine", QUARANTINE_TYPES, (*CAPTURE_KEY, "run_date", "url"))
+
 
 def landing_to_listings_stream(
     spark: SparkSession,
@@ -24,26 +77,41 @@ def landing_to_listings_stream(
 ) -> DataFrame:
     """Load the files that arrive in ``landing``, beside the sheet, and keep ``listings`` equal to a whole run's.
 
-    Each capture is parsed once, into ``pages``. A late one may add, replace or withdraw listings of its run, so
-    the runs that a load touches are selected anew from those pages. Rejected captures go to
-    ``capture_quarantine``, and bad pages and entries to ``quarantine``.
+    Each capture is parsed once. A late one may add, replace or withdraw the listings of its search or link.
+    Rejected captures go to ``capture_quarantine``, and bad pages and entries to ``quarantine``.
     """
     folder = f"{output_folder(spark, output_dir)}/landing_to_listings_stream"
-    sheet = stage(read_sheet(spark, input_dir))
-    listings = SnapshotTable(spark, f"{folder}/listings", ddl(LISTING_TYPES | TRACE_TYPES), "run_date")
-    quarantine = SnapshotTable(spark, f"{folder}/quarantine", ddl(QUARANTINE_TYPES), "run_date")
-
-    def select_anew(captures: DataFrame, batch_id: int) -> None:
-        parsed = stage(parse_captures(captures))
-        pages = SnapshotTable(spark, f"{folder}/pages", parsed.schema.toDDL(), "run_date")
-        pages.append(batch_id, parsed)
-        runs = pages.periods_of(parsed)
-        outcomes = stage_outcomes(Crawl(sheet, captures, link_rules=link_rules).outcomes_of(pages.read(runs)))
-        quarantine.replace(batch_id, quarantine_of(outcomes), runs)
-        listings.replace(batch_id, listings_of(outcomes), runs)
+    choice = PageChoice(folder, stage(read_sheet(spark, input_dir)), link_rules)
+    listings, quarantine = LISTINGS.open(spark, folder), QUARANTINE.open(spark, folder)
+
+    def apply_load(captures: DataFrame, batch_id: int) -> None:
+        parsed = with_columns(parse_captures(captures), parsed_in=f"{batch_id}L")
+        parsed = write_table(parsed, folder, f"{_PARSED}/batch={batch_id}", "run_date")
+        changes = choice.update(parsed, batch_id)
+        added, withdrawn = changes.filter("weight > 0"), changes.filter("weight < 0")
+        entries = page_outcomes(_with_entries(added.filter("selected AND page_fault IS NULL"), folder, parsed))
+        other_faults = link_faults(added.withColumnRenamed("links", "entries"))
+        QUARANTINE.append(quarantine, batch_id, quarantine_of(entries).union(quarantine_of(other_faults)), withdrawn)
+        had_listings = withdrawn.filter("selected AND page_fault IS NULL AND links IS NULL")
+        LISTINGS.append(listings, batch_id, listings_of(entries), with_columns(had_listings, listing_source="portal"))
 
     def follow_store() -> None:
-        run_stream(stream_captures(spark, folder), folder, select_anew, Pace())
+        if Folder(spark, folder).has(CAPTURE_STORE):
+            CaptureFeed(spark, folder).follow(folder, apply_load)
 
     load_landing(spark, f"{input_dir}/{LANDING}", folder, pace, after_load=follow_store)
-    return listings.read()
+    return LISTINGS.standing(listings.read()).select(*LISTINGS.types)
+
+
+def _with_entries(pages: DataFrame, folder: str, parsed: DataFrame) -> DataFrame:
+    """The given pages as they were ``parsed``, in this batch or in the one in which they arrived too early to count."""
+    wanted = pages.filter("links IS NULL")
+    id_range = named(low="min(capture_id)", high="max(capture_id)")
+    places = wanted.groupBy("parsed_in", "run_date").agg(*id_range).collect()
+    if not places:
+        return parsed.limit(0)
+    folders = (f"{folder}/{_PARSED}/batch={place.parsed_in}/run_date={place.run_date}" for place in places)
+    stored = parsed.sparkSession.read.schema(parsed.schema).option("basePath", f"{folder}/{_PARSED}").parquet(*folders)
+    # Captures lie roughly in order of their ids, so the range lets the scan skip most of a large batch.
+    in_range = stored.capture_id.between(min(place.low for place in places), max(place.high for place in places))
+    return stored.filter(in_range).join(wanted, [*CAPTURE_KEY, "parsed_in"], "left_semi")
