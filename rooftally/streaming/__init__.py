@@ -1,6 +1,6 @@
 """Jobs that keep tables up to date while files arrive.
 
-Rows can be days late and must still count, so no watermark could ever release a state store. These jobs
-keep their state in tables instead: a batch reads only the periods it touches, and commits under its batch
-id, so that a batch replayed after a stop changes nothing twice.
+Rows can be weeks late and must still count, so no job has a watermark. Price histories are keyed state in Spark's
+state store. All other state is in tables, of which a batch reads only the periods it touches. Tables are committed
+under the batch id, so that a batch replayed after a stop changes nothing twice.
 """

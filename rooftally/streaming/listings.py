@@ -1,32 +1,20 @@
 """Following listings as exported rows arrive, in any order.
 
-Both jobs only append what a batch brings, so that a batch writes in proportion to its own size. Readers combine the
+The job only appends what a batch brings, so that a batch writes in proportion to its own size. Readers combine the
 appended rows, and so does the table itself when a month has become scattered over many batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import case, listed, with_columns
-from rooftally.functions.vocabulary import is_positive
 from rooftally.history.current import SUMMARY_TYPES, current_rows
-from rooftally.history.prices import PRICE_COLUMNS, daily_prices
+from rooftally.history.prices import PRICE_COLUMNS
 from rooftally.operators.pick import last_per_key
 from rooftally.schema import LISTING_KEY, ddl
-from rooftally.sources.scratch import output_folder, stage
+from rooftally.sources.scratch import output_folder
 from rooftally.sources.snapshots import SnapshotTable
 from rooftally.sources.tables import SCHEMAS, stream_table
 from rooftally.streaming.runner import Pace, run_stream
 
-# A price raises an alert if it is at least this part below the earlier low: a twentieth.
-ALERT_PARTS = 20
-
-_EARLIER_PRICES = f"""PARTITION BY {listed(LISTING_KEY)}, price_currency, rent_freq
-    ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-_ALERT_KEY = [*LISTING_KEY, "run_date"]
-_DAILY_SCHEMA = "listing_source STRING, property_id STRING, run_date DATE, price DOUBLE"
-_ALERT_SCHEMA = f"{_DAILY_SCHEMA}, previous_low DOUBLE, change STRING, batch_id BIGINT"
-_PRICE_SCHEMA = f"{_DAILY_SCHEMA}, price_currency STRING, rent_freq STRING, row_id BIGINT"
-
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """One row per listing, from the rows of the table ``listings``."""
@@ -49,58 +37,9 @@ def keep_listings_current(rows: DataFrame, folder: str, pace: Pace = Pace()) ->
     return combine_summaries(listings.read())
 
 
-def price_falls(rows: DataFrame) -> DataFrame:
-    """The days on which a listing's price is clearly below its ``previous_low`` in that currency and frequency."""
-    prices = daily_prices(rows).filter(is_positive("price"))
-    compared = with_columns(prices, previous_low=f"min(price) OVER ({_EARLIER_PRICES})")
-    falls = compared.filter(f"{ALERT_PARTS} * price <= {ALERT_PARTS - 1} * previous_low")
-    return falls.select(*_ALERT_KEY, "price", "previous_low")
-
-
-def standing_alerts(alerts: DataFrame) -> DataFrame:
-    """From the rows of the table ``alerts``, those alerts that were not withdrawn, as last corrected."""
-    return last_per_key(alerts, _ALERT_KEY, ["batch_id"]).filter("change != 'withdrawn'").drop("change", "batch_id")
-
-
-def raise_price_alerts(rows: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Append to ``alerts`` from a stream of archive rows, remembering every daily price in ``prices``.
-
-    A late row counts in full, so the alerts of a batch's listings are worked out with and without the batch.
-    Each difference is recorded once, with the ``change`` 'raised', 'corrected' or 'withdrawn'.
-    """
-    alerts = SnapshotTable(rows.sparkSession, f"{folder}/alerts", _ALERT_SCHEMA, "trunc(run_date, 'month')")
-    prices = SnapshotTable(rows.sparkSession, f"{folder}/prices", _PRICE_SCHEMA, "trunc(run_date, 'month')")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        news = stage(daily_prices(batch).drop("n_rows"))
-        history = stage(prices.read().join(news, list(LISTING_KEY), "left_semi"))
-        old, new = (
-            price_falls(known).selectExpr(*_ALERT_KEY, f"struct(price, previous_low) AS {name}")
-            for name, known in (("old", history), ("new", history.unionByName(news)))
-        )
-        change = case([("old IS NULL", "'raised'"), ("new IS NULL", "'withdrawn'")], otherwise="'corrected'")
-        differing = old.join(new, _ALERT_KEY, "full").filter("old IS DISTINCT FROM new")
-        changes = with_columns(differing, alert="coalesce(new, old)", change=change, batch_id=f"{batch_id}L")
-        alerts.append(batch_id, changes.select(*_ALERT_KEY, "alert.*", "change", "batch_id"))
-        # Last, so that a replayed batch is compared with the same history.
-        prices.append(batch_id, news)
-
-    with_id = rows.filter("property_id IS NOT NULL")
-    run_stream(with_id.select(*_ALERT_KEY, "row_id", *PRICE_COLUMNS), folder, store, pace)
-    return standing_alerts(alerts.read())
-
-
 def current_listings_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the table of current listings up to date; a late old row counts but overwrites nothing newer."""
     rows = stream_table(spark, input_dir, "listing_archive", pace.files_per_batch)
     return keep_listings_current(rows, f"{output_folder(spark, output_dir)}/current_listings_stream", pace)
-
-
-def price_alerts_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Alert when a listing's price falls 5% or more below anything it has asked before."""
-    rows = stream_table(spark, input_dir, "listing_archive", pace.files_per_batch)
-    return raise_price_alerts(rows, f"{output_folder(spark, output_dir)}/price_alerts_stream", pace)

@@ -1,43 +1,43 @@
 """The streams end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
 import itertools
+import json
 import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import AnalysisException
 
 from rooftally.crosscheck import crosscheck_sql
 from rooftally.jobs.ingest import captures_ingest
-from rooftally.sources.files import Folder
 from rooftally.sources.snapshots import read_snapshot
 from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
-from rooftally.streaming.landing import LANDING, landing_to_listings_stream
-from rooftally.streaming.listings import current_listings_stream, price_alerts_stream
+from rooftally.streaming.landing import landing_to_listings_stream
+from rooftally.streaming.listings import current_listings_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
+from rooftally.streaming.price_alerts import price_alerts_stream, price_histories
 from rooftally.streaming.runner import Pace
 from tests.builders import (
-    A_ENTRY,
     B_ENTRY,
     C_ENTRY,
     NOON,
-    SHEET,
     archive_row,
     day,
     deliver,
     detail_page,
     input_folder,
     land,
-    link,
     minute,
     rows_of,
     search_page,
 )
 from tests.compare import assert_same_rows, run_sql
+from tests.stops import run_with_stops
 
 PAGES = ("search_pages", "detail_pages")
 
@@ -55,37 +55,6 @@ def shuffled_deliveries(folder, names):
     return deliveries
 
 
-def run_with_stops(spark, job, deliveries, tmp_path, monkeypatch, deliver=deliver):
-    """Start the job after each delivery. The second batch fails before and after each of its commits."""
-    landing, output = tmp_path / "landing", str(tmp_path / "output")
-    first, second, third = deliveries
-    job(spark, deliver(landing, **first), output)
-
-    commit, stops = Folder.commit_json, set()
-
-    def stop_once(*place):
-        if place not in stops:
-            stops.add(place)
-            raise RuntimeError("stopped by the test")
-
-    def commit_between_stops(folder, name, value):
-        stop_once(folder.path, "before")
-        commit(folder, name, value)
-        stop_once(folder.path, "after")
-
-    deliver(landing, **second)
-    with monkeypatch.context() as patched:
-        patched.setattr(Folder, "commit_json", commit_between_stops)
-        while True:
-            try:
-                job(spark, str(landing), output)
-                break
-            except StreamingQueryException as error:
-                assert "stopped by the test" in str(error)
-    assert len(stops) >= 2
-    return job(spark, deliver(landing, **third), output)
-
-
 @pytest.mark.parametrize(
     ("job", "tables", "statement"),
     [
@@ -116,12 +85,26 @@ def test_late_rows_raise_correct_and_withdraw_alerts(spark, tmp_path, output):
     ]
 
 
-@pytest.mark.parametrize(("job", "table"), [(current_listings_stream, "listings"), (price_alerts_stream, "prices")])
-def test_a_batch_writes_only_as_many_rows_as_it_brings(spark, tmp_path, output, job, table):
-    job(spark, deliver(tmp_path / "landing", listing_archive=[archive_row(n) for n in range(1000)]), output)
+def test_a_batch_reads_only_the_histories_of_its_own_listings(spark, tmp_path, output):
+    market = [archive_row(n, property_id=str(n % 300), run_date=day(n // 300)) for n in range(900)]
+    price_alerts_stream(spark, deliver(tmp_path / "landing", listing_archive=market), output)
+    late = [archive_row(1000 + n, property_id="7", run_date=day(1), price=float(5000 - n)) for n in range(4000)]
+    alerts = price_alerts_stream(spark, deliver(tmp_path / "landing", listing_archive=late), output)
+    assert rows_of(alerts) == [("a", "7", day(1), 1001, 300_000)]
+
+    (batch,) = json.loads(Path(output, "price_alerts_stream", "report.json").read_text())
+    assert (batch["n_rows"], batch["n_listings_updated"], batch["n_listings_known"]) == (4000, 1, 300)
+    assert batch["n_state_lookups"] <= 2
+    remembered = price_histories(spark, f"{output}/price_alerts_stream").filter("property_id = '7'")
+    assert rows_of(remembered, "run_date", "row_id") == [(day(0), 7), (day(1), 4999), (day(2), 607)]
+
+
+def test_a_batch_writes_only_as_many_rows_as_it_brings(spark, tmp_path, output):
+    market = [archive_row(n) for n in range(1000)]
+    current_listings_stream(spark, deliver(tmp_path / "landing", listing_archive=market), output)
     one_day = [archive_row(1000 + n, property_id=str(n), run_date=day(1)) for n in range(10)]
-    job(spark, deliver(tmp_path / "landing", listing_archive=one_day), output)
-    assert spark.read.parquet(f"{output}/{job.__name__}/{table}/version=1").count() == 10
+    current_listings_stream(spark, deliver(tmp_path / "landing", listing_archive=one_day), output)
+    assert spark.read.parquet(f"{output}/current_listings_stream/listings/version=1").count() == 10
 
 
 def test_gathering_scattered_summaries_changes_no_listing(spark, tmp_path, output, monkeypatch):
@@ -133,25 +116,6 @@ def test_gathering_scattered_summaries_changes_no_listing(spark, tmp_path, outpu
     assert read_snapshot(spark, f"{output}/current_listings_stream/listings").count() == 1
 
 
-def test_the_live_flow_follows_late_captures_across_stops(spark, tmp_path, monkeypatch):
-    def arrive(folder, captures):
-        land(folder / LANDING, captures)
-        return deliver(folder, search_areas=SHEET)
-
-    first = [search_page(1, "b", [B_ENTRY, None]), search_page(2, "b", [B_ENTRY], page_no=3)]
-    ends_the_search = search_page(3, "b", [], page_no=2)
-    second = [*first, ends_the_search, detail_page(1, 1, C_ENTRY), search_page(4, "a", [A_ENTRY], run_date=day(0))]
-    rejected = search_page(7, "b", [], fetch_error="TimeoutError", fetched_at=minute(2))
-    fetched_again = search_page(6, "b", 2 * [B_ENTRY], fetched_at=minute(1))
-    third = [search_page(5, "c", [link(1), link(2)]), fetched_again, rejected]
-    loads = [{"captures": captures} for captures in (first, second, third)]
-    listings = run_with_stops(spark, landing_to_listings_stream, loads, tmp_path, monkeypatch, arrive)
-    assert rows_of(listings, "listing_source", "capture_id") == [("a", 4), ("b", 6), ("b", 6), ("c", 1)]
-    folder = f"{tmp_path}/output/landing_to_listings_stream"
-    assert rows_of(read_snapshot(spark, f"{folder}/quarantine"), "error_class") == [("NotFetched",)]
-    assert rows_of(spark.read.parquet(f"{folder}/capture_quarantine"), "capture_id") == [(7,)]
-
-
 def test_streams_read_an_ingested_store_and_refuse_a_missing_input(spark, tmp_path, output):
     store = str(tmp_path / "store")
     for capture in (search_page(1, "b", [B_ENTRY]), detail_page(2, 1, C_ENTRY)):
