@@ -36,3 +36,11 @@ def description_line(markup: str, features: str) -> str:
     """
     without_tags = substitute(markup, r"<[^>\n]*+>", " ")
     return squeeze(f"concat({without_tags}, ' ', array_join({features}, ', '))")
+
+
+def without_entities(text: str) -> str:
+    """The text with its entities decoded, also those that were encoded twice. An unknown one becomes a space."""
+    once = substitute(text, "&(?:amp;)++", "&")
+    # The class comes with Spark. It rejects a number that is no character, and then the entities are just removed.
+    decoded = f"coalesce(try_reflect('org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4', {once}), {once})"
+    return f"IF(contains({text}, '&'), {substitute(decoded, '&#?[A-Za-z0-9]++;', ' ')}, {text})"

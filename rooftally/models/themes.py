@@ -4,52 +4,43 @@ A description runs through many points, but a clause usually makes one. Two term
 brings the other into its clause, and a theme is a connected group of associated terms. Filler words and place
 names go with everything and so with nothing, which needs no list of them. Every term takes part, and the
 descriptions decide how many themes there are.
+
+The method is judged by *coherence*: whether the terms of the themes that it finds in four fifths of the descriptions
+also go together in the other fifth.
 """
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.functions.html import without_entities
 from rooftally.functions.sql import case, listed, literal, literals, named, with_columns
 from rooftally.history.current import harmonised
 from rooftally.operators.components import connected_components
-from rooftally.operators.joins import look_up
+from rooftally.operators.joins import join_in_blocks, look_up
 from rooftally.operators.quantiles import Quantile, group_quantiles
 from rooftally.sources.scratch import output_folder, stage
-from rooftally.sources.sinks import write_table
+from rooftally.sources.sinks import write_report, write_table
 from rooftally.sources.tables import read_archive
 
 # Associated terms share at least this many clauses, and at least this part of the clauses of each.
 MIN_SHARED_CLAUSES = 10
 MIN_SHARED_PART = 0.25
-# A term is paired with this many terms after it, so text without punctuation costs no more than other text.
-REACH = 8
 TERMS_PER_NAME = 5
+N_FOLDS = 5
 
+_TERMS_PER_BLOCK = 200
 _CLAUSE_END = literal(r"[.,!?;](?:\s|$)")
 _TERM = literal(r"\p{L}{3,}")
+_PLAIN_TEXT = f"lower({without_entities('text')})"
 _GROUP = ("district", "deal", "price_level")
 
 
 def discover_themes(descriptions: DataFrame) -> DataFrame:
     """``term`` and ``theme`` for the column ``text``. A theme is named by its commonest terms."""
-    # Agents reuse stock phrases, so equal ones are counted before they are taken apart.
-    clauses = descriptions.selectExpr(f"explode(split(lower(text), {_CLAUSE_END})) AS clause").groupBy("clause").count()
-    stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
-    clauses = stage(clauses.selectExpr(f"filter({_terms('clause')}, t -> t NOT IN ({stop_words})) AS terms", "count"))
-
-    uses = clauses.selectExpr("*", "posexplode(terms) AS (place, term)")
-    terms = stage(uses.groupBy("term").agg(*named(n_clauses="sum(count)")))
-    pairs = (
-        uses.selectExpr("term", f"explode(slice(terms, place + 2, {REACH})) AS later", "count")
-        .groupBy(named(term="least(term, later)", other="greatest(term, later)"))
-        .agg(*named(n_shared="sum(count)"))
-        .filter(f"n_shared >= {MIN_SHARED_CLAUSES}")
-    )
-    counted = pairs.join(terms, "term").join(terms.toDF("other", "n_other"), "other")
-    associated = counted.filter(f"n_shared >= {MIN_SHARED_PART} * greatest(n_clauses, n_other)")
-
-    components = connected_components(associated.select("term", "other")).toDF("term", "component")
+    pairs = stage(associated_terms(descriptions))
+    terms = pairs.selectExpr("stack(2, term, n_clauses, other, n_other) AS (term, n_clauses)").distinct()
+    components = connected_components(pairs.select("term", "other")).toDF("term", "component")
     members = stage(components.join(terms, "term"))
     ranked = with_columns(members, rank="row_number() OVER (PARTITION BY component ORDER BY n_clauses DESC, term)")
     name = "array_join(sort_array(collect_list(struct(rank, term))).term, ', ')"
@@ -57,12 +48,78 @@ def discover_themes(descriptions: DataFrame) -> DataFrame:
     return look_up(members, names, ["component"]).select("term", "theme")
 
 
+def associated_terms(descriptions: DataFrame, terms_per_block: int = _TERMS_PER_BLOCK) -> DataFrame:
+    """Every associated ``term`` and rarer ``other``, with the clauses that each has and the ``n_shared`` ones.
+
+    Counts are exact, however far apart in a clause two terms stand. Pairs that cannot qualify are never formed: a
+    term needs enough clauses of its own, and a partner that is not too much commoner or rarer. The pairs of a very
+    long clause are shared among tasks.
+    """
+    # Agents reuse stock phrases, so equal ones are counted before they are taken apart.
+    clauses = descriptions.selectExpr(f"explode(split({_PLAIN_TEXT}, {_CLAUSE_END})) AS clause")
+    numbered = with_columns(clauses.groupBy("clause").count(), clause_no="monotonically_increasing_id()")
+    uses = numbered.selectExpr("clause_no", "count", f"explode({_terms('clause')}) AS term")
+    uses = stage(uses.filter(f"term NOT IN ({literals(StopWordsRemover.loadDefaultStopWords('english'))})"))
+    supported = uses.groupBy("term").agg(*named(n_clauses="sum(count)")).filter(f"n_clauses >= {MIN_SHARED_CLAUSES}")
+    # A partner that is commoner is in the same band of frequencies or in the next.
+    band = f"floor(log({1.001 / MIN_SHARED_PART}, n_clauses))"
+    uses = stage(with_columns(look_up(uses, supported, ["term"]), band=band))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("struct(clause_no, band) AS place", "term", "n_clauses", "count")
+
+    visits = with_columns(uses, band="explode(array(band, band + 1))")
+    return (
+        join_in_blocks(placed(uses), placed(visits), "place", terms_per_block)
+        .filter(f"(b.n_clauses, b.term) < (a.n_clauses, a.term) AND b.n_clauses >= {MIN_SHARED_PART} * a.n_clauses")
+        .groupBy(named(term="a.term", other="b.term", n_clauses="a.n_clauses", n_other="b.n_clauses"))
+        .agg(*named(n_shared="sum(a.count)"))
+        .filter(f"n_shared >= greatest({MIN_SHARED_CLAUSES}, {MIN_SHARED_PART} * n_clauses)")
+    )
+
+
+def theme_coherence(themes: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Each ``theme``'s ``coherence``: the mean normalised pointwise mutual information of the terms in its name.
+
+    It is 1 if the ``text`` of the descriptions has them only together, 0 if they meet by chance, and -1 if they never
+    meet. A pair of which neither term occurs is left out, so a theme that does not occur has a null.
+    """
+    texts = stage(descriptions.filter("text IS NOT NULL").selectExpr(f"{_terms(_PLAIN_TEXT)} AS terms"))
+    names = stage(themes.select("theme").distinct().selectExpr("theme", "split(theme, ', ') AS terms"))
+    bits = names.selectExpr("theme", "posexplode(terms) AS (place, term)")
+    uses = texts.selectExpr("monotonically_increasing_id() AS text_no", "terms")
+    uses = look_up(uses.selectExpr("text_no", "explode(terms) AS term"), bits, ["term"])
+    # A description has one of few subsets of a name's terms, and all figures follow from the counts of those.
+    subsets = uses.groupBy("theme", "text_no").agg(*named(subset="bit_or(shiftleft(1, place))"))
+    counted = names.join(subsets.groupBy("theme", "subset").count(), "theme", "left")
+    pairs = counted.selectExpr("*", "explode(sequence(1, size(terms) - 1)) AS one")
+    pairs = pairs.selectExpr("*", "explode(sequence(0, one - 1)) AS other")
+
+    def share(*places: str) -> str:
+        return f"sum(count * {' * '.join(f'getbit(subset, {place})' for place in places)}) / {max(n_texts, 1)}"
+
+    n_texts = texts.count()
+    shares = named(p_one=share("one"), p_other=share("other"), p_both=share("one", "other"))
+    information = case(
+        [("p_one + p_other = 0", "NULL"), ("p_both = 0", "-1"), ("p_both = 1", "1")],
+        otherwise="ln(p_one * p_other) / ln(p_both) - 1",
+    )
+    by_pair = pairs.groupBy("theme", "one", "other").agg(*shares)
+    return by_pair.groupBy("theme").agg(*named(coherence=f"avg({information})"))
+
+
+def held_out_coherence(descriptions: DataFrame) -> DataFrame:
+    """The ``theme_coherence``, on a fifth of the texts, of the themes of the others. Equal texts stay on one side."""
+    is_held_out = f"pmod(xxhash64(text), {N_FOLDS}) = 0"
+    return theme_coherence(discover_themes(descriptions.filter(f"NOT {is_held_out}")), descriptions.filter(is_held_out))
+
+
 def theme_mix(listings: DataFrame, themes: DataFrame) -> DataFrame:
     """Per district, deal and price level, each theme's ``share`` of all that the ``text`` says on any theme.
 
     A group that mentions no theme has one row, with a null theme.
     """
-    terms = listings.selectExpr(*_GROUP, f"explode({_terms('lower(text)')}) AS term")
+    terms = listings.selectExpr(*_GROUP, f"explode({_terms(_PLAIN_TEXT)}) AS term")
     mix = terms.join(themes, "term").groupBy(*_GROUP, "theme").agg(*named(n_mentions="count(*)"))
     return look_up(listings.select(*_GROUP).distinct(), mix, _GROUP, "left").selectExpr(
         *_GROUP,
@@ -88,10 +145,14 @@ def description_themes(spark: SparkSession, input_dir: str, output_dir: str | No
     """Discover the selling themes in descriptions and show their mix by district, deal and price level.
 
     ``n_mentions`` counts the uses of a theme's terms, once per description, and a group's shares add up to 1.
-    The mix is written to ``theme_mix`` and each theme's terms to ``themes``.
+    The mix is written to ``theme_mix`` and each theme's terms to ``themes``; both draw on all descriptions. The
+    trial on held-out ones goes to ``held_out_coherence``, and its mean to ``report.json``.
     """
     folder = f"{output_folder(spark, output_dir)}/description_themes"
     listings = harmonised(read_archive(spark, input_dir), "district", "deal", "amount", text="description")
     listings = stage(listings.select("district", "deal", "amount", "text"))
     themes = write_table(discover_themes(listings), folder, "themes")
+    trial = write_table(held_out_coherence(listings), folder, "held_out_coherence")
+    figures = named(n_trial_themes="count(*)", mean_coherence="avg(coherence)", lowest_coherence="min(coherence)")
+    write_report(spark, folder, trial.select(figures).first().asDict())
     return write_table(theme_mix(with_price_level(listings), themes), folder, "theme_mix")

@@ -18,7 +18,7 @@ from rooftally.models.missing_fields import bedrooms_model, subtype_model
 from rooftally.models.price_cuts import describe_first_days, price_cut_model
 from rooftally.models.same_home import same_home_model
 from rooftally.models.segments import TRAITS, district_segments
-from rooftally.models.themes import description_themes, discover_themes
+from rooftally.models.themes import associated_terms, description_themes, discover_themes, theme_coherence
 from rooftally.models.tokens import TokenModel, tags, with_features
 from rooftally.models.votes import TokenVotes
 from rooftally.sources.tables import read_archive
@@ -219,6 +219,43 @@ def test_planted_themes_are_recovered_however_rare_their_terms(spark):
     assert found == {(term, frozenset(theme)) for theme in (*planted, rare) for term in theme}
 
 
+def descriptions(spark, texts):
+    return frame(spark, [(text,) for text in texts], "text STRING")
+
+
+def test_terms_are_associated_exactly_however_far_apart_they_stand(spark):
+    # Made-up clauses of invented words, a few of them common.
+    rng, words = random.Random(9), ["".join(letters) for letters in itertools.product("jqvwxzk", repeat=4)]
+    common, weights = words[:40], [1 / (1 + rank) for rank in range(40)]
+    clauses = [rng.choices(common, weights, k=rng.choice([2, 5, 60])) for _ in range(200)]
+    clauses += [["mooring", *rng.sample(words[40:], 50), "jetty"] for _ in range(10)]
+    alone = Counter(term for clause in clauses for term in set(clause))
+    together = Counter(pair for clause in clauses for pair in itertools.combinations(sorted(set(clause)), 2))
+    expected = sorted((*pair, n) for pair, n in together.items() if n >= max(10, *(alone[term] / 4 for term in pair)))
+    found = associated_terms(descriptions(spark, map(" ".join, clauses)), terms_per_block=4)
+    assert rows_of(found, "least(term, other)", "greatest(term, other)", "n_shared") == expected
+    assert ("jetty", "mooring", 10) in expected and len(expected) < len(together) / 10
+
+
+def test_entities_form_no_theme(spark):
+    texts = ["Bath &amp; shower.", "Corner&nbsp;caf&eacute; &amp;amp; &bogus; bakery.", "Wine &#99999999; cellar"]
+    themes = discover_themes(descriptions(spark, 10 * texts)).select("theme").distinct()
+    assert rows_of(themes) == [("bakery, café, corner",), ("bath, shower",), ("cellar, wine",)]
+
+
+def test_coherence_tells_terms_that_go_together_from_those_that_do_not(spark):
+    texts = ["Lawn, patio and tram.", "Lawn. Patio. Cellar.", "Tram and loft.", "Loft.", None]
+    names = ["lawn, patio", "lawn, tram", "lawn, loft", "lawn, patio, cellar", "jetty, mooring"]
+    coherence = theme_coherence(frame(spark, [(name,) for name in names], "theme STRING"), descriptions(spark, texts))
+    assert dict(rows_of(coherence)) == pytest.approx(dict(zip(names, [1, 0, -1, (1 + 0.5 + 0.5) / 3, None])))
+
+
+def test_the_themes_of_the_sample_hold_on_unseen_descriptions(spark, medium_tables, output):
+    description_themes(spark, medium_tables, output)
+    report = report_of(output, description_themes)
+    assert report["n_trial_themes"] >= 20 and report["mean_coherence"] >= 0.6
+
+
 def test_a_group_that_mentions_no_theme_still_has_a_row(spark, tmp_path):
     archive = [archive_row(n, description="Double glazing.") for n in range(10)]
     archive += [archive_row(10, displayaddress="AB2"), archive_row(11, displayaddress=None, description="Odd.")]
