@@ -1,7 +1,8 @@
 """The reports restated in plain DuckDB SQL, for checking the Spark jobs against an independent engine.
 
 Each statement is the file ``sql/NAME.sql`` beside the code it checks. It reads the input tables by their
-names, and may read other statements by theirs.
+names, and may read other statements by theirs. ``({NAME})`` stands for a whole copy of another statement, which
+reads the tables that are in scope where it stands.
 """
 
 import re
@@ -29,4 +30,5 @@ def statement_names() -> list[str]:
 def crosscheck_sql(name: str) -> str:
     """A self-contained query for the statement of this name."""
     steps = (f"{step} AS MATERIALIZED (\n{_statements()[step]}\n)" for step in _with_sources(name))
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    query = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\(\{(\w+)\}\)", lambda copied: f"({crosscheck_sql(copied[1])})", query)

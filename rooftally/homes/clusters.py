@@ -14,7 +14,8 @@ from rooftally.sources.scratch import checkpoint, output_folder
 from rooftally.sources.sinks import write_table
 from rooftally.sources.tables import read_archive
 
-_MATCHING_FIELDS = ("deal", "amount", "bedrooms", "agent_name", "latitude", "longitude")
+MATCHING_FIELDS = ("deal", "amount", "bedrooms", "agent_name", "latitude", "longitude")
+
 _PUBLISHED_FIELDS = ("deal", "amount", "bedrooms", "district", "agent_name")
 
 # Aggregates over a home's listings: its portals, as in 'a+c', and the day it came to each, earliest first.
@@ -29,9 +30,13 @@ _ARRIVALS = f"sort_array(filter(array({listed(_ARRIVAL_ON_PORTAL)}), arrival ->
 
 def listings_with_home(archive: DataFrame, *fields: str) -> DataFrame:
     """Harmonised listings with ``home_id``, the smallest row_id that matches and relistings connect them to."""
-    listings = checkpoint(harmonised(archive, *_MATCHING_FIELDS, *fields).drop("n_rows"))
+    return with_home(checkpoint(harmonised(archive, *MATCHING_FIELDS, *fields).drop("n_rows")), "home_id")
+
+
+def with_home(listings: DataFrame, name: str) -> DataFrame:
+    """Add the smallest row_id of each listing's home. The listings need the ``MATCHING_FIELDS``, and are read often."""
     points = as_points(listings)
-    return with_component(listings, "row_id", match_links(points).union(relistings(points).drop("gap_days")), "home_id")
+    return with_component(listings, "row_id", match_links(points).union(relistings(points).drop("gap_days")), name)
 
 
 def home_records(listings: DataFrame) -> DataFrame:

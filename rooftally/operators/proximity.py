@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rooftally.functions import geo
 from rooftally.functions.sql import listed, with_columns
-from rooftally.operators.joins import join_in_blocks
+from rooftally.operators.joins import join_in_blocks, look_up
 
 
 def as_points(rows: DataFrame) -> DataFrame:
@@ -32,19 +32,35 @@ def pairs_within(
     With ``per_block``, a cell that holds more ``others`` than that is split into blocks for different tasks.
     """
     reach = geo.chord_limit(radius_m)
-
-    def cell(coordinate: str) -> str:
-        return f"floor(({coordinate}) / ({cell_radii} * {reach}))"
-
-    visits = points
-    for axis in geo.AXES:
-        touched = f"sequence({cell(f'{axis} - {reach}')}, {cell(f'{axis} + {reach}')})"
-        visits = visits.selectExpr("*", f"explode({touched}) AS _{axis}")
-    visits = visits.selectExpr(*points.columns, f"xxhash64({listed([*keys, '_x', '_y', '_z'])}) AS _cell")
+    side = f"({cell_radii} * {reach})"
+    visits = _visits(points, reach, side, keys)
     residents = others.selectExpr(
-        *(f"{column} AS other_{column}" for column in others.columns),
-        f"xxhash64({listed([*keys, *map(cell, geo.AXES)])}) AS _cell",
+        *(f"{column} AS other_{column}" for column in others.columns), f"{_own_cell(side, keys)} AS _cell"
     )
     met = join_in_blocks(residents, visits, "_cell", per_block) if per_block else visits.join(residents, "_cell")
     near = met.filter(f"{geo.squared_chord()} < {reach} * {reach}")
     return near.select(*points.columns, *residents.drop("_cell").columns)
+
+
+def in_cells_near(points: DataFrame, others: DataFrame, radius_m: int, keys: Sequence[str] = ()) -> DataFrame:
+    """All points within ``radius_m`` of one of the ``others`` with the same ``keys``, and some a few radii away.
+
+    Only grid cells are compared, so a crowded spot makes no pairs.
+    """
+    reach = geo.chord_limit(radius_m)
+    side = f"(2 * {reach})"
+    visited = _visits(others.select(*keys, *geo.AXES), reach, side, keys).select("_cell").distinct()
+    return look_up(with_columns(points, _cell=_own_cell(side, keys)), visited, ["_cell"], "left_semi").drop("_cell")
+
+
+def _own_cell(side: str, keys: Sequence[str]) -> str:
+    return f"xxhash64({listed([*keys, *(f'floor({axis} / {side})' for axis in geo.AXES)])})"
+
+
+def _visits(points: DataFrame, reach: str, side: str, keys: Sequence[str]) -> DataFrame:
+    """Each point with every ``_cell`` that lies within its ``reach``."""
+    visits = points
+    for axis in geo.AXES:
+        touched = f"sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))"
+        visits = visits.selectExpr("*", f"explode({touched}) AS _{axis}")
+    return visits.selectExpr(*points.columns, f"xxhash64({listed([*keys, '_x', '_y', '_z'])}) AS _cell")
