@@ -5,6 +5,7 @@ from rooftally.history.prices import price_history, price_reductions, run_change
 from rooftally.history.sketches import approx_distinct_listings, approx_price_quantiles, approx_top_agents
 from rooftally.homes.clusters import home_clusters, home_master, portal_overlap
 from rooftally.homes.matching import cross_portal_matches
+from rooftally.homes.registry import homes_refresh
 from rooftally.homes.relisting import relisted_homes
 from rooftally.jobs.archive import archive_additions
 from rooftally.jobs.backfill import portal_c_backfill
@@ -33,6 +34,7 @@ from rooftally.market.prices import (
     price_per_square_foot,
     rental_yields,
 )
+from rooftally.market.saved_searches import saved_search_alerts
 from rooftally.market.supply import new_supply_trend
 from rooftally.models.asking_price import asking_price_model
 from rooftally.models.missing_fields import bedrooms_model, subtype_model
@@ -72,8 +74,9 @@ from rooftally.quality.rejects import (
 from rooftally.quality.searches import pages_by_search, portal_a_shortfalls, portal_b_total_results
 from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
 from rooftally.streaming.landing import landing_to_listings_stream
-from rooftally.streaming.listings import current_listings_stream, price_alerts_stream
+from rooftally.streaming.listings import current_listings_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
+from rooftally.streaming.price_alerts import price_alerts_stream
 
 JOB_GROUPS = {
     "jobs": (
@@ -152,6 +155,7 @@ JOB_GROUPS = {
         home_master,
         portal_overlap,
         home_clusters,
+        homes_refresh,
     ),
     "market": (
         price_outliers,
@@ -168,6 +172,7 @@ JOB_GROUPS = {
         amenity_premiums,
         listing_hotspots,
         adjusted_price_index,
+        saved_search_alerts,
     ),
     "streaming": (
         listings_stream,

@@ -102,6 +102,23 @@ def _archive_row(rng: random.Random, row_id: int) -> dict:
     )
 
 
+def _saved_search(rng: random.Random, search_id: int | None) -> dict:
+    def mostly(usual: object, *odd: object) -> object:
+        return usual if rng.random() < 0.8 else rng.choice([None, *odd])
+
+    place = position(rng.uniform(0, 30_000), -7_000)
+    return {
+        "search_id": search_id,
+        "deal": mostly(rng.choice(["sale", "rent"]), "buy", ""),
+        "min_bedrooms": mostly(rng.randrange(4), -(2**31), 2**31 - 1),
+        "min_amount": mostly(rng.choice([0.0, 1000.0, 1500.0]), -math.inf, math.inf, math.nan),
+        "max_amount": mostly(rng.choice([1000.0, 1500.0, 5e5]), -1.0, 1e308, math.inf, math.nan),
+        "latitude": mostly(place["latitude"], 0.0, -90.0, 91.0, math.nan),
+        "longitude": mostly(place["longitude"], 0.0, 180.0, math.inf),
+        "radius_m": mostly(rng.choice([500, 5_000, 40_000]), 0, -1, 2**31 - 1),
+    }
+
+
 def _log_line(rng: random.Random) -> str:
     stamp = f"2024-02-{rng.choice(['28', '29', '30'])} {rng.choice(['23', '25'])}:59:59,999"
     message = rng.choice(["KeyError: https://x", "9 - https://y", "job took 1.5 minutes to run.", "", "é\nhttps://z"])
@@ -129,4 +146,5 @@ def hostile_tables(seed: int) -> dict[str, list]:
         "listing_archive": [_archive_row(rng, row_id) for row_id in row_ids],
         "crawl_log": with_repeats([(number, "run.log", _log_line(rng)) for number in ids(300)]),
         "match_labels": [(n, *rng.choices([*row_ids, 10**9], k=2), rng.choice([True, False, None])) for n in ids(200)],
+        "saved_searches": with_repeats([_saved_search(rng, number) for number in [None, *ids(200), *range(20)]]),
     }

@@ -11,6 +11,8 @@ from tests.builders import input_folder
 from tests.compare import assert_same_rows, run_sql
 from tests.hostile import hostile_tables
 
+# The sample tables have no saved searches.
+NOT_ON_SAMPLES = ("saved_search_alerts",)
 TABLE_JOBS = [name for name in JOBS if name not in ("captures_ingest", "landing_to_listings_stream")]
 STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
     "daily_run": "listings_unified",
@@ -49,7 +51,7 @@ def hostile_results(request, spark, hostile_folder):
     return run_jobs(spark, hostile_folder, selected_jobs(request))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in NOT_ON_SAMPLES])
 def test_job_agrees_with_sql_on_sample_tables(sample_results, medium_tables, name):
     expected = run_sql(medium_tables, crosscheck_sql(STATEMENTS[name]))
     assert expected.num_rows > 0
