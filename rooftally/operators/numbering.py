@@ -1,4 +1,4 @@
-"""Numbering the rows of groups that may be too large for one task."""
+"""Numbering and adding up the rows of groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
@@ -32,3 +32,18 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str |
     n_before = F.sum("n_rows").over(Window.partitionBy("key").orderBy("range")) - F.col("n_rows")
     shifts = ranges.select("key", "range", (n_before - F.col("first")).alias("shift"))
     return numbered.join(shifts, ["key", "range"]).select("row.*", (F.col("serial") + F.col("shift")).alias(name))
+
+
+def with_total_before(rows: DataFrame, keys: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` over the rows with equal ``keys`` that come earlier in ``order``.
+
+    ``order`` must not repeat within a group. As in ``with_row_number``, a group is added up range by range.
+    """
+    keyed = rows.select(F.struct(F.lit(0), *keys).alias("key"), F.col(order).alias("order"), F.struct("*").alias("row"))
+    in_ranges = checkpoint(keyed.repartitionByRange("key", "order").withColumn("range", F.spark_partition_id()))
+    own = F.col("row")[amount]
+    ranges = in_ranges.groupBy("key", "range").agg(F.sum(own).alias("total"))
+    before_range = F.sum("total").over(Window.partitionBy("key").orderBy("range")) - F.col("total")
+    within_range = F.sum(own).over(Window.partitionBy("key", "range").orderBy("order")) - own
+    shifted = in_ranges.join(ranges.select("key", "range", before_range.alias("shift")), ["key", "range"])
+    return shifted.select("row.*", (F.col("shift") + within_range).alias(name))
