@@ -41,7 +41,7 @@ from rooftally.llm.arrays import (
     sums,
     text_portions,
 )
-from rooftally.llm.tables import limit_batches
+from rooftally.llm.tables import limit_batches, packed, unpacked
 from rooftally.operators.partitions import shuffle_partitions
 
 BYTES_PER_BLOCK = 32 << 20
@@ -148,18 +148,18 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace ``ids`` by the ``text`` that they spell, special tokens included, without a shuffle.
 
     Null or no ids give an empty text, ids that are null or unknown spell nothing, and bytes that are not UTF-8
-    become U+FFFD. Every row gives one row, repeated or not and however long. Other columns are carried along,
-    nulls included, but for an earlier ``text``; they travel as JSON. An empty table stays empty.
+    become U+FFFD. Every row gives one row, repeated or not and however long. Other columns are carried along with
+    their types and values, nulls included, but for an earlier ``text``. An empty table stays empty.
     """
-    others = F.struct(*(encoded[f"`{name}`"] for name in encoded.drop("ids", "text").columns))
-    rows = encoded.select(F.to_json(others).alias("row"), "ids")
+    carried = encoded.drop("ids", "text").columns
+    # In a list, the other columns take no room at all beside the tokens that do not bring them.
+    rows = encoded.select(F.array(packed(encoded, carried)).alias("row"), "ids")
     tokens = rows.selectExpr("row", "posexplode_outer(ids) AS (place, id)")
     # The size of a vocabulary is fixed by its file. A broadcast join leaves a row's tokens together and in order.
     pieces = tokens.join(F.broadcast(vocabulary(encoded.sparkSession, tokenizer_path)), "id", "left")
     marked = pieces.selectExpr("IF(place > 0, NULL, row) AS row", "piece")
-    spelled = marked.mapInArrow(_spell_rows, "row STRING, text STRING")
-    row = F.from_json("row", encoded.select(others).schema[0].dataType)
-    return spelled.select(row.alias("row"), "text").select("row.*", "text")
+    spelled = marked.mapInArrow(_spell_rows, marked.select("row").schema.toNullable().add("text", "string"))
+    return spelled.select(*unpacked(F.col("row")[0], carried), "text")
 
 
 def _split(texts: pa.Array) -> pa.ListArray:

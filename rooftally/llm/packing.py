@@ -99,12 +99,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evo
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``input_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``input_ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    A piece that ``pack`` could not place is left out, and one with null ``ids`` adds no tokens. Null and repeated
+    ids are listed as they are. No sequence is longer than its capacity, however long a text was. Other columns are
+    ignored. An empty table stays empty.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(in_order)
-    return sequences.selectExpr(
-        "sequence_id", "flatten(pieces.ids) AS input_ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"
-    )
+    input_ids = "flatten(array_compact(pieces.ids)) AS input_ids"
+    return sequences.selectExpr("sequence_id", input_ids, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
 class Island:

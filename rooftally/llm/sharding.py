@@ -4,6 +4,8 @@ A row's shard follows from its key and the number of shards alone, without a rin
 from n to m shards moves (m - n) / m of the rows, the least possible, and moves them only into the new shards.
 """
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,19 +54,27 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
 
 def rows_to_move(rows: DataFrame, n_shards: int, n_grown: int, key: str = "doc_id") -> DataFrame:
-    """The rows that change shard when ``n_shards`` become ``n_grown``, with ``shard`` and ``grown_shard``."""
+    """The rows that change shard when ``n_shards`` become ``n_grown``, with ``shard`` and ``grown_shard``.
+
+    Rows with equal keys, null among them, move together. Other columns are carried along, whatever they hold,
+    unless a result has their name. An empty table stays empty.
+    """
     both = rows.withColumns({"shard": shard_of(key, n_shards), "grown_shard": shard_of(key, n_grown)})
     return both.filter("shard != grown_shard")
 
 
 def write_shards(rows: DataFrame, n_shards: int, path: str, key: str = "doc_id") -> None:
-    """Write a new Parquet table with a folder per shard. Its files, read in order of name, are in slot order."""
+    """Write a new Parquet table with a folder per shard. Its files, read in order of name, are in slot order.
+
+    Every row is written, repeated or not, and null is a key like any other. Other columns are kept, whatever they
+    hold, but for an earlier ``shard``. An empty table gives a folder without files.
+    """
     order = ["shard", _key_hash(key), key]
-    # The last term lets the rows of one very common key spread over several tasks.
-    tie = F.xxhash64(F.to_json(F.struct("*")))
+    # The last term lets the rows of one very common key spread over several tasks. Spark hashes no maps or variants.
+    tie = F.xxhash64(*(F.col("row")[name] for name, kind in rows.dtypes if not re.search(r"\b(map<|variant)", kind)))
     sharded = rows.withColumn("shard", shard_of(key, n_shards))
-    keyed = sharded.select(F.struct(*order, tie).alias("order"), F.struct("*").alias("row"))
-    in_ranges = keyed.repartitionByRange("order").select("row.*")
+    keyed = sharded.select(F.struct(*order).alias("order"), F.struct("*").alias("row"))
+    in_ranges = keyed.repartitionByRange("order", tie).select("row.*")
     in_ranges.sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
 
 

@@ -1,6 +1,7 @@
 """The corpus tables, and the conventions for their columns that all operators share."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +56,18 @@ def merge_fields(pairs: DataFrame) -> DataFrame:
     added = {name.lower() for name in pairs.schema["added"].dataType.names}
     carried = [name for name in pairs.schema["row"].dataType.names if name.lower() not in added]
     return pairs.select(*(F.col("row")[name].alias(name) for name in carried), "added.*")
+
+
+def packed(rows: DataFrame, names: Sequence[str]) -> Column:
+    """Some columns, or none, as one struct that can pass through Arrow whatever they are called."""
+    return F.struct(F.lit(True).alias("is_row"), *(_exactly(rows, name).alias(f"c{n}") for n, name in enumerate(names)))
+
+
+def unpacked(struct: str | Column, names: Sequence[str]) -> list[Column]:
+    """The columns that were ``packed``, under their own names."""
+    fields = F.col(struct) if isinstance(struct, str) else struct
+    return [fields[f"c{n}"].alias(name) for n, name in enumerate(names)]
+
+
+def _exactly(rows: DataFrame, name: str) -> Column:
+    return rows["`" + name.replace("`", "``") + "`"]

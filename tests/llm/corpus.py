@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 from types import ModuleType
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ from tests.builders import frame
 
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_NAMES = ("row", "added", "doc", "key", "order", "range", "serial", "rank", "runs", "lines", "words", "a.b c")
+# Values that would not survive a trip through text.
+TYPED_VALUES = {
+    "seen_at": "TIMESTAMP '2024-03-25 12:00:00.123456Z'",
+    "weights": "map(1, 'one', 2, NULL)",
+    "fee": "CAST('12345678901234567890.123456789' AS DECIMAL(38, 9))",
+    "nested": "array(struct(X'FF00' AS raw, double('-Infinity') AS low))",
+    "missing": "int(NULL)",
+}
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
@@ -20,15 +29,23 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return frame(spark, rows, "doc_id BIGINT, text STRING").coalesce(3)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple[int | None, list | None, int | None]]) -> DataFrame:
+    """Rows of ``vec_id``, ``embedding`` and ``label``, in a few partitions."""
+    types = pa.struct({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, types))).coalesce(3)
+
+
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns that each hold their own name."""
-    return rows.withColumns({name: F.lit(name) for name in (*CLASHING_NAMES, *names)})
+    """Add columns that each hold their own name, and the ``TYPED_VALUES``."""
+    typed = {name: F.expr(value) for name, value in TYPED_VALUES.items()}
+    return rows.withColumns({name: F.lit(name) for name in (*CLASHING_NAMES, *names)} | typed)
 
 
 def carries_clashing_columns(result: DataFrame) -> bool:
-    """Whether the columns with ``CLASHING_NAMES`` came through unchanged."""
-    table = result.toArrow()
-    return all(set(table[name].to_pylist()) == {name} for name in CLASHING_NAMES)
+    """Whether the columns with ``CLASHING_NAMES`` and ``TYPED_VALUES`` came through unchanged."""
+    (expected,) = with_clashing_columns(result.sparkSession.range(1)).drop("id").toArrow().to_pylist()
+    found = result.toArrow().select(list(expected)).to_pylist()
+    return bool(found) and all(row == expected for row in found)
 
 
 def invented_words(rng: random.Random, n: int, alphabet: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:

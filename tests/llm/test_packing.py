@@ -37,6 +37,27 @@ def test_evolution_beats_best_fit_decreasing(spark):
     assert count_sequences(pack(pieces, 100), 100) == 18
 
 
+def fewest_bins(lengths, capacity, loads=()):
+    """The optimum, by trying every piece in every bin."""
+    if not lengths:
+        return len(loads)
+    tried = {tuple(sorted((*loads[:n], load + lengths[0], *loads[n + 1 :]))) for n, load in enumerate((*loads, 0))}
+    return min(fewest_bins(lengths[1:], capacity, option) for option in tried if option[-1] <= capacity)
+
+
+def test_small_random_cases_reach_the_exhaustive_optimum(spark):
+    rng, hard_cases = random.Random(24), []
+    while len(hard_cases) < 3:
+        lengths = sorted(rng.choices(range(15, 60), k=rng.randint(6, 10)), reverse=True)
+        island, optimum = Island(np.array(lengths), 100, Evolution()), fewest_bins(lengths, 100)
+        # Where best-fit decreasing is optimal already, evolution has only to keep it.
+        if island.cost(island.founders()[0])[0] > optimum:
+            hard_cases.append((lengths, optimum))
+    for lengths, optimum in hard_cases:
+        pieces = frame(spark, [(doc_id, 0, length) for doc_id, length in enumerate(lengths)], PIECES)
+        assert count_sequences(pack(pieces, 100), 100) == optimum
+
+
 def test_crossover_takes_over_well_filled_bins_and_places_every_piece_once():
     island = Island(np.array([7, 6, 5, 4, 3]), 10, Evolution())
     child = island.crossover(receiver=np.arange(5), donor=np.array([0, 1, 2, 1, 0]))
@@ -60,6 +81,14 @@ def test_odd_rows(spark):
     assert rows_of(pack(frame(spark, [], PIECES))) == []
 
 
+def test_assembling_odd_pieces(spark):
+    rows = [(None, [1, 2], 7, 0), (3, None, 7, 2), (3, [5], 7, 3), (4, [9], None, None)]
+    pieces = spark.createDataFrame(rows, "doc_id BIGINT, ids ARRAY<INT>, sequence_id BIGINT, offset BIGINT").coalesce(1)
+    sequences = assemble_sequences(with_clashing_columns(pieces, "pieces", "input_ids"))
+    assert rows_of(sequences) == [(7, [1, 2, 5], [None, 3, 3], [0, 2, 3])]
+    assert rows_of(assemble_sequences(pieces.limit(0))) == []
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark, byte_tokenizer):
     texts = [None, *(" ".join(map(str, range(n_tokens))) for n_tokens in (0, 1, 2, 7, 8, 15, 16, 99))]
     packed = pack(encode(documents(spark, enumerate(texts)), byte_tokenizer, cut_pieces(50256, 8)), 8)

@@ -59,6 +59,19 @@ def test_places_depend_on_neither_partitioning_nor_key_type_and_match_the_files(
     assert stored == [key for _, _, key in placed]
 
 
+def test_moving_and_writing_odd_rows(spark, tmp_path):
+    rows = [(None, None), (None, ""), (None, ""), *((doc_id % 20, "x") for doc_id in range(40))]
+    docs = with_clashing_columns(documents(spark, rows), "shard", "grown_shard")
+    moving = rows_to_move(docs, 1, 2)
+    assert carries_clashing_columns(moving) and set(rows_of(moving, "shard", "grown_shard")) == {(0, 1)}
+    assert set(rows_of(moving.groupBy("doc_id").count())) < set(Counter(row[0] for row in rows).items())
+    write_shards(docs, 3, f"{tmp_path}/all")
+    written = spark.read.parquet(f"{tmp_path}/all")
+    assert carries_clashing_columns(written) and Counter(rows_of(written, "doc_id", "text")) == Counter(rows)
+    write_shards(docs.limit(0), 3, f"{tmp_path}/none")
+    assert rows_of(rows_to_move(docs.limit(0), 1, 2)) == list(tmp_path.glob("none/**/*.parquet")) == []
+
+
 def test_an_empty_table_and_no_shards(spark):
     assert rows_of(assign_shards(documents(spark, []), 4)) == []
     with pytest.raises(ValueError, match="at least one"):
