@@ -11,24 +11,26 @@ else is a user with a name, and system messages stay what they are::
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from rooftally.llm.arrays import as_lists, list_lengths, sums
+from rooftally.llm.arrays import as_lists, byte_lengths, list_lengths, portions, sums
 from rooftally.llm.bpe import encode_words, load_tokenizer
 from rooftally.llm.tables import with_fields
-from rooftally.operators.joins import look_up
-from rooftally.operators.numbering import with_row_number
+from rooftally.operators.joins import join_in_blocks, look_up
+from rooftally.operators.numbering import with_row_number, with_total_before
 from rooftally.sources.scratch import stage
 
 SYSTEM = "system"
 UNKNOWN = "unknown"
 MESSAGES_PER_PART = 1_024
 
+_PARTS_PER_BLOCK = 1_024
 _RENDERING = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -37,6 +39,8 @@ _RENDERING = pa.schema(
         "n_messages": pa.int32(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "start": pa.int64(),
+        "n_parts": pa.int64(),
     }
 )
 
@@ -52,6 +56,18 @@ class ChatTemplate:
     separator: str = "\n"
     reserved: tuple[str, ...] = ("<|im_start|>", "<|im_end|>", "<|endoftext|>")
 
+    def header(self, speaker: str | None, assistant: str) -> str:
+        """What stands before a speaker's message in the rendering for ``assistant``."""
+        if speaker == assistant:
+            return self.assistant
+        return self.system if speaker == SYSTEM else self.user.format(name=speaker or UNKNOWN)
+
+    def onlooker_header_length(self, speaker: Column) -> Column:
+        """The length of the speaker's ``header`` in the renderings for others."""
+        unnamed, one_letter = (len(self.user.format(name=name)) for name in ("", "x"))
+        as_user = unnamed + (one_letter - unnamed) * F.length(F.coalesce(speaker, F.lit(UNKNOWN)))
+        return F.when(speaker == SYSTEM, len(self.system)).otherwise(as_user)
+
 
 def rotate_perspectives(
     messages: DataFrame,
@@ -63,8 +79,9 @@ def rotate_perspectives(
 
     Gives ``conv_id``, ``part``, ``assistant`` (the participant), ``n_messages``, ``text`` and ``loss_spans``: the
     characters (from 0, end excluded) of the assistant's messages with their end marks. A conversation with more
-    than ``messages_per_part`` messages is rendered in consecutive parts, each for those who speak in it, so that
-    none is ever gathered whole and no message is lost.
+    than ``messages_per_part`` messages is never gathered whole, but comes in ``n_parts`` consecutive parts. Every
+    participant gets every part, also those in which they are silent, and ``start`` is where a part's text, from
+    which its spans count, begins in their whole rendering.
 
     Messages are in order of turn, null turns last, and then of speaker and text. Rows that are equal in all four
     columns count once. A null text is empty, and a long one stays whole. A null or blank speaker is a user named
@@ -83,17 +100,19 @@ def rotate_perspectives(
         ).alias("message"),
     )
     long_ones = stage(said.groupBy("conv_id").count().filter(F.col("count") > messages_per_part).select("conv_id"))
-    parted = said.withColumn("part", F.lit(0).cast("long"))
+    short = _gathered(look_up(said, long_ones, ["conv_id"], "left_anti").withColumn("part", F.lit(0).cast("long")))
+    participants = F.array_remove(F.array_distinct(F.array_compact("messages.speaker")), SYSTEM)
+    whole = {"start": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    parts = short.withColumns({"assistants": participants} | whole)
     if not long_ones.isEmpty():
         numbered = with_row_number(look_up(said, long_ones, ["conv_id"]).distinct(), ["conv_id"], ["message"], "place")
         cut = numbered.selectExpr("conv_id", "message", f"place div {messages_per_part} AS part")
-        parted = look_up(parted, long_ones, ["conv_id"], "left_anti").union(cut)
-    parts = parted.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+        parts = parts.unionByName(look_up(_perspectives(cut, template), _gathered(cut), ["conv_id", "part"]))
 
     def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rendered, n_characters = [], 0
         for part in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            for assistant in sorted({message["speaker"] for message in part["messages"]} - {SYSTEM, None}):
+            for assistant in part["assistants"]:
                 rendered.append(part | _render(part["messages"], assistant, template))
                 n_characters += len(rendered[-1]["text"])
                 if n_characters > 4_000_000:
@@ -101,28 +120,28 @@ def rotate_perspectives(
                     rendered, n_characters = [], 0
         yield pa.RecordBatch.from_pylist(rendered, _RENDERING)
 
-    spans = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-    return parts.mapInArrow(
-        render_all, f"conv_id BIGINT, part BIGINT, assistant STRING, n_messages INT, text STRING, loss_spans {spans}"
-    )
+    return parts.mapInArrow(render_all, from_arrow_schema(_RENDERING))
 
 
 def with_token_masks(renderings: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``input_ids`` and a ``loss_mask`` of the same length to the result of ``rotate_perspectives``.
+    """Add ``input_ids`` and a ``loss_mask`` of the same length to rows with a ``text`` and its ``loss_spans``.
 
-    The stretches inside and outside the loss spans are encoded apart, so no token is partly trained on.
+    The stretches inside and outside the spans are encoded apart, so no token is partly trained on. A null or empty
+    text has no ids, and a long one is encoded whole. Spans may come in any order, overlap or overshoot the text; a
+    null list, span or end marks nothing. Every row is encoded by itself, repeated or not, so an empty table stays
+    empty. Other columns are carried along, nulls included, unless a result has their name.
     """
     tokenizer = renderings.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
 
     @F.arrow_udf("input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>")
     def tokenize(texts: pa.Array, spans: pa.Array) -> pa.Array:
         parts = []
-        for start in range(0, len(texts), 100):
+        for some in portions(byte_lengths(texts) + 1_000, 1 << 20):
             stretches, n_stretches, is_trained = [], [], []
-            for text, own in zip(texts[start : start + 100].to_pylist(), spans[start : start + 100].to_pylist()):
-                cuts = [0, *(edge for span in own for edge in (span["start"], span["end"])), len(text)]
-                stretches += [text[begin:end] for begin, end in pairwise(cuts)]
-                is_trained += [False, True] * len(own) + [False]
+            for text, own in zip(texts[some].to_pylist(), spans[some].to_pylist()):
+                cuts = [0, *(edge for span in own or () for edge in (span["start"], span["end"])), len(text)]
+                stretches += [text[begin:end] for begin, end in pairwise(accumulate(cuts, max))]
+                is_trained += [number % 2 == 1 for number in range(len(cuts) - 1)]
                 n_stretches.append(len(cuts) - 1)
             ids = encode_words(tokenizer.value, pa.array(stretches))
             n_ids = sums(list_lengths(ids), n_stretches)
@@ -130,7 +149,34 @@ def with_token_masks(renderings: DataFrame, tokenizer_path: str) -> DataFrame:
             parts.append(pa.StructArray.from_arrays([as_lists(ids.flatten(), n_ids), mask], ["input_ids", "loss_mask"]))
         return pa.concat_arrays(parts)
 
-    return with_fields(renderings, tokenize("text", "loss_spans"))
+    in_order = F.sort_array(F.filter("loss_spans", lambda span: span.start < span.end))
+    return with_fields(renderings, tokenize(F.coalesce("text", F.lit("")), in_order))
+
+
+def _gathered(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+
+
+def _perspectives(messages: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Every part of a conversation for each of all its participants, with its ``start`` and ``n_parts``.
+
+    This is worked out from lengths alone. Two renderings of a part differ only in the headers of their assistants.
+    """
+    header = template.onlooker_header_length(F.col("message.speaker"))
+    length = header + F.length("message.text").cast("long") + len(template.end + template.separator)
+    totals = F.sum(length).alias("length"), F.sum(len(template.assistant) - header).alias("own_change")
+    # As a struct, a null id is a key like any other.
+    keyed = messages.withColumns({"conversation": F.struct("conv_id"), "speaker": F.col("message.speaker")})
+    spoken = stage(keyed.groupBy("conversation", "part", "speaker").agg(*totals))
+
+    parts = spoken.groupBy("conversation", "part").agg(F.sum("length").alias("length"))
+    sizes = parts.groupBy("conversation").agg(F.count("*").alias("n_parts"))
+    participants = spoken.filter(F.col("speaker") != SYSTEM).select("conversation", "speaker").distinct()
+    grid = join_in_blocks(parts, look_up(participants, sizes, ["conversation"]), "conversation", _PARTS_PER_BLOCK)
+    grid = grid.join(spoken.drop("length"), ["conversation", "part", "speaker"], "left")
+    sized = grid.withColumn("length", F.col("length") + F.coalesce("own_change", F.lit(0)))
+    placed = with_total_before(sized, ["conversation", "speaker"], "part", "length", "start")
+    return placed.select("conversation.conv_id", "part", F.array("speaker").alias("assistants"), "start", "n_parts")
 
 
 def _defused(text: Column, template: ChatTemplate) -> Column:
@@ -140,11 +186,10 @@ def _defused(text: Column, template: ChatTemplate) -> Column:
 
 
 def _render(messages: list[dict], assistant: str, template: ChatTemplate) -> dict:
-    headers = {SYSTEM: template.system, assistant: template.assistant}
     pieces, spans, at = [], [], 0
     for message in messages:
         speaker, body = message["speaker"], message["text"] + template.end
-        header = headers[speaker] if speaker in headers else template.user.format(name=speaker or UNKNOWN)
+        header = template.header(speaker, assistant)
         if speaker == assistant:
             spans.append({"start": at + len(header), "end": at + len(header) + len(body)})
         pieces.append(header + body + template.separator)

@@ -4,13 +4,14 @@ import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 from rooftally.llm.chat import ChatTemplate, rotate_perspectives, with_token_masks
 from rooftally.llm.jobs import chat_perspectives
 from rooftally.llm.tables import SCHEMAS
 from tests.builders import frame, rows_of
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import carries_clashing_columns, with_clashing_columns
 
 BRIEF = ChatTemplate(system="[S]", assistant="[A]", user="[{name}]", end="</>", separator="", reserved=("</>",))
 THREE_FRIENDS = [
@@ -37,7 +38,7 @@ def test_everyone_is_the_assistant_once(spark):
         (1, 0, "bo", 5, "[S]Be brief.</>[ada]Lunch?</>[A]Yes.</>[cy]Me too 😀</>[ada]Noon, then.</>"),
         (1, 0, "cy", 5, "[S]Be brief.</>[ada]Lunch?</>[bo]Yes.</>[A]Me too 😀</>[ada]Noon, then.</>"),
     ]
-    assert [trained_on(*row[4:]) for row in found] == [["Lunch?</>", "Noon, then.</>"], ["Yes.</>"], ["Me too 😀</>"]]
+    assert [trained_on(*row[4:6]) for row in found] == [["Lunch?</>", "Noon, then.</>"], ["Yes.</>"], ["Me too 😀</>"]]
 
 
 def test_token_masks_cover_exactly_the_assistants_words(spark, byte_tokenizer):
@@ -70,18 +71,50 @@ def test_odd_rows(spark):
     assert rows_of(rotate_perspectives(conversations(spark, []))) == []
 
 
-def test_a_huge_conversation_is_rendered_whole_in_parts(spark):
-    turns = [(7, turn * 1000, ["ada", "bo"][turn % 2], str(turn)) for turn in range(950)]
-    rows = [*turns, *turns[:99], *THREE_FRIENDS]
+def plain_rendering(messages, assistant):
+    text, spans = "", []
+    for _, _, speaker, said in messages:
+        role = {"system": "system", assistant: "assistant"}.get(speaker, f"user name={speaker or 'unknown'}")
+        text += f"<|im_start|>{role}\n"
+        if speaker == assistant:
+            spans.append((len(text), len(f"{text}{said}<|im_end|>")))
+        text += f"{said}<|im_end|>\n"
+    return text, spans
+
+
+@pytest.mark.parametrize("size", [1, 7, 1024])
+def test_the_parts_of_a_long_conversation_join_up_for_every_participant(spark, size):
+    # One participant speaks only once, and nobody who counts as one speaks in the last part.
+    speakers = ["system", "a visitor", *511 * ["ada", "bo"], None, "system"]
+    long_talk = [(None, turn * 1000, speaker, f"é😀 {turn}") for turn, speaker in enumerate(speakers)]
+    talks = {None: long_talk, 1: sorted(THREE_FRIENDS)}
+    rows = [*talks[None], *talks[None][:99], *talks[1]]
     random.Random(16).shuffle(rows)
-    whole, parted = (
-        rows_of(rotate_perspectives(conversations(spark, rows), messages_per_part=size)) for size in (10_000, 100)
-    )
-    joined = defaultdict(str)
-    for conv_id, _, assistant, n_messages, text, _ in parted:
-        assert n_messages <= 100
-        joined[conv_id, assistant] += text
-    assert joined == {(conv_id, assistant): text for conv_id, _, assistant, _, text, _ in whole}
+    texts, spans, parts = defaultdict(str), defaultdict(list), defaultdict(list)
+    for row in rows_of(rotate_perspectives(conversations(spark, rows), messages_per_part=size)):
+        conv_id, part, assistant, n_messages, text, own_spans, start, n_parts = row
+        assert n_messages <= size and start == len(texts[conv_id, assistant])
+        texts[conv_id, assistant] += text
+        spans[conv_id, assistant] += [(start + span["start"], start + span["end"]) for span in own_spans]
+        parts[conv_id, assistant].append((part, n_parts))
+    participants = {(conv_id, speaker) for conv_id, _, speaker, _ in rows if speaker not in (None, "system")}
+    assert {key: (texts[key], spans[key]) for key in texts} == {
+        (conv_id, speaker): plain_rendering(talks[conv_id], speaker) for conv_id, speaker in participants
+    }
+    assert all(own == [(part, len(own)) for part in range(len(own))] for own in parts.values())
+
+
+def test_token_masks_of_odd_rows(spark, byte_tokenizer):
+    rows = [(0, None, [(0, 5)]), (1, "", None), (2, "a b c", None), (2, "a b c", None)]
+    rows += [(3, " word" * 200_000, [(0, 5)]), (4, "a b c d", [(5, 99), None, (None, 2), (2, 3), (1, 3)])]
+    renderings = spark.createDataFrame(rows, "n INT, text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>")
+    masked = with_token_masks(with_clashing_columns(renderings, "input_ids"), byte_tokenizer)
+    assert carries_clashing_columns(masked)
+    assert rows_of(masked, "n", "size(input_ids)", "slice(loss_mask, 1, 4)") == [
+        *[(0, 0, []), (1, 0, []), (2, 3, 3 * [False]), (2, 3, 3 * [False])],
+        *[(3, 200_000, [True, False, False, False]), (4, 4, [False, True, False, True])],
+    ]
+    assert rows_of(with_token_masks(renderings.limit(0), byte_tokenizer)) == []
 
 
 def test_every_message_of_the_sample_is_trained_on_once(spark, medium_tables):
