@@ -1,30 +1,37 @@
 """A quality classifier that needs no hand-made labels (after Ratner et al., 2016).
 
-Heuristic *labellers* vote on each text: good, bad, or not at all. Where they overlap, their agreement shows how
-accurate each is, and expectation-maximisation estimates that from the votes on the whole corpus. The resulting
-chance that a text is good then trains a logistic regression on hashed words and word shapes, which scores any
-text, also one on which no labeller votes.
+Heuristic *labellers* vote on each text: good, bad, or not at all. Where they overlap, their agreement shows how each
+votes on good texts and how on bad ones, and expectation-maximisation estimates those rates from the votes on the whole
+corpus. So a labeller that only ever objects is described as well as any other, and its silence counts too. The
+resulting chance that a text is good then trains a logistic regression on hashed words and word shapes, which scores
+any text, also one on which no labeller votes.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rooftally.llm.arrays import as_lists, owners, text_portions
+from rooftally.llm.logistic import Fit, fit_logistic, sigmoid
 from rooftally.llm.tables import with_fields
 from rooftally.llm.text_features import N_FEATURES, Words
 from rooftally.sources.scratch import stage
 
-GOOD, BAD, ABSTAIN = 1, -1, 0
+log = logging.getLogger(__name__)
+
+VOTES = BAD, ABSTAIN, GOOD = -1, 0, 1
 # Labellers are few, because the label model is fitted to the counts of at most 3**n patterns of votes.
 MAX_LABELLERS = 12
+# The scorer's penalty on its squared weights.
+PENALTY = 1e-4
+
+# Imagined votes of every labeller on bad and on good texts, in the order of ``VOTES``. They keep all rates above 0.
+_IMAGINED_VOTES = np.array([[1.0, 1.0, 0.1], [0.1, 1.0, 1.0]])
 
 
 @dataclass(frozen=True)
@@ -60,14 +67,22 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and the chance that each labeller is right when it votes."""
+    """The share of good texts, and the ``rates`` of each vote by labeller, by class (bad, good) and by vote."""
 
     prior: float
-    accuracies: np.ndarray
+    rates: np.ndarray
+
+    @property
+    def accuracies(self) -> np.ndarray:
+        """The chance that each labeller is right when it votes."""
+        (bad_on_bad, _, good_on_bad), (bad_on_good, _, good_on_good) = np.moveaxis(self.rates, 0, -1)
+        right = (1 - self.prior) * bad_on_bad + self.prior * good_on_good
+        return right / (right + (1 - self.prior) * good_on_bad + self.prior * bad_on_good)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a text is good, for each row of votes."""
-        return _sigmoid(_logit(self.prior) + votes @ _logit(self.accuracies))
+        evidence = np.log(self.rates[:, 1] / self.rates[:, 0])
+        return sigmoid(_logit(self.prior) + np.einsum("tlv,lv->t", _one_hot(votes), evidence))
 
 
 @dataclass(frozen=True)
@@ -75,24 +90,22 @@ class QualityModel:
     """The label model, and the linear scorer that it trained."""
 
     labels: LabelModel
-    weights: np.ndarray
-    intercept: float
+    scorer: Fit
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7) -> LabelModel:
-    """Expectation-maximisation over the distinct rows of ``votes``, each seen ``counts`` times.
+    """Expectation-maximisation over the distinct rows of ``votes``, each seen ``counts`` times (Dawid and Skene, 1979).
 
-    Two right votes and a wrong one are added for each labeller. That keeps accuracies below 1, and picks the
-    solution in which labellers beat chance over its mirror image.
+    It starts from the belief that a text is bad if anyone objects, which tells the two classes apart.
     """
-    model = LabelModel(0.5, np.full(votes.shape[1], 2 / 3))
+    cast, is_good, before = _one_hot(votes), (votes != BAD).all(axis=1), np.inf
     while True:
-        n_good = counts * model.posterior(votes)
-        n_right = n_good @ (votes == GOOD) + (counts - n_good) @ (votes == BAD)
-        fitted = LabelModel((n_good.sum() + 1) / (counts.sum() + 2), (n_right + 2) / (counts @ (votes != ABSTAIN) + 3))
-        if max(abs(fitted.prior - model.prior), *np.abs(fitted.accuracies - model.accuracies)) < tolerance:
-            return fitted
-        model = fitted
+        n_texts = np.stack([counts * (1 - is_good), counts * is_good])
+        n_votes = np.einsum("ct,tlv->lcv", n_texts, cast) + _IMAGINED_VOTES
+        model = LabelModel((n_texts[1].sum() + 1) / (counts.sum() + 2), n_votes / n_votes.sum(axis=-1, keepdims=True))
+        if np.abs(model.rates - before).max() < tolerance:
+            return model
+        is_good, before = model.posterior(votes), model.rates
 
 
 def train_quality_model(
@@ -101,7 +114,8 @@ def train_quality_model(
     """Fit the label model to the votes on all texts, and the scorer to about ``training_rows`` of them.
 
     The scorer's sample is drawn by a hash of the text, so it does not depend on the partitioning, and holds a
-    repeated text once. Texts without a word take no part. Without any text, every score is one half.
+    repeated text once. Texts without a word take no part. Without any text, every score is one half. Both fits
+    run until they converge, which is logged and stated in the result.
     """
     if not 1 <= len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"There must be from 1 to {MAX_LABELLERS} labellers")
@@ -119,6 +133,7 @@ def train_quality_model(
     patterns = sorted(texts.select(votes("text").alias("votes")).groupBy("votes").count().collect())
     counts = np.array([count for _, count in patterns], float)
     labels = fit_label_model(np.array([cast for cast, _ in patterns]).reshape(-1, len(labellers)), counts)
+    log.info("The labellers' accuracies are estimated at %s", labels.accuracies.round(3))
 
     @F.arrow_udf("good DOUBLE, indices ARRAY<INT>, values ARRAY<FLOAT>")
     def example(texts: pa.Array) -> pa.Array:
@@ -132,8 +147,11 @@ def train_quality_model(
     drawn = F.pmod(F.xxhash64("text"), F.lit(max(1, int(counts.sum())))) < training_rows
     examples = stage(texts.filter(drawn).distinct().select(example("text").alias("example")).select("example.*"))
     if examples.isEmpty():
-        return QualityModel(labels, np.zeros(N_FEATURES), float(_logit(labels.prior)))
-    return QualityModel(labels, *_fit_scorer(examples))
+        return QualityModel(labels, Fit(np.zeros(N_FEATURES), float(_logit(labels.prior))))
+    scorer = fit_logistic(examples, N_FEATURES, PENALTY)
+    level, outcome = (logging.INFO, "converged") if scorer.converged else (logging.WARNING, "stalled")
+    log.log(level, "The scorer %s after %d passes", outcome, scorer.n_passes)
+    return QualityModel(labels, scorer)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
@@ -143,14 +161,14 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5)
     by its text alone, repeated or not, so an empty table stays empty. Other columns are carried along, nulls
     included, unless a result has their name.
     """
-    weights, intercept = docs.sparkSession.sparkContext.broadcast(model.weights), model.intercept
+    weights, intercept = docs.sparkSession.sparkContext.broadcast(model.scorer.weights), model.scorer.intercept
 
     def score(texts: pa.Array) -> pa.Array:
         parts = []
         for words in map(Words, text_portions(texts)):
             indices, values, lengths = words.features()
             margins = np.bincount(owners(lengths), weights.value[indices] * values, len(lengths))
-            parts.append(np.where(words.n_words > 0, _sigmoid(intercept + margins), 0.0))
+            parts.append(np.where(words.n_words > 0, sigmoid(intercept + margins), 0.0))
         scores = np.concatenate(parts)
         return pa.record_batch({"score": scores, "kept": scores >= min_score}).to_struct_array()
 
@@ -158,22 +176,9 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5)
     return with_fields(docs, F.arrow_udf(score, "score DOUBLE, kept BOOLEAN").asNondeterministic()("text"))
 
 
-def _fit_scorer(examples: DataFrame) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels: each example is shown as good and as bad, weighted by its chances."""
-    # MLlib has no function that builds a sparse vector from columns, but it reads one from JSON.
-    sparse = F.expr(f"to_json(struct(struct(0 AS type, {N_FEATURES} AS size, indices, values) AS features))")
-    vectors = examples.select("good", F.from_json(sparse, StructType().add("features", VectorUDT())).alias("read"))
-    both_ways = vectors.selectExpr("read.features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
-    regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=1e-4, standardization=False, tol=1e-3
-    )
-    fitted = regression.fit(stage(both_ways))
-    return fitted.coefficients.toArray(), fitted.intercept
-
-
 def _logit(chance: float | np.ndarray) -> float | np.ndarray:
     return np.log(chance / (1 - chance))
 
 
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margin))
+def _one_hot(votes: np.ndarray) -> np.ndarray:
+    return (votes[..., None] == np.array(VOTES)).astype(float)

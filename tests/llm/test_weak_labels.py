@@ -1,11 +1,14 @@
 """The weak-label quality classifier: recovering known accuracies, and agreeing with labels it never saw."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from rooftally.llm.jobs import quality_scores
+from rooftally.llm.logistic import MAX_SLOPE, fit_logistic, minimise
 from rooftally.llm.tables import read_corpus
 from rooftally.llm.text_features import Words
 from rooftally.llm.weak_labels import LABELLERS, fit_label_model, score_quality, train_quality_model
@@ -34,6 +37,69 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert np.mean(by_model == (truth[:, 0] > 0)) > np.mean(by_majority == (truth[:, 0] > 0)) + 0.03
 
 
+def plain_label_model(votes):
+    """Each text's chance of being good after many steps of EM, one vote at a time."""
+    good = [float(-1 not in cast) for cast in votes]
+    for _ in range(150):
+        tallies = [[{-1: 1, 0: 1, 1: 0.1}, {-1: 0.1, 0: 1, 1: 1}] for _ in votes[0]]
+        for cast, chance in zip(votes, good):
+            for (on_bad, on_good), vote in zip(tallies, cast):
+                on_bad[vote] += 1 - chance
+                on_good[vote] += chance
+        prior = (sum(good) + 1) / (len(good) + 2)
+        for number, cast in enumerate(votes):
+            rates = [[tally[vote] / sum(tally.values()) for tally in both] for both, vote in zip(tallies, cast)]
+            if_bad, if_good = map(math.prod, zip(*rates))
+            good[number] = prior * if_good / (prior * if_good + (1 - prior) * if_bad)
+    return good
+
+
+def test_one_sided_labellers_are_modelled_as_plain_loops_would():
+    rng = np.random.default_rng(22)
+    # By labeller and class, the chances of a bad vote, none and a good one. Two only object, and one only approves.
+    rates = [[[0.6, 0.4, 0], [0.02, 0.98, 0]], [[0.2, 0.8, 0], [0.05, 0.95, 0]], [[0, 0.9, 0.1], [0, 0.3, 0.7]]]
+    rates += [[[0.7, 0.2, 0.1], [0.05, 0.15, 0.8]]]
+    truth = (rng.random(20_000) < 0.85).astype(int)
+    votes = (rng.random((4, 20_000, 1)) > np.cumsum(rates, axis=-1)[:, truth]).sum(axis=-1).T - 1
+    fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert np.allclose(fitted.rates, rates, atol=0.04)
+    # Most objections of the second labeller fall on good texts, and yet each is evidence against its text.
+    objected, silent = fitted.posterior(np.array([[0, -1, 0, 0], [0, 0, 0, 0]]))
+    assert fitted.accuracies[1] < 0.5 and objected < silent
+
+    few = votes[:300]
+    posterior = fit_label_model(*np.unique(few, axis=0, return_counts=True)).posterior(few)
+    assert posterior == pytest.approx(plain_label_model(few.tolist()), abs=1e-3)
+
+
+def test_the_scorer_ends_where_a_plain_loop_finds_no_slope(spark):
+    rng = np.random.default_rng(23)
+    examples = [(rng.beta(0.2, 0.1), rng.permutation(30)[: n % 9], rng.random(n % 9)) for n in range(90)]
+    table = pa.table(list(zip(*examples)), ["good", "indices", "values"])
+    fit = fit_logistic(spark.createDataFrame(table).coalesce(2), 32, 0.01)
+    slopes = [0.01 * weight for weight in fit.weights] + [0.0]
+    for good, indices, values in examples:
+        error = 1 / (1 + math.exp(-fit.intercept - sum(fit.weights[i] * v for i, v in zip(indices, values)))) - good
+        for index, value in zip([*indices, -1], [*values, 1]):
+            slopes[index] += error * value / len(examples)
+    assert fit.converged and math.hypot(*slopes) < 2 * MAX_SLOPE
+
+
+def test_a_fit_that_makes_no_progress_says_so():
+    assert not minimise(lambda point: (1.0, np.ones(2)), np.zeros(2))[2]
+
+
+def test_training_converges_and_scores_match_a_plain_sum(spark, model, sample_texts):
+    assert model.scorer.converged and model.scorer.n_passes < 40
+    expected = {}
+    for doc_id, text in sample_texts.items():
+        indices, values, _ = Words(pa.array([text])).features()
+        margin = model.scorer.intercept + sum(model.scorer.weights[i] * value for i, value in zip(indices, values))
+        expected[doc_id] = 1 / (1 + math.exp(-margin))
+    scored = score_quality(documents(spark, sample_texts.items()), model)
+    assert dict(rows_of(scored, "doc_id", "score")) == pytest.approx(expected)
+
+
 def test_measures_and_features_of_a_text_do_not_depend_on_its_neighbours():
     text = "We go go. Then STOP ## ## 42"
     alone, among = Words(pa.array([text])), Words(pa.array(["We", text, None, "42 42"]))
@@ -82,10 +148,11 @@ def test_training_on_nothing_or_one_repeated_text(spark):
     untrained = train_quality_model(documents(spark, []))
     assert rows_of(score_quality(one_text, untrained), "score") == [(0.0,), (0.5,), (0.5,)]
     assert rows_of(score_quality(documents(spark, []), untrained)) == []
-    assert np.isfinite(train_quality_model(with_clashing_columns(one_text, "votes", "label")).weights).all()
+    assert np.isfinite(train_quality_model(with_clashing_columns(one_text, "votes", "label")).scorer.weights).all()
     with pytest.raises(ValueError, match="labellers"):
         train_quality_model(one_text, 2 * LABELLERS)
 
 
 def test_scores_of_sample_documents_agree_with_their_labels(spark, medium_tables):
-    assert min(recall_of_each_label(quality_scores(spark, medium_tables), medium_tables)) >= 0.97
+    scored = quality_scores(spark, medium_tables)
+    assert min(recall_of_each_label(scored, medium_tables)) >= 0.97 and scored.select("converged").first().converged
