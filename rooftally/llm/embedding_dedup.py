@@ -1,20 +1,19 @@
-"""Near-duplicate embeddings, by cross-polytope hashing with multiple probes (Andoni et al., 2015).
+"""Near-duplicate embeddings: candidates meet in cross-polytope buckets, and are verified by their exact cosine.
 
-Three rounds of random signs and a fast Hadamard transform rotate a vector, and the signed axis nearest to the result
-is one hash. A few hashes and the label name the vector's *home* bucket in a table. It also *probes* the buckets
-in which one hash is the runner-up instead. Two vectors are candidates if one is at home where the other is at home
-or probes, and every candidate is verified by its exact cosine.
+Two things keep the work in proportion, whatever the vectors look like.
 
-Equal vectors are hashed once. Vectors with the same first home bucket, their *anchor*, form a family, and families
-are verified in tiles that report link counts and a spanning forest instead of pairs. A crowded anchor is divided into
-rings around one of its vectors. Where the triangle inequality shows that two rings link completely, their links are
-counted without comparing them, so a huge group of close copies costs in proportion to its size.
+*Crowds.* Equal vectors are hashed once, and vectors that are measured to lie close to one *leader* visit the buckets
+as one. They are divided into *rings* around it. Where the triangle inequality shows that two rings link completely,
+or not at all, they are not compared, so a huge group of close copies costs in proportion to its size. Other rings are
+verified in tiles that report link counts and a spanning forest instead of pairs. Any other vector leads itself alone.
+
+*Refinement.* Vectors that share a direction fill a few buckets without being duplicates. The visitors of such buckets
+are hashed again, with more hashes per table and more tables, for as long as that is cheaper than pairing them. No
+bucket is dropped: two vectors that met in one go on together. Those that do meet are screened by a sketch of signs.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,67 +21,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import as_lists, list_lengths, offsets, smallest_reachable
+from rooftally.llm.cross_polytope import SKETCH_WORDS, CrossPolytope, most_differing_signs, sketches
+from rooftally.llm.tables import limit_batches
 from rooftally.llm.tiles import FAMILIES_PER_BLOCK, facing_tiles, verify
+from rooftally.llm.vectors import as_matrix, is_finite
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import join_in_blocks, look_up
+from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage
+from rooftally.sources.tables import empty_table
 
 VECTORS_PER_TILE = 1_024
-# An anchor with more vectors than this is divided into rings, this many within the distance of a link.
+# A leader is tried wherever more vectors than this are at home together.
 CROWD_SIZE = 8
+# This many rings lie within the distance of a link from the leader. One more ends at ``CROWD_RADIUS`` such distances.
 N_RINGS = 8
+CROWD_RADIUS = 2
 
-_ROUNDS = 3
-_MIN_DIMENSION = 64
+# Visiting a bucket is taken to cost as much as screening this many pairs.
+_PAIRS_PER_VISIT = 4
 _VECTORS_PER_ROTATION = 256
 _ROUNDING_MARGIN = 1e-9
-# The odd multiplier of Fibonacci hashing.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class CrossPolytope:
-    """The hash functions. More hashes per table make buckets smaller; more tables find more of the links."""
-
-    n_tables: int = 10
-    hashes_per_table: int = 4
-    n_probes: int = 3
-    seed: int = 0
-
-    def buckets(self, vectors: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """By vector and table, the home bucket and then the probed ones. Vectors meet only if their salts agree."""
-        n_vectors, n_given = vectors.shape
-        dimension = max(_MIN_DIMENSION, 1 << (n_given - 1).bit_length())
-        padded = np.pad(vectors.astype(np.float32), ((0, 0), (0, dimension - n_given))).T[:, None, :]
-        random, tables = np.random.default_rng([self.seed, n_given]), []
-        for _ in range(self.n_tables):
-            rotated = padded
-            for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, dimension, self.hashes_per_table, 1)):
-                rotated = hadamard_transform(rotated * signs)
-            # Each vertex of each polytope has a random code, and a bucket is named by the sum of its vertices' codes.
-            codes = random.integers(2**63, size=(2 * dimension, self.hashes_per_table, 1), dtype=np.uint64)
-            nearness = np.concatenate([rotated, -rotated])
-            vertices = np.argpartition(nearness, -2, axis=0)[-2:]
-            second, best = np.take_along_axis(codes, vertices, axis=0)
-            margins = np.diff(np.take_along_axis(nearness, vertices, axis=0), axis=0)[0]
-            swaps = np.take_along_axis(second - best, np.argsort(margins, axis=0)[: self.n_probes], axis=0)
-            home = best.sum(axis=0) + salts.view(np.uint64) * _GOLDEN
-            tables.append(np.vstack([home, home + swaps]).T)
-        return np.stack(tables, axis=1).view(np.int64)
-
-    @property
-    def buckets_per_table(self) -> int:
-        """The home bucket and the probed ones."""
-        return 1 + min(self.n_probes, self.hashes_per_table)
-
-
-def hadamard_transform(values: np.ndarray) -> np.ndarray:
-    """The orthonormal Walsh-Hadamard transform along the first axis, whose length is a power of two."""
-    result, n_groups = values / np.sqrt(len(values), dtype=values.dtype), 1
-    while n_groups < len(values):
-        low, high = result.reshape(n_groups, 2, -1).swapaxes(0, 1)
-        result, n_groups = np.stack([low + high, low - high], axis=1), 2 * n_groups
-    return result.reshape(values.shape)
 
 
 def embedding_duplicates(
@@ -100,16 +59,15 @@ def embedding_duplicates(
     link with each other and are kept together. A null id names no component and is never kept. Other columns
     are ignored. An empty table stays empty.
     """
-    usable = """label IS NOT NULL AND exists(vector, x -> x != 0)
-        AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
+    usable = F.expr("label IS NOT NULL AND exists(vector, x -> x != 0)") & is_finite("vector")
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
-    key = F.when(F.expr(usable), F.expr("concat_ws(' ', hex(xxhash64(label, vector)), hex(xxhash64(vector, label)))"))
+    key = F.when(usable, F.expr("concat_ws(' ', hex(xxhash64(label, vector)), hex(xxhash64(vector, label)))"))
     keyed = rows.withColumn("key", key)
 
     distinct = keyed.dropna(subset="key").groupBy("key", "label", "vector").agg(F.count("*").alias("n_copies"))
-    hashed = distinct.select("key", "n_copies", _hash_udf(hashing)("vector", F.xxhash64("label")).alias("hashed"))
-    nodes = stage(hashed.selectExpr("key", "n_copies", "hashed.*", "monotonically_increasing_id() AS node"))
-    found = stage(_find_links(nodes, min_cosine, hashing.buckets_per_table, vectors_per_tile))
+    hashed = distinct.withColumn("salt", F.xxhash64("label")).withColumn("hashed", _hashed("vector", hashing))
+    nodes = stage(hashed.selectExpr("key", "n_copies", "salt", "hashed.*", "monotonically_increasing_id() AS node"))
+    found = stage(_find_links(nodes, min_cosine, hashing, vectors_per_tile))
 
     degrees = found.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     components = connected_components(found.filter("node != root").select("node", "root"))
@@ -124,66 +82,128 @@ def embedding_duplicates(
     return named.selectExpr("*", "coalesce(vec_id = component_id, false) AS kept")
 
 
-def _hash_udf(hashing: CrossPolytope) -> Callable[..., Column]:
-    n_buckets = hashing.n_tables * hashing.buckets_per_table
+def _hashed(vector: str, hashing: CrossPolytope) -> Column:
+    """A vector's ``unit`` vector, its ``sketch``, and the ``buckets`` that it visits with its ``salt``."""
 
+    @F.arrow_udf("unit ARRAY<DOUBLE>, sketch ARRAY<BIGINT>, buckets ARRAY<BIGINT>")
     def hash_vectors(vectors: pa.Array, salts: pa.Array) -> pa.Array:
         dimensions, units = list_lengths(vectors), np.empty(len(vectors), object)
-        buckets = np.empty((len(vectors), n_buckets), np.int64)
+        signs, buckets = (np.empty((len(vectors), width), np.int64) for width in (SKETCH_WORDS, hashing.n_buckets))
         for dimension in np.unique(dimensions):
             alike = np.flatnonzero(dimensions == dimension)
             for some in np.split(alike, range(_VECTORS_PER_ROTATION, len(alike), _VECTORS_PER_ROTATION)):
                 rows = _unit_rows(vectors.take(some))
-                units[some] = np.fromiter(rows, object)
+                units[some], signs[some] = np.fromiter(rows, object), sketches(rows)
                 buckets[some] = hashing.buckets(rows, salts.to_numpy()[some]).reshape(len(some), -1)
-        lists = as_lists(buckets.ravel(), np.full(len(vectors), n_buckets))
-        return pa.record_batch({"unit": units, "anchor": buckets[:, 0], "buckets": lists}).to_struct_array()
+        lists = (as_lists(values.ravel(), np.full(len(values), values.shape[1])) for values in (signs, buckets))
+        return pa.StructArray.from_arrays([pa.array(units), *lists], ["unit", "sketch", "buckets"])
 
-    return F.arrow_udf(hash_vectors, "unit ARRAY<DOUBLE>, anchor BIGINT, buckets ARRAY<BIGINT>")
+    return hash_vectors(vector, "salt")
 
 
-def _find_links(nodes: DataFrame, min_cosine: float, buckets_per_table: int, vectors_per_tile: int) -> DataFrame:
+def _find_links(nodes: DataFrame, min_cosine: float, hashing: CrossPolytope, vectors_per_tile: int) -> DataFrame:
     """Partial results, each a ``node``, a number of rows that it links to, and a ``root`` that it is connected with."""
     reach = math.sqrt(2 - 2 * min_cosine)
-    anchors = nodes.groupBy("anchor").agg(F.min_by("node", F.xxhash64("key")).alias("node"), F.count("*").alias("size"))
-    centres = stage(anchors.filter(F.col("size") > CROWD_SIZE).join(nodes.select("node", "unit"), "node"))
-    centres = centres.selectExpr("anchor", "unit AS centre")
-    placed = nodes.join(centres, "anchor", "left").withColumn("radius", _distance("unit", "centre"))
-    ring = f"least(floor({N_RINGS} * try_divide(radius, {reach}D)), {N_RINGS}) AS ring"
-    members = placed.withColumn("family", F.expr(f"struct(anchor, {ring})"))
-
-    extent = F.max("radius").alias("radius"), F.sum("n_copies").alias("n_rows"), F.min("node").alias("node")
-    rings = members.dropna(subset="radius").groupBy("family", "anchor").agg(*extent).join(centres, "anchor")
-    rings = stage(rings.select("family", F.struct("centre", "radius", "n_rows", "node").alias("ring")))
-    pairs = _candidate_families(members, buckets_per_table)
-    pairs = pairs.join(rings.toDF("one", "a"), "one", "left").join(rings.toDF("other", "b"), "other", "left")
-    furthest = _distance("a.centre", "b.centre") + F.col("a.radius") + F.col("b.radius")
-    all_link = F.coalesce(furthest < reach - _ROUNDING_MARGIN, F.lit(False)).alias("all_link")
-    without_centres = (F.col(ring).dropFields("centre").alias(ring) for ring in "ab")
-    pairs = stage(pairs.select("one", "other", all_link, *without_centres))
-
-    doubtful = pairs.filter("NOT all_link").select("one", "other")
+    followers = _gather_crowds(nodes, CROWD_RADIUS * reach, hashing)
+    crowds = followers.groupBy("leader").agg(F.max("n_differing").alias("spread"))
+    ring = f"least(coalesce(floor({N_RINGS} * try_divide(radius, {reach}D)), 0), {N_RINGS}) AS ring"
+    members = nodes.join(followers, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    members = members.withColumn("family", F.expr(f"struct(leader, {ring})"))
+
+    leaders = nodes.withColumnRenamed("node", "leader").join(crowds, "leader", "left")
+    met = stage(_screened_pairs(_shared_visits(members, hashing), leaders, most_differing_signs(min_cosine)))
+    with_themselves = crowds.selectExpr("leader AS one", "leader AS other")
+    rings = stage(_ring_pairs(met.filter("has_crowd").select("one", "other").union(with_themselves), members, reach))
+    alone = met.filter("NOT has_crowd").selectExpr(
+        *(f"struct({side} AS leader, 0L AS ring) AS {side}" for side in ("one", "other"))
+    )
+
+    doubtful = alone.union(rings.filter("NOT all_link").select("one", "other"))
     facing = facing_tiles(members, doubtful, F.struct("node", "n_copies", "unit"), F.count("*") / vectors_per_tile)
     links, pair_links = partial(_links, min_cosine=min_cosine), partial(_pair_links, min_cosine=min_cosine)
     verified = verify(facing, links, pair_links, "node BIGINT, n_linked BIGINT, root BIGINT")
-    return verified.union(_count_complete(members, pairs.filter("all_link")))
+    return verified.union(_count_complete(members, rings.filter("all_link")))
+
+
+def _gather_crowds(nodes: DataFrame, max_radius: float, hashing: CrossPolytope) -> DataFrame:
+    """Each ``node`` that follows a ``leader``, with its ``radius`` and the bits in which their sketches differ.
+
+    A random one of the vectors that are at home together is tried as leader. Those that lie too far from it are
+    grouped again by the homes of more tables, where a crowd stands out better from its surroundings.
+    """
+    followers = empty_table(nodes.sparkSession, "node BIGINT, leader BIGINT, radius DOUBLE, n_differing INT")
+    loose = nodes
+    for n_tables in (2**doubling for doubling in range(hashing.n_tables.bit_length())):
+        homes = (F.col("buckets")[table * hashing.buckets_per_table] for table in range(n_tables))
+        placed = loose.withColumn("homes", F.xxhash64(*homes))
+        groups = placed.groupBy("homes").agg(F.expr("min_by(node, xxhash64(key)) AS node"), F.count("*").alias("size"))
+        leaders = groups.filter(F.col("size") > CROWD_SIZE).join(nodes, "node")
+        leaders = stage(leaders.select("homes", F.struct("node", "unit", "sketch").alias("tried")))
+        if leaders.isEmpty():
+            break
+        measured = look_up(placed, leaders, ["homes"]).filter("node != tried.node")
+        gaps = _distance("unit", "tried.unit"), _n_differing("sketch", "tried.sketch")
+        measured = stage(measured.select("node", "tried.node", *gaps).toDF(*followers.columns))
+        followers = followers.union(measured.filter(F.col("radius") <= max_radius))
+        loose = nodes.join(measured.filter(F.col("radius") > max_radius), "node", "left_semi")
+    return followers
+
+
+def _shared_visits(members: DataFrame, hashing: CrossPolytope) -> DataFrame:
+    """Each ``leader``'s visits to the buckets in which it meets another, at whatever fineness those are small."""
+    n_tasks, settled = shuffle_partitions(limit_batches(members.sparkSession)), []
+    while True:
+        visits = members.select("leader", F.posexplode("buckets").alias("place", "bucket"))
+        is_home = F.bool_or(F.col("place") % hashing.buckets_per_table == 0).alias("is_home")
+        visits = visits.groupBy("bucket", "leader").agg(is_home)
+        sizes = visits.groupBy("bucket").agg(F.count_if("is_home").alias("n_homes"), F.count("*").alias("n_visits"))
+        visits = stage(look_up(visits, sizes.filter("n_homes > 0 AND n_visits > 1").drop("n_visits"), ["bucket"]))
+
+        is_crowded, hashing = F.col("n_homes") > FAMILIES_PER_BLOCK, hashing.refined()
+        visitors = visits.filter(is_crowded).groupBy("leader").agg(F.sum("n_homes").alias("n_pairs"))
+        going_on = look_up(members, visitors, ["leader"])
+        n_pairs, n_vectors = going_on.selectExpr("sum(IF(node = leader, n_pairs, 0))", "count(*)").first()
+        if not n_vectors or n_pairs <= _PAIRS_PER_VISIT * n_vectors * hashing.n_buckets:
+            return reduce(DataFrame.union, settled, visits).drop("n_homes")
+        settled.append(visits.filter(~is_crowded))
+        # Hashing is much work for its bytes, so adaptive execution must not merge these partitions.
+        going_on = going_on.select("node", "leader", "unit", "salt").repartition(n_tasks, "node")
+        members = stage(going_on.withColumn("buckets", _hashed("unit", hashing)["buckets"]))
+
+
+def _screened_pairs(visits: DataFrame, leaders: DataFrame, most_differing: int) -> DataFrame:
+    """The leaders ``one`` and ``other`` that meet and whose sketches, give or take their crowds, allow a link."""
+    sketched = stage(look_up(visits, leaders.select("leader", "sketch", "spread"), ["leader"]))
+    allowed = F.expr(f"{most_differing} + coalesce(a.spread, 0) + coalesce(b.spread, 0)")
+    met = join_in_blocks(sketched.filter("is_home"), sketched, "bucket", FAMILIES_PER_BLOCK)
+    pairs = met.filter(F.expr("a.leader != b.leader") & (_n_differing("a.sketch", "b.sketch") <= allowed)).selectExpr(
+        "least(a.leader, b.leader) AS one",
+        "greatest(a.leader, b.leader) AS other",
+        "coalesce(a.spread, b.spread) IS NOT NULL AS has_crowd",
+    )
+    return pairs.distinct()
+
+
+def _ring_pairs(leader_pairs: DataFrame, members: DataFrame, reach: float) -> DataFrame:
+    """The pairs of those leaders' rings that may link: ``one`` and ``other``, summed up in ``a`` and ``b``."""
+    units = members.select("node", "unit")
+    measured = leader_pairs.join(units.toDF("one", "a"), "one").join(units.toDF("other", "b"), "other")
+    measured = measured.select("one", "other", _distance("a", "b").alias("distance"))
+    extent = "coalesce(max(radius), 0) AS radius, sum(n_copies) AS n_rows, min(node) AS node"
+    rings = members.groupBy("family").agg(F.expr(f"struct(family, {extent}) AS ring")).select("family.leader", "ring")
+    pairs = measured.join(rings.toDF("one", "a"), "one").join(rings.toDF("other", "b"), "other")
+    may_link = f"a.family <= b.family AND distance - a.radius - b.radius <= {reach + _ROUNDING_MARGIN}D"
+    all_link = f"distance + a.radius + b.radius < {reach - _ROUNDING_MARGIN}D AS all_link"
+    return pairs.filter(may_link).selectExpr("a.family AS one", "b.family AS other", "a", "b", all_link)
 
 
 def _distance(one: str, other: str) -> Column:
     return F.expr(f"sqrt(aggregate(zip_with({one}, {other}, (x, y) -> x - y), 0D, (total, gap) -> total + gap * gap))")
 
 
-def _candidate_families(members: DataFrame, buckets_per_table: int) -> DataFrame:
-    """The pairs of families, ``one`` and ``other``, in which a vector is at home where another is at home or probes."""
-    visits = members.select("family", "node", "radius", F.posexplode("buckets").alias("place", "bucket"))
-    visits = visits.withColumn("is_home", F.col("place") % buckets_per_table == 0)
-    # The visits of a ring are merged first. They then name no node, so the ring also meets itself.
-    alone = visits.filter("radius IS NULL").select("bucket", "family", "is_home", "node")
-    merged = visits.filter("radius IS NOT NULL").groupBy("bucket", "family").agg(F.bool_or("is_home").alias("is_home"))
-    visits = alone.unionByName(merged, allowMissingColumns=True)
-    met = join_in_blocks(visits.filter("is_home"), visits, "bucket", FAMILIES_PER_BLOCK)
-    pairs = met.filter("(a.node = b.node) IS NOT TRUE")
-    return pairs.selectExpr("least(a.family, b.family) AS one", "greatest(a.family, b.family) AS other").distinct()
+def _n_differing(one: str, other: str) -> Column:
+    words = (f"bit_count({one}[{word}] ^ {other}[{word}])" for word in range(SKETCH_WORDS))
+    return F.expr(" + ".join(words))
 
 
 def _count_complete(members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -229,6 +249,6 @@ def _pair_links(one: pa.StructArray, other: pa.StructArray, min_cosine: float) -
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length, scaled to norm 1. Scaling by the largest component first avoids overflow."""
-    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    rows = as_matrix(vectors)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]

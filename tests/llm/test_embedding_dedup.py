@@ -4,14 +4,17 @@ import math
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from rooftally.crosscheck import crosscheck_sql
 from rooftally.llm import embedding_dedup
-from rooftally.llm.embedding_dedup import CrossPolytope, embedding_duplicates, hadamard_transform
+from rooftally.llm.cross_polytope import CrossPolytope, hadamard_transform, most_differing_signs, sketches
+from rooftally.llm.embedding_dedup import embedding_duplicates
 from rooftally.llm.jobs import near_duplicate_vectors
-from tests.builders import rows_of
+from tests.builders import deliver, rows_of
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import count_comparisons, smallest_linked, with_clashing_columns
+from tests.llm.corpus import count_comparisons, embeddings, smallest_linked, with_clashing_columns
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
@@ -20,10 +23,15 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def turned(rng, units, cosine):
+    aside = rng.normal(size=units.shape)
+    return cosine * units + math.sqrt(1 - cosine**2) * unit(aside - units * (aside * units).sum(axis=1, keepdims=True))
+
+
 def share_found(hashing, dimension, cosine=0.98, n_pairs=4000):
     rng = np.random.default_rng(12)
-    one, aside = unit(rng.normal(size=(n_pairs, dimension))), rng.normal(size=(n_pairs, dimension))
-    other = cosine * one + math.sqrt(1 - cosine**2) * unit(aside - one * (aside * one).sum(axis=1, keepdims=True))
+    one = unit(rng.normal(size=(n_pairs, dimension)))
+    other = turned(rng, one, cosine)
     a, b = (hashing.buckets(vectors, np.zeros(n_pairs, np.int64)) for vectors in (one, other))
     return ((a == b[:, :, :1]) | (b == a[:, :, :1])).any(axis=(1, 2)).mean()
 
@@ -40,6 +48,32 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
     assert share_found(CrossPolytope(n_tables=1), 64) > 1.5 * share_found(CrossPolytope(n_tables=1, n_probes=0), 64)
 
 
+def test_finer_hashing_and_sketches_keep_links_and_part_look_alikes():
+    finer = CrossPolytope().refined()
+    assert share_found(finer, 64) >= 0.999
+    assert share_found(finer, 64, cosine=0.75) < share_found(CrossPolytope(), 64, cosine=0.75) / 10
+    rng = np.random.default_rng(18)
+    one = unit(rng.normal(size=(4000, 64)))
+    linked, alike = (sketches(one) ^ sketches(turned(rng, one, cosine)) for cosine in (0.98, 0.75))
+    n_linked, n_alike = (np.bitwise_count(bits.astype(np.uint64)).sum(axis=1) for bits in (linked, alike))
+    assert n_linked.max() <= most_differing_signs(0.98) < n_alike.min()
+
+
+def test_vectors_with_a_common_direction_are_not_all_compared(spark, monkeypatch):
+    n_compared, n_levels, hashed = count_comparisons(monkeypatch, embedding_dedup), [], embedding_dedup._hashed
+    monkeypatch.setattr(embedding_dedup, "_hashed", lambda *arguments: n_levels.append(1) or hashed(*arguments))
+    monkeypatch.setattr(embedding_dedup, "_PAIRS_PER_VISIT", 1)
+    rng, n = np.random.default_rng(19), 10_000
+    apart = unit(math.sqrt(0.75) * unit(np.ones((1, 64))) + 0.5 * unit(rng.normal(size=(n, 64))))
+    crowd = apart[-1] + 0.002 * rng.normal(size=(300, 64))
+    vectors = np.concatenate([apart, turned(rng, apart[:1000], 0.9801), crowd])
+    found = embedding_duplicates(embeddings(spark, [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors)]))
+    _, n_links, names, _ = np.array(rows_of(found)).T
+    assert np.mean(names[n : n + 1000] == np.arange(1000)) >= 0.995 and not n_links[1000 : n - 1].any()
+    assert (n_links[-300:] == 300).all()
+    assert len(n_levels) > 1 and n_compared.pop() < 0.001 * n * n / 2
+
+
 def test_links_and_components_with_crowded_buckets(spark):
     rng = np.random.default_rng(14)
     centres = unit(rng.normal(size=(40, 64)))[np.append(np.zeros(150, int), rng.integers(40, size=250))]
@@ -82,6 +116,12 @@ def test_odd_rows(spark):
     assert rows_of(embedding_duplicates(rows.limit(0))) == []
 
 
-def test_sample_embeddings_agree_with_sql(spark, medium_tables):
-    expected = run_sql(medium_tables, crosscheck_sql("near_duplicate_vectors"))
-    assert_same_rows(near_duplicate_vectors(spark, medium_tables), expected)
+def test_sample_embeddings_and_planted_near_copies_agree_with_sql(spark, medium_tables, tmp_path):
+    sample = pq.read_table(f"{medium_tables}/embeddings.parquet")
+    vectors = np.array(sample["embedding"].to_pylist())
+    near = vectors + np.random.default_rng(20).normal(size=vectors.shape) / 40
+    copies = pa.table([sample["vec_id"].to_numpy() + 10**6, near.tolist(), sample["label"]], sample.schema)
+    folder = deliver(tmp_path, embeddings=pa.concat_tables([sample, copies]))
+    expected = run_sql(folder, crosscheck_sql("near_duplicate_vectors"))
+    assert 200 < sum(expected["n_links"].to_pylist()) < 800
+    assert_same_rows(near_duplicate_vectors(spark, folder), expected)
