@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 from rooftally.llm.jaccard import drop_near_duplicates
 from rooftally.llm.jobs import token_pieces
 from rooftally.llm.language import keep_languages, learn_profiles
-from rooftally.llm.line_dedup import remove_repeated_runs
+from rooftally.llm.line_dedup import remove_repeated_runs, uncut_texts
 from rooftally.llm.packing import pack
 from rooftally.llm.repetition import drop_repetitive
 from rooftally.llm.tables import WORD_CHARACTER, read_corpus
 from rooftally.session import build_session
+from rooftally.sources.files import Folder
 from rooftally.sources.scratch import output_folder, staging_area
 from rooftally.sources.sinks import write_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that repeat themselves too much or are too short, null and empty ones among them."""
+    """Drop the texts that repeat themselves too much or are too short, null and empty ones among them.
+
+    Every row is judged by its whole text alone, so repeated rows and null ids fare like any other.
+    """
     return drop_repetitive(docs)
 
 
@@ -30,13 +34,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that resemble none of the languages that the documents are labelled with.
 
     A null ``lang`` is no reason to go. If no document has a label there is nothing to compare with, and all stay.
+    Otherwise a null or empty text goes. Every row is judged by its whole text alone, repeated or not.
     """
     profiles = learn_profiles(docs)
     return keep_languages(docs, profiles) if profiles else docs
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of runs of lines out of the texts, update ``n_chars``, and drop the texts that this empties."""
+    """Cut later copies of runs of lines out of the texts, update ``n_chars``, and drop the texts that this empties.
+
+    A text that came null or empty stays as it is, and a long one is searched whole. Null ids count as latest. Rows
+    that agree in id and text are cut alike, and not against each other.
+    """
     cut = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     is_whole = F.col("n_removed_lines") == 0
     changed = {"text": F.col("text"), "n_chars": F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))}
@@ -45,12 +54,24 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts whose five-word shingles are at least 80% alike."""
-    return drop_near_duplicates(docs)
+    """Keep the smallest id of each group of texts whose five-word shingles are at least 80% alike.
+
+    The stage before leaves of a near copy only the lines that were edited, which resemble nothing. So a text that
+    has lost lines is also compared as it stands uncut among the folder's documents, if the folder has any.
+
+    A tie with the threshold counts as alike, and long texts are compared whole. A null or empty text is like no
+    other and stays. Null ids come last. Of rows that agree in id and text, one stays.
+    """
+    has_originals = bool(sf_dir) and Folder(spark, sf_dir).has("documents.parquet")
+    return drop_near_duplicates(docs, versions=uncut_texts(docs, read_corpus(spark, sf_dir)) if has_originals else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, with its token ids and its place in a sequence of 2048 tokens."""
+    """Give every piece of every document, with its token ids and its place in a sequence of 2048 tokens.
+
+    A null or empty text is one piece that holds just the separator, and a long one is several. Every row is packed,
+    also with a null or repeated id. Pieces of equal length are taken in order of id. Other columns are ignored.
+    """
     return pack(token_pieces(docs))
 
 

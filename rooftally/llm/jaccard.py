@@ -85,19 +85,29 @@ def similar_pairs(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, n_words: int = 5, min_percent: int = 80, versions: DataFrame | None = None
+) -> DataFrame:
     """One row of each of the ``similarity_classes``, the one with the smallest id, with its own columns.
 
-    Null ids come last. Of rows that agree in id and text one stays, also if the text has no word.
+    ``versions`` gives some documents, by their ``document_key`` as ``doc``, a further ``text`` by which they link
+    too, such as the one they had before it was cleaned. Null ids come last. Of rows that agree in id and text one
+    stays, also if the text is null or has no word. Who stays is settled on keys, without moving a text.
     """
-    grouped = _group_documents(docs, n_words, min_percent, SETS_PER_TILE, BYTES_PER_BLOCK)
-    alone = F.when(F.isnull("group"), F.col("doc"))
-    chosen = grouped.groupBy("group", alone).agg(F.min("doc").alias("doc")).select("doc")
+    grouped = stage(_group_documents(docs, n_words, min_percent, SETS_PER_TILE, BYTES_PER_BLOCK, versions))
+    distinct = grouped.groupBy("doc").agg(F.max("group").alias("group"), F.count("*").alias("n_rows"))
+    firsts = grouped.dropna(subset="group").groupBy("group").agg(F.min("doc").alias("first"))
+    judged = look_up(distinct, firsts, ["group"], "left").withColumn("goes", F.expr("(doc != first) IS TRUE"))
+    exceptions = stage(judged.filter("goes OR n_rows > 1").select("doc", "goes"))
+
     keyed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    # Spark applies this limit before the shuffle too, so a row that is repeated very often makes no hot key.
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    copy_no = F.row_number().over(Window.partitionBy("doc").orderBy(other_columns))
-    return keyed.withColumn("copy_no", copy_no).filter("copy_no = 1").join(chosen, "doc", "left_semi").select("row.*")
+    kept, repeated = keyed.join(exceptions, "doc", "left_anti"), exceptions.filter("NOT goes")
+    if not repeated.isEmpty():
+        # Spark applies this limit before the shuffle too, so a row that is repeated very often makes no hot key.
+        copy_no = F.row_number().over(Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields("text"))))
+        copies = keyed.join(repeated, "doc", "left_semi").withColumn("copy_no", copy_no)
+        kept = kept.union(copies.filter("copy_no = 1").drop("copy_no"))
+    return kept.select("row.*")
 
 
 def prefix_signatures(shared: np.ndarray, levels: np.ndarray, size: int, min_percent: int) -> dict[int, int]:
@@ -151,10 +161,15 @@ def _extended_prefix(tokens: list[tuple[int, int]], n_losses: int, n_subclasses:
 
 
 def _group_documents(
-    docs: DataFrame, n_words: int, min_percent: int, sets_per_tile: int, bytes_per_block: int
+    docs: DataFrame,
+    n_words: int,
+    min_percent: int,
+    sets_per_tile: int,
+    bytes_per_block: int,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
-    """``doc``, ``n_shingles``, and a ``group`` that linked documents share; null for an empty set."""
-    signed, members = _index(docs, n_words, min_percent, bytes_per_block)
+    """Every row's ``doc``, ``n_shingles``, and a ``group`` that linked documents share; null for an empty set."""
+    signed, members = _index(docs, n_words, min_percent, bytes_per_block, versions)
     verified = verify(
         _candidate_tiles(members, sets_per_tile, wanted="one != other OR NOT one.settled"),
         lambda one, other, _: _links(one, other, min_percent),
@@ -162,14 +177,22 @@ def _group_documents(
         "one STRING, other STRING",
     )
     to_leaders = members.filter("family.settled AND set_key != leader").select("set_key", "leader")
-    components = stage(connected_components(stage(to_leaders.union(verified)))).toDF("set_key", "component")
-    return signed.join(components, "set_key", "left").selectExpr(
+    links, own = to_leaders.union(verified), signed.filter("NOT is_version")
+    if versions is not None:
+        worded = signed.filter("n_shingles > 0")
+        further = worded.filter("is_version").selectExpr("doc", "set_key AS version")
+        current = worded.filter("NOT is_version").select("doc", "set_key").distinct()
+        links = links.union(current.join(further, "doc").drop("doc"))
+    components = stage(connected_components(stage(links))).toDF("set_key", "component")
+    return own.join(components, "set_key", "left").selectExpr(
         "doc", "n_shingles", "IF(n_shingles > 0, coalesce(component, set_key), NULL) AS `group`"
     )
 
 
-def _index(docs: DataFrame, n_words: int, min_percent: int, bytes_per_block: int) -> tuple[DataFrame, DataFrame]:
-    """Every document with its set and signatures; and the distinct sets that may have a link, with their family."""
+def _index(
+    docs: DataFrame, n_words: int, min_percent: int, bytes_per_block: int, versions: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every text with its set and signatures; and the distinct sets that may have a link, with their family."""
     if n_words < 1 or not 1 <= min_percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent")
 
@@ -188,11 +211,14 @@ def _index(docs: DataFrame, n_words: int, min_percent: int, bytes_per_block: int
             .append_column("reaches", pa.array(reaches, pa.list_(pa.int64())))
         )
 
-    texts = docs.select(document_key().alias("doc"), "text")
+    texts = docs.select(document_key().withField("is_version", F.lit(False)).alias("doc"), "text")
+    if versions is not None:
+        texts = texts.union(versions.select(F.col("doc").withField("is_version", F.lit(True)), "text"))
     doc_type = texts.schema["doc"].dataType.simpleString()
     lists = "shared ARRAY<BIGINT>, signatures ARRAY<BIGINT>, reaches ARRAY<BIGINT>"
     layout = f"doc {doc_type}, set_key STRING, n_shingles BIGINT, {lists}"
-    signed = stage(counted_shingles(texts, n_words, Finish(sign, layout), bytes_per_block))
+    signed = counted_shingles(texts, n_words, Finish(sign, layout), bytes_per_block)
+    signed = stage(signed.select("*", "doc.is_version").withColumn("doc", F.col("doc").dropFields("is_version")))
     return signed, stage(_families(signed.dropna(subset="signatures"), min_percent))
 
 

@@ -38,6 +38,28 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     return _delete(look_up(keyed, runs, ["doc"], "left"))
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each document that has lost lines, its ``document_key`` as ``doc`` and the ``text`` that it had before.
+
+    That is the text of its id among the ``originals``, if there is just one, and it holds all the document's lines.
+    A null id, or one that stands for several texts on either side, gives no row. Only texts that differ are shuffled.
+    """
+
+    def only_text(rows: DataFrame, name: str) -> DataFrame:
+        hashed = rows.select("doc_id", F.xxhash64("text").alias("hash")).groupBy("doc_id")
+        return hashed.agg(F.expr(f"IF(min(hash) = max(hash), min(hash), NULL) AS {name}"))
+
+    def of_changed(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "text").join(changed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    hashes = only_text(docs, "cut").join(only_text(originals, "uncut"), "doc_id")
+    changed = stage(hashes.filter("cut != uncut").select("doc_id"))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    remains = of_changed(docs).select("doc_id", document_key().alias("doc"), lines.alias("lines"))
+    both = remains.join(of_changed(originals), "doc_id")
+    return both.filter(F.size(F.array_except("lines", lines)) == 0).select("doc", "text")
+
+
 def fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row for each line of (``doc``, ``text``) that is the minimum of a window.
 

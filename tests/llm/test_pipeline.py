@@ -23,7 +23,8 @@ def texts():
         return "\n".join(" ".join(invented_words(rng, n_words, alphabet)) for _ in range(n_lines))
 
     clean = [prose(1, 200), *(prose(6) for _ in range(N_CLEAN - 1))]
-    return dict(enumerate(clean)) | {
+    many_lines = prose(30)
+    return dict(enumerate([*clean, many_lines])) | {
         100: None,
         101: "",
         102: "cabbage " * 300,
@@ -32,6 +33,8 @@ def texts():
         300: clean[1],
         301: f"{prose(2)}\n{clean[2]}",
         400: clean[0] + " bead",
+        # Only its two edited lines are left after the repeated ones are cut.
+        401: "\n".join(f"{line} bead" if n in (9, 21) else line for n, line in enumerate(many_lines.split("\n"))),
         500: prose(1500),
     }
 
@@ -45,7 +48,7 @@ def test_each_stage_takes_out_its_own_cases(spark, texts, tmp_path, output, word
     packed = run(spark, deliver(tmp_path, documents=arrow_table([*rows, rows[5]], SCHEMAS["documents"])), output)
 
     before = {*texts}
-    for (name, _), dropped in zip(STAGES, [{100, 101, 102}, {200, 201}, {300}, {400}]):
+    for (name, _), dropped in zip(STAGES, [{100, 101, 102}, {200, 201}, {300}, {400, 401}]):
         docs = spark.read.parquet(f"{output}/{name}")
         after = {doc_id for (doc_id,) in rows_of(docs, "doc_id")}
         assert before - after == dropped
@@ -70,5 +73,15 @@ def test_stages_carry_extra_columns_and_null_ids(spark, texts):
     assert rows_of(STAGES[-1][1](spark, docs, ""), "doc_id") == [(None,), (0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize(("stage_no", "kept_ids"), [(1, [3, 3]), (2, [1, 2, 3, 3]), (3, [1, 2, 3]), (4, [1, 2, 3, 3])])
+def test_later_stages_take_null_and_empty_texts_and_repeated_rows(spark, texts, tmp_path, stage_no, kept_ids):
+    # The folder's documents with these ids are copies of each other, but not what the stage's texts were cut from.
+    copies = rows_from(dict.fromkeys([1, 2, 3], texts[4]))
+    unrelated = deliver(tmp_path, documents=arrow_table(copies, SCHEMAS["documents"]))
+    rows = rows_from({1: None, 2: "", 3: texts[3]})
+    docs = frame(spark, [*rows, rows[-1]], SCHEMAS["documents"])
+    assert [doc_id for (doc_id,) in rows_of(STAGES[stage_no][1](spark, docs, unrelated), "doc_id")] == kept_ids
+
+
 def test_an_empty_table(spark, tmp_path):
     assert rows_of(run(spark, deliver(tmp_path, documents=arrow_table([], SCHEMAS["documents"])))) == []
