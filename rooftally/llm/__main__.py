@@ -14,6 +14,9 @@ JOBS = (
     jobs.shard_layout,
     jobs.document_languages,
     jobs.repetition_report,
+    jobs.training_triples,
+    jobs.whitened_components,
+    jobs.secret_report,
 )
 
 if __name__ == "__main__":

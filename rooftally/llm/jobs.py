@@ -6,21 +6,25 @@ Bulky results, such as token ids, are reported as digests, by which two runs or
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import Finish
 from rooftally.llm.bpe import IDS, decode, encode
 from rooftally.llm.chat import rotate_perspectives
 from rooftally.llm.embedding_dedup import embedding_duplicates
+from rooftally.llm.hard_negatives import mine_hard_negatives
 from rooftally.llm.jaccard import similarity_classes
 from rooftally.llm.language import identify_language, learn_profiles
 from rooftally.llm.line_dedup import remove_repeated_runs
 from rooftally.llm.packing import cut_pieces, pack
 from rooftally.llm.repetition import check_repetition
+from rooftally.llm.secret_scan import BASE_RULES, find_secrets
 from rooftally.llm.sharding import assign_shards, shard_of
 from rooftally.llm.tables import read_corpus, tokenizer_file
+from rooftally.llm.vectors import is_finite, quantised
 from rooftally.llm.weak_labels import score_quality, train_quality_model
+from rooftally.llm.whitening import fit_whitening, whiten
 from rooftally.operators.partitions import spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -28,6 +32,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 SEPARATOR_ID = 0
 N_SHARDS = 16
 N_FOLDS = 5
+ROWS_PER_ANCHOR = 50
+N_COMPONENTS = 4
 
 
 def chat_perspectives(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,9 +70,11 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn what good text is from heuristics alone, and score every document."""
+    """Learn what good text is from heuristics alone, score every document, and tell whether training converged."""
     docs = spread(read_corpus(spark, input_dir))
-    return score_quality(docs, train_quality_model(docs)).select("doc_id", "score", "kept")
+    model = train_quality_model(docs)
+    converged = F.lit(model.scorer.converged).alias("converged")
+    return score_quality(docs, model).select("doc_id", "score", "kept", converged)
 
 
 def near_duplicate_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -101,6 +109,58 @@ def repetition_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return checked.select("doc_id", *counts, "base_failed", "kept", *repeats)
 
 
+def training_triples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every fiftieth embedding five positives, and each of those three hard negatives from the whole table."""
+    return mine_hard_negatives(read_corpus(spark, input_dir, "embeddings"), is_anchor())
+
+
+def is_anchor() -> Column:
+    """Whether an embedding is one that triples are mined for."""
+    return F.col("vec_id") % ROWS_PER_ANCHOR == 0
+
+
+def whitened_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whiten the quantised embeddings, and give each one's four leading components with figures on the fit.
+
+    ``deviation`` is the squared distance from the mean, times n squared so that it is whole; null if it overflows.
+    """
+    finite = read_corpus(spark, input_dir, "embeddings").filter(is_finite("embedding"))
+    # A generator keeps later filters from rounding every vector again.
+    vectors = finite.select("vec_id", F.explode(F.array(quantised("embedding"))).alias("embedding"))
+    fitted = fit_whitening(vectors, N_COMPONENTS)
+    n, sums = F.lit(fitted.n_vectors).cast("long"), F.lit(fitted.sums).try_cast("ARRAY<BIGINT>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    components = whiten(vectors.withColumn("deviation", deviation), fitted).select("*", F.posexplode("embedding"))
+    return components.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fitted.explained), "pos").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the credentials in every document by kind and place, with counts and a digest of the base kinds."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
+
+    def spelled(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return find_secrets(spread(read_corpus(spark, input_dir).select("doc_id", "text"))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spelled(of_kinds(*kinds)), 256).alias("base_sha256"),
+        spelled("secrets").alias("spans"),
+    )
+
+
 def _with_ids_digest(encoded: pa.RecordBatch) -> pa.RecordBatch:
     """Add the number of ids, and a digest of them as little-endian unsigned 32-bit numbers."""
     lists = encoded["ids"].to_numpy(zero_copy_only=False)

@@ -5,10 +5,15 @@ from concurrent.futures import ThreadPoolExecutor, wait
 import pytest
 
 from corpus_pipeline import run
-from rooftally.llm.jobs import near_duplicate_texts, token_round_trip
+from rooftally.llm import jobs
 from tests.builders import rows_of
 
 
+def rounded_components(spark, folder):
+    """Sums of doubles depend on their order in the last digits."""
+    return jobs.whitened_components(spark, folder).selectExpr("vec_id", "component", "deviation", "round(whitened, 5)")
+
+
 def rows_despite_losses(spark, job, folder):
     """The job's rows, and how often stages were retried, when every Spark job loses all shuffle output once."""
     status, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
@@ -23,7 +28,18 @@ def rows_despite_losses(spark, job, folder):
     return rows.result(), sum(info.currentAttemptId for info in map(status.getStageInfo, stages) if info)
 
 
-@pytest.mark.parametrize("job", [run, token_round_trip, near_duplicate_texts])
+@pytest.mark.parametrize(
+    "job",
+    [
+        run,
+        jobs.token_round_trip,
+        jobs.near_duplicate_texts,
+        jobs.near_duplicate_vectors,
+        jobs.shard_layout,
+        jobs.training_triples,
+        rounded_components,
+    ],
+)
 def test_lost_shuffle_output_changes_no_result(spark, small_tables, job):
     rows, n_retries = rows_despite_losses(spark, job, small_tables)
     assert n_retries > 0
