@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -44,10 +45,12 @@ from rooftally.llm.arrays import (
 from rooftally.llm.tables import limit_batches, packed, unpacked
 from rooftally.operators.partitions import shuffle_partitions
 
-BYTES_PER_BLOCK = 32 << 20
+BYTES_PER_BLOCK = 16 << 20
 
 _PIECES_PER_BATCH = 200_000
 _BUCKETS_PER_PARTITION = 4
+# Steps of this share of a circle leave the most even gaps, however many are taken.
+_GOLDEN_SHARE = 0.618
 # Words travel with this byte between them, which UTF-8 never uses.
 _BETWEEN_WORDS = b"\xff"
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
@@ -91,42 +94,46 @@ def encode(
     """
     spark = limit_batches(docs.sparkSession)
     tokenizer = spark.sparkContext.broadcast(load_tokenizer(tokenizer_path))
-    n_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(spark)
+    id_type = np.min_scalar_type(max(tokenizer.value.get_vocab().values()) + 1)
+    n_lanes = shuffle_partitions(spark)
+    n_buckets = _BUCKETS_PER_PARTITION * n_lanes
 
     def gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(_as_block, gathered(batches, bytes_per_block))
+        for number, parts in enumerate(gathered(batches, bytes_per_block)):
+            lane = (TaskContext.get().partitionId() + int(number * _GOLDEN_SHARE * n_lanes)) % n_lanes
+            yield _as_block(parts).append_column("lane", pa.array([lane], pa.int32()))
         release_memory()
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, compressed in zip(batch["block"], batch["words"]):
+            for lane, block, compressed in zip(batch["lane"], batch["block"], batch["words"]):
                 words = expand_texts(compressed.as_py())
                 order, buckets, sizes = _by_bucket(words, n_buckets)
                 lists = pc.binary_join(as_lists(words.take(order).cast(pa.binary()), sizes), _BETWEEN_WORDS)
-                yield pa.record_batch({"block": pa.repeat(block, len(lists)), "bucket": buckets, "words": lists})
+                sender = {"lane": pa.repeat(lane, len(lists)), "block": pa.repeat(block, len(lists))}
+                yield pa.record_batch(sender | {"bucket": buckets, "words": lists})
 
     def encode_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _look_up_words(batches, tokenizer.value)
+        return _look_up_words(batches, tokenizer.value, id_type)
 
     def take_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         for batch in batches:
             for block in batch.to_struct_array():
-                yield from map(finish.function, _documents_of(block, n_buckets))
+                yield from map(finish.function, _documents_of(block, n_buckets, id_type))
 
     # Sorted, so that a task that is run again after an executor is lost forms the same blocks.
     texts = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
     part = "STRUCT<doc_ids: ARRAY<BIGINT>, n_words: ARRAY<INT>, slots: BINARY>"
-    layout = f"block STRING NOT NULL, words BINARY, parts ARRAY<{part}>"
-    # Both uses of the blocks read this one shuffle.
-    blocks = texts.mapInArrow(gather_blocks, layout).repartition("block")
-
-    listed = blocks.mapInArrow(list_words, "block STRING, bucket INT, words BINARY")
-    encoded = listed.groupBy("bucket").applyInArrow(
-        encode_bucket, "block STRING, bucket INT, n_ids ARRAY<INT>, ids ARRAY<INT>"
-    )
-    by_block = encoded.groupBy("block").agg(F.collect_list(F.struct("bucket", "n_ids", "ids")).alias("encoded"))
-    joined = blocks.join(by_block.hint("merge"), "block", "left")
+    layout = f"block STRING NOT NULL, words BINARY, parts ARRAY<{part}>, lane INT NOT NULL"
+    # Blocks are too few for hashing to share them out evenly. Both their uses read this one shuffle.
+    blocks = texts.mapInArrow(gather_blocks, layout).repartitionById(n_lanes, "lane")
+
+    listed = blocks.mapInArrow(list_words, "lane INT, block STRING, bucket INT, words BINARY")
+    encoded = listed.groupBy("bucket").applyInArrow(encode_bucket, "lane INT, block STRING, bucket INT, ids BINARY")
+    returned = encoded.repartitionById(n_lanes, "lane").groupBy("lane", "block")
+    by_block = returned.agg(F.collect_list(F.struct("bucket", "ids")).alias("encoded"))
+    joined = blocks.join(by_block.hint("merge"), ["lane", "block"], "left")
     return joined.mapInArrow(take_by_position, finish.schema)
 
 
@@ -212,8 +219,13 @@ def _by_bucket(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray,
     return order, *runs(buckets[order])
 
 
-def _look_up_words(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
-    """Replace one bucket's words by their ids. Only its part of the word table is held, not the blocks' lists."""
+def _look_up_words(
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Replace one bucket's words by their ids. Only its part of the word table is held, not the blocks' lists.
+
+    The ids travel as numbers of ``id_type``, each raised by 1 so that a 0 can end every word.
+    """
     known_words, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
     for batch in batches:
         lists = pc.split_pattern(batch["words"], _BETWEEN_WORDS)
@@ -223,22 +235,25 @@ def _look_up_words(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> I
         known_ids = pa.concat_arrays([known_ids, encode_words(tokenizer, new_words)])
         ids = known_ids.take(pc.index_in(words, known_words))
         n_ids = list_lengths(ids)
-        found = {"n_ids": as_lists(n_ids, n_words), "ids": as_lists(ids.flatten(), sums(n_ids, n_words))}
-        yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"], **found})
+        ended = np.insert(ids.flatten().to_numpy().astype(id_type) + 1, offsets(n_ids)[1:], 0)
+        starts = (id_type.itemsize * offsets(n_ids + 1)[offsets(n_words)]).astype(np.int32)
+        found = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(starts), pa.py_buffer(ended)])
+        yield batch.drop_columns("words").append_column("ids", found)
 
 
-def _ids_by_slot(block: pa.StructScalar, n_buckets: int) -> pa.ListArray:
+def _ids_by_slot(block: pa.StructScalar, n_buckets: int, id_type: np.dtype) -> pa.ListArray:
     if not block["encoded"].is_valid:
         return pa.array([], pa.list_(pa.int32()))
     encoded = block["encoded"].values
     # Blocks of repeated rows may be equal, and then each gets the lists of all of them.
     encoded = encoded.take(np.unique(encoded.field("bucket"), return_index=True)[1])
-    ids = as_lists(encoded.field("ids").flatten(), encoded.field("n_ids").flatten().to_numpy())
+    ended = np.frombuffer(b"".join(as_bytes(encoded.field("ids"))), id_type)
+    ids = as_lists(ended[ended > 0].astype(np.int32) - 1, np.diff(np.flatnonzero(ended == 0), prepend=-1) - 1)
     return ids.take(np.argsort(_by_bucket(expand_texts(block["words"].as_py()), n_buckets)[0]))
 
 
-def _documents_of(block: pa.StructScalar, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    ids_by_slot = _ids_by_slot(block, n_buckets)
+def _documents_of(block: pa.StructScalar, n_buckets: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    ids_by_slot = _ids_by_slot(block, n_buckets, id_type)
     release_memory()
     for part in block["parts"]:
         by_position = ids_by_slot.take(expand_numbers(part["slots"].as_py()))

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from rooftally.llm.bpe import decode, encode, load_tokenizer
 from rooftally.llm.jobs import token_round_trip
 from tests.builders import rows_of
+from tests.compare import largest_share_of_a_task
 from tests.llm.corpus import carries_clashing_columns, documents, with_clashing_columns
 
 # Made-up fragments, among them all white space and what is easily mistaken for it.
@@ -57,7 +58,13 @@ def test_decoding_any_ids_across_batches(spark, byte_tokenizer, set_conf, monkey
 def test_texts_are_read_and_split_once(spark, small_tables, byte_tokenizer):
     encoded = encode(spark.read.parquet(f"{small_tables}/documents.parquet"), byte_tokenizer)
     encoded.collect()
-    assert encoded._jdf.queryExecution().executedPlan().executedPlan().toString().count("FileScan") == 1
+    plan = encoded._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("- Exchange") == 3
+
+
+def test_blocks_are_dealt_out_evenly(spark, byte_tokenizer):
+    docs = spark.range(1600, numPartitions=8).selectExpr("id AS doc_id", "'some words' AS text")
+    assert largest_share_of_a_task(encode(docs, byte_tokenizer, bytes_per_block=4200)) == 1 / 8
 
 
 def test_an_empty_table(spark, byte_tokenizer):
