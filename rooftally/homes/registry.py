@@ -190,4 +190,4 @@ def homes_refresh(
     registry = HomeRegistry(spark, f"{output_folder(spark, output_dir)}/homes_refresh")
     if not registry.is_started:
         registry.start(read_archive(spark, input_dir))
-    return registry.refresh(Crawl.read(spark, input_dir).of_runs(run_dates).distinct_listings())
+    return registry.refresh(Crawl.read(spark, input_dir, run_dates=run_dates).distinct_listings())

@@ -45,13 +45,12 @@ def write_dates(spark: SparkSession, input_dir: str, output_dir: str, run_dates:
     date's tables first, and abandons the date by stopping.
     """
     ledger = Folder(spark, f"{output_dir}/ledger")
-    crawl = Crawl.read(spark, input_dir)
     pending = sorted(set(run_dates) - set(finished_dates(spark, output_dir)))
     for dates in batched(pending, DATES_PER_SCAN):
         with scratch_folder(spark) as area:
             # Not around the yields, or what the caller stages between two dates would be removed too.
             with staging_in(area):
-                outcomes = stage_outcomes(crawl.of_runs(dates).outcomes(), "run_date")
+                outcomes = stage_outcomes(Crawl.read(spark, input_dir, run_dates=dates).outcomes(), "run_date")
             for run_date in dates:
                 of_date, partition = outcomes.filter(is_one_of("run_date", [run_date])), f"run_date={run_date}"
                 write_table(listings_of(of_date).drop("run_date"), output_dir, f"listings/{partition}")

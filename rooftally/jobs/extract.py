@@ -69,11 +69,17 @@ class Crawl:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, input_dir: str, portals: Sequence[str] = PORTALS, link_rules: LinkRules = LinkRules()
+        cls,
+        spark: SparkSession,
+        input_dir: str,
+        portals: Sequence[str] = PORTALS,
+        link_rules: LinkRules = LinkRules(),
+        run_dates: Sequence[date] | None = None,
     ) -> "Crawl":
-        """The crawl in an input folder, opening only the tables that ``portals`` need."""
+        """The crawl in an input folder, opening only the tables that ``portals`` need and the loads of the runs."""
         sheet = read_sheet(spark, input_dir) if {"a", "c"} & set(portals) else None
-        return cls(sheet, read_captures(spark, input_dir, None if "c" in portals else "search"), portals, link_rules)
+        captures = read_captures(spark, input_dir, None if "c" in portals else "search", run_dates)
+        return cls(sheet, captures, portals, link_rules)
 
     def of_runs(self, run_dates: Sequence[date] | None) -> "Crawl":
         """The part of the crawl that belongs to the given runs; all of it for None."""

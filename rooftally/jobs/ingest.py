@@ -6,12 +6,19 @@ their input folder. It holds::
     captures/load=N/portal=P/page_kind=K    the accepted captures of each load
     capture_quarantine/load=N               its rejected captures and unparsable lines
     capture_keys                            what was loaded so far, by run, to tell what is new without the store
+    capture_runs/DATE/N.json                the loads that hold captures of each run
     capture_ledger/N.json                   an entry for each complete load
+
+New files are found by listing the landing folder, and Spark remembers all their names, since a file may arrive with
+any time stamp. Both costs grow with the years. A fetcher avoids them by putting a *notice* of each finished delivery,
+``{"paths": [...]}``, into a folder beside it, ``landing_notices`` for ``landing``. If that folder exists, the job
+follows the notices instead, and opens only the files and folders that they name.
 """
 
 import hashlib
 from collections.abc import Callable
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +29,15 @@ from rooftally.sources.files import Folder
 from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.sinks import replace_folder
 from rooftally.sources.snapshots import SnapshotTable
-from rooftally.sources.tables import CAPTURE_STORE, LOAD_LEDGER, PAGE_KINDS, file_stream, read_complete_loads
+from rooftally.sources.tables import (
+    CAPTURE_STORE,
+    LOAD_LEDGER,
+    PAGE_KINDS,
+    RUN_INDEX,
+    file_stream,
+    read_complete_loads,
+    stream_entries,
+)
 from rooftally.streaming.runner import Pace, run_stream
 
 QUARANTINE = "capture_quarantine"
@@ -62,7 +77,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_ingested(spark: SparkSession, store_dir: str) -> DataFrame:
-    """All that was loaded so far: the store and its quarantine together."""
+    """All that was loaded so far, with its ``load``: the store and its quarantine together."""
     schema = ddl(_QUARANTINE_TYPES)
     accepted, rejected = (read_complete_loads(spark, store_dir, name, schema) for name in (CAPTURE_STORE, QUARANTINE))
     return rejected.unionByName(accepted)
@@ -94,6 +109,8 @@ class CaptureStore:
         replace_folder(accepted, f"{self._root.path}/{CAPTURE_STORE}/load={load}", "portal", "page_kind")
         rejected = new.filter("reject_reason IS NOT NULL").selectExpr(*_QUARANTINE_TYPES)
         replace_folder(rejected.hint("rebalance"), f"{self._root.path}/{QUARANTINE}/load={load}")
+        for (run_date,) in accepted.select("run_date").distinct().collect():
+            self._root.write_json(f"{RUN_INDEX}/{run_date}/{load}.json", {"load": load})
         self._keys.append(load, new.select("identity", "run_date"))
         self._enter_last_load()
 
@@ -141,9 +158,35 @@ def load_landing(
         if after_load:
             after_load()
 
-    lines = file_stream(spark, pace.files_per_batch).option("recursiveFileLookup", True).text(landing)
-    # One store may be fed from several landing folders.
-    run_stream(lines, f"{store_dir}/loads/{hashlib.sha256(landing.encode()).hexdigest()[:16]}", load, pace)
+    def load_announced(notices: DataFrame, batch_id: int) -> None:
+        paths = sorted({f"{landing}/{path}" for notice in notices.collect() for path in _checked(notice.paths)})
+        load(spark.read.text(paths, recursiveFileLookup=True), batch_id)
+
+    def progress(followed: str) -> str:
+        # One store may be fed from several folders.
+        return f"{store_dir}/loads/{hashlib.sha256(followed.encode()).hexdigest()[:16]}"
+
+    if (notices := _notices(spark, landing)).has(""):
+        entries = stream_entries(spark, notices.path, "paths ARRAY<STRING>", pace.files_per_batch)
+        run_stream(entries, progress(notices.path), load_announced, pace)
+    else:
+        lines = file_stream(spark, pace.files_per_batch).text(landing, recursiveFileLookup=True)
+        run_stream(lines, progress(landing), load, pace)
+
+
+def announce(spark: SparkSession, landing: str, *paths: str) -> None:
+    """Write a notice that some files or folders, named from the landing folder, are complete."""
+    _notices(spark, landing).commit_json(f"{uuid4().hex}.json", {"paths": _checked(list(paths))})
+
+
+def _notices(spark: SparkSession, landing: str) -> Folder:
+    return Folder(spark, f"{landing.rstrip('/')}_notices")
+
+
+def _checked(paths: list[str] | None) -> list[str]:
+    if not paths or not all(paths) or any(".." in path for path in paths):
+        raise ValueError(f"A notice must list paths within the landing folder, but has {paths}")
+    return paths
 
 
 def captures_ingest(
@@ -163,3 +206,19 @@ def captures_ingest(
         "bigint(length(body)) AS body_length",
         "reject_reason",
     )
+
+
+def capture_loads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """From a capture store, show load by load how each run's pages came in, to tell how long a run stays open.
+
+    ``loads_late`` counts from the first load that brought anything of the run and portal, and ``share_so_far`` is
+    the part of their accepted captures that was there after this load. Unparsable lines have no run or portal.
+    """
+    counts = named(n_accepted="count_if(reject_reason IS NULL)", n_rejected="count(reject_reason)")
+    loads = read_ingested(spark, input_dir).groupBy("run_date", "portal", "load").agg(*counts)
+    run = "PARTITION BY run_date, portal"
+    return with_columns(
+        loads,
+        loads_late=f"load - min(load) OVER ({run})",
+        share_so_far=f"try_divide(sum(n_accepted) OVER ({run} ORDER BY load), sum(n_accepted) OVER ({run}))",
+    )

@@ -120,4 +120,4 @@ def saved_search_alerts(
     """Match the runs' listings from all portals against ``saved_searches``, and append what is new to ``alerts``."""
     folder = f"{output_folder(spark, output_dir)}/saved_search_alerts"
     searches = read_table(spark, input_dir, "saved_searches")
-    return alert_seekers(Crawl.read(spark, input_dir), searches, folder, run_dates)
+    return alert_seekers(Crawl.read(spark, input_dir, run_dates=run_dates), searches, folder, run_dates)

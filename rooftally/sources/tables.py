@@ -6,15 +6,19 @@ page tables.
 
 The store grows by numbered *loads*, each in ``captures/load=N`` and partitioned there by portal and page kind. A load
 counts once it has an entry in the ledger. Streams follow the ledger and go straight to the new loads' folders, so
-they never list the store, and a capture counts however old its file is.
+they never list the store, and a capture counts however old its file is. A job on given runs does not list it either:
+an index names the loads of each run.
 """
 
+import posixpath
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from rooftally.functions.dates import is_one_of
 from rooftally.functions.sql import with_columns
 from rooftally.schema import CAPTURE_TYPES, LISTING_TYPES, PORTALS, ddl
 from rooftally.session import configure
@@ -22,6 +26,7 @@ from rooftally.sources.files import Folder
 
 CAPTURE_STORE = "captures"
 LOAD_LEDGER = "capture_ledger"
+RUN_INDEX = "capture_runs"
 PAGE_KINDS = ("search", "detail")
 
 SCHEMAS = {
@@ -85,30 +90,49 @@ def as_captures(pages: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def read_captures(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """All delivered captures, or those of one page kind. A capture may have been delivered repeatedly."""
-    if Folder(spark, folder).has(CAPTURE_STORE):
-        return _of_kind(read_complete_loads(spark, folder, CAPTURE_STORE, ddl(CAPTURE_TYPES)), kind)
-    kinds = (kind,) if kind else PAGE_KINDS
-    return as_captures({kind: read_table(spark, folder, f"{kind}_pages") for kind in kinds})
+def read_captures(
+    spark: SparkSession, folder: str, kind: str | None = None, run_dates: Sequence[date] | None = None
+) -> DataFrame:
+    """All delivered captures, or those of one page kind or some runs. A capture may have been delivered repeatedly."""
+    root = Folder(spark, folder)
+    if not root.has(CAPTURE_STORE):
+        kinds = (kind,) if kind else PAGE_KINDS
+        captures = as_captures({kind: read_table(spark, folder, f"{kind}_pages") for kind in kinds})
+    elif run_dates is None:
+        captures = _of_kind(read_complete_loads(spark, folder, CAPTURE_STORE, ddl(CAPTURE_TYPES)).drop("load"), kind)
+    else:
+        indexed = {load for run_date in run_dates for load in _loads_in(root, f"{RUN_INDEX}/{run_date}")}
+        last_load = _last_load(root)
+        captures = read_loads(spark, folder, sorted(load for load in indexed if load <= last_load), kind)
+    return captures if run_dates is None else captures.filter(is_one_of("run_date", run_dates))
 
 
 def read_complete_loads(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """A table of the store that is filed by load, without a load that is still being written or was abandoned."""
-    n_loads = len(Folder(spark, folder).names(LOAD_LEDGER))
-    if not n_loads:
+    """A table of the store with each row's ``load``, without a load that is still being written or was abandoned."""
+    last_load, schema = _last_load(Folder(spark, folder)), f"{schema}, load BIGINT"
+    if last_load < 0:
         return empty_table(configure(spark), schema)
-    stored = configure(spark).read.schema(f"{schema}, load BIGINT").parquet(f"{folder}/{name}")
-    return stored.filter(f"load < {n_loads}").drop("load")
+    return configure(spark).read.schema(schema).parquet(f"{folder}/{name}").filter(f"load <= {last_load}")
 
 
 def read_loads(spark: SparkSession, folder: str, loads: Sequence[int], kind: str | None = None) -> DataFrame:
     """The captures that some loads brought into the store. No other load's files are listed."""
+    if not loads:
+        return empty_table(configure(spark), ddl(CAPTURE_TYPES))
     store = f"{folder}/{CAPTURE_STORE}"
     reader = configure(spark).read.schema(f"{ddl(CAPTURE_TYPES)}, load BIGINT").option("basePath", store)
     return _of_kind(reader.parquet(*(f"{store}/load={load}" for load in loads)).drop("load"), kind)
 
 
+def _last_load(root: Folder) -> int:
+    """Loads are completed in order, so the ledger's earlier entries may be cleared once all streams have had them."""
+    return max(_loads_in(root, LOAD_LEDGER), default=-1)
+
+
+def _loads_in(root: Folder, subfolder: str) -> list[int]:
+    return [int(name.removesuffix(".json")) for name in root.names(subfolder)]
+
+
 def _of_kind(captures: DataFrame, kind: str | None) -> DataFrame:
     return captures.filter(f"page_kind = '{kind}'") if kind else captures
 
@@ -136,13 +160,14 @@ def stream_pages(
     return as_captures({kind: stream_table(spark, folder, f"{kind}_pages", files_per_batch) for kind in kinds})
 
 
-def stream_ledger(spark: SparkSession, folder: str, loads_per_batch: int | None = None) -> DataFrame:
-    """The number of each ``load`` of a store as it is completed.
+def stream_entries(spark: SparkSession, ledger: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A folder of small JSON files that each tell of something completed, such as a load, as a stream.
 
     Entries are written in order of time, so Spark need remember only the last week's to take each once.
     """
-    reader = configure(spark).readStream.schema("load BIGINT")
-    if loads_per_batch:
-        reader = reader.option("maxFilesPerTrigger", loads_per_batch)
+    reader = configure(spark).readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may name a ledger that appears only after the start.
-    return reader.json(f"{folder}/{{{LOAD_LEDGER}}}", mode="FAILFAST")
+    parent, name = posixpath.split(ledger)
+    return reader.json(posixpath.join(parent, f"{{{name}}}"), mode="FAILFAST")

@@ -11,7 +11,7 @@ from rooftally.session import temporary_settings
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import stage, staging_area
 from rooftally.sources.snapshots import SnapshotTable
-from rooftally.sources.tables import CAPTURE_STORE, read_loads, stream_ledger, stream_pages
+from rooftally.sources.tables import CAPTURE_STORE, LOAD_LEDGER, read_loads, stream_entries, stream_pages
 
 BatchHandler = Callable[[DataFrame, int], None]
 CaptureReader = Callable[[DataFrame], DataFrame]
@@ -77,7 +77,8 @@ class CaptureFeed:
 
         limit = self.pace.files_per_batch
         if Folder(self.spark, self.input_dir).has(CAPTURE_STORE):
-            run_stream(stream_ledger(self.spark, self.input_dir, limit), folder, handle_loads, self.pace)
+            ledger = stream_entries(self.spark, f"{self.input_dir}/{LOAD_LEDGER}", "load BIGINT", limit)
+            run_stream(ledger, folder, handle_loads, self.pace)
         else:
             run_stream(read(stream_pages(self.spark, self.input_dir, self.kind, limit)), folder, handle, self.pace)
 
