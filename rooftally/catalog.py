@@ -10,7 +10,7 @@ from rooftally.homes.relisting import relisted_homes
 from rooftally.jobs.archive import archive_additions
 from rooftally.jobs.backfill import portal_c_backfill
 from rooftally.jobs.daily import daily_run, daily_run_restart
-from rooftally.jobs.ingest import captures_ingest
+from rooftally.jobs.ingest import capture_loads, captures_ingest
 from rooftally.jobs.run import (
     listings_csv_export,
     listings_dedup,
@@ -73,10 +73,11 @@ from rooftally.quality.rejects import (
 )
 from rooftally.quality.searches import pages_by_search, portal_a_shortfalls, portal_b_total_results
 from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
-from rooftally.streaming.landing import landing_to_listings_stream
+from rooftally.streaming.landing import landing_to_listings_stream, listing_changes
 from rooftally.streaming.listings import current_listings_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
-from rooftally.streaming.price_alerts import price_alerts_stream
+from rooftally.streaming.price_alerts import price_alert_log, price_alerts_stream
+from rooftally.streaming.source_counts import rows_by_source_stream
 
 JOB_GROUPS = {
     "jobs": (
@@ -86,6 +87,7 @@ JOB_GROUPS = {
         portal_c_listings,
         listings_csv_export,
         captures_ingest,
+        capture_loads,
         daily_run,
         daily_run_restart,
         listings_upsert,
@@ -177,11 +179,14 @@ JOB_GROUPS = {
     "streaming": (
         listings_stream,
         landing_to_listings_stream,
+        listing_changes,
+        rows_by_source_stream,
         capture_dedup_stream,
         fetch_health_stream,
         link_detail_stream,
         current_listings_stream,
         price_alerts_stream,
+        price_alert_log,
         crawl_sessions_stream,
     ),
     "models": (

@@ -36,6 +36,8 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         parameters = inspect.signature(job).parameters
         if "run_dates" in parameters:
             command.add_argument("--run-dates", nargs="+", type=date.fromisoformat, help="default: all captured")
+        if "after_batch" in parameters:
+            command.add_argument("--after-batch", type=int, default=-1, help="the last batch that you have had")
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
             command.add_argument("--interval", help="keep running, and look for files this often: '1 minute'")
@@ -54,11 +56,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job. One that writes no tables of its own has its result stored under its name."""
     job = arguments.function
     parameters = inspect.signature(job).parameters
-    options = {}
+    options = {name: getattr(arguments, name) for name in ("run_dates", "after_batch") if name in parameters}
     if "output_dir" in parameters:
         options["output_dir"] = arguments.output
-    if "run_dates" in parameters:
-        options["run_dates"] = arguments.run_dates
     if "pace" in parameters:
         options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
     if "link_rules" in parameters:

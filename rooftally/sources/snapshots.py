@@ -31,13 +31,13 @@ class SnapshotTable:
         version: the highest committed version; -1 for a table that was never written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: str):
-        """``period`` is an expression that gives each row a date, never null."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: str, as_of: int | None = None):
+        """``period`` is an expression that gives each row a date, never null. A reader may stop ``as_of`` a version."""
         self._spark = spark
         self._schema = schema
         self._period = period
         self._root = Folder(spark, path)
-        self.version = max(_versions(self._root), default=-1)
+        self.version = max((n for n in _versions(self._root) if as_of is None or n <= as_of), default=-1)
         self._folders = _manifest(self._root, self.version)["folders"] if self.version >= 0 else []
 
     def periods(self) -> set[str]:
@@ -64,6 +64,20 @@ class SnapshotTable:
         folders = [folder for folder in self._folders if folder.startswith(f"version={self.version}/")]
         return _read_folders(self._spark, self._root, self._schema, folders)
 
+    def read_written_after(self, version: int) -> DataFrame:
+        """The rows that each later ``version`` wrote. It is an error if any of their folders has been removed."""
+        folders = [
+            f"{self._root.path}/{folder}"
+            for later in _versions(self._root)
+            if version < later <= self.version
+            for folder in _manifest(self._root, later)["folders"]
+            if folder.startswith(f"version={later}/")
+        ]
+        schema = f"{self._schema}, version BIGINT"
+        if not folders:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).option("basePath", self._root.path).parquet(*folders).drop("period")
+
     def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not yet in the table. Rows with one key must belong to one period."""
         if not self._folders:

@@ -1,27 +1,24 @@
 """The whole flow, live: landed files go into the capture store, and the store keeps the listings current.
 
-``listings`` and ``quarantine`` are kept by deltas. A load appends the rows of the pages that start to count, and one
-row marked ``withdrawn`` for each page that stops. It rewrites nothing else, however large its run has become. The
-appended rows are also a change feed, in order of ``batch_id``.
+``listings`` and ``quarantine`` are kept by ``deltas``: a load writes only what it changes in its own searches and
+links, however large its run has become.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import named, with_columns
 from rooftally.jobs.extract import parse_captures
 from rooftally.jobs.ingest import load_landing
-from rooftally.operators.joins import look_up
 from rooftally.plans.links import LinkRules, link_faults
 from rooftally.portals.outcomes import listings_of, page_outcomes, quarantine_of
-from rooftally.schema import CAPTURE_KEY, LISTING_TYPES, QUARANTINE_TYPES, TRACE_TYPES, ddl
+from rooftally.schema import CAPTURE_KEY, LISTING_TYPES, QUARANTINE_TYPES, TRACE_TYPES
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.sinks import write_table
-from rooftally.sources.snapshots import SnapshotTable, read_snapshot
 from rooftally.sources.tables import CAPTURE_STORE, read_sheet
+from rooftally.streaming.deltas import DeltaTable
 from rooftally.streaming.page_choice import PageChoice
 from rooftally.streaming.runner import CaptureFeed, Pace
 
@@ -29,41 +26,6 @@ LANDING = "landing"
 
 _PARSED = "parsed_pages"
 
-
-class DeltaTable(NamedTuple):
-    """A table whose rows come and go page by page. A withdrawal has only ``run_date`` and the ``page_key``."""
-
-    name: str
-    types: Mapping[str, str]
-    page_key: Sequence[str]
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table as it stands in the flow's folder, also while the flow is running."""
-        return self.standing(read_snapshot(spark, f"{folder}/{self.name}")).select(*self.types)
-
-    def standing(self, deltas: DataFrame) -> DataFrame:
-        """The rows that no later batch has withdrawn. Withdrawals are few, so the rows are seldom shuffled."""
-        withdrawals = deltas.filter("withdrawn").groupBy(*self.page_key).agg(*named(_withdrawn_in="max(batch_id)"))
-        rows = look_up(deltas.filter("NOT withdrawn"), withdrawals, self.page_key, "left")
-        return rows.filter("(batch_id < _withdrawn_in) IS NOT TRUE").drop("_withdrawn_in")
-
-    def open(self, spark: SparkSession, folder: str) -> SnapshotTable:
-        """The stored deltas, for the job that writes them."""
-        schema = f"{ddl(self.types)}, withdrawn BOOLEAN, batch_id BIGINT"
-        return SnapshotTable(spark, f"{folder}/{self.name}", schema, "run_date")
-
-    def append(self, table: SnapshotTable, batch_id: int, added: DataFrame, withdrawn_pages: DataFrame) -> None:
-        """Commit a batch's rows and its withdrawals together."""
-        withdrawals = withdrawn_pages.selectExpr(*dict.fromkeys(["run_date", *self.page_key]), "true AS withdrawn")
-        deltas = with_columns(added, withdrawn="false").unionByName(withdrawals, allowMissingColumns=True)
-
-        def settled(rows: DataFrame) -> DataFrame:
-            # This batch's withdrawals stay, since they may concern runs that are not being gathered.
-            return self.standing(rows).union(rows.filter(f"withdrawn AND batch_id = {batch_id}"))
-
-        table.append(batch_id, with_columns(deltas, batch_id=f"{batch_id}L"), settled)
-
-
 LISTINGS = DeltaTable("listings", LISTING_TYPES | TRACE_TYPES, ("capture_id", "listing_source"))
 QUARANTINE = DeltaTable("quarantine", QUARANTINE_TYPES, (*CAPTURE_KEY, "run_date", "url"))
 
@@ -80,7 +42,31 @@ def landing_to_listings_stream(
     Each capture is parsed once. A late one may add, replace or withdraw the listings of its search or link.
     Rejected captures go to ``capture_quarantine``, and bad pages and entries to ``quarantine``.
     """
-    folder = f"{output_folder(spark, output_dir)}/landing_to_listings_stream"
+    return keep_listings(spark, input_dir, flow_folder(spark, output_dir), pace, link_rules)
+
+
+def listing_changes(spark: SparkSession, input_dir: str, after_batch: int = -1) -> DataFrame:
+    """From the live flow's folder, list every listing row that a batch added (weight 1) or withdrew (weight -1).
+
+    A search index or any other copy of the listings stays current by asking for what came after its last batch.
+    """
+    return LISTINGS.changes(spark, input_dir, after_batch)
+
+
+def flow_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where in an output folder the flow keeps its store and its tables."""
+    return f"{output_folder(spark, output_dir)}/landing_to_listings_stream"
+
+
+def keep_listings(
+    spark: SparkSession,
+    input_dir: str,
+    folder: str,
+    pace: Pace,
+    link_rules: LinkRules,
+    after_load: Callable[[], None] = lambda: None,
+) -> DataFrame:
+    """Run the flow in ``folder``. ``after_load`` is called when a load is in the listings, and again after a stop."""
     choice = PageChoice(folder, stage(read_sheet(spark, input_dir)), link_rules)
     listings, quarantine = LISTINGS.open(spark, folder), QUARANTINE.open(spark, folder)
 
@@ -98,6 +84,7 @@ def landing_to_listings_stream(
     def follow_store() -> None:
         if Folder(spark, folder).has(CAPTURE_STORE):
             CaptureFeed(spark, folder).follow(folder, apply_load)
+            after_load()
 
     load_landing(spark, f"{input_dir}/{LANDING}", folder, pace, after_load=follow_store)
     return LISTINGS.standing(listings.read()).select(*LISTINGS.types)

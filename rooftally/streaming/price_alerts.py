@@ -22,7 +22,7 @@ from rooftally.operators.pick import last_per_key
 from rooftally.schema import LISTING_KEY, ddl
 from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.sinks import write_report
-from rooftally.sources.snapshots import SnapshotTable
+from rooftally.sources.snapshots import SnapshotTable, read_snapshot
 from rooftally.sources.tables import stream_table
 from rooftally.streaming.runner import Pace, run_stream
 
@@ -170,3 +170,8 @@ def price_alerts_stream(
     """Alert when a listing's price falls 5% or more below anything it has asked before."""
     rows = stream_table(spark, input_dir, "listing_archive", pace.files_per_batch)
     return raise_price_alerts(rows, f"{output_folder(spark, output_dir)}/price_alerts_stream", pace)
+
+
+def price_alert_log(spark: SparkSession, input_dir: str, after_batch: int = -1) -> DataFrame:
+    """From the alert stream's folder, list each alert that a batch raised, corrected or withdrew, to be sent on."""
+    return read_snapshot(spark, f"{input_dir}/alerts").filter(f"batch_id > {after_batch}")

@@ -13,8 +13,10 @@ from tests.hostile import hostile_tables
 
 # The sample tables have no saved searches.
 NOT_ON_SAMPLES = ("saved_search_alerts",)
-TABLE_JOBS = [name for name in JOBS if name not in ("captures_ingest", "landing_to_listings_stream")]
-STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
+ON_LANDED_FILES = ("captures_ingest", "landing_to_listings_stream", "rows_by_source_stream")
+ON_OUTPUT_OF_OTHERS = ("capture_loads", "listing_changes", "price_alert_log")
+TABLE_JOBS = [name for name in JOBS if name not in (*ON_LANDED_FILES, *ON_OUTPUT_OF_OTHERS)]
+STATEMENTS = {name: name for name in TABLE_JOBS if name in statement_names()} | {
     "daily_run": "listings_unified",
     "listings_stream": "valid_listings",
     "fetch_health_stream": "hourly_fetch_health",

@@ -1,22 +1,26 @@
 """From landed files to the listings table: equal to a whole run after every load, at the cost of that load."""
 
+import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from rooftally.crosscheck import crosscheck_sql
-from rooftally.jobs.ingest import captures_ingest, load_landing
+from rooftally.jobs.ingest import announce, capture_loads, captures_ingest, load_landing
 from rooftally.jobs.run import listings_unified
 from rooftally.sources.files import Folder
 from rooftally.sources.tables import read_captures
-from rooftally.streaming.landing import LANDING, LISTINGS, QUARANTINE, landing_to_listings_stream
+from rooftally.streaming.landing import LANDING, LISTINGS, QUARANTINE, landing_to_listings_stream, listing_changes
 from rooftally.streaming.runner import CaptureFeed
+from rooftally.streaming.source_counts import SourceCounts, rows_by_source_stream
 from tests.builders import (
     A_ENTRY,
     B_ENTRY,
     C_ENTRY,
+    RUN,
     SHEET,
     day,
     deliver,
@@ -66,12 +70,20 @@ def test_the_table_equals_a_whole_run_after_every_load(spark, small_tables, tmp_
     sheet, *pages = (pq.read_table(f"{small_tables}/{name}.parquet") for name in names)
     captures, so_far = [row for table in pages for row in table.to_pylist()], []
     random.Random(11).shuffle(captures)
+    folder, copy = f"{output}/{FLOW}", Counter()
     for number in range(3):
         so_far += filter(is_accepted, captures[number::3])
         listings = landing_to_listings_stream(spark, arrive(tmp_path / "input", captures[number::3], sheet), output)
         searches, details = ([row for row in so_far if ("area" in row) == wanted] for wanted in (True, False))
         tables = input_folder(tmp_path, search_areas=sheet, search_pages=searches, detail_pages=details)
         assert_same_rows(listings, run_sql(tables, crosscheck_sql("listings_unified")))
+
+        for batch_id, weight, *row in rows_of(listing_changes(spark, folder, after_batch=number - 1)):
+            copy[tuple(row)] += weight
+            assert batch_id == number and copy[tuple(row)] in (0, 1)
+        assert copy == Counter(rows_of(listings))
+        counts = rows_by_source_stream(spark, str(tmp_path / "input"), output)
+        assert_same_rows(counts, run_sql(tables, crosscheck_sql("rows_by_source")))
     listings_unified(spark, tables, f"{tmp_path}/whole")
     assert_same_rows(QUARANTINE.read(spark, f"{output}/{FLOW}"), spark.read.parquet(f"{tmp_path}/whole/quarantine"))
 
@@ -103,6 +115,78 @@ def test_a_late_page_rewrites_only_its_own_search_or_link(spark, tmp_path, outpu
     assert LISTINGS.read(spark, f"{output}/{FLOW}").count() == 91 * 5 + 30
 
 
+def test_the_feed_and_its_follower_see_a_page_go_and_come_back(spark, tmp_path, output, monkeypatch):
+    def load(job, *captures):
+        return job(spark, arrive(tmp_path / "input", captures), output)
+
+    def counts_of(counts):
+        return rows_of(counts, "transactionType", "n_rows", "n_listings", "n_priced")
+
+    unpriced, folder = B_ENTRY | {"listingId": "9", "price": "POA"}, f"{output}/{FLOW}"
+    pages = [search_page(1, "b", [B_ENTRY]), search_page(2, "b", [B_ENTRY, unpriced], page_no=3)]
+    counts = load(rows_by_source_stream, *pages, search_page(3, "b", [B_ENTRY], search_type="rent"))
+    assert counts_of(counts) == [("buy", 3, 2, 2), ("rent", 1, 1, 1)]
+
+    no_more_rents = search_page(5, "b", [], search_type="rent", fetched_at=minute(1))
+    load(landing_to_listings_stream, search_page(4, "b", [], page_no=2), no_more_rents)
+    with monkeypatch.context() as patched, pytest.raises(TypeError, match="not callable"):
+        patched.setattr("rooftally.streaming.source_counts._added_up", None)
+        SourceCounts(spark, folder).catch_up()
+    assert Path(folder, "listing_showings", "_manifests", "1.json").exists()
+
+    load(landing_to_listings_stream, search_page(6, "b", [unpriced], page_no=2, fetched_at=minute(1)))
+    assert counts_of(rows_by_source_stream(spark, str(tmp_path / "input"), output)) == [("buy", 4, 2, 2)]
+    assert rows_of(listing_changes(spark, folder).filter("entry_no = 0"), "batch_id", "weight", "capture_id") == [
+        *[(0, 1, 1), (0, 1, 2), (0, 1, 3)],
+        *[(1, -1, 2), (1, -1, 3)],
+        *[(2, 1, 2), (2, 1, 6)],
+    ]
+    assert rows_of(listing_changes(spark, folder, after_batch=2)) == []
+    assert rows_of(LISTINGS.read(spark, folder, as_of_batch=1), "capture_id") == [(1,)]
+    with pytest.raises(FileNotFoundError):
+        listing_changes(spark, str(tmp_path))
+
+
+def test_announced_files_are_loaded_however_old_and_nothing_else_is_listed(spark, tmp_path, output):
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    landing = str(tmp_path / "landing")
+    for number in range(200):
+        land(tmp_path / "landing" / f"delivery-{number}", [search_page(number, "b", [])])
+    announce(spark, landing, "delivery-0", "delivery-1")
+    assert rows_of(captures_ingest(spark, landing, output), "capture_id") == [(0,), (1,)]
+
+    (old_file,) = tmp_path.glob("landing/delivery-2/*")
+    os.utime(old_file, (0, 0))
+    announce(spark, landing, "delivery-1", f"delivery-2/{old_file.name}")
+    before = listed.getCount()
+    load_landing(spark, landing, output)
+    assert listed.getCount() - before < 50
+    assert rows_of(read_captures(spark, output), "capture_id") == [(0,), (1,), (2,)]
+
+    Path(f"{landing}_notices", "stray.json").write_text('{"paths": ["../elsewhere"]}')
+    with pytest.raises(Exception, match="within the landing folder"):
+        load_landing(spark, landing, output)
+
+
+def test_a_job_on_some_runs_opens_only_their_loads(spark, tmp_path, output):
+    def page(capture_id, **columns):
+        return search_page(capture_id, "b", [], **columns)
+
+    for captures in ([page(1), page(2, page_no=0)], [page(3, run_date=day(0))], [page(1), page(4), page(5), page(6)]):
+        load_landing(spark, land(tmp_path / "landing", captures, "cut off"), output)
+    # The ledger's earlier entries may have been cleared.
+    Path(output, "capture_ledger", "0.json").unlink()
+    of_run = read_captures(spark, output, run_dates=[RUN, day(5)])
+    assert rows_of(of_run, "capture_id") == [(1,), (4,), (5,), (6,)]
+    assert {Path(path).parts[-4] for path in of_run.inputFiles()} == {"load=0", "load=2"}
+    assert rows_of(read_captures(spark, output, "search", [day(5)])) == []
+    assert rows_of(capture_loads(spark, output)) == [
+        (None, None, 0, 0, 1, 0, None),
+        (day(0), "b", 1, 1, 0, 0, 1.0),
+        *[(RUN, "b", 0, 1, 1, 0, 0.25), (RUN, "b", 2, 3, 0, 2, 1.0)],
+    ]
+
+
 def test_a_load_lists_no_more_files_when_the_store_has_grown(spark, tmp_path):
     listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
     store, followed = str(tmp_path / "store"), []

@@ -20,7 +20,7 @@ from rooftally.streaming.captures import capture_dedup_stream, link_detail_strea
 from rooftally.streaming.landing import landing_to_listings_stream
 from rooftally.streaming.listings import current_listings_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
-from rooftally.streaming.price_alerts import price_alerts_stream, price_histories
+from rooftally.streaming.price_alerts import price_alert_log, price_alerts_stream, price_histories
 from rooftally.streaming.runner import Pace
 from tests.builders import (
     B_ENTRY,
@@ -63,7 +63,6 @@ def shuffled_deliveries(folder, names):
         (link_detail_stream, PAGES, "link_waits"),
         (crawl_sessions_stream, ["search_pages"], "crawl_sessions"),
         (current_listings_stream, ["listing_archive"], "current_listings"),
-        (price_alerts_stream, ["listing_archive"], "price_alerts"),
     ],
 )
 def test_stream_ends_at_the_batch_result(spark, small_tables, tmp_path, monkeypatch, job, tables, statement):
@@ -71,6 +70,18 @@ def test_stream_ends_at_the_batch_result(spark, small_tables, tmp_path, monkeypa
     assert_same_rows(result, run_sql(small_tables, crosscheck_sql(statement)))
 
 
+def test_every_change_of_an_alert_is_logged_once_across_stops(spark, small_tables, tmp_path, monkeypatch):
+    deliveries = shuffled_deliveries(small_tables, ["listing_archive"])
+    alerts = run_with_stops(spark, price_alerts_stream, deliveries, tmp_path, monkeypatch)
+    assert_same_rows(alerts, run_sql(small_tables, crosscheck_sql("price_alerts")))
+
+    for batch_id, rows in enumerate(delivery["listing_archive"] for delivery in deliveries):
+        delivered = deliver(tmp_path / "batches", delivered_rows=rows.append_column("batch_id", [[batch_id] * len(rows)]))
+    expected, folder = run_sql(delivered, crosscheck_sql("price_alert_log")), f"{tmp_path}/output/price_alerts_stream"
+    assert_same_rows(price_alert_log(spark, folder), expected)
+    assert set(rows_of(price_alert_log(spark, folder, after_batch=1), "batch_id")) == {(2,)}
+
+
 def test_late_rows_raise_correct_and_withdraw_alerts(spark, tmp_path, output):
     row_ids = itertools.count()
     for sightings in ({2: 100.0, 5: 95.0, 7: 76.0}, {3: 80.0}, {7: 76.0, 9: 73.0}, {3: None}):
