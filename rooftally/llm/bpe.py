@@ -44,10 +44,12 @@ from rooftally.llm.arrays import (
 )
 from rooftally.llm.tables import limit_batches, packed, unpacked
 from rooftally.operators.partitions import shuffle_partitions
+from rooftally.sources.scratch import stage
 
 BYTES_PER_BLOCK = 16 << 20
 
-_PIECES_PER_BATCH = 200_000
+_TOKENS_PER_ROW = 8
+_PIECES_PER_BATCH = 25_000
 _BUCKETS_PER_PARTITION = 4
 # Steps of this share of a circle leave the most even gaps, however many are taken.
 _GOLDEN_SHARE = 0.618
@@ -158,15 +160,24 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     become U+FFFD. Every row gives one row, repeated or not and however long. Other columns are carried along with
     their types and values, nulls included, but for an earlier ``text``. An empty table stays empty.
     """
-    carried = encoded.drop("ids", "text").columns
-    # In a list, the other columns take no room at all beside the tokens that do not bring them.
-    rows = encoded.select(F.array(packed(encoded, carried)).alias("row"), "ids")
-    tokens = rows.selectExpr("row", "posexplode_outer(ids) AS (place, id)")
+    carried, places = encoded.drop("ids", "text").columns, range(_TOKENS_PER_ROW)
+    # Handing a row to Python costs far more than a join does, so a few tokens go through the joins side by side.
+    side_by_side = ", ".join(f"get(ids, at + {place})" for place in places)
+    stretches = f"transform(sequence(0, greatest(size(ids) - 1, 0), {len(places)}), at -> array({side_by_side}))"
+    rows = encoded.select(packed(encoded, carried).alias("row"), F.expr(stretches).alias("stretches"))
+    tokens = rows.selectExpr("row", "posexplode_outer(stretches) AS (stretch_no, ids)")
+
     # The size of a vocabulary is fixed by its file. A broadcast join leaves a row's tokens together and in order.
-    pieces = tokens.join(F.broadcast(vocabulary(encoded.sparkSession, tokenizer_path)), "id", "left")
-    marked = pieces.selectExpr("IF(place > 0, NULL, row) AS row", "piece")
-    spelled = marked.mapInArrow(_spell_rows, marked.select("row").schema.toNullable().add("text", "string"))
-    return spelled.select(*unpacked(F.col("row")[0], carried), "text")
+    pieces = F.broadcast(stage(vocabulary(encoded.sparkSession, tokenizer_path)))
+    for place in places:
+        tokens = tokens.join(pieces.toDF("id", f"piece_{place}"), F.expr(f"id = ids[{place}]"), "left").drop("id")
+    joined = F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in places)).alias("piece")
+
+    # Only the first stretch brings the other columns. Spark is many times slower at batching them as one struct.
+    brought = [f"IF(stretch_no = 0, row.{name}, NULL) AS {name}" for name in rows.schema["row"].dataType.names]
+    marked = tokens.select(*map(F.expr, brought), joined)
+    spelled = marked.mapInArrow(_spell_rows, marked.drop("piece").schema.toNullable().add("text", "string"))
+    return spelled.select(*unpacked(F.struct("*"), carried), "text")
 
 
 def _split(texts: pa.Array) -> pa.ListArray:
@@ -262,11 +273,11 @@ def _documents_of(block: pa.StructScalar, n_buckets: int, id_type: np.dtype) ->
 
 
 def _spell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up the pieces from one that brings its ``row`` to the next, which may come in a later batch."""
+    """Join up the pieces from one that brings its row to the next, which may come in a later batch."""
     held, n_held = [], 0
     for batch in batches:
-        if n_held >= _PIECES_PER_BATCH and batch["row"].null_count < len(batch):
-            next_row = pc.index(batch["row"].is_valid(), True).as_py()
+        if n_held >= _PIECES_PER_BATCH and batch["is_row"].null_count < len(batch):
+            next_row = pc.index(batch["is_row"], True).as_py()
             yield _spell([*held, batch[:next_row]])
             held, n_held, batch = [], 0, batch[next_row:]
         held.append(batch)
@@ -277,7 +288,7 @@ def _spell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spell(whole_rows: list[pa.RecordBatch]) -> pa.RecordBatch:
     tokens = pa.concat_batches(whole_rows)
-    starts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int64)
-    pieces = as_lists(tokens["piece"].cast(pa.binary()).fill_null(b""), np.diff(starts, append=len(tokens)))
+    starts = pc.indices_nonzero(tokens["is_row"]).to_numpy().astype(np.int64)
+    pieces = as_lists(tokens["piece"].cast(pa.binary()), np.diff(starts, append=len(tokens)))
     texts = [data.decode(errors="replace") for data in pc.binary_join(pieces, b"").to_pylist()]
-    return pa.record_batch({"row": tokens["row"].take(starts), "text": texts})
+    return tokens.drop_columns("piece").take(starts).append_column("text", pa.array(texts))
