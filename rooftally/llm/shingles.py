@@ -1,8 +1,8 @@
 """Each document's set of word shingles, with how common every shingle is in the whole corpus.
 
 Documents are stored in *blocks*. A block counts its own shingles and sends each distinct one, with that count, to
-the *bucket* that its hash names. Buckets add up the counts and send them back. So a common shingle makes no hot
-key, and the shuffle holds arrays instead of a row per shingle.
+be added up (see ``cell_counts``). So a common shingle makes no hot key, and the shuffle holds arrays instead of a row
+per shingle.
 """
 
 import math
@@ -22,7 +22,6 @@ from rooftally.llm.arrays import (
     compress_texts,
     expand_texts,
     gathered,
-    list_lengths,
     offsets,
     release_memory,
     runs,
@@ -30,6 +29,7 @@ from rooftally.llm.arrays import (
     sums,
     text_portions,
 )
+from rooftally.llm.cell_counts import LISTS, MAX_LISTS, Routing, answer_lists, cells_of, levels_in_order
 from rooftally.llm.tables import limit_batches
 from rooftally.sources.scratch import stage
 
@@ -39,7 +39,9 @@ BYTES_PER_BLOCK = 8 << 20
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def counted_shingles(texts: DataFrame, n_words: int, finish: Finish, bytes_per_block: int) -> DataFrame:
+def counted_shingles(
+    texts: DataFrame, n_words: int, finish: Finish, bytes_per_block: int, max_lists: int = MAX_LISTS
+) -> DataFrame:
     """Hand each ``doc`` to ``finish`` with the set of its ``text``'s shingles of ``n_words`` words, as 64-bit hashes.
 
     ``n_shingles`` is the size of the set and ``set_key`` a digest of it. ``shared`` lists the shingles that
@@ -58,20 +60,17 @@ def counted_shingles(texts: DataFrame, n_words: int, finish: Finish, bytes_per_b
     unnamed = texts.mapInArrow(gather_blocks, f"docs ARRAY<{doc_type}>, texts BINARY, n_bytes BIGINT")
     blocks = stage(unnamed.withColumn("block", F.monotonically_increasing_id()))
     n_buckets = math.ceil((blocks.agg(F.sum("n_bytes")).first()[0] or 1) / bytes_per_block)
+    routing = Routing.to(n_buckets, max_lists)
 
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, compressed in zip(batch["block"], batch["texts"]):
                 shingles, _ = shingle_sets(expand_texts(compressed.as_py()), n_words)
-                cells, counts = runs(np.sort(_cells(shingles, n_buckets)))
-                buckets, sizes = runs(cells >> 32)
-                lists = {"cells": as_lists(cells.astype("i4"), sizes), "counts": as_lists(counts.astype("i4"), sizes)}
-                yield pa.record_batch({"block": pa.repeat(block, len(sizes)), "bucket": buckets} | lists)
+                yield routing.lists(block, *runs(np.sort(cells_of(shingles, n_buckets))))
 
     def describe_documents(block: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, sizes = shingle_sets(expand_texts(block["texts"][0].as_py()), n_words)
-        cell_levels = answers.sort_by("bucket")["levels"].combine_chunks().flatten().to_numpy()
-        levels = cell_levels[np.unique(_cells(shingles, n_buckets), return_inverse=True)[1]]
+        levels = levels_in_order(answers)[np.unique(cells_of(shingles, n_buckets), return_inverse=True)[1]]
         is_shared = levels > 0
         documents = {
             "doc": block["docs"][0].values,
@@ -83,11 +82,8 @@ def counted_shingles(texts: DataFrame, n_words: int, finish: Finish, bytes_per_b
         release_memory()
         return pa.table(finish.function(pa.record_batch(documents)))
 
-    counted = blocks.select("block", "texts").mapInArrow(
-        count_in_blocks, "block BIGINT, bucket BIGINT, cells ARRAY<INT>, counts ARRAY<INT>"
-    )
-    answers = counted.groupBy("bucket").applyInArrow(_add_up, "block BIGINT, bucket BIGINT, levels ARRAY<TINYINT>")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(describe_documents, finish.schema)
+    answers = answer_lists(blocks.select("block", "texts").mapInArrow(count_in_blocks, LISTS), routing)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(describe_documents, finish.schema)
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,16 +108,3 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
             n_places = max(length - n_words + 1, min(length, 1))
             sets.append(runs(np.sort(shingles[start : start + n_places]))[0])
     return np.concatenate(sets), np.array([len(one) for one in sets])
-
-
-def _cells(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Where each shingle is counted: its bucket in the high half, and 32 bits of its hash in the low half."""
-    buckets = (shingles >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-    return (buckets << np.uint64(32) | shingles & np.uint64(0xFFFFFFFF)).view(np.int64)
-
-
-def _add_up(bucket: pa.Table) -> pa.Table:
-    cells, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("cells", "counts"))
-    which = np.unique(cells, return_inverse=True)[1]
-    levels = np.log2(np.bincount(which, counts)).astype(np.int8)[which]
-    return bucket.select(["block", "bucket"]).append_column("levels", as_lists(levels, list_lengths(bucket["cells"])))
