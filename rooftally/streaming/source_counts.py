@@ -56,7 +56,8 @@ class SourceCounts:
         stored = self._showings.read(self._showings.periods_of(moved)).filter(f"batch_id <= {counted}")
         before = look_up(stored, moved, _LISTING, "left_semi").groupBy(*_LISTING).agg(*named(n_before="sum(n_rows)"))
         n_listings = "IF(property_id IS NULL, 0, bigint(n_before + n_rows > 0) - bigint(n_before > 0))"
-        differences = with_columns(look_up(gains, before, _LISTING, "left").fillna(0, "n_before"), n_listings=n_listings)
+        with_past = look_up(gains, before, _LISTING, "left").fillna(0, "n_before")
+        differences = with_columns(with_past, n_listings=n_listings)
 
         self._showings.append(batch_id, with_columns(moved, batch_id=f"{batch_id}L").select(*_SHOWING_TYPES))
         self._counts.merge(batch_id, differences, self._counts.periods_of(gains), _added_up)

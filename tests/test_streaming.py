@@ -76,7 +76,8 @@ def test_every_change_of_an_alert_is_logged_once_across_stops(spark, small_table
     assert_same_rows(alerts, run_sql(small_tables, crosscheck_sql("price_alerts")))
 
     for batch_id, rows in enumerate(delivery["listing_archive"] for delivery in deliveries):
-        delivered = deliver(tmp_path / "batches", delivered_rows=rows.append_column("batch_id", [[batch_id] * len(rows)]))
+        numbered = rows.append_column("batch_id", [[batch_id] * len(rows)])
+        delivered = deliver(tmp_path / "batches", delivered_rows=numbered)
     expected, folder = run_sql(delivered, crosscheck_sql("price_alert_log")), f"{tmp_path}/output/price_alerts_stream"
     assert_same_rows(price_alert_log(spark, folder), expected)
     assert set(rows_of(price_alert_log(spark, folder, after_batch=1), "batch_id")) == {(2,)}
