@@ -228,22 +228,29 @@ def _is_similar(n_common: Column | np.ndarray, n_both: Column | np.ndarray, min_
 
 
 def _families(signed: DataFrame, min_percent: int) -> DataFrame:
-    """Compare each distinct set with its anchor's ``leader``, the set with the fewest tokens of its own."""
-    anchored = signed.withColumn("anchor", F.col("signatures")[0])
+    """Compare each distinct set with its anchor's ``leader``, the set with the fewest tokens of its own.
 
+    Leaders are chosen on keys, and only the sets that have someone to be compared with are shuffled a second time.
+    """
+    anchored = signed.withColumn("anchor", F.col("signatures")[0])
+    leading = F.expr("min_by(set_key, struct(n_shingles - size(shared), set_key)) AS set_key")
+    chosen = anchored.groupBy("anchor").agg(F.expr("min(set_key) != max(set_key) AS is_followed"), leading)
     # Spark applies a rank limit before the shuffle too, so a huge group of copies makes no hot key.
-    def first_of_each(key: str, *order: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-        return anchored.withColumn("rank", rank).filter("rank = 1")
+    copy_no = F.row_number().over(Window.partitionBy("set_key").orderBy("doc"))
+    columns = ["set_key", "n_shingles", "shared", "signatures", "reaches"]
+    distinct = anchored.withColumn("copy_no", copy_no).filter("copy_no = 1").select(*columns, "anchor")
+    distinct = stage(distinct.join(chosen.drop("anchor"), "set_key", "left"))
+
+    def as_members(sets: DataFrame, leader: str, settled: Column) -> DataFrame:
+        family = F.struct("anchor", settled.alias("settled")).alias("family")
+        return sets.select(*columns, family, F.col(leader).alias("leader"))
 
-    leaders = first_of_each("anchor", F.col("n_shingles") - F.size("shared"), "set_key")
-    leaders = leaders.select("anchor", F.struct("set_key", "n_shingles", "shared").alias("leader"))
-    led = look_up(first_of_each("set_key", "doc"), leaders, ["anchor"])
+    followed = distinct.filter("is_followed").select("anchor", F.struct(*columns[:3]).alias("leader"))
+    led = look_up(distinct.filter("is_followed IS NULL"), followed, ["anchor"])
     n_common = F.size(F.array_intersect("shared", "leader.shared")).cast("long")
     settled = _is_similar(n_common, F.col("n_shingles") + F.col("leader.n_shingles"), min_percent)
-    family = F.struct("anchor", (F.expr("set_key = leader.set_key") | settled).alias("settled")).alias("family")
-    leader = F.col("leader.set_key").alias("leader")
-    return led.select("set_key", "n_shingles", "shared", "signatures", "reaches", family, leader)
+    followers = stage(as_members(led, "leader.set_key", settled))
+    return followers.union(as_members(distinct.filter("is_followed IS NOT NULL"), "set_key", F.lit(True)))
 
 
 def _candidate_tiles(members: DataFrame, sets_per_tile: int, wanted: str = "true") -> DataFrame:
