@@ -120,7 +120,7 @@ class CaptureStore:
         parsed = stage(validate_lines(lines).selectExpr("*", identity, "monotonically_increasing_id() AS _line_no"))
         # Which lines are new is settled on their keys alone, so that no body is shuffled for it.
         firsts = parsed.groupBy("identity").agg(*named(_line_no="min(_line_no)"))
-        known = self._keys.read(self._keys.periods_of(parsed))
+        known = self._keys.known(parsed, ["identity"])
         wanted = stage(firsts.join(known, "identity", "left_anti").select("_line_no"))
         n_wanted = wanted.count()
         if not n_wanted:
@@ -139,8 +139,8 @@ class CaptureStore:
 
     def _open_keys(self) -> SnapshotTable:
         # Unparsable lines belong to no run.
-        run = "coalesce(run_date, DATE '1970-01-01')"
-        return SnapshotTable(self._spark, f"{self._root.path}/capture_keys", "identity STRING, run_date DATE", run)
+        schema, run = "identity STRING, run_date DATE", "coalesce(run_date, DATE '1970-01-01')"
+        return SnapshotTable(self._spark, f"{self._root.path}/capture_keys", schema, run, order=["identity"])
 
     @staticmethod
     def _entry(load: int) -> str:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage
 
+# The most values that are collected to filter a scan by.
+MAX_PUSHED_VALUES = 500
+
 
 def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``groups`` to the ``rows`` with equal keys, null equalling null.
@@ -21,6 +24,18 @@ def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str =
     return rows.join(groups.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def among(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], sorted_by: str) -> DataFrame:
+    """The rows of a large ``stored`` table whose ``keys`` occur in ``wanted``. A null key matches nothing.
+
+    If ``wanted`` has few values of the key that the files are ``sorted_by``, these go to the scan, which then skips
+    all but the Parquet pages that may hold them. With more values the keys are scanned whole, to the same result.
+    """
+    values = wanted.select(sorted_by).dropna().distinct().take(MAX_PUSHED_VALUES + 1)
+    if len(values) <= MAX_PUSHED_VALUES:
+        stored = stored.filter(F.col(sorted_by).isin([value for (value,) in values]))
+    return stored.join(wanted.select(*keys), list(keys), "left_semi")
+
+
 def join_in_blocks(hosts: DataFrame, guests: DataFrame, key: str, hosts_per_block: int) -> DataFrame:
     """Join ``hosts``, named ``a``, to the ``guests``, named ``b``, that have the same ``key``, which is not null.
 

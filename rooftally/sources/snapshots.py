@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.operators.joins import among
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import stage
 from rooftally.sources.sinks import replace_folder
@@ -31,11 +32,23 @@ class SnapshotTable:
         version: the highest committed version; -1 for a table that was never written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: str, as_of: int | None = None):
-        """``period`` is an expression that gives each row a date, never null. A reader may stop ``as_of`` a version."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        period: str,
+        as_of: int | None = None,
+        order: Sequence[str] = (),
+    ):
+        """``period`` is an expression that gives each row a date, never null. A reader may stop ``as_of`` a version.
+
+        Each file is sorted by the columns in ``order``, so that a few of their values are found without reading it all.
+        """
         self._spark = spark
         self._schema = schema
         self._period = period
+        self._order = order
         self._root = Folder(spark, path)
         self.version = max((n for n in _versions(self._root) if as_of is None or n <= as_of), default=-1)
         self._folders = _manifest(self._root, self.version)["folders"] if self.version >= 0 else []
@@ -83,7 +96,13 @@ class SnapshotTable:
         if not self._folders:
             return rows
         rows = stage(rows)
-        return rows.join(self.read(self.periods_of(rows)), list(keys), "left_anti")
+        return rows.join(self.known(rows, keys), list(keys), "left_anti")
+
+    def known(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored keys that ``rows`` have too, in their own periods. For few rows, no stored key is shuffled."""
+        periods = self.periods_of(rows)
+        stored = self.read(periods).select(*keys)
+        return among(stored, rows, keys, (*self._order, *keys)[0]) if periods else stored
 
     def append(self, version: int, rows: DataFrame, combine: Combine | None = None) -> None:
         """Add rows. Periods that have become scattered are rewritten with them, shrunk by ``combine`` if given."""
@@ -100,7 +119,8 @@ class SnapshotTable:
         if version <= self.version:
             return
         filed = rows.selectExpr("*", f"{self._period} AS period").hint("rebalance", "period")
-        replace_folder(filed, f"{self._root.path}/version={version}", "period")
+        in_order = filed.sortWithinPartitions("period", *self._order)
+        replace_folder(in_order, f"{self._root.path}/version={version}", "period")
 
         kept = [folder for folder in self._folders if _period_of(folder) not in periods]
         folders = kept + _written_by(self._root, version)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from rooftally.functions.sql import named, with_columns
 from rooftally.jobs.extract import planned_search_pages, resolve_links
+from rooftally.operators.joins import among
 from rooftally.plans.areas import planned_areas
 from rooftally.plans.links import LinkRules, select_link_pages
 from rooftally.schema import CAPTURE_TYPES, DETAIL_PAGE_KEY, SEARCH_KEY, ddl
@@ -30,6 +31,8 @@ _FACT_TYPES = _PAGE_TYPES | {"status": "STRING", "n_entries": "INT", "result_cou
 _CHOICE_TYPES = _PAGE_TYPES | {"selected": "BOOLEAN"}
 
 _PLANS = "plans"
+# Search pages are looked up by area. Detail pages have none, and so lie together in order of their URLs.
+_ORDER = ("area", "url")
 
 
 class PageChoice:
@@ -40,8 +43,8 @@ class PageChoice:
         self._sheet = sheet
         self._link_rules = link_rules
         self._root = Folder(spark, folder)
-        self._facts = SnapshotTable(spark, f"{folder}/page_facts", ddl(_FACT_TYPES), "run_date")
-        self._choices = SnapshotTable(spark, f"{folder}/page_choices", changes, "run_date")
+        self._facts = SnapshotTable(spark, f"{folder}/page_facts", ddl(_FACT_TYPES), "run_date", order=_ORDER)
+        self._choices = SnapshotTable(spark, f"{folder}/page_choices", changes, "run_date", order=_ORDER)
         (areas,) = planned_areas(sheet).selectExpr("bit_xor(xxhash64(portal, area))").first()
         self._plan = {"areas": areas, "link_rules": vars(link_rules)}
 
@@ -69,7 +72,7 @@ class PageChoice:
     def _search_changes(self, touching: DataFrame, facts: DataFrame, choices: DataFrame) -> DataFrame:
         """How the choice changes within the searches of the ``touching`` pages. Detail pages have no search."""
         searches = touching.select(*SEARCH_KEY).distinct()
-        facts, before = (rows.join(searches, list(SEARCH_KEY), "left_semi") for rows in (facts, choices))
+        facts, before = (among(rows, searches, SEARCH_KEY, "area") for rows in (facts, choices))
         after = [planned_search_pages(portal, facts.filter(f"portal = '{portal}'"), self._sheet) for portal in "ab"]
         after.append(select_link_pages(self._sheet, facts.filter("portal = 'c'"), self._link_rules))
         return _difference(before, reduce(DataFrame.unionByName, after))
@@ -81,13 +84,14 @@ def _link_changes(new_pages: DataFrame, search_changes: DataFrame, facts: DataFr
     gains = _showings(search_changes).groupBy(key).agg(*named(weight="sum(weight)")).filter("weight != 0")
     touched = stage(gains.union(new_pages.filter(is_detail).selectExpr(*key, "0L")))
 
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, key, "left_semi")
+    def touched_details(pages: DataFrame) -> DataFrame:
+        return among(pages.filter(is_detail), touched, key, "url")
 
     # A link is followed as long as any chosen page shows it.
-    shown = of_touched(_showings(choices)).union(touched).groupBy(key).agg(*named(n_shown="sum(weight)"))
-    after = resolve_links(shown.filter("n_shown > 0").select(key), of_touched(facts.filter(is_detail)))
-    return _difference(of_touched(choices.filter(is_detail)), after)
+    showings = _showings(choices.filter("portal = 'c' AND page_kind = 'search'")).join(touched, key, "left_semi")
+    shown = showings.union(touched).groupBy(key).agg(*named(n_shown="sum(weight)"))
+    after = resolve_links(shown.filter("n_shown > 0").select(key), touched_details(facts))
+    return _difference(touched_details(choices), after)
 
 
 def _showings(changes: DataFrame) -> DataFrame:

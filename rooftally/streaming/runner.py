@@ -85,7 +85,7 @@ class CaptureFeed:
     def follow_distinct(self, folder: str, read: CaptureReader, handle: BatchHandler) -> None:
         """``handle`` gets what ``read`` makes of each capture, once however often it arrives."""
         schema = "capture_id BIGINT, page_kind STRING, run_date DATE"
-        seen = SnapshotTable(self.spark, f"{folder}/seen_captures", schema, "run_date")
+        seen = SnapshotTable(self.spark, f"{folder}/seen_captures", schema, "run_date", order=["capture_id"])
 
         def handle_new(batch: DataFrame, batch_id: int) -> None:
             new = stage(seen.absent(read(batch).dropDuplicates(list(CAPTURE_KEY)), CAPTURE_KEY))

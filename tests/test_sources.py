@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.operators.joins import MAX_PUSHED_VALUES
 from rooftally.session import temporary_settings
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import CLEAN_SHUFFLES, output_folder, shared_folder, stage, staging_area
@@ -56,6 +57,23 @@ def test_a_period_scattered_by_appends_is_gathered(spark, tmp_path, monkeypatch)
     assert all("version=2" in path for path in stored.inputFiles())
 
 
+def test_few_keys_are_found_without_reading_the_table_and_many_to_the_same_result(spark, tmp_path, set_conf):
+    table, n_stored = SnapshotTable(spark, str(tmp_path), SCHEMA, "since", order=["n"]), 400_000
+    since = f"DATE '{day(0)}' AS since"
+    table.append(0, spark.range(n_stored).selectExpr(since, f"id * 7919 % {n_stored} AS n"))
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+
+    few = frame(spark, [(day(0), 5), (day(0), 5), (day(0), 333_333), (day(0), -1), (day(0), None), (day(1), 6)], SCHEMA)
+    known = table.known(few, ["since", "n"])
+    assert sorted(row.n for row in known.collect()) == [5, 333_333]
+    scan = known._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and 0 < scan.metrics().apply("numOutputRows").value() <= n_stored / 8
+    assert rows_of(table.absent(few, ["since", "n"])) == [(day(0), None), (day(0), -1), (day(1), 6)]
+
+    many = spark.range(-2, 2 * MAX_PUSHED_VALUES).selectExpr(since, "id AS n")
+    assert rows_of(table.absent(many, ["since", "n"]), "n") == [(-2,), (-1,)]
+
+
 def test_a_name_can_be_committed_only_once(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.commit_json("first.json", ["é"])
