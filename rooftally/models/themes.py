@@ -10,12 +10,13 @@ also go together in the other fifth.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.html import without_entities
 from rooftally.functions.sql import case, listed, literal, literals, named, with_columns
 from rooftally.history.current import harmonised
+from rooftally.market.prices import PEER_KEY, against_peers
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import join_in_blocks, look_up
 from rooftally.operators.quantiles import Quantile, group_quantiles
@@ -28,16 +29,24 @@ MIN_SHARED_CLAUSES = 10
 MIN_SHARED_PART = 0.25
 TERMS_PER_NAME = 5
 N_FOLDS = 5
+# One term alone may be meant otherwise, so a description takes up a theme only with this many of its terms.
+MIN_TERMS_USED = 2
 
 _TERMS_PER_BLOCK = 200
 _CLAUSE_END = literal(r"[.,!?;](?:\s|$)")
 _TERM = literal(r"\p{L}{3,}")
 _PLAIN_TEXT = f"lower({without_entities('text')})"
 _GROUP = ("district", "deal", "price_level")
+# Logarithms of prices are added up as whole numbers of such parts, so that no sum depends on the order of the rows.
+_LOG_PARTS = 10_000
 
 
 def discover_themes(descriptions: DataFrame) -> DataFrame:
     """``term`` and ``theme`` for the column ``text``. A theme is named by its commonest terms."""
+    return _counted_themes(descriptions).select("term", "theme")
+
+
+def _counted_themes(descriptions: DataFrame) -> DataFrame:
     pairs = stage(associated_terms(descriptions))
     terms = pairs.selectExpr("stack(2, term, n_clauses, other, n_other) AS (term, n_clauses)").distinct()
     components = connected_components(pairs.select("term", "other")).toDF("term", "component")
@@ -45,7 +54,7 @@ def discover_themes(descriptions: DataFrame) -> DataFrame:
     ranked = with_columns(members, rank="row_number() OVER (PARTITION BY component ORDER BY n_clauses DESC, term)")
     name = "array_join(sort_array(collect_list(struct(rank, term))).term, ', ')"
     names = ranked.filter(f"rank <= {TERMS_PER_NAME}").groupBy("component").agg(*named(theme=name))
-    return look_up(members, names, ["component"]).select("term", "theme")
+    return look_up(members, names, ["component"]).select("theme", "term", "n_clauses")
 
 
 def associated_terms(descriptions: DataFrame, terms_per_block: int = _TERMS_PER_BLOCK) -> DataFrame:
@@ -110,7 +119,7 @@ def theme_coherence(themes: DataFrame, descriptions: DataFrame) -> DataFrame:
 
 def held_out_coherence(descriptions: DataFrame) -> DataFrame:
     """The ``theme_coherence``, on a fifth of the texts, of the themes of the others. Equal texts stay on one side."""
-    is_held_out = f"pmod(xxhash64(text), {N_FOLDS}) = 0"
+    is_held_out = f"bigint(conv(left(md5(text), 8), 16, 10)) % {N_FOLDS} = 0"
     return theme_coherence(discover_themes(descriptions.filter(f"NOT {is_held_out}")), descriptions.filter(is_held_out))
 
 
@@ -129,6 +138,43 @@ def theme_mix(listings: DataFrame, themes: DataFrame) -> DataFrame:
     )
 
 
+def premiums(listings: DataFrame, themes: DataFrame) -> DataFrame:
+    """Per deal and theme, how the listings whose ``text`` takes it up are priced against the deal's other listings.
+
+    Each amount is set against the median of its peers, and outliers are left out. ``premium`` is by how much the
+    geometric mean of those ratios is higher with the theme, and ``z_score`` that gap in standard errors. Either is
+    null where too few listings, or only equal ratios, leave it undefined.
+    """
+    compared = against_peers(listings.select("row_id", *PEER_KEY, "amount")).filter("direction IS NULL")
+    log_ratio = f"bigint(round({_LOG_PARTS} * ln(amount / group_median))) AS gap"
+    gaps = stage(compared.selectExpr("row_id", "deal", log_ratio))
+    terms = listings.selectExpr("row_id", f"explode({_terms(_PLAIN_TEXT)}) AS term")
+    taken_up = look_up(terms, themes, ["term"]).groupBy("row_id", "theme").count().filter(f"count >= {MIN_TERMS_USED}")
+
+    def moments(side: str) -> list[Column]:
+        return named(**{f"n_{side}": "count(*)", f"sum_{side}": "sum(gap)", f"squares_{side}": "sum(gap * gap)"})
+
+    def mean(side: str) -> str:
+        return f"try_divide(sum_{side}, n_{side})"
+
+    def squared_error(side: str) -> str:
+        return f"try_divide(greatest(try_divide(squares_{side}, n_{side}) - pow({mean(side)}, 2), 0), n_{side} - 1)"
+
+    # The listings without a theme are what is left of the deal's totals, so no listing has to meet every theme.
+    with_theme = taken_up.join(gaps, "row_id").groupBy("deal", "theme").agg(*moments("with"))
+    sides = look_up(with_theme, gaps.groupBy("deal").agg(*moments("all")), ["deal"])
+    sides = with_columns(sides, **{f"{name}_without": f"{name}_all - {name}_with" for name in ("n", "sum", "squares")})
+    gap = f"({mean('with')} - {mean('without')})"
+    return sides.selectExpr(
+        "deal",
+        "theme",
+        "n_with",
+        "n_without",
+        f"round(expm1({gap} / {_LOG_PARTS}), 6) AS premium",
+        f"round(try_divide({gap}, sqrt({squared_error('with')} + {squared_error('without')})), 3) AS z_score",
+    )
+
+
 def with_price_level(listings: DataFrame) -> DataFrame:
     """Add ``price_level``: the 'low', 'middle' or 'high' third of the deal's amounts, or 'unknown'."""
     bounds = {"_low": Quantile("amount", 1 / 3), "_high": Quantile("amount", 2 / 3)}
@@ -141,6 +187,28 @@ def _terms(text: str) -> str:
     return f"array_distinct(regexp_extract_all({text}, {_TERM}, 0))"
 
 
+def _described(spark: SparkSession, input_dir: str, *fields: str) -> DataFrame:
+    """Each listing's ``row_id``, some harmonised ``fields`` and its description as ``text``."""
+    listings = harmonised(read_archive(spark, input_dir), *fields, text="description")
+    return stage(listings.select("row_id", *fields, "text"))
+
+
+def theme_terms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every term of every theme in the descriptions, with the number of clauses that use it."""
+    return _counted_themes(_described(spark, input_dir))
+
+
+def theme_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find themes in four fifths of the descriptions, and give each one's coherence on the other fifth."""
+    return held_out_coherence(_described(spark, input_dir))
+
+
+def theme_premiums(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell the themes that go with higher prices from mere stock phrases, by what is asked relative to peers."""
+    listings = _described(spark, input_dir, *PEER_KEY, "amount")
+    return premiums(listings, stage(discover_themes(listings)))
+
+
 def description_themes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover the selling themes in descriptions and show their mix by district, deal and price level.
 
@@ -149,8 +217,7 @@ def description_themes(spark: SparkSession, input_dir: str, output_dir: str | No
     trial on held-out ones goes to ``held_out_coherence``, and its mean to ``report.json``.
     """
     folder = f"{output_folder(spark, output_dir)}/description_themes"
-    listings = harmonised(read_archive(spark, input_dir), "district", "deal", "amount", text="description")
-    listings = stage(listings.select("district", "deal", "amount", "text"))
+    listings = _described(spark, input_dir, "district", "deal", "amount")
     themes = write_table(discover_themes(listings), folder, "themes")
     trial = write_table(held_out_coherence(listings), folder, "held_out_coherence")
     figures = named(n_trial_themes="count(*)", mean_coherence="avg(coherence)", lowest_coherence="min(coherence)")

@@ -18,7 +18,7 @@ from rooftally.models.missing_fields import bedrooms_model, subtype_model
 from rooftally.models.price_cuts import describe_first_days, price_cut_model
 from rooftally.models.same_home import same_home_model
 from rooftally.models.segments import TRAITS, district_segments
-from rooftally.models.themes import associated_terms, description_themes, discover_themes, theme_coherence
+from rooftally.models.themes import associated_terms, description_themes, discover_themes, premiums, theme_coherence
 from rooftally.models.tokens import TokenModel, tags, with_features
 from rooftally.models.votes import TokenVotes
 from rooftally.sources.tables import read_archive
@@ -256,6 +256,25 @@ def test_the_themes_of_the_sample_hold_on_unseen_descriptions(spark, medium_tabl
     assert report["n_trial_themes"] >= 20 and report["mean_coherence"] >= 0.6
 
 
+def test_a_planted_premium_stands_out_from_a_stock_phrase(spark):
+    # Made-up listings. Moorings cost a tenth more and are commoner in the dear district, which must not add to that.
+    rng, rows = random.Random(10), []
+    for row_id in range(2000):
+        district, level, chance = rng.choice([("AB1", 2e5, 0.1), ("AB2", 8e5, 0.2)])
+        has_mooring = rng.random() < chance
+        text = f"{'Mooring and jetty' if has_mooring else 'Near a jetty'}. {rng.choice(['Set back.', ''])} Call today."
+        rows.append((row_id, district, "sale", 2, level * rng.lognormvariate(0, 0.05) * 1.1**has_mooring, text))
+    rows += [(2000, "AB1", "sale", 2, 9e9, "Set back."), (2001, None, "sale", 2, 1.0, "Set back.")]
+    schema = "row_id BIGINT, district STRING, deal STRING, bedrooms INT, amount DOUBLE, text STRING"
+    names = ["back, set", "call, today", "jetty, mooring"]
+    themes = frame(spark, [(term, name) for name in names for term in name.split(", ")], "term STRING, theme STRING")
+
+    stock, everywhere, mooring = premiums(frame(spark, rows, schema), themes).sort("theme").collect()
+    assert mooring.premium == pytest.approx(0.1, abs=0.01) and mooring.z_score > 10
+    assert abs(stock.z_score) < 3 and stock.n_with + stock.n_without == 2000
+    assert (everywhere.n_without, everywhere.premium, everywhere.z_score) == (0, None, None)
+
+
 def test_a_group_that_mentions_no_theme_still_has_a_row(spark, tmp_path):
     archive = [archive_row(n, description="Double glazing.") for n in range(10)]
     archive += [archive_row(10, displayaddress="AB2"), archive_row(11, displayaddress=None, description="Odd.")]
