@@ -41,7 +41,7 @@ from rooftally.models.missing_fields import bedrooms_model, subtype_model
 from rooftally.models.price_cuts import price_cut_model
 from rooftally.models.same_home import same_home_model
 from rooftally.models.segments import district_segments
-from rooftally.models.themes import description_themes
+from rooftally.models.themes import description_themes, theme_premiums, theme_quality, theme_terms
 from rooftally.plans.areas import area_lists, areas_after_exclusions, sheet_faults
 from rooftally.plans.frontier import resume_frontier, search_frontier
 from rooftally.plans.links import portal_c_links, portal_c_lost_links, portal_c_new_links
@@ -72,8 +72,9 @@ from rooftally.quality.rejects import (
     search_entry_rejects,
 )
 from rooftally.quality.searches import pages_by_search, portal_a_shortfalls, portal_b_total_results
-from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
+from rooftally.streaming.captures import capture_dedup_stream, listings_stream
 from rooftally.streaming.landing import landing_to_listings_stream, listing_changes
+from rooftally.streaming.links import link_backlog, link_detail_stream
 from rooftally.streaming.listings import current_listings_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
 from rooftally.streaming.price_alerts import price_alert_log, price_alerts_stream
@@ -184,6 +185,7 @@ JOB_GROUPS = {
         capture_dedup_stream,
         fetch_health_stream,
         link_detail_stream,
+        link_backlog,
         current_listings_stream,
         price_alerts_stream,
         price_alert_log,
@@ -197,6 +199,9 @@ JOB_GROUPS = {
         price_cut_model,
         district_segments,
         description_themes,
+        theme_terms,
+        theme_quality,
+        theme_premiums,
     ),
 }
 

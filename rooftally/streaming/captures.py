@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import named
 from rooftally.operators.pick import first_per_key
-from rooftally.portals import portal_c
 from rooftally.portals.outcomes import listings_of, page_outcomes, quarantine_of, validate_pages
-from rooftally.portals.pages import C_SEARCH, read_entries
 from rooftally.schema import DETAIL_PAGE_KEY, LISTING_TYPES, QUARANTINE_TYPES, TRACE_TYPES, ddl
-from rooftally.sources.scratch import output_folder, stage
+from rooftally.sources.scratch import output_folder
 from rooftally.sources.snapshots import SnapshotTable
 from rooftally.sources.tables import SCHEMAS
 from rooftally.streaming.runner import CaptureFeed, Pace
@@ -36,7 +33,7 @@ def capture_dedup_stream(
 ) -> DataFrame:
     """Pass each detail page on to ``passed`` once per run: the first of its captures to arrive with a body."""
     folder = f"{output_folder(spark, output_dir)}/capture_dedup_stream"
-    passed = SnapshotTable(spark, f"{folder}/passed", SCHEMAS["detail_pages"], "run_date")
+    passed = SnapshotTable(spark, f"{folder}/passed", SCHEMAS["detail_pages"], "run_date", order=["url"])
 
     def store(captures: DataFrame, batch_id: int) -> None:
         pages = first_per_key(captures, DETAIL_PAGE_KEY, ("fetched_at", "capture_id"))
@@ -47,33 +44,3 @@ def capture_dedup_stream(
 
     CaptureFeed(spark, input_dir, pace, "detail").follow(folder, store, with_body)
     return passed.read().select(*DETAIL_PAGE_KEY, "capture_id", "fetched_at")
-
-
-def link_detail_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Pair portal c's links with their detail pages in ``links``, showing the wait and what is outstanding.
-
-    A detail page that arrives ahead of its link waits in the table with a null ``linked_at``.
-    """
-    folder = f"{output_folder(spark, output_dir)}/link_detail_stream"
-    schema = "run_date DATE, url STRING, linked_at TIMESTAMP, detail_at TIMESTAMP"
-    links = SnapshotTable(spark, f"{folder}/links", schema, "run_date")
-
-    def earliest(events: DataFrame) -> DataFrame:
-        return events.groupBy(*DETAIL_PAGE_KEY).agg(*named(linked_at="min(linked_at)", detail_at="min(detail_at)"))
-
-    def store(events: DataFrame, batch_id: int) -> None:
-        news = stage(earliest(events))
-        links.merge(batch_id, news, links.periods_of(news), earliest)
-
-    def events(captures: DataFrame) -> DataFrame:
-        entries = read_entries(captures, {C_SEARCH: portal_c.LINK}).filter("entry IS NOT NULL")
-        details = captures.filter("page_kind = 'detail' AND body IS NOT NULL")
-        announced = entries.selectExpr("run_date", "entry AS url", "fetched_at AS linked_at")
-        fetched = details.selectExpr("run_date", "url", "fetched_at AS detail_at")
-        return announced.unionByName(fetched, allowMissingColumns=True)
-
-    CaptureFeed(spark, input_dir, pace).follow(folder, store, events)
-    wait = "(unix_micros(detail_at) - unix_micros(linked_at)) / 1e6 AS wait_seconds"
-    return links.read().filter("linked_at IS NOT NULL").selectExpr("*", wait)

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -16,8 +17,9 @@ from pyspark.errors import AnalysisException
 from rooftally.crosscheck import crosscheck_sql
 from rooftally.jobs.ingest import captures_ingest
 from rooftally.sources.snapshots import read_snapshot
-from rooftally.streaming.captures import capture_dedup_stream, link_detail_stream, listings_stream
+from rooftally.streaming.captures import capture_dedup_stream, listings_stream
 from rooftally.streaming.landing import landing_to_listings_stream
+from rooftally.streaming.links import link_backlog, link_detail_stream
 from rooftally.streaming.listings import current_listings_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
 from rooftally.streaming.price_alerts import price_alert_log, price_alerts_stream, price_histories
@@ -32,6 +34,7 @@ from tests.builders import (
     detail_page,
     input_folder,
     land,
+    link,
     minute,
     rows_of,
     search_page,
@@ -119,6 +122,32 @@ def test_a_batch_writes_only_as_many_rows_as_it_brings(spark, tmp_path, output):
     assert spark.read.parquet(f"{output}/current_listings_stream/listings/version=1").count() == 10
 
 
+def test_a_late_page_writes_only_its_own_link(spark, tmp_path, output):
+    crowded = [search_page(1, "c", [link(n) for n in range(300)])]
+    link_detail_stream(spark, deliver(tmp_path / "landing", search_pages=crowded, detail_pages=[]), output)
+    refetched = [detail_page(n, 7, {}, fetched_at=minute(n)) for n in range(5, 50)]
+    links = link_detail_stream(spark, deliver(tmp_path / "landing", detail_pages=refetched), output)
+    assert rows_of(links, "detail_at") == [*[(None,)] * 299, (minute(5),)]
+    assert spark.read.parquet(f"{output}/link_detail_stream/links/version=1").count() == 1
+
+
+def test_the_backlog_of_links_survives_stops_and_gathering(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("rooftally.sources.snapshots.MAX_FOLDERS_PER_PERIOD", 2)
+    deliveries, folder = shuffled_deliveries(small_tables, PAGES), f"{tmp_path}/output/link_detail_stream"
+    links = run_with_stops(spark, link_detail_stream, deliveries, tmp_path, monkeypatch)
+    assert_same_rows(links, run_sql(small_tables, crosscheck_sql("link_waits")))
+    stored = rows_of(read_snapshot(spark, f"{folder}/links"), "run_date", "url")
+    assert len(stored) == len(set(stored))
+
+    for (batch_id, delivery), kind in itertools.product(enumerate(deliveries), ("search", "detail")):
+        ids = delivery[f"{kind}_pages"]["capture_id"]
+        arrivals = pa.table({"capture_id": ids, "page_kind": [kind] * len(ids), "batch_id": [batch_id] * len(ids)})
+        delivered = deliver(tmp_path / "landing", arrivals=arrivals)
+    expected = run_sql(delivered, crosscheck_sql("link_backlog"))
+    assert set(expected["batch_id"].to_pylist()) == {0, 1, 2}
+    assert_same_rows(link_backlog(spark, folder), expected)
+
+
 def test_gathering_scattered_summaries_changes_no_listing(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr("rooftally.sources.snapshots.MAX_FOLDERS_PER_PERIOD", 2)
     for on in (3, 9, 1):
