@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm.jaccard import drop_near_duplicates
-from rooftally.llm.jobs import token_pieces
+from rooftally.llm.jobs import packed_tokens
 from rooftally.llm.language import keep_languages, learn_profiles
 from rooftally.llm.line_dedup import remove_repeated_runs, uncut_texts
-from rooftally.llm.packing import pack
 from rooftally.llm.repetition import drop_repetitive
 from rooftally.llm.tables import WORD_CHARACTER, read_corpus
 from rooftally.session import build_session
@@ -72,7 +71,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one piece that holds just the separator, and a long one is several. Every row is packed,
     also with a null or repeated id. Pieces of equal length are taken in order of id. Other columns are ignored.
     """
-    return pack(token_pieces(docs))
+    return packed_tokens(docs)
 
 
 STAGES = [

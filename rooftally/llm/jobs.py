@@ -17,7 +17,7 @@ from rooftally.llm.hard_negatives import mine_hard_negatives
 from rooftally.llm.jaccard import similarity_classes
 from rooftally.llm.language import identify_language, learn_profiles
 from rooftally.llm.line_dedup import remove_repeated_runs
-from rooftally.llm.packing import cut_pieces, pack
+from rooftally.llm.packing import compress_ids, cut_pieces, expand_ids, pack
 from rooftally.llm.repetition import check_repetition
 from rooftally.llm.secret_scan import BASE_RULES, find_secrets
 from rooftally.llm.sharding import assign_shards, shard_of
@@ -51,12 +51,14 @@ def token_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
 
 def sequence_layout(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and give every piece's place and a digest of its ids."""
-    return pack(token_pieces(spread(read_corpus(spark, input_dir)), tokenizer_dir, with_ids=False))
+    docs, tokenizer = spread(read_corpus(spark, input_dir)), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return pack(encode(docs, tokenizer, cut_pieces(SEPARATOR_ID, with_ids=False)))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
-    """The documents as pieces that fit a sequence."""
-    return encode(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), cut_pieces(SEPARATOR_ID, with_ids=with_ids))
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces, each with its token ids and its place in a sequence."""
+    pieces = encode(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), compress_ids(cut_pieces(SEPARATOR_ID)))
+    return expand_ids(pack(pieces))
 
 
 def near_duplicate_texts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import Finish, as_lists, list_lengths, offsets, owners, runs
+from rooftally.llm.arrays import Finish, as_lists, compress_numbers, expand_numbers, list_lengths, offsets, owners, runs
 from rooftally.operators.numbering import with_row_number
 from rooftally.operators.partitions import shuffle_partitions
 from rooftally.sources.scratch import stage
@@ -71,6 +71,27 @@ def cut_pieces(separator: int, capacity: int = CAPACITY, with_ids: bool = True)
     return Finish(cut, f"{schema}, ids ARRAY<INT>" if with_ids else schema)
 
 
+def compress_ids(finish: Finish) -> Finish:
+    """``finish``, with each row's ``ids`` as compressed bytes, which ``pack`` stores and shuffles far more cheaply."""
+
+    def compress(encoded: pa.RecordBatch) -> pa.RecordBatch:
+        rows = finish.function(encoded)
+        ids = pa.array(map(compress_numbers, rows["ids"].to_numpy(zero_copy_only=False)), pa.binary())
+        return rows.set_column(rows.schema.get_field_index("ids"), "ids", ids)
+
+    return Finish(compress, finish.schema.replace("ids ARRAY<INT>", "ids BINARY"))
+
+
+def expand_ids(rows: DataFrame) -> DataFrame:
+    """Turn the ``ids`` of ``compress_ids`` back into lists. Null ids stay null, and all else stays as it is."""
+
+    def expand(compressed: pa.Array) -> pa.Array:
+        lists = [None if ids is None else expand_numbers(ids).view("<i4") for ids in compressed.to_pylist()]
+        return pa.array(lists, pa.list_(pa.int32()))
+
+    return rows.withColumn("ids", F.arrow_udf(expand, "ARRAY<INT>")("ids"))
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evolution()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 

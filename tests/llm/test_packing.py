@@ -7,11 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rooftally.llm.bpe import encode
+from rooftally.llm.bpe import IDS, encode
 from rooftally.llm.jobs import sequence_layout
-from rooftally.llm.packing import Evolution, Island, assemble_sequences, cut_pieces, pack
+from rooftally.llm.packing import Evolution, Island, assemble_sequences, compress_ids, cut_pieces, expand_ids, pack
 from tests.builders import frame, rows_of
 from tests.llm.corpus import carries_clashing_columns, documents, with_clashing_columns
 
@@ -89,6 +90,18 @@ def test_assembling_odd_pieces(spark):
     assert rows_of(assemble_sequences(pieces.limit(0))) == []
 
 
+def test_compressed_ids_come_back_exactly(spark):
+    lists = [[], [0], [0], [2**31 - 1, 65_536, 255], list(range(100_000))]
+    encoded = pa.record_batch({"doc_id": range(5), "ids": pa.array(lists, pa.list_(pa.int32()))})
+    finish = compress_ids(IDS)
+    rows = [*(tuple(row.values()) for row in finish.function(encoded).to_pylist()), (None, None)]
+    compressed = spark.createDataFrame(rows, finish.schema).coalesce(1)
+    expanded = expand_ids(with_clashing_columns(compressed, "offset"))
+    assert rows_of(expanded, "doc_id", "ids") == [(None, None), *enumerate(lists)]
+    assert carries_clashing_columns(expanded)
+    assert rows_of(expand_ids(compressed.limit(0))) == []
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark, byte_tokenizer):
     texts = [None, *(" ".join(map(str, range(n_tokens))) for n_tokens in (0, 1, 2, 7, 8, 15, 16, 99))]
     packed = pack(encode(documents(spark, enumerate(texts)), byte_tokenizer, cut_pieces(50256, 8)), 8)
