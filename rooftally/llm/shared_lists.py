@@ -121,6 +121,24 @@ def cluster_by_direction(vectors: np.ndarray, mean_size: int) -> np.ndarray:
     return clusters
 
 
+def contenders(rows: Items, n_best: int) -> Items:
+    """Of rows in order of their ids, those that can be among some anchor's ``n_best``, in the same order.
+
+    Rows with equal vector and label tie for every anchor, which no bound can cut short. But ties go to the smaller id,
+    and an anchor passes over only its own id. So the first ``n_best`` rows of the first ``n_best + 1`` ids will do.
+    """
+    weights = np.random.default_rng(0).integers(2**63, size=rows.vectors.shape[1])
+    # The product is a hash that brings copies together. A collision can only part them, and so keep more.
+    order = np.lexsort((rows.vectors @ weights, rows.labels))
+    vectors, ids, labels = rows.take(order)
+    starts_group = np.append(True, (labels[1:] != labels[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1))
+    starts_id = starts_group | np.append(True, ids[1:] != ids[:-1])
+    id_no, place = np.cumsum(starts_id), np.arange(len(order))
+    n_earlier_ids = id_no - np.maximum.accumulate(id_no * starts_group)
+    n_earlier_repeats = place - np.maximum.accumulate(place * starts_id)
+    return rows.take(np.sort(order[(n_earlier_ids <= n_best) & (n_earlier_repeats < n_best)]))
+
+
 class Block:
     """Rows in order of their ids, to be searched cluster by cluster.
 
@@ -206,6 +224,7 @@ def _search_block(tile: pa.Table, block: pa.Table, same_label: bool, n_best: int
             for table, codes in zip((tile, block), np.split(labels, [len(tile)]))
         )
         row_no, lowest, highest = tile["row_no"].to_numpy(), as_matrix(tile["lowest"]), as_matrix(tile["highest"])
+        rows = contenders(rows, n_best)
         searched = Block(rows, same_label, n_best)
         for members in np.split(np.arange(len(tile)), offsets(runs(tile["cluster"].to_numpy())[1])[1:-1]):
             scores, places = searched.search(anchors.take(members), lowest[members], highest[members])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rooftally.crosscheck import crosscheck_sql
 from rooftally.llm.hard_negatives import mine_hard_negatives
 from rooftally.llm.jobs import training_triples
-from rooftally.llm.shared_lists import Block, Items, ListSizes, cluster_by_direction
+from rooftally.llm.shared_lists import Block, Items, ListSizes, cluster_by_direction, contenders
 from tests.builders import rows_of
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import embeddings, with_clashing_columns
@@ -56,6 +56,25 @@ def test_a_tight_cluster_stops_near_the_top_of_its_list():
     assert (topics[places] == 7).all() and block.n_scored < 0.02 * 20 * 20_000
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.integers(0, 2**32), st.integers(0, 2), st.sampled_from([3, 30, 3000]), st.booleans())
+def test_contenders_give_the_results_of_all_rows_also_with_repeated_ids(seed, dimension, n_ids, same_label):
+    rng = np.random.default_rng(seed)
+    ids, labels = np.sort(rng.integers(n_ids, size=300)), rng.integers(2, size=300)
+    rows = Items(rng.integers(-1, 2, (300, dimension)), ids, labels)
+
+    def best_of(searched):
+        scores, places = Block(searched, same_label, 3).search(rows, np.full((300, 1), -9), np.full((300, 1), 9))
+        return scores.tolist(), np.where(places >= 0, searched.ids[places], -1).tolist()
+
+    assert best_of(contenders(rows, 3)) == best_of(rows)
+
+
+def test_a_crowd_of_copies_leaves_a_few_contenders_of_each_label():
+    crowd = Items(np.ones((50_000, 8), int), np.arange(50_000), np.arange(50_000) % 2)
+    assert contenders(crowd, 3).ids.tolist() == list(range(8))
+
+
 def test_triples_across_many_tiles_and_blocks_with_a_crowd_of_copies(spark):
     rng = np.random.default_rng(32)
     vectors = rng.normal(size=(600, 6)) * rng.choice([0.01, 0.3, 1], (600, 1))
