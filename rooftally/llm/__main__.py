@@ -16,7 +16,9 @@ JOBS = (
     jobs.repetition_report,
     jobs.training_triples,
     jobs.whitened_components,
+    jobs.whitened_embeddings,
     jobs.secret_report,
+    jobs.redacted_documents,
 )
 
 if __name__ == "__main__":

@@ -19,13 +19,14 @@ from rooftally.llm.language import identify_language, learn_profiles
 from rooftally.llm.line_dedup import remove_repeated_runs
 from rooftally.llm.packing import compress_ids, cut_pieces, expand_ids, pack
 from rooftally.llm.repetition import check_repetition
-from rooftally.llm.secret_scan import BASE_RULES, find_secrets
+from rooftally.llm.secret_scan import BASE_RULES, find_secrets, redact_secrets
 from rooftally.llm.sharding import assign_shards, shard_of
 from rooftally.llm.tables import read_corpus, tokenizer_file
 from rooftally.llm.vectors import is_finite, quantised
 from rooftally.llm.weak_labels import score_quality, train_quality_model
 from rooftally.llm.whitening import fit_whitening, whiten
 from rooftally.operators.partitions import spread
+from rooftally.sources.scratch import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -145,6 +146,26 @@ def whitened_components(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whiten the embeddings in all their dimensions, into a new folder that mining or deduplication can take as input.
+
+    The folder is ``whitened_embeddings``, and ``Whitening.load`` reads the transformation from it.
+    """
+    folder = f"{output_folder(spark, output_dir)}/whitened_embeddings"
+    embeddings = read_corpus(spark, input_dir, "embeddings")
+    fitted = fit_whitening(embeddings)
+    whiten(embeddings, fitted).write.parquet(f"{folder}/embeddings.parquet")
+    fitted.save(spark, folder)
+    return read_corpus(spark, folder, "embeddings")
+
+
+def redacted_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document with its credentials masked, ``n_chars`` brought up to date, and the ``n_secrets`` found."""
+    docs, n_secrets = spread(read_corpus(spark, input_dir)), F.size("secrets").cast("long")
+    n_chars = F.when(n_secrets > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", n_chars).select(*docs.columns, n_secrets.alias("n_secrets"))
+
+
 def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the credentials in every document by kind and place, with counts and a digest of the base kinds."""
     kinds = [rule.kind for rule in BASE_RULES]

@@ -8,15 +8,17 @@ product, with the whitening matrix, projects the rows.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm.row_blocks import BlockSizes, RowBlocks
 from rooftally.llm.tables import packed, unpacked
 from rooftally.llm.vectors import is_finite
+from rooftally.sources.files import Folder
 
 # Beyond this, the squares of many components would not add up to a finite number.
 _LARGEST_COMPONENT = 1e140
+_FILE = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,18 @@ class Whitening:
     explained: np.ndarray
     identity_error: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep it, to the last bit, so that later vectors can be put in the same space. An earlier one is an error."""
+        Folder(spark, folder).commit_json(_FILE, {name: np.asarray(part).tolist() for name, part in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The transformation that was saved in a folder."""
+        saved = Folder(spark, folder).read_json(_FILE)
+        sums, explained = np.array(saved["sums"]), np.array(saved["explained"])
+        matrix = np.reshape(saved["matrix"], (len(sums), len(explained)))
+        return cls(saved["n_vectors"], sums, matrix, explained, saved["identity_error"])
+
 
 def fit_whitening(
     embeddings: DataFrame, n_components: int | None = None, sizes: BlockSizes = BlockSizes()

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from rooftally.llm import row_blocks
-from rooftally.llm.jobs import whitened_components
+from rooftally.llm.jobs import whitened_components, whitened_embeddings
 from rooftally.llm.row_blocks import BlockSizes
-from rooftally.llm.whitening import fit_whitening, whiten
+from rooftally.llm.whitening import Whitening, fit_whitening, whiten
 from tests.builders import deliver, rows_of
 from tests.llm.corpus import carries_clashing_columns, embeddings, with_clashing_columns
 
@@ -71,3 +71,19 @@ def test_the_report_on_the_sample_and_on_no_rows(spark, medium_tables, tmp_path)
     assert np.allclose(report[..., 4], whitened, atol=1e-9) and np.allclose(report[..., 5], explained, rtol=1e-9)
     assert report[..., 6].max() < 1e-12
     assert rows_of(whitened_components(spark, deliver(tmp_path, embeddings=table[:0]))) == []
+
+
+def test_a_saved_whitening_puts_later_vectors_in_the_same_space(spark, medium_tables, output):
+    stored = dict(rows_of(whitened_embeddings(spark, medium_tables, output), "vec_id", "embedding"))
+    covariance = np.cov(list(stored.values()), rowvar=False, bias=True)
+    assert np.allclose(covariance, np.eye(len(covariance)), atol=1e-9)
+
+    loaded = Whitening.load(spark, f"{output}/whitened_embeddings")
+    first = pq.read_table(f"{medium_tables}/embeddings.parquet").slice(0, 1).to_pylist()[0]
+    ((again,),) = rows_of(whiten(embeddings(spark, [(0, first["embedding"], None)]), loaded), "embedding")
+    assert np.allclose(again, stored[first["vec_id"]], atol=1e-12)
+    with pytest.raises(FileExistsError):
+        loaded.save(spark, f"{output}/whitened_embeddings")
+
+    fit_whitening(embeddings(spark, [])).save(spark, f"{output}/empty")
+    assert Whitening.load(spark, f"{output}/empty").matrix.shape == (0, 0)
