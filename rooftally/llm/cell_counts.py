@@ -8,6 +8,7 @@ and whoever is asked holds about a block's worth of cells.
 """
 
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import as_lists, list_lengths, runs, sums
+from rooftally.llm.arrays import as_lists, compress_numbers, expand_numbers, list_lengths, offsets, runs, sums
 
 # With blocks of 8 MB a list keeps some hundred cells, and one layer of relays is enough for over 100 TB.
 MAX_LISTS = 4_096
 
-# ``sizes`` tells how many of the ``cells``, given by their low halves, each of the ``buckets`` has.
-LISTS = "sender BIGINT, range BIGINT, buckets ARRAY<INT>, sizes ARRAY<INT>, cells ARRAY<INT>, counts ARRAY<INT>"
+# ``sizes`` tells how many of the cells, given by their low halves, each of the ``buckets`` has. Hashes do not
+# compress, but the ``gaps`` between sorted ones do, and most ``counts`` are 1. A gap wraps round between buckets.
+LISTS = "sender BIGINT, range BIGINT, buckets ARRAY<INT>, sizes ARRAY<INT>, gaps BINARY, counts BINARY"
 _ANSWERS = "sender BIGINT, range BIGINT, levels ARRAY<TINYINT>"
 # Whatever is counted this often or more has the highest level.
 _COMMONEST = 2**30
@@ -47,15 +49,16 @@ class Routing(NamedTuple):
         """Distinct cells in rising order, with their counts, as rows of ``LISTS``."""
         buckets, sizes = runs(cells >> 32)
         ranges, n_buckets = runs(buckets // self.width)
-        n_cells = sums(sizes, n_buckets)
+        stretches = [slice(*ends) for ends in pairwise(offsets(sums(sizes, n_buckets)))]
+        gaps = (np.diff(cells[some], prepend=0) for some in stretches)
         return pa.record_batch(
             {
                 "sender": pa.repeat(sender, len(ranges)),
                 "range": ranges,
                 "buckets": as_lists(buckets.astype(np.int32), n_buckets),
                 "sizes": as_lists(sizes.astype(np.int32), n_buckets),
-                "cells": as_lists(cells.astype(np.int32), n_cells),
-                "counts": as_lists(counts.astype(np.int32), n_cells),
+                "gaps": pa.array(map(compress_numbers, gaps), pa.binary()),
+                "counts": pa.array([compress_numbers(counts[some]) for some in stretches], pa.binary()),
             }
         )
 
@@ -73,11 +76,11 @@ def answer_lists(lists: DataFrame, routing: Routing) -> DataFrame:
     onward = routing._replace(width=routing.width // routing.fan_out)
 
     def ask_onward(held: pa.Table) -> pa.Table:
-        cells, counts, _ = _merged(held)
+        cells, counts, _ = merged_lists(held)
         return pa.table(onward.lists(held["relay"][0], cells, counts))
 
     def pass_back(held: pa.Table, answers: pa.Table) -> pa.Table:
-        return _answered(held, levels_in_order(answers)[_merged(held)[2]])
+        return _answered(held, levels_in_order(answers)[merged_lists(held)[2]])
 
     # A range has as many relays as buckets. Both uses of the lists read this one shuffle.
     addressed = lists.withColumn("relay", F.pmod(F.xxhash64("sender", "range"), routing.width))
@@ -92,21 +95,23 @@ def levels_in_order(answers: pa.Table) -> np.ndarray:
     return _flat(answers.sort_by("range"), "levels")
 
 
-def _answer_with_totals(lists: pa.Table) -> pa.Table:
-    _, counts, which = _merged(lists)
-    return _answered(lists, np.log2(counts).astype(np.int8)[which])
-
-
-def _merged(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct cells of some lists, their counts, and which of them each listed cell is."""
+def merged_lists(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct cells of one or more lists, their counts, and which of them each listed cell is."""
+    gaps, counts = ([expand_numbers(one) for one in lists[name].to_pylist()] for name in ("gaps", "counts"))
     listed = np.repeat(_flat(lists, "buckets").astype(np.int64) << 32, _flat(lists, "sizes"))
-    listed |= _flat(lists, "cells").view(np.uint32)
+    listed |= np.concatenate([some.cumsum(dtype=np.uint32) for some in gaps])
     cells, which = np.unique(listed, return_inverse=True)
-    return cells, np.minimum(np.bincount(which, _flat(lists, "counts")), _COMMONEST), which
+    return cells, np.minimum(np.bincount(which, np.concatenate(counts)), _COMMONEST), which
+
+
+def _answer_with_totals(lists: pa.Table) -> pa.Table:
+    _, counts, which = merged_lists(lists)
+    return _answered(lists, np.log2(counts).astype(np.int8)[which])
 
 
 def _answered(lists: pa.Table, levels: np.ndarray) -> pa.Table:
-    return lists.select(["sender", "range"]).append_column("levels", as_lists(levels, list_lengths(lists["cells"])))
+    n_cells = sums(_flat(lists, "sizes"), list_lengths(lists["sizes"]))
+    return lists.select(["sender", "range"]).append_column("levels", as_lists(levels, n_cells))
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:

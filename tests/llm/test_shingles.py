@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from rooftally.llm.arrays import Finish, offsets
-from rooftally.llm.cell_counts import MAX_LISTS, Routing, cells_of
+from rooftally.llm.cell_counts import MAX_LISTS, Routing, cells_of, merged_lists
 from rooftally.llm.shingles import BYTES_PER_BLOCK, counted_shingles, shingle_sets
 from tests.builders import rows_of
 from tests.llm.corpus import documents, invented_words
@@ -39,5 +39,15 @@ def test_levels_are_those_of_the_whole_corpus(spark, max_lists, n_layers):
 def test_a_block_sends_a_bounded_number_of_lists_at_any_size(corpus_bytes):
     n_buckets = corpus_bytes // BYTES_PER_BLOCK
     cells = np.unique(cells_of(np.random.default_rng(22).integers(2**64, size=200_000, dtype=np.uint64), n_buckets))
-    lists = Routing.to(n_buckets, MAX_LISTS).lists(pa.scalar(0), cells, np.ones(len(cells)))
-    assert len(lists) <= MAX_LISTS and len(lists["cells"].flatten()) == len(cells)
+    counts = np.random.default_rng(23).zipf(2, len(cells)).clip(max=2**30)
+    lists = Routing.to(n_buckets, MAX_LISTS).lists(pa.scalar(0), cells, counts)
+    received, totals, which = merged_lists(pa.table(lists))
+    assert len(lists) <= MAX_LISTS and len(which) == len(cells)
+    assert np.array_equal(received, cells) and np.array_equal(totals, counts)
+
+
+def test_a_cell_and_its_count_travel_in_less_room_than_the_cell_alone():
+    cells = np.unique(cells_of(np.random.default_rng(24).integers(2**64, size=1_000_000, dtype=np.uint64), 64))
+    routing = Routing.to(64, MAX_LISTS)
+    assert routing.lists(pa.scalar(0), cells, np.ones(len(cells))).nbytes < 3.2 * len(cells)
+    assert len(routing.lists(pa.scalar(0), cells[:0], np.ones(0))) == 0
