@@ -219,7 +219,7 @@ def _index(
     layout = f"doc {doc_type}, set_key STRING, n_shingles BIGINT, {lists}"
     signed = counted_shingles(texts, n_words, Finish(sign, layout), bytes_per_block)
     signed = stage(signed.select("*", "doc.is_version").withColumn("doc", F.col("doc").dropFields("is_version")))
-    return signed, stage(_families(signed.dropna(subset="signatures"), min_percent))
+    return signed, _families(signed.dropna(subset="signatures"), min_percent)
 
 
 def _is_similar(n_common: Column | np.ndarray, n_both: Column | np.ndarray, min_percent: int) -> Column | np.ndarray:
