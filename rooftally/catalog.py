@@ -78,6 +78,7 @@ from rooftally.streaming.links import link_backlog, link_detail_stream
 from rooftally.streaming.listings import current_listings_stream
 from rooftally.streaming.monitoring import crawl_sessions_stream, fetch_health_stream
 from rooftally.streaming.price_alerts import price_alert_log, price_alerts_stream
+from rooftally.streaming.requests import request_changes, resume_frontier_stream
 from rooftally.streaming.source_counts import rows_by_source_stream
 
 JOB_GROUPS = {
@@ -182,6 +183,8 @@ JOB_GROUPS = {
         landing_to_listings_stream,
         listing_changes,
         rows_by_source_stream,
+        resume_frontier_stream,
+        request_changes,
         capture_dedup_stream,
         fetch_health_stream,
         link_detail_stream,

@@ -20,14 +20,21 @@ def first_pages(sheet: DataFrame) -> DataFrame:
     )
 
 
+def opening_pages(sheet: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``first_pages`` in each run that has any of the given ``pages``."""
+    opening = first_pages(sheet).withColumn("run_dates", pages.selectExpr("collect_set(run_date)").scalar())
+    return opening.selectExpr("explode(run_dates) AS run_date", "* EXCEPT (run_dates)")
+
+
 def outstanding_pages(sheet: DataFrame, captures: DataFrame) -> DataFrame:
     """The search pages that each run still needs, with their ``url`` and the ``reason``."""
     checked = check_pages(captures, SEARCH_LAYOUTS, result_count=result_count())
     pages = checkpoint(latest_pages(checked.drop("url", "page_fault")))
+    return missing_pages(sheet, pages, opening_pages(sheet, pages))
+
 
-    run_dates = pages.selectExpr("collect_set(run_date)").scalar()
-    opening = first_pages(sheet).withColumn("run_dates", run_dates)
-    opening = opening.selectExpr("explode(run_dates) AS run_date", "* EXCEPT (run_dates)")
+def missing_pages(sheet: DataFrame, pages: DataFrame, opening: DataFrame) -> DataFrame:
+    """Of the ``opening`` pages and all that the latest ``pages`` call for, those without a readable capture."""
     offsets = planned_offsets(in_sheet_areas(pages.filter("portal = 'a'"), sheet, "a"))
     town_pages = until_empty(pages.filter("portal = 'b'"), PORTAL_B_TOWN)
     next_pages = town_pages.filter("selected").selectExpr(*SEARCH_KEY, "page_no + 1 AS page_no")

@@ -8,7 +8,7 @@ choice: a page with ``weight`` 1 starts to count, and one with -1 stops. The wei
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import named, with_columns
 from rooftally.jobs.extract import planned_search_pages, resolve_links
@@ -29,22 +29,39 @@ _PAGE_TYPES = {name: sql_type for name, sql_type in CAPTURE_TYPES.items() if nam
 _FACT_TYPES = _PAGE_TYPES | {"status": "STRING", "n_entries": "INT", "result_count": "BIGINT", "failed": "BOOLEAN"}
 # A page counts with its fault, or with its entries if it is ``selected``. A link without a page has no capture_id.
 _CHOICE_TYPES = _PAGE_TYPES | {"selected": "BOOLEAN"}
+_SHOWINGS = "run_date DATE, url STRING, weight BIGINT"
 
 _PLANS = "plans"
 # Search pages are looked up by area. Detail pages have none, and so lie together in order of their URLs.
 _ORDER = ("area", "url")
 
 
+def open_page_facts(spark: SparkSession, folder: str) -> SnapshotTable:
+    """A flow's table with a row for each capture. Its versions are the flow's batches."""
+    return SnapshotTable(spark, f"{folder}/page_facts", ddl(_FACT_TYPES), "run_date", order=_ORDER)
+
+
+def last_replanning(spark: SparkSession, folder: str) -> int:
+    """The last batch that found a new sheet or new link rules; -1 before the first batch."""
+    return max((int(name.removesuffix(".json")) for name in Folder(spark, folder).names(_PLANS)), default=-1)
+
+
 class PageChoice:
-    """The tables ``page_facts``, a row for each capture, and ``page_choices``, a row for each change of choice."""
+    """The tables ``page_facts``, a row for each capture, and ``page_choices``, a row for each change of choice.
+
+    ``link_showings`` indexes the choices by link: its weights add up to how often the chosen pages show a URL.
+    """
 
     def __init__(self, folder: str, sheet: DataFrame, link_rules: LinkRules):
         spark, changes = sheet.sparkSession, ddl(_CHOICE_TYPES | {"weight": "BIGINT", "batch_id": "BIGINT"})
         self._sheet = sheet
         self._link_rules = link_rules
         self._root = Folder(spark, folder)
-        self._facts = SnapshotTable(spark, f"{folder}/page_facts", ddl(_FACT_TYPES), "run_date", order=_ORDER)
+        self._facts = open_page_facts(spark, folder)
         self._choices = SnapshotTable(spark, f"{folder}/page_choices", changes, "run_date", order=_ORDER)
+        self._showings = SnapshotTable(spark, f"{folder}/link_showings", _SHOWINGS, "run_date", order=["url"])
+        if self._showings.version < 0 <= self._choices.version:
+            self._showings.append(self._choices.version, _showings(self._choices.read()))
         (areas,) = planned_areas(sheet).selectExpr("bit_xor(xxhash64(portal, area))").first()
         self._plan = {"areas": areas, "link_rules": vars(link_rules)}
 
@@ -59,11 +76,14 @@ class PageChoice:
             runs = None if is_replanned else self._facts.periods_of(pages)
             facts, choices = self._facts.read(runs), self._choices.read(runs)
             in_searches = stage(self._search_changes(facts if is_replanned else pages, facts, choices))
-            changes = in_searches.union(_link_changes(pages, in_searches, facts, choices))
+            changes = in_searches.union(_link_changes(pages, in_searches, facts, choices, self._showings.read(runs)))
             self._choices.append(batch_id, with_columns(changes, batch_id=f"{batch_id}L"))
             if is_replanned:
                 self._root.commit_json(f"{_PLANS}/{batch_id:012}.json", self._plan)
-        return self._choices.read_last_written().filter(f"batch_id = {batch_id}")
+        committed = self._choices.read_last_written().filter(f"batch_id = {batch_id}")
+        # Taken from what was committed, so that the index agrees with the choices wherever a stop fell.
+        self._showings.append(batch_id, _showings(committed), _by_link)
+        return committed
 
     def _last_plan(self) -> dict | None:
         names = self._root.names(_PLANS)
@@ -78,25 +98,30 @@ class PageChoice:
         return _difference(before, reduce(DataFrame.unionByName, after))
 
 
-def _link_changes(new_pages: DataFrame, search_changes: DataFrame, facts: DataFrame, choices: DataFrame) -> DataFrame:
+def _link_changes(
+    new_pages: DataFrame, search_changes: DataFrame, facts: DataFrame, choices: DataFrame, showings: DataFrame
+) -> DataFrame:
     """How the choice changes for the links that have a new capture, or are shown more or less often than before."""
     key, is_detail = list(DETAIL_PAGE_KEY), "page_kind = 'detail'"
-    gains = _showings(search_changes).groupBy(key).agg(*named(weight="sum(weight)")).filter("weight != 0")
-    touched = stage(gains.union(new_pages.filter(is_detail).selectExpr(*key, "0L")))
+    touched = stage(_showings(search_changes).union(new_pages.filter(is_detail).selectExpr(*key, "0L")))
 
     def touched_details(pages: DataFrame) -> DataFrame:
         return among(pages.filter(is_detail), touched, key, "url")
 
     # A link is followed as long as any chosen page shows it.
-    showings = _showings(choices.filter("portal = 'c' AND page_kind = 'search'")).join(touched, key, "left_semi")
-    shown = showings.union(touched).groupBy(key).agg(*named(n_shown="sum(weight)"))
-    after = resolve_links(shown.filter("n_shown > 0").select(key), touched_details(facts))
+    shown = _by_link(among(showings, touched, key, "url").unionByName(touched))
+    after = resolve_links(shown.select(key), touched_details(facts))
     return _difference(touched_details(choices), after)
 
 
 def _showings(changes: DataFrame) -> DataFrame:
+    """How much more or less often each link is shown after some changes of choice."""
     links = changes.filter("selected").selectExpr("run_date", "explode(links) AS url", "weight")
-    return links.filter("url IS NOT NULL")
+    return _by_link(links.filter("url IS NOT NULL"))
+
+
+def _by_link(showings: DataFrame) -> DataFrame:
+    return showings.groupBy(*DETAIL_PAGE_KEY).agg(*named(weight="sum(weight)")).filter("weight != 0")
 
 
 def _difference(earlier_changes: DataFrame, pages: DataFrame) -> DataFrame:

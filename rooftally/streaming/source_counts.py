@@ -8,9 +8,9 @@ where their sum leaves zero or returns to it. No listing row is counted a second
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions.sql import named, with_columns
-from rooftally.operators.joins import look_up
+from rooftally.operators.joins import among, look_up
 from rooftally.plans.links import LinkRules
-from rooftally.schema import ddl
+from rooftally.schema import LISTING_KEY, ddl
 from rooftally.sources.scratch import stage, staging_area
 from rooftally.sources.snapshots import SnapshotTable
 from rooftally.streaming.landing import LISTINGS, flow_folder, keep_listings
@@ -28,7 +28,8 @@ class SourceCounts:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._showings = SnapshotTable(spark, f"{folder}/listing_showings", ddl(_SHOWING_TYPES), "run_date")
+        showings = ddl(_SHOWING_TYPES)
+        self._showings = SnapshotTable(spark, f"{folder}/listing_showings", showings, "run_date", order=["property_id"])
         self._counts = SnapshotTable(spark, f"{folder}/rows_by_source", ddl(_GROUP_TYPES | _COUNT_TYPES), "run_date")
 
     def catch_up(self) -> None:
@@ -54,7 +55,8 @@ class SourceCounts:
         moved = gains.filter("property_id IS NOT NULL AND n_rows != 0")
 
         stored = self._showings.read(self._showings.periods_of(moved)).filter(f"batch_id <= {counted}")
-        before = look_up(stored, moved, _LISTING, "left_semi").groupBy(*_LISTING).agg(*named(n_before="sum(n_rows)"))
+        of_moved = among(stored, moved, ("run_date", *LISTING_KEY), "property_id")
+        before = of_moved.groupBy(*_LISTING).agg(*named(n_before="sum(n_rows)"))
         n_listings = "IF(property_id IS NULL, 0, bigint(n_before + n_rows > 0) - bigint(n_before > 0))"
         with_past = look_up(gains, before, _LISTING, "left").fillna(0, "n_before")
         differences = with_columns(with_past, n_listings=n_listings)

@@ -13,8 +13,8 @@ from tests.hostile import hostile_tables
 
 # The sample tables have no saved searches.
 NOT_ON_SAMPLES = ("saved_search_alerts",)
-ON_LANDED_FILES = ("captures_ingest", "landing_to_listings_stream", "rows_by_source_stream")
-ON_OUTPUT_OF_OTHERS = ("capture_loads", "listing_changes", "price_alert_log", "link_backlog")
+ON_LANDED_FILES = ("captures_ingest", "landing_to_listings_stream", "rows_by_source_stream", "resume_frontier_stream")
+ON_OUTPUT_OF_OTHERS = ("capture_loads", "listing_changes", "price_alert_log", "link_backlog", "request_changes")
 TABLE_JOBS = [name for name in JOBS if name not in (*ON_LANDED_FILES, *ON_OUTPUT_OF_OTHERS)]
 STATEMENTS = {name: name for name in TABLE_JOBS if name in statement_names()} | {
     "daily_run": "listings_unified",

@@ -14,6 +14,7 @@ from rooftally.jobs.run import listings_unified
 from rooftally.sources.files import Folder
 from rooftally.sources.tables import read_captures
 from rooftally.streaming.landing import LANDING, LISTINGS, QUARANTINE, landing_to_listings_stream, listing_changes
+from rooftally.streaming.requests import request_changes, resume_frontier_stream
 from rooftally.streaming.runner import CaptureFeed
 from rooftally.streaming.source_counts import SourceCounts, rows_by_source_stream
 from tests.builders import (
@@ -84,6 +85,8 @@ def test_the_table_equals_a_whole_run_after_every_load(spark, small_tables, tmp_
         assert copy == Counter(rows_of(listings))
         counts = rows_by_source_stream(spark, str(tmp_path / "input"), output)
         assert_same_rows(counts, run_sql(tables, crosscheck_sql("rows_by_source")))
+        requests = resume_frontier_stream(spark, str(tmp_path / "input"), output)
+        assert_same_rows(requests, run_sql(tables, crosscheck_sql("resume_frontier")))
     listings_unified(spark, tables, f"{tmp_path}/whole")
     assert_same_rows(QUARANTINE.read(spark, f"{output}/{FLOW}"), spark.read.parquet(f"{tmp_path}/whole/quarantine"))
 
@@ -147,6 +150,29 @@ def test_the_feed_and_its_follower_see_a_page_go_and_come_back(spark, tmp_path,
         listing_changes(spark, str(tmp_path))
 
 
+def test_pages_answer_requests_and_call_for_more(spark, tmp_path, output):
+    def changes_by(batch_id, *captures, outcode="AREA^1"):
+        resume_frontier_stream(spark, arrive(tmp_path / "input", captures, [{"outcode": outcode}]), output)
+        changes = request_changes(spark, f"{output}/{FLOW}", batch_id - 1).filter("search_type = 'sale'")
+        return set(rows_of(changes, "weight", "run_date", "area", "page_no", "reason"))
+
+    first = changes_by(0, search_page(1, "a", [A_ENTRY], 30))
+    assert first == {(1, RUN, "AREA^1", 24, "NotFetched"), (1, RUN, "capital", 1, "NotFetched")}
+
+    failed, of_new_run = search_page(2, "a", None, page_no=24), search_page(3, "b", [], run_date=day(99))
+    assert changes_by(1, failed, of_new_run, search_page(4, "b", [B_ENTRY])) == {
+        *[(-1, RUN, "AREA^1", 24, "NotFetched"), (1, RUN, "AREA^1", 24, "FetchError")],
+        *[(-1, RUN, "capital", 1, "NotFetched"), (1, RUN, "capital", 2, "NotFetched")],
+        (1, day(99), "AREA^1", 0, "NotFetched"),
+    }
+
+    # A changed sheet reaches all runs with the next load, whatever that brings.
+    assert changes_by(2, detail_page(1, 1, C_ENTRY), outcode="AREA^2") == {
+        *[(-1, RUN, "AREA^1", 24, "FetchError"), (1, RUN, "AREA^2", 0, "NotFetched")],
+        *[(-1, day(99), "AREA^1", 0, "NotFetched"), (1, day(99), "AREA^2", 0, "NotFetched")],
+    }
+
+
 def test_announced_files_are_loaded_however_old_and_nothing_else_is_listed(spark, tmp_path, output):
     listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
     landing = str(tmp_path / "landing")
