@@ -26,7 +26,7 @@ from rooftally.llm.tables import document_key
 from rooftally.llm.tiles import FAMILIES_PER_BLOCK, facing_tiles, verify
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import join_in_blocks, look_up
-from rooftally.sources.scratch import stage
+from rooftally.sources.scratch import scratch_folder, stage, staging_in
 
 SETS_PER_TILE = 512
 TOKENS_PER_TILE = 400_000
@@ -94,11 +94,11 @@ def drop_near_duplicates(
     too, such as the one they had before it was cleaned. Null ids come last. Of rows that agree in id and text one
     stays, also if the text is null or has no word. Who stays is settled on keys, without moving a text.
     """
-    grouped = stage(_group_documents(docs, n_words, min_percent, SETS_PER_TILE, BYTES_PER_BLOCK, versions))
-    distinct = grouped.groupBy("doc").agg(F.max("group").alias("group"), F.count("*").alias("n_rows"))
-    firsts = grouped.dropna(subset="group").groupBy("group").agg(F.min("doc").alias("first"))
-    judged = look_up(distinct, firsts, ["group"], "left").withColumn("goes", F.expr("(doc != first) IS TRUE"))
-    exceptions = stage(judged.filter("goes OR n_rows > 1").select("doc", "goes"))
+    # The join's tables are about twice the size of the texts. Only its verdicts need outlive this call.
+    with scratch_folder(docs.sparkSession) as area:
+        with staging_in(area):
+            grouped = stage(_group_documents(docs, n_words, min_percent, SETS_PER_TILE, BYTES_PER_BLOCK, versions))
+        exceptions = stage(_exceptions(grouped))
 
     keyed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     kept, repeated = keyed.join(exceptions, "doc", "left_anti"), exceptions.filter("NOT goes")
@@ -160,6 +160,14 @@ def _extended_prefix(tokens: list[tuple[int, int]], n_losses: int, n_subclasses:
     return [*reversed(singles), *signatures]
 
 
+def _exceptions(grouped: DataFrame) -> DataFrame:
+    """Each ``doc`` that is not the first of its group and so ``goes``, or that stays but has several rows."""
+    distinct = grouped.groupBy("doc").agg(F.max("group").alias("group"), F.count("*").alias("n_rows"))
+    firsts = grouped.dropna(subset="group").groupBy("group").agg(F.min("doc").alias("first"))
+    judged = look_up(distinct, firsts, ["group"], "left").withColumn("goes", F.expr("(doc != first) IS TRUE"))
+    return judged.filter("goes OR n_rows > 1").select("doc", "goes")
+
+
 def _group_documents(
     docs: DataFrame,
     n_words: int,

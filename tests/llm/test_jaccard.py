@@ -11,6 +11,8 @@ from rooftally.crosscheck import crosscheck_sql
 from rooftally.llm import jaccard
 from rooftally.llm.jaccard import drop_near_duplicates, prefix_signatures, similar_pairs, similarity_classes
 from rooftally.llm.jobs import near_duplicate_texts
+from rooftally.sources.files import Folder
+from rooftally.sources.scratch import staging_in
 from tests.builders import rows_of
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import (
@@ -132,6 +134,14 @@ def test_large_groups_of_near_copies_and_near_misses_are_not_compared_in_pairs(s
     assert n_compared.pop() < 5000
 
 
+def test_dropping_leaves_only_its_verdicts_staged(spark, tmp_path):
+    text = "one two three four five six seven"
+    with staging_in(str(tmp_path)):
+        kept = drop_near_duplicates(documents(spark, [(1, text), (2, text), (3, "something else")]))
+    assert len(Folder(spark, str(tmp_path)).names()) == 1
+    assert rows_of(kept, "doc_id") == [(1,), (3,)]
+
+
 def test_an_empty_table(spark):
     assert rows_of(similarity_classes(documents(spark, []))) == []
 
