@@ -152,7 +152,9 @@ def test_the_feed_and_its_follower_see_a_page_go_and_come_back(spark, tmp_path,
 
 def test_pages_answer_requests_and_call_for_more(spark, tmp_path, output):
     def changes_by(batch_id, *captures, outcode="AREA^1"):
-        resume_frontier_stream(spark, arrive(tmp_path / "input", captures, [{"outcode": outcode}]), output)
+        land(tmp_path / LANDING, captures)
+        (tmp_path / "search_areas.csv").write_text(f"outcode,pincode\n{outcode},\n")
+        resume_frontier_stream(spark, str(tmp_path), output)
         changes = request_changes(spark, f"{output}/{FLOW}", batch_id - 1).filter("search_type = 'sale'")
         return set(rows_of(changes, "weight", "run_date", "area", "page_no", "reason"))
 
