@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.functions import geo
-from rooftally.functions.sql import listed, named, record, with_columns
+from rooftally.functions.sql import listed, literal, named, record, with_columns
 from rooftally.history.current import HARMONISED_FIELDS
 from rooftally.jobs.extract import Crawl
 from rooftally.operators.pick import first_per_key
@@ -57,13 +57,13 @@ def matches(listings: DataFrame, searches: DataFrame, searches_per_block: int =
     # An offer that comes back unchanged can meet no further search.
     offers = stage(as_points(first_per_key(complete, [*LISTING_KEY, *_OFFERED], ["run_date"])))
     wishes = stage(_on_scales(searches))
-    # There are at most 20 reaches and 8 widths.
-    in_use = wishes.select(*_SCALE).distinct().collect()
-    scales = [record(reach_m=reach, band_width=f"{width}D") for reach, width in in_use]
+    # There are at most 2 deals, 20 reaches and 8 widths.
+    in_use = wishes.filter("deal IN ('sale', 'rent')").select("deal", *_SCALE).distinct().collect()
+    scales = [record(wished=literal(deal), reach_m=reach, band_width=f"{width}D") for deal, reach, width in in_use]
     if not scales:
         return empty_table(listings.sparkSession, ddl(ALERT_TYPES))
 
-    on_scales = offers.selectExpr("*", f"inline(array({listed(scales)}))")
+    on_scales = offers.selectExpr("*", f"inline(array({listed(scales)}))").filter("deal = wished")
     visits = on_scales.selectExpr("*", f"explode(array({_band('amount')} - 1, {_band('amount')})) AS band")
     pairs = pairs_within(visits, wishes, "reach_m", ["deal", *_SCALE, "band"], per_block=searches_per_block)
     fitting = "bedrooms >= coalesce(other_min_bedrooms, bedrooms) AND amount BETWEEN other_lowest AND other_highest"

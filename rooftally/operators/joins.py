@@ -36,17 +36,23 @@ def among(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], sorted_by:
     return stored.join(wanted.select(*keys), list(keys), "left_semi")
 
 
-def join_in_blocks(hosts: DataFrame, guests: DataFrame, key: str, hosts_per_block: int) -> DataFrame:
+def join_in_blocks(
+    hosts: DataFrame, guests: DataFrame, key: str, hosts_per_block: int, strategy: str | None = None
+) -> DataFrame:
     """Join ``hosts``, named ``a``, to the ``guests``, named ``b``, that have the same ``key``, which is not null.
 
     A key that is crowded on both sides is few bytes going in and many coming out. Adaptive execution sees only the
     former, and would even merge such keys into one task. So the key's hosts are dealt into blocks for different
-    tasks, and its guests visit every block.
+    tasks, and its guests visit every block. ``strategy`` is a join hint for the meeting of hosts and guests.
     """
+
+    def meet(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return (left.hint(strategy) if strategy else left).alias("a").join(right.alias("b"), keys)
+
     counted = hosts.groupBy(key).agg(F.ceil(F.count("*") / hosts_per_block).alias("_n_blocks"))
     crowded = stage(counted.filter("_n_blocks > 1"))
     if crowded.isEmpty():
-        return hosts.alias("a").join(guests.alias("b"), key)
+        return meet(hosts, guests, [key])
 
     def deal(rows: DataFrame, block: Column) -> DataFrame:
         dealt = rows.join(crowded, key, "left").fillna(1, "_n_blocks").select(*rows.columns, block.alias("_block"))
@@ -54,4 +60,4 @@ def join_in_blocks(hosts: DataFrame, guests: DataFrame, key: str, hosts_per_bloc
 
     at_home = deal(hosts, F.pmod(F.xxhash64(*hosts.columns), "_n_blocks"))
     visiting = deal(guests, F.expr("explode(sequence(0, _n_blocks - 1))"))
-    return at_home.alias("a").join(visiting.alias("b"), [key, "_block"]).drop("_block")
+    return meet(at_home, visiting, [key, "_block"]).drop("_block")

@@ -37,7 +37,11 @@ def pairs_within(
     residents = others.selectExpr(
         *(f"{column} AS other_{column}" for column in others.columns), f"{_own_cell(side, keys)} AS _cell"
     )
-    met = join_in_blocks(residents, visits, "_cell", per_block) if per_block else visits.join(residents, "_cell")
+    # Spark takes the visits to be as small as the files of their points, and would gather them all to broadcast them.
+    if per_block:
+        met = join_in_blocks(residents, visits, "_cell", per_block, "merge")
+    else:
+        met = visits.join(residents.hint("merge"), "_cell")
     near = met.filter(f"{geo.squared_chord()} < {reach} * {reach}")
     return near.select(*points.columns, *residents.drop("_cell").columns)
 

@@ -8,10 +8,14 @@ import pytest
 from rooftally.jobs.extract import Crawl, parse_captures
 from rooftally.jobs.run import listings_dedup, recent_listings_24h, rows_by_source
 from rooftally.market.prices import district_price_stats, price_outliers
+from rooftally.market.saved_searches import matches
 from rooftally.operators.joins import look_up
+from rooftally.operators.proximity import as_points, pairs_within
 from rooftally.plans.paging import portal_a_page_plan
 from rooftally.portals.outcomes import listings_of, quarantine_of, stage_outcomes
-from tests.builders import deliver
+from rooftally.sources.scratch import stage
+from rooftally.sources.tables import SCHEMAS
+from tests.builders import archive_row, deliver, frame, position
 
 
 def executed_plan(result):
@@ -98,3 +102,19 @@ def test_a_hot_key_is_split_when_rows_meet_their_group(spark, set_conf):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, -1) AS key")
     plan = executed_plan(look_up(rows, rows.groupBy("key").count(), ["key"]).selectExpr("sum(id * count)"))
     assert any("skew=true" in line for line in plan)
+
+
+@pytest.mark.parametrize("per_block", [None, 2, 1000])
+def test_visits_to_cells_are_not_broadcast_however_small_their_files(spark, per_block):
+    points = stage(as_points(spark.range(20).selectExpr("id", "51.5D AS latitude", "id / 1e4 AS longitude")))
+    plan = executed_plan(pairs_within(points, points, 50, per_block=per_block))
+    assert len(operators(plan, "SortMergeJoin")) == 1
+    assert not any("Inner" in line for line in operators(plan, "BroadcastHashJoin"))
+
+
+def test_listings_meet_saved_searches_without_a_broadcast(spark):
+    # The listing and the search are made up.
+    listings = frame(spark, [archive_row(1, **position(0, 0))], SCHEMAS["listing_archive"])
+    search = {"search_id": 1, "deal": "sale", "radius_m": 500, **position(0, 0)}
+    found = matches(listings, frame(spark, [search], SCHEMAS["saved_searches"]))
+    assert found.count() == 1 and not operators(executed_plan(found), "BroadcastExchange")
