@@ -1,25 +1,22 @@
 """Price alerts from a stream of exported rows that arrive in any order.
 
-Each listing's daily prices are one value in Spark's state store, kept for good since a row may be any number of
-weeks late. A batch fetches and stores the histories of its own listings only, so its cost does not grow with the
-market. A history has one entry per run date, however often the listing was exported.
+Each listing's prices are one value in Spark's state store, kept for good since a row may be any number of weeks
+late. A batch fetches and stores the histories of its own listings only, so its cost does not grow with the market.
+A history has one entry for each run date and task that brought the listing, however many rows that task had of it.
+Histories are gathered by a streaming aggregation and compared in windows, so no listing costs a call to Python.
 """
 
-import math
 import sys
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rooftally.functions.sql import with_columns
+from rooftally.functions.sql import case, listed, named, record, with_columns
 from rooftally.functions.vocabulary import is_positive
 from rooftally.operators.pick import last_per_key
-from rooftally.schema import LISTING_KEY, ddl
+from rooftally.schema import LISTING_KEY
 from rooftally.sources.scratch import output_folder, stage
 from rooftally.sources.sinks import write_report
 from rooftally.sources.snapshots import SnapshotTable, read_snapshot
@@ -34,68 +31,36 @@ ALERT_PARTS = 20
 
 _ROWS_PER_REDUCTION = 500_000
 _ALERT_KEY = [*LISTING_KEY, "run_date"]
-_LISTING = "listing_source STRING, property_id STRING"
-_SIGHTINGS = "sightings ARRAY<STRUCT<day: INT, row_id: BIGINT, price: DOUBLE, terms: STRING>>"
-_CHANGE_TYPES = {"price": "DOUBLE", "previous_low": "DOUBLE", "change": "STRING"}
+# A row's id, its price (infinite if unusable) and the ``terms`` that the price is in.
+_SIGHTING = ["row_id", "price", "terms"]
+_DAY = "listing_source STRING, property_id STRING, run_date DATE"
+_PRICES_SCHEMA = f"{_DAY}, row_id BIGINT, price DOUBLE"
+_ALERTS_SCHEMA = f"{_DAY}, price DOUBLE, previous_low DOUBLE, change STRING, batch_id BIGINT"
 
 
-class Sighting(NamedTuple):
-    """A row's day since 1970, its id, its price (infinite if unusable) and the ``terms`` that the price is in."""
+def updated_histories(rows: DataFrame) -> DataFrame:
+    """From a stream of archive rows, to be run in update mode, all ``sightings`` of each listing that a batch brings.
 
-    day: int
-    row_id: int
-    price: float
-    terms: str
-
-
-def daily_history(sightings: Iterable[Sighting]) -> list[Sighting]:
-    """Each day's sighting with the highest row id, in order of days."""
-    return list({sighting.day: sighting for sighting in sorted(sightings)}.values())
-
-
-def price_falls(history: Iterable[Sighting]) -> dict[int, tuple[float, float]]:
-    """By day, the price and the earlier low on the same terms, where the price is clearly below it."""
-    lows, falls = {}, {}
-    for day, _, price, terms in history:
-        low = lows.get(terms, math.inf)
-        if price < low < math.inf and ALERT_PARTS * price <= (ALERT_PARTS - 1) * low:
-            falls[day] = price, low
-        lows[terms] = min(low, price)
-    return falls
-
-
-def alert_changes(rows: DataFrame) -> DataFrame:
-    """From a stream of archive rows, each alert that a batch has 'raised', 'corrected' or 'withdrawn'.
-
-    A late row counts in full: a listing's alerts are worked out from its history with and without the batch.
+    The batch's own sightings are those whose ``arrival`` is its ``batch_time``. A replayed batch keeps its time.
     """
     sightings = rows.filter("property_id IS NOT NULL").selectExpr(
-        *LISTING_KEY,
-        "unix_date(run_date) AS day",
+        *_ALERT_KEY,
         "row_id",
         f"IF({is_positive('price')}, price, double('Infinity')) AS price",
         "to_json(array(price_currency, rent_freq)) AS terms",
     )
-    listings = sightings.mapInArrow(_gather_by_listing, f"{_LISTING}, {_SIGHTINGS}").groupBy(*LISTING_KEY)
-    changed = f"{_LISTING}, day INT, {ddl(_CHANGE_TYPES)}"
-    changes = listings.applyInPandasWithState(
-        _update_history, changed, _SIGHTINGS, "append", GroupStateTimeout.NoTimeout
-    )
-    return changes.selectExpr(*LISTING_KEY, "date_from_unix_date(day) AS run_date", *_CHANGE_TYPES)
+    arrived = with_columns(sightings.mapInArrow(_last_per_day, sightings.schema), arrival="current_timestamp()")
+    history = named(sightings=f"collect_list(struct(run_date, {listed(_SIGHTING)}, arrival))")
+    return with_columns(arrived.groupBy(*LISTING_KEY).agg(*history), batch_time="current_timestamp()")
 
 
-def _gather_by_listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _last_per_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's rows to one per listing and day ahead of the shuffle, so that no listing makes a hot key."""
 
     def reduced(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        by_day = pa.Table.from_batches(held).sort_by("row_id").group_by([*LISTING_KEY, "day"], use_threads=False)
-        last = by_day.aggregate([(name, "last") for name in Sighting._fields[1:]])
-        days = last.rename_columns([*LISTING_KEY, *Sighting._fields])
-        lists = days.group_by(LISTING_KEY, use_threads=False).aggregate([(name, "list") for name in Sighting._fields])
-        fields = [lists[f"{name}_list"].combine_chunks() for name in Sighting._fields]
-        values = pa.StructArray.from_arrays([field.flatten() for field in fields], Sighting._fields)
-        sightings = pa.ListArray.from_arrays(fields[0].offsets, values)
-        return lists.select(LISTING_KEY).append_column("sightings", sightings).to_batches(10_000)
+        by_day = pa.Table.from_batches(held).sort_by("row_id").group_by(_ALERT_KEY, use_threads=False)
+        last = by_day.aggregate([(name, "last") for name in _SIGHTING])
+        return last.rename_columns([*_ALERT_KEY, *_SIGHTING]).to_batches(10_000)
 
     held, n_held = [], 0
     for batch in batches:
@@ -108,22 +73,37 @@ def _gather_by_listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from reduced(held)
 
 
-def _update_history(listing: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a batch's sightings of one listing into its state, and give the alerts that this changes."""
-    known = history = [Sighting(*stored) for stored in state.get[0]] if state.exists else []
-    for rows in arrivals:
-        history = daily_history([*history, *(Sighting(**new) for news in rows["sightings"] for new in news)])
-    if history == known:
-        return
-    state.update(([tuple(sighting) for sighting in history],))
+def alert_changes(histories: DataFrame) -> DataFrame:
+    """From one batch of ``updated_histories``, each alert that it has 'raised', 'corrected' or 'withdrawn'.
+
+    A late row counts in full: a listing's alerts are worked out from its history with and without the batch.
+    """
+    # It takes two sightings to make an alert. One shuffle then serves the choice of each day's row and both windows.
+    sightings = _sightings(histories.filter("size(sightings) > 1").repartition(*LISTING_KEY))
+    last = f"max(struct({listed(_SIGHTING)}))"
+    days = sightings.groupBy(*_ALERT_KEY).agg(*named(old=f"{last} FILTER (WHERE arrival != batch_time)", new=last))
+    lows = with_columns(days, old_low=_earlier_low("old"), new_low=_earlier_low("new"))
+    falls = lows.select(*_ALERT_KEY, *named(old=_fall("old.price", "old_low"), new=_fall("new.price", "new_low")))
+    change = case([("old IS NULL", "'raised'"), ("new IS NULL", "'withdrawn'")], otherwise="'corrected'")
+    changes = with_columns(falls.filter("NOT old <=> new"), alert="coalesce(new, old)", change=change)
+    return changes.select(*_ALERT_KEY, "alert.*", "change")
+
+
+def _sightings(histories: DataFrame) -> DataFrame:
+    return histories.selectExpr(*LISTING_KEY, "batch_time", "inline(sightings)")
 
-    old, new = price_falls(known), price_falls(history)
-    changes = [(*listing, day, *fall, "withdrawn") for day, fall in old.items() if day not in new]
-    for day, fall in new.items():
-        if fall != old.get(day):
-            changes.append((*listing, day, *fall, "corrected" if day in old else "raised"))
-    if changes:
-        yield pd.DataFrame(changes, columns=[*LISTING_KEY, "day", *_CHANGE_TYPES])
+
+def _earlier_low(sighting: str) -> str:
+    """The listing's lowest price on earlier days on the same terms."""
+    same_terms = f"PARTITION BY {listed(LISTING_KEY)}, {sighting}.terms"
+    earlier_days = "ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"min({sighting}.price) OVER ({same_terms} {earlier_days})"
+
+
+def _fall(price: str, low: str) -> str:
+    """The price and the earlier low, if the price is clearly below it."""
+    is_clear = f"{price} < {low} AND {is_positive(low)} AND {ALERT_PARTS} * {price} <= {ALERT_PARTS - 1} * {low}"
+    return f"IF({is_clear}, {record(price=price, previous_low=low)}, NULL)"
 
 
 def standing_alerts(alerts: DataFrame) -> DataFrame:
@@ -133,20 +113,22 @@ def standing_alerts(alerts: DataFrame) -> DataFrame:
 
 def price_histories(spark: SparkSession, folder: str) -> DataFrame:
     """The daily prices that the stream in ``folder`` remembers, to explain an alert. Unusable prices are null."""
-    stored = spark.read.format("statestore").load(f"{folder}/progress")
-    return stored.selectExpr("key.*", "inline(value.groupState.sightings)").selectExpr(
-        *LISTING_KEY, "date_from_unix_date(day) AS run_date", "row_id", "nullif(price, double('Infinity')) AS price"
-    )
+    daily = last_per_key(read_snapshot(spark, f"{folder}/prices"), _ALERT_KEY, ["row_id"])
+    return with_columns(daily, price="nullif(price, double('Infinity'))")
 
 
 def raise_price_alerts(rows: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Append the ``alert_changes`` to ``alerts``, each once. ``report.json`` tells what the last batches cost."""
-    schema = f"{_LISTING}, run_date DATE, {ddl(_CHANGE_TYPES)}, batch_id BIGINT"
-    alerts = SnapshotTable(rows.sparkSession, f"{folder}/alerts", schema, "trunc(run_date, 'month')")
+    alerts = SnapshotTable(rows.sparkSession, f"{folder}/alerts", _ALERTS_SCHEMA, "trunc(run_date, 'month')")
+    # Only the stream itself can read the lists in its state, so what goes into them is also filed here.
+    prices = SnapshotTable(rows.sparkSession, f"{folder}/prices", _PRICES_SCHEMA, "trunc(run_date, 'month')")
 
-    def store(changes: DataFrame, batch_id: int) -> None:
-        # Computing the changes is what saves the state, so it is done also for a replay that the table has already.
-        alerts.append(batch_id, with_columns(stage(changes), batch_id=f"{batch_id}L"))
+    def store(histories: DataFrame, batch_id: int) -> None:
+        # Computing the histories is what saves the state, so it is done also for a replay that the tables have already.
+        histories = stage(histories)
+        arrived = _sightings(histories).filter("arrival = batch_time")
+        prices.append(batch_id, arrived.select(*_ALERT_KEY, "row_id", "price"))
+        alerts.append(batch_id, with_columns(alert_changes(histories), batch_id=f"{batch_id}L"))
 
     batches = [
         {
@@ -156,7 +138,7 @@ def raise_price_alerts(rows: DataFrame, folder: str, pace: Pace = Pace()) -> Dat
             "n_listings_known": progress.stateOperators[0].numRowsTotal,
             "n_state_lookups": progress.stateOperators[0].customMetrics["rocksdbGetCount"],
         }
-        for progress in run_stream(alert_changes(rows), folder, store, pace)
+        for progress in run_stream(updated_histories(rows), folder, store, pace, "update")
         if progress.numInputRows
     ]
     if batches:

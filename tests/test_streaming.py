@@ -114,6 +114,14 @@ def test_a_batch_reads_only_the_histories_of_its_own_listings(spark, tmp_path, o
     assert rows_of(remembered, "run_date", "row_id") == [(day(0), 7), (day(1), 4999), (day(2), 607)]
 
 
+def test_histories_are_kept_without_a_python_call_for_each_listing(spark, tmp_path, output):
+    rows = [archive_row(n, property_id="x", run_date=day(n), price=price) for n, price in enumerate([100.0, 90.0])]
+    alerts = price_alerts_stream(spark, deliver(tmp_path / "landing", listing_archive=rows), output)
+    assert rows_of(alerts, "price", "previous_low") == [(90, 100)]
+    operators = spark.read.format("state-metadata").load(f"{output}/price_alerts_stream/progress")
+    assert rows_of(operators, "operatorName") == [("stateStoreSave",)]
+
+
 def test_a_batch_writes_only_as_many_rows_as_it_brings(spark, tmp_path, output):
     market = [archive_row(n) for n in range(1000)]
     current_listings_stream(spark, deliver(tmp_path / "landing", listing_archive=market), output)
