@@ -122,6 +122,15 @@ def test_histories_are_kept_without_a_python_call_for_each_listing(spark, tmp_pa
     assert rows_of(operators, "operatorName") == [("stateStoreSave",)]
 
 
+def test_a_restart_logs_and_files_only_what_its_own_rows_change(spark, tmp_path, output):
+    folder = f"{output}/price_alerts_stream"
+    for n, (price, rent_freq) in enumerate([(100.0, None), (90.0, None), (50.0, "pw")]):
+        row = archive_row(n, property_id="x", run_date=day(n), price=price, rent_freq=rent_freq)
+        price_alerts_stream(spark, deliver(tmp_path / "landing", listing_archive=[row]), output)
+    assert rows_of(price_alert_log(spark, folder), "batch_id", "run_date", "change") == [(1, day(1), "raised")]
+    assert rows_of(spark.read.parquet(f"{folder}/prices"), "version", "row_id") == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_a_batch_writes_only_as_many_rows_as_it_brings(spark, tmp_path, output):
     market = [archive_row(n) for n in range(1000)]
     current_listings_stream(spark, deliver(tmp_path / "landing", listing_archive=market), output)
