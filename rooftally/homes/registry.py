@@ -16,6 +16,7 @@ and the next one writes in its place.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,11 @@ _LISTING_TYPES = {
 _REGISTRY_TYPES = _LISTING_TYPES | {"home_id": "BIGINT", "holds_id": "BOOLEAN", "n_listings": "BIGINT"}
 _RETIRED_SCHEMA = "home_id BIGINT, successor_id BIGINT, refresh INT"
 _LOADING_ORDER = ("run_date", "listing_source", "capture_id", "entry_no")
+# The listing columns that homes are formed from. The others matter only in the rows that are set aside.
+_USED_COLUMNS = (
+    *LISTING_KEY,
+    *("transactionType", "bedrooms", "price", "price_currency", "rent_freq", "latitude", "longitude", "agent"),
+)
 
 # A changed listing can make a neighbour choose another predecessor, which lies up to twice the radius away.
 _RIPPLE_M = 2 * SAME_HOME_RADIUS_M + 1
@@ -190,4 +196,6 @@ def homes_refresh(
     registry = HomeRegistry(spark, f"{output_folder(spark, output_dir)}/homes_refresh")
     if not registry.is_started:
         registry.start(read_archive(spark, input_dir))
-    return registry.refresh(Crawl.read(spark, input_dir, run_dates=run_dates).distinct_listings())
+    unused = [column for column in LISTING_COLUMNS if column not in _USED_COLUMNS]
+    crawl = replace(Crawl.read(spark, input_dir, run_dates=run_dates), only_without_id=unused)
+    return registry.refresh(crawl.distinct_listings())

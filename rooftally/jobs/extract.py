@@ -25,9 +25,11 @@ _NOT_FETCHED = fault("NotFetched", "'the run has no capture of this link'")
 _PAGING_FACTS = {"result_count": result_count(), "failed": "body IS NULL"}
 
 
-def parse_captures(captures: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+def parse_captures(
+    captures: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, only_without_id: Sequence[str] = ()
+) -> DataFrame:
     """All that a run needs of any capture, read in one pass. Portal c's search pages have their ``links``."""
-    readers = {entry_format.layout: entry_format.outcome(columns) for entry_format in FORMATS.values()}
+    readers = {entry_format.layout: entry_format.outcome(columns, only_without_id) for entry_format in FORMATS.values()}
     return read_pages(captures, readers | {C_SEARCH: portal_c.LINK}, {C_SEARCH: "links"}, **_PAGING_FACTS)
 
 
@@ -60,12 +62,14 @@ class Crawl:
         captures: search and detail captures, as ``read_captures`` gives them.
         portals: the portals to extract.
         link_rules: which of portal c's search pages give links.
+        only_without_id: listing columns that are read only for entries without a property_id, and else left null.
     """
 
     sheet: DataFrame | None
     captures: DataFrame
     portals: Sequence[str] = PORTALS
     link_rules: LinkRules = LinkRules()
+    only_without_id: Sequence[str] = ()
 
     @classmethod
     def read(
@@ -109,7 +113,8 @@ class Crawl:
         """Every delivered capture that can hold listings of the portal, with its entries validated."""
         entry_format = FORMATS[portal]
         facts = _PAGING_FACTS if portal == "a" else {}
-        return read_pages(self.captures, {entry_format.layout: entry_format.outcome(columns)}, **facts)
+        reader = entry_format.outcome(columns, self.only_without_id)
+        return read_pages(self.captures, {entry_format.layout: reader}, **facts)
 
     def planned_pages(self, portal: str, parsed: DataFrame, searches: DataFrame | None = None) -> DataFrame:
         """Of the ``parsed_pages``, one per page of the plan, with ``selected`` if its entries count.
@@ -133,7 +138,7 @@ class Crawl:
             searches = link_pages(self.sheet, self.captures, self.link_rules) if portal == "c" else None
             return {portal: self.parsed_pages(portal, columns)}, searches
         captures = self.captures.filter(self.captures.portal.isin(list(self.portals)))
-        pages = stage(parse_captures(captures, columns), "portal", "page_kind")
+        pages = stage(parse_captures(captures, columns, self.only_without_id), "portal", "page_kind")
         parsed = {portal: pages.filter(FORMATS[portal].layout.applies).drop("links") for portal in self.portals}
         links = with_columns(pages.filter(C_SEARCH.applies), entries="links").drop("links")
         return parsed, select_link_pages(self.sheet, links, self.link_rules) if "c" in parsed else None

@@ -53,7 +53,9 @@ class LinkRule:
 
 def is_crowded(points: DataFrame, keys: Sequence[str], radius_m: int, crowd_size: int = CROWD_SIZE) -> bool:
     """Whether the crowds are worth the extra steps: one is huge, or together they add many pairs per point."""
-    cells = points.groupBy(*keys, *named(cell=geo.tight_cell(radius_m))).agg(*named(n="double(count(*))"))
+    # Only the counts matter, so a hash stands for the keys and the cell in the shuffle.
+    cell = f"xxhash64({listed([*keys, geo.tight_cell(radius_m)])})"
+    cells = points.groupBy(*named(cell=cell)).agg(*named(n="double(count(*))"))
     pairs_in_crowds = f"sum(n * n) FILTER (WHERE n >= {crowd_size})"
     worthwhile = f"max(n) >= {10 * crowd_size} OR {pairs_in_crowds} >= {crowd_size / 5} * sum(n)"
     return bool(cells.selectExpr(worthwhile).first()[0])

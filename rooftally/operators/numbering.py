@@ -31,6 +31,9 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str |
     ranges = numbered.groupBy("key", "range").agg(F.min("serial").alias("first"), F.count("*").alias("n_rows"))
     n_before = F.sum("n_rows").over(Window.partitionBy("key").orderBy("range")) - F.col("n_rows")
     shifts = ranges.select("key", "range", (n_before - F.col("first")).alias("shift"))
+    if not keys:
+        # There is then one shift for each range, so the rows can stay where they are.
+        shifts = shifts.hint("broadcast")
     return numbered.join(shifts, ["key", "range"]).select("row.*", (F.col("serial") + F.col("shift")).alias(name))
 
 

@@ -68,10 +68,18 @@ class EntryFormat:
         checks = sorted(self._all_checks(), key=lambda check: ENTRY_ERROR_CLASSES.index(check.error_class))
         return case((check.fails, fault(check.error_class, literal(check.key))) for check in checks)
 
-    def outcome(self, columns: Sequence[str] = LISTING_COLUMNS) -> str:
-        """An entry reader that gives the entry's ``fault`` and the wanted columns of its ``listing``."""
+    def outcome(self, columns: Sequence[str] = LISTING_COLUMNS, only_without_id: Sequence[str] = ()) -> str:
+        """An entry reader that gives the entry's ``fault`` and the wanted columns of its ``listing``.
+
+        The columns in ``only_without_id`` are left null if the entry has a property_id.
+        """
         sources = {"listing_source": literal(self.layout.portal), **self.columns}
-        listing = record(**{name: sources.get(name, f"CAST(NULL AS {LISTING_TYPES[name]})") for name in columns})
+        nulls = {name: f"CAST(NULL AS {LISTING_TYPES[name]})" for name in columns}
+        values = {name: sources.get(name, nulls[name]) for name in columns}
+        listing = record(**values)
+        if only_without_id:
+            short = record(**{name: (nulls if name in only_without_id else values)[name] for name in columns})
+            listing = f"IF(isnull({sources['property_id']}), {listing}, {short})"
         return self.read(record(fault=self.fault(), listing=listing))
 
     def _all_checks(self) -> Iterator[Check]:

@@ -2,11 +2,11 @@
 
 import pytest
 
-from rooftally.homes.registry import HomeRegistry
+from rooftally.homes.registry import HomeRegistry, homes_refresh
 from rooftally.schema import LISTING_TYPES, TRACE_TYPES, ddl
 from rooftally.sources.files import Folder
 from rooftally.sources.tables import SCHEMAS
-from tests.builders import archive_row, day, frame, position, rows_of
+from tests.builders import B_ENTRY, archive_row, day, frame, input_folder, position, rows_of, search_page
 
 
 def listing(number, name, north_m, on=0, **columns):
@@ -82,3 +82,21 @@ def test_a_stopped_refresh_leaves_the_registry_and_no_id_is_used_twice(spark, ou
     assert rows_of(changes, "home_id") == [(1,), (1,), (1,), (3,)]
     with pytest.raises(FileNotFoundError):
         HomeRegistry(spark, f"{output}/elsewhere").refresh(bridge)
+
+
+def test_texts_are_carried_only_for_the_rows_that_are_set_aside(spark, tmp_path, output, monkeypatch):
+    page = search_page(1, "b", [B_ENTRY, B_ENTRY | {"listingId": None}])
+    folder = input_folder(tmp_path, search_pages=[page], listing_archive=[listing(1, "a alone", 0)])
+    refresh, carried = HomeRegistry.refresh, []
+
+    def watched(registry, rows):
+        carried.extend(rows_of(rows, "property_id", "description"))
+        return refresh(registry, rows)
+
+    monkeypatch.setattr(HomeRegistry, "refresh", watched)
+    changes = homes_refresh(spark, folder, output)
+    assert rows_of(changes, "property_id", "change") == [("202", "new_home"), ("a alone", "kept")]
+    set_aside = spark.read.parquet(f"{output}/homes_refresh/listings_without_id")
+    ((description, title),) = rows_of(set_aside, "description", "short_desc")
+    assert (description, title) == (B_ENTRY["summaryDescription"], B_ENTRY["title"])
+    assert set(carried) == {("202", None), (None, description)}
