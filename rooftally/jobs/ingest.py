@@ -27,7 +27,7 @@ from rooftally.plans.paging import PAGE_SIZE
 from rooftally.schema import CAPTURE_TYPES, PORTALS, ddl
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import output_folder, stage
-from rooftally.sources.sinks import replace_folder
+from rooftally.sources.sinks import replace_folder, unsorted_writes
 from rooftally.sources.snapshots import SnapshotTable
 from rooftally.sources.tables import (
     CAPTURE_STORE,
@@ -106,7 +106,8 @@ class CaptureStore:
             return
         load = self._keys.version + 1
         accepted = new.filter("reject_reason IS NULL").selectExpr(*CAPTURE_TYPES)
-        replace_folder(accepted, f"{self._root.path}/{CAPTURE_STORE}/load={load}", "portal", "page_kind")
+        with unsorted_writes(accepted):
+            replace_folder(accepted, f"{self._root.path}/{CAPTURE_STORE}/load={load}", "portal", "page_kind")
         rejected = new.filter("reject_reason IS NOT NULL").selectExpr(*_QUARANTINE_TYPES)
         replace_folder(rejected.hint("rebalance"), f"{self._root.path}/{QUARANTINE}/load={load}")
         for (run_date,) in accepted.select("run_date").distinct().collect():

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.functions.sql import named, with_columns
 from rooftally.operators.joins import look_up
 from rooftally.schema import ddl
+from rooftally.sources.scratch import stage
 from rooftally.sources.snapshots import SnapshotTable
 
 
@@ -51,7 +52,8 @@ class DeltaTable(NamedTuple):
     def standing(self, deltas: DataFrame) -> DataFrame:
         """The rows that no later batch has withdrawn. Withdrawals are few, so the rows are seldom shuffled."""
         withdrawals = deltas.filter("withdrawn").groupBy(*self.page_key).agg(*named(_withdrawn_in="max(batch_id)"))
-        rows = look_up(deltas.filter("NOT withdrawn"), withdrawals, self.page_key, "left")
+        # Unless they are staged, Spark learns how few they are only after it has shuffled the rows.
+        rows = look_up(deltas.filter("NOT withdrawn"), stage(withdrawals), self.page_key, "left")
         return rows.filter("(batch_id < _withdrawn_in) IS NOT TRUE").drop("_withdrawn_in")
 
     def open(self, spark: SparkSession, folder: str, as_of_batch: int | None = None) -> SnapshotTable:

@@ -8,15 +8,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.sql import named, with_columns
+from rooftally.functions.sql import named, record, with_columns
 from rooftally.jobs.extract import parse_captures
 from rooftally.jobs.ingest import load_landing
+from rooftally.operators.partitions import fine_splits
 from rooftally.plans.links import LinkRules, link_faults
 from rooftally.portals.outcomes import listings_of, page_outcomes, quarantine_of
 from rooftally.schema import CAPTURE_KEY, LISTING_TYPES, QUARANTINE_TYPES, TRACE_TYPES
 from rooftally.sources.files import Folder
 from rooftally.sources.scratch import output_folder, stage
-from rooftally.sources.sinks import write_table
+from rooftally.sources.sinks import unsorted_writes, write_table
 from rooftally.sources.tables import CAPTURE_STORE, read_sheet
 from rooftally.streaming.deltas import DeltaTable
 from rooftally.streaming.page_choice import PageChoice
@@ -71,13 +72,19 @@ def keep_listings(
     listings, quarantine = LISTINGS.open(spark, folder), QUARANTINE.open(spark, folder)
 
     def apply_load(captures: DataFrame, batch_id: int) -> None:
-        parsed = with_columns(parse_captures(captures), parsed_in=f"{batch_id}L")
-        parsed = write_table(parsed, folder, f"{_PARSED}/batch={batch_id}", "run_date")
+        with fine_splits(captures.sparkSession), unsorted_writes(captures):
+            parsed = with_columns(parse_captures(captures), parsed_in=f"{batch_id}L")
+            parsed = write_table(parsed, folder, f"{_PARSED}/batch={batch_id}", "run_date")
         changes = choice.update(parsed, batch_id)
         added, withdrawn = changes.filter("weight > 0"), changes.filter("weight < 0")
-        entries = page_outcomes(_with_entries(added.filter("selected AND page_fault IS NULL"), folder, parsed))
+        wanted = added.filter("selected AND page_fault IS NULL AND links IS NULL")
+        stored = _pages_around(wanted, folder, parsed)
+        entries, faults = (
+            page_outcomes(pages.join(wanted, [*CAPTURE_KEY, "parsed_in"], "left_semi"))
+            for pages in (stored, _entry_faults(stored))
+        )
         other_faults = link_faults(added.withColumnRenamed("links", "entries"))
-        QUARANTINE.append(quarantine, batch_id, quarantine_of(entries).union(quarantine_of(other_faults)), withdrawn)
+        QUARANTINE.append(quarantine, batch_id, quarantine_of(faults).union(quarantine_of(other_faults)), withdrawn)
         had_listings = withdrawn.filter("selected AND page_fault IS NULL AND links IS NULL")
         LISTINGS.append(listings, batch_id, listings_of(entries), with_columns(had_listings, listing_source="portal"))
 
@@ -90,9 +97,8 @@ def keep_listings(
     return LISTINGS.standing(listings.read()).select(*LISTINGS.types)
 
 
-def _with_entries(pages: DataFrame, folder: str, parsed: DataFrame) -> DataFrame:
-    """The given pages as they were ``parsed``, in this batch or in the one in which they arrived too early to count."""
-    wanted = pages.filter("links IS NULL")
+def _pages_around(wanted: DataFrame, folder: str, parsed: DataFrame) -> DataFrame:
+    """Pages as they were ``parsed``, in this batch or an earlier one: the ``wanted`` ones, and some that lie near."""
     id_range = named(low="min(capture_id)", high="max(capture_id)")
     places = wanted.groupBy("parsed_in", "run_date").agg(*id_range).collect()
     if not places:
@@ -101,4 +107,10 @@ def _with_entries(pages: DataFrame, folder: str, parsed: DataFrame) -> DataFrame
     stored = parsed.sparkSession.read.schema(parsed.schema).option("basePath", f"{folder}/{_PARSED}").parquet(*folders)
     # Captures lie roughly in order of their ids, so the range lets the scan skip most of a large batch.
     in_range = stored.capture_id.between(min(place.low for place in places), max(place.high for place in places))
-    return stored.filter(in_range).join(wanted, [*CAPTURE_KEY, "parsed_in"], "left_semi")
+    return stored.filter(in_range)
+
+
+def _entry_faults(pages: DataFrame) -> DataFrame:
+    """The parsed pages that have a rejected entry, without their listings, which are then not even read."""
+    faulty = pages.filter("exists(entries.fault, fault -> fault IS NOT NULL)")
+    return with_columns(faulty, entries=f"transform(entries.fault, fault -> {record(fault='fault', listing='NULL')})")

@@ -15,6 +15,7 @@ from rooftally.plans.paging import portal_a_page_plan
 from rooftally.portals.outcomes import listings_of, quarantine_of, stage_outcomes
 from rooftally.sources.scratch import stage
 from rooftally.sources.tables import SCHEMAS
+from rooftally.streaming.deltas import DeltaTable
 from tests.builders import archive_row, deliver, frame, position
 
 
@@ -118,3 +119,19 @@ def test_listings_meet_saved_searches_without_a_broadcast(spark):
     search = {"search_id": 1, "deal": "sale", "radius_m": 500, **position(0, 0)}
     found = matches(listings, frame(spark, [search], SCHEMAS["saved_searches"]))
     assert found.count() == 1 and not operators(executed_plan(found), "BroadcastExchange")
+
+
+@pytest.fixture
+def one_page_withdrawn(spark, output):
+    """A table of 500 pages, of which a second batch has withdrawn the first."""
+    table = DeltaTable("pages", {"run_date": "DATE", "capture_id": "BIGINT"}, ["capture_id"])
+    pages = spark.range(500).selectExpr("DATE '2024-03-04' AS run_date", "id AS capture_id")
+    stored = table.open(spark, output)
+    table.append(stored, 0, pages, pages.limit(0))
+    table.append(stored, 1, pages.limit(0), pages.filter("capture_id = 0"))
+    return table
+
+
+def test_standing_rows_are_read_without_a_shuffle(spark, output, one_page_withdrawn):
+    standing = one_page_withdrawn.read(spark, output)
+    assert standing.count() == 499 and not operators(executed_plan(standing), "Exchange")
