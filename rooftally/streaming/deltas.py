@@ -43,7 +43,7 @@ class DeltaTable(NamedTuple):
         low, high = withdrawals.selectExpr("min(capture_id)", "max(capture_id)").first()
         earlier = self.standing(earlier.filter(earlier.capture_id.between(low, high) | earlier.capture_id.isNull()))
 
-        pages = withdrawals.groupBy(*self.page_key).agg(*named(_withdrawn_in="collect_set(batch_id)"))
+        pages = stage(withdrawals.groupBy(*self.page_key).agg(*named(_withdrawn_in="collect_set(batch_id)")))
         next_withdrawal = "array_min(filter(_withdrawn_in, later -> later > batch_id))"
         gone = look_up(earlier.unionByName(added), pages, self.page_key)
         gone = gone.selectExpr(f"{next_withdrawal} AS batch_id", "-1 AS weight", *self.types)

@@ -135,3 +135,9 @@ def one_page_withdrawn(spark, output):
 def test_standing_rows_are_read_without_a_shuffle(spark, output, one_page_withdrawn):
     standing = one_page_withdrawn.read(spark, output)
     assert standing.count() == 499 and not operators(executed_plan(standing), "Exchange")
+
+
+def test_the_feed_finds_withdrawn_rows_without_a_shuffle(spark, output, one_page_withdrawn):
+    feed = one_page_withdrawn.changes(spark, output)
+    assert feed.count() == 501 and feed.filter("weight < 0").select("batch_id", "capture_id").collect() == [(1, 0)]
+    assert not operators(executed_plan(feed), "Exchange")
